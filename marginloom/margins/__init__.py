@@ -1,6 +1,7 @@
 """Cost components per sales line, and the contribution margins assembled from them.
 
-A component is a function that returns long rows: the line's key, its ``year`` and ``month``, the ``component``
-code, an ``amount``, and an ``origin`` text that says where the amount came from. The registry gives each code
-its margin level and sign, so adding a cost takes one function and one registry entry.
+A component *prices* the lines: it adds a column with its amount, null where it does not apply, and a column with
+the origin of that amount in words. Pricing steps chain, so the margins take one pass over the lines and no
+regrouping. For storage the same columns are turned into long rows, which lets one component be replaced alone.
+Adding a cost takes one pricing function and one entry in the registry.
 """

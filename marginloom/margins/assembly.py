@@ -1,4 +1,4 @@
-"""From component rows to margins, and the views that explain and check them."""
+"""From priced lines to margins, and the views that explain and check them."""
 
 from __future__ import annotations
 
@@ -8,24 +8,24 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money, money_totals, or_zero, quantity, rounded_ratio
 from marginloom.functions.sql import decode, measures, named, one_of
+from marginloom.margins.pricing import amount_of
 from marginloom.margins.registry import LEVELS, Component, counting
 from marginloom.sales.lines import LINE_COLUMNS, LINE_KEY
 
 MARGINS = tuple(f"mdc{level}" for level in LEVELS)
-# Header columns that stay on the margins, for the income statement to group by.
-REPORTING_COLUMNS = ("doc_type", "customer", "channel")
 
 
-def assemble_margins(lines: DataFrame, component_lines: DataFrame, registry: Sequence[Component]) -> DataFrame:
-    """The three cumulative margins of every line. A line without components keeps its revenue."""
-    effects = {}
+def with_margins(priced_lines: DataFrame, registry: Sequence[Component]) -> DataFrame:
+    """Add the three cumulative margins and the ``component_count``. A line without components keeps its revenue."""
+    components = counting(registry)
+    margins, so_far = {}, "revenue"
     for margin, level in zip(MARGINS, LEVELS):
-        signs = {component.code: component.sign for component in counting(registry) if component.level <= level}
-        effects[f"{margin}_effect"] = f"sum(CASE {decode('component', signs, 0)} WHEN 1 THEN amount WHEN -1 THEN -amount END)"
-    margins = {margin: money(f"revenue + {or_zero(f'{margin}_effect')}") for margin in MARGINS}
-    return lines.join(component_lines.groupBy(*LINE_KEY).agg(*measures(**effects)), list(LINE_KEY), "left").selectExpr(
-        *LINE_COLUMNS, *named(**margins), *REPORTING_COLUMNS
-    )
+        for code, component in components.items():
+            if component.level == level:
+                so_far = money(f"{so_far} {'+' if component.sign > 0 else '-'} {or_zero(amount_of(code))}")
+        margins[margin] = so_far
+    component_count = " + ".join(["0", *(f"int({amount_of(code)} IS NOT NULL)" for code in components)])
+    return priced_lines.selectExpr("*", *named(**margins, component_count=component_count))
 
 
 def line_statement(margins: DataFrame) -> DataFrame:
@@ -34,11 +34,11 @@ def line_statement(margins: DataFrame) -> DataFrame:
     return margins.selectExpr(*LINE_COLUMNS, *MARGINS, *named(mdc1_pct=share))
 
 
-def describe_components(component_lines: DataFrame, registry: Sequence[Component]) -> DataFrame:
-    """The rows that enter the margins, with their level and their heading in the income statement."""
-    levels = {component.code: component.level for component in counting(registry)}
-    groups = {component.code: component.cost_group for component in counting(registry)}
-    return component_lines.where(one_of("component", levels)).selectExpr(
+def describe_components(long_rows: DataFrame, registry: Sequence[Component]) -> DataFrame:
+    """The component rows that enter the margins, with their level and their heading in the income statement."""
+    levels = {code: component.level for code, component in counting(registry).items()}
+    groups = {code: component.cost_group for code, component in counting(registry).items()}
+    return long_rows.where(one_of("component", levels)).selectExpr(
         *LINE_KEY,
         "component",
         "year",

@@ -12,11 +12,11 @@ from marginloom import codes
 from marginloom.costing.erp_history import ITEM_MONTH
 from marginloom.functions.amounts import money, percent_of
 from marginloom.functions.periods import year_and_month
-from marginloom.functions.sql import array, literal, measures, named, one_of, struct
-from marginloom.margins import registry
-from marginloom.margins.registry import component_rows
+from marginloom.functions.sql import literal, measures, named, one_of
+from marginloom.margins import pricing
+from marginloom.margins.pricing import priced_at
 from marginloom.operators.allocation import allocate_exactly
-from marginloom.operators.rules import most_specific_rule
+from marginloom.operators.rules import Range, RuleLookup, resolve_rules
 from marginloom.sales.attributes import CREDITS_PRICE_ONLY, IS_CREDIT_NOTE, IS_SERVICE, MACRO_AREA, RATE_KEY, signed
 from marginloom.sales.lines import LINE_KEY
 
@@ -34,119 +34,97 @@ REFUNDS_NOTHING = f"""coalesce({IS_CREDIT_NOTE} AND doc_date >= {literal(NO_REFU
 _PAYS_SELLING_FEES = f"revenue <> 0 AND NOT {IS_SERVICE}"
 
 
-def with_cogs(lines: DataFrame, certified_costs: DataFrame) -> DataFrame:
-    """Add ``cost_type`` and ``cogs``, the quantity times the month's certified cost; null without such a cost.
+def price_cogs(lines: DataFrame, certified_costs: DataFrame) -> DataFrame:
+    """The quantity times the month's certified cost, whose ``cost_type`` is kept. Without one there is no amount.
 
-    ``cogs`` is also null on a credit note that does not undo the sale, and on photo samples.
+    A credit note gives the cost back only if it undoes the sale. Photo samples are not a cost of sales.
     """
     undoes_sale = one_of("trim(credit_group)", codes.UNDOING_CREDIT_GROUPS)
     bears_cost = f"""(NOT {IS_CREDIT_NOTE} OR {undoes_sale})
         AND (doc_type <> {codes.REPLACEMENT} OR project_code <> {literal(codes.PHOTO_SAMPLES)})"""
     costs = certified_costs.selectExpr(*ITEM_MONTH, "cost_type", "cost")
     return lines.join(costs, list(ITEM_MONTH), "left").selectExpr(
-        "* EXCEPT (cost)", *named(cogs=f"IF({bears_cost}, {money('qty * cost')}, NULL)")
+        "* EXCEPT (cost)", *priced_at(pricing.COGS, "qty * cost", "'certified cost, ' || cost_type", bears_cost)
     )
 
 
-def cost_of_goods_sold(costed_lines: DataFrame) -> DataFrame:
-    """The component rows of ``with_cogs``. A line without a cost gets no row, rather than a zero."""
-    costed = costed_lines.where("cost_type IS NOT NULL AND cogs IS NOT NULL")
-    return component_rows(costed, registry.COGS, "cogs", "'certified cost, ' || cost_type", "cost_type", "item")
+def commission_lookup(lines: DataFrame, commission_rules: DataFrame) -> RuleLookup:
+    """For the lines' channels, areas, item types and dates, the most specific commission rule in force."""
+    label = "concat(rate, '% by rule ', rule_id, ': channel ', channel, ', area ', area, ', type ', item_type)"
+    refund_rate = "CAST(rate * recovery_pct * 0.01 AS DECIMAL(18, 10))"
+    return resolve_rules(
+        lines,
+        commission_rules.selectExpr("*", *named(label=label, refund_rate=refund_rate)),
+        scope={"channel": [RATE_KEY], "area": ["country_name", MACRO_AREA], "item_type": ["item_type"]},
+        ranges=[Range("doc_date", "valid_from")],
+        prefer=["-unix_date(valid_from)", "rule_id"],
+    )
 
 
-def marketplace_commissions(lines: DataFrame, commission_rules: DataFrame) -> DataFrame:
-    """The commission of the most specific rule in force on the document date.
+def price_commissions(lines: DataFrame, lookup: RuleLookup) -> DataFrame:
+    """The marketplace's commission, with the ``rule_id`` that gave it.
 
     On a credit note that credits only the price, the marketplace refunds just the rule's recovery share.
     """
-    ruled = most_specific_rule(
-        lines.where(_PAYS_SELLING_FEES).selectExpr("*", *named(rate_key=RATE_KEY, macro_area=MACRO_AREA)),
-        commission_rules.selectExpr(
-            "*",
-            *named(
-                refund_rate="CAST(rate * recovery_pct * 0.01 AS DECIMAL(18, 10))",
-                label="concat(rate, '% by rule ', rule_id, ': channel ', channel, ', area ', area, ', type ', item_type)",
-            ),
-        ),
-        scope={"channel": ["rate_key"], "area": ["country_name", "macro_area"], "item_type": ["item_type"]},
-        prefer=["-unix_date(valid_from)", "rule_id"],
-        applies="rule.valid_from <= doc_date",
-    )
-    return component_rows(
-        ruled.where(f"rule.rate <> 0 AND NOT ({CREDITS_PRICE_ONLY} AND rule.recovery_pct = 0)"),
-        registry.COMMISSION,
-        percent_of("revenue", f"IF({CREDITS_PRICE_ONLY}, rule.refund_rate, rule.rate)"),
-        f"IF({CREDITS_PRICE_ONLY}, concat(rule.label, '; ', rule.recovery_pct, '% recovered'), rule.label)",
-        "rule.rule_id",
-        "channel",
+    is_due = f"{_PAYS_SELLING_FEES} AND rule.rate <> 0 AND NOT ({CREDITS_PRICE_ONLY} AND rule.recovery_pct = 0)"
+    amount = percent_of("revenue", f"IF({CREDITS_PRICE_ONLY}, rule.refund_rate, rule.rate)")
+    origin = f"IF({CREDITS_PRICE_ONLY}, concat(rule.label, '; ', rule.recovery_pct, '% recovered'), rule.label)"
+    return lookup.attach(lines).selectExpr(
+        "* EXCEPT (rule)", "rule.rule_id", *priced_at(pricing.COMMISSION, amount, origin, is_due)
     )
 
 
-def platform_fees(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
+def price_platform_fees(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
     """The integration platform's share of revenue. It is refunded only when a sale is undone."""
-    liable = lines.where(f"{_PAYS_SELLING_FEES} AND doc_date >= {literal(PLATFORM_START)} AND NOT {CREDITS_PRICE_ONLY}")
-    return component_rows(
-        with_flat_rates(liable, rate_rules, RATE_KEY, ["PLATFORM"]).where("platform_rate <> 0"),
-        registry.PLATFORM_FEE,
-        percent_of("revenue", "platform_rate"),
-        f"concat(platform_rate, '% for channel ', {RATE_KEY})",
-        "channel",
+    is_due = f"""{_PAYS_SELLING_FEES} AND platform_rate <> 0
+        AND doc_date >= {literal(PLATFORM_START)} AND NOT {CREDITS_PRICE_ONLY}"""
+    origin = f"concat(platform_rate, '% for channel ', {RATE_KEY})"
+    return with_flat_rates(lines, rate_rules, RATE_KEY, ["PLATFORM"]).selectExpr(
+        "* EXCEPT (platform_rate)",
+        *priced_at(pricing.PLATFORM_FEE, percent_of("revenue", "platform_rate"), origin, is_due),
     )
 
 
-def agent_commissions(lines: DataFrame) -> DataFrame:
+def price_agent_commissions(lines: DataFrame) -> DataFrame:
     """The sales agent's commission as the ERP recorded it, given back on every credit note."""
-    return component_rows(
-        lines.where("agent_commission <> 0"),
-        registry.AGENT_COMMISSION,
-        signed("agent_commission"),
-        literal("agent commission recorded in the ERP"),
-        "channel",
+    origin = literal("agent commission recorded in the ERP")
+    return lines.selectExpr(
+        "*", *priced_at(pricing.AGENT_COMMISSION, signed("agent_commission"), origin, "agent_commission <> 0")
     )
 
 
-def advertising(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
-    """Each channel's monthly advertising spend, shared to the cent among its sales of goods by revenue."""
+def price_advertising(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
+    """Each customer category's monthly advertising spend, shared to the cent among its sales of goods by revenue."""
     pool = ["category", "year", "month"]
     budgets = (
         rate_rules.where("kind = 'AD_SPEND'")
         .selectExpr("channel AS category", *year_and_month("valid_from"), "rate")
         .groupBy(*pool)
         .agg(*measures(spend=money("sum(rate)")))
-        .where("spend > 0")
     )
-    advertised = (
-        lines.where(f"item_kind = {literal(codes.GOODS)} AND revenue > 0")
-        .selectExpr(*LINE_KEY, "category", "year", "month", "revenue")
-        .join(budgets, pool)
+    weight = f"IF(spend > 0 AND item_kind = {literal(codes.GOODS)} AND revenue > 0, revenue, NULL)"
+    return allocate_exactly(lines.join(budgets, pool, "left"), pool, "spend", weight, LINE_KEY).selectExpr(
+        "* EXCEPT (spend, share)", *priced_at(pricing.ADVERTISING, "share", "'share of the spend on ' || category")
     )
-    shares = allocate_exactly(advertised, pool, budget="spend", weight="revenue", key=LINE_KEY)
-    return component_rows(shares, registry.ADVERTISING, "amount", "'share of the spend on ' || category", "category")
 
 
-def variable_rate_costs(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
-    """Six percentages of the taxable amount: three financial ones and three that depend on the store."""
-    rated = with_flat_rates(lines, rate_rules, RATE_KEY, [registry.INSURANCE, registry.INTEREST])
-    rated = with_flat_rates(rated, rate_rules, "store", [registry.PACKAGING, registry.LOGISTICS, registry.BONUS])
+def price_variable_rates(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
+    """Six percentages of the taxable amount: three financial ones, and three that depend on the store."""
+    rated = with_flat_rates(lines, rate_rules, RATE_KEY, [pricing.INSURANCE, pricing.INTEREST])
+    rated = with_flat_rates(rated, rate_rules, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
     rates = {
-        registry.COLLECTION: CARD_FEE_RATE,
-        registry.INSURANCE: f"IF({IS_SERVICE}, NULL, insurance_rate)",
-        registry.INTEREST: f"IF({IS_SERVICE}, NULL, interest_rate)",
-        registry.PACKAGING: f"IF({IS_SERVICE} OR {REFUNDS_NOTHING}, NULL, packaging_rate)",
-        registry.LOGISTICS: f"IF({IS_SERVICE}, NULL, logistics_rate)",
-        registry.BONUS: "bonus_rate",
+        pricing.COLLECTION: CARD_FEE_RATE,
+        pricing.INSURANCE: f"IF({IS_SERVICE}, NULL, insurance_rate)",
+        pricing.INTEREST: f"IF({IS_SERVICE}, NULL, interest_rate)",
+        pricing.PACKAGING: f"IF({IS_SERVICE} OR {REFUNDS_NOTHING}, NULL, packaging_rate)",
+        pricing.LOGISTICS: f"IF({IS_SERVICE}, NULL, logistics_rate)",
+        pricing.BONUS: "bonus_rate",
     }
-    each_rate = array(struct(component=literal(code), rate=rate) for code, rate in rates.items())
-    return (
-        rated.selectExpr("*", f"inline({each_rate})")
-        .where("rate <> 0")
-        .selectExpr(
-            "*",
-            *named(amount=percent_of(signed("taxable_amount"), "rate"), origin="rate || '% of the taxable amount'"),
-        )
-        .where("amount <> 0")
-        .selectExpr(*registry.COMPONENT_COLUMNS)
-    )
+    columns = list(lines.columns)
+    for code, rate in rates.items():
+        amount = f"nullif({percent_of(signed('taxable_amount'), rate)}, 0)"
+        columns += priced_at(code, amount, f"{rate} || '% of the taxable amount'")
+    return rated.selectExpr(*columns)
 
 
 def with_flat_rates(lines: DataFrame, rate_rules: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:

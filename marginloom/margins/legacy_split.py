@@ -15,7 +15,7 @@ from marginloom.functions.amounts import money, or_zero, percent_of, rounded_rat
 from marginloom.functions.periods import year_and_month
 from marginloom.functions.sql import first_label, literal, measures, named, one_of
 from marginloom.functions.text import non_blank
-from marginloom.margins import registry
+from marginloom.margins import pricing
 from marginloom.margins.components import CARD_FEE_RATE, PLATFORM_START, REFUNDS_NOTHING, with_flat_rates
 from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
 from marginloom.operators.staging import stage
@@ -50,8 +50,8 @@ def refresh_cost_split(
     by_item_type = {f"{kind.lower()}_rate": _first_rate(kind) for kind in ITEM_TYPE_RATES}
     item_type_rates = rate_rules.where(one_of("kind", ITEM_TYPE_RATES)).groupBy("item_type").agg(*measures(**by_item_type))
 
-    rated = with_flat_rates(lines, general_rules, RATE_KEY, ["COMMISSION", "PLATFORM", registry.INSURANCE, registry.INTEREST])
-    rated = with_flat_rates(rated, general_rules, "store", [registry.PACKAGING, registry.LOGISTICS, registry.BONUS])
+    rated = with_flat_rates(lines, general_rules, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST])
+    rated = with_flat_rates(rated, general_rules, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
     rated = look_up(rated.join(item_type_rates, "item_type", "left"), _freight_rates(lines, rate_rules), ["item_type", "zone"])
 
     def cost(rate: str, waived: str = "false", kept: str = "NULL") -> str:

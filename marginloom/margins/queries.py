@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.margins import assembly, legacy_split, registry
+from marginloom.margins import assembly, legacy_split, pricing
+from marginloom.margins.registry import COMPONENTS, counting
 from marginloom.plans.books import Books
 from marginloom.plans.margins import store_components
 from marginloom.sales.lines import LINE_KEY
@@ -16,37 +17,37 @@ _LINE_MONTH = (*LINE_KEY, "year", "month")
 
 def cogs_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of goods sold per line, at the month's certified cost."""
-    return _stored_rows(spark, data_dir, registry.COGS).selectExpr(*_LINE_MONTH, "amount", "cost_type")
+    return _stored_rows(spark, data_dir, pricing.COGS).selectExpr(*_LINE_MONTH, "amount", "cost_type")
 
 
 def commission_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace's commission per line, with the rule that gave it."""
-    return _stored_rows(spark, data_dir, registry.COMMISSION).selectExpr(*_LINE_MONTH, "rule_id", "amount")
+    return _stored_rows(spark, data_dir, pricing.COMMISSION).selectExpr(*_LINE_MONTH, "rule_id", "amount")
 
 
 def platform_fee_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace integration platform's fee per line."""
-    return _stored_rows(spark, data_dir, registry.PLATFORM_FEE).selectExpr(*_LINE_MONTH, "amount")
+    return _stored_rows(spark, data_dir, pricing.PLATFORM_FEE).selectExpr(*_LINE_MONTH, "amount")
 
 
 def agent_commission_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales agents' commission per line."""
-    return _stored_rows(spark, data_dir, registry.AGENT_COMMISSION).selectExpr(*_LINE_MONTH, "amount")
+    return _stored_rows(spark, data_dir, pricing.AGENT_COMMISSION).selectExpr(*_LINE_MONTH, "amount")
 
 
 def transport_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's transport cost spread over its lines, with the tier it came from."""
-    return _stored_rows(spark, data_dir, registry.TRANSPORT).selectExpr(*_LINE_MONTH, "tier", "amount")
+    return _stored_rows(spark, data_dir, pricing.TRANSPORT).selectExpr(*_LINE_MONTH, "tier", "amount")
 
 
 def advertising_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly advertising spend, allocated to its lines to the cent."""
-    return _stored_rows(spark, data_dir, registry.ADVERTISING).selectExpr(*_LINE_MONTH, "category AS channel", "amount")
+    return _stored_rows(spark, data_dir, pricing.ADVERTISING).selectExpr(*_LINE_MONTH, "category AS channel", "amount")
 
 
 def variable_rate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card collection, insurance, interest, packaging, logistics and retailer bonus per line."""
-    rows = _stored_rows(spark, data_dir, *registry.VARIABLE_RATES)
+    rows = _stored_rows(spark, data_dir, *pricing.VARIABLE_RATES)
     return rows.selectExpr(*LINE_KEY, "component", "year", "month", "amount")
 
 
@@ -58,14 +59,13 @@ def line_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long cost fact: every active component's amount on every line, and where it came from."""
-    codes = [component.code for component in registry.counting(registry.COMPONENTS)]
-    return assembly.describe_components(_stored_rows(spark, data_dir, *codes), registry.COMPONENTS)
+    return assembly.describe_components(_stored_rows(spark, data_dir, *counting(COMPONENTS)), COMPONENTS)
 
 
 def component_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check figures for every active component and month."""
-    books = Books(spark, data_dir)
-    return assembly.component_figures(assembly.describe_components(books.component_lines, books.registry))
+    long_rows = Books(spark, data_dir).component_rows(counting(COMPONENTS))
+    return assembly.component_figures(assembly.describe_components(long_rows, COMPONENTS))
 
 
 def period_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,24 @@
-"""The cost components that exist, and how each enters the margins."""
+"""The cost components that exist, what each is computed from, and how each enters the margins."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from operator import attrgetter
+from functools import partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.sql import literal, named
-from marginloom.sales.lines import LINE_KEY
+from marginloom.margins import components, pricing
+from marginloom.transport.costs import price_transport
 
 if TYPE_CHECKING:
     from marginloom.plans.books import Books
 
+# Takes sales lines, and returns every one of them with a component's columns added.
+Pricer = Callable[[DataFrame], DataFrame]
+
 LEVELS = (1, 2, 3)
-COMPONENT_COLUMNS = (*LINE_KEY, "year", "month", "component", "amount", "origin")
-
-# Component codes.
-COGS = "COSTO_VENDUTO"
-COMMISSION = "PROVVIGIONI"
-PLATFORM_FEE = "CHANNEL_ENGINE"
-AGENT_COMMISSION = "PROVVIGIONI_AGENTI"
-TRANSPORT = "TRASPORTO"
-RETURN_FREIGHT = "TRASPORTO_RESI"
-ADVERTISING = "PUBBLICITA"
-COLLECTION = "COLLECTION"
-INSURANCE = "INSURANCE"
-INTEREST = "INTEREST"
-PACKAGING = "PACKAGING"
-LOGISTICS = "LOGISTICS"
-BONUS = "BONUS"
-VARIABLE_RATES = (COLLECTION, INSURANCE, INTEREST, PACKAGING, LOGISTICS, BONUS)
 
 # Headings of the income statement.
 MATERIAL_COSTS = "Costo dei materiali"
@@ -47,10 +33,11 @@ class Component:
     """One kind of cost.
 
     Attributes:
-        code: The value of ``component`` on its rows.
+        code: Its name in the stored rows.
         level: The first margin that it reduces, 1 to 3; None for overhead that no line bears.
         cost_group: Its heading in the income statement.
-        rows: Computes its rows. Several components may share one function that returns the rows of them all.
+        prepare: Gathers what the component needs from the books and returns its pricer. Several components may
+            share one, which then prices them all.
         sign: -1 for a cost, 1 for an income.
         active: Whether it counts.
     """
@@ -58,43 +45,78 @@ class Component:
     code: str
     level: int | None
     cost_group: str
-    rows: Callable[[Books], DataFrame] | None
+    prepare: Callable[[Books], Pricer] | None
     sign: int = -1
     active: bool = True
 
     def __post_init__(self) -> None:
-        if not self.code.isidentifier():
+        if not (self.code.isascii() and self.code.isidentifier()):
             raise ValueError(f"a component code names a folder and must be a plain word, not {self.code!r}")
         if self.level not in (*LEVELS, None) or self.sign not in (-1, 1):
             raise ValueError(f"{self.code}: the level must be one of {LEVELS} or None, and the sign -1 or 1")
+        if self.level is not None and self.prepare is None:
+            raise ValueError(f"{self.code}: a component with a level needs a pricer")
 
 
-_variable_rates = attrgetter("variable_rates")
+def counting(registry: Iterable[Component]) -> dict[str, Component]:
+    """The components that enter the margins, by code."""
+    return {component.code: component for component in registry if component.active and component.level is not None}
+
+
+def by_pricer(registry: Iterable[Component], codes: Iterable[str]) -> dict[Callable[[Books], Pricer], list[str]]:
+    """The given codes, grouped by the pricer that they share."""
+    preparers = {component.code: component.prepare for component in registry}
+    groups: dict[Callable[[Books], Pricer], list[str]] = {}
+    for code in codes:
+        if preparers.get(code) is None:
+            raise ValueError(f"{code} is not a component that prices lines")
+        groups.setdefault(preparers[code], []).append(code)
+    return groups
+
+
+def _cogs(books: Books) -> Pricer:
+    return partial(components.price_cogs, certified_costs=books.certified_costs)
+
+
+def _commission(books: Books) -> Pricer:
+    lookup = components.commission_lookup(*books.share("sales_lines"), books.commission_rules)
+    return partial(components.price_commissions, lookup=lookup)
 
-COMPONENTS = (
-    Component(COGS, 1, MATERIAL_COSTS, attrgetter("cogs")),
-    Component(COMMISSION, 2, COMMERCIAL_COSTS, attrgetter("commissions")),
-    Component(PLATFORM_FEE, 2, COMMERCIAL_COSTS, attrgetter("platform_fees")),
-    Component(AGENT_COMMISSION, 2, COMMERCIAL_COSTS, attrgetter("agent_commissions")),
-    Component(TRANSPORT, 3, TRANSPORT_COSTS, attrgetter("line_transport")),
-    Component(RETURN_FREIGHT, None, TRANSPORT_COSTS, None, active=False),
-    Component(ADVERTISING, 3, COMMERCIAL_COSTS, attrgetter("advertising"), active=False),
-    Component(COLLECTION, 2, FINANCIAL_COSTS, _variable_rates, active=False),
-    Component(INSURANCE, 2, FINANCIAL_COSTS, _variable_rates, active=False),
-    Component(INTEREST, 2, FINANCIAL_COSTS, _variable_rates, active=False),
-    Component(PACKAGING, 2, PACKAGING_COSTS, _variable_rates, active=False),
-    Component(LOGISTICS, 2, PACKAGING_COSTS, _variable_rates, active=False),
-    Component(BONUS, 2, COMMERCIAL_COSTS, _variable_rates, active=False),
-)
 
+def _platform_fee(books: Books) -> Pricer:
+    return partial(components.price_platform_fees, rate_rules=books.rate_rules)
 
-def counting(registry: Iterable[Component]) -> list[Component]:
-    """The components that enter the margins."""
-    return [component for component in registry if component.active and component.level is not None]
 
+def _agent_commission(books: Books) -> Pricer:
+    return components.price_agent_commissions
 
-def component_rows(lines: DataFrame, code: str, amount: str, origin: str, *kept: str) -> DataFrame:
-    """Shape priced lines as the rows of a component, with the ``kept`` columns besides."""
-    return lines.selectExpr(
-        *LINE_KEY, "year", "month", *named(component=literal(code), amount=amount, origin=origin), *kept
-    )
+
+def _transport(books: Books) -> Pricer:
+    books.will_share("sales_lines")
+    return partial(price_transport, document_costs=books.document_transport)
+
+
+def _advertising(books: Books) -> Pricer:
+    books.will_share("sales_lines")
+    return partial(components.price_advertising, rate_rules=books.rate_rules)
+
+
+def _variable_rates(books: Books) -> Pricer:
+    return partial(components.price_variable_rates, rate_rules=books.rate_rules)
+
+
+COMPONENTS = (
+    Component(pricing.COGS, 1, MATERIAL_COSTS, _cogs),
+    Component(pricing.COMMISSION, 2, COMMERCIAL_COSTS, _commission),
+    Component(pricing.PLATFORM_FEE, 2, COMMERCIAL_COSTS, _platform_fee),
+    Component(pricing.AGENT_COMMISSION, 2, COMMERCIAL_COSTS, _agent_commission),
+    Component(pricing.TRANSPORT, 3, TRANSPORT_COSTS, _transport),
+    Component(pricing.RETURN_FREIGHT, None, TRANSPORT_COSTS, None, active=False),
+    Component(pricing.ADVERTISING, 3, COMMERCIAL_COSTS, _advertising, active=False),
+    Component(pricing.COLLECTION, 2, FINANCIAL_COSTS, _variable_rates, active=False),
+    Component(pricing.INSURANCE, 2, FINANCIAL_COSTS, _variable_rates, active=False),
+    Component(pricing.INTEREST, 2, FINANCIAL_COSTS, _variable_rates, active=False),
+    Component(pricing.PACKAGING, 2, PACKAGING_COSTS, _variable_rates, active=False),
+    Component(pricing.LOGISTICS, 2, PACKAGING_COSTS, _variable_rates, active=False),
+    Component(pricing.BONUS, 2, COMMERCIAL_COSTS, _variable_rates, active=False),
+)

@@ -14,23 +14,24 @@ _BUCKETS = 1024
 
 
 def allocate_exactly(rows: DataFrame, pool: Sequence[str], budget: str, weight: str, key: Sequence[str]) -> DataFrame:
-    """Add ``amount``: each row's part of its pool's budget, in proportion to a positive weight.
+    """Add ``share``: each row's part of its pool's budget, in proportion to its weight.
 
     The running total of the exact shares is cut to whole cents and each row takes the step it adds. So every
-    amount is less than a cent from exact, and a pool's amounts sum to its budget. The running total is built
+    share is less than a cent from exact, and a pool's shares sum to its budget. The running total is built
     in two levels, within hash buckets of ``key`` and across them, so that no pool is sorted in one task.
 
     Args:
         rows: The receivers, each carrying its pool's budget. They are read twice.
         pool: The columns that identify a pool.
         budget: The money column to share out.
-        weight: The money column to share it by.
+        weight: A money expression to share it by: positive, or null for a row that gets no share.
         key: Columns that identify a row.
     """
     pool_columns, key_columns = ", ".join(pool), ", ".join(key)
     bucketed = rows.selectExpr("*", f"pmod(xxhash64({key_columns}), {_BUCKETS}) AS _bucket")
     buckets = (
-        bucketed.groupBy(*pool, "_bucket")
+        bucketed.where(f"{weight} IS NOT NULL")
+        .groupBy(*pool, "_bucket")
         .agg(*measures(_weight=f"sum({weight})"))
         .selectExpr(
             *pool,
@@ -48,7 +49,7 @@ def allocate_exactly(rows: DataFrame, pool: Sequence[str], budget: str, weight:
 
     step = f"{cents_up_to('_running')} - {cents_up_to(f'_running - {weight}')}"
     return (
-        bucketed.join(buckets, [*pool, "_bucket"])
+        bucketed.join(buckets, [*pool, "_bucket"], "left")
         .selectExpr("*", f"_earlier + {within_bucket} AS _running")
-        .selectExpr("* EXCEPT (_bucket, _earlier, _whole, _running)", *named(amount=money(f"({step}) * 0.01")))
+        .selectExpr("* EXCEPT (_bucket, _earlier, _whole, _running)", *named(share=money(f"({step}) * 0.01")))
     )

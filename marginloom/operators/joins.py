@@ -27,7 +27,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(table.selectExpr(*named(**copies), *values), F.expr(same_keys), how).drop(*copies)
 
 
-def join_to_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
+def join_to_lines(lines: DataFrame, documents: DataFrame, how: str = "inner") -> DataFrame:
     """Attach per-document columns to the lines of those documents.
 
     ``documents`` carries the ``LINE_RANGE`` aggregates and is repeated for each slice of line numbers that it
@@ -36,7 +36,7 @@ def join_to_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     slices = f"sequence(shiftright(first_line, {_SLICE_BITS}), shiftright(last_line, {_SLICE_BITS}))"
     return (
         lines.selectExpr("*", f"shiftright(line_no, {_SLICE_BITS}) AS _slice")
-        .join(documents.selectExpr("*", f"explode({slices}) AS _slice"), ["sale_doc_id", "_slice"])
+        .join(documents.selectExpr("*", f"explode({slices}) AS _slice"), ["sale_doc_id", "_slice"], how)
         .drop("_slice", *LINE_RANGE)
     )
 

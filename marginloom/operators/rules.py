@@ -1,54 +1,109 @@
-"""Choosing the most specific rule from a table with wildcards."""
+"""Choosing the most specific rule from a table with wildcards, start dates and bands."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom.codes import ANY
-from marginloom.functions.sql import array, literal, measures, named, struct
+from marginloom.functions.sql import Scalar, array, literal, named, struct
+from marginloom.operators.frames import least_per_key
 from marginloom.operators.staging import stage
 
+# With more distinct bounds than this, a range's values are matched as they are instead of being rounded first.
+MAX_BOUNDS = 256
 
-def most_specific_rule(
+
+@dataclass(frozen=True)
+class Range:
+    """Requires a row's ``value`` to be at least a rule's ``start`` column and, if given, below its ``end``."""
+
+    value: str
+    start: str
+    end: str | None = None
+
+
+@dataclass(frozen=True)
+class RuleLookup:
+    """The winning rule of every case, and the expression that tells a row's case."""
+
+    case: str
+    winners: DataFrame
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the struct column ``rule`` with each row's best rule, or null if none applies."""
+        return rows.join(self.winners, F.expr(f"{self.case} = _case"), "left").drop("_case")
+
+
+def resolve_rules(
     rows: DataFrame,
     rules: DataFrame,
     scope: Mapping[str, Sequence[str]],
+    ranges: Sequence[Range],
     prefer: Sequence[str],
-    applies: str,
-) -> DataFrame:
-    """Add the struct column ``rule`` with each row's best rule, or null if none applies.
+) -> RuleLookup:
+    """Find the best rule once for each distinct case among the rows.
 
-    The distinct combinations of scope values are few. They are matched with the rules by equality on every
-    pattern of exact values and wildcards, which leaves each a short list of rules in order of merit. The rows
-    then need one join, which Spark broadcasts if the lists turn out small, and no aggregation.
+    A case is a row's scope values together with its range values rounded down to the nearest bound of any rule,
+    so cases are few however many rows there are. They meet the rules by equality, on every pattern of exact
+    values and wildcards. The rows themselves then need a single equi-join, which Spark broadcasts if the winners
+    turn out small, and no aggregation.
 
     Args:
-        rows: The rows to find rules for. They are read twice.
-        rules: The rules. Columns outside ``scope`` become the fields of ``rule``.
-        scope: For each rule column, most significant first, the row columns it may equal, most specific
-            first. The wildcard ranks last, and is all that a null matches.
+        rows: The rows that rules are wanted for.
+        rules: The rules. Their columns outside ``scope`` become the fields of ``rule``.
+        scope: For each rule column, most significant first, the row expressions that it may equal, most
+            specific first. The wildcard ranks last, and is all that a null matches.
+        ranges: The dates and bands that a rule must cover.
         prefer: Expressions over a rule that rank equally specific ones, least first.
-        applies: A further condition between the row's columns and ``rule``, such as a date or a band.
     """
-    scope_values = struct(*(column for columns in scope.values() for column in columns))
+    fields = {f"{column}_{rank}": value for column, values in scope.items() for rank, value in enumerate(values)}
+    covered = ["true"]
+    for index, (span, bounds) in enumerate(zip(ranges, _bounds(rules, ranges))):
+        fields[f"range_{index}"] = _rounded_down(span.value, [None, *bounds]) if bounds else span.value
+        covered.append(f"_case.range_{index} >= {span.start}")
+        if span.end:
+            covered.append(f"_case.range_{index} < {span.end}")
+
+    choices = [[f"_case.{column}_{rank}" for rank in range(len(values))] for column, values in scope.items()]
+    patterns = product(*([*exact, literal(ANY)] for exact in choices))
+    ranked = array(struct(_rank=str(rank), **dict(zip(scope, pattern))) for rank, pattern in enumerate(patterns))
     terms = [column for column in rules.columns if column not in scope]
-    patterns = product(*([*(f"_scope.{column}" for column in columns), literal(ANY)] for columns in scope.values()))
-    ranked_patterns = array(
-        struct(_rank=str(rank), **dict(zip(scope, pattern))) for rank, pattern in enumerate(patterns)
-    )
-    shortlists = (
-        rows.selectExpr(*named(_scope=scope_values))
+    candidates = (
+        rows.selectExpr(*named(**fields))
         .distinct()
-        .selectExpr("_scope", f"inline({ranked_patterns})")
+        .selectExpr(*named(_case=struct(*fields)))
+        .selectExpr("_case", f"inline({ranked})")
         .join(rules, list(scope))
-        .groupBy("_scope")
-        .agg(*measures(_rules=f"sort_array(collect_list({struct('_rank', *prefer, rule=struct(*terms))})).rule"))
+        .where(" AND ".join(covered))
+        .selectExpr("_case", *named(_merit=struct("_rank", *prefer), rule=struct(*terms)))
     )
-    return (
-        rows.selectExpr("*", *named(_scope=scope_values))
-        .join(stage(shortlists, "rule-shortlists"), "_scope", "left")
-        .selectExpr("* EXCEPT (_scope, _rules)", f"explode_outer(slice(filter(_rules, rule -> {applies}), 1, 1)) AS rule")
+    winners = least_per_key(candidates, ["_case"], by=["_merit", "rule"]).drop("_merit")
+    return RuleLookup(struct(**fields), stage(winners, "winning-rules"))
+
+
+def _bounds(rules: DataFrame, ranges: Sequence[Range]) -> list[list[Scalar]]:
+    """The sorted bounds that the rules use in each range; none at all if there are too many."""
+    if not ranges:
+        return []
+    one_bound_each = array(
+        struct(**{f"range_{index}": column if other is span else "NULL" for index, other in enumerate(ranges)})
+        for span in ranges
+        for column in filter(None, (span.start, span.end))
     )
+    found = rules.selectExpr(f"inline({one_bound_each})").distinct().take(MAX_BOUNDS + 1)
+    if len(found) > MAX_BOUNDS:
+        found = []
+    return [sorted({row[index] for row in found} - {None}) for index in range(len(ranges))]
+
+
+def _rounded_down(value: str, bounds: Sequence[Scalar]) -> str:
+    """A binary search for the last bound that is not above the value; the first stands for anything lower."""
+    if len(bounds) == 1:
+        return literal(bounds[0])
+    lower, upper = bounds[: len(bounds) // 2], bounds[len(bounds) // 2 :]
+    return f"IF({value} >= {literal(upper[0])}, {_rounded_down(value, upper)}, {_rounded_down(value, lower)})"

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Collection, Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,8 +13,8 @@ from marginloom.functions.periods import Month, dated_in
 from marginloom.links import proposals, substitutions
 from marginloom.links import purchases as purchase_links
 from marginloom.links import sales as sales_links
-from marginloom.margins import assembly, components
-from marginloom.margins.registry import COMPONENT_COLUMNS, COMPONENTS, Component, counting
+from marginloom.margins import assembly, pricing
+from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
 from marginloom.operators.frames import stack
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
@@ -199,73 +199,58 @@ class Books(Datasets):
     def sales_documents(self) -> DataFrame:
         return lines.sales_documents(self.sales_lines)
 
-    @dataset
-    def costed_lines(self) -> DataFrame:
-        return components.with_cogs(*self.gather("sales_lines", "certified_costs"))
+    def priced_lines(self, codes: Iterable[str]) -> DataFrame:
+        """The sales lines with the amount and origin columns of the given components, active or not."""
+        preparers = by_pricer(self.registry, codes)
+        pricers = in_parallel(self.spark, [partial(prepare, self) for prepare in preparers])
+        return reduce(lambda priced, price: price(priced), pricers, self.sales_lines)
 
-    @dataset
-    def cogs(self) -> DataFrame:
-        return components.cost_of_goods_sold(self.costed_lines)
+    def component_rows(self, codes: Collection[str]) -> DataFrame:
+        """Those components as long rows."""
+        return pricing.to_long_rows(self.priced_lines(codes), codes)
 
     @dataset
-    def product_cogs(self) -> DataFrame:
-        return masters.without_packaging(self.cogs.drop("origin"), self.item_master)
-
-    @dataset
-    def commissions(self) -> DataFrame:
-        return components.marketplace_commissions(*self.share("sales_lines"), self.commission_rules)
+    def line_margins(self) -> DataFrame:
+        return assembly.with_margins(self.priced_lines(counting(self.registry)), self.registry)
 
     @dataset
-    def platform_fees(self) -> DataFrame:
-        return components.platform_fees(self.sales_lines, self.rate_rules)
+    def costed_lines(self) -> DataFrame:
+        return self.priced_lines([pricing.COGS]).withColumnRenamed(pricing.amount_of(pricing.COGS), "cogs")
 
     @dataset
-    def agent_commissions(self) -> DataFrame:
-        return components.agent_commissions(self.sales_lines)
+    def product_cogs(self) -> DataFrame:
+        cogs = self.costed_lines.where("cogs IS NOT NULL").selectExpr("sale_doc_id", "year", "month", "item", "cogs")
+        return masters.without_packaging(cogs, self.item_master)
 
     @dataset
-    def advertising(self) -> DataFrame:
-        return components.advertising(*self.share("sales_lines"), self.rate_rules)
+    def returned_goods(self) -> DataFrame:
+        inputs = self.sale_docs, self.sale_doc_details, self.stock_entries, self.item_master
+        return statement.returned_goods(*inputs, self.cost_history, self.certified_costs)
 
-    @dataset
-    def variable_rates(self) -> DataFrame:
-        return components.variable_rate_costs(self.sales_lines, self.rate_rules)
+    # Transport.
 
     @dataset
     def invoice_shipping(self) -> DataFrame:
         bridge, shipments = self.gather("order_bridge", "carrier_shipments")
         return transport.invoice_shipping(bridge, self.sale_orders, shipments)
 
+    @dataset
+    def tariffed_documents(self) -> DataFrame:
+        return transport.with_tariff_rule(*self.share("sales_documents", "tariff"))
+
     @dataset
     def document_transport(self) -> DataFrame:
-        return transport.document_costs(*self.share("sales_documents", "tariff", "invoice_shipping"))
+        self.will_share("invoice_shipping")
+        return transport.best_costs(*self.gather("tariffed_documents", "invoice_shipping"))
 
     @dataset
     def line_transport(self) -> DataFrame:
-        self.will_share("sales_lines")
-        return transport.spread_over_lines(*self.gather("sales_lines", "document_transport"))
+        return self.component_rows([pricing.TRANSPORT])
 
     @dataset
     def unattributed_shipments(self) -> DataFrame:
         return transport_checks.unattributed(self.carrier_shipments, self.order_bridge)
 
-    @dataset
-    def returned_goods(self) -> DataFrame:
-        inputs = self.sale_docs, self.sale_doc_details, self.stock_entries, self.item_master
-        return statement.returned_goods(*inputs, self.cost_history, self.certified_costs)
-
-    @dataset
-    def component_lines(self) -> DataFrame:
-        self.will_share("sales_lines")
-        builders = dict.fromkeys(component.rows for component in counting(self.registry))
-        parts = in_parallel(self.spark, [partial(build, self) for build in builders])
-        return stack(*(part.selectExpr(*COMPONENT_COLUMNS) for part in parts))
-
-    @dataset
-    def line_margins(self) -> DataFrame:
-        self.will_share("sales_lines")
-        return assembly.assemble_margins(*self.gather("sales_lines", "component_lines"), self.registry)
-
     # Links between documents.
 
     @dataset

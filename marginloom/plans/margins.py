@@ -8,18 +8,18 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.amounts import money_totals
+from marginloom.functions.amounts import money_totals, total
 from marginloom.functions.periods import Month, calendar, months_in
 from marginloom.functions.sql import constant_table, measures
-from marginloom.margins.assembly import MARGINS, assemble_margins
-from marginloom.margins.registry import COGS, Component, counting
+from marginloom.margins.assembly import MARGINS, with_margins
+from marginloom.margins.pricing import COGS, from_long_rows
+from marginloom.margins.registry import Component, by_pricer, counting
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
 from marginloom.plans.books import Books
@@ -65,7 +65,7 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
         log.error("component %s failed and keeps its earlier rows", ", ".join(codes), exc_info=error)
         failures.update(dict.fromkeys(codes, error))
 
-    store_components(books, warehouse, [component.code for component in counting(books.registry)], on_failure=report)
+    store_components(books, warehouse, counting(books.registry), on_failure=report)
     costs = warehouse.read(tables.CERTIFIED_COSTS) if COGS in failures else books.certified_costs
     control = store_margins(books, warehouse, costed_months=costs)
     for month in months_in(control.where("cost_warning")):
@@ -104,26 +104,22 @@ def store_components(
     on_failure: Callable[[Sequence[str], Exception], None] | None = None,
 ) -> DataFrame:
     """Replace the stored rows of the given components, active or not, and no others. Returns those rows."""
-    by_code = {component.code: component for component in books.registry if component.rows}
-    unknown = set(codes) - set(by_code)
-    if unknown:
-        raise ValueError(f"no component with rows of its own: {', '.join(sorted(unknown))}")
-    by_builder = defaultdict(list)
-    for code in codes:
-        by_builder[by_code[code].rows].append(code)
-    if len(by_builder) > 1:
+    groups = by_pricer(books.registry, codes).values()
+    if len(groups) > 1:
         books.will_share("sales_lines")
+    # A component leaves empty the columns that explain the amounts of the others.
+    all_columns = warehouse.read(tables.COMPONENT_LINES, scope=[])
 
-    def store(build: Callable[[Books], DataFrame], own_codes: Sequence[str]) -> None:
+    def store(own_codes: Sequence[str]) -> None:
         try:
-            no_rows = warehouse.read(tables.COMPONENT_LINES, scope=[])
-            warehouse.replace(tables.COMPONENT_LINES, stack(no_rows, build(books)), _component_scope(books, own_codes))
+            rows = stack(all_columns, books.component_rows(own_codes))
+            warehouse.replace(tables.COMPONENT_LINES, rows, _component_scope(books, own_codes))
         except Exception as error:
             if on_failure is None:
                 raise
             on_failure(own_codes, error)
 
-    in_parallel(books.spark, [partial(store, build, own_codes) for build, own_codes in by_builder.items()])
+    in_parallel(books.spark, [partial(store, own_codes) for own_codes in groups])
     return warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
 
 
@@ -132,13 +128,12 @@ def store_margins(books: Books, warehouse: Warehouse, costed_months: DataFrame)
 
     ``costed_months`` has a row with the ``year`` and ``month`` of each month that has certified costs.
     """
-    codes = [component.code for component in counting(books.registry)]
-    components = warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
+    codes = counting(books.registry)
+    long_rows = warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
+    assembled = with_margins(from_long_rows(books.sales_lines, long_rows, codes), books.registry)
     with warehouse.transaction():
-        margins = warehouse.replace(tables.LINE_MARGINS, assemble_margins(books.sales_lines, components, books.registry), books.months)
         facts = [
-            margins.selectExpr("*", "true AS was_run"),
-            components.selectExpr("year", "month", "component"),
+            warehouse.replace(tables.LINE_MARGINS, assembled, books.months).selectExpr("*", "true AS was_run"),
             costed_months.selectExpr("year", "month", "true AS has_costs"),
         ]
         if books.months:
@@ -149,7 +144,7 @@ def store_margins(books: Books, warehouse: Warehouse, costed_months: DataFrame)
             .agg(
                 *measures(
                     line_count="count(line_no)",
-                    component_rows="count(component)",
+                    component_rows=total("component_count"),
                     **money_totals("revenue", *MARGINS),
                     cost_warning="count(has_costs) = 0",
                     was_run="any(was_run)",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.functions.amounts import money, money_totals, total
 from marginloom.functions.sql import literal, measures
-from marginloom.margins import registry
+from marginloom.margins import pricing
 from marginloom.operators.frames import stack
 from marginloom.plans import costs, loads, margins, reruns, reviews
 from marginloom.plans.books import Books
@@ -57,10 +57,10 @@ def transport_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived_later = f"received_at >= {literal(_LATER_BILLS_FROM)}"
     loads.load_carrier_bills(warehouse, books.landed_files.where(f"NOT {arrived_later}"))
     margins.run_margins(books, warehouse).checked()
-    before = _component(warehouse, registry.TRANSPORT)
+    before = _component(warehouse, pricing.TRANSPORT)
 
     reruns.reprocess_transport(books, warehouse, books.landed_files.where(arrived_later))
-    after = _component(warehouse, registry.TRANSPORT)
+    after = _component(warehouse, pricing.TRANSPORT)
     return (
         stack(
             before.selectExpr("sale_doc_id", "tier AS tier_before", "amount AS transport_before"),
@@ -83,10 +83,10 @@ def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose commission changes when reviewers' edits of the rules are applied."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
     margins.run_margins(books, warehouse).checked()
-    before = _component(warehouse, registry.COMMISSION).selectExpr(*LINE_KEY, "amount AS commission_before")
+    before = _component(warehouse, pricing.COMMISSION).selectExpr(*LINE_KEY, "amount AS commission_before")
 
     reruns.reprice_commissions(books, warehouse)
-    after = _component(warehouse, registry.COMMISSION).selectExpr(*LINE_KEY, "amount AS commission_after")
+    after = _component(warehouse, pricing.COMMISSION).selectExpr(*LINE_KEY, "amount AS commission_after")
     return (
         stack(before, after)
         .groupBy(*LINE_KEY)

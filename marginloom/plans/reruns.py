@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from marginloom.functions.periods import Month, months_in, year_and_month
-from marginloom.margins import registry
+from marginloom.margins import pricing
+from marginloom.margins.registry import counting
 from marginloom.plans import costs, links, loads, margins, reviews
 from marginloom.plans.books import Books
 from marginloom.plans.stored import loaded_months, with_stored
@@ -38,10 +39,10 @@ def redo_components(
         registry=margins.stored_registry(warehouse, books.registry),
         sales_lines=warehouse.read(tables.SALES_LINES, months),
     )
-    codes = codes or [component.code for component in registry.counting(books.registry)]
+    codes = codes or counting(books.registry)
     with warehouse.transaction():
         margins.store_components(books, warehouse, codes)
-        costed_months = books.certified_costs if registry.COGS in codes else control.where("NOT cost_warning")
+        costed_months = books.certified_costs if pricing.COGS in codes else control.where("NOT cost_warning")
         return margins.store_margins(books, warehouse, costed_months)
 
 
@@ -64,14 +65,14 @@ def reprocess_transport(books: Books, warehouse: Warehouse, files: DataFrame) ->
         _, bridge = in_parallel(
             books.spark, [partial(loads.load_carrier_bills, warehouse, files), partial(links.store_order_bridge, books, warehouse)]
         )
-        return redo_components(books.using(order_bridge=bridge), warehouse, [registry.TRANSPORT])
+        return redo_components(books.using(order_bridge=bridge), warehouse, [pricing.TRANSPORT])
 
 
 def reprice_commissions(books: Books, warehouse: Warehouse, months: Sequence[Month] | None = None) -> DataFrame:
     """Store reviewers' edits of the commission rules, and apply them to the given months or to all stored ones."""
     with warehouse.transaction():
         reviews.merge_commission_rules(books, warehouse)
-        return redo_components(books, warehouse, [registry.COMMISSION], months)
+        return redo_components(books, warehouse, [pricing.COMMISSION], months)
 
 
 def reload_late_months(books: Books, warehouse: Warehouse) -> list[Month]:

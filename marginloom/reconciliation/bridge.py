@@ -112,7 +112,7 @@ def drill_down(facts: Facts, closes: Sequence[Month], limit: int = 300) -> DataF
 
 def cogs_by_item(product_cogs: DataFrame, limit: int = 300) -> DataFrame:
     """Each year's largest items in the cost of goods sold, exact to the cent, and a residual for the rest."""
-    by_item = product_cogs.groupBy("year", "item").agg(*measures(value="sum(amount)"))
+    by_item = product_cogs.groupBy("year", "item").agg(*measures(value="sum(cogs)"))
     return top_with_residual(by_item, ["year"], "item", limit).selectExpr("year", "item", *named(value=money("value")), "position")
 
 

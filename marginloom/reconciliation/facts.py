@@ -91,12 +91,12 @@ def stock_movement_facts(history: DataFrame, stock_flows: DataFrame, item_master
 
 def cogs_facts(cogs: DataFrame) -> Facts:
     """The cost of goods sold."""
-    return Facts.of(cogs, _FROM_ITS_MONTH, "item", cogs="amount")
+    return Facts.of(cogs, _FROM_ITS_MONTH, "item", cogs="cogs")
 
 
 def unshipped_facts(cogs: DataFrame, open_spans: DataFrame) -> Facts:
     """The cost on invoices whose order was still open at a close of the invoice's year."""
-    per_invoice = cogs.groupBy("sale_doc_id", "year", "month").agg(*measures(amount="sum(amount)"))
+    per_invoice = cogs.groupBy("sale_doc_id", "year", "month").agg(*measures(amount="sum(cogs)"))
     spans = open_spans.selectExpr("invoice_id AS sale_doc_id", "open_from", "open_through").distinct()
     open_closes = each_between(f"greatest(open_from, {PERIOD})", "least(open_through, year * 12 + 11)")
     at_closes = (

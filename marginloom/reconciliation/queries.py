@@ -26,7 +26,7 @@ def material_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our cost of goods sold against purchases plus charges plus the change in stock, at every close."""
     books = Books(spark, data_dir)
     books.will_share("cost_history")
-    return bridge.tie_out(facts.cogs_facts(books.cogs) + reports.account_facts(books), books.settings.months)
+    return bridge.tie_out(facts.cogs_facts(books.costed_lines) + reports.account_facts(books), books.settings.months)
 
 
 def purchase_accrual_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money, total
-from marginloom.functions.sql import measures, struct
+from marginloom.functions.sql import array, literal, measures, named, struct
 from marginloom.functions.text import any_contains
 from marginloom.margins.assembly import MARGINS
+from marginloom.margins.pricing import amount_of
+from marginloom.margins.registry import Component, counting
 from marginloom.operators.ranking import top_per_group
 from marginloom.sales.lines import LINE_KEY
 
@@ -15,18 +19,21 @@ from marginloom.sales.lines import LINE_KEY
 MIN_SEARCH_LENGTH = 2
 
 
-def nested_documents(margins: DataFrame, described_components: DataFrame, sale_docs: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per document, with its lines in order and each line's components by level."""
-    components = described_components.groupBy(*LINE_KEY).agg(*measures(parts="sort_array(collect_list((level, component, amount)))"))
-    listed = "coalesce(transform(parts, part -> (part.component, part.amount)), array())"
-    line = struct("line_no", "item", "qty", "revenue", *MARGINS, components=listed)
-    headers = sale_docs.join(customers, "customer", "left").selectExpr(
-        "sale_doc_id", "doc_no", "doc_type", "doc_date", "customer", "customer_name"
-    )
+def nested_documents(
+    priced_margins: DataFrame, registry: Sequence[Component], sale_docs: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """One row per document, with its lines in order and each line's components by level and code."""
+    in_order = sorted((component.level, code) for code, component in counting(registry).items())
+    amounts = array(struct(component=literal(code), amount=amount_of(code)) for _, code in in_order)
+    components = f"filter({amounts}, part -> part.amount IS NOT NULL)"
+    line = struct("line_no", "item", "qty", "revenue", *MARGINS, components=components)
     lines = (
-        margins.join(components, list(LINE_KEY), "left")
+        priced_margins.selectExpr("sale_doc_id", *named(line=line))
         .groupBy("sale_doc_id")
-        .agg(*measures(doc_lines=f"sort_array(collect_list({line}))"))
+        .agg(*measures(doc_lines="sort_array(collect_list(line))"))
+    )
+    headers = sale_docs.join(customers, "customer", "left").selectExpr(
+        "sale_doc_id", "doc_no", "doc_type", "doc_date", "customer", "customer_name"
     )
     return headers.join(lines, "sale_doc_id")
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.margins.assembly import describe_components
 from marginloom.operators.staging import scratch_path
 from marginloom.plans import reports
 from marginloom.plans.books import Books
@@ -33,15 +32,13 @@ def income_statement_with_returns(spark: SparkSession, data_dir: str) -> DataFra
 
 def commercial_costs_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three selling costs per channel and month, beside the old system's figures."""
-    books = Books(spark, data_dir)
-    return statement.commercial_costs(*books.share("sales_lines"), books.commissions, books.platform_fees, books.agent_commissions)
+    return statement.commercial_costs(Books(spark, data_dir).priced_lines(statement.SELLING_COSTS.values()))
 
 
 def document_cards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Every sales document with its lines, margins and components nested inside, as exported to JSON."""
     books = Books(spark, data_dir)
-    components = describe_components(*books.share("component_lines"), books.registry)
-    cards = documents.nested_documents(books.line_margins, components, books.sale_docs, books.customers)
+    cards = documents.nested_documents(books.line_margins, books.registry, books.sale_docs, books.customers)
     folder = folder or scratch_path(spark, "document-cards")
     export(cards, folder, "json")
     return spark.read.schema(cards.schema).json(folder)

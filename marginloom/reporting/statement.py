@@ -13,6 +13,7 @@ from marginloom.costing.rollforward import with_unit_cost
 from marginloom.functions.amounts import money, money_totals, quantity, total
 from marginloom.functions.periods import two_digits, year_and_month
 from marginloom.functions.sql import array, literal, measures, named, struct
+from marginloom.margins import pricing
 from marginloom.operators.frames import stack
 from marginloom.sales.attributes import DEPARTMENT, DOCUMENT_TYPE, signed
 from marginloom.sources.masters import without_packaging
@@ -34,6 +35,7 @@ ITEM_DIMENSIONS = {
 }
 DIMENSIONS = (*DOCUMENT_DIMENSIONS, *ITEM_DIMENSIONS)
 RETURNS_ROW = "Resi da clienti"
+SELLING_COSTS = {"commission": pricing.COMMISSION, "platform": pricing.PLATFORM_FEE, "agent": pricing.AGENT_COMMISSION}
 
 _LINE_AMOUNTS = {
     "revenue": "revenue",
@@ -131,17 +133,14 @@ def statement_with_returns(margins: DataFrame, returns: DataFrame) -> DataFrame:
     return stack(by_type, returns_rows).drop("margin")
 
 
-def commercial_costs(lines: DataFrame, commissions: DataFrame, platform_fees: DataFrame, agent_commissions: DataFrame) -> DataFrame:
+def commercial_costs(priced_lines: DataFrame) -> DataFrame:
     """The three selling costs per month and channel, and per month in total, beside the old system's figures."""
-    costs = {"commission": commissions, "platform": platform_fees, "agent": agent_commissions}
+    costs = {name: pricing.amount_of(code) for name, code in SELLING_COSTS.items()}
     legacy = {f"legacy_{name}": signed(f"legacy.{name}") for name in costs}
     keys = ["year", "month", "channel"]
     sums = measures(**money_totals("revenue", *costs, *legacy))
     return (
-        stack(
-            lines.selectExpr(*keys, "revenue", *named(**legacy)),
-            *(rows.selectExpr(*keys, f"amount AS {name}") for name, rows in costs.items()),
-        )
+        priced_lines.selectExpr(*keys, "revenue", *named(**costs, **legacy))
         .groupBy(*keys)
         .agg(*sums)
         .groupingSets([keys, ["year", "month"]], *keys)

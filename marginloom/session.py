@@ -15,6 +15,10 @@ SQL_DEFAULTS = {
     # One customer or item can own a large share of all rows. Split its join partition even if the next
     # operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the measured partitions are small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, which makes wide parsing and pricing stages several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Stored tables are read as a list of month folders, too few to be worth a Spark job for listing them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
 }

@@ -10,7 +10,7 @@ from marginloom.functions.sql import array, literal, measures, named
 from marginloom.functions.text import non_blank
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import newest_version
-from marginloom.sources.landed import NON_EMPTY_LINES, computed_once, files_of_kind
+from marginloom.sources.landed import NON_EMPTY_LINES, compute_once, files_of_kind
 
 # Each field and the header that names it, in normalised spelling.
 HEADERS = {
@@ -43,8 +43,8 @@ OUTBOUND = "SPEDIZIONE"
 INBOUND = "RIENTRO"
 
 # Accented vowels, their plain forms, and the punctuation that headers are compared without.
-_ACCENTED = "àáâäèéêëìíîïòóôöùúûü"
-_PLAIN = "aaaaeeeeiiiioooouuuu"
+_ACCENTED = "àáâäèéêëìíîïòóôöùúûüÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ"
+_PLAIN = "aaaaeeeeiiiioooouuuuAAAAEEEEIIIIOOOOUUUU"
 _PUNCTUATION = ".'`’"
 
 
@@ -87,16 +87,15 @@ def preview_files(landed_files: DataFrame) -> DataFrame:
 
 def _layouts(landed_files: DataFrame) -> DataFrame:
     """Each file with its separator, the position of every known field, and the mandatory ones it misses."""
-    folded = f"translate(lower(name), {literal(_ACCENTED + _PUNCTUATION)}, {literal(_PLAIN)})"
-    names = f"transform({parsing.csv_fields('header', 'separator')}, name -> trim(regexp_replace({folded}, ' +', ' ')))"
+    first_line = "trim(TRAILING '\\r' FROM substring_index(trim(LEADING '\\r\\n' FROM body), '\\n', 1))"
+    folded = f"lower(translate({first_line}, {literal(_ACCENTED + _PUNCTUATION)}, {literal(_PLAIN)}))"
+    names = f"transform({parsing.csv_fields('header', 'separator')}, name -> trim(name))"
     mandatory = array(literal(HEADERS[field]) for field in MANDATORY_FIELDS)
     return (
         files_of_kind(landed_files, "carrier")
-        # Text compresses so well that one input split can hold far more parsing than a task should do.
-        .hint("rebalance", "file_id")
-        .selectExpr("*", "regexp_extract(body, '[^\\r\\n]+', 0) AS header")
+        .selectExpr("*", f"regexp_replace({folded}, '  +', ' ') AS header")
         .selectExpr("*", *named(separator=parsing.commonest_separator("header")))
-        .selectExpr("*", *named(names=computed_once(names)))
+        .transform(compute_once, "names", names)
         .selectExpr(
             "*",
             *named(
@@ -115,7 +114,9 @@ def _records(landed_files: DataFrame) -> DataFrame:
         .where("array_size(missing) = 0")
         .selectExpr("*", f"posexplode({NON_EMPTY_LINES}) AS (record_no, line)")
         .where("record_no > 0")
-        .selectExpr("*", *named(fields=computed_once(parsing.csv_fields("line", "separator"))))
+        # Spreads the parsing evenly, however large a file is and however few input splits there are.
+        .hint("rebalance", "file_id", "record_no")
+        .transform(compute_once, "fields", parsing.csv_fields("line", "separator"))
         .selectExpr("file_id", "record_no", "received_at", *named(**texts))
         .selectExpr(
             "file_id",

@@ -8,7 +8,7 @@ from marginloom.functions import parsing
 from marginloom.functions.sql import literal, named
 from marginloom.functions.text import matches
 from marginloom.operators.frames import greatest_per_key
-from marginloom.sources.landed import computed_once, files_of_kind
+from marginloom.sources.landed import compute_once, files_of_kind
 
 RATE_KEYS = ("rate_date", "currency")
 RATE_VERSION = ("loaded_at", "file_id", "position")
@@ -76,9 +76,9 @@ def _first_days(landed_files: DataFrame) -> DataFrame:
     first_day = f"IF(well_formed, get(filter({_DAYS}, candidate -> candidate.day IS NOT NULL), 0), NULL)"
     return (
         files_of_kind(landed_files, "fx")
-        .selectExpr("*", *named(envelope=computed_once(f"from_xml(body, {literal(_ENVELOPE)})")))
+        .transform(compute_once, "envelope", f"from_xml(body, {literal(_ENVELOPE)})")
         .selectExpr("*", *named(well_formed=well_formed))
-        .selectExpr("*", *named(first_day=computed_once(first_day)))
+        .transform(compute_once, "first_day", first_day)
         .selectExpr(
             "file_id",
             "received_at",

@@ -39,6 +39,8 @@ def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
-def computed_once(expression: str) -> str:
-    """Wrap a costly expression in a one-row generator, which stops Spark from copying it into later filters."""
-    return f"explode(array({expression}))"
+def compute_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a costly column behind a one-row generator, which stops Spark from copying it into later filters."""
+    return rows.selectExpr("*", *named(_value=expression)).selectExpr(
+        "* EXCEPT (_value)", f"explode(array(_value)) AS {name}"
+    )

@@ -8,7 +8,7 @@ from marginloom.functions import parsing
 from marginloom.functions.amounts import money, or_zero, quantity
 from marginloom.functions.sql import named
 from marginloom.functions.text import non_blank
-from marginloom.sources.landed import ALL_LINES, computed_once, files_of_kind
+from marginloom.sources.landed import ALL_LINES, compute_once, files_of_kind
 
 
 def stock_report(landed_files: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ def _records(landed_files: DataFrame, kind: str, min_fields: int) -> DataFrame:
         files_of_kind(landed_files, kind)
         .selectExpr("file_id", f"posexplode({ALL_LINES}) AS (position, line)")
         .where("position > 0")
-        .selectExpr("file_id", "position + 1 AS line_no", *named(fields=computed_once("split(line, ';')")))
+        .selectExpr("file_id", "position + 1 AS line_no", "line")
+        .transform(compute_once, "fields", "split(line, ';')")
         .where(f"array_size(fields) >= {min_fields}")
     )

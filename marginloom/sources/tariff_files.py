@@ -9,7 +9,7 @@ from marginloom.functions import parsing
 from marginloom.functions.sql import array, first_label, literal, named
 from marginloom.functions.text import matches, non_blank
 from marginloom.operators.merge import newest_version
-from marginloom.sources.landed import ALL_LINES, computed_once, files_of_kind
+from marginloom.sources.landed import ALL_LINES, compute_once, files_of_kind
 
 # Each field and the header that names it.
 HEADERS = {
@@ -76,11 +76,11 @@ def _checked_records(landed_files: DataFrame) -> DataFrame:
 
     return (
         files_of_kind(landed_files, "tariff")
-        .selectExpr("file_id", "received_at", *named(lines=computed_once(lines)))
+        .transform(compute_once, "lines", lines)
         .selectExpr("*", *named(separator=parsing.commonest_separator("get(lines, 0)")))
         .selectExpr("*", *named(names=names))
         .selectExpr("*", "posexplode(lines) AS (record_no, line)")
-        .selectExpr("*", *named(fields=computed_once(parsing.csv_fields("line", "separator"))))
+        .transform(compute_once, "fields", parsing.csv_fields("line", "separator"))
         .selectExpr("file_id", "record_no", "received_at", *named(missing=missing, **texts))
         .selectExpr(
             "file_id",

@@ -91,7 +91,11 @@ COMPONENT_LINES = Table(
     cost_type STRING, rule_id BIGINT, tier INT, category STRING""",
     ("component", *BY_MONTH),
 )
-LINE_MARGINS = Table("line_margins", f"{_LINE}, {_MARGINS}, doc_type INT, customer STRING, channel STRING", BY_MONTH)
+LINE_MARGINS = Table(
+    "line_margins",
+    f"{_LINE}, {_MARGINS}, component_count INT, doc_type INT, customer STRING, channel STRING",
+    BY_MONTH,
+)
 MARGIN_CONTROL = Table(
     "margin_control",
     f"year INT, month INT, line_count BIGINT, component_rows BIGINT, revenue {MONEY}, {_MARGINS}, cost_warning BOOLEAN",

@@ -130,8 +130,8 @@ class Warehouse:
         write_id = f"w{uuid.uuid4().hex}"
         fields = StructType.fromDDL(table.schema).fields
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-        if table.partition_by:
-            # Gathers each partition into few files, and still splits one that is too large for a task.
+        if len(table.partition_by) > 1:
+            # Keeps every task from writing a small file into every month, and splits a month too large for one.
             rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{table.name}/write_id={write_id}")
         return self._folders(table, write_id)

@@ -16,7 +16,7 @@ from marginloom.operators.joins import look_up
 from marginloom.operators.timeline import totals_at_closes
 from marginloom.reconciliation.ledger import TRANSPORT_ACCOUNTS
 from marginloom.sources.carrier_files import BILL_KEYS, INBOUND, OUTBOUND
-from marginloom.transport.costs import CARRIER_BILL, TIER_NAMES, charged_per_document
+from marginloom.transport.costs import CARRIER_BILL, TIER_NAMES
 
 # The letter that worklists show for each type of sales document.
 DOC_LETTERS = {
@@ -85,7 +85,7 @@ def still_estimated(document_costs: DataFrame, line_transport: DataFrame) -> Dat
     """The documents that no carrier has billed yet. Without ``picked_on`` they have not even been shipped."""
     estimated = f"tier < {CARRIER_BILL}"
     return (
-        charged_per_document(line_transport.where(estimated))
+        _charged_per_document(line_transport.where(estimated))
         .join(document_costs.where(estimated), ["sale_doc_id", "tier"])
         .selectExpr(
             "sale_doc_id",
@@ -104,7 +104,7 @@ def validation(
     line_transport: DataFrame, unattributed_shipments: DataFrame, account_totals: DataFrame, closes: Sequence[Month]
 ) -> DataFrame:
     """Year to date at each close: what is charged, how much of it is estimated, what is not charged, and the ledger."""
-    charged = charged_per_document(line_transport).selectExpr(
+    charged = _charged_per_document(line_transport).selectExpr(
         "year",
         "month",
         *named(
@@ -154,6 +154,10 @@ def estimate_accuracy(document_costs: DataFrame) -> DataFrame:
     )
 
 
+def _charged_per_document(line_transport: DataFrame) -> DataFrame:
+    return line_transport.groupBy("sale_doc_id", "year", "month", "tier").agg(*measures(**money_totals("amount")))
+
+
 def _booked(account_totals: DataFrame) -> DataFrame:
     return account_totals.where(f"component = {literal(TRANSPORT_ACCOUNTS)}")
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money, rounded_ratio
 from marginloom.functions.sql import decode, first_label, literal, measures, named
-from marginloom.margins import registry
+from marginloom.margins.pricing import TRANSPORT, priced_at
 from marginloom.operators.frames import stack
 from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
-from marginloom.operators.rules import most_specific_rule
+from marginloom.operators.rules import Range, resolve_rules
 from marginloom.sales.attributes import LINE_WEIGHT
 from marginloom.sources.carrier_files import OUTBOUND
 
@@ -52,52 +52,45 @@ def with_tariff_rule(documents: DataFrame, tariff: DataFrame) -> DataFrame:
 
     Specificity beats age, and a rule counts only from its start date, so a new tariff leaves the past alone.
     """
-    return most_specific_rule(
+    return resolve_rules(
         documents,
         tariff.selectExpr("channel", "area", "cost", "valid_from", "weight_from", "weight_to", "record_no"),
         scope={"channel": ["channel"], "area": ["country_name", "macro_area"]},
+        ranges=[Range("doc_date", "valid_from"), Range("weight", "weight_from", "weight_to")],
         prefer=["-unix_date(valid_from)", "record_no"],
-        applies="rule.valid_from <= doc_date AND weight < rule.weight_to AND weight >= rule.weight_from",
-    )
+    ).attach(documents)
 
 
-def band_estimates(documents: DataFrame, tariff: DataFrame) -> DataFrame:
+def band_estimates(documents: DataFrame) -> DataFrame:
     """The tariff's cost for each document that a rule covers, with that rule's start date and band."""
-    return (
-        with_tariff_rule(documents, tariff)
-        .where("rule IS NOT NULL")
-        .selectExpr("sale_doc_id", "rule.cost", "rule.valid_from", "rule.weight_from", "rule.weight_to")
+    return documents.where("rule IS NOT NULL").selectExpr(
+        "sale_doc_id", "rule.cost", "rule.valid_from", "rule.weight_from", "rule.weight_to"
     )
 
 
-def document_costs(documents: DataFrame, tariff: DataFrame, shipping: DataFrame) -> DataFrame:
+def best_costs(documents: DataFrame, shipping: DataFrame) -> DataFrame:
     """The documents that have a transport cost, with the ``tier`` and ``cost`` of the best source."""
     sources = {CARRIER_BILL: "billed", PICKING_ESTIMATE: "picked_cost", WEIGHT_BAND: "rule.cost"}
     tier = first_label({tier: f"{cost} IS NOT NULL" for tier, cost in sources.items()})
     return (
-        with_tariff_rule(documents, tariff)
-        .join(shipping, "sale_doc_id", "left")
+        documents.join(shipping, "sale_doc_id", "left")
         .selectExpr("*", *named(tier=tier, cost=f"coalesce({', '.join(sources.values())})"))
         .where("cost IS NOT NULL")
     )
 
 
-def spread_over_lines(lines: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each line's share of its document's cost: by revenue, failing that by weight, failing that equally.
+def price_transport(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
+    """Each line's share of its document's cost, with the ``tier``: by revenue, else by weight, else equally.
 
     Every share is rounded on its own, so a document's lines can miss its cost by half a cent each.
     """
-    documents = costs.selectExpr("sale_doc_id", "tier", "cost", "document_revenue", "exact_weight", "line_count", *LINE_RANGE)
+    bases = ("cost", "document_revenue", "exact_weight", "line_count")
     share = f"""CASE
         WHEN line_count = 1 THEN cost
         WHEN document_revenue <> 0 THEN {rounded_ratio("cost * revenue", "document_revenue")}
         WHEN exact_weight <> 0 THEN {rounded_ratio(f"CAST(cost AS DECIMAL(14, 2)) * {LINE_WEIGHT}", "exact_weight")}
         ELSE {rounded_ratio("cost", "line_count")} END"""
-    return registry.component_rows(
-        join_to_lines(lines, documents), registry.TRANSPORT, share, decode("tier", TIER_NAMES), "tier"
+    documents = document_costs.selectExpr("sale_doc_id", "tier", *bases, *LINE_RANGE)
+    return join_to_lines(lines, documents, "left").selectExpr(
+        f"* EXCEPT ({', '.join(bases)})", *priced_at(TRANSPORT, share, decode("tier", TIER_NAMES))
     )
-
-
-def charged_per_document(line_transport: DataFrame) -> DataFrame:
-    """What each document's lines bear together, with its month and tier."""
-    return line_transport.groupBy("sale_doc_id", "year", "month", "tier").agg(*measures(amount=money("sum(amount)")))

@@ -12,7 +12,7 @@ from marginloom.transport import checks, costs, tariff
 
 def weight_band_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's transport cost by the tariff for its channel, area, weight and date."""
-    return costs.band_estimates(*Books(spark, data_dir).share("sales_documents", "tariff"))
+    return costs.band_estimates(Books(spark, data_dir).tariffed_documents)
 
 
 def document_transport_cost(spark: SparkSession, data_dir: str) -> DataFrame:
