@@ -17,13 +17,14 @@ def literal(value: Scalar) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Spark would expand ${name} to a setting or an environment variable, even inside quotes.
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
     if isinstance(value, datetime.datetime):
         instant = value if value.tzinfo else value.replace(tzinfo=datetime.timezone.utc)
         return f"TIMESTAMP '{instant.isoformat()}'"
     if isinstance(value, datetime.date):
         return f"DATE '{value.isoformat()}'"
-    return str(value)
+    return f"{value:f}" if isinstance(value, Decimal) else str(value)
 
 
 def named(**expressions: str) -> list[str]:
@@ -38,7 +39,8 @@ def measures(**expressions: str) -> list[Column]:
 
 def one_of(expression: str, values: Iterable[Scalar]) -> str:
     """Membership in a list of constants; unknown when the expression is null."""
-    return f"({expression} IN ({', '.join(map(literal, values))}))"
+    listed = ", ".join(map(literal, values))
+    return f"({expression} IN ({listed}))" if listed else "false"
 
 
 def first_label(conditions: Mapping[Scalar, str], otherwise: Scalar = None) -> str:

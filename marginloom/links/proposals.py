@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marginloom import codes
-from marginloom.costing.movements import IS_SHIPMENT, item_lines
+from marginloom.costing.movements import IS_SHIPMENT
 from marginloom.functions.amounts import or_zero
 from marginloom.functions.sql import literal, measures, named, one_of
 from marginloom.functions.text import comma_list
 from marginloom.links.sales import ORDER_ONLY, REPLACEMENT_ORDER_PREFIX, invoices
 from marginloom.operators.frames import stack
 from marginloom.operators.joins import join_within_days, look_up
+from marginloom.operators.ranking import rank_all
 from marginloom.operators.staging import stage
 from marginloom.sources.masters import expand_kits
 
@@ -58,33 +59,33 @@ def propose_matches(
     that shares no item with any orphan is offered all of them. ``shipments`` and ``orphans`` are read several
     times.
     """
-    dates = ("shipped_on", "invoice_date")
+    near = {"dates": ("shipped_on", "invoice_date"), "days": MAX_DAYS_APART}
     pair_columns = [*PAIR_KEY, "customer", "shipped_on", "days_apart"]
-    shipped = shipments.join(_shipped_items(stock_entries), "entry_id").distinct()
+    shipped = shipments.join(_shipped_items(stock_entries), "entry_id").selectExpr(
+        "* EXCEPT (shipped)", "explode(shipped) AS item"
+    )
     invoiced = expand_kits(orphans.join(invoice_lines(sale_doc_details), "invoice_id"), item_master)
     invoiced = stage(invoiced.selectExpr(*orphans.columns, "item").distinct(), "orphan-items")
     sharing = stage(
-        join_within_days(shipped, invoiced, ["customer", "item"], dates, MAX_DAYS_APART)
+        join_within_days(shipped, invoiced, ["customer", "item"], left_key=["entry_id", "item"], **near)
         .groupBy(*pair_columns)
         .agg(*measures(common_items="int(count(*))")),
         "pairs-with-common-items",
     )
-    unmatched = shipments.join(sharing.selectExpr("entry_id").distinct(), "entry_id", "left_anti")
-    by_date_only = join_within_days(unmatched, orphans, ["customer"], dates, MAX_DAYS_APART)
-    return stack(sharing, by_date_only.selectExpr(*pair_columns, "0 AS common_items")).selectExpr(
-        "*", "int(count(*) OVER (PARTITION BY entry_id)) AS candidates"
+    matched = sharing.groupBy("entry_id").agg(*measures(partners="count(*)"))
+    unmatched = shipments.join(matched, "entry_id", "left_anti")
+    by_date_only = join_within_days(unmatched, orphans, ["customer"], left_key=["entry_id"], **near)
+    return stack(look_up(sharing, matched, ["entry_id"]), by_date_only).selectExpr(
+        *pair_columns, *named(common_items=or_zero("common_items"), candidates="int(partners)")
     )
 
 
-def review_list(proposals: DataFrame, stock_entries: DataFrame, sale_doc_details: DataFrame, item_master: DataFrame) -> DataFrame:
+def review_list(
+    proposals: DataFrame, stock_entries: DataFrame, sale_doc_details: DataFrame, item_master: DataFrame
+) -> DataFrame:
     """Each proposed pair with its rank and the items on both sides, those in common ticked."""
-    shipped = (
-        _shipped_items(stock_entries)
-        .join(proposals.selectExpr("entry_id").distinct(), "entry_id", "left_semi")
-        .groupBy("entry_id")
-        .agg(*measures(shipped="sort_array(collect_set(item))"))
-    )
-    proposed_lines = invoice_lines(sale_doc_details).join(proposals.selectExpr("invoice_id").distinct(), "invoice_id", "left_semi")
+    proposed = proposals.selectExpr("invoice_id").distinct()
+    proposed_lines = look_up(invoice_lines(sale_doc_details), proposed, ["invoice_id"], "left_semi")
     invoiced = (
         expand_kits(proposed_lines.selectExpr("*", "item AS as_invoiced"), item_master)
         .groupBy("invoice_id")
@@ -92,11 +93,12 @@ def review_list(proposals: DataFrame, stock_entries: DataFrame, sale_doc_details
     )
 
     def ticked(items: str, other_side: str) -> str:
-        return comma_list(f"transform({items}, item -> IF(array_contains({other_side}, item), {literal(TICK)} || item, item))")
+        marked = f"IF(array_contains({other_side}, item), {literal(TICK)} || item, item)"
+        return comma_list(f"transform({items}, item -> {marked})")
 
-    position = "row_number() OVER (PARTITION BY entry_id ORDER BY days_apart, common_items DESC, invoice_id)"
-    ranked = proposals.selectExpr(*PAIR_KEY, *named(position=position)).join(shipped, "entry_id", "left")
-    return look_up(ranked, invoiced, ["invoice_id"]).selectExpr(
+    pairs = proposals.selectExpr(*PAIR_KEY, "days_apart", "common_items")
+    ranked = rank_all(pairs, ["entry_id"], ["days_apart", "-common_items", "invoice_id"])
+    return look_up(ranked.join(_shipped_items(stock_entries), "entry_id"), invoiced, ["invoice_id"]).selectExpr(
         *PAIR_KEY,
         "position",
         *named(
@@ -108,4 +110,6 @@ def review_list(proposals: DataFrame, stock_entries: DataFrame, sale_doc_details
 
 
 def _shipped_items(stock_entries: DataFrame) -> DataFrame:
-    return item_lines(stock_entries.where(IS_SHIPMENT)).selectExpr("entry_id", "item")
+    """Each shipment's distinct items as the sorted list ``shipped``."""
+    items = "array_except(transform(entry_lines.item, item -> trim(item)), array('', NULL))"
+    return stock_entries.where(IS_SHIPMENT).selectExpr("entry_id", f"sort_array({items}) AS shipped")

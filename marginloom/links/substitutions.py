@@ -13,6 +13,8 @@ from marginloom.functions.sql import literal, measures, named
 from marginloom.functions.text import comma_list
 from marginloom.links.proposals import invoice_lines
 from marginloom.operators.frames import stack
+from marginloom.operators.joins import look_up
+from marginloom.operators.staging import stage
 from marginloom.sources.masters import expand_kits, without_packaging
 
 _SHIPMENT = ("entry_id", "invoice_id", "shipped_on")
@@ -23,29 +25,31 @@ _ONLY_SHIPPED = "shipped_qty > 0 AND invoiced_qty = 0"
 def substituted_items(
     shipment_links: DataFrame, stock_entries: DataFrame, sale_doc_details: DataFrame, item_master: DataFrame
 ) -> DataFrame:
-    """Shipped and invoiced quantity per product, for the shipments that lack one product and hold another instead.
+    """Shipped and invoiced quantity per product, for the shipments that hold a product that was not invoiced.
 
-    A shipment that only lacks a product is a partial delivery and is left out.
+    Those are found first, product by product, so that an invoice delivered in many parts is not laid out in full
+    beside each of them.
     """
-    linked = shipment_links.where("invoice_id IS NOT NULL").selectExpr(*_SHIPMENT)
-    shipped = item_lines(stock_entries.where(IS_SHIPMENT)).selectExpr("entry_id", "item", "abs(qty) AS shipped_qty")
-    invoiced = expand_kits(invoice_lines(sale_doc_details), item_master).selectExpr(
+
+    def products(lines: DataFrame) -> DataFrame:
+        return without_packaging(lines.where(f"item <> {literal(codes.FREIGHT_ITEM)}"), item_master)
+
+    shipped = products(item_lines(stock_entries.where(IS_SHIPMENT))).selectExpr("entry_id", "item", "abs(qty) AS shipped_qty")
+    invoiced = products(expand_kits(invoice_lines(sale_doc_details), item_master)).selectExpr(
         "invoice_id", "item", "abs(qty) * units AS invoiced_qty"
     )
-    both_sides = stack(linked.join(shipped, "entry_id"), linked.join(invoiced, "invoice_id"))
-    is_substitution = " AND ".join(f"any({side}) OVER (PARTITION BY entry_id)" for side in (_ONLY_INVOICED, _ONLY_SHIPPED))
+    on_invoice = invoiced.groupBy("invoice_id", "item").agg(*measures(qty="sum(invoiced_qty)")).where("qty <> 0")
+    sent = shipment_links.where("invoice_id IS NOT NULL").join(shipped.where("shipped_qty > 0"), "entry_id")
+    suspects = stage(look_up(sent, on_invoice, ["invoice_id", "item"], "left_anti").selectExpr(*_SHIPMENT).distinct(), "suspects")
     return (
-        without_packaging(both_sides.where(f"item <> {literal(codes.FREIGHT_ITEM)}"), item_master)
+        stack(suspects.join(shipped, "entry_id"), suspects.join(invoiced, "invoice_id"))
         .groupBy(*_SHIPMENT, "item")
         .agg(*measures(shipped_qty=total("shipped_qty"), invoiced_qty=total("invoiced_qty")))
-        .selectExpr("*", *named(is_substitution=is_substitution))
-        .where("is_substitution")
-        .drop("is_substitution")
     )
 
 
 def value_substitutions(items: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per shipment of ``substituted_items``: what was swapped for what, and the difference in cost."""
+    """The shipments of ``substituted_items`` that also lack a product: what replaced what, and at what cost."""
 
     def listed(condition: str) -> str:
         return comma_list(f"sort_array(collect_list(item) FILTER (WHERE {condition}))")
@@ -61,5 +65,6 @@ def value_substitutions(items: DataFrame, history: DataFrame) -> DataFrame:
                 invoiced_value="sum(invoiced_qty * unit_cost)",
             )
         )
+        .where("original_items <> ''")
         .selectExpr("*", *named(delta=denoised("shipped_value - invoiced_value")))
     )

@@ -42,19 +42,23 @@ def join_to_lines(lines: DataFrame, documents: DataFrame, how: str = "inner") ->
 
 
 def join_within_days(
-    left: DataFrame, right: DataFrame, on: Sequence[str], dates: tuple[str, str], days: int
+    left: DataFrame, right: DataFrame, on: Sequence[str], dates: tuple[str, str], days: int, left_key: Sequence[str]
 ) -> DataFrame:
-    """Pair rows with equal keys whose dates are at most ``days`` apart, adding ``days_apart``.
+    """Pair rows with equal keys whose dates are at most ``days`` apart.
 
-    Each left row first finds the days on which its key has partners at all, and then meets them by key and
-    day. A hot key is thereby spread over the calendar, and no pair outside the interval is ever formed.
+    Each left row first finds the days on which its key has partners at all, and then meets them by key and day.
+    A hot key is thereby spread over the calendar, and no pair outside the interval is ever formed.
+
+    Returns:
+        The pairs with their ``days_apart``, and as ``partners`` the number of pairs of the same ``left_key``.
     """
     left_date, right_date = dates
-    partner_days = right.selectExpr(*on, right_date).distinct()
+    partner_days = right.groupBy(*on, right_date).count()
     return (
         left.join(partner_days, list(on))
         .selectExpr("*", f"abs(datediff({left_date}, {right_date})) AS days_apart")
         .where(f"days_apart <= {days}")
-        .hint("rebalance")
+        .repartition(*left_key)
+        .selectExpr("* EXCEPT (count)", f"sum(count) OVER (PARTITION BY {', '.join(left_key)}) AS partners")
         .join(right, [*on, right_date])
     )

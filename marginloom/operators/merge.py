@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.sql import struct
-from marginloom.operators.frames import greatest_per_key
+from marginloom.operators.frames import greatest_per_key, stack
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], delete: str = "false") -> DataFrame:
@@ -24,12 +24,21 @@ def missing_from(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) ->
 
 def newest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per combination of keys, nulls matching nulls, all the rows of its greatest version."""
-    versions = rows.selectExpr(*keys, *version).distinct()
-    newest = greatest_per_key(versions, keys, version).selectExpr(f"{struct(*keys, *version)} AS _newest")
-    return rows.join(newest, F.expr(f"{struct(*keys, *version)} = _newest"), "left_semi")
+    newest = greatest_per_key(rows.selectExpr(*keys, *version).distinct(), keys, version)
+    return _join_null_safe(rows, newest, [*keys, *version], "left_semi")
 
 
 def replace_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Let incoming rows replace all stored rows of the same keys, unless those are of a newer version."""
-    both = stored.selectExpr("*", "false AS _incoming").unionByName(incoming.selectExpr("*", "true AS _incoming"))
-    return newest_version(both, keys, [*version, "_incoming"]).drop("_incoming")
+    """Let the newest incoming rows replace all stored rows of the same keys, unless those are newer still."""
+    offers = stack(
+        stored.selectExpr(*keys, *version, "false AS _incoming"),
+        incoming.selectExpr(*keys, *version, "true AS _incoming"),
+    )
+    winners = greatest_per_key(offers.distinct(), keys, [*version, "_incoming"]).where("_incoming")
+    kept = _join_null_safe(stored, winners, keys, "left_anti")
+    return kept.unionByName(_join_null_safe(incoming, winners, [*keys, *version], "left_semi"))
+
+
+def _join_null_safe(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Structs are equal when their fields are, nulls included."""
+    return rows.join(others.selectExpr(f"{struct(*on)} AS _other"), F.expr(f"{struct(*on)} = _other"), how)

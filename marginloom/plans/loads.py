@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money_totals
-from marginloom.functions.periods import Month, months_in
+from marginloom.functions.periods import Month
 from marginloom.functions.sql import literal, measures, named
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import replace_versions
@@ -56,7 +56,7 @@ def load_carrier_bills(
 
     def store() -> DataFrame:
         incoming = stage(carrier_files.parse_shipments(files).where(wanted or "true"), "carrier-bills")
-        months = months_in(incoming) if warehouse.has(tables.CARRIER_SHIPMENTS) else None
+        months = _report_months(incoming)
         stored = warehouse.read(tables.CARRIER_SHIPMENTS, months)
         merged = replace_versions(stored, incoming, carrier_files.BILL_KEYS, carrier_files.BILL_VERSION)
         warehouse.replace(tables.CARRIER_SHIPMENTS, merged, months)
@@ -65,18 +65,6 @@ def load_carrier_bills(
     return _load(warehouse, files, "carrier", store)
 
 
-def carrier_load_summary(load: Load) -> DataFrame:
-    """One row with the shipments, total cost, months and carriers of a load of carrier bills."""
-    return load.rows.agg(
-        *measures(
-            shipments="count(*)",
-            **money_totals("total"),
-            months="sort_array(collect_set(format_string('%d-%02d', year, month)))",
-            carriers="sort_array(collect_set(carrier))",
-        )
-    )
-
-
 def remove_carrier_bill(warehouse: Warehouse, year: int, month: int, carrier: str | None, destination: str | None) -> None:
     """Take one bill out of the stored shipments. None names the bill that has no carrier or no destination."""
     scope = [Month(year, month)]
@@ -129,6 +117,15 @@ def warn_of_problems(files: DataFrame, kind: str) -> None:
         log.warning("%s file %s, record %s: %s", kind, problem.file_id, problem.record_no or "-", problem.reason)
 
 
+def _report_months(shipments: DataFrame) -> list[Month]:
+    """Log the shipments, cost and carriers that were read for each month, and return the months."""
+    figures = measures(shipments="count(*)", **money_totals("total"), carriers="count(DISTINCT carrier)")
+    by_month = sorted(shipments.groupBy("year", "month").agg(*figures).collect())
+    for month_figures in by_month:
+        log.info("%d-%02d: %d shipments costing %s euros from %d carriers", *month_figures)
+    return [Month(row.year, row.month) for row in by_month]
+
+
 def _problems(files: DataFrame, kind: str) -> DataFrame:
     return PROBLEM_FINDERS[kind](files).selectExpr(*named(kind=literal(kind)), "*")
 

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from marginloom.codes import ANY
 from marginloom.functions.sql import constant_table, literal, named
 from marginloom.operators.merge import missing_from, upsert
+from marginloom.operators.staging import stage
 from marginloom.plans.books import Books
 from marginloom.plans.stored import with_stored
 from marginloom.reconciliation.ledger import default_account_map
 from marginloom.review import matches, overrides, rules, sign_off
+from marginloom.sources import requests
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
@@ -58,6 +60,16 @@ def close_months(books: Books, warehouse: Warehouse) -> DataFrame:
     return sign_off.month_states(warehouse.replace(tables.CLOSED_MONTHS, closed), books.settings.months)
 
 
+def apply_requests(books: Books, warehouse: Warehouse, files: DataFrame, accept_suggestions: bool = False) -> None:
+    """Apply the override, rule, match and month requests in some files, all or nothing."""
+    books = books.using(review_requests=stage(requests.first_copies(requests.parse_requests(files)), "requests"))
+    with warehouse.transaction():
+        merge_opening_overrides(books, warehouse, accept_suggestions)
+        merge_commission_rules(books, warehouse)
+        apply_match_decisions(books, warehouse)
+        close_months(books, warehouse)
+
+
 def seed_account_map(warehouse: Warehouse) -> DataFrame:
     """Add the default accounts that the stored account map lacks, leaving the ones it has as they are."""
     missing = missing_from(warehouse.read(tables.ACCOUNT_MAP), default_account_map(warehouse.spark), ["account"])
@@ -66,6 +78,7 @@ def seed_account_map(warehouse: Warehouse) -> DataFrame:
 
 
 def set_tariff_rule(
+    books: Books,
     warehouse: Warehouse,
     valid_from: datetime.date,
     band: tuple[Decimal, Decimal],
@@ -82,4 +95,5 @@ def set_tariff_rule(
     key = {"channel": channel, "area": area, "weight_from": band[0], "weight_to": band[1], "valid_from": valid_from}
     rule = {**key, "cost": cost, "note": "set by hand", "record_no": 0, "file_id": None, "loaded_at": None}
     change = constant_table(warehouse.spark, list(rule), [list(rule.values())])
-    return warehouse.replace(tables.TARIFF, upsert(warehouse.read(tables.TARIFF), change, list(key), delete="cost IS NULL"))
+    tariff = with_stored(books, warehouse).tariff
+    return warehouse.replace(tables.TARIFF, upsert(tariff, change, list(key), delete="cost IS NULL"))

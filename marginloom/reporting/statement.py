@@ -173,7 +173,8 @@ def _document_parts(margins: DataFrame, customers: DataFrame, item_master: DataF
 
     of_items, of_documents = members(ITEM_DIMENSIONS), members(DOCUMENT_DIMENSIONS)
     if of_items:
-        margins = margins.join(item_master.selectExpr("item", "item_type", "type_name", "product_line", "line_name"), "item", "left")
+        items = item_master.selectExpr("item", "item_type", "type_name", "product_line", "line_name")
+        margins = margins.drop("item_type").join(items, "item", "left")
     # The null part is the whole document, summed once for all of its own dimensions.
     whole_document = ["CAST(NULL AS STRUCT<dimension: STRING, member: STRING>)"] if of_documents else []
     parts = margins.selectExpr("*", f"inline({array(of_items + whole_document)}) AS (part_dimension, part_member)")

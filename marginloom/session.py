@@ -12,9 +12,11 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 SQL_DEFAULTS = {
-    # One customer or item can own a large share of all rows. Split its join partition even if the next
-    # operator then needs a shuffle of its own.
+    # One customer or item can own a large share of all rows. Split its join partition early, and even if the
+    # next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hashing instead of sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, which makes wide parsing and pricing stages several times slower.
@@ -38,6 +40,9 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # A run compiles several hundred classes, and builds too many expressions to trace each back to Python.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(config or {}),
     }
     builder = SparkSession.builder.appName("marginloom").config(map=settings)

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marginloom.functions.sql import literal, named
+from marginloom.functions.text import matches
 from marginloom.operators.frames import greatest_per_key, least_per_key
-from marginloom.sources.landed import ALL_LINES, files_of_kind
+from marginloom.sources.landed import ALL_LINES, compute_once, files_of_kind
 
 # The fields that depend on a request's action.
 DETAIL_FIELDS = {
@@ -35,9 +36,12 @@ REQUEST_ORDER = ("requested_at", "request_id")
 DEFAULT_USER = "dashboard"
 
 _CONTENT = ("requested_at", "action", "user_name", "remove", *DETAIL_FIELDS)
-# The action is read as a variant because a STRING field would accept any JSON value.
-_LINE_SCHEMA = f"id BIGINT, `at` TIMESTAMP, action VARIANT, `user` STRING, remove BOOLEAN, {DETAIL_SCHEMA}"
-_IS_REQUEST = "request.id IS NOT NULL AND request.`at` IS NOT NULL AND schema_of_variant(request.action) <=> 'STRING'"
+# The action is read as a variant because a STRING field would accept any JSON value, and the time as text because
+# a TIMESTAMP field would accept any number. The CSV reader is the cast that lets a missing zone mean UTC.
+_LINE_SCHEMA = f"id BIGINT, `at` STRING, action VARIANT, `user` STRING, remove BOOLEAN, {DETAIL_SCHEMA}"
+_REQUESTED_AT = f"""IF({matches("request.`at`", r"^\d{4}-\d\d-\d\d")},
+    from_csv(request.`at`, 'moment TIMESTAMP', map('timeZone', 'UTC')).moment, NULL)"""
+_IS_REQUEST = "request.id IS NOT NULL AND requested_at IS NOT NULL AND schema_of_variant(request.action) <=> 'STRING'"
 
 
 def parse_requests(landed_files: DataFrame) -> DataFrame:
@@ -50,7 +54,7 @@ def parse_requests(landed_files: DataFrame) -> DataFrame:
             "line_no",
             *named(
                 request_id="request.id",
-                requested_at="request.`at`",
+                requested_at="requested_at",
                 action="string(request.action)",
                 user_name=f"coalesce(request.`user`, {literal(DEFAULT_USER)})",
                 remove="coalesce(request.remove, false)",
@@ -83,11 +87,12 @@ def latest_requests(requests: DataFrame, action: str, subject: Sequence[str], fi
 
 def _lines(landed_files: DataFrame) -> DataFrame:
     # Read as a list of one object, so that anything after the object's end is a syntax error.
-    objects = f"from_json('[' || line || ']', {literal(f'ARRAY<STRUCT<{_LINE_SCHEMA}>>')}, map('timeZone', 'UTC'))"
+    objects = f"from_json('[' || line || ']', {literal(f'ARRAY<STRUCT<{_LINE_SCHEMA}>>')})"
     return (
         files_of_kind(landed_files, "requests")
         .selectExpr("file_id", f"posexplode({ALL_LINES}) AS (position, line)")
         .where("trim(line) <> ''")
         .selectExpr("file_id", "position + 1 AS line_no", *named(objects=objects))
         .selectExpr("file_id", "line_no", "explode_outer(IF(array_size(objects) = 1, objects, NULL)) AS request")
+        .transform(compute_once, "requested_at", _REQUESTED_AT)
     )

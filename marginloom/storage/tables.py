@@ -135,3 +135,5 @@ MATCH_PROPOSALS = Table(
     candidates INT, state STRING, link_year INT""",
     ("link_year",),
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

@@ -14,11 +14,13 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marginloom.functions.sql import literal
+from marginloom.functions.sql import literal, one_of
 from marginloom.operators.staging import scratch_path
 from marginloom.storage.files import Files
 
@@ -78,7 +80,7 @@ class Warehouse:
         Rows outside the scope are ignored. A partition in it that gets no rows becomes empty.
         """
         if scope is not None:
-            rows = rows.where(_condition(table, scope))
+            rows = rows.where(_condition(table.partition_by, scope))
         self._switch(table, self._write(table, rows), replaced=scope)
         return self.read(table, scope)
 
@@ -169,9 +171,11 @@ def _within(table: Table, folder: str, scope: Scope) -> bool:
     )
 
 
-def _condition(table: Table, scope: Sequence[Sequence[int | str]]) -> str:
-    alternatives = (
-        " AND ".join(f"{column} = {literal(value)}" for column, value in zip(table.partition_by, values))
-        for values in scope
-    )
-    return " OR ".join(f"({alternative})" for alternative in alternatives) or "false"
+def _condition(columns: Sequence[str], scope: Sequence[Sequence[int | str]]) -> str:
+    """The scope as a predicate on the partition columns, with one IN list per shared prefix."""
+    whole = [values[0] for values in scope if len(values) == 1]
+    alternatives = [one_of(columns[0], whole)] if whole else []
+    for first, group in groupby(sorted(values for values in scope if len(values) > 1), key=itemgetter(0)):
+        rest = _condition(columns[1:], [values[1:] for values in group])
+        alternatives.append(f"({columns[0]} = {literal(first)} AND {rest})")
+    return f"({' OR '.join(alternatives) or 'false'})"

@@ -17,12 +17,13 @@ from marginloom.sources.erp import SCHEMAS
 class Definitions:
     """The SQL definitions over the source tables of one folder, each computed once.
 
-    ``altered`` replaces a source table by a query, in which ``{table}`` stands for the original.
+    ``altered`` replaces a source table by a query, in which ``{table}`` stands for the original. One of the
+    ``extra_tables`` that has the name of a definition takes its place.
     """
 
     def __init__(self, data_dir: str, extra_tables: dict[str, pa.Table] | None = None, **altered: str) -> None:
         self._connection = duckdb.connect()
-        self._computed: set[str] = set()
+        self._computed = set(extra_tables or {})
         for name, table in (extra_tables or {}).items():
             self._connection.register(name, table)
         for name in SCHEMAS:
