@@ -45,7 +45,11 @@ class Context:
     def books(self) -> Books:
         if not self.args.data:
             raise ValueError("this command needs --data")
-        return Books(self.spark, self.args.data, Settings(self.args.first_year, self.args.current_year, self.args.valuation_month))
+        return Books(
+            self.spark,
+            self.args.data,
+            Settings(self.args.first_year, self.args.current_year, self.args.valuation_month),
+        )
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -130,7 +134,10 @@ def load_fx_rates(run: Context) -> DataFrame:
     return loads.load_fx_rates(run.warehouse, run.files("fx")).problems
 
 
-@command(option("year", type=int, nargs="?"), option("--last-month", type=int, choices=range(1, 13), metavar="1..12", default=12))
+@command(
+    option("year", type=int, nargs="?"),
+    option("--last-month", type=int, choices=range(1, 13), metavar="1..12", default=12),
+)
 def cost_history(run: Context) -> None:
     """Recompute the weighted average costs of one year, or of all."""
     costs.store_cost_history(run.books, run.warehouse, run.args.year, run.args.last_month)
@@ -177,7 +184,9 @@ def switch_component(run: Context) -> DataFrame:
 def set_tariff_rule(run: Context) -> None:
     """Add, change or remove one stored tariff rule."""
     args = run.args
-    reviews.set_tariff_rule(run.books, run.warehouse, args.valid_from, tuple(args.band), args.cost, args.channel, args.area)
+    reviews.set_tariff_rule(
+        run.books, run.warehouse, args.valid_from, tuple(args.band), args.cost, args.channel, args.area
+    )
 
 
 @command(YEAR)
@@ -251,13 +260,17 @@ def bridge(run: Context) -> DataFrame:
     return reports.cogs_bridge(run.stored_books, *run.args.month)
 
 
-@command(option("--months", type=int, choices=trends.ERP_DISTANCES, default=6), option("--in-stock", action="store_true"))
+@command(
+    option("--months", type=int, choices=trends.ERP_DISTANCES, default=6), option("--in-stock", action="store_true")
+)
 def erp_trend(run: Context) -> DataFrame:
     """Show the items whose ERP cost moved most."""
     return trends.erp_trend(run.books.erp_history, run.args.months, run.args.in_stock)
 
 
-@command(option("--months", type=int, choices=trends.OWN_DISTANCES, default=3), option("--threshold", type=float, default=10))
+@command(
+    option("--months", type=int, choices=trends.OWN_DISTANCES, default=3), option("--threshold", type=float, default=10)
+)
 def own_trend(run: Context) -> DataFrame:
     """Show the items whose recomputed cost moved most."""
     return trends.own_trend(run.stored_books.cost_history, run.args.months, run.args.threshold)
@@ -297,7 +310,9 @@ def query(run: Context) -> DataFrame:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="marginloom", description="Margins, inventory cost and reconciliation on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="marginloom", description="Margins, inventory cost and reconciliation on Spark."
+    )
     parser.add_argument("--data", help="the folder of the source tables")
     parser.add_argument("--warehouse", help="the folder of the stored results")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")

@@ -72,5 +72,7 @@ def movement_breakdown(stock_entries: DataFrame) -> DataFrame:
     return (
         item_lines(stock_entries)
         .groupBy(*ITEM_MONTH, "reason", "movement_type", "currency", "cancelled")
-        .agg(*measures(qty=quantity("sum(qty)"), amount=money("sum(amount)"), euro_value=exact_value(total(EURO_VALUE))))
+        .agg(
+            *measures(qty=quantity("sum(qty)"), amount=money("sum(amount)"), euro_value=exact_value(total(EURO_VALUE)))
+        )
     )

@@ -47,7 +47,9 @@ def remediation_candidates(
         WHEN our_cost > 0 THEN our_cost
         WHEN last_cost > 0 THEN double(last_cost)
         ELSE double({or_zero("december_cost")}) END"""
-    bucket = first_label({"CERTIFIED": "overridden", "DIVERGENT": "category = 'B'", SUGGESTED: "suggested > 0"}, "TO_DEFINE")
+    bucket = first_label(
+        {"CERTIFIED": "overridden", "DIVERGENT": "category = 'B'", SUGGESTED: "suggested > 0"}, "TO_DEFINE"
+    )
     return (
         facts.groupBy("item")
         .agg(
@@ -111,7 +113,9 @@ def opening_drift(history: DataFrame, limit: int = 300) -> DataFrame:
     size = "round(abs(drift), 6)"
     drifts = (
         history.where("month = 1 AND opening_qty > 0 AND erp_cost IS NOT NULL")
-        .selectExpr("year", "item", "opening_qty", "unit_cost", "erp_cost", "opening_qty * (erp_cost - unit_cost) AS drift")
+        .selectExpr(
+            "year", "item", "opening_qty", "unit_cost", "erp_cost", "opening_qty * (erp_cost - unit_cost) AS drift"
+        )
         .where(f"{size} > 1")
     )
     return top_per_group(drifts, ["year"], f"{size} DESC, item", limit).drop("position")

@@ -103,7 +103,9 @@ def opening_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def year_end_correction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """What correcting last year's closing stock in the ERP would do to quantities and values."""
     books = Books(spark, data_dir)
-    return year_end.correction_preview(books.item_master, books.erp_history, books.stock_entries, books.settings.current_year - 1)
+    return year_end.correction_preview(
+        books.item_master, books.erp_history, books.stock_entries, books.settings.current_year - 1
+    )
 
 
 def year_end_correction_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -147,7 +147,10 @@ def _gather(
                 override="first(override, true)",
                 carried=carried,
                 **{f"qty_{year}": f"max(qty_{year})" for year in years},
-                **{f"cost_{year}": f"max_by(cost, {PERIOD}) FILTER (WHERE cost > 0 AND year < {year})" for year in years},
+                **{
+                    f"cost_{year}": f"max_by(cost, {PERIOD}) FILTER (WHERE cost > 0 AND year < {year})"
+                    for year in years
+                },
             )
         )
     )

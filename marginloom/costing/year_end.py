@@ -25,7 +25,9 @@ SCOPES = {
 MAX_COST_GAP = 0.2
 
 
-def correction_preview(item_master: DataFrame, erp_history: DataFrame, stock_entries: DataFrame, year: int) -> DataFrame:
+def correction_preview(
+    item_master: DataFrame, erp_history: DataFrame, stock_entries: DataFrame, year: int
+) -> DataFrame:
     """For items whose real stock at the end of ``year`` is not the ERP's: the cost to use and the change in value."""
     next_year = stock_records("balances", year + 1)
     purchases = item_lines(stock_entries.where(f"{IS_PURCHASE} AND {dated_in('posting_date', months_of([year]))}"))
@@ -33,7 +35,9 @@ def correction_preview(item_master: DataFrame, erp_history: DataFrame, stock_ent
         item_master.selectExpr(
             "item", *named(real_qty=summed_qty(next_year, "opening_qty"), last_cost=greatest_last_cost(year + 1))
         ),
-        erp_history.where(f"year <= {year}").selectExpr("item", f"{PERIOD} AS period", "closing_qty", "closing_value", "cost"),
+        erp_history.where(f"year <= {year}").selectExpr(
+            "item", f"{PERIOD} AS period", "closing_qty", "closing_value", "cost"
+        ),
         purchases.selectExpr("item", "qty AS bought_qty", "amount AS paid"),
     )
     has_purchase_cost = "coalesce(sign(paid) * sign(bought_qty) > 0, false)"
@@ -118,6 +122,9 @@ def correction_changes(item_master: DataFrame, erp_history: DataFrame, year: int
 def corrected_history(erp_history: DataFrame, changes: DataFrame, year: int) -> DataFrame:
     """The ERP's cost history with the changes of one scope applied."""
     decembers = changes.selectExpr(
-        "item", "opening_qty", "cost", *named(year=literal(year), month="12", closing_qty="new_qty", closing_value="new_value")
+        "item",
+        "opening_qty",
+        "cost",
+        *named(year=literal(year), month="12", closing_qty="new_qty", closing_value="new_value"),
     )
     return upsert(erp_history, decembers, ITEM_MONTH)

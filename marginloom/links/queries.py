@@ -49,7 +49,9 @@ def reverse_match_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each proposed pair as reviewers see it: ranked, with the matching items ticked."""
     books = Books(spark, data_dir)
-    return proposals.review_list(*books.share("match_proposals"), books.stock_entries, books.sale_doc_details, books.item_master)
+    return proposals.review_list(
+        *books.share("match_proposals"), books.stock_entries, books.sale_doc_details, books.item_master
+    )
 
 
 def shipping_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def shipping_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
 def invoiced_unshipped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that have an invoice but had not been shipped, at each month's close."""
     books = Books(spark, data_dir)
-    return open_orders.invoiced_but_open(books.sale_orders, books.sale_docs, books.cross_references, books.settings.months)
+    return open_orders.invoiced_but_open(
+        books.sale_orders, books.sale_docs, books.cross_references, books.settings.months
+    )
 
 
 def _stored_links(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -29,7 +29,12 @@ ONE_REFERENCE = 2
 THROUGH_DELIVERY_NOTE = 3
 
 # A shipment's mode: the kind of business that each route stands for, and the cases without an invoice.
-ROUTE_MODES = {SAME_NUMBER: "AMAZON_FBA", ID_AS_ORDER_NUMBER: "B2C", ONE_REFERENCE: "AMAZON", THROUGH_DELIVERY_NOTE: "B2B_DDT"}
+ROUTE_MODES = {
+    SAME_NUMBER: "AMAZON_FBA",
+    ID_AS_ORDER_NUMBER: "B2C",
+    ONE_REFERENCE: "AMAZON",
+    THROUGH_DELIVERY_NOTE: "B2B_DDT",
+}
 FREE_REPLACEMENT = "SOSTITUZIONE"
 ORDER_ONLY = "SOLO_ORDINE"
 NO_ORDER = "NESSUN_ORDINE"
@@ -45,7 +50,9 @@ def invoices(sale_docs: DataFrame) -> DataFrame:
     )
 
 
-def order_bridge(sale_orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame) -> DataFrame:
+def order_bridge(
+    sale_orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Each order with the earliest invoice on its most trusted route, and the kind of business its number shows."""
     orders = sale_orders.where(f"order_date >= DATE '{FIRST_ORDER_YEAR}-01-01'").selectExpr(
         "order_id", "trim(order_no) AS order_no", "customer"
@@ -61,7 +68,12 @@ def order_bridge(sale_orders: DataFrame, sale_docs: DataFrame, cross_references:
         by=["route", "invoice_date", "invoice_id"],
         where="invoice_id IS NOT NULL",
     ).selectExpr(
-        "order_id", "order_no", "route", "invoice_id", "invoice_date", *named(mode=first_label(modes, ROUTE_MODES[ONE_REFERENCE]))
+        "order_id",
+        "order_no",
+        "route",
+        "invoice_id",
+        "invoice_date",
+        *named(mode=first_label(modes, ROUTE_MODES[ONE_REFERENCE])),
     )
 
 
@@ -91,11 +103,17 @@ def shipment_orders(stock_entries: DataFrame, sale_orders: DataFrame, cross_refe
     references = cross_references.selectExpr("derived_id AS entry_id", "origin_id AS order_id")
     leads = stack(
         shipments.join(references, "entry_id").selectExpr(*shipment_key, "1 AS route", "order_id"),
-        shipments.selectExpr(*shipment_key, "2 AS route", "explode_outer(array_except(named_orders, array(0L, NULL))) AS order_id"),
+        shipments.selectExpr(
+            *shipment_key, "2 AS route", "explode_outer(array_except(named_orders, array(0L, NULL))) AS order_id"
+        ),
+    )
+    orders = sale_orders.selectExpr(
+        "order_id", "customer", "order_date", "trim(order_no) AS order_no", "reason AS order_reason"
     )
-    orders = sale_orders.selectExpr("order_id", "customer", "order_date", "trim(order_no) AS order_no", "reason AS order_reason")
     return least_per_key(
-        leads.join(orders, ["order_id", "customer"], "left").selectExpr("*", "abs(datediff(shipped_on, order_date)) AS days_apart"),
+        leads.join(orders, ["order_id", "customer"], "left").selectExpr(
+            "*", "abs(datediff(shipped_on, order_date)) AS days_apart"
+        ),
         shipment_key,
         by=["route", "days_apart", "order_id", "order_no", "order_reason"],
         where=f"days_apart <= {MAX_DAYS_APART}",
@@ -147,7 +165,9 @@ def shipment_invoices(
     )
 
 
-def _invoice_candidates(orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame) -> DataFrame:
+def _invoice_candidates(
+    orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Repeat each row for every lead from its order, with the ``route`` and the invoice found there, if any.
 
     The customer is part of the join key, and the invoices behind one reference are first cut to one per

@@ -34,13 +34,17 @@ def substituted_items(
     def products(lines: DataFrame) -> DataFrame:
         return without_packaging(lines.where(f"item <> {literal(codes.FREIGHT_ITEM)}"), item_master)
 
-    shipped = products(item_lines(stock_entries.where(IS_SHIPMENT))).selectExpr("entry_id", "item", "abs(qty) AS shipped_qty")
+    shipped = products(item_lines(stock_entries.where(IS_SHIPMENT))).selectExpr(
+        "entry_id", "item", "abs(qty) AS shipped_qty"
+    )
     invoiced = products(expand_kits(invoice_lines(sale_doc_details), item_master)).selectExpr(
         "invoice_id", "item", "abs(qty) * units AS invoiced_qty"
     )
     on_invoice = invoiced.groupBy("invoice_id", "item").agg(*measures(qty="sum(invoiced_qty)")).where("qty <> 0")
     sent = shipment_links.where("invoice_id IS NOT NULL").join(shipped.where("shipped_qty > 0"), "entry_id")
-    suspects = stage(look_up(sent, on_invoice, ["invoice_id", "item"], "left_anti").selectExpr(*_SHIPMENT).distinct(), "suspects")
+    suspects = stage(
+        look_up(sent, on_invoice, ["invoice_id", "item"], "left_anti").selectExpr(*_SHIPMENT).distinct(), "suspects"
+    )
     return (
         stack(suspects.join(shipped, "entry_id"), suspects.join(invoiced, "invoice_id"))
         .groupBy(*_SHIPMENT, "item")

@@ -29,14 +29,22 @@ CASE_SCHEMA = """
     costs ARRAY<STRUCT<item: STRING, year: INT, month: INT, cost: DECIMAL(18, 4)>>"""
 
 _PRICED = (pricing.COGS, pricing.COMMISSION, pricing.TRANSPORT)
-_AS_INVOICE = {"sale_doc_id": 1, "doc_type": codes.INVOICE, "item_kind": codes.GOODS, "credit_group": "", "project_code": ""}
+_AS_INVOICE = {
+    "sale_doc_id": 1,
+    "doc_type": codes.INVOICE,
+    "item_kind": codes.GOODS,
+    "credit_group": "",
+    "project_code": "",
+}
 
 
 def case_margins(spark: SparkSession, path: str) -> DataFrame:
     """The margins of a case's lines, taken as one invoice for goods."""
     case = spark.read.json(path, CASE_SCHEMA, multiLine=True, mode="FAILFAST")
     lines = case.selectExpr(
-        "* EXCEPT (lines, costs)", "inline(lines)", *named(**{name: literal(value) for name, value in _AS_INVOICE.items()})
+        "* EXCEPT (lines, costs)",
+        "inline(lines)",
+        *named(**{name: literal(value) for name, value in _AS_INVOICE.items()}),
     )
     costs = costs_as_of(case.selectExpr("inline(costs)"), months_in(case))
     priced = price_cogs(lines, costs.selectExpr("*", *named(cost_type=literal(STOCK_COST)))).selectExpr(

@@ -48,11 +48,17 @@ def refresh_cost_split(
     lines = stage(_lines(sale_docs, sale_doc_details, customers, item_master), "legacy-lines")
     general_rules = rate_rules.where(f"area = {literal(codes.ANY)} AND item_type = {literal(codes.ANY)}")
     by_item_type = {f"{kind.lower()}_rate": _first_rate(kind) for kind in ITEM_TYPE_RATES}
-    item_type_rates = rate_rules.where(one_of("kind", ITEM_TYPE_RATES)).groupBy("item_type").agg(*measures(**by_item_type))
+    item_type_rates = rate_rules.where(one_of("kind", ITEM_TYPE_RATES)).groupBy("item_type").agg(
+        *measures(**by_item_type)
+    )
 
-    rated = with_flat_rates(lines, general_rules, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST])
+    rated = with_flat_rates(
+        lines, general_rules, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST]
+    )
     rated = with_flat_rates(rated, general_rules, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
-    rated = look_up(rated.join(item_type_rates, "item_type", "left"), _freight_rates(lines, rate_rules), ["item_type", "zone"])
+    rated = look_up(
+        rated.join(item_type_rates, "item_type", "left"), _freight_rates(lines, rate_rules), ["item_type", "zone"]
+    )
 
     def cost(rate: str, waived: str = "false", kept: str = "NULL") -> str:
         return money(f"IF({waived}, 0, coalesce({percent_of('amount', rate)}, {kept}, 0))")
@@ -67,7 +73,9 @@ def refresh_cost_split(
         "item",
         *named(
             commission=cost("commission_rate", unrefunded, kept="legacy.commission"),
-            platform_fee=cost("platform_rate", f"{unrefunded} OR doc_date < {literal(PLATFORM_START)}", "legacy.platform"),
+            platform_fee=cost(
+                "platform_rate", f"{unrefunded} OR doc_date < {literal(PLATFORM_START)}", "legacy.platform"
+            ),
             agent_commission=money("coalesce(nullif(agent_commission, 0), legacy.agent, 0)"),
             collection_fee=cost(CARD_FEE_RATE),
             insurance=cost("insurance_rate", "is_service"),
@@ -88,7 +96,9 @@ def _first_rate(kind: str) -> str:
     return f"min_by(rate, rule_id) FILTER (WHERE kind = {literal(kind)})"
 
 
-def _lines(sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFrame, item_master: DataFrame) -> DataFrame:
+def _lines(
+    sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFrame, item_master: DataFrame
+) -> DataFrame:
     """Every document line with what the rates are looked up by, its recovered freight and its standard cost."""
     details = sale_doc_details.selectExpr(
         *LINE_KEY, "qty", "agent_commission", "legacy", *named(item=non_blank("item"), amount=or_zero("taxable_amount"))
@@ -97,7 +107,8 @@ def _lines(sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFra
         *measures(base=money(total("amount", f"NOT {_IS_FREIGHT}")), freight=total("amount", _IS_FREIGHT), **LINE_RANGE)
     )
     documents = sale_docs.join(customers, "customer", "left").join(sums, "sale_doc_id")
-    known_costs = "transform(filter(balances, record -> record.last_cost > 0), record -> (record.fiscal_year, record.last_cost))"
+    known_costs = """transform(
+        filter(balances, record -> record.last_cost > 0), record -> (record.fiscal_year, record.last_cost))"""
     items = item_master.selectExpr("item", "is_good", "item_type", *named(known_costs=known_costs))
     # The standard cost is the last purchase cost of the latest closed year; a new item has only this year's.
     standard_cost = """coalesce(
@@ -110,7 +121,17 @@ def _lines(sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFra
     }
     return join_to_lines(details.join(items, "item", "left"), documents).selectExpr(
         *details.columns,
-        *("doc_type", "doc_date", "customer", "category", "project_code", "credit_group", "payment", "store", "item_type"),
+        *(
+            "doc_type",
+            "doc_date",
+            "customer",
+            "category",
+            "project_code",
+            "credit_group",
+            "payment",
+            "store",
+            "item_type",
+        ),
         *named(
             is_service="is_good IS FALSE",
             zone=first_label(zones, codes.ABROAD),

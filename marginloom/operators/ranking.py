@@ -81,7 +81,9 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
         .count()
         .selectExpr(
             "*",
-            *named(_reached=f"sum(count) OVER ({by_group} ORDER BY {value})", row_count=f"sum(count) OVER ({by_group})"),
+            *named(
+                _reached=f"sum(count) OVER ({by_group} ORDER BY {value})", row_count=f"sum(count) OVER ({by_group})"
+            ),
         )
         .groupBy(*group, "row_count")
         .agg(*measures(median=f"({lower} + {upper}) * 0.5"))

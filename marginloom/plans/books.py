@@ -15,7 +15,6 @@ from marginloom.links import purchases as purchase_links
 from marginloom.links import sales as sales_links
 from marginloom.margins import assembly, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
-from marginloom.operators.frames import stack
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
 from marginloom.reconciliation import flows, ledger, packaging
@@ -164,11 +163,15 @@ class Books(Datasets):
 
     @dataset
     def cost_exceptions(self) -> DataFrame:
-        return certification.cost_exceptions(*self.share("costs_as_of", "kit_leaves"), self.months or self.settings.months)
+        return certification.cost_exceptions(
+            *self.share("costs_as_of", "kit_leaves"), self.months or self.settings.months
+        )
 
     @dataset
     def effective_costs(self) -> DataFrame:
-        return valuation.effective_costs(self.cost_history, self.erp_history, self.item_master, self.settings.valuation_cutoff)
+        return valuation.effective_costs(
+            self.cost_history, self.erp_history, self.item_master, self.settings.valuation_cutoff
+        )
 
     @dataset
     def repurchase_prices(self) -> DataFrame:

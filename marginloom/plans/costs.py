@@ -51,7 +51,9 @@ def store_certified_costs(books: Books, warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(tables.CERTIFIED_COSTS, books.certified_costs, books.months)
 
 
-def record_exceptions(warehouse: Warehouse, found: DataFrame, months: Sequence[Month], run_at: datetime.datetime) -> DataFrame:
+def record_exceptions(
+    warehouse: Warehouse, found: DataFrame, months: Sequence[Month], run_at: datetime.datetime
+) -> DataFrame:
     """Merge what a run found in the given months into the stored exceptions."""
     merged = merge_exceptions(warehouse.read(tables.EXCEPTION_LOG, months), found, run_at)
     return warehouse.replace(tables.EXCEPTION_LOG, merged, months)
@@ -94,7 +96,9 @@ def prepare_costs(
             )
             .selectExpr("*", *named(status=first_label({READY: "open_exceptions = 0"}, WITH_EXCEPTIONS)))
         )
-        return warehouse.replace(tables.COST_CONTROL, upsert(warehouse.read(tables.COST_CONTROL), control, Month._fields))
+        return warehouse.replace(
+            tables.COST_CONTROL, upsert(warehouse.read(tables.COST_CONTROL), control, Month._fields)
+        )
 
 
 def write_valuation_report(books: Books, folder: str, file_format: str = "csv") -> DataFrame:
@@ -106,7 +110,9 @@ def write_valuation_report(books: Books, folder: str, file_format: str = "csv")
         "suspicious": valued.where("suspicious").orderBy(*largest_first),
         "summary": valuation.valuation_summary(valued),
     }
-    in_parallel(books.spark, [partial(export, rows, f"{folder}/{name}", file_format) for name, rows in sections.items()])
+    in_parallel(
+        books.spark, [partial(export, rows, f"{folder}/{name}", file_format) for name, rows in sections.items()]
+    )
     return valued
 
 
@@ -121,7 +127,9 @@ class Correction:
         return {"UPDATE": 0, "INSERT": 0} | dict(self.changes.groupBy("action").count().collect())
 
 
-def correct_year_end(books: Books, warehouse: Warehouse, year: int, scope: str = "ALL", apply: bool = False) -> Correction:
+def correct_year_end(
+    books: Books, warehouse: Warehouse, year: int, scope: str = "ALL", apply: bool = False
+) -> Correction:
     """Reset the ERP's December stock of all items, or of the negative ones, to the quantity in the books.
 
     By default this is a dry run that writes nothing. With ``apply``, a corrected copy of the cost history is

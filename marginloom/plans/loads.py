@@ -65,11 +65,15 @@ def load_carrier_bills(
     return _load(warehouse, files, "carrier", store)
 
 
-def remove_carrier_bill(warehouse: Warehouse, year: int, month: int, carrier: str | None, destination: str | None) -> None:
+def remove_carrier_bill(
+    warehouse: Warehouse, year: int, month: int, carrier: str | None, destination: str | None
+) -> None:
     """Take one bill out of the stored shipments. None names the bill that has no carrier or no destination."""
     scope = [Month(year, month)]
     is_other_bill = f"NOT (carrier <=> {literal(carrier)} AND destination <=> {literal(destination)})"
-    warehouse.replace(tables.CARRIER_SHIPMENTS, warehouse.read(tables.CARRIER_SHIPMENTS, scope).where(is_other_bill), scope)
+    warehouse.replace(
+        tables.CARRIER_SHIPMENTS, warehouse.read(tables.CARRIER_SHIPMENTS, scope).where(is_other_bill), scope
+    )
 
 
 def load_tariff(warehouse: Warehouse, files: DataFrame, dry_run: bool = False) -> Load:
@@ -80,7 +84,10 @@ def load_tariff(warehouse: Warehouse, files: DataFrame, dry_run: bool = False) -
 
     def store() -> DataFrame:
         stored = warehouse.read(tables.TARIFF)
-        warehouse.replace(tables.TARIFF, replace_versions(stored, incoming, tariff_files.GENERATION_KEYS, tariff_files.GENERATION_VERSION))
+        warehouse.replace(
+            tables.TARIFF,
+            replace_versions(stored, incoming, tariff_files.GENERATION_KEYS, tariff_files.GENERATION_VERSION),
+        )
         return incoming
 
     return _load(warehouse, files, "tariff", store)
@@ -136,7 +143,9 @@ def _load(warehouse: Warehouse, files: DataFrame, kind: str, store: Callable[[],
 
     def record_problems() -> DataFrame:
         scope = [(kind,)]
-        return warehouse.replace(tables.FILE_PROBLEMS, stack(warehouse.read(tables.FILE_PROBLEMS, scope), problems).distinct(), scope)
+        return warehouse.replace(
+            tables.FILE_PROBLEMS, stack(warehouse.read(tables.FILE_PROBLEMS, scope), problems).distinct(), scope
+        )
 
     with warehouse.transaction():
         rows, _ = in_parallel(warehouse.spark, [store, record_problems])

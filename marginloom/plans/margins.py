@@ -57,7 +57,9 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
     a warning. A component that fails keeps its earlier rows and is reported, and the others go on. Every step
     replaces its own rows, so a run that was stopped is completed by running it again.
     """
-    books = with_stored(books, warehouse, tables.CERTIFIED_COSTS).using(registry=sync_registry(warehouse, books.registry))
+    books = with_stored(books, warehouse, tables.CERTIFIED_COSTS).using(
+        registry=sync_registry(warehouse, books.registry)
+    )
     books.will_store("sales_lines", partial(warehouse.replace, tables.SALES_LINES, scope=books.months))
     failures: dict[str, Exception] = {}
 
@@ -158,7 +160,9 @@ def store_margins(books: Books, warehouse: Warehouse, costed_months: DataFrame)
 
 
 def _switched(components: Sequence[Component], active: Mapping[str, bool]) -> list[Component]:
-    return [dataclasses.replace(component, active=active.get(component.code, component.active)) for component in components]
+    return [
+        dataclasses.replace(component, active=active.get(component.code, component.active)) for component in components
+    ]
 
 
 def _component_scope(books: Books, codes: Collection[str]) -> Scope:

@@ -93,7 +93,15 @@ def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*measures(**money_totals("commission_before", "commission_after")))
         .where("commission_before <> commission_after")
         .join(warehouse.read(tables.LINE_MARGINS), list(LINE_KEY))
-        .selectExpr(*LINE_KEY, "year", "month", "commission_before", "commission_after", "mdc2 AS mdc2_after", "mdc3 AS mdc3_after")
+        .selectExpr(
+            *LINE_KEY,
+            "year",
+            "month",
+            "commission_before",
+            "commission_after",
+            "mdc2 AS mdc2_after",
+            "mdc3 AS mdc3_after",
+        )
     )
 
 
@@ -111,7 +119,13 @@ def late_document_reload(spark: SparkSession, data_dir: str) -> DataFrame:
             warehouse.read(tables.SALES_LINES).selectExpr(*document, "revenue AS revenue_final"),
         )
         .groupBy(*document)
-        .agg(*measures(lines_first="count(revenue_first)", lines_final="count(revenue_final)", **money_totals("revenue_first", "revenue_final")))
+        .agg(
+            *measures(
+                lines_first="count(revenue_first)",
+                lines_final="count(revenue_final)",
+                **money_totals("revenue_first", "revenue_final"),
+            )
+        )
         .groupBy("year", "month")
         .agg(
             *measures(

@@ -23,13 +23,19 @@ from marginloom.transport import tariff
 
 def income_statement(books: Books, year: int, month: int | None = None, dimension: str = "channel") -> DataFrame:
     """The income statement of a year or of one of its months by one dimension, highest revenue first."""
-    by_member = statement.income_statement(_margins_of(books, year, month), books.customers, books.item_master, [dimension])
+    by_member = statement.income_statement(
+        _margins_of(books, year, month), books.customers, books.item_master, [dimension]
+    )
     return by_member.orderBy(["revenue", "member"], ascending=[False, True])
 
 
-def customer_drill(books: Books, year: int, month: int | None = None, dimension: str = "channel", member: str | None = None) -> DataFrame:
+def customer_drill(
+    books: Books, year: int, month: int | None = None, dimension: str = "channel", member: str | None = None
+) -> DataFrame:
     """The customers behind every member of a dimension, or behind one member, highest revenue first."""
-    by_customer = statement.customer_breakdown(_margins_of(books, year, month), books.customers, books.item_master, [dimension], member)
+    by_customer = statement.customer_breakdown(
+        _margins_of(books, year, month), books.customers, books.item_master, [dimension], member
+    )
     return by_customer.orderBy(["revenue", "member", "customer"], ascending=[False, True, True])
 
 
@@ -39,7 +45,9 @@ def search_documents(books: Books, text: str) -> DataFrame:
     return documents.largest_documents(books.using(sale_docs=found).costed_lines)
 
 
-def propose_tariff(books: Books, folder: str, year: int | None = None, valid_from: datetime.date | None = None) -> DataFrame:
+def propose_tariff(
+    books: Books, folder: str, year: int | None = None, valid_from: datetime.date | None = None
+) -> DataFrame:
     """Derive a tariff from one year's carrier bills, or from each year's, and write it as a file that can be loaded.
 
     The rules are valid from ``valid_from``, by default from 1 January of their year.
@@ -96,7 +104,9 @@ def sales_side_facts(books: Books) -> Facts:
 
 def purchase_side_facts(books: Books) -> Facts:
     """The facts of the bridge's purchase terms."""
-    return facts.purchase_timing_facts(books.receipt_links, ledger.undocumented_purchases(books.postings, books.purchase_docs))
+    return facts.purchase_timing_facts(
+        books.receipt_links, ledger.undocumented_purchases(books.postings, books.purchase_docs)
+    )
 
 
 def bridge_facts(books: Books) -> Facts:

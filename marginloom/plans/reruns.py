@@ -63,7 +63,8 @@ def reprocess_transport(books: Books, warehouse: Warehouse, files: DataFrame) ->
     """Load new carrier bills, link the orders again, and replace estimated transport in every stored month."""
     with warehouse.transaction():
         _, bridge = in_parallel(
-            books.spark, [partial(loads.load_carrier_bills, warehouse, files), partial(links.store_order_bridge, books, warehouse)]
+            books.spark,
+            [partial(loads.load_carrier_bills, warehouse, files), partial(links.store_order_bridge, books, warehouse)],
         )
         return redo_components(books.using(order_bridge=bridge), warehouse, [pricing.TRANSPORT])
 

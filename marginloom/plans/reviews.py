@@ -41,9 +41,13 @@ def merge_opening_overrides(books: Books, warehouse: Warehouse, accept_suggestio
     if not warehouse.has(tables.OPENING_OVERRIDES):
         stored = stored.selectExpr("*", *named(source=literal(overrides.FROM_ITEM_MASTER)))
     with warehouse.transaction():
-        decided = warehouse.replace(tables.OPENING_OVERRIDES, overrides.apply_override_requests(stored, books.review_requests))
+        decided = warehouse.replace(
+            tables.OPENING_OVERRIDES, overrides.apply_override_requests(stored, books.review_requests)
+        )
         if accept_suggestions:
-            accepted = warehouse.append(tables.OPENING_OVERRIDES, overrides.suggested_overrides(decided, books.remediation_candidates))
+            accepted = warehouse.append(
+                tables.OPENING_OVERRIDES, overrides.suggested_overrides(decided, books.remediation_candidates)
+            )
             log.info("accepted %d suggested opening costs", accepted.count())
     return warehouse.read(tables.OPENING_OVERRIDES)
 

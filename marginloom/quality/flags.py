@@ -54,11 +54,12 @@ def movement_anomalies(stock_entries: DataFrame) -> DataFrame:
 def rate_costs(history: DataFrame, anomalies: DataFrame, repurchase_prices: DataFrame) -> DataFrame:
     """Each month of the cost history with its ``flags`` and ``level``, and the stock it values."""
     in_order = "PARTITION BY item ORDER BY year, month"
+    all_months = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     pure_price = "IF(bought_qty > 0 AND pure_value > 0, double(pure_value) / bought_qty, NULL)"
     context = named(
         previous_cost=f"lag(unit_cost) OVER ({in_order})",
         recent_charge_cost=f"max(charge_cost) OVER ({in_order} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)",
-        last_price=f"last({pure_price}, true) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
+        last_price=f"last({pure_price}, true) OVER ({all_months})",
         landed_price="IF(bought_qty > 0, double(pure_value + charge_value) / bought_qty, NULL)",
     )
     raised = ", ".join(first_label({flag: condition}) for flag, condition in {**RED_FLAGS, **YELLOW_FLAGS}.items())
@@ -94,7 +95,9 @@ def scorecard(ratings: DataFrame, certifications: DataFrame) -> DataFrame:
                 red=f"count_if(level = {literal(RED)})",
                 undecided=f"count_if(NOT {is_green} AND state IS NULL)",
                 stock_value=total("closing_value", "closing_qty > 0"),
-                sound_value=total("closing_value", f"closing_qty > 0 AND ({is_green} OR {one_of('state', ACCEPTING_STATES)})"),
+                sound_value=total(
+                    "closing_value", f"closing_qty > 0 AND ({is_green} OR {one_of('state', ACCEPTING_STATES)})"
+                ),
             )
         )
         .selectExpr("*", "IF(stock_value = 0, 100D, 100 * sound_value / stock_value) AS quality_index")

@@ -46,7 +46,11 @@ def goods_without_cost(costed_lines: DataFrame, costs: DataFrame, exceptions: Da
             )
         )
         .join(costs.selectExpr(*ITEM_MONTH, "cost AS own_cost"), ["year", "month", "item"], "left")
-        .join(exceptions.where("culprit = ''").selectExpr(*ITEM_MONTH, "exception_type"), ["year", "month", "item"], "left")
+        .join(
+            exceptions.where("culprit = ''").selectExpr(*ITEM_MONTH, "exception_type"),
+            ["year", "month", "item"],
+            "left",
+        )
         .selectExpr("* EXCEPT (is_certified, exception_type)", *named(diagnosis=first_label(diagnoses, "NO_COST")))
     )
 
@@ -89,6 +93,10 @@ def three_way_costs(costed_lines: DataFrame, erp_history: DataFrame) -> DataFram
             "qty",
             "our_cost",
             "erp_unit_cost",
-            *named(erp_cost=exact_value("qty * erp_unit_cost"), legacy_cost="legacy_cost", gap=money("our_cost - legacy_cost")),
+            *named(
+                erp_cost=exact_value("qty * erp_unit_cost"),
+                legacy_cost="legacy_cost",
+                gap=money("our_cost - legacy_cost"),
+            ),
         )
     )

@@ -18,7 +18,9 @@ def stocked_kits(components: DataFrame, history: DataFrame) -> DataFrame:
     """Kits whose latest month closes with stock. Only their components should ever be stocked."""
     kits = components.groupBy("kit").agg(*measures(component_count="int(count(*))")).withColumnRenamed("kit", "item")
     shown = {"year": "year", "month": "month", "stock": "closing_qty", "unit_cost": "unit_cost"}
-    latest = history.groupBy("item").agg(*measures(**{name: f"max_by({column}, {PERIOD})" for name, column in shown.items()}))
+    latest = history.groupBy("item").agg(
+        *measures(**{name: f"max_by({column}, {PERIOD})" for name, column in shown.items()})
+    )
     return latest.where(f"stock > {QTY_TOLERANCE}").join(kits, "item")
 
 
@@ -34,7 +36,9 @@ def negative_stock(erp_history: DataFrame) -> DataFrame:
             ),
         )
         .where("ever_negative")
-        .selectExpr("* EXCEPT (ever_negative)", "int(count_if(is_negative) OVER (PARTITION BY item, year)) AS negative_months")
+        .selectExpr(
+            "* EXCEPT (ever_negative)", "int(count_if(is_negative) OVER (PARTITION BY item, year)) AS negative_months"
+        )
     )
 
 

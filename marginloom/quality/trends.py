@@ -49,7 +49,8 @@ def own_trend(history: DataFrame, months: int = 3, threshold: float = 10, limit:
     """Per year, the largest changes of our own cost over ``months`` that reach ``threshold`` percent."""
     size = "round(abs(pct), 6)"
     moved = _latest_and_earlier(history.withColumnRenamed("unit_cost", "cost"), ["year", "item"], months, OWN_DISTANCES)
-    return top_per_group(moved.where(f"{size} >= {float(threshold)}"), ["year"], f"{size} DESC, item", limit).selectExpr(
+    notable = moved.where(f"{size} >= {float(threshold)}")
+    return top_per_group(notable, ["year"], f"{size} DESC, item", limit).selectExpr(
         "year",
         "item",
         "current_period % 12 + 1 AS current_month",

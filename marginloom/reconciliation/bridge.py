@@ -62,13 +62,19 @@ def tie_out(facts: Facts, closes: Sequence[Month]) -> DataFrame:
 
 def purchase_timing(facts: Facts, closes: Sequence[Month]) -> DataFrame:
     """The five parts of the gap between goods received and purchases booked."""
-    parts = {name: exact_value(name) for name in ("not_invoiced", "invoiced_before", "invoiced_after", "received_later")}
+    parts = {
+        name: exact_value(name) for name in ("not_invoiced", "invoiced_before", "invoiced_after", "received_later")
+    }
     return _at_closes(facts, closes, **parts, without_document=money("without_document"))
 
 
 def stock_terms(facts: Facts, closes: Sequence[Month]) -> DataFrame:
     """The terms that come from stock and accounts alone, and the consumption that the bridge must reach."""
-    return _at_closes(facts, closes, **_as_doubles("rim_iniz", "rim_fin", "resi", "fba", "ricnf_oneri", "rettneg", "rettpos", "bilancio"))
+    return _at_closes(
+        facts,
+        closes,
+        **_as_doubles("rim_iniz", "rim_fin", "resi", "fba", "ricnf_oneri", "rettneg", "rettpos", "bilancio"),
+    )
 
 
 def sales_terms(facts: Facts, closes: Sequence[Month]) -> DataFrame:
@@ -90,7 +96,10 @@ def full_bridge(facts: Facts, closes: Sequence[Month]) -> DataFrame:
         for group, terms in TERM_GROUPS.items()
         for term in terms
     ]
-    rows += [struct(term=literal(term), term_group="'TOTALS'", value=value, group_total="NULL") for term, value in totals.items()]
+    rows += [
+        struct(term=literal(term), term_group="'TOTALS'", value=value, group_total="NULL")
+        for term, value in totals.items()
+    ]
     return _at_closes(facts, closes, **_as_doubles(*TERMS, *ENDS)).selectExpr("year", "month", f"inline({array(rows)})")
 
 
@@ -113,7 +122,9 @@ def drill_down(facts: Facts, closes: Sequence[Month], limit: int = 300) -> DataF
 def cogs_by_item(product_cogs: DataFrame, limit: int = 300) -> DataFrame:
     """Each year's largest items in the cost of goods sold, exact to the cent, and a residual for the rest."""
     by_item = product_cogs.groupBy("year", "item").agg(*measures(value="sum(cogs)"))
-    return top_with_residual(by_item, ["year"], "item", limit).selectExpr("year", "item", *named(value=money("value")), "position")
+    return top_with_residual(by_item, ["year"], "item", limit).selectExpr(
+        "year", "item", *named(value=money("value")), "position"
+    )
 
 
 def _as_doubles(*terms: str) -> dict[str, str]:

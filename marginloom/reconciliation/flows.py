@@ -38,11 +38,17 @@ def stock_flows(stock_entries: DataFrame, item_master: DataFrame, history: DataF
         .groupBy("year", "month", "flow", "reason", "item")
         .agg(*measures(qty=quantity("sum(qty)")))
     )
-    return with_unit_cost(without_packaging(flows, item_master), history).selectExpr(*flows.columns, "qty * unit_cost AS value")
+    return with_unit_cost(without_packaging(flows, item_master), history).selectExpr(
+        *flows.columns, "qty * unit_cost AS value"
+    )
 
 
 def cutoff_shipments(
-    shipment_links: DataFrame, confirmed_matches: DataFrame, stock_entries: DataFrame, item_master: DataFrame, history: DataFrame
+    shipment_links: DataFrame,
+    confirmed_matches: DataFrame,
+    stock_entries: DataFrame,
+    item_master: DataFrame,
+    history: DataFrame,
 ) -> DataFrame:
     """The shipments that were free, billed in an earlier year or not billed, with the value of their products."""
     causes = {

@@ -34,7 +34,10 @@ def packaging_postings(ledger_lines: DataFrame) -> DataFrame:
         .agg(*measures(supplier="min_by(party, line_no)"))
     )
     return look_up(ledger_lines.where(_ON_PACKAGING_ACCOUNT), suppliers, ["journal_id"]).selectExpr(
-        "journal_id", "ref_type", "ref_id", *named(year="year(accrual_date)", supplier="coalesce(supplier, '')", ledger=NET)
+        "journal_id",
+        "ref_type",
+        "ref_id",
+        *named(year="year(accrual_date)", supplier="coalesce(supplier, '')", ledger=NET),
     )
 
 
@@ -88,7 +91,10 @@ def match_packaging_documents(postings: DataFrame, receipts: DataFrame, cross_re
     ties = (
         invoices.join(origins(codes.REF_PURCHASE_INVOICE, "doc_id"), "doc_id")
         .distinct()
-        .join(receipts.join(origins(codes.REF_STOCK_ENTRY, "entry_id"), "entry_id").distinct(), ["origin_id", "year", "supplier"])
+        .join(
+            receipts.join(origins(codes.REF_STOCK_ENTRY, "entry_id"), "entry_id").distinct(),
+            ["origin_id", "year", "supplier"],
+        )
         .drop("origin_id")
         .distinct()
     )

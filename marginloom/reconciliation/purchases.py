@@ -21,7 +21,9 @@ BOTH_SIDES = {"ledger": money(total("ledger")), "received": exact_value(total("r
 DIFFERENCE = exact_value("ledger - received")
 
 
-def reconcile_purchases(postings: DataFrame, purchase_docs: DataFrame, stock_entries: DataFrame, item_master: DataFrame) -> DataFrame:
+def reconcile_purchases(
+    postings: DataFrame, purchase_docs: DataFrame, stock_entries: DataFrame, item_master: DataFrame
+) -> DataFrame:
     """Per year: goods by supplier, accessory charges by month, and the total of both.
 
     Charges are compared by month because the forwarder who bills them is not the supplier they are loaded under.
@@ -79,7 +81,9 @@ def match_purchase_documents(
             *named(doc_kind=f"IF({invoice} IS NULL, 'RECEIPT', 'INVOICE')", doc_id=f"coalesce({invoice}, entry_id)"),
         )
     )
-    invoices = _booked_goods(postings, purchase_docs).where("doc_id IS NOT NULL").selectExpr("*", "'INVOICE' AS doc_kind")
+    invoices = _booked_goods(postings, purchase_docs).where("doc_id IS NOT NULL").selectExpr(
+        "*", "'INVOICE' AS doc_kind"
+    )
     causes = {
         "NOT_INVOICED": "doc_kind = 'RECEIPT'",
         "OUT_OF_PERIOD": "NOT is_booked",
@@ -101,7 +105,11 @@ def _booked_goods(postings: DataFrame, purchase_docs: DataFrame) -> DataFrame:
         .selectExpr("year", "net", f"IF(ref_type = {codes.REF_PURCHASE_INVOICE}, ref_id, NULL) AS purchase_doc_id")
         .groupBy("year", "purchase_doc_id")
         .agg(*measures(ledger="sum(net)"))
-        .join(purchase_docs.selectExpr("purchase_doc_id", "purchase_doc_id AS doc_id", "supplier"), "purchase_doc_id", "left")
+        .join(
+            purchase_docs.selectExpr("purchase_doc_id", "purchase_doc_id AS doc_id", "supplier"),
+            "purchase_doc_id",
+            "left",
+        )
         .selectExpr("year", "doc_id", "coalesce(supplier, '') AS supplier", "ledger")
     )
 
@@ -111,5 +119,10 @@ def _received(stock_entries: DataFrame, item_master: DataFrame) -> DataFrame:
     return (
         item_lines(stock_entries.where(f"{IS_PURCHASE} AND NOT cancelled"))
         .join(item_master.where(f"NOT {IS_PACKAGING}"), "item", "left_semi")
-        .selectExpr("entry_id", "year", "month", *named(supplier="coalesce(party, '')", is_pure=IS_PURE_VALUE, received=EURO_VALUE))
+        .selectExpr(
+            "entry_id",
+            "year",
+            "month",
+            *named(supplier="coalesce(party, '')", is_pure=IS_PURE_VALUE, received=EURO_VALUE),
+        )
     )

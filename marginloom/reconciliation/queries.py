@@ -64,7 +64,7 @@ def bridge_sales_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cogs_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixteen measured terms from our cost of goods sold to the accounts, and what stays unexplained, at every close."""
+    """At every close, sixteen terms from our cost of goods sold to the accounts, and what stays unexplained."""
     books = Books(spark, data_dir)
     return bridge.full_bridge(reports.bridge_facts(books), books.settings.months)
 
@@ -83,7 +83,9 @@ def cogs_by_item_with_residual(spark: SparkSession, data_dir: str) -> DataFrame:
 def shipped_vs_invoiced_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and year, what the warehouse shipped against what was invoiced, alone or inside kits."""
     books = Books(spark, data_dir)
-    return flows.shipped_against_invoiced(*books.gather("stock_entries", "sales_lines", "item_master", "certified_costs"))
+    return flows.shipped_against_invoiced(
+        *books.gather("stock_entries", "sales_lines", "item_master", "certified_costs")
+    )
 
 
 def purchases_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,12 @@ def purchase_document_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier invoice against its goods receipts, with the cause of any difference."""
     books = Books(spark, data_dir)
     return purchases.match_purchase_documents(
-        books.postings, books.purchase_docs, books.stock_entries, books.item_master, books.receipt_links, books.cross_references
+        books.postings,
+        books.purchase_docs,
+        books.stock_entries,
+        books.item_master,
+        books.receipt_links,
+        books.cross_references,
     )
 
 
@@ -109,7 +116,9 @@ def packaging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def packaging_document_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Packaging invoices, direct postings and receipts one by one, with the cause of each difference."""
     books = Books(spark, data_dir)
-    return packaging.match_packaging_documents(*books.share("packaging_postings", "packaging_receipts"), books.cross_references)
+    return packaging.match_packaging_documents(
+        *books.share("packaging_postings", "packaging_receipts"), books.cross_references
+    )
 
 
 def uncoded_packaging_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from marginloom.margins.assembly import MARGINS
 from marginloom.margins.pricing import amount_of
 from marginloom.margins.registry import Component, counting
 from marginloom.operators.ranking import top_per_group
-from marginloom.sales.lines import LINE_KEY
 
 # A shorter text would match nearly every item.
 MIN_SEARCH_LENGTH = 2

@@ -46,20 +46,26 @@ BRAND = first_label(
 
 
 def deliveries(order_bridge: DataFrame, carrier_shipments: DataFrame) -> DataFrame:
-    """Each invoice's ``carrier``, ``region`` and ``province``: those of the costliest shipment billed for its orders."""
+    """Each invoice's ``carrier``, ``region`` and ``province``: those of the costliest shipment of its orders."""
     preference = ["total", "carrier", "region", "province"]
-    outbound = carrier_shipments.where(f"shipment_type = {literal(OUTBOUND)}").withColumnRenamed("order_ref", "order_no")
+    outbound = carrier_shipments.where(
+        f"shipment_type = {literal(OUTBOUND)}"
+    ).withColumnRenamed("order_ref", "order_no")
     invoiced = order_bridge.where("invoice_id IS NOT NULL").selectExpr("order_no", "invoice_id AS sale_doc_id")
     shipped = look_up(invoiced, greatest_per_key(outbound, ["order_no"], preference), ["order_no"], "inner")
     return greatest_per_key(shipped, ["sale_doc_id"], preference).drop("total")
 
 
-def sales_extract(lines: DataFrame, sale_docs: DataFrame, item_master: DataFrame, parties: DataFrame, delivered: DataFrame) -> DataFrame:
+def sales_extract(
+    lines: DataFrame, sale_docs: DataFrame, item_master: DataFrame, parties: DataFrame, delivered: DataFrame
+) -> DataFrame:
     """One row per sales line with every dimension spelled out; a member that is not known reads ``(n/d)``."""
     items = item_master.selectExpr(
         "item", "description", "type_name", "product_line", "line_name", *named(supplier=non_blank("supplier"))
     ).join(suppliers(parties), "supplier", "left")
-    headers = sale_docs.selectExpr("sale_doc_id", "doc_no", "customer").join(customers(parties).drop("category"), "customer", "left")
+    headers = sale_docs.selectExpr("sale_doc_id", "doc_no", "customer").join(
+        customers(parties).drop("category"), "customer", "left"
+    )
     documents = headers.drop("customer").join(delivered, "sale_doc_id", "left")
 
     def known(*expressions: str) -> str:

@@ -12,7 +12,7 @@ from marginloom.storage.exports import export
 
 
 def income_statement_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly income statement by channel, department, customer, agent, item type, product line, month and document type."""
+    """The yearly income statement by every dimension, from channel and customer to product line and month."""
     books = Books(spark, data_dir)
     return statement.income_statement(books.line_margins, books.customers, books.item_master)
 
@@ -20,7 +20,9 @@ def income_statement_by_dimension(spark: SparkSession, data_dir: str) -> DataFra
 def income_statement_customer_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's and each product line's income statement, broken down to its customers."""
     books = Books(spark, data_dir)
-    return statement.customer_breakdown(books.line_margins, books.customers, books.item_master, ["channel", "product_line"])
+    return statement.customer_breakdown(
+        books.line_margins, books.customers, books.item_master, ["channel", "product_line"]
+    )
 
 
 def income_statement_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,11 @@ def income_statement(
 
 
 def customer_breakdown(
-    margins: DataFrame, customers: DataFrame, item_master: DataFrame, dimensions: Sequence[str], member: str | None = None
+    margins: DataFrame,
+    customers: DataFrame,
+    item_master: DataFrame,
+    dimensions: Sequence[str],
+    member: str | None = None,
 ) -> DataFrame:
     """The statement of every member of the dimensions, or of one member, by customer."""
     customer_columns = {
@@ -86,8 +90,12 @@ def returned_goods(
     certified_costs: DataFrame,
 ) -> DataFrame:
     """Per month: the return documents, the value ``restocked``, and the ``non_conforming`` value that was not."""
-    documents = sale_docs.where(f"doc_type = {codes.CUSTOMER_RETURN}").selectExpr("sale_doc_id", *year_and_month("doc_date"))
-    announced = sale_doc_details.join(documents, "sale_doc_id").selectExpr("trim(item) AS item", "year", "month", "abs(qty) AS announced")
+    documents = sale_docs.where(f"doc_type = {codes.CUSTOMER_RETURN}").selectExpr(
+        "sale_doc_id", *year_and_month("doc_date")
+    )
+    announced = sale_doc_details.join(documents, "sale_doc_id").selectExpr(
+        "trim(item) AS item", "year", "month", "abs(qty) AS announced"
+    )
     restocked = without_packaging(item_lines(stock_entries.where(f"{IS_RETURN} AND NOT cancelled")), item_master)
     by_item = (
         stack(announced, restocked.selectExpr(*ITEM_MONTH, "qty"))
@@ -100,7 +108,9 @@ def returned_goods(
         .groupBy("year", "month")
         .agg(
             *measures(
-                documents="count(sale_doc_id)", restocked=total("qty * unit_cost"), non_conforming=money(total("missing_qty * cost"))
+                documents="count(sale_doc_id)",
+                restocked=total("qty * unit_cost"),
+                non_conforming=money(total("missing_qty * cost")),
             )
         )
     )
@@ -158,7 +168,9 @@ def commercial_costs(priced_lines: DataFrame) -> DataFrame:
     )
 
 
-def _document_parts(margins: DataFrame, customers: DataFrame, item_master: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _document_parts(
+    margins: DataFrame, customers: DataFrame, item_master: DataFrame, dimensions: Sequence[str]
+) -> DataFrame:
     """One row per document, dimension and member, so that counting rows counts distinct documents."""
     unknown = set(dimensions) - set(DIMENSIONS)
     if unknown or not dimensions:
@@ -190,4 +202,6 @@ def _per_document(margins: DataFrame, parts: Sequence[str]) -> DataFrame:
     sums = margins.groupBy("sale_doc_id", "year", "month", "doc_type", "customer", "channel", *parts).agg(
         *measures(**money_totals("revenue", "mdc1", "mdc2", "mdc3"))
     )
-    return sums.selectExpr("* EXCEPT (revenue, mdc1, mdc2, mdc3)", *named(**{name: money(e) for name, e in _LINE_AMOUNTS.items()}))
+    return sums.selectExpr(
+        "* EXCEPT (revenue, mdc1, mdc2, mdc3)", *named(**{name: money(e) for name, e in _LINE_AMOUNTS.items()})
+    )

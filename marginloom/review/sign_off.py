@@ -23,7 +23,9 @@ ACCEPTING_STATES = ("CERTIFICATO", "ACCETTATO_CON_NOTA")
 def apply_month_requests(closed_months: DataFrame, requests: DataFrame) -> DataFrame:
     """The closed months after reviewers' requests; reopening a month deletes its row."""
     decisions = latest_requests(requests, "close_month", Month._fields, ["remove", "user_name"])
-    return upsert(closed_months, decisions.withColumnRenamed("requested_at", "decided_at"), Month._fields, delete="remove")
+    return upsert(
+        closed_months, decisions.withColumnRenamed("requested_at", "decided_at"), Month._fields, delete="remove"
+    )
 
 
 def month_states(closed_months: DataFrame, months: Sequence[Month]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from marginloom import codes
-from marginloom.functions.sql import decode, literal, one_of
+from marginloom.functions.sql import decode, first_label, literal, one_of
 from marginloom.functions.text import non_blank
 
 # ISO country codes and the area names that tariffs and commission rules use. No country means a domestic sale.
@@ -38,7 +38,7 @@ INVOICE_NAME = "Fattura"
 COUNTRY_NAME = decode("upper(trim(coalesce(country, '')))", COUNTRY_NAMES, codes.ABROAD)
 MACRO_AREA = f"IF(country_name = {literal(codes.DOMESTIC)}, {literal(codes.DOMESTIC)}, {literal(codes.ABROAD)})"
 CHANNEL = f"coalesce({non_blank('category_notes')}, category, {literal(codes.UNKNOWN)})"
-DEPARTMENT = f"IF({one_of('category_notes', TRADE_CHANNELS)}, {literal(TRADE_DEPARTMENT)}, {literal(ONLINE_DEPARTMENT)})"
+DEPARTMENT = first_label({TRADE_DEPARTMENT: one_of("category_notes", TRADE_CHANNELS)}, ONLINE_DEPARTMENT)
 DOCUMENT_TYPE = decode("doc_type", DOCUMENT_TYPE_NAMES, INVOICE_NAME)
 # Rates are agreed per customer category, except with the key account, which has its own.
 RATE_KEY = f"IF(customer = {literal(codes.KEY_ACCOUNT)}, customer, category)"

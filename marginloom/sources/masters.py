@@ -28,7 +28,9 @@ def customers(parties: DataFrame) -> DataFrame:
 
 def suppliers(parties: DataFrame) -> DataFrame:
     """One row per supplier code."""
-    return parties.where(f"party_type = {codes.SUPPLIER}").selectExpr("party AS supplier", "party_name AS supplier_name")
+    return parties.where(f"party_type = {codes.SUPPLIER}").selectExpr(
+        "party AS supplier", "party_name AS supplier_name"
+    )
 
 
 def kit_components(item_master: DataFrame) -> DataFrame:

@@ -91,11 +91,15 @@ def _checked_records(landed_files: DataFrame) -> DataFrame:
                 weight_from=number("weight_from", "DECIMAL(10, 3)"),
                 weight_to=number("weight_to", "DECIMAL(10, 3)"),
                 cost=number("cost", "DECIMAL(18, 2)"),
-                valid_from=parsing.date_in("valid_from", parsing.ISO_DATE, parsing.DAY_FIRST_DATE, parsing.COMPACT_DATE),
+                valid_from=parsing.date_in(
+                    "valid_from", parsing.ISO_DATE, parsing.DAY_FIRST_DATE, parsing.COMPACT_DATE
+                ),
                 note="coalesce(left(note, 200), '')",
                 loaded_at="received_at",
                 header_fault="'missing columns: ' || nullif(missing, '')",
             ),
         )
-        .selectExpr("* EXCEPT (header_fault)", f"IF(record_no = 0, header_fault, {first_label(_RECORD_FAULTS)}) AS reason")
+        .selectExpr(
+            "* EXCEPT (header_fault)", f"IF(record_no = 0, header_fault, {first_label(_RECORD_FAULTS)}) AS reason"
+        )
     )

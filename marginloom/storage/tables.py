@@ -12,7 +12,8 @@ BY_MONTH = ("year", "month")
 BY_YEAR = ("year",)
 
 _ITEM_MONTH = "item STRING, year INT, month INT"
-_LINE = f"sale_doc_id BIGINT, line_no INT, year INT, month INT, item STRING, item_kind STRING, qty {QTY}, revenue {MONEY}"
+_LINE = f"""sale_doc_id BIGINT, line_no INT, year INT, month INT, item STRING, item_kind STRING, qty {QTY},
+    revenue {MONEY}"""
 _MARGINS = f"mdc1 {MONEY}, mdc2 {MONEY}, mdc3 {MONEY}"
 _MOVEMENTS = f"""bought_qty {QTY}, pure_value {EXACT}, charge_value {EXACT}, sold_qty {QTY}, returned_qty {QTY},
     adjusted_qty {QTY}, transfer_qty {QTY}"""
@@ -33,7 +34,8 @@ TARIFF = Table(
     weight_to DECIMAL(10, 3), cost {MONEY}, valid_from DATE, note STRING, loaded_at TIMESTAMP""",
 )
 FX_QUOTES = Table(
-    "fx_quotes", "rate_date DATE, currency STRING, rate DECIMAL(18, 6), file_id BIGINT, position INT, loaded_at TIMESTAMP"
+    "fx_quotes",
+    "rate_date DATE, currency STRING, rate DECIMAL(18, 6), file_id BIGINT, position INT, loaded_at TIMESTAMP",
 )
 REQUEST_LOG = Table(
     "request_log",
@@ -50,7 +52,9 @@ COMMISSION_RULES = Table(
     """rule_id BIGINT, channel STRING, area STRING, item_type STRING, rate DECIMAL(12, 4),
     recovery_pct DECIMAL(9, 4), valid_from DATE""",
 )
-OPENING_OVERRIDES = Table("opening_overrides", f"item STRING, qty {QTY}, pure_cost {QTY}, charge_cost {QTY}, source STRING")
+OPENING_OVERRIDES = Table(
+    "opening_overrides", f"item STRING, qty {QTY}, pure_cost {QTY}, charge_cost {QTY}, source STRING"
+)
 CLOSED_MONTHS = Table("closed_months", "year INT, month INT, user_name STRING, decided_at TIMESTAMP")
 CERTIFICATIONS = Table(
     "certifications", f"{_ITEM_MONTH}, state STRING, note STRING, user_name STRING, decided_at TIMESTAMP", BY_MONTH
@@ -65,14 +69,18 @@ COST_HISTORY = Table(
     opening_pure_value DOUBLE""",
     BY_YEAR,
 )
-CERTIFIED_COSTS = Table("certified_costs", f"{_ITEM_MONTH}, cost_type STRING, cost {QTY}, leaves INT, cost_month DATE", BY_MONTH)
+CERTIFIED_COSTS = Table(
+    "certified_costs", f"{_ITEM_MONTH}, cost_type STRING, cost {QTY}, leaves INT, cost_month DATE", BY_MONTH
+)
 EXCEPTION_LOG = Table(
     "exception_log",
     f"""{_ITEM_MONTH}, exception_type STRING, culprit STRING, valid_leaves INT, leaves INT, state STRING,
     detected_at TIMESTAMP, resolved_at TIMESTAMP""",
     BY_MONTH,
 )
-COST_CONTROL = Table("cost_control", "year INT, month INT, stock_items BIGINT, kits BIGINT, open_exceptions BIGINT, status STRING")
+COST_CONTROL = Table(
+    "cost_control", "year INT, month INT, stock_items BIGINT, kits BIGINT, open_exceptions BIGINT, status STRING"
+)
 ERP_HISTORY_CORRECTED = Table("erp_history_corrected", _ERP_HISTORY, BY_YEAR)
 ERP_HISTORY_ORIGINAL = Table("erp_history_original", _ERP_HISTORY, BY_YEAR)
 
@@ -110,7 +118,9 @@ LEGACY_COST_SPLIT = Table(
 )
 
 # Links.
-ORDER_BRIDGE = Table("order_bridge", "order_id BIGINT, order_no STRING, route INT, invoice_id BIGINT, invoice_date DATE, mode STRING")
+ORDER_BRIDGE = Table(
+    "order_bridge", "order_id BIGINT, order_no STRING, route INT, invoice_id BIGINT, invoice_date DATE, mode STRING"
+)
 SHIPMENT_LINKS = Table(
     "shipment_links",
     """entry_id BIGINT, customer STRING, shipped_on DATE, order_id BIGINT, order_no STRING, invoice_id BIGINT,
@@ -118,10 +128,14 @@ SHIPMENT_LINKS = Table(
     ("link_year",),
 )
 NOTE_LINKS = Table(
-    "note_links", "note_id BIGINT, note_date DATE, invoice_id BIGINT, invoice_date DATE, mode STRING, link_year INT", ("link_year",)
+    "note_links",
+    "note_id BIGINT, note_date DATE, invoice_id BIGINT, invoice_date DATE, mode STRING, link_year INT",
+    ("link_year",),
 )
 RECEIPT_LINKS = Table(
-    "receipt_links", f"entry_id BIGINT, received_on DATE, value {EXACT}, invoice_id BIGINT, accrued_on DATE, link_year INT", ("link_year",)
+    "receipt_links",
+    f"entry_id BIGINT, received_on DATE, value {EXACT}, invoice_id BIGINT, accrued_on DATE, link_year INT",
+    ("link_year",),
 )
 SUBSTITUTIONS = Table(
     "substitutions",

@@ -33,7 +33,9 @@ class Feed:
     source: str
     apply: Callable[[Warehouse, DataFrame], object]
 
-    def start(self, warehouse: Warehouse, data_dir: str, files_per_batch: int = 1000, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, warehouse: Warehouse, data_dir: str, files_per_batch: int = 1000, every: str | None = None
+    ) -> StreamingQuery:
         """Follow the source: through what is there now, or for good at an interval such as ``"5 minutes"``."""
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -83,7 +85,9 @@ def update_certifications(warehouse: Warehouse, files: DataFrame) -> None:
     def all_copies(some: DataFrame) -> DataFrame:
         return logged.join(some.selectExpr("request_id").distinct(), "request_id", "left_semi")
 
-    touched = stage(all_copies(arrived).where("action = 'certify'").selectExpr(*ITEM_MONTH).dropna().distinct(), "touched-cases")
+    touched = stage(
+        all_copies(arrived).where("action = 'certify'").selectExpr(*ITEM_MONTH).dropna().distinct(), "touched-cases"
+    )
     case_key = list(ITEM_MONTH)
     relevant = requests.first_copies(all_copies(logged.join(touched, case_key, "left_semi")))
     decided = sign_off.certifications(relevant.join(touched, case_key, "left_semi"))

@@ -39,7 +39,9 @@ def bill_totals(carrier_shipments: DataFrame, missing: str) -> DataFrame:
     return (
         carrier_shipments.selectExpr("* EXCEPT (carrier, destination)", *named(**shown))
         .groupBy(*BILL_KEYS)
-        .agg(*measures(file_id="max(file_id)", shipments="count(*)", **money_totals("total"), loaded_at="max(loaded_at)"))
+        .agg(
+            *measures(file_id="max(file_id)", shipments="count(*)", **money_totals("total"), loaded_at="max(loaded_at)")
+        )
     )
 
 
@@ -130,8 +132,12 @@ def validation(
 
 def ledger_comparison(line_transport: DataFrame, account_totals: DataFrame) -> DataFrame:
     """Both sides of the gap to the ledger, month by month: our charges by origin and the postings by account."""
-    ours = line_transport.selectExpr("year", "month", "amount", *named(side="'CHARGED'", member=decode("tier", TIER_NAMES)))
-    theirs = _booked(account_totals).selectExpr("year", "month", *named(amount="net", side="'LEDGER'", member="account"))
+    ours = line_transport.selectExpr(
+        "year", "month", "amount", *named(side="'CHARGED'", member=decode("tier", TIER_NAMES))
+    )
+    theirs = _booked(account_totals).selectExpr(
+        "year", "month", *named(amount="net", side="'LEDGER'", member="account")
+    )
     return stack(ours, theirs).groupBy("year", "month", "side", "member").agg(*measures(**money_totals("amount")))
 
 

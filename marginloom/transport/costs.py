@@ -37,7 +37,11 @@ def invoice_shipping(order_bridge: DataFrame, sale_orders: DataFrame, carrier_sh
     by_number = (
         stack(picks, bills)
         .groupBy("order_no")
-        .agg(*measures(billed="sum(total)", estimate="max(estimate) FILTER (WHERE estimate > 0)", picked_on="max(picked_on)"))
+        .agg(
+            *measures(
+                billed="sum(total)", estimate="max(estimate) FILTER (WHERE estimate > 0)", picked_on="max(picked_on)"
+            )
+        )
     )
     invoiced_orders = order_bridge.where("invoice_id IS NOT NULL").selectExpr("order_no", "invoice_id AS sale_doc_id")
     return (

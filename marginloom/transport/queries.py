@@ -58,7 +58,9 @@ def transport_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three year-to-date checks of transport cost: still estimated, not attributed, and against the ledger."""
     books = Books(spark, data_dir)
     books.will_share("order_bridge", "carrier_shipments")
-    return checks.validation(books.line_transport, books.unattributed_shipments, books.account_totals, books.settings.months)
+    return checks.validation(
+        books.line_transport, books.unattributed_shipments, books.account_totals, books.settings.months
+    )
 
 
 def transport_ledger_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

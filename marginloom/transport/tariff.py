@@ -71,7 +71,9 @@ def derive_tariff(shipments: DataFrame, sale_orders: DataFrame) -> DataFrame:
     area_rules = medians.where(f"{general} AND area <> {literal(ANY)} AND shipments >= {MIN_AREA_SHIPMENTS}")
     channel_rules = (
         medians.where(f"NOT {general} AND shipments >= {MIN_CHANNEL_SHIPMENTS}")
-        .join(area_rules.selectExpr("year", "area", "weight_from", "cost AS area_cost"), ["year", "area", "weight_from"])
+        .join(
+            area_rules.selectExpr("year", "area", "weight_from", "cost AS area_cost"), ["year", "area", "weight_from"]
+        )
         .where(f"abs(cost - area_cost) > {CHANNEL_DEVIATION} * area_cost")
     )
     return stack(area_rules, channel_rules, _catch_all_rules(medians.where(f"area = {literal(ANY)}"))).selectExpr(
@@ -111,7 +113,9 @@ def _cohorts(shipments: DataFrame, sale_orders: DataFrame) -> DataFrame:
 
 def _catch_all_rules(medians: DataFrame) -> DataFrame:
     """A rule for every band: one with too few shipments repeats the nearest lighter cost, so no weight is left out."""
-    every_band = medians.selectExpr("year").distinct().selectExpr("year", f"explode({array(map(str, _BANDS))}) AS weight_from")
+    every_band = medians.selectExpr("year").distinct().selectExpr(
+        "year", f"explode({array(map(str, _BANDS))}) AS weight_from"
+    )
     reliable = f"IF(shipments >= {MIN_CATCH_ALL_SHIPMENTS}, cost, NULL)"
     return (
         every_band.join(medians, ["year", "weight_from"], "left")

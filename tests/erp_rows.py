@@ -22,8 +22,17 @@ def sale(sale_doc_id: int, doc_date: str = "2026-03-10", **columns: object) -> d
     return {"sale_doc_id": sale_doc_id, "doc_date": doc_date, "created_at": doc_date, **header, **columns}
 
 
-def line(sale_doc_id: int, line_no: int, item: str | None, qty: object = 1, amount: object = 100, **columns: object) -> dict:
-    return {"sale_doc_id": sale_doc_id, "line_no": line_no, "item": item, "qty": qty, "taxable_amount": amount, **columns}
+def line(
+    sale_doc_id: int, line_no: int, item: str | None, qty: object = 1, amount: object = 100, **columns: object
+) -> dict:
+    return {
+        "sale_doc_id": sale_doc_id,
+        "line_no": line_no,
+        "item": item,
+        "qty": qty,
+        "taxable_amount": amount,
+        **columns,
+    }
 
 
 def order(order_id: int, order_no: str | None, order_date: str = "2026-03-01", **columns: object) -> dict:
@@ -60,7 +69,15 @@ def rule(rule_id: int, kind: str, rate: object, **columns: object) -> dict:
 
 def posting(journal_id: int, account: str, amount: object, accrual_date: str, **columns: object) -> dict:
     dates = {"accrual_date": accrual_date, "posting_date": accrual_date}
-    return {"journal_id": journal_id, "line_no": 1, "account": account, "side": 4980736, "amount": amount, **dates, **columns}
+    return {
+        "journal_id": journal_id,
+        "line_no": 1,
+        "account": account,
+        "side": 4980736,
+        "amount": amount,
+        **dates,
+        **columns,
+    }
 
 
 def landed(file_id: int, kind: str, *lines: str, received_at: str = "2026-04-01") -> dict:
@@ -73,7 +90,13 @@ def carrier_bill(file_id: int, *records: str, received_at: str = "2026-04-01") -
 
 
 def tariff_file(file_id: int, *records: str, received_at: str = "2026-01-01") -> dict:
-    return landed(file_id, "tariff", "canale;area;peso_da_kg;peso_a_kg;costo_eur;valido_dal;note", *records, received_at=received_at)
+    return landed(
+        file_id,
+        "tariff",
+        "canale;area;peso_da_kg;peso_a_kg;costo_eur;valido_dal;note",
+        *records,
+        received_at=received_at,
+    )
 
 
 def write_sources(folder: Path, **rows: list[dict]) -> str:

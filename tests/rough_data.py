@@ -33,7 +33,10 @@ def roughen(source: str, target: Path, seed: int = 7) -> None:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = table.to_pylist()
         if name in INTACT:
-            rows = [{key: value if key in INTACT[name] else _damage(value, chance) for key, value in row.items()} for row in rows]
+            rows = [
+                {key: value if key in INTACT[name] else _damage(value, chance) for key, value in row.items()}
+                for row in rows
+            ]
         if name == "cross_references":
             rows += chance.sample(rows, len(rows) // 20)
             for index in chance.sample(range(20, len(rows)), len(rows) // 10):

@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from marginloom import Month, Settings
+from marginloom import Settings
 from marginloom.codes import PURCHASE, SHIPMENT
 from marginloom.costing import rollforward
 from marginloom.functions.sql import constant_table
@@ -28,8 +28,18 @@ def balance(year: int, **columns: object) -> dict:
 def tap_books(make_books):
     """Ten taps at 10 euros; ten more at 14 plus 4 of duty; all sold; a late duty; then a new year with four taps."""
     return make_books(
-        item_master=[good("TAP", balances=[balance(2025, opening_qty=99), balance(2026, opening_qty=4)], bins=[{"fiscal_year": 2025, "opening_qty": 10}])],
-        erp_wap=[erp_month("TAP ", "2024-11-30", 10), erp_month("TAP", "2024-12-31", 0), erp_month("TAP", "2025-12-31", 28)],
+        item_master=[
+            good(
+                "TAP",
+                balances=[balance(2025, opening_qty=99), balance(2026, opening_qty=4)],
+                bins=[{"fiscal_year": 2025, "opening_qty": 10}],
+            )
+        ],
+        erp_wap=[
+            erp_month("TAP ", "2024-11-30", 10),
+            erp_month("TAP", "2024-12-31", 0),
+            erp_month("TAP", "2025-12-31", 28),
+        ],
         stock_entries=[
             entry(1, "2025-02-03", PURCHASE, ("TAP", 10, 280), (" TAP", 0, 80), currency="USD", fixing=0.5),
             entry(2, "2025-02-04", PURCHASE, ("TAP", 500, 1), cancelled=True),
@@ -57,7 +67,9 @@ def test_an_override_opens_only_the_current_year(spark, tap_books):
 
 
 def test_years_costed_one_by_one_equal_years_costed_together(tap_books, warehouse):
-    assert values(costs.store_cost_history(tap_books, warehouse, 2026, last_month=2), "month", "charge_cost") == [(1, 4), (2, 4)]
+    assert values(
+        costs.store_cost_history(tap_books, warehouse, 2026, last_month=2), "month", "charge_cost"
+    ) == [(1, 4), (2, 4)]
     costs.store_cost_history(tap_books, warehouse, 2025)
     costs.store_cost_history(tap_books, warehouse, 2026)
     assert_same_rows(warehouse.read(tables.COST_HISTORY), tap_books.cost_history)
@@ -68,12 +80,20 @@ def test_exceptions_open_resolve_and_reopen(spark, make_books, warehouse):
     books = make_books(item_master=[kit("SET", ("TAP", 2), (" TAP ", 1), ("HOSE", 1), (None, 1))])
 
     def prepare(day: int, hose_cost: int) -> list:
-        source = constant_table(spark, ["item", "year", "month", "cost"], [("TAP", 2026, 1, 10), ("HOSE", 2026, 2, hose_cost), ("SET", 2026, 1, 1)])
-        control = costs.prepare_costs(books.using(source_costs=source), warehouse, run_at=datetime.datetime(2026, 4, day))
+        source = constant_table(
+            spark,
+            ["item", "year", "month", "cost"],
+            [("TAP", 2026, 1, 10), ("HOSE", 2026, 2, hose_cost), ("SET", 2026, 1, 1)],
+        )
+        control = costs.prepare_costs(
+            books.using(source_costs=source), warehouse, run_at=datetime.datetime(2026, 4, day)
+        )
         return values(control, "month", "stock_items", "kits", "open_exceptions", "status")
 
     def hose_exception() -> list:
-        return values(warehouse.read(tables.EXCEPTION_LOG).where("culprit = 'HOSE'"), "state", "detected_at", "resolved_at")
+        return values(
+            warehouse.read(tables.EXCEPTION_LOG).where("culprit = 'HOSE'"), "state", "detected_at", "resolved_at"
+        )
 
     assert prepare(1, hose_cost=0) == prepare(2, hose_cost=0) == [(3, 1, 0, 3, "CON_ANOMALIE")]
     assert hose_exception() == [("APERTA", "2026-04-01", None)]
@@ -87,19 +107,28 @@ def test_exceptions_open_resolve_and_reopen(spark, make_books, warehouse):
 def test_a_year_end_correction_is_a_dry_run_until_applied_and_can_be_undone(make_books, warehouse):
     books = make_books(
         item_master=[good(item, balances=[balance(2025, book_qty=3)]) for item in ("DECEMBER", "OLDER", "UNCOSTED")],
-        erp_wap=[erp_month("DECEMBER", "2025-12-31", 2, qty=-5), erp_month("OLDER", "2025-10-31", 4, qty=8), erp_month("UNCOSTED", "2025-10-31", None)],
+        erp_wap=[
+            erp_month("DECEMBER", "2025-12-31", 2, qty=-5),
+            erp_month("OLDER", "2025-10-31", 4, qty=8),
+            erp_month("UNCOSTED", "2025-10-31", None),
+        ],
     )
     assert costs.correct_year_end(books, warehouse, 2025, "NEGATIVE").counts() == {"UPDATE": 1, "INSERT": 0}
     assert not warehouse.has(tables.ERP_HISTORY_CORRECTED)
 
     assert costs.correct_year_end(books, warehouse, 2025, "ALL", apply=True).counts() == {"UPDATE": 1, "INSERT": 1}
     december = warehouse.read(tables.ERP_HISTORY_CORRECTED).where("month = 12")
-    assert values(december, "item", "opening_qty", "closing_qty", "closing_value", "cost") == [("DECEMBER", 1, 3, 6, 2), ("OLDER", 3, 3, 12, 4)]
+    assert values(december, "item", "opening_qty", "closing_qty", "closing_value", "cost") == [
+        ("DECEMBER", 1, 3, 6, 2),
+        ("OLDER", 3, 3, 12, 4),
+    ]
     assert_same_rows(costs.restore_erp_history(warehouse), books.erp_history)
 
 
 def test_the_valuation_report_is_written_with_the_largest_difference_first(make_books, tmp_path):
-    report = [f"{item};;1;MPP;{price};EUR;{price};PZ;" for item, price in [("TAP", 11), ("SET", 100), ("TAP", 4), ("NEW", 7)]]
+    report = [
+        f"{item};;1;MPP;{price};EUR;{price};PZ;" for item, price in [("TAP", 11), ("SET", 100), ("TAP", 4), ("NEW", 7)]
+    ]
     books = make_books(
         item_master=[kit("SET", ("TAP", 2))],
         erp_wap=[erp_month("TAP", "2025-12-31", 10)],

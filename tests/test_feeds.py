@@ -27,7 +27,9 @@ from tests.sql_check import assert_same_rows
     ],
     ids=list(feeds.FEEDS),
 )
-def test_shuffled_batches_and_a_crash_change_nothing(spark, data_dir, expected, warehouse, tmp_path, monkeypatch, feed, table, definition):
+def test_shuffled_batches_and_a_crash_change_nothing(
+    spark, data_dir, expected, warehouse, tmp_path, monkeypatch, feed, table, definition
+):
     source = pq.read_table(f"{data_dir}/{feed.source}.parquet")
     shuffled = random.Random(5).sample(range(source.num_rows), source.num_rows)
     folder = Path(tmp_path, f"{feed.source}.parquet")
@@ -66,6 +68,10 @@ def test_a_late_request_cannot_undo_a_reopening_and_an_earlier_copy_displaces_a_
         feeds.CERTIFICATIONS.catch_up(warehouse, str(tmp_path))
         return values(warehouse.read(tables.CERTIFICATIONS), "item")
 
-    assert arrive(landed(9, "requests", certify(2, "REOPENED", ""), certify(3, "MISTYPED", "CERTIFICATO"))) == ["MISTYPED"]
-    assert arrive(landed(8, "requests", certify(1, "REOPENED", "CERTIFICATO"), certify(3, "MEANT", "CERTIFICATO"))) == ["MEANT"]
+    assert arrive(
+        landed(9, "requests", certify(2, "REOPENED", ""), certify(3, "MISTYPED", "CERTIFICATO"))
+    ) == ["MISTYPED"]
+    assert arrive(
+        landed(8, "requests", certify(1, "REOPENED", "CERTIFICATO"), certify(3, "MEANT", "CERTIFICATO"))
+    ) == ["MEANT"]
     assert arrive(landed(7, "fx", "no requests here")) == ["MEANT"]

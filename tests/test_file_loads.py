@@ -17,25 +17,48 @@ from tests.erp_rows import carrier_bill, landed, tariff_file, values
 
 def rates_file(file_id: int, day: str, *quotes: str, ending: str = "</e:Envelope>", **columns: str) -> dict:
     cubes = "".join(f"<Cube {quote}/>" for quote in quotes)
-    return landed(file_id, "fx", f"<e:Envelope xmlns:e='urn:e' xmlns='urn:r'><Cube><Cube time='{day}'>{cubes}</Cube></Cube>{ending}", **columns)
+    return landed(
+        file_id,
+        "fx",
+        f"<e:Envelope xmlns:e='urn:e' xmlns='urn:r'><Cube><Cube time='{day}'>{cubes}</Cube></Cube>{ending}",
+        **columns,
+    )
 
 
 def test_carrier_layouts_are_detected_per_file(make_books):
     files = make_books(
         landed_files=[
-            landed(1, "carrier", "\N{BYTE ORDER MARK}", " TOTÀLE\tN  Rif. Cliente\tMese\tANNO\tNolo\tOther\r", "\t a;b \t3\t2026\t1,5\tx\r", "", "\t\t\t", "9\tshort\t4\t2026"),
-            landed(2, "carrier", "Anno,Mese,Totale,N. rif. Cliente,Prov. Destinatario", '2026,5,"€ 1.200,50","say ""hi"", twice",' + "p" * 30),
+            landed(
+                1,
+                "carrier",
+                "\N{BYTE ORDER MARK}",
+                " TOTÀLE\tN  Rif. Cliente\tMese\tANNO\tNolo\tOther\r",
+                "\t a;b \t3\t2026\t1,5\tx\r",
+                "",
+                "\t\t\t",
+                "9\tshort\t4\t2026",
+            ),
+            landed(
+                2,
+                "carrier",
+                "Anno,Mese,Totale,N. rif. Cliente,Prov. Destinatario",
+                '2026,5,"€ 1.200,50","say ""hi"", twice",' + "p" * 30,
+            ),
             landed(3, "carrier", "Anno;Nolo", "2026;1"),
             landed(4, "carrier", ""),
             landed(5, "carrier", "Anno;Mese;Totale"),
         ]
     ).landed_files
-    assert values(carrier_files.parse_shipments(files), "file_id", "record_no", "month", "order_ref", "total", "province") == [
+    shipments = carrier_files.parse_shipments(files)
+    assert values(shipments, "file_id", "record_no", "month", "order_ref", "total", "province") == [
         (1, 1, 3, "a;b", 1.5, None),
         (1, 3, 4, "short", 9, None),
         (2, 1, 5, 'say "hi", twice', 1200.5, "p" * 20),
     ]
-    assert values(carrier_files.refused_files(files), "file_id", "reason") == [(3, "missing columns: mese, totale"), (4, "missing columns: anno, mese, totale")]
+    assert values(carrier_files.refused_files(files), "file_id", "reason") == [
+        (3, "missing columns: mese, totale"),
+        (4, "missing columns: anno, mese, totale"),
+    ]
     assert values(carrier_files.preview_files(files), "file_id", "accepted", "records", "months") == [
         (1, True, 3, [3, 4]),
         (2, True, 1, [5]),
@@ -71,12 +94,21 @@ def test_one_faulty_record_refuses_its_tariff_file_and_a_dry_run_writes_nothing(
     files = make_books(
         landed_files=[
             tariff_file(1, "  # a comment", ";; ;1.000,5;7.25;20260101;" + "n" * 250),
-            tariff_file(2, good, "*;*;2;2;5;2026-01-01;", "*;*;0;1;-5;2026-01-01;", "*;*;0;x;5;2026-01-01;", "*;*;0;1;5;30/02/2026;"),
+            tariff_file(
+                2,
+                good,
+                "*;*;2;2;5;2026-01-01;",
+                "*;*;0;1;-5;2026-01-01;",
+                "*;*;0;x;5;2026-01-01;",
+                "*;*;0;1;5;30/02/2026;",
+            ),
             landed(3, "tariff", "canale;area;peso_da_kg;peso_a_kg;valido_dal;note"),
         ]
     ).landed_files
     load = loads.load_tariff(warehouse, files, dry_run=True)
-    assert values(load.rows, "channel", "weight_from", "weight_to", "cost", "note") == [("*", 0, 1000.5, 7.25, "n" * 200)]
+    assert values(load.rows, "channel", "weight_from", "weight_to", "cost", "note") == [
+        ("*", 0, 1000.5, 7.25, "n" * 200)
+    ]
     assert values(load.problems, "file_id", "record_no", "reason") == [
         (2, 2, "the band does not end above its start"),
         (2, 3, "negative cost"),
@@ -98,7 +130,9 @@ def test_a_tariff_file_replaces_its_own_generations_and_leaves_other_rules(make_
     reviews.set_tariff_rule(books, warehouse, datetime.date(2025, 1, 1), (Decimal(1), Decimal(5)), Decimal("4.50"))
     loads.load_tariff(warehouse, books.landed_files.where("file_id = 2"))
     assert values(warehouse.read(tables.TARIFF), "cost") == [1, 4.5, 20]
-    assert values(reviews.set_tariff_rule(books, warehouse, datetime.date(2025, 1, 1), (Decimal(0), Decimal(1)), None), "cost") == [4.5, 20]
+    assert values(
+        reviews.set_tariff_rule(books, warehouse, datetime.date(2025, 1, 1), (Decimal(0), Decimal(1)), None), "cost"
+    ) == [4.5, 20]
     with pytest.raises(ValueError, match="band"):
         reviews.set_tariff_rule(books, warehouse, datetime.date(2025, 1, 1), (Decimal(2), Decimal(1)), Decimal(1))
 
@@ -116,8 +150,12 @@ def test_a_derived_tariff_file_loads_back_unchanged(spark, data_dir, warehouse,
 def test_exchange_rates_are_revised_by_newer_files_and_broken_files_give_nothing(make_books, warehouse):
     files = make_books(
         landed_files=[
-            rates_file(1, "2026-01-02", "currency='USD' rate='1.1'", "currency='GBP' rate='0.8'", "currency='GBP' rate='0.9'"),
-            rates_file(2, "2026-01-02", "currency='USD' rate='1.2'", "currency='GBP' rate='n/a'", received_at="2026-05-01"),
+            rates_file(
+                1, "2026-01-02", "currency='USD' rate='1.1'", "currency='GBP' rate='0.8'", "currency='GBP' rate='0.9'"
+            ),
+            rates_file(
+                2, "2026-01-02", "currency='USD' rate='1.2'", "currency='GBP' rate='n/a'", received_at="2026-05-01"
+            ),
             rates_file(3, "2026-01-03", "currency='USD' rate='1.3'", "currency='GBP'"),
             rates_file(4, "2026-01-04", "currency='USD' rate='9'", ending="</e:Env"),
             rates_file(5, "2026-01-04", "currency='USD' rate='9'", ending="</e:Envelope> and more"),
@@ -126,21 +164,38 @@ def test_exchange_rates_are_revised_by_newer_files_and_broken_files_give_nothing
     ).landed_files
     loads.load_fx_rates(warehouse, files.where("file_id = 2"))
     loads.load_fx_rates(warehouse, files)
-    assert values(fx_files.mark_current(warehouse.read(tables.FX_QUOTES)), "currency", "rate_date", "rate", "is_current") == [
+    rates = fx_files.mark_current(warehouse.read(tables.FX_QUOTES))
+    assert values(rates, "currency", "rate_date", "rate", "is_current") == [
         ("GBP", "2026-01-02", 0.9, True),
         ("USD", "2026-01-02", 1.2, False),
         ("USD", "2026-01-03", 1.3, True),
     ]
-    assert values(warehouse.read(tables.FILE_PROBLEMS), "file_id", "reason") == [(4, "not well-formed XML"), (5, "not well-formed XML"), (6, "no valid date")]
+    assert values(warehouse.read(tables.FILE_PROBLEMS), "file_id", "reason") == [
+        (4, "not well-formed XML"),
+        (5, "not well-formed XML"),
+        (6, "no valid date"),
+    ]
 
 
 def test_only_complete_and_well_typed_request_lines_count(make_books, sql_settings):
     sql_settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
     line = '{"id": 1, "at": "2026-01-01T03:00:00", "action": "certify", "note": "\\u00e8"}'
-    broken = [line[:-1], line + "x", line + "," + line, f"[{line}]", line.replace("1,", '"1",', 1), line.replace('"certify"', "7")]
+    broken = [
+        line[:-1],
+        line + "x",
+        line + "," + line,
+        f"[{line}]",
+        line.replace("1,", '"1",', 1),
+        line.replace('"certify"', "7"),
+    ]
     broken += [line.replace("2026-01-01T03:00:00", "soon"), line.replace('"2026-01-01T03:00:00"', "5")]
     odd_field = '{"id": 2, "at": "2026-01-01T04:00:00+01:00", "action": "rule", "year": "next", "user": "ada"}'
-    books = make_books(landed_files=[landed(1, "requests", *broken, "", line, odd_field), landed(2, "requests", line.replace("certify", "match"))])
+    books = make_books(
+        landed_files=[
+            landed(1, "requests", *broken, "", line, odd_field),
+            landed(2, "requests", line.replace("certify", "match")),
+        ]
+    )
     loaded = books.review_requests.selectExpr("*", "unix_seconds(requested_at) % 86400 div 3600 AS utc_hour")
     assert values(loaded, "request_id", "action", "user_name", "remove", "note", "year", "utc_hour") == [
         (1, "certify", "dashboard", False, "è", None, 3),
@@ -152,9 +207,22 @@ def test_only_complete_and_well_typed_request_lines_count(make_books, sql_settin
 def test_printouts_skip_footers_and_unreadable_records(make_books):
     files = make_books(
         landed_files=[
-            landed(1, "stock_report", "header;;;;;;;;", " A ;;1.234,5;MPP;1.5;EUR;n.d.;PZ;", "", "End;;", "B;;1;;2;;3;;x;extra"),
-            landed(2, "balances", "header", "00041300;2026;3145728;0;10.50;", "00041300;2026;3145730;1;oops;1", "cut;2026"),
+            landed(
+                1,
+                "stock_report",
+                "header;;;;;;;;",
+                " A ;;1.234,5;MPP;1.5;EUR;n.d.;PZ;",
+                "",
+                "End;;",
+                "B;;1;;2;;3;;x;extra",
+            ),
+            landed(
+                2, "balances", "header", "00041300;2026;3145728;0;10.50;", "00041300;2026;3145730;1;oops;1", "cut;2026"
+            ),
         ]
     ).landed_files
-    assert values(printouts.stock_report(files), "line_no", "item", "qty", "price", "report_value", "category") == [(2, "A", 1234.5, 1.5, 0, ""), (5, "B", 1, 2, 3, "x")]
+    assert values(printouts.stock_report(files), "line_no", "item", "qty", "price", "report_value", "category") == [
+        (2, "A", 1234.5, 1.5, 0, ""),
+        (5, "B", 1, 2, 3, "x"),
+    ]
     assert values(printouts.account_balances(files), "balance") == [10.5]

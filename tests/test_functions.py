@@ -31,7 +31,9 @@ def test_rounded_ratio_is_the_exact_quotient_rounded_away_from_zero(spark):
     # Exact halves, and a quotient so close below a half that rounding twice would lift it.
     pairs += [(1, 200), (-1, 200), (1, -200), (10**13 - 1, 2 * 10**15)]
     rows = constant_table(spark, ["n", "d"], pairs)
-    for n, d, ratio in rows.selectExpr("*", rounded_ratio("CAST(n AS DECIMAL(38, 4))", "CAST(d AS DECIMAL(18, 2))")).collect():
+    for n, d, ratio in rows.selectExpr(
+        "*", rounded_ratio("CAST(n AS DECIMAL(38, 4))", "CAST(d AS DECIMAL(18, 2))")
+    ).collect():
         cents = math.floor(abs(Fraction(n, d)) * 100 + Fraction(1, 2))
         assert ratio * 100 == (cents if n * d > 0 else -cents)
 
@@ -42,7 +44,12 @@ def test_percentages_round_halves_away_from_zero(spark):
 
 
 def test_a_value_exactly_on_the_threshold_is_not_off(spark):
-    assert evaluate(spark, is_off("double(x)", "1D", 0.05), ["1.05", "1.0501", "0.9499", None]) == [False, True, True, False]
+    assert evaluate(spark, is_off("double(x)", "1D", 0.05), ["1.05", "1.0501", "0.9499", None]) == [
+        False,
+        True,
+        True,
+        False,
+    ]
     assert evaluate(spark, is_off("5D", "x", 0.05), [0, -1, None]) == [False] * 3
 
 
@@ -54,7 +61,10 @@ def test_literals_survive_quotes_backslashes_and_variable_syntax(spark):
 @pytest.mark.parametrize(
     ("parser", "cases"),
     [
-        (parsing.italian_number, {"€ 2.340,00": 2340, "€\N{NO-BREAK SPACE}-3,5": -3.5, "1.5": 15, "n/d": None, "1,2,3": None, "": None}),
+        (
+            parsing.italian_number,
+            {"€ 2.340,00": 2340, "€\N{NO-BREAK SPACE}-3,5": -3.5, "1.5": 15, "n/d": None, "1,2,3": None, "": None},
+        ),
         (parsing.number_with_either_mark, {"1.234,5": 1234.5, "1.5": 1.5, "1,5": 1.5, "1,234.5": None, "9" * 30: None}),
     ],
 )
@@ -70,7 +80,9 @@ def test_whole_numbers(spark):
 def test_dates_must_exist_and_have_an_allowed_layout(spark):
     day = datetime.date(2026, 6, 4)
     cases = {"4/6/2026": day, "04/06/2026": day, "2026-06-04": day, "20260604": None, "31/02/2026": None, "soon": None}
-    assert evaluate(spark, parsing.date_in("x", parsing.DAY_FIRST_DATE, parsing.ISO_DATE), cases) == list(cases.values())
+    assert evaluate(
+        spark, parsing.date_in("x", parsing.DAY_FIRST_DATE, parsing.ISO_DATE), cases
+    ) == list(cases.values())
 
 
 @pytest.mark.parametrize("separator", parsing.SEPARATORS)
@@ -85,7 +97,9 @@ def test_csv_fields_read_back_what_a_csv_writer_wrote(spark, separator):
 
 def test_consecutive_months_become_one_date_range():
     condition = dated_in("d", [Month(2026, 1), Month(2025, 12), Month(2026, 5)])
-    assert condition == "((d >= DATE '2025-12-01' AND d < DATE '2026-02-01') OR (d >= DATE '2026-05-01' AND d < DATE '2026-06-01'))"
+    assert condition == (
+        "((d >= DATE '2025-12-01' AND d < DATE '2026-02-01') OR (d >= DATE '2026-05-01' AND d < DATE '2026-06-01'))"
+    )
 
 
 def test_the_month_before_january_is_last_years_december():

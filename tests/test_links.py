@@ -14,18 +14,38 @@ from tests.erp_rows import customer, derived, entry, good, kit, landed, line, or
 
 def requests_file(*requests: dict) -> dict:
     """Made-up requests, one a day in the given order."""
-    lines = (json.dumps({"id": day, "at": f"2026-05-{day:02d}T09:00:00", **request}) for day, request in enumerate(requests, 1))
+    lines = (
+        json.dumps({"id": day, "at": f"2026-05-{day:02d}T09:00:00", **request})
+        for day, request in enumerate(requests, 1)
+    )
     return landed(1, "requests", *reversed(list(lines)))
 
 
 def test_an_order_takes_its_most_trusted_route_to_an_invoice_of_the_right_customer(make_books):
     books = make_books(
         parties=[customer(invoicing_customer="HEAD OFFICE")],
-        sale_docs=[sale(101), sale(102, "2026-01-01"), sale(103, customer="HEAD OFFICE"), sale(104, customer="STRANGER")],
-        sale_orders=[order(1, " 101"), order(2, "MK-2"), order(3, "26/000003"), order(4, "104"), order(5, "0101"), order(6, "101", "2023-12-31")],
+        sale_docs=[
+            sale(101),
+            sale(102, "2026-01-01"),
+            sale(103, customer="HEAD OFFICE"),
+            sale(104, customer="STRANGER"),
+        ],
+        sale_orders=[
+            order(1, " 101"),
+            order(2, "MK-2"),
+            order(3, "26/000003"),
+            order(4, "104"),
+            order(5, "0101"),
+            order(6, "101", "2023-12-31"),
+        ],
         cross_references=[
             *(derived(1, 102, REF_INVOICE), derived(2, 101, REF_INVOICE), derived(2, 102, REF_INVOICE)),
-            *(derived(3, 50, REF_DELIVERY_NOTE), derived(3, 50, REF_DELIVERY_NOTE), derived(50, 103, REF_INVOICE), derived(4, 104, REF_INVOICE)),
+            *(
+                derived(3, 50, REF_DELIVERY_NOTE),
+                derived(3, 50, REF_DELIVERY_NOTE),
+                derived(50, 103, REF_INVOICE),
+                derived(4, 104, REF_INVOICE),
+            ),
         ],
     )
     assert values(books.order_bridge, "order_id", "route", "invoice_id", "mode") == [
@@ -39,7 +59,12 @@ def test_an_order_takes_its_most_trusted_route_to_an_invoice_of_the_right_custom
 
 def test_a_shipment_links_only_within_180_days(make_books):
     books = make_books(
-        sale_docs=[sale(101, "2026-06-30"), sale(102, "2026-07-01"), sale(103, "2026-01-05", doc_no="7"), sale(104, "2025-12-31", doc_no="8")],
+        sale_docs=[
+            sale(101, "2026-06-30"),
+            sale(102, "2026-07-01"),
+            sale(103, "2026-01-05", doc_no="7"),
+            sale(104, "2025-12-31", doc_no="8"),
+        ],
         sale_orders=[order(1, "101"), order(2, "102"), order(3, "x", reason="KLSOSTA"), order(4, "101", "2026-07-01")],
         stock_entries=[
             *(entry(10 + order_id, "2026-01-01", SHIPMENT, ("A", 1, 0, order_id)) for order_id in range(1, 5)),
@@ -62,13 +87,19 @@ def test_a_receipt_sees_an_invoices_first_accrual_since_the_year_before(make_boo
     accruals = {1: ["2024-12-31", "2026-07-01"], 2: ["2025-01-01", "2026-07-01"], 3: ["2025-07-01"]}
     received = {1: "2026-06-01", 2: "2026-06-01", 3: "2025-06-01"}
     books = make_books(
-        stock_entries=[entry(n, day, PURCHASE, ("A", 1, 10), reason=codes.GOODS_RECEIPT) for n, day in received.items()],
+        stock_entries=[
+            entry(n, day, PURCHASE, ("A", 1, 10), reason=codes.GOODS_RECEIPT) for n, day in received.items()
+        ],
         purchase_docs=[
             {"purchase_doc_id": offset + n, "doc_type": doc_type, "doc_date": "2026-01-01"}
             for n in received
             for offset, doc_type in [(10, codes.SUPPLIER_DELIVERY_NOTE), (20, codes.PURCHASE_INVOICE)]
         ],
-        cross_references=[link for n in received for link in (derived(10 + n, n, REF_STOCK_ENTRY), derived(10 + n, 20 + n, REF_PURCHASE_INVOICE))],
+        cross_references=[
+            link
+            for n in received
+            for link in (derived(10 + n, n, REF_STOCK_ENTRY), derived(10 + n, 20 + n, REF_PURCHASE_INVOICE))
+        ],
         ledger_lines=[
             posting(n, "06011000", 10, day, line_no=line_no, ref_type=REF_PURCHASE_INVOICE, ref_id=20 + n)
             for n, days in accruals.items()
@@ -79,14 +110,21 @@ def test_a_receipt_sees_an_invoices_first_accrual_since_the_year_before(make_boo
     assert values(stored, "entry_id", "accrued_on") == [(1, "2026-07-01"), (2, None), (3, "2025-07-01")]
 
     links.store_links(books.using(ledger_lines=books.ledger_lines.limit(0)), warehouse, tables.RECEIPT_LINKS, year=2026)
-    assert values(warehouse.read(tables.RECEIPT_LINKS), "entry_id", "accrued_on") == [(1, None), (2, None), (3, "2025-07-01")]
+    assert values(warehouse.read(tables.RECEIPT_LINKS), "entry_id", "accrued_on") == [
+        (1, None),
+        (2, None),
+        (3, "2025-07-01"),
+    ]
 
 
 def test_proposals_prefer_common_items_and_decisions_survive_a_rebuild(make_books, warehouse):
     books = make_books(
         item_master=[kit("SET", ("TAP", 1), ("HOSE", 1))],
         sale_orders=[order(1, "x")],
-        stock_entries=[entry(11, "2026-03-01", SHIPMENT, ("TAP", 1, 0, 1), ("TAP ",), ("BOX",)), entry(12, "2026-03-01", SHIPMENT, ("RARE", 1, 0, 1))],
+        stock_entries=[
+            entry(11, "2026-03-01", SHIPMENT, ("TAP", 1, 0, 1), ("TAP ",), ("BOX",)),
+            entry(12, "2026-03-01", SHIPMENT, ("RARE", 1, 0, 1)),
+        ],
         sale_docs=[sale(101, "2026-03-05"), sale(102, "2026-05-30"), sale(103, "2026-03-02"), sale(104, "2026-05-31")],
         sale_doc_details=[line(101, 1, "SET"), line(102, 1, "TAP"), line(104, 1, "TAP")],
         landed_files=[
@@ -99,20 +137,42 @@ def test_proposals_prefer_common_items_and_decisions_survive_a_rebuild(make_book
         ],
     )
     proposals = links.store_links(books, warehouse, tables.MATCH_PROPOSALS)
-    assert values(proposals, "entry_id", "invoice_id", "common_items", "candidates") == [(11, 101, 1, 2), (11, 102, 1, 2), (12, 101, 0, 3), (12, 102, 0, 3), (12, 103, 0, 3)]
+    assert values(proposals, "entry_id", "invoice_id", "common_items", "candidates") == [
+        (11, 101, 1, 2),
+        (11, 102, 1, 2),
+        (12, 101, 0, 3),
+        (12, 102, 0, 3),
+        (12, 103, 0, 3),
+    ]
     best = review_list(proposals, books.stock_entries, books.sale_doc_details, books.item_master).where("position = 1")
-    assert values(best, "invoice_id", "shipped_items", "invoiced_items", "expanded_items") == [(101, "BOX, ✓ TAP", "SET", "HOSE, ✓ TAP"), (103, "RARE", "", "")]
+    assert values(best, "invoice_id", "shipped_items", "invoiced_items", "expanded_items") == [
+        (101, "BOX, ✓ TAP", "SET", "HOSE, ✓ TAP"),
+        (103, "RARE", "", ""),
+    ]
 
-    assert values(reviews.apply_match_decisions(books, warehouse), "state") == ["CONFERMATO", *["PROPOSTO"] * 3, "SCARTATO"]
-    rebuilt = links.store_links(books.using(sale_docs=books.sale_docs.where("sale_doc_id <> 102")), warehouse, tables.MATCH_PROPOSALS)
-    assert values(rebuilt, "entry_id", "invoice_id", "state") == [(11, 101, "CONFERMATO"), (12, 101, "PROPOSTO"), (12, 103, "PROPOSTO")]
+    assert values(reviews.apply_match_decisions(books, warehouse), "state") == [
+        "CONFERMATO",
+        *["PROPOSTO"] * 3,
+        "SCARTATO",
+    ]
+    rebuilt = links.store_links(
+        books.using(sale_docs=books.sale_docs.where("sale_doc_id <> 102")), warehouse, tables.MATCH_PROPOSALS
+    )
+    assert values(rebuilt, "entry_id", "invoice_id", "state") == [
+        (11, 101, "CONFERMATO"),
+        (12, 101, "PROPOSTO"),
+        (12, 103, "PROPOSTO"),
+    ]
 
 
 def test_requests_take_effect_in_order_and_applying_them_twice_changes_nothing(make_books, warehouse):
     stored = {"qty": 5, "pure_cost": 1, "charge_cost": 2}
     stocked = [{"fiscal_year": 2026, "opening_qty": 3, "last_cost": 6}]
     books = make_books(
-        item_master=[*(good(item, opening_override=stored) for item in ("EDITED", "RENEWED", "REMOVED")), good("UNVALUED", balances=stocked)],
+        item_master=[
+            *(good(item, opening_override=stored) for item in ("EDITED", "RENEWED", "REMOVED")),
+            good("UNVALUED", balances=stocked),
+        ],
         rate_rules=[rule(1, "COMMISSION", 5), rule(2, "COMMISSION", 6, channel="WEB"), rule(3, "PLATFORM", 7)],
         landed_files=[
             requests_file(
@@ -129,10 +189,13 @@ def test_requests_take_effect_in_order_and_applying_them_twice_changes_nothing(m
     )
     for _ in range(2):
         reviews.apply_requests(books, warehouse, books.landed_files, accept_suggestions=True)
-        assert values(warehouse.read(tables.OPENING_OVERRIDES), "item", "qty", "pure_cost", "charge_cost", "source") == [
+        overrides = warehouse.read(tables.OPENING_OVERRIDES)
+        assert values(overrides, "item", "qty", "pure_cost", "charge_cost", "source") == [
             ("EDITED", 5, 8, 2, "CERTIFICATO"),
             ("RENEWED", None, 9, None, "CERTIFICATO"),
             ("UNVALUED", None, 6, None, "AUTO_SUGGERITO"),
         ]
-        assert values(warehouse.read(tables.COMMISSION_RULES), "rule_id", "channel", "area", "rate") == [(2, "*", "ESTERO", 0)]
+        assert values(
+            warehouse.read(tables.COMMISSION_RULES), "rule_id", "channel", "area", "rate"
+        ) == [(2, "*", "ESTERO", 0)]
         assert values(warehouse.read(tables.CLOSED_MONTHS), "month") == [1]

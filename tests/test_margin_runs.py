@@ -48,7 +48,9 @@ def stored(spark, first_run, tmp_path):
 
 
 def stored_margins(warehouse: Warehouse) -> list:
-    return values(Warehouse(warehouse.spark, warehouse.root).read(tables.LINE_MARGINS), "sale_doc_id", "mdc1", "mdc2", "mdc3")
+    return values(
+        Warehouse(warehouse.spark, warehouse.root).read(tables.LINE_MARGINS), "sale_doc_id", "mdc1", "mdc2", "mdc3"
+    )
 
 
 def stop(*arguments: object, **named_arguments: object) -> None:
@@ -61,7 +63,9 @@ def test_a_stopped_month_is_completed_by_running_it_again(books, first_run, stor
         margins.run_month(books, stored, *MARCH)
     control = margins.run_month(books, stored, *MARCH).checked()
 
-    assert values(control, "month", "line_count", "component_rows", "mdc3", "cost_warning") == [(month, 1, 3, 45, False) for month in (3, 4, 6)]
+    assert values(control, "month", "line_count", "component_rows", "mdc3", "cost_warning") == [
+        (month, 1, 3, 45, False) for month in (3, 4, 6)
+    ]
     for table in (tables.SALES_LINES, tables.COMPONENT_LINES, tables.LINE_MARGINS):
         assert_same_rows(stored.read(table), first_run.read(table))
         assert all(folder.endswith("year=2026/month=3") for folder in stored.superseded_folders(table))
@@ -74,7 +78,11 @@ def test_a_failing_component_is_reported_while_a_new_one_and_the_others_go_on(bo
     def broken(lines):
         return lines.selectExpr("*", *pricing.priced_at("BROKEN", "raise_error('rate service down')", "''"))
 
-    registry = [*COMPONENTS, Component("REBATE", 2, "Other", lambda _: rebate, sign=1), Component("BROKEN", 1, "Other", lambda _: broken)]
+    registry = [
+        *COMPONENTS,
+        Component("REBATE", 2, "Other", lambda _: rebate, sign=1),
+        Component("BROKEN", 1, "Other", lambda _: broken),
+    ]
     run = margins.run_month(books.using(registry=registry), warehouse, *MARCH)
     assert list(run.failures) == ["BROKEN"] and "rate service down" in str(run.failures["BROKEN"])
     assert stored_margins(warehouse) == [(2, 60, 52, 47)]
@@ -85,7 +93,11 @@ def test_a_failing_component_is_reported_while_a_new_one_and_the_others_go_on(bo
 def test_a_month_without_prepared_costs_is_processed_with_a_warning(books, warehouse, caplog):
     costs.prepare_costs(books, warehouse, [MARCH])
     control = margins.run_margins(books.using(months=[MARCH, APRIL, Month(2026, 5)]), warehouse).checked()
-    assert values(control, "month", "line_count", "mdc1", "cost_warning") == [(3, 1, 60, False), (4, 1, 100, True), (5, 0, 0, True)]
+    assert values(control, "month", "line_count", "mdc1", "cost_warning") == [
+        (3, 1, 60, False),
+        (4, 1, 100, True),
+        (5, 0, 0, True),
+    ]
     assert "2026-04 has no certified costs" in caplog.text
 
 
@@ -102,7 +114,9 @@ def test_repricing_a_month_leaves_no_stale_commission(spark, books, stored):
     reruns.reprice_commissions(books, stored, [MARCH])
     assert values(stored.read(tables.COMPONENT_LINES, [(pricing.COMMISSION,)]), "sale_doc_id") == [1, 3]
     assert stored_margins(stored) == [(1, 60, 50, 45), (2, 60, 60, 55), (3, 60, 50, 45)]
-    assert all(f"component={pricing.COMMISSION}/" in folder for folder in stored.superseded_folders(tables.COMPONENT_LINES))
+    assert all(
+        f"component={pricing.COMMISSION}/" in folder for folder in stored.superseded_folders(tables.COMPONENT_LINES)
+    )
 
 
 def test_a_recost_is_all_or_nothing_and_leaves_other_years_alone(spark, books, stored, monkeypatch):

@@ -30,7 +30,10 @@ CASE_COSTS = [
     ("rates", "margins"),
     [
         ({}, [(1, 580, 580, 580), (2, 300, 300, 300), (3, 400, 400, 400)]),
-        ({"commission_percent": 12, "transport_per_unit": 3}, [(1, 580, 460, 430), (2, 300, 210, 195), (3, 400, 352, 340)]),
+        (
+            {"commission_percent": 12, "transport_per_unit": 3},
+            [(1, 580, 460, 430), (2, 300, 210, 195), (3, 400, 352, 340)],
+        ),
     ],
 )
 def test_worked_example(spark, tmp_path, rates, margins):
@@ -53,7 +56,12 @@ def test_freight_is_spread_and_credit_notes_and_replacements_are_signed(make_boo
             sale(8, customer="GROUPFR"),
         ],
         sale_doc_details=[
-            *(line(1, 1, " A", amount=100), line(1, 2, "B", amount=200), line(1, 3, FREIGHT_ITEM, amount=6), line(1, 4, " ", amount=50)),
+            *(
+                line(1, 1, " A", amount=100),
+                line(1, 2, "B", amount=200),
+                line(1, 3, FREIGHT_ITEM, amount=6),
+                line(1, 4, " ", amount=50),
+            ),
             *(line(2, 1, "A", qty=2, amount=10), line(3, 1, "A", amount=5), line(3, 2, "B", qty=None, amount=-5)),
             *(line(4, 1, FREIGHT_ITEM), *(line(sale_doc_id, 1, "A") for sale_doc_id in range(5, 9))),
         ],
@@ -91,21 +99,52 @@ def test_commission_rules_rank_by_channel_area_type_and_date(make_books):
         sale_doc_details=[line(sale_doc_id, 1, "A") for sale_doc_id in range(1, 8)],
     )
     commissions = books.component_rows([pricing.COMMISSION])
-    assert values(commissions, "sale_doc_id", "rule_id", "amount") == [(1, 2, 10), (2, 3, 20), (3, 4, 30), (4, 1, 1), (5, 2, -2.5), (6, 2, -10)]
+    assert values(commissions, "sale_doc_id", "rule_id", "amount") == [
+        (1, 2, 10),
+        (2, 3, 20),
+        (3, 4, 30),
+        (4, 1, 1),
+        (5, 2, -2.5),
+        (6, 2, -10),
+    ]
 
 
 def test_transport_takes_the_best_tier_and_spreads_by_value_then_weight_then_equally(make_books):
     books = make_books(
         item_master=[good("LIGHT", gross_weight=1), kit("HEAVY", ("LIGHT", 3), gross_weight=50)],
-        sale_docs=[sale(1), sale(2), sale(3, doc_type=REPLACEMENT), sale(4, doc_type=REPLACEMENT), sale(5, "2025-03-01")],
+        sale_docs=[
+            sale(1),
+            sale(2),
+            sale(3, doc_type=REPLACEMENT),
+            sale(4, doc_type=REPLACEMENT),
+            sale(5, "2025-03-01"),
+        ],
         sale_doc_details=[
-            *(line(1, 1, "LIGHT", amount=100), line(1, 2, "LIGHT", amount=200), line(2, 1, "LIGHT"), line(5, 1, "LIGHT")),
+            *(
+                line(1, 1, "LIGHT", amount=100),
+                line(1, 2, "LIGHT", amount=200),
+                line(2, 1, "LIGHT"),
+                line(5, 1, "LIGHT"),
+            ),
             *(line(3, 1, "LIGHT"), line(3, 2, "HEAVY"), line(4, 1, "X"), line(4, 2, "Y"), line(4, 3, "Z")),
         ],
-        sale_orders=[order(11, "1", picks=[{"estimate": 99}]), order(12, " 2", picks=[{"estimate": 7}, {"estimate": 8}, None])],
-        landed_files=[tariff_file(1, "*;*;0;5;10;2026-01-01;"), carrier_bill(2, "2026;9;Fast;;Spedizione;1;30", "2026;3;Fast;;Rientro;2;77")],
+        sale_orders=[
+            order(11, "1", picks=[{"estimate": 99}]),
+            order(12, " 2", picks=[{"estimate": 7}, {"estimate": 8}, None]),
+        ],
+        landed_files=[
+            tariff_file(1, "*;*;0;5;10;2026-01-01;"),
+            carrier_bill(2, "2026;9;Fast;;Spedizione;1;30", "2026;3;Fast;;Rientro;2;77"),
+        ],
     )
-    assert values(books.line_transport, "sale_doc_id", "tier", "amount") == [(1, 3, 10), (1, 3, 20), (2, 2, 8), (3, 1, 2.5), (3, 1, 7.5), *[(4, 1, 3.33)] * 3]
+    assert values(books.line_transport, "sale_doc_id", "tier", "amount") == [
+        (1, 3, 10),
+        (1, 3, 20),
+        (2, 2, 8),
+        (3, 1, 2.5),
+        (3, 1, 7.5),
+        *[(4, 1, 3.33)] * 3,
+    ]
 
 
 def test_the_legacy_split_refreshes_what_it_has_rates_for(make_books):
@@ -114,13 +153,29 @@ def test_the_legacy_split_refreshes_what_it_has_rates_for(make_books):
     books = make_books(
         parties=[customer(category="WEB")],
         item_master=[good("A", item_type="101", balances=costs), good("B", item_type="102")],
-        rate_rules=[rule(1, "COMMISSION", 10, channel="WEB"), rule(2, "DUTY", 3, item_type="101"), rule(3, "FREIGHT", 7, item_type="102", area="ITALIA")],
-        sale_docs=[sale(1, shipping_charge=5, payment="CC"), sale(2, "2020-01-01"), sale(3, doc_type=CREDIT_NOTE, credit_group="RC"), sale(4)],
-        sale_doc_details=[line(1, 1, "A", qty=2, legacy=old), line(2, 1, "A", legacy=old), line(3, 1, "A", legacy=old), line(4, 1, "B")],
+        rate_rules=[
+            rule(1, "COMMISSION", 10, channel="WEB"),
+            rule(2, "DUTY", 3, item_type="101"),
+            rule(3, "FREIGHT", 7, item_type="102", area="ITALIA"),
+        ],
+        sale_docs=[
+            sale(1, shipping_charge=5, payment="CC"),
+            sale(2, "2020-01-01"),
+            sale(3, doc_type=CREDIT_NOTE, credit_group="RC"),
+            sale(4),
+        ],
+        sale_doc_details=[
+            line(1, 1, "A", qty=2, legacy=old),
+            line(2, 1, "A", legacy=old),
+            line(3, 1, "A", legacy=old),
+            line(4, 1, "B"),
+        ],
+    )
+    split = refresh_cost_split(
+        books.sale_docs, books.sale_doc_details, books.customers, books.item_master, books.rate_rules
     )
-    split = refresh_cost_split(books.sale_docs, books.sale_doc_details, books.customers, books.item_master, books.rate_rules)
-    columns = "commission", "platform_fee", "collection_fee", "duties", "estimated_freight", "recovered_freight", "material"
-    assert values(split, "sale_doc_id", *columns) == [
+    fees = "commission", "platform_fee", "collection_fee", "duties"
+    assert values(split, "sale_doc_id", *fees, "estimated_freight", "recovered_freight", "material") == [
         (1, 10, 13, 1.2, 0, 5, 5, 60),
         (2, 10, 0, 0, 3, 5, 0, 11),
         (3, 0, 0, 0, 0, 0, 0, 0),

@@ -28,7 +28,9 @@ def chance() -> random.Random:
 
 
 def test_carry_forward_takes_the_latest_row_so_far(spark, chance):
-    history = {(key, *chance.choice(months_of([2024, 2025, 2026]))): chance.choice([None, 1, 2, 3]) for key in "abc" * 4}
+    history = {
+        (key, *chance.choice(months_of([2024, 2025, 2026]))): chance.choice([None, 1, 2, 3]) for key in "abc" * 4
+    }
     asked = [Month(2025, 1), Month(2025, 2), Month(2026, 7)]
     rows = constant_table(spark, ["key", "year", "month", "value"], [(*key, value) for key, value in history.items()])
     wanted = []
@@ -41,11 +43,18 @@ def test_carry_forward_takes_the_latest_row_so_far(spark, chance):
 
 
 def test_totals_at_closes_count_each_fact_while_it_lasts(spark):
-    running = constant_table(spark, ["year", "month", "sold"], [(2025, 2, 5), (2025, 3, 1), (2025, 13, 9), (2024, 1, 9)])
+    running = constant_table(
+        spark, ["year", "month", "sold"], [(2025, 2, 5), (2025, 3, 1), (2025, 13, 9), (2024, 1, 9)]
+    )
     passing = constant_table(spark, ["year", "month", "until", "held"], [(2025, 1, 2, 7), (2025, 3, 2, 9)])
     closes = [Month(2025, 1), Month(2025, 2), Month(2025, 3), Month(2026, 1)]
     totals = totals_at_closes([running, passing], ["sold", "held"], closes)
-    assert values(totals, "year", "month", "sold", "held") == [(2025, 1, 0, 7), (2025, 2, 5, 7), (2025, 3, 6, 0), (2026, 1, 0, 0)]
+    assert values(totals, "year", "month", "sold", "held") == [
+        (2025, 1, 0, 7),
+        (2025, 2, 5, 7),
+        (2025, 3, 6, 0),
+        (2026, 1, 0, 0),
+    ]
 
 
 @pytest.mark.parametrize("grid", [50, 1], ids=["few bounds", "too many bounds to round to"])
@@ -54,12 +63,19 @@ def test_the_most_specific_covering_rule_wins(spark, chance, grid):
         return sorted(chance.sample(range(0, 1000, grid), 2))
 
     table = [(rule_id, chance.choice("ab*"), chance.choice("xyz*"), *band()) for rule_id in range(200)]
-    rows = [(row_id, chance.choice(["a", "c", None]), *chance.choices("xyw", k=2), chance.randrange(-25, 1025, 25)) for row_id in range(300)]
+    rows = [
+        (row_id, chance.choice(["a", "c", None]), *chance.choices("xyw", k=2), chance.randrange(-25, 1025, 25))
+        for row_id in range(300)
+    ]
     assert (len({bound for rule in table for bound in rule[3:]}) > rules.MAX_BOUNDS) == (grid == 1)
 
     def best(channel, country, zone, weight):
         areas = [country, zone, "*"]
-        fitting = [(c == "*", areas.index(a), i) for i, c, a, low, high in table if c in (channel, "*") and a in areas and low <= weight < high]
+        fitting = [
+            (c == "*", areas.index(a), i)
+            for i, c, a, low, high in table
+            if c in (channel, "*") and a in areas and low <= weight < high
+        ]
         return min(fitting)[-1] if fitting else None
 
     frame = constant_table(spark, ["row_id", "channel", "country", "zone", "weight"], rows)
@@ -70,15 +86,22 @@ def test_the_most_specific_covering_rule_wins(spark, chance, grid):
         ranges=[rules.Range("weight", "low", "high")],
         prefer=["rule_id"],
     )
-    assert values(lookup.attach(frame).select("row_id", "rule.rule_id"), "row_id", "rule_id") == [(row[0], best(*row[1:])) for row in rows]
+    assert values(lookup.attach(frame).select("row_id", "rule.rule_id"), "row_id", "rule_id") == [
+        (row[0], best(*row[1:])) for row in rows
+    ]
 
 
 def test_allocation_is_exact_fair_and_independent_of_partitioning(spark, chance):
     budgets = {"tiny": Decimal("0.07"), "large": Decimal("12345.67")}
-    rows = [(index, pool, budgets[pool], chance.choice([None, Decimal(chance.randint(1, 99999)) / 100])) for index, pool in enumerate(list(budgets) * 300)]
+    rows = [
+        (index, pool, budgets[pool], chance.choice([None, Decimal(chance.randint(1, 99999)) / 100]))
+        for index, pool in enumerate(list(budgets) * 300)
+    ]
     frame = constant_table(spark, ["id", "pool", "budget", "weight"], rows)
     shares = dict(allocate_exactly(frame, ["pool"], "budget", "weight", ["id"]).select("id", "share").collect())
-    assert shares == dict(allocate_exactly(frame.repartition(5), ["pool"], "budget", "weight", ["id"]).select("id", "share").collect())
+    assert shares == dict(
+        allocate_exactly(frame.repartition(5), ["pool"], "budget", "weight", ["id"]).select("id", "share").collect()
+    )
     assert all((shares[index] is None) == (weight is None) for index, _, _, weight in rows)
     for pool, budget in budgets.items():
         weights = {index: Fraction(weight) for index, own_pool, _, weight in rows if own_pool == pool and weight}
@@ -106,9 +129,24 @@ def test_rank_all_numbers_a_group_that_spans_many_partitions(spark, chance, sql_
 
 
 def test_top_with_residual_adds_up_and_lists_negatives_first(spark):
-    rows = [(1, "a", 50), (1, "b", -40), (1, "c", 40), (1, "d", 25), (2, "a", 9), (2, "b", 8), (2, "c", 3), (2, "d", -3)]
+    rows = [
+        (1, "a", 50),
+        (1, "b", -40),
+        (1, "c", 40),
+        (1, "d", 25),
+        (2, "a", 9),
+        (2, "b", 8),
+        (2, "c", 3),
+        (2, "d", -3),
+    ]
     shown = ranking.top_with_residual(constant_table(spark, ["year", "item", "value"], rows), ["year"], "item", 2)
-    assert values(shown, "year", "position", "item", "value") == [(1, 1, "b", -40), (1, 2, "", 65), (1, 3, "a", 50), (2, 1, "a", 9), (2, 2, "b", 8)]
+    assert values(shown, "year", "position", "item", "value") == [
+        (1, 1, "b", -40),
+        (1, 2, "", 65),
+        (1, 3, "a", 50),
+        (2, 1, "a", 9),
+        (2, 2, "b", 8),
+    ]
 
 
 def walk_every_path(edges: list[tuple]) -> dict:
@@ -134,7 +172,9 @@ def walk_every_path(edges: list[tuple]) -> dict:
 
 
 def exploded(spark, edges: list[tuple]) -> dict:
-    frame = constant_table(spark, ["parent", "child", "qty"], edges).selectExpr("parent", "child", "CAST(qty AS DECIMAL(18, 6)) AS qty")
+    frame = constant_table(spark, ["parent", "child", "qty"], edges).selectExpr(
+        "parent", "child", "CAST(qty AS DECIMAL(18, 6)) AS qty"
+    )
     return {(row.root, row.leaf): row.leaf and (row.qty, row.depth) for row in explode_to_leaves(frame).collect()}
 
 
@@ -149,13 +189,26 @@ def test_explosion_equals_walking_every_simple_path(spark, chance):
 def test_join_within_days_equals_filtering_all_pairs(spark, chance):
     def side(size: int) -> list[tuple]:
         start = datetime.date(2026, 1, 1)
-        return [(index, chance.choice(["hot", "hot", "cold", None]), start + datetime.timedelta(chance.randrange(40))) for index in range(size)]
+        return [
+            (index, chance.choice(["hot", "hot", "cold", None]), start + datetime.timedelta(chance.randrange(40)))
+            for index in range(size)
+        ]
 
     left, right = side(40), side(60)
-    pairs = [(i, j, abs((a - b).days)) for i, key, a in left for j, other, b in right if key and key == other and abs((a - b).days) <= 5]
+    pairs = [
+        (i, j, abs((a - b).days))
+        for i, key, a in left
+        for j, other, b in right
+        if key and key == other and abs((a - b).days) <= 5
+    ]
     partners = Counter(i for i, _, _ in pairs)
     joined = join_within_days(
-        constant_table(spark, ["i", "key", "sent"], left), constant_table(spark, ["j", "key", "billed"], right), ["key"], ("sent", "billed"), 5, ["i"]
+        constant_table(spark, ["i", "key", "sent"], left),
+        constant_table(spark, ["j", "key", "billed"], right),
+        ["key"],
+        ("sent", "billed"),
+        5,
+        ["i"],
     )
     assert values(joined, "i", "j", "days_apart", "partners") == [(*pair, partners[pair[0]]) for pair in pairs]
 
@@ -164,18 +217,32 @@ def test_a_document_that_spans_slices_meets_each_line_once(spark):
     rows = [(1, -1), (1, 1), (1, 65536), (1, 1_000_000), (2, 1)]
     lines = constant_table(spark, ["sale_doc_id", "line_no"], rows)
     documents = lines.groupBy("sale_doc_id").agg(*measures(size="count(*)", **LINE_RANGE))
-    assert values(join_to_lines(lines, documents), "sale_doc_id", "line_no", "size") == [(*row, 4 if row[0] == 1 else 1) for row in rows]
+    assert values(join_to_lines(lines, documents), "sale_doc_id", "line_no", "size") == [
+        (*row, 4 if row[0] == 1 else 1) for row in rows
+    ]
 
 
 def test_upsert_updates_inserts_and_deletes(spark):
     stored = constant_table(spark, ["id", "value"], [(1, "kept"), (2, "old"), (3, "doomed")])
-    changes = constant_table(spark, ["id", "value", "gone"], [(2, "new", False), (3, None, True), (4, "added", False), (5, None, True)])
-    assert values(merge.upsert(stored, changes, ["id"], delete="gone"), "id", "value") == [(1, "kept"), (2, "new"), (4, "added")]
+    changes = constant_table(
+        spark, ["id", "value", "gone"], [(2, "new", False), (3, None, True), (4, "added", False), (5, None, True)]
+    )
+    assert values(merge.upsert(stored, changes, ["id"], delete="gone"), "id", "value") == [
+        (1, "kept"),
+        (2, "new"),
+        (4, "added"),
+    ]
 
 
 def test_replace_versions_keeps_the_newest_whole_group(spark):
     columns = ["key", "version", "value"]
-    stored = constant_table(spark, columns, [(None, 1, "old"), (None, 1, "old"), ("same", 1, "first"), ("newer", 3, "kept"), ("other", 1, "kept")])
-    incoming = constant_table(spark, columns, [(None, 2, "skipped"), (None, 3, "new"), ("same", 1, "again"), ("newer", 2, "late")])
+    stored = constant_table(
+        spark,
+        columns,
+        [(None, 1, "old"), (None, 1, "old"), ("same", 1, "first"), ("newer", 3, "kept"), ("other", 1, "kept")],
+    )
+    incoming = constant_table(
+        spark, columns, [(None, 2, "skipped"), (None, 3, "new"), ("same", 1, "again"), ("newer", 2, "late")]
+    )
     merged = merge.replace_versions(stored, incoming, ["key"], ["version"])
     assert values(merged, "key", "value") == [(None, "new"), ("newer", "kept"), ("other", "kept"), ("same", "again")]

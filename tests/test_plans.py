@@ -36,7 +36,9 @@ def test_a_hot_key_is_split_when_looking_up_an_aggregate(spark, sql_settings):
 def test_a_hot_item_is_split_when_pricing_lines(spark, data_dir, sql_settings):
     sql_settings(AS_IF_LARGE)
     books = Books(spark, data_dir)
-    skewed = books.sale_doc_details.repartition(8).selectExpr("* EXCEPT (item)", "IF(hash(sale_doc_id) % 3 = 0, 'HOT', item) AS item")
+    skewed = books.sale_doc_details.repartition(8).selectExpr(
+        "* EXCEPT (item)", "IF(hash(sale_doc_id) % 3 = 0, 'HOT', item) AS item"
+    )
     assert re.search(r"Join\(skew=true\) \[item", executed_plan(books.using(sale_doc_details=skewed).sales_lines))
 
 
@@ -54,9 +56,15 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
 
 @pytest.mark.parametrize(
     ("dataset", "definition"),
-    [("line_margins", "line_margins"), ("match_proposals", "reverse_match_proposals"), ("cost_ratings", "cost_quality_flags")],
+    [
+        ("line_margins", "line_margins"),
+        ("match_proposals", "reverse_match_proposals"),
+        ("cost_ratings", "cost_quality_flags"),
+    ],
 )
-def test_without_broadcasts_results_are_the_same_and_need_no_pairing_single_task_or_python(spark, data_dir, expected, sql_settings, dataset, definition):
+def test_without_broadcasts_results_are_the_same_and_need_no_pairing_single_task_or_python(
+    spark, data_dir, expected, sql_settings, dataset, definition
+):
     sql_settings(AS_IF_LARGE)
     rows = getattr(Books(spark, data_dir), dataset)
     columns = [column for column in expected.table(definition).column_names if column in rows.columns]

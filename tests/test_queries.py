@@ -30,7 +30,9 @@ def result(spark: SparkSession, data_dir: str, request: pytest.FixtureRequest) -
 
     for test in request.session.items:
         for name in QUERIES:
-            if test.module is request.module and (test.name.endswith(f"[{name}]") or test.name.startswith(f"test_{name}_")):
+            if test.module is request.module and (
+                test.name.endswith(f"[{name}]") or test.name.startswith(f"test_{name}_")
+            ):
                 start(name)
     yield lambda name: start(name).result()
     pool.shutdown(cancel_futures=True)
@@ -41,7 +43,11 @@ def assert_no_rows(violations: pa.Table) -> None:
 
 
 def test_every_query_has_a_definition_or_a_test_of_its_own():
-    untested = [name for name in QUERIES if name not in DEFINED and not any(test.startswith(f"test_{name}_") for test in globals())]
+    untested = [
+        name
+        for name in QUERIES
+        if name not in DEFINED and not any(test.startswith(f"test_{name}_") for test in globals())
+    ]
     assert untested == []
 
 
@@ -69,7 +75,9 @@ def test_recost_and_propagate_equals_costing_with_the_new_overrides(result, expe
         SELECT sale_doc_id, line_no, a.month, a.item, b.mdc1 AS mdc1_before, a.mdc1 AS mdc1_after, a.mdc3 AS mdc3_after
         FROM line_margins b JOIN later a USING (sale_doc_id, line_no) WHERE a.mdc1 <> b.mdc1"""
     assert result("recost_and_propagate").num_rows > 0
-    assert_same_rows(result("recost_and_propagate"), expected.query(changed, "line_margins", later=corrected.table("line_margins")))
+    assert_same_rows(
+        result("recost_and_propagate"), expected.query(changed, "line_margins", later=corrected.table("line_margins"))
+    )
 
 
 def test_transport_reprocess_equals_the_difference_of_two_full_runs(result, expected, data_dir):
@@ -83,14 +91,18 @@ def test_transport_reprocess_equals_the_difference_of_two_full_runs(result, expe
         GROUP BY sale_doc_id
         HAVING tier_before IS DISTINCT FROM tier_after OR transport_before <> transport_after"""
     assert result("transport_reprocess").num_rows > 0
-    assert_same_rows(result("transport_reprocess"), expected.query(changed, "line_margins", earlier=early.table("transport_component")))
+    assert_same_rows(
+        result("transport_reprocess"),
+        expected.query(changed, "line_margins", earlier=early.table("transport_component")),
+    )
 
 
 def test_commission_reprice_equals_a_full_run_with_the_new_rules(result, expected, data_dir):
     edited = Definitions(
         data_dir,
         {"merged": expected.table("commission_rules_merge")},
-        rate_rules="FROM {table} WHERE kind <> 'COMMISSION' UNION ALL BY NAME SELECT *, 'COMMISSION' AS kind FROM merged",
+        rate_rules="""
+            FROM {table} WHERE kind <> 'COMMISSION' UNION ALL BY NAME SELECT *, 'COMMISSION' AS kind FROM merged""",
     )
     changed = """
         SELECT sale_doc_id, line_no, m.year, m.month, coalesce(b.amount, 0) AS commission_before,
@@ -109,14 +121,17 @@ def test_exception_lifecycle_follows_from_the_runs_that_found_each_exception(res
         SELECT item, m.year, m.month, arg_max(cost, h.year * 12 + h.month) AS cost, NULL::DATE AS cost_month
         FROM costed_months m JOIN erp_cost_history h ON make_date(h.year, h.month, 1) <= first_day AND cost IS NOT NULL
         GROUP BY item, m.year, m.month"""
-    on_erp_costs = Definitions(data_dir, {"cost_as_of_month": expected.query(erp_costs, "costed_months", "erp_cost_history")})
+    on_erp_costs = Definitions(
+        data_dir, {"cost_as_of_month": expected.query(erp_costs, "costed_months", "erp_cost_history")}
+    )
     states = """
         SELECT item, year, month, exception_type, culprit, if(3 IN runs, 'APERTA', 'RISOLTA') AS state,
                make_timestamp(2027, 1, if(runs = [1, 3], 3, runs[1]), 0, 0, 0) AS detected_at,
                make_timestamp(2027, 1, nullif(runs[-1], 3) + 1, 0, 0, 0) AS resolved_at
         FROM (
             SELECT item, year, month, exception_type, culprit, list(run ORDER BY run) AS runs
-            FROM (SELECT *, 1 AS run FROM run1 UNION ALL SELECT *, 2 FROM run2 UNION ALL SELECT *, 3 FROM cost_exceptions)
+            FROM (SELECT *, 1 AS run FROM run1 UNION ALL SELECT *, 2 FROM run2
+                  UNION ALL SELECT *, 3 FROM cost_exceptions)
             GROUP BY ALL)"""
     runs = {"run1": early.table("cost_exceptions"), "run2": on_erp_costs.table("cost_exceptions")}
     assert_same_rows(result("exception_lifecycle"), expected.query(states, "cost_exceptions", **runs))
@@ -124,13 +139,16 @@ def test_exception_lifecycle_follows_from_the_runs_that_found_each_exception(res
 
 def test_exception_lifecycle_counts_count_the_stored_exceptions(result, expected):
     counted = "SELECT year, month, exception_type, state, count(*) AS exceptions FROM stored GROUP BY ALL"
-    assert_same_rows(result("exception_lifecycle_counts"), expected.query(counted, stored=result("exception_lifecycle")))
+    assert_same_rows(
+        result("exception_lifecycle_counts"), expected.query(counted, stored=result("exception_lifecycle"))
+    )
 
 
 def test_advertising_component_spends_each_budget_exactly_and_fairly(result, expected):
     violations = """
         WITH budgets AS (
-            SELECT channel AS category, year(valid_from) AS year, month(valid_from) AS month, round(sum(rate), 2) AS spend
+            SELECT channel AS category, year(valid_from) AS year, month(valid_from) AS month,
+                   round(sum(rate), 2) AS spend
             FROM rate_rules WHERE kind = 'AD_SPEND' GROUP BY ALL
         ), due AS (
             SELECT *, sum(revenue) OVER (PARTITION BY category, year, month) AS whole
@@ -208,7 +226,9 @@ def test_bi_sales_extract_keeps_every_line_and_names_its_carrier(result, expecte
 
 def test_legacy_cost_split_refresh_covers_all_lines_and_agrees_on_shared_rates(result, expected):
     split = result("legacy_cost_split_refresh")
-    assert_same_rows(split.select(["sale_doc_id", "line_no"]), expected.query("SELECT sale_doc_id, line_no FROM sale_doc_details"))
+    assert_same_rows(
+        split.select(["sale_doc_id", "line_no"]), expected.query("SELECT sale_doc_id, line_no FROM sale_doc_details")
+    )
     assert all(column.null_count == 0 for column in split.drop_columns("item").columns)
     violations = """
         SELECT * FROM variable_rate_components JOIN split USING (sale_doc_id, line_no)

@@ -34,7 +34,9 @@ def test_a_table_that_was_never_written_is_empty_and_typed(warehouse):
 
 def test_replacing_a_month_leaves_the_others_and_can_empty_it(warehouse, figures):
     first = warehouse.replace(FIGURES, figures(("jan", 2026, 1), ("feb", 2026, 2), ("nov", 2026, 11)))
-    warehouse.replace(FIGURES, figures(("new jan", 2026, 1), ("out of scope", 2026, 11)), [Month(2026, 1), Month(2026, 2)])
+    warehouse.replace(
+        FIGURES, figures(("new jan", 2026, 1), ("out of scope", 2026, 11)), [Month(2026, 1), Month(2026, 2)]
+    )
     assert published(warehouse) == ["new jan", "nov"]
     assert values(first, "label") == ["feb", "jan", "nov"]
     assert [Path(folder).name for folder in warehouse.superseded_folders(FIGURES)] == ["month=1", "month=2"]
