@@ -139,6 +139,8 @@ def _gather(
     return (
         stack(*facts)
         .where(f"item <> {literal(codes.FREIGHT_ITEM)}")
+        # The facts are monthly totals already, so collecting them on the map side would gain nothing.
+        .repartition("item")
         .groupBy("item")
         .agg(
             *measures(

@@ -21,6 +21,7 @@ _QUOTED = r'"((?:[^"]++|"")*+)"'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Dots, currency signs, spaces and non-breaking spaces carry no meaning in an Italian amount.
 _ITALIAN_DECORATION = ".€ \N{NO-BREAK SPACE}"
+_ITALIAN = f"^[-+,0-9{_ITALIAN_DECORATION}]+$"
 
 
 def plain_number(text: str, data_type: str) -> str:
@@ -35,7 +36,8 @@ def whole_number(text: str) -> str:
 
 def italian_number(text: str, data_type: str) -> str:
     """A number in which dots always group thousands: ``€ 2.340,00`` is 2340 and ``1.5`` is 15."""
-    return plain_number(f"translate({text}, {literal(',' + _ITALIAN_DECORATION)}, '.')", data_type)
+    digits = f"translate({text}, {literal(',' + _ITALIAN_DECORATION)}, '.')"
+    return f"IF({matches(text, _ITALIAN)}, try_cast({digits} AS {data_type}), NULL)"
 
 
 def number_with_either_mark(text: str, data_type: str) -> str:
@@ -65,9 +67,10 @@ def commonest_separator(header: str) -> str:
 
 
 def csv_fields(line: str, separator: str) -> str:
-    """The fields of one CSV record whose separator is itself a column, so that files may differ in it."""
-    field = f"concat({separator}, {literal(f'((?:{_QUOTED})?[^')}, {separator}, ']*)')"
-    raw_fields = f"regexp_extract_all(concat({separator}, {line}), {field}, 1)"
-    unquoted = f"""replace(regexp_replace(field, {literal("^" + _QUOTED)}, '$1'), '""', '"')"""
-    quoted_fields = f"""transform({raw_fields}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
-    return f"""IF(contains({line}, '"'), {quoted_fields}, split({line}, {separator}))"""
+    """The fields of one CSV line whose separator is itself a column, so that files may differ in it.
+
+    A line with quotes is first rewritten without them, with line feeds as separators: no field can contain one.
+    """
+    field = f"concat({separator}, {literal(f'(?:{_QUOTED})?([^')}, {separator}, ']*)')"
+    unquoted = f"""replace(regexp_replace({separator} || {line}, {field}, '\\n$1$2'), '""', '"')"""
+    return f"""IF(contains({line}, '"'), split(substring({unquoted}, 2), '\\n'), split({line}, {separator}))"""

@@ -23,9 +23,13 @@ def missing_from(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) ->
 
 
 def newest_version(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Per combination of keys, nulls matching nulls, all the rows of its greatest version."""
-    newest = greatest_per_key(rows.selectExpr(*keys, *version).distinct(), keys, version)
-    return _join_null_safe(rows, newest, [*keys, *version], "left_semi")
+    """Per combination of keys, nulls matching nulls, all the rows of its greatest version.
+
+    Spark applies the limit on the rank before the shuffle too, so each task passes on one version per key at most.
+    """
+    newest_first = ", ".join(f"{column} DESC" for column in version)
+    rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def replace_versions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

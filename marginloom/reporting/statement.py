@@ -14,6 +14,7 @@ from marginloom.functions.amounts import money, money_totals, quantity, total
 from marginloom.functions.periods import two_digits, year_and_month
 from marginloom.functions.sql import array, literal, measures, named, struct
 from marginloom.margins import pricing
+from marginloom.margins.assembly import MARGINS
 from marginloom.operators.frames import stack
 from marginloom.sales.attributes import DEPARTMENT, DOCUMENT_TYPE, signed
 from marginloom.sources.masters import without_packaging
@@ -37,14 +38,15 @@ DIMENSIONS = (*DOCUMENT_DIMENSIONS, *ITEM_DIMENSIONS)
 RETURNS_ROW = "Resi da clienti"
 SELLING_COSTS = {"commission": pricing.COMMISSION, "platform": pricing.PLATFORM_FEE, "agent": pricing.AGENT_COMMISSION}
 
-_LINE_AMOUNTS = {
-    "revenue": "revenue",
-    "material": "revenue - mdc1",
-    "commercial": "mdc1 - mdc2",
-    "transport": "mdc2 - mdc3",
-    "margin": "mdc3",
+_DOCUMENT_COLUMNS = ("sale_doc_id", "year", "month", "doc_type", "customer", "channel")
+_AMOUNTS = {
+    "revenue": "sum(revenue)",
+    "material": "sum(revenue) - sum(mdc1)",
+    "commercial": "sum(mdc1) - sum(mdc2)",
+    "transport": "sum(mdc2) - sum(mdc3)",
+    "margin": "sum(mdc3)",
 }
-_STATEMENT = {**money_totals(*_LINE_AMOUNTS), "documents": "count(*)"}
+_STATEMENT = {**money_totals(*_AMOUNTS), "documents": "count(*)"}
 
 
 def income_statement(
@@ -75,7 +77,7 @@ def customer_breakdown(
     return (
         _document_parts(margins, customers, item_master, dimensions)
         .where("true" if member is None else f"member = {literal(member)}")
-        .selectExpr("year", "dimension", "member", "customer", *named(**customer_columns), *_LINE_AMOUNTS)
+        .selectExpr("year", "dimension", "member", "customer", *named(**customer_columns), *_AMOUNTS)
         .groupBy("year", "dimension", "member", "customer", *customer_columns)
         .agg(*measures(**_STATEMENT))
     )
@@ -119,7 +121,7 @@ def returned_goods(
 def statement_with_returns(margins: DataFrame, returns: DataFrame) -> DataFrame:
     """Each month's statement by document type, plus a row that credits the material of ``returned_goods``."""
     by_type = (
-        _per_document(margins, [])
+        _per_document(margins)
         .selectExpr("*", *named(document_type=DOCUMENT_TYPE))
         .groupBy("year", "month", "document_type")
         .agg(*measures(**_STATEMENT))
@@ -176,9 +178,9 @@ def _document_parts(
     if unknown or not dimensions:
         raise ValueError(f"choose dimensions from {DIMENSIONS}, not {sorted(unknown)}")
 
-    def members(available: dict[str, str]) -> list[str]:
+    def members(available: dict[str, str]) -> list[dict[str, str]]:
         return [
-            struct(dimension=literal(name), member=f"coalesce({member}, {literal(codes.UNKNOWN)})")
+            {"dimension": literal(name), "member": f"coalesce({member}, {literal(codes.UNKNOWN)})"}
             for name, member in available.items()
             if name in dimensions
         ]
@@ -187,21 +189,20 @@ def _document_parts(
     if of_items:
         items = item_master.selectExpr("item", "item_type", "type_name", "product_line", "line_name")
         margins = margins.drop("item_type").join(items, "item", "left")
-    # The null part is the whole document, summed once for all of its own dimensions.
-    whole_document = ["CAST(NULL AS STRUCT<dimension: STRING, member: STRING>)"] if of_documents else []
-    parts = margins.selectExpr("*", f"inline({array(of_items + whole_document)}) AS (part_dimension, part_member)")
-    item_part = struct(dimension="part_dimension", member="part_member")
+    # The part without a dimension is the whole document, summed once for all of its own dimensions.
+    parts = of_items + ([{"dimension": "NULL", "member": "NULL"}] if of_documents else [])
+    each_part = array(struct("revenue", *MARGINS, **part) for part in parts)
+    document_members = array(struct(**member) for member in of_documents)
     return (
-        _per_document(parts, ["part_dimension", "part_member"])
+        _per_document(margins.selectExpr(*_DOCUMENT_COLUMNS, f"inline({each_part})"), "dimension", "member")
         .join(customers, "customer", "left")
-        .selectExpr("*", f"inline(IF(part_dimension IS NULL, {array(of_documents)}, array({item_part})))")
+        .selectExpr(
+            "* EXCEPT (dimension, member)",
+            f"inline(IF(dimension IS NULL, {document_members}, array(struct(dimension, member))))",
+        )
     )
 
 
-def _per_document(margins: DataFrame, parts: Sequence[str]) -> DataFrame:
-    sums = margins.groupBy("sale_doc_id", "year", "month", "doc_type", "customer", "channel", *parts).agg(
-        *measures(**money_totals("revenue", "mdc1", "mdc2", "mdc3"))
-    )
-    return sums.selectExpr(
-        "* EXCEPT (revenue, mdc1, mdc2, mdc3)", *named(**{name: money(e) for name, e in _LINE_AMOUNTS.items()})
-    )
+def _per_document(margins: DataFrame, *parts: str) -> DataFrame:
+    sums = {name: money(amount) for name, amount in _AMOUNTS.items()}
+    return margins.groupBy(*_DOCUMENT_COLUMNS, *parts).agg(*measures(**sums))

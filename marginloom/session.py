@@ -17,6 +17,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Rows here are small but costly (parsing, decimals), so merge small partitions less eagerly than by default.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Join by hashing instead of sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM never compiles a longer method, which makes wide parsing and pricing stages several times slower.

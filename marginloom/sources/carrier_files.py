@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions import parsing
 from marginloom.functions.amounts import money, or_zero
-from marginloom.functions.sql import array, literal, measures, named
+from marginloom.functions.sql import literal, measures, named, struct
 from marginloom.functions.text import non_blank
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import newest_version
@@ -67,8 +67,8 @@ def refused_files(landed_files: DataFrame) -> DataFrame:
     """The files that cannot be loaded, with the columns they lack."""
     return (
         _layouts(landed_files)
-        .where("array_size(missing) > 0")
-        .selectExpr("file_id", "int(NULL) AS record_no", "'missing columns: ' || array_join(missing, ', ') AS reason")
+        .where("missing <> ''")
+        .selectExpr("file_id", "int(NULL) AS record_no", "'missing columns: ' || missing AS reason")
     )
 
 
@@ -77,7 +77,7 @@ def preview_files(landed_files: DataFrame) -> DataFrame:
     lists = {f"{key}s": f"sort_array(collect_set({key}))" for key in ("carrier", "destination", "year", "month")}
     return (
         stack(
-            _layouts(landed_files).selectExpr("file_id", "array_size(missing) = 0 AS accepted"),
+            _layouts(landed_files).selectExpr("file_id", "missing = '' AS accepted"),
             _records(landed_files).selectExpr("file_id", "record_no", *BILL_KEYS),
         )
         .groupBy("file_id")
@@ -86,36 +86,32 @@ def preview_files(landed_files: DataFrame) -> DataFrame:
 
 
 def _layouts(landed_files: DataFrame) -> DataFrame:
-    """Each file with its separator, the position of every known field, and the mandatory ones it misses."""
-    first_line = "trim(TRAILING '\\r' FROM substring_index(trim(LEADING '\\r\\n' FROM body), '\\n', 1))"
+    """Each file with its separator, the position of every field (0 if absent), and the mandatory ones it misses."""
+    first_line = r"trim(TRAILING '\r' FROM substring_index(trim(LEADING '\r\n' FROM body), '\n', 1))"
     folded = f"lower(translate({first_line}, {literal(_ACCENTED + _PUNCTUATION)}, {literal(_PLAIN)}))"
     names = f"transform({parsing.csv_fields('header', 'separator')}, name -> trim(name))"
-    mandatory = array(literal(HEADERS[field]) for field in MANDATORY_FIELDS)
+    positions = struct(**{field: f"int(array_position(names, {literal(name)}))" for field, name in HEADERS.items()})
+    absent = ", ".join(f"IF(positions.{field} = 0, {literal(HEADERS[field])}, NULL)" for field in MANDATORY_FIELDS)
     return (
         files_of_kind(landed_files, "carrier")
+        # Text compresses so well that one input split can hold far more parsing than a task should do.
+        .hint("rebalance", "file_id")
         .selectExpr("*", f"regexp_replace({folded}, '  +', ' ') AS header")
         .selectExpr("*", *named(separator=parsing.commonest_separator("header")))
-        .transform(compute_once, "names", names)
-        .selectExpr(
-            "*",
-            *named(
-                positions=array(f"int(array_position(names, {literal(name)})) - 1" for name in HEADERS.values()),
-                missing=f"array_except({mandatory}, names)",
-            ),
-        )
+        .selectExpr("*", *named(names=names))
+        .transform(compute_once, "positions", positions)
+        .selectExpr("*", f"concat_ws(', ', {absent}) AS missing")
     )
 
 
 def _records(landed_files: DataFrame) -> DataFrame:
     """Every record of the accepted files, typed."""
-    texts = {field: non_blank(f"get(fields, positions[{index}])") for index, field in enumerate(HEADERS)}
+    texts = {field: non_blank(f"get(fields, positions.{field} - 1)") for field in HEADERS}
     return (
         _layouts(landed_files)
-        .where("array_size(missing) = 0")
+        .where("missing = ''")
         .selectExpr("*", f"posexplode({NON_EMPTY_LINES}) AS (record_no, line)")
         .where("record_no > 0")
-        # Spreads the parsing evenly, however large a file is and however few input splits there are.
-        .hint("rebalance", "file_id", "record_no")
         .transform(compute_once, "fields", parsing.csv_fields("line", "separator"))
         .selectExpr("file_id", "record_no", "received_at", *named(**texts))
         .selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.functions.parsing import without_byte_order_mark
 from marginloom.functions.sql import literal, named
 
-ALL_LINES = "split(body, '\\r?\\n')"
+ALL_LINES = r"split(replace(body, '\r\n', '\n'), '\n')"
 NON_EMPTY_LINES = f"array_remove({ALL_LINES}, '')"
 
 
