@@ -163,7 +163,7 @@ def link_documents(run: Context) -> None:
 
 @command(FILES, option("--accept-suggestions", action="store_true"))
 def apply_requests(run: Context) -> None:
-    """Apply reviewers' requests to the stored overrides, rules, matches and month states."""
+    """Apply accountants' requests to the stored overrides, rules, matches and month states."""
     reviews.apply_requests(run.books, run.warehouse, run.files("requests"), run.args.accept_suggestions)
 
 
@@ -260,6 +260,13 @@ def bridge(run: Context) -> DataFrame:
     return reports.cogs_bridge(run.stored_books, *run.args.month)
 
 
+@command(option("what", choices=("purchases", "packaging")), MONTH, option("--supplier", help="show its documents"))
+def reconcile(run: Context) -> DataFrame:
+    """Show what was booked against what the warehouse received, year to date."""
+    report = reports.purchase_reconciliation if run.args.what == "purchases" else reports.packaging_reconciliation
+    return report(run.stored_books, *run.args.month, run.args.supplier)
+
+
 @command(
     option("--months", type=int, choices=trends.ERP_DISTANCES, default=6), option("--in-stock", action="store_true")
 )

@@ -39,9 +39,13 @@ MOVEMENT_AMOUNTS = {
 MOVEMENT_QUANTITIES = tuple(name for name in MOVEMENT_AMOUNTS if name.endswith("_qty"))
 
 
-def stock_lines(stock_entries: DataFrame) -> DataFrame:
-    """One row per line of the entries, with the entry's columns. A blank ``item`` is null."""
-    return stock_entries.selectExpr("* EXCEPT (entry_lines)", "explode(entry_lines) AS line").selectExpr(
+def stock_lines(stock_entries: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per line of the entries, with the entry's columns. A blank ``item`` is null.
+
+    With ``keep_empty``, an entry without lines gets one blank line.
+    """
+    each_line = f"{'explode_outer' if keep_empty else 'explode'}(entry_lines) AS line"
+    return stock_entries.selectExpr("* EXCEPT (entry_lines)", each_line).selectExpr(
         "* EXCEPT (line)",
         *year_and_month("posting_date"),
         *named(item=non_blank("line.item"), qty=quantity(or_zero("line.qty")), amount=money(or_zero("line.amount"))),

@@ -26,7 +26,7 @@ def remediation_candidates(
 ) -> DataFrame:
     """Items that open the year with stock but without a cost (category A) or with a doubtful one (B).
 
-    Each gets a suggested cost, the value at stake, and the bucket in which reviewers find it.
+    Each gets a suggested cost, the value at stake, and the bucket in which accountants find it.
     """
     balances = stock_records("balances", year)
     counted = summed_qty(stock_records("bins", year), "opening_qty")

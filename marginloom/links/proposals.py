@@ -61,8 +61,8 @@ def propose_matches(
     """
     near = {"dates": ("shipped_on", "invoice_date"), "days": MAX_DAYS_APART}
     pair_columns = [*PAIR_KEY, "customer", "shipped_on", "days_apart"]
-    shipped = shipments.join(_shipped_items(stock_entries), "entry_id").selectExpr(
-        "* EXCEPT (shipped)", "explode(shipped) AS item"
+    shipped = _with_shipped_items(shipments, stock_entries).selectExpr(
+        "* EXCEPT (shipped)", "explode_outer(shipped) AS item"
     )
     invoiced = expand_kits(orphans.join(invoice_lines(sale_doc_details), "invoice_id"), item_master)
     invoiced = stage(invoiced.selectExpr(*orphans.columns, "item").distinct(), "orphan-items")
@@ -98,7 +98,7 @@ def review_list(
 
     pairs = proposals.selectExpr(*PAIR_KEY, "days_apart", "common_items")
     ranked = rank_all(pairs, ["entry_id"], ["days_apart", "-common_items", "invoice_id"])
-    return look_up(ranked.join(_shipped_items(stock_entries), "entry_id"), invoiced, ["invoice_id"]).selectExpr(
+    return look_up(_with_shipped_items(ranked, stock_entries), invoiced, ["invoice_id"]).selectExpr(
         *PAIR_KEY,
         "position",
         *named(
@@ -109,7 +109,8 @@ def review_list(
     )
 
 
-def _shipped_items(stock_entries: DataFrame) -> DataFrame:
-    """Each shipment's distinct items as the sorted list ``shipped``."""
-    items = "array_except(transform(entry_lines.item, item -> trim(item)), array('', NULL))"
-    return stock_entries.where(IS_SHIPMENT).selectExpr("entry_id", f"sort_array({items}) AS shipped")
+def _with_shipped_items(rows: DataFrame, stock_entries: DataFrame) -> DataFrame:
+    """Add the distinct items of each row's shipment as the sorted list ``shipped``."""
+    entries = stock_entries.where(IS_SHIPMENT).selectExpr("entry_id", "entry_lines.item AS as_entered")
+    items = "array_except(transform(as_entered, item -> trim(item)), array('', NULL))"
+    return rows.join(entries, "entry_id").selectExpr("* EXCEPT (as_entered)", f"sort_array({items}) AS shipped")

@@ -47,7 +47,7 @@ def reverse_match_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_review_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each proposed pair as reviewers see it: ranked, with the matching items ticked."""
+    """Each proposed pair as accountants see it: ranked, with the matching items ticked."""
     books = Books(spark, data_dir)
     return proposals.review_list(
         *books.share("match_proposals"), books.stock_entries, books.sale_doc_details, books.item_master

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from marginloom import codes
 from marginloom.costing.erp_history import ITEM_MONTH
-from marginloom.functions.amounts import money, percent_of
+from marginloom.functions.amounts import exact_value, money, percent_of
 from marginloom.functions.periods import year_and_month
 from marginloom.functions.sql import literal, measures, named, one_of
 from marginloom.margins import pricing
@@ -19,6 +19,7 @@ from marginloom.operators.allocation import allocate_exactly
 from marginloom.operators.rules import Range, RuleLookup, resolve_rules
 from marginloom.sales.attributes import CREDITS_PRICE_ONLY, IS_CREDIT_NOTE, IS_SERVICE, MACRO_AREA, RATE_KEY, signed
 from marginloom.sales.lines import LINE_KEY
+from marginloom.sources.masters import IS_PACKAGING
 
 # The day the marketplace integration platform came into use.
 PLATFORM_START = datetime.date(2022, 4, 1)
@@ -108,6 +109,25 @@ def price_advertising(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
     )
 
 
+def packaging_used(history: DataFrame, item_master: DataFrame) -> DataFrame:
+    """Each month's ``spend`` on packaging: what the warehouse shipped of it, at that month's cost."""
+    return (
+        history.join(item_master.where(IS_PACKAGING), "item", "left_semi")
+        .groupBy("year", "month")
+        .agg(*measures(spend=money(f"sum({exact_value('sold_qty * unit_cost')})")))
+    )
+
+
+def price_unit_packaging(lines: DataFrame, used: DataFrame) -> DataFrame:
+    """The month's ``packaging_used``, shared to the cent among the units of goods that went out."""
+    month = ["year", "month"]
+    weight = f"IF(spend > 0 AND item_kind = {literal(codes.GOODS)} AND qty > 0, qty, NULL)"
+    origin = literal("share by units of the packaging used in the month")
+    return allocate_exactly(lines.join(used, month, "left"), month, "spend", weight, LINE_KEY).selectExpr(
+        "* EXCEPT (spend, share)", *priced_at(pricing.UNIT_PACKAGING, "share", origin)
+    )
+
+
 def price_variable_rates(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
     """Six percentages of the taxable amount: three financial ones, and three that depend on the store."""
     rated = with_flat_rates(lines, rate_rules, RATE_KEY, [pricing.INSURANCE, pricing.INTEREST])

@@ -16,6 +16,7 @@ PLATFORM_FEE = "CHANNEL_ENGINE"
 AGENT_COMMISSION = "PROVVIGIONI_AGENTI"
 TRANSPORT = "TRASPORTO"
 RETURN_FREIGHT = "TRASPORTO_RESI"
+UNIT_PACKAGING = "IMBALLI"
 ADVERTISING = "PUBBLICITA"
 COLLECTION = "COLLECTION"
 INSURANCE = "INSURANCE"

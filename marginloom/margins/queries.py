@@ -45,6 +45,11 @@ def advertising_component(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_rows(spark, data_dir, pricing.ADVERTISING).selectExpr(*_LINE_MONTH, "category AS channel", "amount")
 
 
+def unit_packaging_component(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost of the packaging shipped in each month, allocated to its lines by units, to the cent."""
+    return _stored_rows(spark, data_dir, pricing.UNIT_PACKAGING).selectExpr(*_LINE_MONTH, "amount")
+
+
 def variable_rate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card collection, insurance, interest, packaging, logistics and retailer bonus per line."""
     rows = _stored_rows(spark, data_dir, *pricing.VARIABLE_RATES)

@@ -101,6 +101,11 @@ def _advertising(books: Books) -> Pricer:
     return partial(components.price_advertising, rate_rules=books.rate_rules)
 
 
+def _unit_packaging(books: Books) -> Pricer:
+    _, used = books.share("sales_lines", "packaging_used")
+    return partial(components.price_unit_packaging, used=used)
+
+
 def _variable_rates(books: Books) -> Pricer:
     return partial(components.price_variable_rates, rate_rules=books.rate_rules)
 
@@ -112,6 +117,7 @@ COMPONENTS = (
     Component(pricing.AGENT_COMMISSION, 2, COMMERCIAL_COSTS, _agent_commission),
     Component(pricing.TRANSPORT, 3, TRANSPORT_COSTS, _transport),
     Component(pricing.RETURN_FREIGHT, None, TRANSPORT_COSTS, None, active=False),
+    Component(pricing.UNIT_PACKAGING, 2, PACKAGING_COSTS, _unit_packaging, active=False),
     Component(pricing.ADVERTISING, 3, COMMERCIAL_COSTS, _advertising, active=False),
     Component(pricing.COLLECTION, 2, FINANCIAL_COSTS, _variable_rates, active=False),
     Component(pricing.INSURANCE, 2, FINANCIAL_COSTS, _variable_rates, active=False),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.amounts import money
+from marginloom.functions.amounts import money, quantity
 from marginloom.functions.sql import measures, named
 
 # The number of hash buckets per pool. It decides which rows get the odd cents, so it is not a tuning knob.
@@ -24,7 +24,7 @@ def allocate_exactly(rows: DataFrame, pool: Sequence[str], budget: str, weight:
         rows: The receivers, each carrying its pool's budget. They are read twice.
         pool: The columns that identify a pool.
         budget: The money column to share out.
-        weight: A money expression to share it by: positive, or null for a row that gets no share.
+        weight: An amount or quantity to share it by: positive, or null for a row that gets no share.
         key: Columns that identify a row.
     """
     pool_columns, key_columns = ", ".join(pool), ", ".join(key)
@@ -38,14 +38,14 @@ def allocate_exactly(rows: DataFrame, pool: Sequence[str], budget: str, weight:
             "_bucket",
             *named(
                 _earlier=f"sum(_weight) OVER (PARTITION BY {pool_columns} ORDER BY _bucket) - _weight",
-                _whole=money(f"sum(_weight) OVER (PARTITION BY {pool_columns})"),
+                _whole=quantity(f"sum(_weight) OVER (PARTITION BY {pool_columns})"),
             ),
         )
     )
     within_bucket = f"sum({weight}) OVER (PARTITION BY {pool_columns}, _bucket ORDER BY {key_columns})"
 
     def cents_up_to(running_weight: str) -> str:
-        return f"(({budget} * {money(running_weight)}) div (_whole * 0.01))"
+        return f"(({budget} * {quantity(running_weight)}) div (_whole * 0.01))"
 
     step = f"{cents_up_to('_running')} - {cents_up_to(f'_running - {weight}')}"
     return (

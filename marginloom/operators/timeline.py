@@ -30,12 +30,15 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], months: Sequence[Month])
     )
 
 
-def totals_at_closes(facts: Sequence[DataFrame], amounts: Sequence[str], closes: Sequence[Month]) -> DataFrame:
-    """One row per close with the sum of each amount over the facts that count at it, zero if none do.
+def totals_at_closes(
+    facts: Sequence[DataFrame], amounts: Sequence[str], closes: Sequence[Month], by: Sequence[str] = ()
+) -> DataFrame:
+    """Per close, the sum of each amount over the facts that count at it: in one row, or broken down ``by`` columns.
 
     A fact counts at the closes of its ``year`` from its ``month`` through its ``until`` month. Without
     ``until`` it counts for the rest of the year, which gives year-to-date totals. Facts may come in frames
-    with different amount columns. They are summed first, so only a few rows per year are ever repeated.
+    with different amount columns. They are summed before they are repeated for their closes. Every close has
+    at least a row of zeros, whose ``by`` columns are null.
     """
     every_close = calendar(facts[0].sparkSession, closes).selectExpr("*", "month AS until")
     sums = measures(**{amount: total(amount) for amount in amounts})
@@ -43,10 +46,10 @@ def totals_at_closes(facts: Sequence[DataFrame], amounts: Sequence[str], closes:
     return (
         stack(every_close, *facts)
         .where(f"{one_of('year', sorted({close.year for close in closes}))} AND month BETWEEN 1 AND 12")
-        .groupBy("year", "month", "until")
+        .groupBy("year", "month", "until", *by)
         .agg(*sums)
-        .selectExpr("year", *named(month=counted_at), *amounts)
+        .selectExpr("year", *named(month=counted_at), *by, *amounts)
         .where(one_of(PERIOD, [close.period for close in closes]))
-        .groupBy("year", "month")
+        .groupBy("year", "month", *by)
         .agg(*sums)
     )

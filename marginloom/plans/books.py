@@ -13,7 +13,7 @@ from marginloom.functions.periods import Month, dated_in
 from marginloom.links import proposals, substitutions
 from marginloom.links import purchases as purchase_links
 from marginloom.links import sales as sales_links
-from marginloom.margins import assembly, pricing
+from marginloom.margins import assembly, components, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
@@ -225,6 +225,10 @@ class Books(Datasets):
         cogs = self.costed_lines.where("cogs IS NOT NULL").selectExpr("sale_doc_id", "year", "month", "item", "cogs")
         return masters.without_packaging(cogs, self.item_master)
 
+    @dataset
+    def packaging_used(self) -> DataFrame:
+        return components.packaging_used(self.cost_history, self.item_master)
+
     @dataset
     def returned_goods(self) -> DataFrame:
         inputs = self.sale_docs, self.sale_doc_details, self.stock_entries, self.item_master

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marginloom.links.sales import shared_order_numbers
 from marginloom.plans.books import Books
 from marginloom.review import matches
+from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Table, Warehouse
 
@@ -36,7 +38,7 @@ def store_order_bridge(books: Books, warehouse: Warehouse) -> DataFrame:
 def store_links(books: Books, warehouse: Warehouse, table: Table, year: int | None = None) -> DataFrame:
     """Replace one year, or all years, of a table in ``LINK_DATES``.
 
-    Rebuilt match proposals keep reviewers' decisions on the pairs that still exist.
+    Rebuilt match proposals keep accountants' decisions on the pairs that still exist.
     """
     scope = None if year is None else [(year,)]
     links = getattr(books, table.name).selectExpr("*", f"year({LINK_DATES[table]}) AS link_year")
@@ -48,7 +50,6 @@ def store_links(books: Books, warehouse: Warehouse, table: Table, year: int | No
 def store_all_links(books: Books, warehouse: Warehouse, year: int | None = None) -> None:
     """Replace the bridge and every yearly link table, all or nothing."""
     books.will_share("shipment_links")
+    steps = [partial(store_links, books, warehouse, table, year) for table in LINK_DATES]
     with warehouse.transaction():
-        store_order_bridge(books, warehouse)
-        for table in LINK_DATES:
-            store_links(books, warehouse, table, year)
+        in_parallel(books.spark, [partial(store_order_bridge, books, warehouse), *steps])

@@ -15,7 +15,7 @@ from marginloom.functions.amounts import money_totals
 from marginloom.functions.periods import Month
 from marginloom.functions.sql import literal, measures, named
 from marginloom.operators.frames import stack
-from marginloom.operators.merge import replace_versions
+from marginloom.operators.merge import missing_from, replace_versions
 from marginloom.operators.staging import stage
 from marginloom.session import in_parallel
 from marginloom.sources import carrier_files, fx_files, requests, tariff_files
@@ -105,10 +105,11 @@ def load_fx_rates(warehouse: Warehouse, files: DataFrame) -> Load:
 
 
 def log_requests(warehouse: Warehouse, files: DataFrame) -> Load:
-    """Append the files' requests to the request log. Repeats stay in it and are resolved on reading."""
+    """Append the lines that it lacks to the request log. Repeated requests stay in it and are resolved on reading."""
 
     def store() -> DataFrame:
-        return warehouse.append(tables.REQUEST_LOG, requests.parse_requests(files))
+        new = missing_from(warehouse.read(tables.REQUEST_LOG), requests.parse_requests(files), ["file_id", "line_no"])
+        return warehouse.append(tables.REQUEST_LOG, new)
 
     return _load(warehouse, files, "requests", store)
 

@@ -80,7 +80,7 @@ def transport_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines whose commission changes when reviewers' edits of the rules are applied."""
+    """The lines whose commission changes when accountants' edits of the rules are applied."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
     margins.run_margins(books, warehouse).checked()
     before = _component(warehouse, pricing.COMMISSION).selectExpr(*LINE_KEY, "amount AS commission_before")

@@ -6,13 +6,14 @@ import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marginloom.functions.periods import Month, months_of
+from marginloom.functions.periods import Month, dated_in, months_of
 from marginloom.functions.sql import literal, named
 from marginloom.links.open_orders import open_spans
 from marginloom.operators.staging import stage
 from marginloom.plans.books import Books
-from marginloom.reconciliation import bridge, facts, ledger
+from marginloom.reconciliation import bridge, facts, ledger, packaging, purchases
 from marginloom.reconciliation.facts import Facts
 from marginloom.reporting import documents, statement
 from marginloom.session import in_parallel
@@ -71,27 +72,55 @@ def propose_tariff(
 
 def cogs_bridge(books: Books, year: int, closing_month: int) -> DataFrame:
     """The bridge from the cost of goods sold to the accounts, from January through the closing month."""
-    return bridge.full_bridge(bridge_facts(_through(books, year, closing_month)), [Month(year, closing_month)])
+    months = _year_to_date(year, closing_month)
+    return bridge.full_bridge(bridge_facts(books.using(months=months)), months[-1:])
 
 
 def cogs_bridge_detail(books: Books, year: int, closing_month: int, term: str | None = None) -> DataFrame:
     """What every term of that bridge, or one term, is made of."""
     if term is not None and term not in bridge.TERMS | bridge.ENDS:
         raise ValueError(f"choose a term from {[*bridge.TERMS, *bridge.ENDS]}, not {term!r}")
-    detail = bridge.drill_down(bridge_facts(_through(books, year, closing_month)), [Month(year, closing_month)])
+    months = _year_to_date(year, closing_month)
+    detail = bridge.drill_down(bridge_facts(books.using(months=months)), months[-1:])
     return detail.where(f"term = {literal(term)}" if term else "true").orderBy("term", "position")
 
 
+def purchase_reconciliation(books: Books, year: int, closing_month: int, supplier: str | None = None) -> DataFrame:
+    """Purchases booked against received, year to date: by supplier and month, or one supplier's documents."""
+    months = _year_to_date(year, closing_month)
+    inputs = (
+        books.postings.where(dated_in("accrual_date", months)),
+        books.purchase_docs,
+        books.stock_entries.where(dated_in("posting_date", months)),
+        books.item_master,
+    )
+    if supplier is None:
+        return purchases.reconcile_purchases(*inputs).orderBy("section", F.abs("difference").desc(), "member")
+    matched = purchases.match_purchase_documents(*inputs, books.receipt_links, books.cross_references)
+    return purchases.supplier_sheet(matched, supplier)
+
+
+def packaging_reconciliation(books: Books, year: int, closing_month: int, supplier: str | None = None) -> DataFrame:
+    """Packaging booked against received, year to date: by supplier, or one supplier's documents."""
+    months = _year_to_date(year, closing_month)
+    postings = books.packaging_postings.where(dated_in("accrual_date", months))
+    receipts = books.packaging_receipts.where(dated_in("posting_date", months))
+    if supplier is None:
+        return packaging.reconcile_packaging(postings, receipts).orderBy(F.abs("difference").desc(), "supplier")
+    matched = packaging.match_packaging_documents(postings, receipts, books.cross_references)
+    return purchases.supplier_sheet(matched, supplier)
+
+
 def account_facts(books: Books) -> Facts:
-    """The purchases and the stock in the accounts, and the stock at our cost."""
-    (history,) = books.share("cost_history")
-    balances = printouts.account_balances(books.landed_files)
-    return facts.account_facts(books.account_totals, balances, books.account_map) + facts.stock_value_facts(history)
+    """The purchases and the stock in the accounts."""
+    return facts.account_facts(books.account_totals, printouts.account_balances(books.landed_files), books.account_map)
 
 
 def stock_side_facts(books: Books) -> Facts:
     """The facts of the bridge's stock terms."""
-    return account_facts(books) + facts.stock_movement_facts(books.cost_history, books.stock_flows, books.item_master)
+    (history,) = books.share("cost_history")
+    movements = facts.stock_movement_facts(history, books.stock_flows, books.item_master)
+    return account_facts(books) + facts.stock_value_facts(history) + movements
 
 
 def sales_side_facts(books: Books) -> Facts:
@@ -116,10 +145,10 @@ def bridge_facts(books: Books) -> Facts:
     return stock + sales + purchases
 
 
-def _through(books: Books, year: int, closing_month: int) -> Books:
+def _year_to_date(year: int, closing_month: int) -> list[Month]:
     if not 1 <= closing_month <= 12:
         raise ValueError(f"the closing month must be 1 to 12, not {closing_month}")
-    return books.using(months=months_of([year])[:closing_month])
+    return months_of([year])[:closing_month]
 
 
 def _margins_of(books: Books, year: int, month: int | None) -> DataFrame:

@@ -70,7 +70,7 @@ def reprocess_transport(books: Books, warehouse: Warehouse, files: DataFrame) ->
 
 
 def reprice_commissions(books: Books, warehouse: Warehouse, months: Sequence[Month] | None = None) -> DataFrame:
-    """Store reviewers' edits of the commission rules, and apply them to the given months or to all stored ones."""
+    """Store accountants' edits of the commission rules, and apply them to the given months or to all stored ones."""
     with warehouse.transaction():
         reviews.merge_commission_rules(books, warehouse)
         return redo_components(books, warehouse, [pricing.COMMISSION], months)

@@ -1,4 +1,4 @@
-"""Jobs that apply reviewers' requests and edits to the stored tables."""
+"""Jobs that apply accountants' requests and edits to the stored tables."""
 
 from __future__ import annotations
 
@@ -9,9 +9,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from marginloom.codes import ANY
+from marginloom.costing.erp_history import ITEM_MONTH
+from marginloom.functions.periods import months_in
 from marginloom.functions.sql import constant_table, literal, named
+from marginloom.operators.frames import stack
 from marginloom.operators.merge import missing_from, upsert
 from marginloom.operators.staging import stage
+from marginloom.plans import loads
 from marginloom.plans.books import Books
 from marginloom.plans.stored import with_stored
 from marginloom.reconciliation.ledger import default_account_map
@@ -64,10 +68,33 @@ def close_months(books: Books, warehouse: Warehouse) -> DataFrame:
     return sign_off.month_states(warehouse.replace(tables.CLOSED_MONTHS, closed), books.settings.months)
 
 
+def record_requests(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Log the files' new requests, update the certifications, and return all requests on the subjects they touch.
+
+    A touched subject is decided again from its whole history in the log, so an old request that arrives late cannot
+    undo a newer one. A new copy of a known request can displace the old copy, so every copy's subject is touched.
+    """
+    is_first_load = not warehouse.has(tables.REQUEST_LOG)
+    with warehouse.transaction():
+        arrived = loads.log_requests(warehouse, files).rows
+        if is_first_load:
+            history = requests.first_copies(arrived)
+            warehouse.replace(tables.CERTIFICATIONS, sign_off.certifications(history))
+            return history
+        logged = warehouse.read(tables.REQUEST_LOG)
+        touched = stage(requests.all_copies(logged, arrived), "touched-requests")
+        history = stage(requests.same_subjects(logged, touched), "request-history")
+        cases = touched.where("action = 'certify'").selectExpr(*ITEM_MONTH).dropna().distinct()
+        months = months_in(cases)
+        others = warehouse.read(tables.CERTIFICATIONS, months).join(cases, list(ITEM_MONTH), "left_anti")
+        warehouse.replace(tables.CERTIFICATIONS, stack(others, sign_off.certifications(history)), months)
+        return history
+
+
 def apply_requests(books: Books, warehouse: Warehouse, files: DataFrame, accept_suggestions: bool = False) -> None:
-    """Apply the override, rule, match and month requests in some files, all or nothing."""
-    books = books.using(review_requests=stage(requests.first_copies(requests.parse_requests(files)), "requests"))
+    """Apply the requests of every action in some files, all or nothing. Files may come late or again."""
     with warehouse.transaction():
+        books = books.using(review_requests=record_requests(warehouse, files))
         merge_opening_overrides(books, warehouse, accept_suggestions)
         merge_commission_rules(books, warehouse)
         apply_match_decisions(books, warehouse)

@@ -9,8 +9,9 @@ from marginloom.plans.books import Books
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Table, Warehouse
 
-# Inputs that people load or edit. Once stored, they are the truth for every job.
+# Inputs that are fed, loaded or edited. Once stored, they are the truth for every job.
 MAINTAINED_INPUTS = (
+    tables.MOVEMENTS,
     tables.CARRIER_SHIPMENTS,
     tables.TARIFF,
     tables.FX_QUOTES,

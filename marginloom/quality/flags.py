@@ -105,7 +105,7 @@ def scorecard(ratings: DataFrame, certifications: DataFrame) -> DataFrame:
 
 
 def review_queue(ratings: DataFrame, certifications: DataFrame) -> DataFrame:
-    """Each month's items that are not green, with the reviewers' verdict so far, red ones first."""
+    """Each month's items that are not green, with the accountants' verdict so far, red ones first."""
     return (
         _with_state(ratings.where(f"level <> {literal(GREEN)}"), certifications)
         .selectExpr("*", f"level <> {literal(RED)} AS can_wait")

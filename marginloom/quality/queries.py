@@ -71,10 +71,17 @@ def kits_with_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_cost_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every item and year, a card that shows how its cost formed."""
     books = Books(spark, data_dir)
-    books.will_share("cost_history", "repurchase_prices")
-    names = "effective_costs", "repurchase_prices", "cost_ratings", "costs_as_of", "kit_components", "certified_costs"
-    books.share("costs_as_of", "kit_leaves", "repurchase_prices")
-    return cards.cost_cards(books.item_master, *books.gather(*names), books.settings.years)
+    books.share("cost_history", "costs_as_of", "kit_leaves", "repurchase_prices")
+    return cards.cost_cards(
+        books.item_master,
+        books.effective_costs,
+        books.repurchase_prices,
+        books.cost_ratings,
+        books.costs_as_of,
+        books.kit_components,
+        books.certified_costs,
+        books.settings.years,
+    )
 
 
 def material_cost_three_way(spark: SparkSession, data_dir: str) -> DataFrame:

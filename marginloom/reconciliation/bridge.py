@@ -6,10 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.amounts import exact_value, money, total
+from marginloom.functions.amounts import exact_value, money
 from marginloom.functions.periods import Month
 from marginloom.functions.sql import array, literal, measures, named, struct
-from marginloom.operators.frames import stack
 from marginloom.operators.ranking import top_with_residual
 from marginloom.operators.staging import stage
 from marginloom.operators.timeline import totals_at_closes
@@ -51,13 +50,25 @@ ENDS = {
     "bilancio": f"{CONSUMPTION} - packaging_opening + packaging_closing",
 }
 
+_IN_THE_ACCOUNTS = {
+    **{name: money(name) for name in ("purchases", "charges", "book_opening", "book_closing")},
+    "consumption": money(CONSUMPTION),
+}
+
 
 def tie_out(facts: Facts, closes: Sequence[Month]) -> DataFrame:
     """The consumption in the accounts beside our cost of goods sold, and both valuations of the stock."""
-    amounts = {name: name for name in ("purchases", "charges", "book_opening", "book_closing")}
-    amounts.update(consumption=CONSUMPTION, cogs="cogs", delta=f"{CONSUMPTION} - cogs")
-    rounded = {name: money(amount) for name, amount in amounts.items()}
-    return _at_closes(facts, closes, **rounded, our_opening="our_opening", our_closing="our_closing")
+    compared = {**_IN_THE_ACCOUNTS, "cogs": money("cogs"), "delta": money(f"{CONSUMPTION} - cogs")}
+    return _at_closes(facts, closes, **compared, our_opening="our_opening", our_closing="our_closing")
+
+
+def consumption_by_account(facts: Facts, closes: Sequence[Month]) -> DataFrame:
+    """What each material account adds to the consumption."""
+    return (
+        totals_at_closes(facts.frames, facts.amounts, closes, by=["subject"])
+        .where(" OR ".join(f"{amount} <> 0" for amount in facts.amounts))
+        .selectExpr("year", "month", "subject AS account", *named(**_IN_THE_ACCOUNTS))
+    )
 
 
 def purchase_timing(facts: Facts, closes: Sequence[Month]) -> DataFrame:
@@ -105,15 +116,10 @@ def full_bridge(facts: Facts, closes: Sequence[Month]) -> DataFrame:
 
 def drill_down(facts: Facts, closes: Sequence[Month], limit: int = 300) -> DataFrame:
     """For every term and both ends, the largest accounts, items or documents in it, and a residual for the rest."""
-    each_close = array(struct(close_year=str(close.year), close_month=str(close.month)) for close in closes)
     each_term = array(struct(term=literal(term), value=value) for term, value in _as_doubles(*TERMS, *ENDS).items())
     by_subject = (
-        stack(*facts.frames)
-        .selectExpr("*", f"inline({each_close})")
-        .where("close_year = year AND close_month BETWEEN month AND coalesce(until, 12) AND month >= 1")
-        .groupBy("year", "close_month", "subject")
-        .agg(*measures(**{amount: total(amount) for amount in facts.amounts}))
-        .selectExpr("year", "close_month AS month", "subject", f"inline({each_term})")
+        totals_at_closes(facts.frames, facts.amounts, closes, by=["subject"])
+        .selectExpr("year", "month", "subject", f"inline({each_term})")
         .where("value <> 0")
     )
     return top_with_residual(stage(by_subject, "bridge-subjects"), ["year", "month", "term"], "subject", limit)

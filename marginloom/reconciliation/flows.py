@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marginloom import codes
 from marginloom.costing.erp_history import ITEM_MONTH
-from marginloom.costing.movements import IS_ADJUSTMENT, IS_RETURN, IS_SHIPMENT, TO_FULFILMENT, item_lines
+from marginloom.costing.movements import IS_ADJUSTMENT, IS_RETURN, IS_SHIPMENT, TO_FULFILMENT, item_lines, stock_lines
 from marginloom.costing.rollforward import with_unit_cost
 from marginloom.functions.amounts import money, or_zero, quantity
 from marginloom.functions.sql import first_label, literal, measures, named, one_of
@@ -62,9 +62,9 @@ def cutoff_shipments(
         .where("cause IS NOT NULL")
         .join(confirmed_matches, "entry_id", "left_anti")
     )
-    lines = item_lines(stock_entries.where(IS_SHIPMENT)).selectExpr("entry_id", *ITEM_MONTH, "qty")
+    lines = stock_lines(shipments.join(stock_entries.where(IS_SHIPMENT), "entry_id"), keep_empty=True)
     return (
-        with_unit_cost(shipments.join(lines, "entry_id", "left"), without_packaging(history, item_master))
+        with_unit_cost(lines, without_packaging(history, item_master))
         .groupBy(*shipments.columns)
         .agg(*measures(value=or_zero("sum(qty * unit_cost)")))
     )

@@ -37,6 +37,7 @@ def packaging_postings(ledger_lines: DataFrame) -> DataFrame:
         "journal_id",
         "ref_type",
         "ref_id",
+        "accrual_date",
         *named(year="year(accrual_date)", supplier="coalesce(supplier, '')", ledger=NET),
     )
 
@@ -47,7 +48,7 @@ def packaging_receipts(stock_entries: DataFrame, item_master: DataFrame) -> Data
         item_lines(stock_entries.where(IS_GOODS_RECEIPT))
         .join(item_master.where(IS_PACKAGING), "item", "left_semi")
         .selectExpr("*", "coalesce(party, '') AS supplier")
-        .groupBy("entry_id", "year", "supplier")
+        .groupBy("entry_id", "posting_date", "year", "supplier")
         .agg(*measures(received=f"sum({EURO_VALUE})"))
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom import codes
 from marginloom.costing.movements import EURO_VALUE, IS_PURCHASE, IS_PURE_VALUE, item_lines
@@ -98,6 +99,19 @@ def match_purchase_documents(
     )
 
 
+def supplier_sheet(matched_documents: DataFrame, supplier: str) -> DataFrame:
+    """One supplier's matched documents, largest first, and then a row with their total."""
+    document = ["doc_kind", "doc_id", "cause"]
+    return (
+        matched_documents.where(f"supplier = {literal(supplier)}")
+        .groupingSets([document, []], *document)
+        .agg(*measures(**BOTH_SIDES))
+        .fillna({"doc_kind": "TOTAL"})
+        .selectExpr("*", *named(difference=DIFFERENCE))
+        .orderBy(F.isnull("doc_id"), F.expr("greatest(abs(ledger), abs(received))").desc(), *document)
+    )
+
+
 def _booked_goods(postings: DataFrame, purchase_docs: DataFrame) -> DataFrame:
     """The goods booked per year and invoice. Without a known invoice, ``doc_id`` is null and the supplier empty."""
     return (

@@ -26,7 +26,14 @@ def material_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our cost of goods sold against purchases plus charges plus the change in stock, at every close."""
     books = Books(spark, data_dir)
     books.will_share("cost_history")
-    return bridge.tie_out(facts.cogs_facts(books.costed_lines) + reports.account_facts(books), books.settings.months)
+    ours = facts.cogs_facts(books.costed_lines) + facts.stock_value_facts(books.cost_history)
+    return bridge.tie_out(reports.account_facts(books) + ours, books.settings.months)
+
+
+def material_consumption_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts' side of the material tie-out, account by account, at every close."""
+    books = Books(spark, data_dir)
+    return bridge.consumption_by_account(reports.account_facts(books), books.settings.months)
 
 
 def purchase_accrual_split(spark: SparkSession, data_dir: str) -> DataFrame:

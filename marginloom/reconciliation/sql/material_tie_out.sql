@@ -1,10 +1,3 @@
-WITH balances AS (
-    SELECT try_cast(f[2] AS INT) AS year, try_cast(f[3] AS INT) AS balance_type, try_cast(f[4] AS INT) AS month,
-           try_cast(if(f[5] = '', '0', f[5]) AS DECIMAL(18, 2)) - try_cast(if(f[6] = '', '0', f[6]) AS DECIMAL(18, 2))
-               AS balance
-    FROM (SELECT string_split(line, ';') AS f FROM file_lines WHERE kind = 'balances' AND line_no > 1)
-    WHERE f[1] IN ('00041000', '00041100', '00041200', '00041300')
-)
 SELECT m.year, m.month, purchases, charges, book_opening, book_closing,
        (purchases + charges + book_opening - book_closing)::DECIMAL(18, 2) AS consumption, cogs,
        (consumption - cogs)::DECIMAL(18, 2) AS delta,
@@ -20,7 +13,7 @@ LATERAL (
 LATERAL (
     SELECT coalesce(sum(balance) FILTER (balance_type = 3145728), 0)::DECIMAL(18, 2) AS book_opening,
            coalesce(sum(balance), 0)::DECIMAL(18, 2) AS book_closing
-    FROM balances x
+    FROM stock_account_balances x
     WHERE x.year = m.year AND (balance_type = 3145728 OR balance_type = 3145730 AND x.month BETWEEN 1 AND m.month)),
 LATERAL (
     SELECT coalesce(sum(amount), 0)::DECIMAL(18, 2) AS cogs

@@ -16,6 +16,7 @@ from marginloom.functions.sql import array, literal, measures, named, struct
 from marginloom.margins import pricing
 from marginloom.margins.assembly import MARGINS
 from marginloom.operators.frames import stack
+from marginloom.operators.staging import stage
 from marginloom.sales.attributes import DEPARTMENT, DOCUMENT_TYPE, signed
 from marginloom.sources.masters import without_packaging
 
@@ -126,8 +127,9 @@ def statement_with_returns(margins: DataFrame, returns: DataFrame) -> DataFrame:
         .groupBy("year", "month", "document_type")
         .agg(*measures(**_STATEMENT))
     )
+    by_type = stage(by_type, "statement-by-type")
     returns_rows = (
-        margins.selectExpr("year", "month")
+        by_type.selectExpr("year", "month")
         .distinct()
         .join(returns, ["year", "month"], "left")
         .selectExpr(

@@ -1,4 +1,4 @@
-"""Reviewers' verdicts on proposed shipment-invoice pairs."""
+"""Accountants' verdicts on proposed shipment-invoice pairs."""
 
 from __future__ import annotations
 
@@ -18,13 +18,13 @@ REJECTED = "RIFIUTATO"
 
 def match_decisions(requests: DataFrame) -> DataFrame:
     """Each shipment's last decision: its ``choice`` and the ``chosen_invoice``."""
-    return latest_requests(requests, "match", ["entry_id"], ["choice", "invoice_id"]).selectExpr(
+    return latest_requests(requests, "match", ["choice", "invoice_id"]).selectExpr(
         "entry_id", "coalesce(choice, 'reset') AS choice", "invoice_id AS chosen_invoice"
     )
 
 
 def confirmations(decisions: DataFrame) -> DataFrame:
-    """The pairs that reviewers chose. A choice counts only if the pair was proposed."""
+    """The pairs that accountants chose. A choice counts only if the pair was proposed."""
     return decisions.where("choice = 'confirm'").selectExpr("entry_id", "chosen_invoice AS invoice_id")
 
 

@@ -13,12 +13,12 @@ from marginloom.sources.requests import REQUEST_ORDER
 
 # Where an override came from.
 FROM_ITEM_MASTER = "STORED"
-FROM_REVIEWER = "CERTIFICATO"
+FROM_REQUEST = "CERTIFICATO"
 FROM_SUGGESTION = "AUTO_SUGGERITO"
 
 
 def apply_override_requests(stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """The overrides after reviewers' requests.
+    """The overrides after accountants' requests.
 
     A cost sets the pure cost and keeps the override's quantity and charges. A removal deletes the override
     whole, so a cost that follows it starts afresh.
@@ -33,7 +33,7 @@ def apply_override_requests(stored: DataFrame, requests: DataFrame) -> DataFrame
         "item",
         "removed",
         "pure_cost",
-        *named(qty="IF(wiped, NULL, qty)", charge_cost="IF(wiped, NULL, charge_cost)", source=literal(FROM_REVIEWER)),
+        *named(qty="IF(wiped, NULL, qty)", charge_cost="IF(wiped, NULL, charge_cost)", source=literal(FROM_REQUEST)),
     )
     return upsert(stored, changes, ["item"], delete="removed")
 

@@ -1,4 +1,4 @@
-"""Ready-made queries that apply reviewers' requests and reruns to a temporary warehouse."""
+"""Ready-made queries that apply accountants' requests and reruns to a temporary warehouse."""
 
 from __future__ import annotations
 
@@ -44,17 +44,17 @@ def exception_lifecycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opening_overrides_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening overrides after reviewers' decisions and the bulk acceptance of the remaining suggestions."""
+    """The opening overrides after accountants' decisions and the bulk acceptance of the remaining suggestions."""
     return reviews.merge_opening_overrides(Books(spark, data_dir), Warehouse.temporary(spark))
 
 
 def commission_rules_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The commission rules after reviewers' edits."""
+    """The commission rules after accountants' edits."""
     return reviews.merge_commission_rules(Books(spark, data_dir), Warehouse.temporary(spark))
 
 
 def match_decisions_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of each proposed pair after reviewers' decisions and a rebuild of the proposals."""
+    """The state of each proposed pair after accountants' decisions and a rebuild of the proposals."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
     books.will_share("match_proposals")
     links.store_links(books, warehouse, tables.MATCH_PROPOSALS)

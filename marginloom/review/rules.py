@@ -31,8 +31,8 @@ def initial_commission_rules(rate_rules: DataFrame) -> DataFrame:
 
 
 def apply_rule_requests(stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """The commission rules after reviewers' edits. An edit replaces the whole rule; what it omits gets a default."""
-    edits = latest_requests(requests, "rule", ["rule_id"], ["remove", *_RULE_FIELDS])
+    """The commission rules after accountants' edits. An edit replaces the whole rule; what it omits gets a default."""
+    edits = latest_requests(requests, "rule", ["remove", *_RULE_FIELDS])
     return upsert(stored, edits.selectExpr("rule_id", "remove", *named(**_RULE_FIELDS)), ["rule_id"], delete="remove")
 
 

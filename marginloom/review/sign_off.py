@@ -21,8 +21,8 @@ ACCEPTING_STATES = ("CERTIFICATO", "ACCETTATO_CON_NOTA")
 
 
 def apply_month_requests(closed_months: DataFrame, requests: DataFrame) -> DataFrame:
-    """The closed months after reviewers' requests; reopening a month deletes its row."""
-    decisions = latest_requests(requests, "close_month", Month._fields, ["remove", "user_name"])
+    """The closed months after accountants' requests; reopening a month deletes its row."""
+    decisions = latest_requests(requests, "close_month", ["remove", "user_name"])
     return upsert(
         closed_months, decisions.withColumnRenamed("requested_at", "decided_at"), Month._fields, delete="remove"
     )
@@ -41,7 +41,7 @@ def month_states(closed_months: DataFrame, months: Sequence[Month]) -> DataFrame
 def certifications(requests: DataFrame) -> DataFrame:
     """The last verdict on each item's monthly cost, unless it reopened the case."""
     return (
-        latest_requests(requests.where("state IS NOT NULL"), "certify", ITEM_MONTH, ["state", "note", "user_name"])
+        latest_requests(requests.where("state IS NOT NULL"), "certify", ["state", "note", "user_name"])
         .where(f"NOT {one_of('state', REOPENING_STATES)}")
         .selectExpr(*ITEM_MONTH, "state", "coalesce(note, '') AS note", "user_name", "requested_at AS decided_at")
     )

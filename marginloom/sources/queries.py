@@ -50,7 +50,7 @@ def stock_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_requests_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviewers' requests as one typed table without repeats. Unreadable lines are logged."""
+    """Accountants' requests as one typed table without repeats. Unreadable lines are logged."""
     books = Books(spark, data_dir)
     loads.warn_of_problems(books.landed_files, "requests")
     return books.review_requests

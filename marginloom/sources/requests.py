@@ -1,4 +1,4 @@
-"""Reviewers' requests: one JSON object per line, sent late, twice or cut off."""
+"""Accountants' requests: one JSON object per line, sent late, twice or cut off."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.sql import literal, named
+from marginloom.functions.sql import literal, named, struct
 from marginloom.functions.text import matches
 from marginloom.operators.frames import greatest_per_key, least_per_key
+from marginloom.operators.joins import look_up
 from marginloom.sources.landed import ALL_LINES, compute_once, files_of_kind
 
 # The fields that depend on a request's action.
@@ -31,6 +32,14 @@ DETAIL_FIELDS = {
     "valid_from": "DATE",
 }
 DETAIL_SCHEMA = ", ".join(f"{field} {data_type}" for field, data_type in DETAIL_FIELDS.items())
+# For each action, the fields that name what a request is about.
+SUBJECTS = {
+    "certify": ("item", "year", "month"),
+    "close_month": ("year", "month"),
+    "override": ("item",),
+    "match": ("entry_id",),
+    "rule": ("rule_id",),
+}
 # The order in which requests take effect.
 REQUEST_ORDER = ("requested_at", "request_id")
 DEFAULT_USER = "dashboard"
@@ -79,10 +88,27 @@ def unreadable_lines(landed_files: DataFrame) -> DataFrame:
     )
 
 
-def latest_requests(requests: DataFrame, action: str, subject: Sequence[str], fields: Sequence[str]) -> DataFrame:
+def latest_requests(requests: DataFrame, action: str, fields: Sequence[str]) -> DataFrame:
     """For each subject that requests of one action name in full, the given fields of the last of them."""
-    conditions = [f"action = {literal(action)}", *(f"{column} IS NOT NULL" for column in subject)]
-    return greatest_per_key(requests.where(" AND ".join(conditions)), subject, [*REQUEST_ORDER, *fields])
+    conditions = [f"action = {literal(action)}", *(f"{column} IS NOT NULL" for column in SUBJECTS[action])]
+    return greatest_per_key(requests.where(" AND ".join(conditions)), SUBJECTS[action], [*REQUEST_ORDER, *fields])
+
+
+def all_copies(logged: DataFrame, some: DataFrame) -> DataFrame:
+    """Every logged copy of some requests."""
+    return logged.join(some.selectExpr("request_id").distinct(), "request_id", "left_semi")
+
+
+def same_subjects(logged: DataFrame, some: DataFrame) -> DataFrame:
+    """The requests in force, among all that are logged, that are about the same subjects as some others."""
+    keys = (f"WHEN {literal(action)} THEN to_json({struct('action', *fields)})" for action, fields in SUBJECTS.items())
+    subject = named(subject=f"CASE action {' '.join(keys)} END")
+    subjects = some.selectExpr(*subject).distinct()
+
+    def about_them(requests: DataFrame) -> DataFrame:
+        return look_up(requests.selectExpr("*", *subject), subjects, ["subject"], "left_semi").drop("subject")
+
+    return about_them(first_copies(all_copies(logged, about_them(logged))))
 
 
 def _lines(landed_files: DataFrame) -> DataFrame:

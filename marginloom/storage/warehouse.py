@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,12 +38,12 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
-class Warehouse:
-    """The tables under one root folder, as last published when the object was made or changed through it.
+class WriteConflict(RuntimeError):
+    """Another job changed the same table in the meantime. Nothing was published; run the job again."""
+
 
-    One job writes at a time. If another has published in the meantime, publishing raises ``FileExistsError``
-    and changes nothing.
-    """
+class Warehouse:
+    """The tables under one root folder, as they were when this object was made or refreshed, plus its own changes."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -50,28 +51,30 @@ class Warehouse:
         self._files = Files(spark, self.root)
         self._lock = threading.Lock()
         self._open_transactions = 0
-        versions = self._files.glob(f"{self.root}/_versions/*.json")
-        empty = {"version": 0, "tables": {}, "batches": {}}
-        self._published = self._files.read_text(versions[-1]) if versions else json.dumps(empty)
-        self._state = json.loads(self._published)
+        self.refresh()
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared scratch folder, which lasts until the application ends."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def refresh(self) -> None:
+        """See what other jobs have published."""
+        _, self._published = self._latest_version()
+        self._state = dict(self._published)
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, even if it is empty now."""
-        return table.name in self._state["tables"]
+        return table.name in self._state
 
     def partitions(self, table: Table) -> list[tuple[str, ...]]:
         """The values of the partitions that hold rows."""
-        folders = self._state["tables"].get(table.name, [])
+        folders = self._state.get(table.name, [])
         return sorted({tuple(part.split("=", 1)[1] for part in folder.split("/")[1:]) for folder in folders})
 
     def read(self, table: Table, scope: Scope = None) -> DataFrame:
         """The table's rows within the scope; none if it was never written."""
-        folders = self._state["tables"].get(table.name, [])
+        folders = self._state.get(table.name, [])
         return self._scan(table, [folder for folder in folders if _within(table, folder, scope)])
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope = None) -> DataFrame:
@@ -93,31 +96,32 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made in the block together when it ends, or none if it fails."""
-        before = json.dumps(self._state)
-        self._open_transactions += 1
+        with self._lock:
+            before = dict(self._state)
+            self._open_transactions += 1
         try:
             yield
         except BaseException:
-            self._state = json.loads(before)
+            self._state = before
             raise
         finally:
-            self._open_transactions -= 1
-        with self._lock:
-            self._publish()
+            with self._lock:
+                self._open_transactions -= 1
+                self._publish()
 
     def last_batch(self, stream: str) -> int:
         """The id of the last batch that a stream has recorded, -1 before its first."""
-        return self._state["batches"].get(stream, -1)
+        return self._state.get(f"last batch of {stream}", -1)
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note a batch as done. Inside a transaction, the note is published together with the batch's rows."""
         with self._lock:
-            self._state["batches"][stream] = batch_id
+            self._state[f"last batch of {stream}"] = batch_id
             self._publish()
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """The table's folders that are no longer in force, for a retention policy to archive or delete."""
-        in_force = set(self._state["tables"].get(table.name, []))
+        """The table's folders that are not in force. While no job runs, a retention policy may delete them."""
+        in_force = set(self._state.get(table.name, []))
         return [f"{self.root}/{table.name}/{folder}" for folder in self._folders(table, "*") if folder not in in_force]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
@@ -145,21 +149,29 @@ class Warehouse:
 
     def _switch(self, table: Table, written: list[str], replaced: Scope) -> None:
         with self._lock:
-            tables = self._state["tables"]
-            kept = [folder for folder in tables.get(table.name, []) if not _within(table, folder, replaced)]
-            tables[table.name] = kept + written
+            kept = [folder for folder in self._state.get(table.name, []) if not _within(table, folder, replaced)]
+            self._state[table.name] = kept + written
             self._publish()
 
     def _publish(self) -> None:
-        if self._open_transactions:
+        changes = {name: value for name, value in self._state.items() if value != self._published.get(name)}
+        if self._open_transactions or not changes:
             return
-        version = self._state["version"] + 1
-        content = json.dumps({**self._state, "version": version})
         try:
-            self._files.publish_text(f"{self.root}/_versions/{version:012d}.json", content)
-            self._published = content
+            version, latest = self._latest_version()
+            overtaken = [name for name in changes if latest.get(name) != self._published.get(name)]
+            if overtaken:
+                raise WriteConflict(f"changed by another job: {', '.join(overtaken)}")
+            self._files.publish_text(f"{self.root}/_versions/{version + 1:012d}.json", json.dumps(latest | changes))
+            self._published |= changes
         finally:
-            self._state = json.loads(self._published)
+            self._state = dict(self._published)
+
+    def _latest_version(self) -> tuple[int, dict]:
+        versions = self._files.glob(f"{self.root}/_versions/*.json")
+        if not versions:
+            return 0, {}
+        return int(PurePosixPath(versions[-1]).stem), json.loads(self._files.read_text(versions[-1]))
 
 
 def _within(table: Table, folder: str, scope: Scope) -> bool:

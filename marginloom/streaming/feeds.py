@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from marginloom.costing import movements
-from marginloom.costing.erp_history import ITEM_MONTH
 from marginloom.functions.periods import months_in
 from marginloom.operators.frames import stack
 from marginloom.operators.staging import stage
-from marginloom.plans import loads
-from marginloom.review import sign_off
-from marginloom.sources import erp, requests
+from marginloom.plans import loads, reviews
+from marginloom.sources import erp
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
@@ -39,6 +37,7 @@ class Feed:
         """Follow the source: through what is there now, or for good at an interval such as ``"5 minutes"``."""
 
         def apply_once(batch: DataFrame, batch_id: int) -> None:
+            warehouse.refresh()
             if batch_id > warehouse.last_batch(self.name):
                 with warehouse.transaction():
                     self.apply(warehouse, batch)
@@ -69,34 +68,7 @@ def add_stock_entries(warehouse: Warehouse, entries: DataFrame) -> None:
     warehouse.replace(tables.MOVEMENTS, totals, months)
 
 
-def update_certifications(warehouse: Warehouse, files: DataFrame) -> None:
-    """Log the files' requests, and decide again each case that they can have changed.
-
-    The log remembers reopenings, so an old request that arrives late cannot undo one. A new copy of a known
-    request can displace the old copy, so the cases of all copies count as touched.
-    """
-    is_first_batch = not warehouse.has(tables.REQUEST_LOG)
-    arrived = loads.log_requests(warehouse, files).rows
-    if is_first_batch:
-        warehouse.replace(tables.CERTIFICATIONS, sign_off.certifications(requests.first_copies(arrived)))
-        return
-    logged = warehouse.read(tables.REQUEST_LOG)
-
-    def all_copies(some: DataFrame) -> DataFrame:
-        return logged.join(some.selectExpr("request_id").distinct(), "request_id", "left_semi")
-
-    touched = stage(
-        all_copies(arrived).where("action = 'certify'").selectExpr(*ITEM_MONTH).dropna().distinct(), "touched-cases"
-    )
-    case_key = list(ITEM_MONTH)
-    relevant = requests.first_copies(all_copies(logged.join(touched, case_key, "left_semi")))
-    decided = sign_off.certifications(relevant.join(touched, case_key, "left_semi"))
-    months = months_in(touched)
-    untouched = warehouse.read(tables.CERTIFICATIONS, months).join(touched, case_key, "left_anti")
-    warehouse.replace(tables.CERTIFICATIONS, stack(untouched, decided), months)
-
-
 STOCK_MOVEMENTS = Feed("stock_movements", "stock_entries", add_stock_entries)
 CARRIER_BILLS = Feed("carrier_bills", "landed_files", loads.load_carrier_bills)
-CERTIFICATIONS = Feed("certifications", "landed_files", update_certifications)
+CERTIFICATIONS = Feed("certifications", "landed_files", reviews.record_requests)
 FEEDS = {feed.name: feed for feed in (STOCK_MOVEMENTS, CARRIER_BILLS, CERTIFICATIONS)}

@@ -11,7 +11,7 @@ from marginloom.transport.checks import bill_totals
 
 
 def cost_certification_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviewers' certification of each item's monthly cost, kept up to date as their requests arrive."""
+    """Accountants' certification of each item's monthly cost, kept up to date as their requests arrive."""
     return _fed(spark, data_dir, feeds.CERTIFICATIONS).read(tables.CERTIFICATIONS)
 
 

@@ -1,4 +1,4 @@
-"""Linking documents, and reviewers' decisions, on cases worked out by hand."""
+"""Linking documents, and accountants' decisions, on cases worked out by hand."""
 
 from __future__ import annotations
 

@@ -162,6 +162,23 @@ def test_advertising_component_spends_each_budget_exactly_and_fairly(result, exp
     assert_no_rows(expected.query(violations, "sales_in_context", shares=result("advertising_component")))
 
 
+def test_unit_packaging_component_spends_what_was_shipped_by_units(result, expected):
+    violations = """
+        WITH used AS (
+            SELECT year, month, round(sum((sold_qty * unit_cost)::DECIMAL(28, 8)), 2) AS spend
+            FROM wap_rollforward JOIN packaging_items USING (item) GROUP BY ALL
+        ), due AS (
+            SELECT *, sum(qty) OVER (PARTITION BY year, month) AS units
+            FROM load_sales_lines JOIN used USING (year, month) WHERE item_kind = 'MERCE' AND qty > 0 AND spend > 0
+        )
+        SELECT sale_doc_id, line_no FROM due FULL JOIN shares USING (sale_doc_id, line_no, year, month)
+        QUALIFY (abs(amount * units - spend * qty) < 0.01 * units
+                 AND sum(amount) OVER (PARTITION BY year, month) = spend) IS NOT TRUE"""
+    shares = result("unit_packaging_component")
+    assert shares.num_rows > 0
+    assert_no_rows(expected.query(violations, "wap_rollforward", "packaging_items", "load_sales_lines", shares=shares))
+
+
 def test_component_detail_has_the_amounts_and_tells_their_origin(result, expected):
     detail = result("component_detail")
     assert_same_rows(detail.drop_columns(["cost_group", "origin"]), expected.table("active_component_amounts"))

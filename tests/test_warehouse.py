@@ -9,7 +9,7 @@ import pytest
 from marginloom import Month, Warehouse
 from marginloom.functions.sql import constant_table
 from marginloom.operators.staging import stage
-from marginloom.storage.warehouse import Table
+from marginloom.storage.warehouse import Table, WriteConflict
 from tests.erp_rows import values
 
 FIGURES = Table("figures", "label STRING, year INT, month INT", ("year", "month"))
@@ -65,11 +65,16 @@ def test_a_transaction_is_published_whole_or_not_at_all(warehouse, figures):
     assert published(warehouse) == published(warehouse, NOTES) == ["new"]
 
 
-def test_a_writer_that_was_overtaken_publishes_nothing(spark, warehouse, figures):
+def test_two_jobs_conflict_only_if_they_change_the_same_table(spark, warehouse, figures):
     Warehouse(spark, warehouse.root).replace(FIGURES, figures(("first", 2026, 1)))
-    with pytest.raises(FileExistsError):
-        warehouse.replace(FIGURES, figures(("second", 2026, 1)))
-    assert published(warehouse) == ["first"]
+    warehouse.replace(NOTES, figures(("unrelated", 2026, 1)))
+    with pytest.raises(WriteConflict, match="figures"):
+        warehouse.append(FIGURES, figures(("second", 2026, 1)))
+    assert published(warehouse) + published(warehouse, NOTES) == ["first", "unrelated"]
+
+    warehouse.refresh()
+    warehouse.append(FIGURES, figures(("second", 2026, 1)))
+    assert published(warehouse) == ["first", "second"]
 
 
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
