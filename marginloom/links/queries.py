@@ -23,7 +23,7 @@ def shared_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipment_order_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse shipment with its sales order, stray references rejected."""
-    return Books(spark, data_dir).shipment_orders
+    return Books(spark, data_dir).shipment_orders.drop("doc_no")
 
 
 def shipment_invoice_link(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,9 +54,7 @@ def order_bridge(
     sale_orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """Each order with the earliest invoice on its most trusted route, and the kind of business its number shows."""
-    orders = sale_orders.where(f"order_date >= DATE '{FIRST_ORDER_YEAR}-01-01'").selectExpr(
-        "order_id", "trim(order_no) AS order_no", "customer"
-    )
+    orders = sale_orders.where(f"order_date >= DATE '{FIRST_ORDER_YEAR}-01-01'")
     modes = {
         "SENZA_DOC": "invoice_id IS NULL",
         ROUTE_MODES[THROUGH_DELIVERY_NOTE]: matches("order_no", "^[0-9]{2}/[0-9]"),
@@ -96,9 +94,9 @@ def shared_order_numbers(bridge: DataFrame) -> DataFrame:
 
 def shipment_orders(stock_entries: DataFrame, sale_orders: DataFrame, cross_references: DataFrame) -> DataFrame:
     """Each shipment to a customer with its order: by cross reference (route 1), else as named on a line (route 2)."""
-    shipment_key = ["entry_id", "customer", "shipped_on"]
+    shipment_key = ["entry_id", "customer", "shipped_on", "doc_no"]
     shipments = stock_entries.where(f"{IS_SHIPMENT} AND party <> {literal(codes.FULFILMENT_WAREHOUSE)}").selectExpr(
-        "entry_id", "party AS customer", "posting_date AS shipped_on", "entry_lines.order_id AS named_orders"
+        "entry_id", "party AS customer", "posting_date AS shipped_on", "doc_no", "entry_lines.order_id AS named_orders"
     )
     references = cross_references.selectExpr("derived_id AS entry_id", "origin_id AS order_id")
     leads = stack(
@@ -110,10 +108,9 @@ def shipment_orders(stock_entries: DataFrame, sale_orders: DataFrame, cross_refe
     orders = sale_orders.selectExpr(
         "order_id", "customer", "order_date", "trim(order_no) AS order_no", "reason AS order_reason"
     )
+    candidates = leads.join(orders, ["order_id", "customer"], "left")
     return least_per_key(
-        leads.join(orders, ["order_id", "customer"], "left").selectExpr(
-            "*", "abs(datediff(shipped_on, order_date)) AS days_apart"
-        ),
+        candidates.selectExpr("*", "abs(datediff(shipped_on, order_date)) AS days_apart"),
         shipment_key,
         by=["route", "days_apart", "order_id", "order_no", "order_reason"],
         where=f"days_apart <= {MAX_DAYS_APART}",
@@ -122,53 +119,50 @@ def shipment_orders(stock_entries: DataFrame, sale_orders: DataFrame, cross_refe
 
 def shipment_invoices(
     shipments: DataFrame,
-    stock_entries: DataFrame,
+    sale_orders: DataFrame,
     sale_docs: DataFrame,
     cross_references: DataFrame,
     customers: DataFrame,
 ) -> DataFrame:
     """Each row of ``shipment_orders`` with the nearest invoice on its most trusted route, and its ``mode``.
 
-    Goods that the marketplace ships have no order; their stock entry bears the invoice's own number.
+    A shipment has two clues: its order, and its own number, which is the invoice's when the marketplace ships. The
+    invoices behind each clue are first cut to the best one per day, which bounds what any shipment is compared with.
     """
-    carried = ["entry_id", "customer", "shipped_on", "order_id", "order_no", "order_reason"]
-    numbered = (
+
+    def number_clue(date: str) -> str:
+        return struct(order_id="bigint(NULL)", doc_no="doc_no", customer="customer", year=f"year({date})")
+
+    order_clue = struct(order_id="order_id", doc_no="string(NULL)", customer="string(NULL)", year="int(NULL)")
+    found = stack(
         invoices(sale_docs)
-        .groupBy("doc_no", "customer", "invoice_date")
-        .agg(*measures(invoice_id="min(invoice_id)"))
-        .selectExpr("doc_no", "customer", "year(invoice_date) AS year", "(invoice_date, invoice_id) AS namesake")
+        .where("doc_no IS NOT NULL")
+        .selectExpr("*", *named(clue=number_clue("invoice_date"), route=str(SAME_NUMBER))),
+        _invoice_candidates(sale_orders, sale_docs, cross_references, customers)
+        .where("invoice_id IS NOT NULL")
+        .selectExpr("*", *named(clue=order_clue)),
     )
-    with_namesakes = (
-        shipments.selectExpr(*carried, "year(shipped_on) AS year")
-        .join(stock_entries.where(IS_SHIPMENT).selectExpr("entry_id", "doc_no"), "entry_id")
-        .join(numbered, ["doc_no", "customer", "year"], "left")
+    clues = f"slice(array({number_clue('shipped_on')}, {order_clue}), 1, IF(order_id IS NULL, 1, 2))"
+    carried = ["entry_id", "customer", "shipped_on", "order_id", "order_no"]
+    candidates = (
+        shipments.selectExpr(*carried, "order_reason", f"explode({clues}) AS clue")
+        .join(least_per_key(found, ["clue", "invoice_date"], by=["route", "invoice_id"]), "clue", "left")
+        .selectExpr("*", "abs(datediff(shipped_on, invoice_date)) AS days_apart")
     )
-
-    def if_near(route: str, date: str, invoice_id: str) -> str:
-        days_apart = f"abs(datediff(shipped_on, {date}))"
-        ranked = struct(route=route, days_apart=days_apart, invoice_date=date, invoice_id=invoice_id)
-        return f"IF({days_apart} <= {MAX_DAYS_APART}, {ranked}, NULL)"
-
-    by_number = if_near(str(SAME_NUMBER), "namesake.invoice_date", "namesake.invoice_id")
-    by_order = if_near("route", "invoice_date", "invoice_id")
     unbilled = {FREE_REPLACEMENT: f"order_reason = {literal(REPLACEMENT_REASON)}", ORDER_ONLY: "order_id IS NOT NULL"}
-    return (
-        _invoice_candidates(with_namesakes, sale_docs, cross_references, customers)
-        .groupBy(*carried)
-        .agg(*measures(best=f"min(coalesce({by_number}, {by_order}))"))
-        .selectExpr(
-            "* EXCEPT (order_reason, best)",
-            "best.invoice_id",
-            "best.invoice_date",
-            f"coalesce({decode('best.route', ROUTE_MODES)}, {first_label(unbilled, NO_ORDER)}) AS mode",
-        )
-    )
+    mode = f"coalesce({decode('route', ROUTE_MODES)}, {first_label(unbilled, NO_ORDER)})"
+    return least_per_key(
+        candidates,
+        [*carried, "order_reason"],
+        by=["route", "days_apart", "invoice_date", "invoice_id"],
+        where=f"days_apart <= {MAX_DAYS_APART}",
+    ).selectExpr(*carried, "invoice_id", "invoice_date", *named(mode=mode))
 
 
 def _invoice_candidates(
-    orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame
+    sale_orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """Repeat each row for every lead from its order, with the ``route`` and the invoice found there, if any.
+    """Each order once for every lead from it, with the ``route`` and the invoice found there, if any.
 
     The customer is part of the join key, and the invoices behind one reference are first cut to one per
     customer and day. So a document that many orders and invoices hang on never pairs them all.
@@ -196,7 +190,8 @@ def _invoice_candidates(
     each_lead = array(struct(route=str(route), lead_id=lead_id) for route, lead_id in leads.items())
     payers = "IF(invoicing_customer IS NULL, array(customer), array(customer, invoicing_customer))"
     return (
-        orders.join(billed_to_another, "customer", "left")
+        sale_orders.selectExpr("order_id", "trim(order_no) AS order_no", "customer")
+        .join(billed_to_another, "customer", "left")
         .join(delivery_notes, "order_id", "left")
         .selectExpr("*", f"inline({each_lead})")
         .where(f"lead_id IS NOT NULL OR route = {ONE_REFERENCE}")

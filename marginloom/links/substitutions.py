@@ -34,19 +34,19 @@ def substituted_items(
     def products(lines: DataFrame) -> DataFrame:
         return without_packaging(lines.where(f"item <> {literal(codes.FREIGHT_ITEM)}"), item_master)
 
-    shipped = products(item_lines(stock_entries.where(IS_SHIPMENT))).selectExpr(
-        "entry_id", "item", "abs(qty) AS shipped_qty"
-    )
-    invoiced = products(expand_kits(invoice_lines(sale_doc_details), item_master)).selectExpr(
-        "invoice_id", "item", "abs(qty) * units AS invoiced_qty"
-    )
-    on_invoice = invoiced.groupBy("invoice_id", "item").agg(*measures(qty="sum(invoiced_qty)")).where("qty <> 0")
-    sent = shipment_links.where("invoice_id IS NOT NULL").join(shipped.where("shipped_qty > 0"), "entry_id")
-    suspects = stage(
-        look_up(sent, on_invoice, ["invoice_id", "item"], "left_anti").selectExpr(*_SHIPMENT).distinct(), "suspects"
-    )
+    def invoiced(lines: DataFrame) -> DataFrame:
+        by_product = products(expand_kits(lines, item_master)).groupBy("invoice_id", "item")
+        return by_product.agg(*measures(invoiced_qty="sum(abs(qty) * units)")).where("invoiced_qty <> 0")
+
+    lines = invoice_lines(sale_doc_details)
+    shipped = products(item_lines(stock_entries.where(IS_SHIPMENT)).where("qty <> 0"))
+    shipped = shipped.selectExpr("entry_id", "item", "abs(qty) AS shipped_qty")
+    sent = shipment_links.where("invoice_id IS NOT NULL").join(shipped, "entry_id")
+    uninvoiced = look_up(sent, invoiced(lines), ["invoice_id", "item"], "left_anti")
+    suspects = stage(uninvoiced.selectExpr(*_SHIPMENT).distinct(), "suspect-shipments")
+    their_invoices = invoiced(lines.join(suspects, "invoice_id", "left_semi"))
     return (
-        stack(suspects.join(shipped, "entry_id"), suspects.join(invoiced, "invoice_id"))
+        stack(suspects.join(shipped, "entry_id"), suspects.join(their_invoices, "invoice_id"))
         .groupBy(*_SHIPMENT, "item")
         .agg(*measures(shipped_qty=total("shipped_qty"), invoiced_qty=total("invoiced_qty")))
     )

@@ -270,7 +270,7 @@ class Books(Datasets):
 
     @dataset
     def shipment_links(self) -> DataFrame:
-        inputs = self.stock_entries, self.sale_docs, self.cross_references, self.customers
+        inputs = self.sale_orders, self.sale_docs, self.cross_references, self.customers
         return sales_links.shipment_invoices(self.shipment_orders, *inputs)
 
     @dataset

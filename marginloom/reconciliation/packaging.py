@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from marginloom import codes
 from marginloom.costing.movements import EURO_VALUE, item_lines
 from marginloom.functions.amounts import exact_value, money, money_totals, total
-from marginloom.functions.sql import first_label, literal, measures, named
+from marginloom.functions.sql import first_label, literal, measures, named, struct
 from marginloom.links.purchases import IS_GOODS_RECEIPT
 from marginloom.operators.frames import stack
 from marginloom.operators.joins import look_up
+from marginloom.operators.staging import stage
+from marginloom.operators.unions import sum_over_sets
 from marginloom.reconciliation.ledger import NET
 from marginloom.reconciliation.purchases import BOTH_SIDES, DIFFERENCE, NEGLIGIBLE
 from marginloom.sources.masters import IS_PACKAGING
@@ -84,22 +86,24 @@ def match_packaging_documents(postings: DataFrame, receipts: DataFrame, cross_re
         *named(doc_kind=f"IF({_FROM_INVOICE}, 'INVOICE', 'DIRECT')", doc_id=f"IF({_FROM_INVOICE}, ref_id, journal_id)"),
     )
 
-    def origins(derived_type: int, id_column: str) -> DataFrame:
-        references = cross_references.where(f"derived_type = {derived_type}")
-        return references.selectExpr("origin_id", f"derived_id AS {id_column}")
-
-    invoices = booked.where("doc_kind = 'INVOICE'").drop("ledger").distinct()
-    ties = (
-        invoices.join(origins(codes.REF_PURCHASE_INVOICE, "doc_id"), "doc_id")
-        .distinct()
-        .join(
-            receipts.join(origins(codes.REF_STOCK_ENTRY, "entry_id"), "entry_id").distinct(),
-            ["origin_id", "year", "supplier"],
-        )
-        .drop("origin_id")
-        .distinct()
+    def with_origin(documents: DataFrame, derived_type: int, id_column: str) -> DataFrame:
+        references = cross_references.where(f"derived_type = {derived_type}").withColumnRenamed("derived_id", id_column)
+        return documents.join(references, id_column).selectExpr("*", "(origin_id, year, supplier) AS set_id")
+
+    document = ["year", "supplier", "doc_kind", "doc_id"]
+    invoice_origins = with_origin(
+        booked.where("doc_kind = 'INVOICE'").drop("ledger").distinct(), codes.REF_PURCHASE_INVOICE, "doc_id"
+    )
+    receipt_origins = with_origin(receipts, codes.REF_STOCK_ENTRY, "entry_id")
+    holdings = stage(
+        invoice_origins.selectExpr(*named(owner=struct(*document)), "set_id").distinct(), "invoice-origins"
+    )
+    members = stage(
+        receipt_origins.selectExpr("set_id", "entry_id AS member", "received AS value").distinct(), "receipt-origins"
     )
-    untied = receipts.where(f"abs(received) > {NEGLIGIBLE}").join(ties, "entry_id", "left_anti")
+    ties = sum_over_sets(holdings, members).selectExpr("owner.*", "value AS received")
+    tied = members.join(holdings, "set_id", "left_semi").selectExpr("member AS entry_id")
+    untied = receipts.where(f"abs(received) > {NEGLIGIBLE}").join(tied, "entry_id", "left_anti")
     causes = {
         "DIRECT": "doc_kind = 'DIRECT'",
         "NOT_INVOICED": "doc_kind = 'RECEIPT'",
@@ -108,7 +112,7 @@ def match_packaging_documents(postings: DataFrame, receipts: DataFrame, cross_re
     }
     return (
         stack(booked, ties, untied.selectExpr("*", "'RECEIPT' AS doc_kind", "entry_id AS doc_id"))
-        .groupBy("year", "supplier", "doc_kind", "doc_id")
+        .groupBy(*document)
         .agg(*measures(**BOTH_SIDES))
         .selectExpr("*", *named(difference=DIFFERENCE, cause=first_label(causes, "UNCODED_LINES")))
     )

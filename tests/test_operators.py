@@ -19,6 +19,7 @@ from marginloom.operators.allocation import allocate_exactly
 from marginloom.operators.hierarchy import explode_to_leaves
 from marginloom.operators.joins import LINE_RANGE, join_to_lines, join_within_days
 from marginloom.operators.timeline import carry_forward, totals_at_closes
+from marginloom.operators.unions import sum_over_sets
 from tests.erp_rows import values
 
 
@@ -222,6 +223,19 @@ def test_a_document_that_spans_slices_meets_each_line_once(spark):
     ]
 
 
+def test_sum_over_sets_counts_a_shared_member_once(spark, chance):
+    holdings = {(chance.randrange(20), chance.choice([0, 0, *range(9)])) for _ in range(50)}
+    members = {(chance.choice([0, 0, *range(7)]), chance.randrange(25)) for _ in range(60)}
+    reached = defaultdict(set)
+    for owner, set_id in holdings:
+        reached[owner] |= {member for member_set, member in members if member_set == set_id}
+    sums = sum_over_sets(
+        constant_table(spark, ["owner", "set_id"], holdings),
+        constant_table(spark, ["set_id", "member"], members).selectExpr("*", "member % 4 AS value"),
+    )
+    assert dict(sums.collect()) == {owner: sum(m % 4 for m in found) for owner, found in reached.items() if found}
+
+
 def test_upsert_updates_inserts_and_deletes(spark):
     stored = constant_table(spark, ["id", "value"], [(1, "kept"), (2, "old"), (3, "doomed")])
     changes = constant_table(
