@@ -72,10 +72,10 @@ def propose_matches(
         .agg(*measures(common_items="int(count(*))")),
         "pairs-with-common-items",
     )
-    matched = sharing.groupBy("entry_id").agg(*measures(partners="count(*)"))
+    matched = stage(sharing.groupBy("entry_id").agg(*measures(partners="count(*)")), "matched-shipments")
     unmatched = shipments.join(matched, "entry_id", "left_anti")
     by_date_only = join_within_days(unmatched, orphans, ["customer"], left_key=["entry_id"], **near)
-    return stack(look_up(sharing, matched, ["entry_id"]), by_date_only).selectExpr(
+    return stack(sharing.join(matched, "entry_id"), by_date_only).selectExpr(
         *pair_columns, *named(common_items=or_zero("common_items"), candidates="int(partners)")
     )
 

@@ -9,6 +9,7 @@ from marginloom.costing.movements import EURO_VALUE, IS_PURCHASE, stock_lines
 from marginloom.functions.amounts import exact_value
 from marginloom.functions.sql import first_label, literal, measures, named
 from marginloom.operators.frames import least_per_key
+from marginloom.operators.joins import join_neighbours
 from marginloom.reconciliation.ledger import PURCHASES
 from marginloom.sources.masters import without_packaging
 
@@ -67,8 +68,10 @@ def receipt_invoices(
         .groupBy("note_id", "year", "accrued_on")
         .agg(*measures(invoice_id="min(invoice_id)"))
     )
+    earliest_allowed = f"date_sub(received_on, {MAX_ACCRUAL_DAYS})"
+    with_notes = receipts.join(notes_of_entries, "entry_id", "left")
     return least_per_key(
-        receipts.join(notes_of_entries, "entry_id", "left").join(accruals_of_notes, ["note_id", "year"], "left"),
+        join_neighbours(with_notes, accruals_of_notes, ["note_id", "year"], dates=(earliest_allowed, "accrued_on")),
         ["entry_id", "received_on", "value"],
         by=["accrued_on", "invoice_id"],
         where=f"abs(datediff(accrued_on, received_on)) <= {MAX_ACCRUAL_DAYS}",

@@ -13,6 +13,7 @@ from marginloom.costing.movements import IS_SHIPMENT
 from marginloom.functions.sql import array, decode, first_label, literal, measures, named, one_of, struct
 from marginloom.functions.text import matches
 from marginloom.operators.frames import least_per_key, stack
+from marginloom.operators.joins import join_neighbours
 
 # Orders before this year are not linked.
 FIRST_ORDER_YEAR = 2024
@@ -61,7 +62,7 @@ def order_bridge(
         ROUTE_MODES[ID_AS_ORDER_NUMBER]: matches("order_no", r"^[0-9]*\z"),
     }
     return least_per_key(
-        _invoice_candidates(orders, sale_docs, cross_references, customers),
+        _invoice_candidates(orders, sale_docs, cross_references, customers, earliest_only=True),
         ["order_id", "order_no"],
         by=["route", "invoice_date", "invoice_id"],
         where="invoice_id IS NOT NULL",
@@ -126,8 +127,8 @@ def shipment_invoices(
 ) -> DataFrame:
     """Each row of ``shipment_orders`` with the nearest invoice on its most trusted route, and its ``mode``.
 
-    A shipment has two clues: its order, and its own number, which is the invoice's when the marketplace ships. The
-    invoices behind each clue are first cut to the best one per day, which bounds what any shipment is compared with.
+    A shipment has two clues: its order, and its own number, which is the invoice's when the marketplace ships.
+    Of the invoices behind a clue it meets only those next to it in time, so a blanket order costs no more than others.
     """
 
     def number_clue(date: str) -> str:
@@ -144,11 +145,13 @@ def shipment_invoices(
     )
     clues = f"slice(array({number_clue('shipped_on')}, {order_clue}), 1, IF(order_id IS NULL, 1, 2))"
     carried = ["entry_id", "customer", "shipped_on", "order_id", "order_no"]
-    candidates = (
-        shipments.selectExpr(*carried, "order_reason", f"explode({clues}) AS clue")
-        .join(least_per_key(found, ["clue", "invoice_date"], by=["route", "invoice_id"]), "clue", "left")
-        .selectExpr("*", "abs(datediff(shipped_on, invoice_date)) AS days_apart")
-    )
+    candidates = join_neighbours(
+        shipments.selectExpr(*carried, "order_reason", f"explode({clues}) AS clue"),
+        found.groupBy("clue", "route", "invoice_date").agg(*measures(invoice_id="min(invoice_id)")),
+        on=["clue"],
+        dates=("shipped_on", "invoice_date"),
+        per=["route"],
+    ).selectExpr("*", "abs(datediff(shipped_on, invoice_date)) AS days_apart")
     unbilled = {FREE_REPLACEMENT: f"order_reason = {literal(REPLACEMENT_REASON)}", ORDER_ONLY: "order_id IS NOT NULL"}
     mode = f"coalesce({decode('route', ROUTE_MODES)}, {first_label(unbilled, NO_ORDER)})"
     return least_per_key(
@@ -160,22 +163,26 @@ def shipment_invoices(
 
 
 def _invoice_candidates(
-    sale_orders: DataFrame, sale_docs: DataFrame, cross_references: DataFrame, customers: DataFrame
+    sale_orders: DataFrame,
+    sale_docs: DataFrame,
+    cross_references: DataFrame,
+    customers: DataFrame,
+    earliest_only: bool = False,
 ) -> DataFrame:
     """Each order once for every lead from it, with the ``route`` and the invoice found there, if any.
 
-    The customer is part of the join key, and the invoices behind one reference are first cut to one per
-    customer and day. So a document that many orders and invoices hang on never pairs them all.
+    The customer is part of the join key, and the invoices behind one reference are first cut to one per customer
+    and day, or to the earliest. So a document that many orders and invoices hang on never pairs them all.
     """
     billing_references = cross_references.where(
         one_of("derived_type", (codes.REF_INVOICE, codes.REF_RECEIPT, codes.REF_CREDIT_NOTE))
     ).selectExpr("origin_id AS lead_id", "derived_id AS invoice_id")
     by_id = invoices(sale_docs).selectExpr("invoice_id", "invoice_date", "customer AS payer")
-    by_reference = (
-        billing_references.join(by_id, "invoice_id")
-        .groupBy("lead_id", "payer", "invoice_date")
-        .agg(*measures(invoice_id="min(invoice_id)"))
-    )
+    referenced = billing_references.join(by_id, "invoice_id")
+    if earliest_only:
+        by_reference = least_per_key(referenced, ["lead_id", "payer"], by=["invoice_date", "invoice_id"])
+    else:
+        by_reference = least_per_key(referenced, ["lead_id", "payer", "invoice_date"], by=["invoice_id"])
     targets = stack(
         by_id.selectExpr("*", "invoice_id AS lead_id", "false AS is_reference"),
         by_reference.selectExpr("*", "true AS is_reference"),

@@ -15,7 +15,7 @@ LINE_RANGE = {"first_line": "min(line_no)", "last_line": "max(line_no)"}
 _SLICE_BITS = 16
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
     """Join rows to a table that was just aggregated by the join keys, keeping hot keys splittable.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out of a shuffle,
@@ -23,8 +23,8 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     """
     copies = {f"_key_{key}": f"greatest({key}, {key})" for key in on}
     values = [f"`{column}`" for column in table.columns if column not in on]
-    same_keys = " AND ".join(f"{key} = _key_{key}" for key in on)
-    return rows.join(table.selectExpr(*named(**copies), *values), F.expr(same_keys), how).drop(*copies)
+    condition = " AND ".join([*(f"{key} = _key_{key}" for key in on), where])
+    return rows.join(table.selectExpr(*named(**copies), *values), F.expr(condition), how).drop(*copies)
 
 
 def join_to_lines(lines: DataFrame, documents: DataFrame, how: str = "inner") -> DataFrame:
@@ -62,3 +62,26 @@ def join_within_days(
         .selectExpr("* EXCEPT (count)", f"sum(count) OVER (PARTITION BY {', '.join(left_key)}) AS partners")
         .join(right, [*on, right_date])
     )
+
+
+def join_neighbours(
+    rows: DataFrame, events: DataFrame, on: Sequence[str], dates: tuple[str, str], per: Sequence[str] = ()
+) -> DataFrame:
+    """Left-join each row to the events of its key that are next to its date: on that day, or just before and after.
+
+    This is an as-of join in both directions. However long a key's series of events, a row comes out twice at most.
+
+    Args:
+        rows: The rows, all of which are kept.
+        events: At most one row per key, series and day.
+        on: The key columns.
+        dates: An expression for a row's date, and the events' date column.
+        per: Columns of the events that divide a key's events into separate series.
+    """
+    row_date, event_date = dates
+    series = f"OVER (PARTITION BY {', '.join([*on, *per])} ORDER BY {event_date})"
+    spaced = events.selectExpr(
+        "*", *named(_previous=f"lag({event_date}) {series}", _next=f"lead({event_date}) {series}")
+    )
+    is_neighbour = f"({row_date} <= _previous OR {row_date} >= _next) IS NOT TRUE"
+    return look_up(rows, spaced, on, where=is_neighbour).drop("_previous", "_next")

@@ -17,7 +17,7 @@ from marginloom.functions.sql import constant_table, measures
 from marginloom.operators import merge, ranking, rules
 from marginloom.operators.allocation import allocate_exactly
 from marginloom.operators.hierarchy import explode_to_leaves
-from marginloom.operators.joins import LINE_RANGE, join_to_lines, join_within_days
+from marginloom.operators.joins import LINE_RANGE, join_neighbours, join_to_lines, join_within_days
 from marginloom.operators.timeline import carry_forward, totals_at_closes
 from marginloom.operators.unions import sum_over_sets
 from tests.erp_rows import values
@@ -214,6 +214,16 @@ def test_join_within_days_equals_filtering_all_pairs(spark, chance):
     assert values(joined, "i", "j", "days_apart", "partners") == [(*pair, partners[pair[0]]) for pair in pairs]
 
 
+def test_join_neighbours_finds_the_events_around_each_row(spark):
+    def days(name: str, *rows: tuple):
+        return constant_table(spark, ["key", name], rows).selectExpr("*", f"make_date(2026, 1, {name}) AS {name}_date")
+
+    events = days("event", ("a", 5), ("a", 10), ("a", 15), ("a", 20))
+    rows = days("row", ("a", 1), ("a", 10), ("a", 12), ("a", 31), ("b", 11), (None, 9))
+    joined = join_neighbours(rows, events, ["key"], ("row_date", "event_date"))
+    assert values(joined, "row", "event") == [(1, 5), (9, None), (10, 10), (11, None), (12, 10), (12, 15), (31, 20)]
+
+
 def test_a_document_that_spans_slices_meets_each_line_once(spark):
     rows = [(1, -1), (1, 1), (1, 65536), (1, 1_000_000), (2, 1)]
     lines = constant_table(spark, ["sale_doc_id", "line_no"], rows)
