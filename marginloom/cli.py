@@ -19,7 +19,7 @@ from marginloom.functions.periods import Month
 from marginloom.margins.cases import case_margins
 from marginloom.plans import costs, links, loads, margins, reports, reruns, reviews
 from marginloom.plans.books import Books
-from marginloom.plans.stored import with_stored
+from marginloom.plans.stored import with_prepared_costs, with_stored
 from marginloom.quality import trends
 from marginloom.reporting.documents import matching_items
 from marginloom.reporting.statement import DIMENSIONS
@@ -62,7 +62,12 @@ class Context:
         """The books for reports: from the stored results if there is a warehouse, else from the sources."""
         if not self.args.warehouse:
             return self.books
-        return with_stored(self.books, self.warehouse, tables.CERTIFIED_COSTS, tables.LINE_MARGINS)
+        return with_stored(self.books, self.warehouse, tables.LINE_MARGINS)
+
+    @property
+    def costed_books(self) -> Books:
+        """The same, for reports that also need certified costs."""
+        return with_prepared_costs(self.stored_books, self.warehouse) if self.args.warehouse else self.books
 
     @property
     def months(self) -> list[Month] | None:
@@ -256,8 +261,8 @@ def customers(run: Context) -> DataFrame:
 def bridge(run: Context) -> DataFrame:
     """Show the bridge from the cost of goods sold to the accounts, year to date."""
     if run.args.term:
-        return reports.cogs_bridge_detail(run.stored_books, *run.args.month, run.args.term)
-    return reports.cogs_bridge(run.stored_books, *run.args.month)
+        return reports.cogs_bridge_detail(run.costed_books, *run.args.month, run.args.term)
+    return reports.cogs_bridge(run.costed_books, *run.args.month)
 
 
 @command(option("what", choices=("purchases", "packaging")), MONTH, option("--supplier", help="show its documents"))
@@ -286,7 +291,7 @@ def own_trend(run: Context) -> DataFrame:
 @command(option("text"))
 def find_documents(run: Context) -> DataFrame:
     """Find sales documents by number, customer name or id."""
-    return reports.search_documents(run.stored_books, run.args.text).orderBy("year", "month", "position")
+    return reports.search_documents(run.costed_books, run.args.text).orderBy("year", "month", "position")
 
 
 @command(option("text"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom import codes
 from marginloom.costing.erp_history import ITEM_MONTH
@@ -147,12 +148,10 @@ def price_variable_rates(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
     return rated.selectExpr(*columns)
 
 
-def with_flat_rates(lines: DataFrame, rate_rules: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
-    """Add a ``<kind>_rate`` column per kind: the rate of the first rule whose channel is ``key``, or null."""
+def with_flat_rates(
+    lines: DataFrame, rate_rules: DataFrame, key: str, kinds: Sequence[str], by: str = "channel"
+) -> DataFrame:
+    """Add a ``<kind>_rate`` column per kind: the rate of the first rule whose ``by`` column equals ``key``, or null."""
     rates = {f"{kind.lower()}_rate": f"min_by(rate, rule_id) FILTER (WHERE kind = {literal(kind)})" for kind in kinds}
-    by_channel = rate_rules.where(one_of("kind", kinds)).groupBy("channel").agg(*measures(**rates))
-    return (
-        lines.selectExpr("*", *named(_rate_key=key))
-        .join(by_channel.withColumnRenamed("channel", "_rate_key"), "_rate_key", "left")
-        .drop("_rate_key")
-    )
+    table = rate_rules.where(one_of("kind", kinds)).groupBy(F.col(by).alias("_rate_key")).agg(*measures(**rates))
+    return lines.join(table, F.expr(f"{key} = _rate_key"), "left").drop("_rate_key")

@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from marginloom import codes
 from marginloom.functions.amounts import money, or_zero, percent_of, rounded_ratio, total
 from marginloom.functions.periods import year_and_month
-from marginloom.functions.sql import first_label, literal, measures, named, one_of
+from marginloom.functions.sql import first_label, literal, measures, named
 from marginloom.functions.text import non_blank
 from marginloom.margins import pricing
 from marginloom.margins.components import CARD_FEE_RATE, PLATFORM_START, REFUNDS_NOTHING, with_flat_rates
-from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
+from marginloom.operators.joins import LINE_RANGE, join_to_lines
 from marginloom.operators.staging import stage
 from marginloom.sales.attributes import COUNTRY_NAME, RATE_KEY
-from marginloom.sales.lines import LINE_KEY
+from marginloom.sales.lines import HEADER_COLUMNS, LINE_KEY
 
 # From this day on, duties and inbound freight are part of the stock's cost and are no longer charged per line.
 LANDED_COST_START = datetime.date(2020, 9, 30)
@@ -46,36 +46,22 @@ def refresh_cost_split(
     share of the price that customers paid for freight on such goods.
     """
     lines = stage(_lines(sale_docs, sale_doc_details, customers, item_master), "legacy-lines")
-    general_rules = rate_rules.where(f"area = {literal(codes.ANY)} AND item_type = {literal(codes.ANY)}")
-    by_item_type = {f"{kind.lower()}_rate": _first_rate(kind) for kind in ITEM_TYPE_RATES}
-    item_type_rates = rate_rules.where(one_of("kind", ITEM_TYPE_RATES)).groupBy("item_type").agg(
-        *measures(**by_item_type)
-    )
-
-    rated = with_flat_rates(
-        lines, general_rules, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST]
-    )
-    rated = with_flat_rates(rated, general_rules, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
-    rated = look_up(
-        rated.join(item_type_rates, "item_type", "left"), _freight_rates(lines, rate_rules), ["item_type", "zone"]
-    )
 
     def cost(rate: str, waived: str = "false", kept: str = "NULL") -> str:
         return money(f"IF({waived}, 0, coalesce({percent_of('amount', rate)}, {kept}, 0))")
 
     unrefunded = f"is_service OR {REFUNDS_NOTHING}"
+    before_platform = f"doc_date < {literal(PLATFORM_START)}"
     in_stock_cost = f"doc_date >= {literal(LANDED_COST_START)}"
     is_photo_sample = f"doc_type = {codes.REPLACEMENT} AND project_code = {literal(codes.PHOTO_SAMPLES)}"
     material = f"coalesce({money('qty * standard_cost')}, legacy.material, 0)"
-    return rated.selectExpr(
+    return _with_rates(lines, rate_rules).selectExpr(
         *LINE_KEY,
         *year_and_month("doc_date"),
         "item",
         *named(
             commission=cost("commission_rate", unrefunded, kept="legacy.commission"),
-            platform_fee=cost(
-                "platform_rate", f"{unrefunded} OR doc_date < {literal(PLATFORM_START)}", "legacy.platform"
-            ),
+            platform_fee=cost("platform_rate", f"{unrefunded} OR {before_platform}", kept="legacy.platform"),
             agent_commission=money("coalesce(nullif(agent_commission, 0), legacy.agent, 0)"),
             collection_fee=cost(CARD_FEE_RATE),
             insurance=cost("insurance_rate", "is_service"),
@@ -92,8 +78,13 @@ def refresh_cost_split(
     )
 
 
-def _first_rate(kind: str) -> str:
-    return f"min_by(rate, rule_id) FILTER (WHERE kind = {literal(kind)})"
+def _with_rates(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
+    """Add a ``<kind>_rate`` column for every percentage. The old system knows only a channel's general rule."""
+    general = rate_rules.where(f"area = {literal(codes.ANY)} AND item_type = {literal(codes.ANY)}")
+    rated = with_flat_rates(lines, general, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST])
+    rated = with_flat_rates(rated, general, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
+    rated = with_flat_rates(rated, rate_rules, "item_type", ITEM_TYPE_RATES, by="item_type")
+    return rated.join(stage(_freight_rates(lines, rate_rules), "freight-rates"), ["item_type", "zone"], "left")
 
 
 def _lines(
@@ -121,17 +112,8 @@ def _lines(
     }
     return join_to_lines(details.join(items, "item", "left"), documents).selectExpr(
         *details.columns,
-        *(
-            "doc_type",
-            "doc_date",
-            "customer",
-            "category",
-            "project_code",
-            "credit_group",
-            "payment",
-            "store",
-            "item_type",
-        ),
+        *HEADER_COLUMNS,
+        "item_type",
         *named(
             is_service="is_good IS FALSE",
             zone=first_label(zones, codes.ABROAD),
@@ -150,9 +132,10 @@ def _freight_rates(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
         *measures(freight=money(total("recovered_freight", paid_freight)), sales=money(total("amount", paid_freight)))
     )
     configured = (
-        rate_rules.withColumnRenamed("area", "zone")
+        rate_rules.where(f"kind = {literal(FREIGHT_RATE)}")
+        .withColumnRenamed("area", "zone")
         .groupBy("item_type", "zone")
-        .agg(*measures(configured_rate=_first_rate(FREIGHT_RATE)))
+        .agg(*measures(configured_rate="min_by(rate, rule_id)"))
     )
     observed_rate = f"IF(sales > 0, {rounded_ratio('freight * 100', 'sales', scale=4)}, NULL)"
     return observed.join(configured, ["item_type", "zone"], "left").selectExpr(

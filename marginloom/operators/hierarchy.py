@@ -9,54 +9,70 @@ from marginloom.functions.sql import measures, named
 from marginloom.operators.frames import stack
 from marginloom.operators.staging import stage
 
-# How many levels are joined in one Spark job before the unfinished paths are written out.
-LEVELS_PER_PASS = 5
+# Paths are merged after this many levels, and written out after this many merges.
+LEVELS_PER_MERGE = 3
+MERGES_PER_PASS = 3
 
 
 def explode_to_leaves(edges: DataFrame) -> DataFrame:
     """Follow ``(parent, child, qty)`` edges from every parent down to the nodes that have no children.
 
     A path's quantity is the product of its edges, rounded to six decimals at every step. A step back onto a
-    node of the same path is dropped and marks the root as cyclic, so the walk ends at any depth. Repeated
-    edges are walked once and counted.
+    node of the same path is dropped and marks the root as cyclic, so the walk ends at any depth.
+
+    Paths that reach the same node with the same quantity go on as one, with a count, which keeps shared
+    sub-assemblies from multiplying the rows. That forgets how all but one of them got there, and this matters only
+    if they then run into a cycle. Such roots are walked a second time, keeping different ancestries apart.
 
     Returns:
         One row per ``root`` and ``leaf`` with the summed ``qty`` and the ``depth`` of the longest path. A root
         from which a cycle can be reached has one more row, whose leaf is null.
     """
     steps = stage(edges.groupBy("parent", "child", "qty").count().withColumnRenamed("qty", "step_qty"), "edges")
-    paths = steps.selectExpr(
+    paths = _walk(steps, steps, ancestry="array_size(ancestors)")
+    in_doubt = paths.where("looped AND merged").selectExpr("root")
+    if not in_doubt.isEmpty():
+        first_steps = steps.join(in_doubt, F.expr("parent = root"), "left_semi")
+        paths = stack(paths.join(in_doubt, "root", "left_anti"), _walk(first_steps, steps, "sort_array(ancestors)"))
+    return (
+        paths.selectExpr("*", "IF(looped, NULL, node) AS leaf")
+        .groupBy("root", "leaf")
+        .agg(*measures(qty="CAST(sum(qty * copies) AS DECIMAL(18, 6))", depth="max(array_size(ancestors))"))
+    )
+
+
+def _walk(first_steps: DataFrame, steps: DataFrame, ancestry: str) -> DataFrame:
+    """All paths that begin with one of the first steps and end at a leaf or in a loop."""
+    paths = first_steps.selectExpr(
         *named(
             root="parent",
             node="child",
             qty="step_qty",
             copies="count",
             ancestors="array(parent)",
+            merged="false",
             looped="child = parent",
             is_open="child <> parent",
         )
     )
     finished = []
     while True:
-        for _ in range(LEVELS_PER_PASS):
-            paths = _descend(paths, steps)
+        for _ in range(MERGES_PER_PASS):
+            for _ in range(LEVELS_PER_MERGE):
+                paths = _descend(paths, steps)
+            paths = _merge(paths, ancestry)
         paths = stage(paths, "paths")
         finished.append(paths.where("NOT is_open"))
         paths = paths.where("is_open")
         if paths.isEmpty():
-            break
-    return (
-        stack(*finished)
-        .selectExpr("*", "IF(looped, NULL, node) AS leaf")
-        .groupBy("root", "leaf")
-        .agg(*measures(qty="CAST(sum(qty * copies) AS DECIMAL(18, 6))", depth="max(array_size(ancestors))"))
-    )
+            return stack(*finished)
 
 
 def _descend(paths: DataFrame, steps: DataFrame) -> DataFrame:
     """Extend the open paths by one edge; a path that finds none has reached a leaf."""
     return paths.join(steps, F.expr("is_open AND node = parent"), "left").selectExpr(
         "root",
+        "merged",
         *named(
             node="coalesce(child, node)",
             qty="IF(child IS NULL, qty, CAST(qty * step_qty AS DECIMAL(18, 6)))",
@@ -66,3 +82,14 @@ def _descend(paths: DataFrame, steps: DataFrame) -> DataFrame:
             is_open="child IS NOT NULL AND child <> node AND NOT array_contains(ancestors, child)",
         ),
     )
+
+
+def _merge(paths: DataFrame, ancestry: str) -> DataFrame:
+    """Make one row of the paths that agree in everything, their ancestors being compared only by ``ancestry``."""
+    merged = "any(merged) OR (is_open AND count(*) > 1)"
+    return (
+        paths.selectExpr("*", *named(ancestry=ancestry))
+        .groupBy("root", "node", "qty", "ancestry", "looped", "is_open")
+        .agg(*measures(copies="sum(copies)", ancestors="min(ancestors)", merged=merged))
+        .drop("ancestry")
+    )

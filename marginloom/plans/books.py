@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.costing import certification, movements, opening, rollforward, valuation
 from marginloom.costing.erp_history import clean_erp_history
 from marginloom.functions.periods import Month, dated_in
+from marginloom.functions.sql import one_of
 from marginloom.links import proposals, substitutions
 from marginloom.links import purchases as purchase_links
 from marginloom.links import sales as sales_links
@@ -58,6 +59,7 @@ class Books(Datasets):
         self.settings = settings
         self.registry = registry
         self.months = months
+        self.cost_months = months or settings.months
         self.given = given
 
     def using(self, **changes: object) -> Books:
@@ -151,7 +153,7 @@ class Books(Datasets):
 
     @dataset
     def costs_as_of(self) -> DataFrame:
-        return certification.costs_as_of(self.source_costs, self.months or self.settings.months)
+        return certification.costs_as_of(self.source_costs, self.cost_months).where(one_of("year", self.settings.years))
 
     @dataset
     def kit_leaves(self) -> DataFrame:
@@ -163,9 +165,7 @@ class Books(Datasets):
 
     @dataset
     def cost_exceptions(self) -> DataFrame:
-        return certification.cost_exceptions(
-            *self.share("costs_as_of", "kit_leaves"), self.months or self.settings.months
-        )
+        return certification.cost_exceptions(*self.share("costs_as_of", "kit_leaves"), self.cost_months)
 
     @dataset
     def effective_costs(self) -> DataFrame:

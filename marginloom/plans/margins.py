@@ -23,7 +23,7 @@ from marginloom.margins.registry import Component, by_pricer, counting
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
 from marginloom.plans.books import Books
-from marginloom.plans.stored import with_stored
+from marginloom.plans.stored import with_prepared_costs, with_stored
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Scope, Warehouse
@@ -53,13 +53,13 @@ def run_month(books: Books, warehouse: Warehouse, year: int, month: int) -> Marg
 def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
     """Store the sales lines, the active components, the margins and a control row for each of the books' months.
 
-    Certified costs come from the warehouse once any have been prepared; a month without them is processed with
-    a warning. A component that fails keeps its earlier rows and is reported, and the others go on. Every step
-    replaces its own rows, so a run that was stopped is completed by running it again.
+    A month without certified costs is processed with a warning. A component that fails keeps its earlier rows and is
+    reported, and the others go on. Every step replaces its own rows, so a run that was stopped is completed by
+    running it again.
     """
-    books = with_stored(books, warehouse, tables.CERTIFIED_COSTS).using(
-        registry=sync_registry(warehouse, books.registry)
-    )
+    registry = sync_registry(warehouse, books.registry)
+    books = with_prepared_costs(with_stored(books, warehouse), warehouse).using(registry=registry)
+    # The lines are stored when the first component asks for them, while the components' other inputs are computed.
     books.will_store("sales_lines", partial(warehouse.replace, tables.SALES_LINES, scope=books.months))
     failures: dict[str, Exception] = {}
 
@@ -72,7 +72,7 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
     control = store_margins(books, warehouse, costed_months=costs)
     for month in months_in(control.where("cost_warning")):
         if books.months is None or month in books.months:
-            log.warning("%d-%02d has no certified costs; prepare them and run the month again", *month)
+            log.warning("%d-%02d has no certified costs, so its margins lack the cost of goods sold", *month)
     return MarginRun(control, failures)
 
 
@@ -134,31 +134,26 @@ def store_margins(books: Books, warehouse: Warehouse, costed_months: DataFrame)
     long_rows = warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
     assembled = with_margins(from_long_rows(books.sales_lines, long_rows, codes), books.registry)
     with warehouse.transaction():
-        facts = [
-            warehouse.replace(tables.LINE_MARGINS, assembled, books.months).selectExpr("*", "true AS was_run"),
-            costed_months.selectExpr("year", "month", "true AS has_costs"),
-        ]
-        if books.months:
-            facts.append(calendar(books.spark, books.months).selectExpr("*", "true AS was_run"))
-        control = (
-            stack(*facts)
-            .groupBy("year", "month")
-            .agg(
-                *measures(
-                    line_count="count(line_no)",
-                    component_rows=total("component_count"),
-                    **money_totals("revenue", *MARGINS),
-                    cost_warning="count(has_costs) = 0",
-                    was_run="any(was_run)",
-                )
-            )
-            .where("was_run")
-        )
+        control = _control_rows(books, warehouse.replace(tables.LINE_MARGINS, assembled, books.months), costed_months)
         if books.months is not None:
             control = upsert(warehouse.read(tables.MARGIN_CONTROL), control, Month._fields)
         return warehouse.replace(tables.MARGIN_CONTROL, control)
 
 
+def _control_rows(books: Books, margins: DataFrame, costed_months: DataFrame) -> DataFrame:
+    """The figures of each month that has lines, or that was asked for and has none."""
+    run = stack(margins, calendar(books.spark, books.months)) if books.months else margins
+    figures = measures(
+        line_count="count(line_no)",
+        component_rows=total("component_count"),
+        **money_totals("revenue", *MARGINS),
+        cost_warning="count(has_costs) = 0",
+        was_run="any(has_costs IS NULL)",
+    )
+    costed = costed_months.selectExpr("year", "month", "true AS has_costs")
+    return stack(run, costed).groupBy("year", "month").agg(*figures).where("was_run")
+
+
 def _switched(components: Sequence[Component], active: Mapping[str, bool]) -> list[Component]:
     return [
         dataclasses.replace(component, active=active.get(component.code, component.active)) for component in components

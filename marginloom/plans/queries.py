@@ -6,19 +6,14 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.functions.amounts import money, money_totals, total
-from marginloom.functions.sql import literal, measures
-from marginloom.margins import pricing
-from marginloom.operators.frames import stack
+from marginloom.functions.sql import literal
+from marginloom.margins import changes, pricing
 from marginloom.plans import costs, loads, margins, reruns, reviews
 from marginloom.plans.books import Books
-from marginloom.sales.lines import LINE_KEY
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
-# Carrier files received from this moment on count as having arrived after the first run.
-_LATER_BILLS_FROM = datetime.datetime(2026, 6, 1)
 # Datasets that do not depend on opening values, and so are computed once for the runs before and after.
 _UNCHANGED_BY_RECOST = ("kit_leaves", "tariff", "invoice_shipping")
 
@@ -40,69 +35,37 @@ def recost_and_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     in_parallel(spark, [lambda: costs.store_cost_history(books, warehouse), lambda: books.share(*_UNCHANGED_BY_RECOST)])
     books = books.using(**{name: getattr(books, name) for name in _UNCHANGED_BY_RECOST})
     margins.run_margins(books, warehouse).checked()
-    before = warehouse.read(tables.LINE_MARGINS).selectExpr(*LINE_KEY, "mdc1 AS mdc1_before")
+    before = warehouse.read(tables.LINE_MARGINS)
 
     reviews.merge_opening_overrides(books, warehouse)
     reruns.recost_year(books, warehouse, books.settings.current_year)
-    return (
-        before.join(warehouse.read(tables.LINE_MARGINS), list(LINE_KEY))
-        .where("mdc1 <> mdc1_before")
-        .selectExpr(*LINE_KEY, "month", "item", "mdc1_before", "mdc1 AS mdc1_after", "mdc3 AS mdc3_after")
-    )
+    return changes.cost_changes(before, warehouse.read(tables.LINE_MARGINS))
 
 
-def transport_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents whose transport changes when the carrier bills that arrived later are loaded."""
+def transport_reprocess(
+    spark: SparkSession, data_dir: str, since: datetime.datetime = datetime.datetime(2026, 6, 1)
+) -> DataFrame:
+    """The documents whose transport was changed by the carrier bills received since a given moment."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
-    arrived_later = f"received_at >= {literal(_LATER_BILLS_FROM)}"
-    loads.load_carrier_bills(warehouse, books.landed_files.where(f"NOT {arrived_later}"))
+    is_new = f"received_at >= {literal(since)}"
+    loads.load_carrier_bills(warehouse, books.landed_files.where(f"NOT {is_new}"))
     margins.run_margins(books, warehouse).checked()
     before = _component(warehouse, pricing.TRANSPORT)
 
-    reruns.reprocess_transport(books, warehouse, books.landed_files.where(arrived_later))
+    reruns.reprocess_transport(books, warehouse, books.landed_files.where(is_new))
     after = _component(warehouse, pricing.TRANSPORT)
-    return (
-        stack(
-            before.selectExpr("sale_doc_id", "tier AS tier_before", "amount AS transport_before"),
-            after.selectExpr("sale_doc_id", "tier AS tier_after", "amount AS transport_after"),
-            warehouse.read(tables.LINE_MARGINS).selectExpr("sale_doc_id", "mdc3 AS mdc3_after"),
-        )
-        .groupBy("sale_doc_id")
-        .agg(
-            *measures(
-                tier_before="max(tier_before)",
-                tier_after="max(tier_after)",
-                **money_totals("transport_before", "transport_after", "mdc3_after"),
-            )
-        )
-        .where("NOT tier_before <=> tier_after OR transport_before <> transport_after")
-    )
+    return changes.transport_changes(before, after, warehouse.read(tables.LINE_MARGINS))
 
 
 def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose commission changes when accountants' edits of the rules are applied."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
     margins.run_margins(books, warehouse).checked()
-    before = _component(warehouse, pricing.COMMISSION).selectExpr(*LINE_KEY, "amount AS commission_before")
+    before = _component(warehouse, pricing.COMMISSION)
 
     reruns.reprice_commissions(books, warehouse)
-    after = _component(warehouse, pricing.COMMISSION).selectExpr(*LINE_KEY, "amount AS commission_after")
-    return (
-        stack(before, after)
-        .groupBy(*LINE_KEY)
-        .agg(*measures(**money_totals("commission_before", "commission_after")))
-        .where("commission_before <> commission_after")
-        .join(warehouse.read(tables.LINE_MARGINS), list(LINE_KEY))
-        .selectExpr(
-            *LINE_KEY,
-            "year",
-            "month",
-            "commission_before",
-            "commission_after",
-            "mdc2 AS mdc2_after",
-            "mdc3 AS mdc3_after",
-        )
-    )
+    after = _component(warehouse, pricing.COMMISSION)
+    return changes.commission_changes(before, after, warehouse.read(tables.LINE_MARGINS))
 
 
 def late_document_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,31 +75,7 @@ def late_document_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     first = margins.store_sales_lines(on_time, warehouse)
 
     reruns.reload_late_months(books, warehouse)
-    document = ["sale_doc_id", "year", "month"]
-    return (
-        stack(
-            first.selectExpr(*document, "revenue AS revenue_first"),
-            warehouse.read(tables.SALES_LINES).selectExpr(*document, "revenue AS revenue_final"),
-        )
-        .groupBy(*document)
-        .agg(
-            *measures(
-                lines_first="count(revenue_first)",
-                lines_final="count(revenue_final)",
-                **money_totals("revenue_first", "revenue_final"),
-            )
-        )
-        .groupBy("year", "month")
-        .agg(
-            *measures(
-                lines_first="sum(lines_first)",
-                revenue_first=money(total("revenue_first")),
-                lines_final="sum(lines_final)",
-                revenue_final=money(total("revenue_final")),
-                late_documents="count_if(lines_first = 0)",
-            )
-        )
-    )
+    return changes.load_changes(first, warehouse.read(tables.SALES_LINES))
 
 
 def _component(warehouse: Warehouse, code: str) -> DataFrame:

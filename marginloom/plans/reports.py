@@ -127,7 +127,7 @@ def sales_side_facts(books: Books) -> Facts:
     """The facts of the bridge's sales terms."""
     books.will_share("cost_history", "product_cogs")
     cogs, cutoff, substitutions = books.gather("product_cogs", "cutoff_shipments", "substitutions")
-    spans = open_spans(books.sale_orders, books.months or books.settings.months)
+    spans = open_spans(books.sale_orders, books.cost_months)
     return facts.cogs_facts(cogs) + facts.unshipped_facts(cogs, spans) + facts.shipment_facts(cutoff, substitutions)
 
 

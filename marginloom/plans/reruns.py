@@ -12,7 +12,7 @@ from marginloom.margins import pricing
 from marginloom.margins.registry import counting
 from marginloom.plans import costs, links, loads, margins, reviews
 from marginloom.plans.books import Books
-from marginloom.plans.stored import loaded_months, with_stored
+from marginloom.plans.stored import stored_months, with_prepared_costs, with_stored
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
@@ -29,17 +29,18 @@ def redo_components(
 
     By default that is every active component and every stored month.
     """
-    stored_months = loaded_months(warehouse)
-    months = stored_months if months is None else [month for month in months if month in stored_months]
+    months = [month for month in stored_months(warehouse, tables.SALES_LINES) if months is None or month in months]
     control = warehouse.read(tables.MARGIN_CONTROL)
     if not months:
         return control
-    books = with_stored(books, warehouse, tables.CERTIFIED_COSTS).using(
+    books = with_stored(books, warehouse).using(
         months=months,
         registry=margins.stored_registry(warehouse, books.registry),
         sales_lines=warehouse.read(tables.SALES_LINES, months),
     )
     codes = codes or counting(books.registry)
+    if pricing.COGS in codes:
+        books = with_prepared_costs(books, warehouse)
     with warehouse.transaction():
         margins.store_components(books, warehouse, codes)
         costed_months = books.certified_costs if pricing.COGS in codes else control.where("NOT cost_warning")
@@ -51,7 +52,7 @@ def recost_year(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
 
     Nothing is published until the end, so a stop leaves the old state readable. Other years are not touched.
     """
-    months = [month for month in loaded_months(warehouse) if month.year == year]
+    months = [month for month in stored_months(warehouse, tables.SALES_LINES) if month.year == year]
     with warehouse.transaction():
         costs.store_cost_history(books, warehouse, year)
         if months:

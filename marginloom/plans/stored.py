@@ -39,11 +39,21 @@ def with_stored(books: Books, warehouse: Warehouse, *results: Table) -> Books:
     return books.using(cost_history=history)
 
 
+def with_prepared_costs(books: Books, warehouse: Warehouse) -> Books:
+    """Books that take the certified costs of prepared months from the warehouse, and certify the others now."""
+    prepared = stored_months(warehouse, tables.CERTIFIED_COSTS)
+    others = [month for month in books.cost_months if month not in prepared]
+    if len(others) == len(books.cost_months):
+        return books
+    costs = warehouse.read(tables.CERTIFIED_COSTS, books.cost_months)
+    return books.using(certified_costs=stack(costs, books.using(months=others).certified_costs) if others else costs)
+
+
 def stored_years(warehouse: Warehouse, table: Table) -> list[int]:
     """The years that a table partitioned by year has rows for."""
-    return [int(year) for (year,) in warehouse.partitions(table)]
+    return sorted(int(year) for (year,) in warehouse.partitions(table))
 
 
-def loaded_months(warehouse: Warehouse) -> list[Month]:
-    """The months whose sales lines are stored."""
-    return sorted(Month(int(year), int(month)) for year, month in warehouse.partitions(tables.SALES_LINES))
+def stored_months(warehouse: Warehouse, table: Table) -> list[Month]:
+    """The months that a table partitioned by month has rows for."""
+    return sorted(Month(int(year), int(month)) for year, month in warehouse.partitions(table))

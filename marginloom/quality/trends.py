@@ -22,9 +22,8 @@ COST_TOLERANCE = 0.001
 
 def erp_trend(erp_history: DataFrame, months: int = 6, only_in_stock: bool = False, limit: int = 600) -> DataFrame:
     """The largest relative changes between an item's latest ERP cost and its cost at least ``months`` earlier."""
-    moved = _latest_and_earlier(erp_history, ["item"], months, ERP_DISTANCES).where(
-        f"abs(current_cost - earlier_cost) > {COST_TOLERANCE}"
-    )
+    compared = _latest_and_earlier(erp_history, ["item"], months, ERP_DISTANCES)
+    moved = compared.where(f"abs(current_cost - earlier_cost) > {COST_TOLERANCE}")
     # Ranked in decimals, so that equal ratios tie exactly.
     change = F.expr("abs(current_cost - earlier_cost) / earlier_cost")
     return (

@@ -64,9 +64,8 @@ def account_totals(postings: DataFrame) -> DataFrame:
 def undocumented_purchases(postings: DataFrame, purchase_docs: DataFrame) -> DataFrame:
     """Goods booked by a journal that names no purchase document, such as a manual accrual."""
     goods = postings.where(f"role = {literal(PURCHASES)}")
-    dangling = goods.where("ref_id IS NOT NULL").join(
-        purchase_docs.selectExpr("purchase_doc_id AS ref_id"), "ref_id", "left_anti"
-    )
+    documents = purchase_docs.selectExpr("purchase_doc_id AS ref_id")
+    dangling = goods.where("ref_id IS NOT NULL").join(documents, "ref_id", "left_anti")
     return stack(goods.where("ref_id IS NULL"), dangling)
 
 

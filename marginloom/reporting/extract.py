@@ -63,9 +63,8 @@ def sales_extract(
     items = item_master.selectExpr(
         "item", "description", "type_name", "product_line", "line_name", *named(supplier=non_blank("supplier"))
     ).join(suppliers(parties), "supplier", "left")
-    headers = sale_docs.selectExpr("sale_doc_id", "doc_no", "customer").join(
-        customers(parties).drop("category"), "customer", "left"
-    )
+    customer_names = customers(parties).drop("category")
+    headers = sale_docs.selectExpr("sale_doc_id", "doc_no", "customer").join(customer_names, "customer", "left")
     documents = headers.drop("customer").join(delivered, "sale_doc_id", "left")
 
     def known(*expressions: str) -> str:

@@ -17,24 +17,25 @@ from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
-# The replay of the exception life cycle: what its first run knows, and when its daily runs start.
-_EARLY_CUTOFF = datetime.datetime(2025, 3, 1)
-_FIRST_RUN = datetime.datetime(2027, 1, 1)
 
-
-def exception_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored exceptions after three runs: on early stock entries only, on the ERP's costs, and on everything."""
+def exception_lifecycle(
+    spark: SparkSession,
+    data_dir: str,
+    entered_before: datetime.datetime = datetime.datetime(2025, 3, 1),
+    first_run: datetime.datetime = datetime.datetime(2027, 1, 1),
+) -> DataFrame:
+    """The stored exceptions after three daily runs: on early stock entries, on the ERP's costs, and on everything."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
     months = books.settings.months
     runs = [
-        books.using(stock_entries=books.stock_entries.where(f"created_at < {literal(_EARLY_CUTOFF)}")),
+        books.using(stock_entries=books.stock_entries.where(f"created_at < {literal(entered_before)}")),
         books.using(source_costs=certification.erp_source_costs(books.erp_history)),
         books,
     ]
     in_parallel(spark, [partial(books.share, "kit_leaves"), *(partial(run.share, "costs_as_of") for run in runs)])
     for day, run in enumerate(runs):
         found = certification.cost_exceptions(run.costs_as_of, books.kit_leaves, months)
-        costs.record_exceptions(warehouse, found, months, _FIRST_RUN + datetime.timedelta(days=day))
+        costs.record_exceptions(warehouse, found, months, first_run + datetime.timedelta(days=day))
     return warehouse.read(tables.EXCEPTION_LOG).drop("valid_leaves", "leaves")
 
 

@@ -29,7 +29,7 @@ REPLACEMENT_REASON_PREFIX = "KLSOST"
 _SALE_TYPES = (codes.INVOICE, codes.ACCOMPANYING_INVOICE, codes.RECEIPT)
 _IS_REPLACEMENT = f"(doc_type = {codes.REPLACEMENT})"
 _IS_FREIGHT = f"(item = {literal(codes.FREIGHT_ITEM)})"
-_HEADER_COLUMNS = ("doc_type", "doc_date", "customer", "category", "project_code", "credit_group", "payment", "store")
+HEADER_COLUMNS = ("doc_type", "doc_date", "customer", "category", "project_code", "credit_group", "payment", "store")
 
 
 def sales_lines(
@@ -74,7 +74,7 @@ def sales_lines(
         "item_type",
         "agent_commission",
         "legacy",
-        *_HEADER_COLUMNS,
+        *HEADER_COLUMNS,
         "channel",
         "country_name",
     )
@@ -111,7 +111,7 @@ def _sales_headers(sale_docs: DataFrame, customers: DataFrame) -> DataFrame:
         .selectExpr(
             "sale_doc_id",
             "shipping_charge",
-            *_HEADER_COLUMNS,
+            *HEADER_COLUMNS,
             *named(channel=attributes.CHANNEL, country_name=attributes.COUNTRY_NAME),
         )
     )

@@ -50,9 +50,8 @@ def item_traits(item_master: DataFrame) -> DataFrame:
 
     A kit ships as its direct components, so it weighs what they weigh and its own weight is ignored.
     """
-    kit_weights = kit_components(item_master).join(
-        item_master.selectExpr("item AS component", "gross_weight"), "component", "left"
-    )
+    weights = item_master.selectExpr("item AS component", "gross_weight")
+    kit_weights = kit_components(item_master).join(weights, "component", "left")
     return (
         stack(
             item_master.selectExpr("item", "is_good", "item_type", "gross_weight"),

@@ -6,7 +6,7 @@ import shutil
 
 import pytest
 
-from marginloom import COMPONENTS, Books, Component, Month, Warehouse
+from marginloom import COMPONENTS, Books, Component, Month, Settings, Warehouse
 from marginloom.functions.sql import constant_table
 from marginloom.margins import pricing
 from marginloom.plans import costs, margins, reruns
@@ -90,15 +90,20 @@ def test_a_failing_component_is_reported_while_a_new_one_and_the_others_go_on(bo
         run.checked()
 
 
-def test_a_month_without_prepared_costs_is_processed_with_a_warning(books, warehouse, caplog):
-    costs.prepare_costs(books, warehouse, [MARCH])
-    control = margins.run_margins(books.using(months=[MARCH, APRIL, Month(2026, 5)]), warehouse).checked()
+def test_prepared_costs_are_used_and_a_month_without_any_is_processed_with_a_warning(spark, books, warehouse, caplog):
+    agreed = constant_table(spark, ["item", "year", "month", "cost"], [("TAP", 2026, 1, 25)])
+    costs.prepare_costs(books.using(source_costs=agreed), warehouse, [MARCH])
+    this_year_only = books.using(
+        settings=Settings(first_year=2026), months=[Month(2025, 6), MARCH, APRIL, Month(2026, 5)]
+    )
+    control = margins.run_margins(this_year_only, warehouse).checked()
     assert values(control, "month", "line_count", "mdc1", "cost_warning") == [
-        (3, 1, 60, False),
-        (4, 1, 100, True),
-        (5, 0, 0, True),
+        (3, 1, 75, False),
+        (4, 1, 60, False),
+        (5, 0, 0, False),
+        (6, 1, 100, True),
     ]
-    assert "2026-04 has no certified costs" in caplog.text
+    assert "2025-06 has no certified costs" in caplog.text
 
 
 def test_an_inactive_component_counts_once_it_is_switched_on_and_stays_on(books, stored):

@@ -180,13 +180,22 @@ def exploded(spark, edges: list[tuple]) -> dict:
 
 
 def test_explosion_equals_walking_every_simple_path(spark, chance):
-    quantities = [Decimal(text) for text in ("0.333333", "1", "2", "-0.5", "0")]
-    edges = [(f"n{chance.randrange(9)}", f"n{chance.randrange(16)}", chance.choice(quantities)) for _ in range(22)]
-    edges += edges[:4] + [("self", "self", Decimal(1)), ("above", "n1", Decimal(3)), ("n2", "deep20", Decimal(2))]
+    quantities = [Decimal(text) for text in ("0.333333", "1", "1", "1", "2", "-0.5", "0")]
+    edges = [
+        (f"{graph}/{chance.randrange(7)}", f"{graph}/{chance.randrange(11)}", chance.choice(quantities))
+        for graph in range(40)
+        for _ in range(chance.randint(6, 20))
+    ]
+    edges += edges[:4] + [("self", "self", Decimal(1)), ("0/2", "deep20", Decimal(2))]
     edges += [(f"deep{level}", f"deep{level + 1}", Decimal("1.1")) for level in range(23)]
     assert exploded(spark, edges) == walk_every_path(edges)
 
 
+def test_a_billion_paths_through_shared_parts_are_counted_without_being_listed(spark):
+    ladder = [(f"{upper}{level}", f"{lower}{level + 1}", 1) for level in range(31) for upper in "ab" for lower in "ab"]
+    assert exploded(spark, ladder)["a0", "b31"] == (2**30, 31)
+
+
 def test_join_within_days_equals_filtering_all_pairs(spark, chance):
     def side(size: int) -> list[tuple]:
         start = datetime.date(2026, 1, 1)
