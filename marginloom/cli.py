@@ -6,10 +6,11 @@ import argparse
 import datetime
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from decimal import Decimal
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.catalog import ready_made_queries
@@ -24,11 +25,11 @@ from marginloom.quality import trends
 from marginloom.reporting.documents import matching_items
 from marginloom.reporting.statement import DIMENSIONS
 from marginloom.session import build_session
-from marginloom.settings import Settings
+from marginloom.settings import SETTING_PREFIX, Settings
 from marginloom.sources.landed import read_files
 from marginloom.storage import tables
 from marginloom.storage.exports import FORMATS, export
-from marginloom.storage.warehouse import Warehouse
+from marginloom.storage.warehouse import Warehouse, WriteConflict
 from marginloom.streaming.feeds import FEEDS
 
 log = logging.getLogger(__name__)
@@ -45,11 +46,7 @@ class Context:
     def books(self) -> Books:
         if not self.args.data:
             raise ValueError("this command needs --data")
-        return Books(
-            self.spark,
-            self.args.data,
-            Settings(self.args.first_year, self.args.current_year, self.args.valuation_month),
-        )
+        return Books(self.spark, self.args.data)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -175,8 +172,8 @@ def apply_requests(run: Context) -> None:
 @command(option("code"), option("state", choices=("on", "off")))
 def switch_component(run: Context) -> DataFrame:
     """Switch a cost component on or off, and update the stored margins."""
-    margins.sync_registry(run.warehouse, run.books.registry, **{run.args.code: run.args.state == "on"})
-    return reruns.redo_components(run.books, run.warehouse, [run.args.code]).orderBy("year", "month")
+    control = reruns.switch_component(run.books, run.warehouse, run.args.code, active=run.args.state == "on")
+    return control.orderBy("year", "month")
 
 
 @command(
@@ -315,8 +312,6 @@ def table(run: Context) -> DataFrame:
 @command(option("name", choices=sorted(ready_made_queries()), metavar="NAME"))
 def query(run: Context) -> DataFrame:
     """Run a ready-made query on the sources."""
-    if run.books.settings != Settings():
-        raise ValueError("ready-made queries use the default calendar")
     return ready_made_queries()[run.args.name](run.spark, run.books.data_dir)
 
 
@@ -328,9 +323,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", help="the folder of the source tables")
     parser.add_argument("--warehouse", help="the folder of the stored results")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
-    parser.add_argument("--first-year", type=int, default=Settings.first_year)
-    parser.add_argument("--current-year", type=int, default=Settings.current_year)
-    parser.add_argument("--valuation-month", type=int, default=Settings.valuation_month)
+    for field in fields(Settings):
+        parser.add_argument(
+            f"--{field.name.replace('_', '-')}", type=int, help=f"{field.default} unless the session sets it"
+        )
     parser.add_argument("--where", default="true", help="a SQL condition on the result")
     parser.add_argument("--rows", type=int, default=40, help="how many rows of the result to show")
     parser.add_argument("--out", help="a new folder to write the whole result to, instead of showing it")
@@ -349,13 +345,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
+    chosen = {field.name: getattr(args, field.name) for field in fields(Settings)}
+    spark = build_session(args.master, {SETTING_PREFIX + name: str(value) for name, value in chosen.items() if value})
     try:
-        result = args.function(Context(build_session(args.master), args))
-    except ValueError as error:
+        result = args.function(Context(spark, args))
+        if result is not None and args.out:
+            export(result.where(args.where), args.out, args.format)
+        elif result is not None:
+            result.where(args.where).show(args.rows, truncate=False)
+    except (ValueError, AnalysisException, WriteConflict) as error:
         log.error("%s", error)
         return 2
-    if result is not None and args.out:
-        export(result.where(args.where), args.out, args.format)
-    elif result is not None:
-        result.where(args.where).show(args.rows, truncate=False)
     return 0

@@ -13,18 +13,20 @@ from marginloom.functions.sql import named
 LINE_RANGE = {"first_line": "min(line_no)", "last_line": "max(line_no)"}
 # A document is joined in slices of 2 ** 16 line numbers.
 _SLICE_BITS = 16
+_MORE_PARTITIONS_THAN_ANY = 2**24
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:
     """Join rows to a table that was just aggregated by the join keys, keeping hot keys splittable.
 
     Adaptive execution splits an oversized join partition only if both sides come straight out of a shuffle,
-    and an aggregate is joined where it lies. Joining on copies of its keys gives it a shuffle of its own.
+    and an aggregate is joined where it lies. Coalescing it to more partitions than it has moves no row, but makes
+    Spark forget how it is partitioned, so it gets a shuffle of its own.
     """
-    copies = {f"_key_{key}": f"greatest({key}, {key})" for key in on}
-    values = [f"`{column}`" for column in table.columns if column not in on]
-    condition = " AND ".join([*(f"{key} = _key_{key}" for key in on), where])
-    return rows.join(table.selectExpr(*named(**copies), *values), F.expr(condition), how).drop(*copies)
+    table_keys = {key: f"_key_{key}" for key in on}
+    condition = " AND ".join([*(f"{key} = {table_key}" for key, table_key in table_keys.items()), where])
+    unpartitioned = table.withColumnsRenamed(table_keys).coalesce(_MORE_PARTITIONS_THAN_ANY)
+    return rows.join(unpartitioned, F.expr(condition), how).drop(*table_keys.values())
 
 
 def join_to_lines(lines: DataFrame, documents: DataFrame, how: str = "inner") -> DataFrame:

@@ -5,14 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.storage.files import Files
 
-_RUN_FOLDER_NAME = f"marginloom-{uuid.uuid4().hex}"
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -27,14 +30,30 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path that all executors can reach and that lasts until the application ends."""
+    """A fresh path that all executors can reach. It lasts until the application or ``short_lived_scratch`` ends."""
+    return f"{_block_folder.get() or _run_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block stages as soon as it ends, for applications that run for long."""
+    folder = scratch_path(spark, "block")
+    with Files(spark, folder).temporary_folder(folder):
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+
+
+def _run_folder(spark: SparkSession) -> str:
     with _run_folders_lock:
         shared = _shared_folder(spark)
         if shared not in _run_folders:
-            folder = f"{shared.rstrip('/')}/{_RUN_FOLDER_NAME}"
-            Files(spark, folder).make_temporary_folder(folder)
+            folder = f"{shared.rstrip('/')}/marginloom-{uuid.uuid4().hex}"
+            Files(spark, folder).make_folder_until_exit(folder)
             _run_folders[shared] = folder
-        return f"{_run_folders[shared]}/{name}-{uuid.uuid4().hex}"
+        return _run_folders[shared]
 
 
 def _shared_folder(spark: SparkSession) -> str:

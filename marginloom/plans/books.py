@@ -39,7 +39,7 @@ class Books(Datasets):
     Args:
         spark: The session.
         data_dir: The folder that holds ``<table>.parquet`` for each source table.
-        settings: The accounting calendar.
+        settings: The accounting calendar; by default the session's.
         registry: The cost components.
         months: If given, sales are extracted and costs certified for these months only.
         given: Datasets to take as they are instead of deriving them: stored tables, or a what-if.
@@ -49,17 +49,17 @@ class Books(Datasets):
         self,
         spark: SparkSession,
         data_dir: str,
-        settings: Settings = Settings(),
+        settings: Settings | None = None,
         registry: Sequence[Component] = COMPONENTS,
         months: Sequence[Month] | None = None,
         **given: DataFrame,
     ) -> None:
         super().__init__(apply_defaults(spark), given)
         self.data_dir = data_dir
-        self.settings = settings
+        self.settings = settings or Settings.of_session(spark)
         self.registry = registry
         self.months = months
-        self.cost_months = months or settings.months
+        self.cost_months = months or self.settings.months
         self.given = given
 
     def using(self, **changes: object) -> Books:

@@ -47,6 +47,13 @@ def redo_components(
         return margins.store_margins(books, warehouse, costed_months)
 
 
+def switch_component(books: Books, warehouse: Warehouse, code: str, active: bool) -> DataFrame:
+    """Switch a component on or off, and update the margins of every stored month, all or nothing."""
+    with warehouse.transaction():
+        margins.sync_registry(warehouse, books.registry, **{code: active})
+        return redo_components(books, warehouse, [code])
+
+
 def recost_year(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
     """Cost a year again, as after a change of opening values, and carry that into its stored months' margins.
 

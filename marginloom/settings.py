@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+
+from pyspark.sql import SparkSession
 
 from marginloom.functions.periods import Month, months_of
 
+SETTING_PREFIX = "spark.marginloom."
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -27,6 +31,12 @@ class Settings:
         if not 1 <= self.valuation_month <= 12:
             raise ValueError(f"valuation_month must be 1 to 12, not {self.valuation_month}")
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> Settings:
+        """The defaults, changed by session settings such as ``spark.marginloom.current_year``."""
+        configured = {field.name: spark.conf.get(f"{SETTING_PREFIX}{field.name}", None) for field in fields(cls)}
+        return cls(**{name: int(value) for name, value in configured.items() if value is not None})
+
     @property
     def years(self) -> range:
         return range(self.first_year, self.current_year + 1)

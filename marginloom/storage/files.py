@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +17,10 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -38,10 +45,23 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
 
-    def make_temporary_folder(self, path: str) -> None:
+    def make_folder_until_exit(self, path: str) -> None:
         """Create a new folder that is removed again when the application ends."""
-        folder = self._path(path)
-        if self._system.exists(folder):
+        self._system.deleteOnExit(self._new_folder(path))
+
+    @contextmanager
+    def temporary_folder(self, path: str) -> Iterator[None]:
+        """Create a new folder that is removed again when the block ends."""
+        folder = self._new_folder(path)
+        try:
+            yield
+        finally:
+            self._system.delete(folder, True)
+
+    def _new_folder(self, path: str) -> JavaObject:
+        """Refuses a folder that exists, so that nothing is ever removed that was not made here."""
+        if self.exists(path):
             raise FileExistsError(path)
+        folder = self._path(path)
         self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
+        return folder

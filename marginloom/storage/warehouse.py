@@ -51,6 +51,8 @@ class Warehouse:
         self._files = Files(spark, self.root)
         self._lock = threading.Lock()
         self._open_transactions = 0
+        versions = self._files.glob(f"{self.root}/_versions/*.json")
+        self._version = int(PurePosixPath(versions[-1]).stem) if versions else 0
         self.refresh()
 
     @classmethod
@@ -60,7 +62,7 @@ class Warehouse:
 
     def refresh(self) -> None:
         """See what other jobs have published."""
-        _, self._published = self._latest_version()
+        self._published = self._read_latest()
         self._state = dict(self._published)
 
     def has(self, table: Table) -> bool:
@@ -158,20 +160,22 @@ class Warehouse:
         if self._open_transactions or not changes:
             return
         try:
-            version, latest = self._latest_version()
+            latest = self._read_latest()
             overtaken = [name for name in changes if latest.get(name) != self._published.get(name)]
             if overtaken:
                 raise WriteConflict(f"changed by another job: {', '.join(overtaken)}")
-            self._files.publish_text(f"{self.root}/_versions/{version + 1:012d}.json", json.dumps(latest | changes))
+            self._files.publish_text(self._version_file(self._version + 1), json.dumps(latest | changes))
             self._published |= changes
         finally:
             self._state = dict(self._published)
 
-    def _latest_version(self) -> tuple[int, dict]:
-        versions = self._files.glob(f"{self.root}/_versions/*.json")
-        if not versions:
-            return 0, {}
-        return int(PurePosixPath(versions[-1]).stem), json.loads(self._files.read_text(versions[-1]))
+    def _read_latest(self) -> dict:
+        while self._files.exists(self._version_file(self._version + 1)):
+            self._version += 1
+        return json.loads(self._files.read_text(self._version_file(self._version))) if self._version else {}
+
+    def _version_file(self, version: int) -> str:
+        return f"{self.root}/_versions/{version:012d}.json"
 
 
 def _within(table: Table, folder: str, scope: Scope) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marginloom.costing import movements
 from marginloom.functions.periods import months_in
 from marginloom.operators.frames import stack
-from marginloom.operators.staging import stage
+from marginloom.operators.staging import short_lived_scratch, stage
 from marginloom.plans import loads, reviews
 from marginloom.sources import erp
 from marginloom.storage import tables
@@ -39,7 +39,7 @@ class Feed:
         def apply_once(batch: DataFrame, batch_id: int) -> None:
             warehouse.refresh()
             if batch_id > warehouse.last_batch(self.name):
-                with warehouse.transaction():
+                with short_lived_scratch(warehouse.spark), warehouse.transaction():
                     self.apply(warehouse, batch)
                     warehouse.record_batch(self.name, batch_id)
 

@@ -63,6 +63,11 @@ def test_searching_items_needs_two_characters(run):
     assert run("find-items", "t") == run("find-items", "%%") == []
 
 
+def test_a_ready_made_query_follows_the_sessions_calendar(run, sql_settings):
+    sql_settings({"spark.marginloom.first_year": "2026", "spark.marginloom.current_year": "2027"})
+    assert sorted(row["year"] for row in run("query", "opening_stock_seed")) == [2026, 2027]
+
+
 def test_a_ready_made_query_can_be_filtered(run):
     assert [row["year"] for row in run("--where", "qty > 0", "query", "opening_stock_seed")] == [2026]
 

@@ -109,7 +109,9 @@ def test_prepared_costs_are_used_and_a_month_without_any_is_processed_with_a_war
 def test_an_inactive_component_counts_once_it_is_switched_on_and_stays_on(books, stored):
     reruns.redo_components(books, stored, [pricing.ADVERTISING], [MARCH])
     assert stored_margins(stored)[1] == (2, 60, 50, 45)
-    margins.sync_registry(stored, COMPONENTS, **{pricing.ADVERTISING: True, pricing.COMMISSION: False})
+    reruns.switch_component(books, stored, pricing.ADVERTISING, active=True)
+    assert stored_margins(stored)[1] == (2, 60, 50, 42)
+    margins.sync_registry(stored, COMPONENTS, **{pricing.COMMISSION: False})
     margins.run_month(books, stored, *MARCH).checked()
     assert stored_margins(stored) == [(1, 60, 50, 45), (2, 60, 60, 52), (3, 60, 50, 45)]
 

@@ -49,6 +49,10 @@ def test_a_months_run_reads_only_its_documents_and_no_long_descriptions(spark, d
     assert "description" not in plan
 
 
+def test_the_item_master_is_not_joined_when_no_item_trait_is_used(spark, data_dir):
+    assert "gross_weight" not in executed_plan(Books(spark, data_dir).sales_lines.select("item", "revenue"))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark):
     rows = spark.range(0, 1000, numPartitions=4).selectExpr("id", "id % 2 AS year")
     assert re.search(r"WindowGroupLimit .* 600, Partial", executed_plan(top_per_group(rows, ["year"], "id", 600)))

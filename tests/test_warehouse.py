@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from marginloom import Month, Warehouse
 from marginloom.functions.sql import constant_table
-from marginloom.operators.staging import stage
+from marginloom.operators.staging import short_lived_scratch, stage
+from marginloom.session import in_parallel
 from marginloom.storage.warehouse import Table, WriteConflict
 from tests.erp_rows import values
 
@@ -81,3 +83,13 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     (file,) = stage(spark.range(3).coalesce(1), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in file
+
+
+def test_short_lived_scratch_removes_only_what_its_block_staged(spark):
+    kept = stage(spark.range(3), "kept")
+    with short_lived_scratch(spark):
+        staged = in_parallel(spark, [lambda: stage(spark.range(3).coalesce(1), "passing")] * 2)
+        files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in staged]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert kept.count() == 3
