@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -81,7 +82,7 @@ def cogs_bridge_detail(books: Books, year: int, closing_month: int, term: str |
     if term is not None and term not in bridge.TERMS | bridge.ENDS:
         raise ValueError(f"choose a term from {[*bridge.TERMS, *bridge.ENDS]}, not {term!r}")
     months = _year_to_date(year, closing_month)
-    detail = bridge.drill_down(bridge_facts(books.using(months=months)), months[-1:])
+    detail = bridge.drill_down(bridge_facts(books.using(months=months), by_subject=True), months[-1:])
     return detail.where(f"term = {literal(term)}" if term else "true").orderBy("term", "position")
 
 
@@ -138,11 +139,15 @@ def purchase_side_facts(books: Books) -> Facts:
     )
 
 
-def bridge_facts(books: Books) -> Facts:
-    """The facts of the whole bridge."""
+def bridge_facts(books: Books, by_subject: bool = False) -> Facts:
+    """The facts of the whole bridge, its three sides computed at the same time. A drill-down needs their subjects."""
+
+    def summed(side: Callable[[Books], Facts]) -> Facts:
+        return side(books).summed(["subject"] if by_subject else [])
+
     sides = [stock_side_facts, sales_side_facts, purchase_side_facts]
-    stock, sales, purchases = in_parallel(books.spark, [partial(side, books) for side in sides])
-    return stock + sales + purchases
+    stock_side, sales_side, purchase_side = in_parallel(books.spark, [partial(summed, side) for side in sides])
+    return stock_side + sales_side + purchase_side
 
 
 def _year_to_date(year: int, closing_month: int) -> list[Month]:

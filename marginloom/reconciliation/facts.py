@@ -1,18 +1,21 @@
 """The measured facts behind the tie-out and the bridge.
 
-Each function returns frames for ``totals_at_closes``: a ``year``, the ``month`` from which a fact counts,
-perhaps an ``until``, the ``subject`` it is about (an account, an item or a document), and some amounts. A total
+Each function returns frames for ``totals_at_closes``: a ``year``, the ``month`` from which and ``until`` which a
+fact counts, the ``subject`` it is about (an account, an item or a document), and some amounts. A total
 and its drill-down are sums over the same facts, so they cannot disagree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from marginloom.functions.periods import PERIOD, each_between, period_of, split_period, year_and_month
 from marginloom.functions.sql import literal, measures, named
+from marginloom.operators.frames import stack
+from marginloom.operators.staging import stage
 from marginloom.reconciliation import flows, ledger
 from marginloom.sources.masters import IS_PACKAGING
 
@@ -30,13 +33,20 @@ class Facts:
 
     @classmethod
     def of(cls, rows: DataFrame, when: list[str], subject: str, **amounts: str) -> Facts:
+        """One fact per row, counting in the months that the ``when`` columns give."""
         return cls((rows.selectExpr(*when, *named(subject=f"string({subject})", **amounts)),), tuple(amounts))
 
+    def summed(self, by: Sequence[str] = ()) -> Facts:
+        """The same facts, computed now and added up wherever they agree in their months and the ``by`` columns."""
+        sums = measures(**{amount: f"sum({amount})" for amount in self.amounts})
+        totals = stack(*self.frames).groupBy("year", "month", "until", *by).agg(*sums)
+        return Facts((stage(totals, "facts"),), self.amounts)
+
     def __add__(self, other: Facts) -> Facts:
         return Facts(self.frames + other.frames, self.amounts + other.amounts)
 
 
-_FROM_ITS_MONTH = ["year", "month"]
+_FROM_ITS_MONTH = ["year", "month", "12 AS until"]
 _IN_ITS_MONTH_ONLY = ["year", "month", "month AS until"]
 
 
@@ -110,7 +120,7 @@ def unshipped_facts(cogs: DataFrame, open_spans: DataFrame) -> Facts:
 
 def shipment_facts(cutoff_shipments: DataFrame, substitutions: DataFrame) -> Facts:
     """Shipments that the year's invoices do not cover, or cover with other products."""
-    when = year_and_month("shipped_on")
+    when = [*year_and_month("shipped_on"), "12 AS until"]
     return Facts.of(substitutions, when, "entry_id", substituted="delta") + Facts.of(
         cutoff_shipments,
         when,

@@ -79,7 +79,8 @@ def cogs_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_term_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """At each year's end, the 300 largest accounts, items or documents in every bridge term, plus a residual."""
     books = Books(spark, data_dir)
-    return bridge.drill_down(reports.bridge_facts(books), [Month(year, 12) for year in books.settings.years])
+    year_ends = [Month(year, 12) for year in books.settings.years]
+    return bridge.drill_down(reports.bridge_facts(books, by_subject=True), year_ends)
 
 
 def cogs_by_item_with_residual(spark: SparkSession, data_dir: str) -> DataFrame:
