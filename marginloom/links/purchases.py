@@ -19,7 +19,7 @@ IS_GOODS_RECEIPT = f"NOT cancelled AND {IS_PURCHASE} AND reason = {literal(codes
 
 
 def note_invoices(purchase_docs: DataFrame, cross_references: DataFrame) -> DataFrame:
-    """Each supplier's delivery note with the referenced invoice that is nearest to it in time."""
+    """Each supplier's delivery note with the nearest in time of the invoices derived from it."""
     references = cross_references.selectExpr("origin_id AS note_id", "derived_id AS invoice_id")
     referenced = references.join(_invoices(purchase_docs), "invoice_id")
     return least_per_key(

@@ -1,8 +1,8 @@
 """The measured facts behind the tie-out and the bridge.
 
-Each function returns frames for ``totals_at_closes``: a ``year``, the ``month`` from which and ``until`` which a
-fact counts, the ``subject`` it is about (an account, an item or a document), and some amounts. A total
-and its drill-down are sums over the same facts, so they cannot disagree.
+A fact has a ``year``, the first ``month`` at whose close it counts and the last (``until``), the ``subject`` it is
+about (an account, an item or a document), and some amounts. A total and its drill-down are sums over the same facts,
+so they cannot disagree.
 """
 
 from __future__ import annotations

@@ -25,6 +25,7 @@ MATCH_TOLERANCE = 0.01
 DESCRIPTION_LENGTH = 50
 
 _ON_PACKAGING_ACCOUNT = f"account = {literal(PACKAGING_ACCOUNT)}"
+_SAME_DELIVERY = struct("origin_id", "year", "supplier")
 _FROM_INVOICE = f"ref_type = {codes.REF_PURCHASE_INVOICE} AND ref_id IS NOT NULL"
 
 
@@ -86,21 +87,16 @@ def match_packaging_documents(postings: DataFrame, receipts: DataFrame, cross_re
         *named(doc_kind=f"IF({_FROM_INVOICE}, 'INVOICE', 'DIRECT')", doc_id=f"IF({_FROM_INVOICE}, ref_id, journal_id)"),
     )
 
-    def with_origin(documents: DataFrame, derived_type: int, id_column: str) -> DataFrame:
+    document = ["year", "supplier", "doc_kind", "doc_id"]
+    invoices = booked.where("doc_kind = 'INVOICE'").selectExpr(*document).distinct()
+
+    def by_origin(documents: DataFrame, derived_type: int, id_column: str, **columns: str) -> DataFrame:
         references = cross_references.where(f"derived_type = {derived_type}").withColumnRenamed("derived_id", id_column)
-        return documents.join(references, id_column).selectExpr("*", "(origin_id, year, supplier) AS set_id")
+        origins = documents.join(references, id_column).selectExpr(*named(set_id=_SAME_DELIVERY, **columns))
+        return stage(origins.distinct(), "document-origins")
 
-    document = ["year", "supplier", "doc_kind", "doc_id"]
-    invoice_origins = with_origin(
-        booked.where("doc_kind = 'INVOICE'").drop("ledger").distinct(), codes.REF_PURCHASE_INVOICE, "doc_id"
-    )
-    receipt_origins = with_origin(receipts, codes.REF_STOCK_ENTRY, "entry_id")
-    holdings = stage(
-        invoice_origins.selectExpr(*named(owner=struct(*document)), "set_id").distinct(), "invoice-origins"
-    )
-    members = stage(
-        receipt_origins.selectExpr("set_id", "entry_id AS member", "received AS value").distinct(), "receipt-origins"
-    )
+    holdings = by_origin(invoices, codes.REF_PURCHASE_INVOICE, "doc_id", owner=struct(*document))
+    members = by_origin(receipts, codes.REF_STOCK_ENTRY, "entry_id", member="entry_id", value="received")
     ties = sum_over_sets(holdings, members).selectExpr("owner.*", "value AS received")
     tied = members.join(holdings, "set_id", "left_semi").selectExpr("member AS entry_id")
     untied = receipts.where(f"abs(received) > {NEGLIGIBLE}").join(tied, "entry_id", "left_anti")
