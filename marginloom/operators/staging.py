@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -16,6 +15,7 @@ from marginloom.storage.files import Files
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 _block_folder: ContextVar[str | None] = ContextVar("scratch folder", default=None)
+_single_machine_folder: str | None = None
 
 
 def stage(rows: DataFrame, name: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path that all executors can reach. It lasts until the application or ``short_lived_scratch`` ends."""
-    return f"{_block_folder.get() or _run_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or run_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -46,7 +46,11 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _block_folder.reset(token)
 
 
-def _run_folder(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when the application ends.
+
+    The shared folder is ``spark.checkpoint.dir``, or Spark's SQL warehouse where the session names none.
+    """
     with _run_folders_lock:
         shared = _shared_folder(spark)
         if shared not in _run_folders:
@@ -56,12 +60,18 @@ def _run_folder(spark: SparkSession) -> str:
         return _run_folders[shared]
 
 
+def use_on_a_single_machine(folder: str) -> None:
+    """Name the shared folder for sessions that have a ``local`` master and no checkpoint folder."""
+    global _single_machine_folder
+    _single_machine_folder = folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marginloom-"))
-    return context.getCheckpointDir()
+    on_one_machine = context.master.partition("[")[0] == "local"
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or (on_one_machine and _single_machine_folder)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )

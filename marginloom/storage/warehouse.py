@@ -164,7 +164,7 @@ class Warehouse:
             overtaken = [name for name in changes if latest.get(name) != self._published.get(name)]
             if overtaken:
                 raise WriteConflict(f"changed by another job: {', '.join(overtaken)}")
-            self._files.publish_text(self._version_file(self._version + 1), json.dumps(latest | changes))
+            self._files.publish(self._version_file(self._version + 1), json.dumps(latest | changes).encode())
             self._published |= changes
         finally:
             self._state = dict(self._published)

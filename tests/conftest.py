@@ -13,18 +13,31 @@ from tests.sql_check import Definitions
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+def sample_dir() -> str:
+    """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def data_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The sample ERP, with more nulls, padding and stray references than it has by itself."""
     folder = tmp_path_factory.mktemp("sample-erp")
-    roughen(f"{os.environ['TEST_DATA_DIR']}/sf0.01", folder)
+    roughen(sample_dir, folder)
     return str(folder)
 
 

@@ -38,7 +38,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(
     def arrive(part: int) -> None:
         pq.write_table(source.take(shuffled[part::3]), folder / f"part-{part}.parquet")
 
-    publish = Files.publish_text
+    publish = Files.publish
 
     def publish_and_crash(*arguments: object) -> None:
         publish(*arguments)
@@ -46,7 +46,7 @@ def test_shuffled_batches_and_a_crash_change_nothing(
 
     arrive(0)
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Files, "publish_text", publish_and_crash)
+        patched.setattr(Files, "publish", publish_and_crash)
         feed.catch_up(warehouse, str(tmp_path))
     arrive(1)
     arrive(2)
