@@ -21,7 +21,7 @@ from marginloom.llm.tasks import batch_function, struct_of
 from marginloom.llm.vocabulary import ID_TYPE, Vocabulary
 
 # Larger slices repeat more pieces, and each distinct piece of a slice is merged only once.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def encode_texts(

@@ -35,9 +35,11 @@ def batch_function(
     """
     ship_library(spark)
 
-    def in_slices(*arrays: pa.Array) -> pa.Array:
-        bounds = slice_bounds(arrays[0], slice_bytes)
-        return pa.concat_arrays([kernel(*(array[start:end] for array in arrays)) for start, end in bounds])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for start, end in slice_bounds(arrays[0], slice_bytes):
+                yield kernel(*(array[start:end] for array in arrays))
 
     in_slices.__name__ = getattr(kernel, "__name__", "kernel")
     return F.arrow_udf(in_slices, returns)
