@@ -69,8 +69,11 @@ def _walk(first_steps: DataFrame, steps: DataFrame, ancestry: str) -> DataFrame:
 
 
 def _descend(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Extend the open paths by one edge; a path that finds none has reached a leaf."""
-    return paths.join(steps, F.expr("is_open AND node = parent"), "left").selectExpr(
+    """Extend the open paths by one edge; a path that finds none has reached a leaf.
+
+    Finished paths are dealt out by their root, so that a leaf which most kits share is no hot key.
+    """
+    return paths.join(steps, F.expr("is_open AND IF(is_open, node, root) = parent"), "left").selectExpr(
         "root",
         "merged",
         *named(

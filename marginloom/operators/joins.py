@@ -48,17 +48,21 @@ def join_within_days(
 ) -> DataFrame:
     """Pair rows with equal keys whose dates are at most ``days`` apart.
 
-    Each left row first finds the days on which its key has partners at all, and then meets them by key and day.
-    A hot key is thereby spread over the calendar, and no pair outside the interval is ever formed.
+    Each left row first finds the days on which its key has partners, in its own stretch of the calendar and the two
+    beside it, and then meets them by key and day. A hot key is thereby spread over the calendar, and no pair outside
+    the interval is ever formed.
 
     Returns:
         The pairs with their ``days_apart``, and as ``partners`` the number of pairs of the same ``left_key``.
     """
     left_date, right_date = dates
-    partner_days = right.groupBy(*on, right_date).count()
+    left_bucket, right_bucket = (f"floor(unix_date({date}) / {days + 1})" for date in dates)
+    nearby = f"explode(sequence({right_bucket} - 1, {right_bucket} + 1)) AS _bucket"
+    partner_days = right.groupBy(*on, right_date).count().selectExpr("*", nearby)
     return (
-        left.join(partner_days, list(on))
-        .selectExpr("*", f"abs(datediff({left_date}, {right_date})) AS days_apart")
+        left.selectExpr("*", *named(_bucket=left_bucket))
+        .join(partner_days, [*on, "_bucket"])
+        .selectExpr("* EXCEPT (_bucket)", f"abs(datediff({left_date}, {right_date})) AS days_apart")
         .where(f"days_apart <= {days}")
         .repartition(*left_key)
         .selectExpr("* EXCEPT (count)", f"sum(count) OVER (PARTITION BY {', '.join(left_key)}) AS partners")

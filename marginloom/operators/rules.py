@@ -7,16 +7,12 @@ from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marginloom.codes import ANY
-from marginloom.functions.sql import Scalar, array, literal, named, struct
+from marginloom.functions.sql import array, literal, named, struct
 from marginloom.operators.frames import least_per_key
 from marginloom.operators.staging import stage
 
-# With more distinct bounds than this, a range's values are matched as they are instead of being rounded first.
-MAX_BOUNDS = 256
-
 
 @dataclass(frozen=True)
 class Range:
@@ -29,14 +25,15 @@ class Range:
 
 @dataclass(frozen=True)
 class RuleLookup:
-    """The winning rule of every case, and the expression that tells a row's case."""
+    """The winning rule of every case, the expression that tells a row's case, and the bounds that it rounds to."""
 
     case: str
+    bounds: DataFrame
     winners: DataFrame
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the struct column ``rule`` with each row's best rule, or null if none applies."""
-        return rows.join(self.winners, F.expr(f"{self.case} = _case"), "left").drop("_case")
+        return _with_case(rows, self.case, self.bounds).join(self.winners, "_case", "left").drop("_case")
 
 
 def resolve_rules(
@@ -63,8 +60,8 @@ def resolve_rules(
     """
     fields = {f"{column}_{rank}": value for column, values in scope.items() for rank, value in enumerate(values)}
     covered = ["true"]
-    for index, (span, bounds) in enumerate(zip(ranges, _bounds(rules, ranges))):
-        fields[f"range_{index}"] = _rounded_down(span.value, [None, *bounds]) if bounds else span.value
+    for index, span in enumerate(ranges):
+        fields[f"range_{index}"] = f"array_max(filter(_bounds.range_{index}, bound -> bound <= {span.value}))"
         covered.append(f"_case.range_{index} >= {span.start}")
         if span.end:
             covered.append(f"_case.range_{index} < {span.end}")
@@ -73,8 +70,10 @@ def resolve_rules(
     patterns = product(*([*exact, literal(ANY)] for exact in choices))
     ranked = array(struct(_rank=str(rank), **dict(zip(scope, pattern))) for rank, pattern in enumerate(patterns))
     terms = [column for column in rules.columns if column not in scope]
+    case, bounds = struct(**fields), _bounds(rules, ranges)
     candidates = (
-        rows.selectExpr(*named(**fields))
+        _with_case(rows, case, bounds)
+        .selectExpr("_case.*")
         .distinct()
         .selectExpr(*named(_case=struct(*fields)))
         .selectExpr("_case", f"inline({ranked})")
@@ -83,27 +82,18 @@ def resolve_rules(
         .selectExpr("_case", *named(_merit=struct("_rank", *prefer), rule=struct(*terms)))
     )
     winners = least_per_key(candidates, ["_case"], by=["_merit", "rule"]).drop("_merit")
-    return RuleLookup(struct(**fields), stage(winners, "winning-rules"))
+    return RuleLookup(case, bounds, stage(winners, "winning-rules"))
 
 
-def _bounds(rules: DataFrame, ranges: Sequence[Range]) -> list[list[Scalar]]:
-    """The sorted bounds that the rules use in each range; none at all if there are too many."""
-    if not ranges:
-        return []
-    one_bound_each = array(
-        struct(**{f"range_{index}": column if other is span else "NULL" for index, other in enumerate(ranges)})
-        for span in ranges
-        for column in filter(None, (span.start, span.end))
-    )
-    found = rules.selectExpr(f"inline({one_bound_each})").distinct().take(MAX_BOUNDS + 1)
-    if len(found) > MAX_BOUNDS:
-        found = []
-    return [sorted({row[index] for row in found} - {None}) for index in range(len(ranges))]
-
-
-def _rounded_down(value: str, bounds: Sequence[Scalar]) -> str:
-    """A binary search for the last bound that is not above the value; the first stands for anything lower."""
-    if len(bounds) == 1:
-        return literal(bounds[0])
-    lower, upper = bounds[: len(bounds) // 2], bounds[len(bounds) // 2 :]
-    return f"IF({value} >= {literal(upper[0])}, {_rounded_down(value, upper)}, {_rounded_down(value, lower)})"
+def _bounds(rules: DataFrame, ranges: Sequence[Range]) -> DataFrame:
+    """One row with the distinct bounds that the rules use in each range. Its size does not depend on the rows."""
+
+    def distinct(span: Range) -> str:
+        return f"array_union(collect_set({span.start}), collect_set({span.end or span.start}))"
+
+    by_range = struct(**{f"range_{index}": distinct(span) for index, span in enumerate(ranges)}, rules="count(*)")
+    return stage(rules.coalesce(1).selectExpr(*named(bounds=by_range)), "rule-bounds")
+
+
+def _with_case(rows: DataFrame, case: str, bounds: DataFrame) -> DataFrame:
+    return rows.withColumn("_bounds", bounds.scalar()).selectExpr("* EXCEPT (_bounds)", *named(_case=case))

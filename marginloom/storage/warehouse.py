@@ -9,6 +9,7 @@ that stops leaves the last published state, and a frame that was read earlier ke
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Iterator, Sequence
@@ -25,6 +26,8 @@ from marginloom.functions.sql import literal, one_of
 from marginloom.operators.staging import scratch_path
 from marginloom.storage.files import Files
 
+log = logging.getLogger(__name__)
+
 # Some partitions of a table, each given by values for its leading partition columns. None is the whole table.
 Scope = Sequence[Sequence[int | str]] | None
 
@@ -160,15 +163,23 @@ class Warehouse:
         if self._open_transactions or not changes:
             return
         try:
-            latest = self._read_latest()
-            overtaken = [name for name in changes if latest.get(name) != self._published.get(name)]
-            if overtaken:
-                raise WriteConflict(f"changed by another job: {', '.join(overtaken)}")
-            self._files.publish(self._version_file(self._version + 1), json.dumps(latest | changes).encode())
+            while not self._publish_on_latest(changes):
+                log.info("another job published at the same moment; trying again")
             self._published |= changes
         finally:
             self._state = dict(self._published)
 
+    def _publish_on_latest(self, changes: dict) -> bool:
+        latest = self._read_latest()
+        overtaken = [name for name in changes if latest.get(name) != self._published.get(name)]
+        if overtaken:
+            raise WriteConflict(f"changed by another job: {', '.join(overtaken)}")
+        try:
+            self._files.publish(self._version_file(self._version + 1), json.dumps(latest | changes).encode())
+        except FileExistsError:
+            return False
+        return True
+
     def _read_latest(self) -> dict:
         while self._files.exists(self._version_file(self._version + 1)):
             self._version += 1
