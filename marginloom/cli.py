@@ -113,9 +113,9 @@ FILES = option("--files", help="a path or glob pattern; by default the landed_fi
 
 @command(FILES, option("--carrier"), option("--destination"), option("--year", type=int), MONTH_NUMBER)
 def load_carrier_bills(run: Context) -> DataFrame:
-    """Load carrier bills, and show the refused files."""
+    """Load carrier bills, and show what was loaded for each carrier."""
     filters = run.args.carrier, run.args.destination, run.args.year, run.args.month
-    return loads.load_carrier_bills(run.warehouse, run.files("carrier"), *filters).problems
+    return loads.bill_summary(loads.load_carrier_bills(run.warehouse, run.files("carrier"), *filters).rows)
 
 
 @command(MONTH, option("--carrier"), option("--destination"))

@@ -18,6 +18,9 @@ COMPACT_DATE = (r"^\d{8}$", "yyyyMMdd")
 _DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 _WHOLE_NUMBER = r"^ *[+-]?\d{1,9}(\.0*)? *$"
 _QUOTED = r'"((?:[^"]++|"")*+)"'
+# A code point that is no character marks where a field's quoted part ends.
+_END_OF_QUOTES = "\uffff"
+_DOUBLED_INSIDE_QUOTES = rf'"(")(?=[^\n{_END_OF_QUOTES}]*+{_END_OF_QUOTES})|{_END_OF_QUOTES}'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Dots, currency signs, spaces and non-breaking spaces carry no meaning in an Italian amount.
 _ITALIAN_DECORATION = ".€ \N{NO-BREAK SPACE}"
@@ -46,6 +49,11 @@ def number_with_either_mark(text: str, data_type: str) -> str:
     return plain_number(f"IF({has_decimal_comma}, translate({text}, ',.', '.'), {text})", data_type)
 
 
+def number_with_comma_first(text: str, data_type: str) -> str:
+    """A number in which a comma, wherever it stands, is the decimal mark and makes every dot a thousands mark."""
+    return plain_number(f"IF(contains({text}, ','), translate({text}, ',.', '.'), {text})", data_type)
+
+
 def date_in(text: str, *layouts: tuple[str, str]) -> str:
     """A valid date in one of the given layouts."""
     branches = " ".join(
@@ -72,5 +80,6 @@ def csv_fields(line: str, separator: str) -> str:
     A line with quotes is first rewritten without them, with line feeds as separators: no field can contain one.
     """
     field = f"concat({separator}, {literal(f'(?:{_QUOTED})?([^')}, {separator}, ']*)')"
-    unquoted = f"""replace(regexp_replace({separator} || {line}, {field}, '\\n$1$2'), '""', '"')"""
+    marked = f"regexp_replace({separator} || {line}, {field}, '\\n$1{_END_OF_QUOTES}$2')"
+    unquoted = f"regexp_replace({marked}, {literal(_DOUBLED_INSIDE_QUOTES)}, '$1')"
     return f"""IF(contains({line}, '"'), split(substring({unquoted}, 2), '\\n'), split({line}, {separator}))"""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money_totals
-from marginloom.functions.periods import Month
+from marginloom.functions.periods import Month, months_in
 from marginloom.functions.sql import literal, measures, named
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import missing_from, replace_versions
@@ -31,12 +31,11 @@ PROBLEM_FINDERS = {
     "fx": fx_files.unreadable_files,
     "requests": requests.unreadable_lines,
 }
-_PROBLEMS_LOGGED = 10
 
 
 @dataclass(frozen=True)
 class Load:
-    """What a load read from the files, and the ``file_id``, ``record_no`` and ``reason`` of what it refused."""
+    """What a load took from the files, and the ``file_id``, ``record_no`` and ``reason`` of what it refused."""
 
     rows: DataFrame
     problems: DataFrame
@@ -50,19 +49,37 @@ def load_carrier_bills(
     year: int | None = None,
     month: int | None = None,
 ) -> Load:
-    """Store the files' shipments, or those that pass the given filters, each bill replacing its older version."""
+    """Store the files' shipments, or those that pass the given filters, each bill replacing its older version.
+
+    The load's rows are those that are in force afterwards; ``bill_summary`` adds them up.
+    """
     filters = {"carrier": carrier, "destination": destination, "year": year, "month": month}
     wanted = " AND ".join(f"{column} = {literal(value)}" for column, value in filters.items() if value is not None)
 
     def store() -> DataFrame:
         incoming = stage(carrier_files.parse_shipments(files).where(wanted or "true"), "carrier-bills")
-        months = _report_months(incoming)
+        months = months_in(incoming)
         stored = warehouse.read(tables.CARRIER_SHIPMENTS, months)
         merged = replace_versions(stored, incoming, carrier_files.BILL_KEYS, carrier_files.BILL_VERSION)
-        warehouse.replace(tables.CARRIER_SHIPMENTS, merged, months)
-        return incoming
-
-    return _load(warehouse, files, "carrier", store)
+        in_force = warehouse.replace(tables.CARRIER_SHIPMENTS, merged, months).where(wanted or "true")
+        return in_force.join(incoming.selectExpr("file_id").distinct(), "file_id", "left_semi")
+
+    load = _load(warehouse, files, "carrier", store)
+    if log.isEnabledFor(logging.INFO):
+        for figures in bill_summary(load.rows).toLocalIterator():
+            log.info("loaded for %s: %d shipments costing %s euros, in %s", *figures)
+    return load
+
+
+def bill_summary(shipments: DataFrame) -> DataFrame:
+    """Each carrier's number of ``shipments``, their ``total`` cost and their ``months``, and the same for all."""
+    months = "array_join(sort_array(collect_set(format_string('%d-%02d', year, month))), ', ')"
+    return (
+        shipments.rollup("carrier")
+        .agg(*measures(is_total="grouping(carrier) = 1", shipments="count(*)", **money_totals("total"), months=months))
+        .orderBy("is_total", "carrier")
+        .selectExpr("IF(is_total, 'all carriers', carrier) AS carrier", "shipments", "total", "months")
+    )
 
 
 def remove_carrier_bill(
@@ -119,19 +136,13 @@ def all_problems(files: DataFrame) -> DataFrame:
     return stack(*(_problems(files, kind) for kind in PROBLEM_FINDERS))
 
 
-def warn_of_problems(files: DataFrame, kind: str) -> None:
-    """Log the first few faults in the files of one kind."""
-    for problem in _problems(files, kind).orderBy("file_id", "record_no").take(_PROBLEMS_LOGGED):
-        log.warning("%s file %s, record %s: %s", kind, problem.file_id, problem.record_no or "-", problem.reason)
-
-
-def _report_months(shipments: DataFrame) -> list[Month]:
-    """Log the shipments, cost and carriers that were read for each month, and return the months."""
-    figures = measures(shipments="count(*)", **money_totals("total"), carriers="count(DISTINCT carrier)")
-    by_month = sorted(shipments.groupBy("year", "month").agg(*figures).collect())
-    for month_figures in by_month:
-        log.info("%d-%02d: %d shipments costing %s euros from %d carriers", *month_figures)
-    return [Month(row.year, row.month) for row in by_month]
+def record_problems(warehouse: Warehouse, files: DataFrame, kind: str) -> DataFrame:
+    """Add every fault in the files of one kind to the stored ones, warn of their number, and return them."""
+    problems, scope = stage(_problems(files, kind), "file-problems"), [(kind,)]
+    warehouse.append(tables.FILE_PROBLEMS, problems.subtract(warehouse.read(tables.FILE_PROBLEMS, scope)))
+    if count := problems.count():
+        log.warning("%d %s files or records were refused; the table file_problems has each reason", count, kind)
+    return problems.drop("kind")
 
 
 def _problems(files: DataFrame, kind: str) -> DataFrame:
@@ -140,14 +151,5 @@ def _problems(files: DataFrame, kind: str) -> DataFrame:
 
 def _load(warehouse: Warehouse, files: DataFrame, kind: str, store: Callable[[], DataFrame]) -> Load:
     """Run ``store`` and record the files' faults, publishing both together."""
-    problems = _problems(files, kind)
-
-    def record_problems() -> DataFrame:
-        scope = [(kind,)]
-        return warehouse.replace(
-            tables.FILE_PROBLEMS, stack(warehouse.read(tables.FILE_PROBLEMS, scope), problems).distinct(), scope
-        )
-
     with warehouse.transaction():
-        rows, _ = in_parallel(warehouse.spark, [store, record_problems])
-    return Load(rows, problems.drop("kind"))
+        return Load(*in_parallel(warehouse.spark, [store, lambda: record_problems(warehouse, files, kind)]))

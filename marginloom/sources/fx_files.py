@@ -6,30 +6,22 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions import parsing
 from marginloom.functions.sql import literal, named
-from marginloom.functions.text import matches
 from marginloom.operators.frames import greatest_per_key
 from marginloom.sources.landed import compute_once, files_of_kind
 
 RATE_KEYS = ("rate_date", "currency")
 RATE_VERSION = ("loaded_at", "file_id", "position")
 
-_QUOTES = "ARRAY<STRUCT<_currency: STRING, _rate: STRING>>"
-# The dated element lies directly in the envelope, or inside one undated wrapper.
-_ENVELOPE = f"""
-    `Cube` ARRAY<STRUCT<
-        _time: STRING,
-        `Cube`: ARRAY<STRUCT<_time: STRING, _currency: STRING, _rate: STRING, `Cube`: {_QUOTES}>>>>,
-    _corrupt_record STRING"""
-_DAYS = """flatten(transform(envelope.`Cube`, outer_cube -> IF(
-    outer_cube._time IS NOT NULL,
-    array(struct(
-        outer_cube._time AS day,
-        transform(outer_cube.`Cube`, quote -> struct(quote._currency, quote._rate)) AS quotes)),
-    transform(coalesce(outer_cube.`Cube`, array()), inner_cube -> struct(
-        inner_cube._time AS day,
-        inner_cube.`Cube` AS quotes)))))"""
-# The XML reader stops at the end of the root element and would overlook anything after it.
-_ENDS_WITH_MARKUP = r">\s*\z"
+_CUBE = "*[local-name() = 'Cube']"
+_FIRST_DAY = f"(//{_CUBE}[@time])[1]"
+_QUOTES = f"{_FIRST_DAY}//{_CUBE}[@currency and @rate]"
+# XPath fails the job on broken XML, and the lenient reader overlooks what follows the root. So a file is put inside an
+# element of ours that ends in a marker: it parses only if that is reached, and is then checked for a single root.
+_PROLOG = r"\A(?:<\?xml\s[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
+_WRAPPED = f"'<landed_file>' || regexp_replace(body, {literal(_PROLOG)}, '') || '<landed_end>1</landed_end></landed_file>'"
+_PARSED = "from_xml(wrapped, 'landed_end INT, _corrupt_record STRING')"
+_PARSES = "parsed.landed_end = 1 AND parsed._corrupt_record IS NULL AND NOT contains(body, '</landed_')"
+_HAS_ONE_ROOT = "count(/*/*) = 2 and not(/*/text()[normalize-space()])"
 
 
 def parse_quotes(landed_files: DataFrame) -> DataFrame:
@@ -37,10 +29,10 @@ def parse_quotes(landed_files: DataFrame) -> DataFrame:
     return (
         _first_days(landed_files)
         .where("rate_date IS NOT NULL")
-        .selectExpr("*", "posexplode(quotes) AS (position, quote)")
+        .selectExpr("*", "posexplode_outer(arrays_zip(currency, rate)) AS (position, quote)")
         .selectExpr(
             "rate_date",
-            *named(currency="quote._currency", rate=parsing.plain_number("quote._rate", "DECIMAL(18, 6)")),
+            *named(currency="quote.currency", rate=parsing.plain_number("quote.rate", "DECIMAL(18, 6)")),
             "file_id",
             "position",
             "received_at AS loaded_at",
@@ -71,19 +63,25 @@ def unreadable_files(landed_files: DataFrame) -> DataFrame:
 
 
 def _first_days(landed_files: DataFrame) -> DataFrame:
-    """Each file with the date and the quotes of its first dated element."""
-    well_formed = f"envelope._corrupt_record IS NULL AND {matches('body', _ENDS_WITH_MARKUP)}"
-    first_day = f"IF(well_formed, get(filter({_DAYS}, candidate -> candidate.day IS NOT NULL), 0), NULL)"
+    """Each file with the date of its first dated element, at any depth, and the lists of currencies and rates in it."""
+
+    def found(path: str, function: str = "xpath") -> str:
+        return f"IF(well_formed, {function}(wrapped, {literal(path)}), NULL)"
+
     return (
         files_of_kind(landed_files, "fx")
-        .transform(compute_once, "envelope", f"from_xml(body, {literal(_ENVELOPE)})")
-        .selectExpr("*", *named(well_formed=well_formed))
-        .transform(compute_once, "first_day", first_day)
+        .selectExpr("*", *named(wrapped=_WRAPPED))
+        .transform(compute_once, "parsed", _PARSED)
+        .transform(compute_once, "well_formed", f"IF({_PARSES}, xpath_boolean(wrapped, '{_HAS_ONE_ROOT}'), false)")
+        .transform(compute_once, "day", found(f"{_FIRST_DAY}/@time", "xpath_string"))
         .selectExpr(
             "file_id",
             "received_at",
             "well_formed",
-            "first_day.quotes",
-            *named(rate_date=parsing.date_in("first_day.day", parsing.ISO_DATE)),
+            *named(
+                rate_date=parsing.date_in("day", parsing.ISO_DATE),
+                currency=found(f"{_QUOTES}/@currency"),
+                rate=found(f"{_QUOTES}/@rate"),
+            ),
         )
     )

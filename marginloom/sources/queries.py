@@ -12,9 +12,9 @@ from marginloom.storage.warehouse import Warehouse
 
 
 def carrier_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shipment in the carriers' files as a typed row. Refused files are logged."""
+    """Every shipment in the carriers' files as a typed row. Refused files are recorded and counted."""
     files = Books(spark, data_dir).landed_files
-    loads.warn_of_problems(files, "carrier")
+    loads.record_problems(Warehouse.temporary(spark), files, "carrier")
     return carrier_files.parse_shipments(files).drop("loaded_at")
 
 
@@ -50,9 +50,9 @@ def stock_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_requests_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accountants' requests as one typed table without repeats. Unreadable lines are logged."""
+    """Accountants' requests as one typed table without repeats. Unreadable lines are recorded and counted."""
     books = Books(spark, data_dir)
-    loads.warn_of_problems(books.landed_files, "requests")
+    loads.record_problems(Warehouse.temporary(spark), books.landed_files, "requests")
     return books.review_requests
 
 

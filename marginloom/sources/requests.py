@@ -50,6 +50,7 @@ _CONTENT = ("requested_at", "action", "user_name", "remove", *DETAIL_FIELDS)
 _LINE_SCHEMA = f"id BIGINT, `at` STRING, action VARIANT, `user` STRING, remove BOOLEAN, {DETAIL_SCHEMA}"
 _REQUESTED_AT = f"""IF({matches("request.`at`", r"^\d{4}-\d\d-\d\d")},
     from_csv(request.`at`, 'moment TIMESTAMP', map('timeZone', 'UTC')).moment, NULL)"""
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _IS_REQUEST = "request.id IS NOT NULL AND requested_at IS NOT NULL AND schema_of_variant(request.action) <=> 'STRING'"
 
 
@@ -113,7 +114,7 @@ def same_subjects(logged: DataFrame, some: DataFrame) -> DataFrame:
 
 def _lines(landed_files: DataFrame) -> DataFrame:
     # Read as a list of one object, so that anything after the object's end is a syntax error.
-    objects = f"from_json('[' || line || ']', {literal(f'ARRAY<STRUCT<{_LINE_SCHEMA}>>')})"
+    objects = f"from_json('[' || line || ']', {literal(f'ARRAY<STRUCT<{_LINE_SCHEMA}>>')}, {_STRICT_JSON})"
     return (
         files_of_kind(landed_files, "requests")
         .selectExpr("file_id", f"posexplode({ALL_LINES}) AS (position, line)")

@@ -72,11 +72,12 @@ def _checked_records(landed_files: DataFrame) -> DataFrame:
     }
 
     def number(field: str, data_type: str) -> str:
-        return parsing.number_with_either_mark(f"coalesce({field}, '0')", data_type)
+        return parsing.number_with_comma_first(f"coalesce({field}, '0')", data_type)
 
     return (
         files_of_kind(landed_files, "tariff")
-        .transform(compute_once, "lines", lines)
+        .transform(compute_once, "content", lines)
+        .selectExpr("*", "IF(array_size(content) > 0, content, array('')) AS lines")
         .selectExpr("*", *named(separator=parsing.commonest_separator("get(lines, 0)")))
         .selectExpr("*", *named(names=names))
         .selectExpr("*", "posexplode(lines) AS (record_no, line)")
