@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.catalog import ready_made_queries
 from marginloom.codes import ANY
 from marginloom.costing.year_end import SCOPES
-from marginloom.functions.periods import Month
+from marginloom.functions.periods import Month, Span
 from marginloom.margins.cases import case_margins
 from marginloom.plans import costs, links, loads, margins, reports, reruns, reviews
 from marginloom.plans.books import Books
-from marginloom.plans.stored import with_prepared_costs, with_stored
+from marginloom.plans.stored import last_loaded_month, with_prepared_costs, with_stored
 from marginloom.quality import trends
 from marginloom.reporting.documents import matching_items
 from marginloom.reporting.statement import DIMENSIONS
@@ -66,6 +66,21 @@ class Context:
         """The same, for reports that also need certified costs."""
         return with_prepared_costs(self.stored_books, self.warehouse) if self.args.warehouse else self.books
 
+    @property
+    def linked_books(self) -> Books:
+        """The same, for reconciling the period from the stored costs, links and match states."""
+        books = self.stored_books.using(months=self.period.months)
+        return self.with_links(with_prepared_costs(books, self.warehouse) if self.args.warehouse else books)
+
+    def with_links(self, books: Books) -> Books:
+        return links.with_stored_links(books, self.warehouse, [self.period.year]) if self.args.warehouse else books
+
+    @property
+    def period(self) -> Span:
+        year, last_month = self.args.period_end
+        by_default = last_loaded_month(self.warehouse, year) if self.args.warehouse else 12
+        return Span(year, self.args.first_month, last_month or by_default)
+
     @property
     def months(self) -> list[Month] | None:
         return [self.args.month] if self.args.month else None
@@ -99,6 +114,10 @@ def year_month(text: str) -> Month:
     return Month(day.year, day.month)
 
 
+def year_or_month(text: str) -> tuple[int, int | None]:
+    return (int(text), None) if text.isdigit() else year_month(text)
+
+
 def number(text: str) -> Decimal:
     return Decimal(str(float(text)))
 
@@ -107,6 +126,9 @@ YEAR = option("year", type=int)
 MONTH = option("month", type=year_month, help="YYYY-MM")
 ANY_MONTH = option("month", type=year_month, nargs="?", help="YYYY-MM")
 MONTH_NUMBER = option("--month", type=int, choices=range(1, 13), metavar="1..12")
+PERIOD_END = option("period_end", type=year_or_month, help="YYYY-MM, or YYYY for that year's last loaded month")
+FIRST_MONTH = option("--first-month", type=int, choices=range(1, 13), metavar="1..12", default=1)
+ORDERLESS = option("--orderless", action="store_true", help="also bridge the shipments without an order number")
 DIMENSION = option("--by", choices=DIMENSIONS, default="channel")
 FILES = option("--files", help="a path or glob pattern; by default the landed_files table")
 
@@ -224,6 +246,24 @@ def correct_year_end(run: Context) -> DataFrame:
     return correction.changes
 
 
+@command(YEAR)
+def extend_corrected_history(run: Context) -> None:
+    """Add the ERP's months after a corrected year to the corrected history."""
+    costs.add_later_months(run.books, run.warehouse, run.args.year)
+
+
+@command(YEAR)
+def undo_year_end(run: Context) -> None:
+    """Put a corrected December back as it was, and keep the months added since."""
+    costs.undo_year_end(run.warehouse, run.args.year)
+
+
+@command(ANY_MONTH)
+def extract_sales(run: Context) -> None:
+    """Store the BI tool's sales fact for one month, or for all."""
+    reports.store_sales_extract(run.books.using(months=run.months), run.warehouse)
+
+
 @command(option("feed", choices=list(FEEDS)), option("--every", help='keep running, for example every "5 minutes"'))
 def follow(run: Context) -> None:
     """Apply the source files that have arrived since a feed last ran."""
@@ -254,19 +294,38 @@ def customers(run: Context) -> DataFrame:
     return reports.customer_drill(run.stored_books, run.args.year, run.args.month, run.args.by, run.args.member)
 
 
-@command(MONTH, option("--term", help="show what this term is made of"))
+@command(PERIOD_END, FIRST_MONTH, ORDERLESS, option("--term", help="show what this term is made of"))
 def bridge(run: Context) -> DataFrame:
-    """Show the bridge from the cost of goods sold to the accounts, year to date."""
+    """Show the bridge from the cost of goods sold to the accounts."""
     if run.args.term:
-        return reports.cogs_bridge_detail(run.costed_books, *run.args.month, run.args.term)
-    return reports.cogs_bridge(run.costed_books, *run.args.month)
+        detail = reports.cogs_bridge_detail(run.linked_books, [run.period], run.args.term, run.args.orderless)
+        return detail.orderBy("position")
+    return reports.cogs_bridge(run.linked_books, run.period, run.args.orderless)
+
 
+@command(PERIOD_END, FIRST_MONTH, ORDERLESS)
+def link_and_reconcile(run: Context) -> DataFrame:
+    """Link a year's documents, store the match decisions, and show the bridge from what is stored."""
+    reruns.relink_year(run.books, run.warehouse, run.period.year)
+    return reports.cogs_bridge(run.linked_books, run.period, run.args.orderless)
 
-@command(option("what", choices=("purchases", "packaging")), MONTH, option("--supplier", help="show its documents"))
+
+@command(PERIOD_END, FIRST_MONTH, ORDERLESS)
+def reconcile_period(run: Context) -> DataFrame:
+    """Show a period's tie-out, bridge, and totals of purchases and packaging."""
+    return reports.period_reconciliation(run.linked_books, [run.period], run.args.orderless)
+
+
+@command(
+    option("what", choices=("purchases", "packaging")),
+    PERIOD_END,
+    FIRST_MONTH,
+    option("--supplier", help="show its documents"),
+)
 def reconcile(run: Context) -> DataFrame:
-    """Show what was booked against what the warehouse received, year to date."""
+    """Show by supplier what was booked in a period against what the warehouse received."""
     report = reports.purchase_reconciliation if run.args.what == "purchases" else reports.packaging_reconciliation
-    return report(run.stored_books, *run.args.month, run.args.supplier)
+    return report(run.with_links(run.stored_books), run.period, run.args.supplier)
 
 
 @command(

@@ -58,7 +58,8 @@ GOODS = "MERCE"
 SERVICE = "SERVIZIO"
 OTHER_ITEM = "ALTRO"
 
-# Destination areas.
+# The ISO code of the company's country, and the destination areas.
+HOME_COUNTRY = "IT"
 DOMESTIC = "ITALIA"
 ABROAD = "ESTERO"
 

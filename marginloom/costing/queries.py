@@ -113,3 +113,13 @@ def year_end_correction_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
     year = books.settings.current_year - 1
     return stack(*(costs.correct_year_end(books, warehouse, year, scope).changes for scope in year_end.SCOPES))
+
+
+def year_end_correction_undo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's last December as corrected, and as put back after the ERP's later months were added."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    year, (history,) = books.settings.current_year - 1, books.share("erp_history")
+    at_year_end = books.using(erp_history=history.where(f"year <= {year}"))
+    correction = costs.correct_year_end(at_year_end, warehouse, year, apply=True)
+    corrected = costs.add_later_months(books, warehouse, year)
+    return year_end.undo_report(correction.changes, corrected, costs.undo_year_end(warehouse, year), year)

@@ -128,3 +128,23 @@ def corrected_history(erp_history: DataFrame, changes: DataFrame, year: int) ->
         *named(year=literal(year), month="12", closing_qty="new_qty", closing_value="new_value"),
     )
     return upsert(erp_history, decembers, ITEM_MONTH)
+
+
+def undo_report(changes: DataFrame, corrected: DataFrame, restored: DataFrame, year: int) -> DataFrame:
+    """For each corrected item, its December before and after the undo, and how many later months it has."""
+
+    def december(history: DataFrame, state: str) -> DataFrame:
+        figures = {f"{state}_qty": "closing_qty", f"{state}_value": "closing_value"}
+        return history.where(f"year = {year} AND month = 12").selectExpr("item", *named(**figures))
+
+    states = stack(
+        changes.selectExpr("item", "IF(action = 'UPDATE', 'RESTORED', 'REMOVED') AS action"),
+        december(corrected, "corrected"),
+        december(restored, "restored"),
+    )
+    return (
+        stack(states, restored.where(f"year > {year}").selectExpr("item", "month"))
+        .groupBy("item")
+        .agg(*measures(**{column: f"max({column})" for column in states.columns[1:]}, later_rows="count(month)"))
+        .where("action IS NOT NULL")
+    )

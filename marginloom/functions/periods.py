@@ -42,6 +42,25 @@ class Month(NamedTuple):
         return datetime.date(self.year, self.month, 1)
 
 
+class Span(NamedTuple):
+    """A run of months within one year, both ends included."""
+
+    year: int
+    first_month: int
+    last_month: int
+
+    @property
+    def months(self) -> list[Month]:
+        if not 1 <= self.first_month <= self.last_month <= 12:
+            raise ValueError(f"months {self.first_month} to {self.last_month} are no part of a year")
+        return months_of([self.year])[self.first_month - 1 : self.last_month]
+
+
+def spans_of(years: Iterable[int], first_months: Iterable[int] = range(1, 13)) -> list[Span]:
+    """Every run of months of the given years that begins in one of the first months."""
+    return [Span(year, first, last) for year in years for first in first_months for last in range(first, 13)]
+
+
 def months_of(years: Iterable[int]) -> list[Month]:
     """All months of the given years, in order."""
     return [Month(year, month) for year in years for month in range(1, 13)]

@@ -7,30 +7,35 @@ that are unsigned on credit notes. A refresh recomputes what it has a rate for a
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom import codes
 from marginloom.functions.amounts import money, or_zero, percent_of, rounded_ratio, total
 from marginloom.functions.periods import year_and_month
-from marginloom.functions.sql import first_label, literal, measures, named
+from marginloom.functions.sql import literal, measures, named, one_of, struct
 from marginloom.functions.text import non_blank
 from marginloom.margins import pricing
-from marginloom.margins.components import CARD_FEE_RATE, PLATFORM_START, REFUNDS_NOTHING, with_flat_rates
+from marginloom.margins.components import CARD_FEE_RATE, PLATFORM_START, REFUNDS_NOTHING
 from marginloom.operators.joins import LINE_RANGE, join_to_lines
-from marginloom.operators.staging import stage
-from marginloom.sales.attributes import COUNTRY_NAME, RATE_KEY
+from marginloom.sales.attributes import RATE_KEY
 from marginloom.sales.lines import HEADER_COLUMNS, LINE_KEY
 
 # From this day on, duties and inbound freight are part of the stock's cost and are no longer charged per line.
 LANDED_COST_START = datetime.date(2020, 9, 30)
-# Trade customers' codes start with this, and they are a freight zone of their own.
-TRADE_ZONE = "B2B"
-# Kinds of rate rule that are set per item type; outbound freight also per zone, in ``area``.
-ITEM_TYPE_RATES = ("DUTY", "INBOUND_FREIGHT")
-FREIGHT_RATE = "FREIGHT"
+# Trade customers' codes start with this, and they have a freight rate of their own.
+TRADE_PREFIX = "B2B"
+# The customer for whom no freight is estimated.
+NO_FREIGHT_CUSTOMER = "135774"
 
 _IS_FREIGHT = f"(item <=> {literal(codes.FREIGHT_ITEM)})"
+_FREIGHT_RATE = f"""CASE
+    WHEN customer = {literal(NO_FREIGHT_CUSTOMER)} THEN 0
+    WHEN startswith(customer, {literal(TRADE_PREFIX)}) THEN freight_b2b
+    WHEN upper(trim(country)) = {literal(codes.HOME_COUNTRY)} THEN freight_home
+    ELSE freight_abroad END"""
 
 
 def refresh_cost_split(
@@ -39,23 +44,31 @@ def refresh_cost_split(
     customers: DataFrame,
     item_master: DataFrame,
     rate_rules: DataFrame,
+    item_type_rates: DataFrame,
+    standard_costs: DataFrame,
 ) -> DataFrame:
-    """One row per line of every sales document, with all the costs of the old table.
+    """One row per line of every sales document, with all the costs of the old table; none is null.
 
-    Outbound freight uses the ``FREIGHT`` rule of the item type and zone. Without one it is estimated at the
-    share of the price that customers paid for freight on such goods.
+    A percentage comes from the channel's or store's general rule in force on the document's date, or from the item
+    type. ``standard_material`` uses the standard cost fixed at the end of the quarter before, and
+    ``monthly_material`` is the old system's own figure.
     """
-    lines = stage(_lines(sale_docs, sale_doc_details, customers, item_master), "legacy-lines")
 
     def cost(rate: str, waived: str = "false", kept: str = "NULL") -> str:
         return money(f"IF({waived}, 0, coalesce({percent_of('amount', rate)}, {kept}, 0))")
 
-    unrefunded = f"is_service OR {REFUNDS_NOTHING}"
+    items = item_master.selectExpr("item", "is_good", "item_type").join(item_type_rates, "item_type", "left")
+    lines = _lines(sale_docs, sale_doc_details, customers).join(items, "item", "left")
+    lines = lines.join(standard_costs, ["item", "quarter_end"], "left")
+    lines = _with_rates(lines, rate_rules, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST])
+    lines = _with_rates(lines, rate_rules, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
+
+    is_service = "is_good IS FALSE"
+    unrefunded = f"{is_service} OR {REFUNDS_NOTHING}"
     before_platform = f"doc_date < {literal(PLATFORM_START)}"
     in_stock_cost = f"doc_date >= {literal(LANDED_COST_START)}"
     is_photo_sample = f"doc_type = {codes.REPLACEMENT} AND project_code = {literal(codes.PHOTO_SAMPLES)}"
-    material = f"coalesce({money('qty * standard_cost')}, legacy.material, 0)"
-    return _with_rates(lines, rate_rules).selectExpr(
+    return lines.selectExpr(
         *LINE_KEY,
         *year_and_month("doc_date"),
         "item",
@@ -64,33 +77,34 @@ def refresh_cost_split(
             platform_fee=cost("platform_rate", f"{unrefunded} OR {before_platform}", kept="legacy.platform"),
             agent_commission=money("coalesce(nullif(agent_commission, 0), legacy.agent, 0)"),
             collection_fee=cost(CARD_FEE_RATE),
-            insurance=cost("insurance_rate", "is_service"),
-            interest=cost("interest_rate", "is_service"),
+            insurance=cost("insurance_rate", is_service),
+            interest=cost("interest_rate", is_service),
             packaging=cost("packaging_rate", unrefunded),
-            logistics=cost("logistics_rate", "is_service"),
-            retailer_bonus=cost("bonus_rate"),
-            duties=cost("duty_rate", in_stock_cost),
-            inbound_freight=cost("inbound_freight_rate", in_stock_cost),
-            estimated_freight=cost("freight_rate", unrefunded),
+            logistics=cost("logistics_rate", is_service),
+            bonus=cost("bonus_rate"),
+            duty=cost("duty", in_stock_cost),
+            inbound_freight=cost("inbound_freight", in_stock_cost),
+            freight=cost(_FREIGHT_RATE, unrefunded),
             recovered_freight="recovered_freight",
-            material=money(f"IF({REFUNDS_NOTHING} OR {is_photo_sample}, 0, {material})"),
+            standard_material=money(f"IF({REFUNDS_NOTHING}, 0, {or_zero('qty * standard_cost')})"),
+            monthly_material=money(f"IF({is_photo_sample}, 0, {or_zero('legacy.material')})"),
         ),
     )
 
 
-def _with_rates(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
-    """Add a ``<kind>_rate`` column for every percentage. The old system knows only a channel's general rule."""
-    general = rate_rules.where(f"area = {literal(codes.ANY)} AND item_type = {literal(codes.ANY)}")
-    rated = with_flat_rates(lines, general, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST])
-    rated = with_flat_rates(rated, general, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
-    rated = with_flat_rates(rated, rate_rules, "item_type", ITEM_TYPE_RATES, by="item_type")
-    return rated.join(stage(_freight_rates(lines, rate_rules), "freight-rates"), ["item_type", "zone"], "left")
+def _with_rates(lines: DataFrame, rate_rules: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
+    """Add a ``<kind>_rate`` per kind: that of the general rule for ``key`` that started last, of equals the first."""
+    general = f"area = {literal(codes.ANY)} AND item_type = {literal(codes.ANY)} AND {one_of('kind', kinds)}"
+    version = struct("valid_from", precedence="-rule_id", rate="rate")
+    names = {kind.lower(): literal(kind) for kind in kinds}
+    histories = {f"_{name}": f"collect_list({version}) FILTER (WHERE kind = {kind})" for name, kind in names.items()}
+    in_force = {f"{name}_rate": f"array_max(filter(_{name}, r -> r.valid_from <= doc_date)).rate" for name in names}
+    by_key = rate_rules.where(general).groupBy(F.col("channel").alias("_rate_key")).agg(*measures(**histories))
+    return lines.join(by_key, F.expr(f"{key} = _rate_key"), "left").selectExpr(*lines.columns, *named(**in_force))
 
 
-def _lines(
-    sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFrame, item_master: DataFrame
-) -> DataFrame:
-    """Every document line with what the rates are looked up by, its recovered freight and its standard cost."""
+def _lines(sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every document line with its header, its recovered freight and the last ``quarter_end`` before its date."""
     details = sale_doc_details.selectExpr(
         *LINE_KEY, "qty", "agent_commission", "legacy", *named(item=non_blank("item"), amount=or_zero("taxable_amount"))
     )
@@ -98,46 +112,15 @@ def _lines(
         *measures(base=money(total("amount", f"NOT {_IS_FREIGHT}")), freight=total("amount", _IS_FREIGHT), **LINE_RANGE)
     )
     documents = sale_docs.join(customers, "customer", "left").join(sums, "sale_doc_id")
-    known_costs = """transform(
-        filter(balances, record -> record.last_cost > 0), record -> (record.fiscal_year, record.last_cost))"""
-    items = item_master.selectExpr("item", "is_good", "item_type", *named(known_costs=known_costs))
-    # The standard cost is the last purchase cost of the latest closed year; a new item has only this year's.
-    standard_cost = """coalesce(
-        array_max(filter(known_costs, known -> known.fiscal_year < year(doc_date))),
-        array_max(filter(known_costs, known -> known.fiscal_year = year(doc_date)))).last_cost"""
     freight = money(f"freight + {or_zero('shipping_charge')}")
-    zones = {
-        TRADE_ZONE: f"startswith(customer, {literal(TRADE_ZONE)})",
-        codes.DOMESTIC: f"{COUNTRY_NAME} = {literal(codes.DOMESTIC)}",
-    }
-    return join_to_lines(details.join(items, "item", "left"), documents).selectExpr(
+    return join_to_lines(details, documents).selectExpr(
         *details.columns,
         *HEADER_COLUMNS,
-        "item_type",
+        "country",
         *named(
-            is_service="is_good IS FALSE",
-            zone=first_label(zones, codes.ABROAD),
-            standard_cost=standard_cost,
+            quarter_end="trunc(doc_date, 'QUARTER') - 1",
             recovered_freight=money(
                 f"IF({_IS_FREIGHT} OR base = 0 OR {freight} = 0, 0, {rounded_ratio(f'amount * {freight}', 'base')})"
             ),
         ),
     )
-
-
-def _freight_rates(lines: DataFrame, rate_rules: DataFrame) -> DataFrame:
-    """The outbound freight percentage of each item type and zone that occurs in the lines."""
-    paid_freight = "recovered_freight > 0 AND amount > 0"
-    observed = lines.groupBy("item_type", "zone").agg(
-        *measures(freight=money(total("recovered_freight", paid_freight)), sales=money(total("amount", paid_freight)))
-    )
-    configured = (
-        rate_rules.where(f"kind = {literal(FREIGHT_RATE)}")
-        .withColumnRenamed("area", "zone")
-        .groupBy("item_type", "zone")
-        .agg(*measures(configured_rate="min_by(rate, rule_id)"))
-    )
-    observed_rate = f"IF(sales > 0, {rounded_ratio('freight * 100', 'sales', scale=4)}, NULL)"
-    return observed.join(configured, ["item_type", "zone"], "left").selectExpr(
-        "item_type", "zone", f"coalesce(configured_rate, {observed_rate}) AS freight_rate"
-    )

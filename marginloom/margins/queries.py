@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.margins import assembly, legacy_split, pricing
+from marginloom.margins import assembly, pricing
 from marginloom.margins.registry import COMPONENTS, counting
 from marginloom.plans.books import Books
 from marginloom.plans.margins import store_components
@@ -79,10 +79,8 @@ def period_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_cost_split_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The old system's per-line cost table, refreshed from today's rates and standard costs, as stored by month."""
-    books = Books(spark, data_dir)
-    inputs = books.sale_docs, books.sale_doc_details, books.customers, books.item_master, books.rate_rules
-    return Warehouse.temporary(spark).replace(tables.LEGACY_COST_SPLIT, legacy_split.refresh_cost_split(*inputs))
+    """The old system's per-line cost table, refreshed from the rates and standard costs in force, stored by month."""
+    return Warehouse.temporary(spark).replace(tables.LEGACY_COST_SPLIT, Books(spark, data_dir).legacy_cost_split)
 
 
 def _stored_rows(spark: SparkSession, data_dir: str, *codes: str) -> DataFrame:

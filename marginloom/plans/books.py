@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.costing import certification, movements, opening, rollforward, valuation
 from marginloom.costing.erp_history import clean_erp_history
 from marginloom.functions.periods import Month, dated_in
-from marginloom.functions.sql import one_of
 from marginloom.links import proposals, substitutions
 from marginloom.links import purchases as purchase_links
 from marginloom.links import sales as sales_links
-from marginloom.margins import assembly, components, pricing
+from marginloom.margins import assembly, components, legacy_split, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
 from marginloom.reconciliation import flows, ledger, packaging
-from marginloom.reporting import statement
+from marginloom.reporting import extract, statement
 from marginloom.review import matches, rules, sign_off
 from marginloom.sales import lines
-from marginloom.session import apply_defaults, in_parallel
+from marginloom.session import in_parallel
 from marginloom.settings import Settings
 from marginloom.sources import carrier_files, erp, fx_files, masters, printouts, requests, tariff_files
 from marginloom.transport import checks as transport_checks
@@ -54,7 +53,7 @@ class Books(Datasets):
         months: Sequence[Month] | None = None,
         **given: DataFrame,
     ) -> None:
-        super().__init__(apply_defaults(spark), given)
+        super().__init__(spark, given)
         self.data_dir = data_dir
         self.settings = settings or Settings.of_session(spark)
         self.registry = registry
@@ -81,6 +80,10 @@ class Books(Datasets):
     parties = _source("parties")
     rate_rules = _source("rate_rules")
     landed_files = _source("landed_files")
+    sale_doc_shipping = _source("sale_doc_shipping")
+    provinces = _source("provinces")
+    standard_costs = _source("standard_costs")
+    item_type_rates = _source("item_type_rates")
 
     # Master data and the content of files.
 
@@ -153,7 +156,7 @@ class Books(Datasets):
 
     @dataset
     def costs_as_of(self) -> DataFrame:
-        return certification.costs_as_of(self.source_costs, self.cost_months).where(one_of("year", self.settings.years))
+        return certification.costs_as_of(self.source_costs, self.cost_months)
 
     @dataset
     def kit_leaves(self) -> DataFrame:
@@ -193,10 +196,16 @@ class Books(Datasets):
 
     # Sales and their cost components.
 
+    def _chosen_documents(self) -> tuple[DataFrame, DataFrame]:
+        """The headers in question and their lines, which are cut down before anything is summed or looked up."""
+        if self.months is None and "sale_docs" not in self.given:
+            return self.sale_docs, self.sale_doc_details
+        headers = self.sale_docs if self.months is None else self.sale_docs.where(dated_in("doc_date", self.months))
+        return headers, self.sale_doc_details.join(headers.selectExpr("sale_doc_id"), "sale_doc_id", "left_semi")
+
     @dataset
     def sales_lines(self) -> DataFrame:
-        headers = self.sale_docs if self.months is None else self.sale_docs.where(dated_in("doc_date", self.months))
-        return lines.sales_lines(headers, self.sale_doc_details, self.customers, self.item_master)
+        return lines.sales_lines(*self._chosen_documents(), self.customers, self.item_master)
 
     @dataset
     def sales_documents(self) -> DataFrame:
@@ -234,12 +243,22 @@ class Books(Datasets):
         inputs = self.sale_docs, self.sale_doc_details, self.stock_entries, self.item_master
         return statement.returned_goods(*inputs, self.cost_history, self.certified_costs)
 
+    @dataset
+    def legacy_cost_split(self) -> DataFrame:
+        rates = self.rate_rules, self.item_type_rates, self.standard_costs
+        return legacy_split.refresh_cost_split(*self._chosen_documents(), self.customers, self.item_master, *rates)
+
+    @dataset
+    def sales_extract(self) -> DataFrame:
+        dimensions = self.item_master, self.parties, extract.deliveries(self.sale_doc_shipping, self.provinces)
+        return extract.sales_extract(self.sales_lines, self.legacy_cost_split, *dimensions)
+
     # Transport.
 
     @dataset
     def invoice_shipping(self) -> DataFrame:
         bridge, shipments = self.gather("order_bridge", "carrier_shipments")
-        return transport.invoice_shipping(bridge, self.sale_orders, shipments)
+        return transport.invoice_shipping(bridge, self.sale_orders, shipments, self.months)
 
     @dataset
     def tariffed_documents(self) -> DataFrame:
@@ -295,7 +314,7 @@ class Books(Datasets):
         decisions, _ = self.share("match_decisions", "shipment_links")
         chosen = matches.confirmations(decisions)
         proposed = self._proposals_for(self.unbilled_shipments.join(chosen, "entry_id", "left_semi"))
-        return chosen.join(proposed, list(proposals.PAIR_KEY), "left_semi")
+        return proposed.join(chosen, list(proposals.PAIR_KEY), "left_semi")
 
     def _proposals_for(self, shipments: DataFrame) -> DataFrame:
         inputs = self.stock_entries, self.sale_doc_details, self.item_master
@@ -333,10 +352,20 @@ class Books(Datasets):
     def stock_flows(self) -> DataFrame:
         return flows.stock_flows(self.stock_entries, self.item_master, self.cost_history)
 
+    def unmatched_shipments(self, condition: str) -> DataFrame:
+        """Those of ``flows.shipment_causes`` that meet a condition and have no confirmed match, with their value."""
+        confirmed, history = self.gather("confirmed_matches", "cost_history")
+        shipments = flows.shipment_causes(self.shipment_links).where(condition).join(confirmed, "entry_id", "left_anti")
+        return flows.valued_shipments(shipments, self.stock_entries, self.item_master, history)
+
     @dataset
     def cutoff_shipments(self) -> DataFrame:
-        confirmed, history = self.gather("confirmed_matches", "cost_history")
-        return flows.cutoff_shipments(self.shipment_links, confirmed, self.stock_entries, self.item_master, history)
+        return self.unmatched_shipments(flows.AT_YEAR_END).select("entry_id", "customer", "shipped_on", "cause", "value")
+
+    @dataset
+    def orderless_shipments(self) -> DataFrame:
+        inputs = self.stock_entries, self.item_master, self.customers
+        return flows.orderless_shipments(*self.gather("shipment_links", "cost_history"), *inputs)
 
     @dataset
     def packaging_postings(self) -> DataFrame:

@@ -15,7 +15,8 @@ from marginloom.costing.certification import KIT_COST, STOCK_COST
 from marginloom.functions.periods import Month, calendar
 from marginloom.functions.sql import first_label, literal, measures, named
 from marginloom.operators.frames import stack
-from marginloom.operators.merge import upsert
+from marginloom.operators.merge import missing_from, upsert
+from marginloom.operators.staging import stage
 from marginloom.plans.books import Books
 from marginloom.plans.stored import stored_years, with_stored
 from marginloom.review.exceptions import IS_OPEN, merge_exceptions
@@ -67,7 +68,7 @@ def prepare_costs(
     Args:
         books: The sources.
         warehouse: Where the results are stored.
-        months: By default the month before ``run_at``.
+        months: By default the month before ``run_at``. Years after the costed ones are costed along the way.
         run_at: The time stamp of newly opened and resolved exceptions; by default now.
 
     Returns:
@@ -75,7 +76,7 @@ def prepare_costs(
     """
     run_at = run_at or datetime.datetime.now(datetime.timezone.utc)
     months = months or [Month.before(run_at.date())]
-    books = with_stored(books, warehouse).using(months=months)
+    books = _costed_through(with_stored(books, warehouse), max(months).year).using(months=months)
     with warehouse.transaction():
         certified, exceptions = in_parallel(
             books.spark,
@@ -101,6 +102,14 @@ def prepare_costs(
         )
 
 
+def _costed_through(books: Books, year: int) -> Books:
+    later_years = range(books.settings.current_year + 1, year + 1)
+    if not later_years:
+        return books
+    history = stage(books.cost_history.where(f"year < {later_years[0]}"), "cost-history")
+    return books.using(cost_history=stack(history, rollforward.cost_history(books.cost_years(later_years, history))))
+
+
 def write_valuation_report(books: Books, folder: str, file_format: str = "csv") -> DataFrame:
     """Write the valued stock report under ``folder`` as ``detail``, ``suspicious`` and ``summary``, and return it."""
     (valued,) = books.share("valued_stock")
@@ -133,18 +142,33 @@ def correct_year_end(
     """Reset the ERP's December stock of all items, or of the negative ones, to the quantity in the books.
 
     By default this is a dry run that writes nothing. With ``apply``, a corrected copy of the cost history is
-    stored, together with the original that ``restore_erp_history`` goes back to. The ERP is never written to.
+    stored, together with the original that ``undo_year_end`` goes back to. The ERP is never written to.
     """
     changes = year_end.correction_changes(books.item_master, books.erp_history, year, [scope])
     if apply:
         with warehouse.transaction():
-            original = warehouse.replace(tables.ERP_HISTORY_ORIGINAL, books.erp_history)
+            backup = books.erp_history.withColumn("corrected_year", F.lit(year))
+            original = warehouse.replace(tables.ERP_HISTORY_ORIGINAL, backup).drop("corrected_year")
             warehouse.replace(tables.ERP_HISTORY_CORRECTED, year_end.corrected_history(original, changes, year))
     return Correction(changes.drop("opening_qty"))
 
 
-def restore_erp_history(warehouse: Warehouse) -> DataFrame:
-    """Undo a year-end correction."""
-    if not warehouse.has(tables.ERP_HISTORY_ORIGINAL):
-        raise ValueError("no year-end correction has been applied")
-    return warehouse.replace(tables.ERP_HISTORY_CORRECTED, warehouse.read(tables.ERP_HISTORY_ORIGINAL))
+def add_later_months(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
+    """Add the ERP's months after a corrected year that the stored history lacks, unchanged, and return it whole."""
+    stored = warehouse.read(tables.ERP_HISTORY_CORRECTED).selectExpr(*Month._fields).distinct()
+    later = missing_from(stored, books.erp_history.where(f"year > {year}"), Month._fields)
+    warehouse.append(tables.ERP_HISTORY_CORRECTED, later)
+    return warehouse.read(tables.ERP_HISTORY_CORRECTED)
+
+
+def undo_year_end(warehouse: Warehouse, year: int) -> DataFrame:
+    """Give a corrected December its original rows back, leaving all other months alone, and return the history."""
+    corrected_years = stored_years(warehouse, tables.ERP_HISTORY_ORIGINAL)
+    if not warehouse.has(tables.ERP_HISTORY_ORIGINAL) or corrected_years not in ([], [year]):
+        raise ValueError(f"no year-end correction of {year} has been applied")
+    scope = [(year,)]
+    december = warehouse.read(tables.ERP_HISTORY_ORIGINAL).where(f"year = {year} AND month = 12")
+    other_months = warehouse.read(tables.ERP_HISTORY_CORRECTED, scope).where("month <> 12")
+    if corrected_years:
+        warehouse.replace(tables.ERP_HISTORY_CORRECTED, stack(other_months, december), scope)
+    return warehouse.read(tables.ERP_HISTORY_CORRECTED)

@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from marginloom.functions.periods import Month, dated_in, months_of, year_and_month
+from marginloom.functions.sql import literal, measures
+from marginloom.links.proposals import orphan_invoices
 from marginloom.links.sales import shared_order_numbers
+from marginloom.operators.frames import stack
+from marginloom.operators.staging import stage
+from marginloom.operators.timeline import totals_at_closes
 from marginloom.plans.books import Books
+from marginloom.plans.stored import stored_years
 from marginloom.review import matches
 from marginloom.session import in_parallel
 from marginloom.storage import tables
@@ -25,6 +33,8 @@ LINK_DATES = {
     tables.MATCH_PROPOSALS: "shipped_on",
 }
 
+_IS_CONFIRMED = f"state = {literal(matches.CONFIRMED)}"
+
 
 def store_order_bridge(books: Books, warehouse: Warehouse) -> DataFrame:
     """Replace the whole order-to-invoice bridge, and warn of order numbers that several orders hold."""
@@ -48,8 +58,71 @@ def store_links(books: Books, warehouse: Warehouse, table: Table, year: int | No
 
 
 def store_all_links(books: Books, warehouse: Warehouse, year: int | None = None) -> None:
-    """Replace the bridge and every yearly link table, all or nothing."""
+    """Replace the whole order bridge, and one year or all years of every other link table, all or nothing."""
+    books = books if year is None else _linking_one_year(books, warehouse, year)
     books.will_share("shipment_links")
     steps = [partial(store_links, books, warehouse, table, year) for table in LINK_DATES]
     with warehouse.transaction():
         in_parallel(books.spark, [partial(store_order_bridge, books, warehouse), *steps])
+
+
+def with_stored_links(books: Books, warehouse: Warehouse, years: Collection[int]) -> Books:
+    """Books for reports on some years, which read those years' links and match states instead of searching again.
+
+    A year that was never linked is still derived from the sources.
+    """
+
+    def linked_years(table: Table) -> set[int]:
+        # Substitutions and proposals are stored with the shipment links, and a linked year may have none.
+        witnesses = [table, tables.SHIPMENT_LINKS] if LINK_DATES[table] == "shipped_on" else [table]
+        return {year for witness in witnesses if warehouse.has(table) for year in stored_years(warehouse, witness)}
+
+    def stored_or_derived(table: Table, name: str, condition: str = "true") -> DataFrame:
+        stored = warehouse.read(table, [(year,) for year in years]).where(condition).drop("link_year")
+        if not (missing := sorted(set(years) - linked_years(table))):
+            return stored
+        return stack(stored, getattr(books, name).where(dated_in(LINK_DATES[table], months_of(missing))))
+
+    usable = [table for table in LINK_DATES if linked_years(table) & set(years)]
+    given = {table.name: stored_or_derived(table, table.name) for table in usable if table != tables.MATCH_PROPOSALS}
+    if tables.MATCH_PROPOSALS in usable or tables.SHIPMENT_LINKS in usable:
+        given["confirmed_matches"] = stored_or_derived(tables.MATCH_PROPOSALS, "confirmed_matches", _IS_CONFIRMED)
+    return books.using(**given)
+
+
+def link_coverage(warehouse: Warehouse, closes: Sequence[Month]) -> DataFrame:
+    """Year to date at each close: the stored shipments and receipts, and how many have an invoice or a match."""
+
+    def counted(rows: DataFrame, date: str, **conditions: str) -> DataFrame:
+        return rows.selectExpr(*year_and_month(date), *(f"int({test}) AS {name}" for name, test in conditions.items()))
+
+    proposed = (
+        warehouse.read(tables.MATCH_PROPOSALS)
+        .groupBy("entry_id", "shipped_on")
+        .agg(*measures(confirmed=f"any({_IS_CONFIRMED})"))
+    )
+    has_invoice = "invoice_id IS NOT NULL"
+    counts = [
+        counted(warehouse.read(tables.SHIPMENT_LINKS), "shipped_on", shipments="true", invoiced_shipments=has_invoice),
+        counted(proposed, "shipped_on", proposed_shipments="true", confirmed_shipments="confirmed"),
+        counted(warehouse.read(tables.RECEIPT_LINKS), "received_on", receipts="true", invoiced_receipts=has_invoice),
+    ]
+    return totals_at_closes(counts, [name for rows in counts for name in rows.columns[2:]], closes)
+
+
+def _linking_one_year(books: Books, warehouse: Warehouse, year: int) -> Books:
+    """Books that link only one year's shipments and receipts.
+
+    An invoice near the turn of the year may belong to a shipment of the year before or after. Their links are read if
+    they are stored; shipments further away are too far from any invoice that could be proposed.
+    """
+
+    def entries_of(years: Collection[int]) -> Books:
+        return books.using(stock_entries=books.stock_entries.where(dated_in("posting_date", months_of(years))))
+
+    own, neighbours = entries_of([year]), [year - 1, year + 1]
+    claims = [*own.share("shipment_links"), warehouse.read(tables.SHIPMENT_LINKS, [(other,) for other in neighbours])]
+    if unlinked := set(neighbours) - set(stored_years(warehouse, tables.SHIPMENT_LINKS)):
+        claims.append(entries_of(unlinked).shipment_links)
+    orphans = stage(orphan_invoices(books.sale_docs, stack(*claims)), "orphan-invoices")
+    return books.using(shipment_links=own.shipment_links, receipt_links=own.receipt_links, orphan_invoices=orphans)

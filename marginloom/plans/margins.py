@@ -23,7 +23,7 @@ from marginloom.margins.registry import Component, by_pricer, counting
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
 from marginloom.plans.books import Books
-from marginloom.plans.stored import with_prepared_costs, with_stored
+from marginloom.plans.stored import with_prepared_costs, with_stored, with_stored_order_bridge
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Scope, Warehouse
@@ -58,7 +58,8 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
     running it again.
     """
     registry = sync_registry(warehouse, books.registry)
-    books = with_prepared_costs(with_stored(books, warehouse), warehouse).using(registry=registry)
+    books = with_stored_order_bridge(with_stored(books, warehouse), warehouse)
+    books = with_prepared_costs(books, warehouse).using(registry=registry)
     # The lines are stored when the first component asks for them, while the components' other inputs are computed.
     books.will_store("sales_lines", partial(warehouse.replace, tables.SALES_LINES, scope=books.months))
     failures: dict[str, Exception] = {}

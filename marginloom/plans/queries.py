@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.functions.sql import literal
 from marginloom.margins import changes, pricing
-from marginloom.plans import costs, loads, margins, reruns, reviews
+from marginloom.plans import costs, links, loads, margins, reports, reruns, reviews
 from marginloom.plans.books import Books
+from marginloom.reconciliation import bridge
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
 # Datasets that do not depend on opening values, and so are computed once for the runs before and after.
 _UNCHANGED_BY_RECOST = ("kit_leaves", "tariff", "invoice_shipping")
+_UNCHANGED_BY_LINKS = ("cost_history", "product_cogs")
 
 
 def monthly_margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +80,34 @@ def late_document_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.load_changes(first, warehouse.read(tables.SALES_LINES))
 
 
+def link_and_reconcile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every close: how much is linked, and the bridge from the stored links before and after the match decisions."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books.will_share("cost_history")
+    _, costed = in_parallel(
+        spark, [lambda: links.store_all_links(books, warehouse), lambda: books.share(*_UNCHANGED_BY_LINKS)]
+    )
+    books, calendar = books.using(**dict(zip(_UNCHANGED_BY_LINKS, costed))), books.settings
+    before = links.with_stored_links(books, warehouse, calendar.years)
+
+    def gaps(linked: Books, moment: str) -> DataFrame:
+        terms = bridge.full_bridge(reports.bridge_facts(linked), calendar.years_to_date)
+        by_close = terms.groupBy("year", "month").pivot("term", ["uscita_diff", "non_giust"]).sum("value")
+        return by_close.toDF("year", "month", f"unbilled_{moment}", f"unexplained_{moment}")
+
+    def decide_and_reconcile() -> DataFrame:
+        reviews.apply_match_decisions(books, warehouse)
+        links.store_all_links(books, warehouse, calendar.current_year)
+        return gaps(links.with_stored_links(books, warehouse, calendar.years), "after")
+
+    first, second = in_parallel(spark, [lambda: gaps(before, "before"), decide_and_reconcile])
+    coverage = links.link_coverage(warehouse, calendar.months)
+    return (
+        coverage.join(first, ["year", "month"])
+        .join(second, ["year", "month"])
+        .select(*coverage.columns, "unbilled_before", "unbilled_after", "unexplained_before", "unexplained_after")
+    )
+
+
 def _component(warehouse: Warehouse, code: str) -> DataFrame:
     return warehouse.read(tables.COMPONENT_LINES, [(code,)])

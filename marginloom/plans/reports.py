@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.functions.periods import Month, dated_in, months_of
+from marginloom.functions.periods import Month, Span, dated_in, months_of
 from marginloom.functions.sql import literal, named
 from marginloom.links.open_orders import open_spans
 from marginloom.operators.staging import stage
 from marginloom.plans.books import Books
-from marginloom.reconciliation import bridge, facts, ledger, packaging, purchases
+from marginloom.reconciliation import bridge, facts, flows, ledger, packaging, purchases
 from marginloom.reconciliation.facts import Facts
+from marginloom.reconciliation.subjects import describe_subjects
 from marginloom.reporting import documents, statement
 from marginloom.session import in_parallel
 from marginloom.sources import printouts, tariff_files
+from marginloom.storage import tables
 from marginloom.storage.exports import export
+from marginloom.storage.warehouse import Warehouse
 from marginloom.transport import tariff
 
 
@@ -71,24 +74,45 @@ def propose_tariff(
     return rules
 
 
-def cogs_bridge(books: Books, year: int, closing_month: int) -> DataFrame:
-    """The bridge from the cost of goods sold to the accounts, from January through the closing month."""
-    months = _year_to_date(year, closing_month)
-    return bridge.full_bridge(bridge_facts(books.using(months=months)), months[-1:])
+def store_sales_extract(books: Books, warehouse: Warehouse) -> DataFrame:
+    """Replace the BI tool's sales fact for the books' months."""
+    return warehouse.replace(tables.SALES_EXTRACT, books.sales_extract, books.months)
 
 
-def cogs_bridge_detail(books: Books, year: int, closing_month: int, term: str | None = None) -> DataFrame:
-    """What every term of that bridge, or one term, is made of."""
+def cogs_bridge(books: Books, period: Span, orderless: bool = False) -> DataFrame:
+    """The bridge from the cost of goods sold to the accounts. ``orderless`` adds shipments without an order number."""
+    return bridge.full_bridge(bridge_facts(books.using(months=period.months), orderless=orderless), [period])
+
+
+def cogs_bridge_detail(
+    books: Books, periods: Sequence[Span], term: str | None = None, orderless: bool = False
+) -> DataFrame:
+    """What every term of the periods' bridges, or one term, is made of, with names, numbers and dates."""
     if term is not None and term not in bridge.TERMS | bridge.ENDS:
         raise ValueError(f"choose a term from {[*bridge.TERMS, *bridge.ENDS]}, not {term!r}")
-    months = _year_to_date(year, closing_month)
-    detail = bridge.drill_down(bridge_facts(books.using(months=months), by_subject=True), months[-1:])
-    return detail.where(f"term = {literal(term)}" if term else "true").orderBy("term", "position")
+    books = _limited_to(books, periods)
+    detail = bridge.drill_down(bridge_facts(books, by_subject=True, orderless=orderless), periods)
+    records = books.account_map, books.item_master, books.stock_entries, books.sale_docs, books.ledger_lines
+    return describe_subjects(detail.where(f"term = {literal(term)}" if term else "true"), *records, books.parties)
+
 
+def period_reconciliation(books: Books, periods: Sequence[Span], orderless: bool = False) -> DataFrame:
+    """The tie-out, the bridge and the totals of purchases and packaging of any periods, from one pass over the data."""
+    books = _limited_to(books, periods)
+    books.will_share("cost_history", "costed_lines")
 
-def purchase_reconciliation(books: Books, year: int, closing_month: int, supplier: str | None = None) -> DataFrame:
-    """Purchases booked against received, year to date: by supplier and month, or one supplier's documents."""
-    months = _year_to_date(year, closing_month)
+    def beside_the_bridge() -> Facts:
+        products = purchases.product_receipts(books.stock_entries, books.item_master)
+        received = facts.receipt_facts(products, books.packaging_receipts, books.packaging_postings)
+        return (facts.all_cogs_facts(books.costed_lines) + received).summed()
+
+    bridged, others = in_parallel(books.spark, [partial(bridge_facts, books, orderless=orderless), beside_the_bridge])
+    return bridge.period_measures(bridged + others, periods)
+
+
+def purchase_reconciliation(books: Books, period: Span, supplier: str | None = None) -> DataFrame:
+    """Purchases booked against received in a period: by supplier and month, or one supplier's documents."""
+    months = period.months
     inputs = (
         books.postings.where(dated_in("accrual_date", months)),
         books.purchase_docs,
@@ -101,9 +125,9 @@ def purchase_reconciliation(books: Books, year: int, closing_month: int, supplie
     return purchases.supplier_sheet(matched, supplier)
 
 
-def packaging_reconciliation(books: Books, year: int, closing_month: int, supplier: str | None = None) -> DataFrame:
-    """Packaging booked against received, year to date: by supplier, or one supplier's documents."""
-    months = _year_to_date(year, closing_month)
+def packaging_reconciliation(books: Books, period: Span, supplier: str | None = None) -> DataFrame:
+    """Packaging booked against received in a period: by supplier, or one supplier's documents."""
+    months = period.months
     postings = books.packaging_postings.where(dated_in("accrual_date", months))
     receipts = books.packaging_receipts.where(dated_in("posting_date", months))
     if supplier is None:
@@ -124,10 +148,13 @@ def stock_side_facts(books: Books) -> Facts:
     return account_facts(books) + facts.stock_value_facts(history) + movements
 
 
-def sales_side_facts(books: Books) -> Facts:
-    """The facts of the bridge's sales terms."""
+def sales_side_facts(books: Books, orderless: bool = False) -> Facts:
+    """The facts of the bridge's sales terms, with or without the shipments that have no order number."""
     books.will_share("cost_history", "product_cogs")
-    cogs, cutoff, substitutions = books.gather("product_cogs", "cutoff_shipments", "substitutions")
+    bridged = f"NOT {flows.IS_FREE}" + ("" if orderless else " AND order_no IS NOT NULL")
+    (cogs, substitutions), cutoff = in_parallel(
+        books.spark, [partial(books.gather, "product_cogs", "substitutions"), partial(books.unmatched_shipments, bridged)]
+    )
     spans = open_spans(books.sale_orders, books.cost_months)
     return facts.cogs_facts(cogs) + facts.unshipped_facts(cogs, spans) + facts.shipment_facts(cutoff, substitutions)
 
@@ -139,21 +166,19 @@ def purchase_side_facts(books: Books) -> Facts:
     )
 
 
-def bridge_facts(books: Books, by_subject: bool = False) -> Facts:
+def bridge_facts(books: Books, by_subject: bool = False, orderless: bool = False) -> Facts:
     """The facts of the whole bridge, its three sides computed at the same time. A drill-down needs their subjects."""
 
     def summed(side: Callable[[Books], Facts]) -> Facts:
         return side(books).summed(["subject"] if by_subject else [])
 
-    sides = [stock_side_facts, sales_side_facts, purchase_side_facts]
+    sides = [stock_side_facts, partial(sales_side_facts, orderless=orderless), purchase_side_facts]
     stock_side, sales_side, purchase_side = in_parallel(books.spark, [partial(summed, side) for side in sides])
     return stock_side + sales_side + purchase_side
 
 
-def _year_to_date(year: int, closing_month: int) -> list[Month]:
-    if not 1 <= closing_month <= 12:
-        raise ValueError(f"the closing month must be 1 to 12, not {closing_month}")
-    return months_of([year])[:closing_month]
+def _limited_to(books: Books, periods: Sequence[Span]) -> Books:
+    return books.using(months=sorted({month for period in periods for month in period.months}))
 
 
 def _margins_of(books: Books, year: int, month: int | None) -> DataFrame:

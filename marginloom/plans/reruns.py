@@ -84,6 +84,13 @@ def reprice_commissions(books: Books, warehouse: Warehouse, months: Sequence[Mon
         return redo_components(books, warehouse, [pricing.COMMISSION], months)
 
 
+def relink_year(books: Books, warehouse: Warehouse, year: int) -> None:
+    """Link one year's documents again and store accountants' decisions on its matches, all or nothing."""
+    with warehouse.transaction():
+        links.store_all_links(with_stored(books, warehouse), warehouse, year)
+        reviews.apply_match_decisions(books, warehouse)
+
+
 def reload_late_months(books: Books, warehouse: Warehouse) -> list[Month]:
     """Load the sales lines of every month again that got documents after its first load, and name those months."""
     months = months_in(books.sale_docs.where(ENTERED_LATE).selectExpr(*year_and_month("doc_date")))

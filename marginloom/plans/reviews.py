@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from marginloom.codes import ANY
 from marginloom.costing.erp_history import ITEM_MONTH
+from marginloom.costing.rollforward import stored_overrides
 from marginloom.functions.periods import months_in
 from marginloom.functions.sql import constant_table, literal, named
 from marginloom.operators.frames import stack
@@ -17,7 +18,7 @@ from marginloom.operators.merge import missing_from, upsert
 from marginloom.operators.staging import stage
 from marginloom.plans import loads
 from marginloom.plans.books import Books
-from marginloom.plans.stored import with_stored
+from marginloom.plans.stored import request_history, with_all_requests, with_stored
 from marginloom.reconciliation.ledger import default_account_map
 from marginloom.review import matches, overrides, rules, sign_off
 from marginloom.sources import requests
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 
 def merge_commission_rules(books: Books, warehouse: Warehouse) -> DataFrame:
     """Apply the rule edits to the stored commission rules, which start as the ERP's if there are none."""
+    books = with_all_requests(books, warehouse)
     stored = warehouse.read(tables.COMMISSION_RULES)
     if stored.isEmpty():
         stored = rules.initial_commission_rules(books.rate_rules)
@@ -38,7 +40,8 @@ def merge_commission_rules(books: Books, warehouse: Warehouse) -> DataFrame:
 def merge_opening_overrides(books: Books, warehouse: Warehouse, accept_suggestions: bool = True) -> DataFrame:
     """Apply the override requests to the stored overrides, then accept the remaining suggestions in bulk.
 
-    The overrides start as those of the item master. Suggestions are judged before any request is applied.
+    The overrides start as those of the item master. Suggestions are judged on those, as they were before any
+    request, so a second run changes nothing.
     """
     books = with_stored(books, warehouse)
     stored = books.opening_overrides
@@ -49,8 +52,9 @@ def merge_opening_overrides(books: Books, warehouse: Warehouse, accept_suggestio
             tables.OPENING_OVERRIDES, overrides.apply_override_requests(stored, books.review_requests)
         )
         if accept_suggestions:
+            unedited = books.using(opening_overrides=stored_overrides(books.item_master))
             accepted = warehouse.append(
-                tables.OPENING_OVERRIDES, overrides.suggested_overrides(decided, books.remediation_candidates)
+                tables.OPENING_OVERRIDES, overrides.suggested_overrides(decided, unedited.remediation_candidates)
             )
             log.info("accepted %d suggested opening costs", accepted.count())
     return warehouse.read(tables.OPENING_OVERRIDES)
@@ -58,12 +62,14 @@ def merge_opening_overrides(books: Books, warehouse: Warehouse, accept_suggestio
 
 def apply_match_decisions(books: Books, warehouse: Warehouse) -> DataFrame:
     """Set the states of the stored match proposals from each shipment's last decision."""
+    books = with_all_requests(books, warehouse)
     decided = matches.apply_decisions(warehouse.read(tables.MATCH_PROPOSALS), books.match_decisions)
     return warehouse.replace(tables.MATCH_PROPOSALS, decided)
 
 
 def close_months(books: Books, warehouse: Warehouse) -> DataFrame:
     """Store which months are closed, and return the state of every month."""
+    books = with_all_requests(books, warehouse)
     closed = sign_off.apply_month_requests(warehouse.read(tables.CLOSED_MONTHS), books.review_requests)
     return sign_off.month_states(warehouse.replace(tables.CLOSED_MONTHS, closed), books.settings.months)
 
@@ -94,7 +100,9 @@ def record_requests(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 def apply_requests(books: Books, warehouse: Warehouse, files: DataFrame, accept_suggestions: bool = False) -> None:
     """Apply the requests of every action in some files, all or nothing. Files may come late or again."""
     with warehouse.transaction():
-        books = books.using(review_requests=record_requests(warehouse, files))
+        touched = record_requests(warehouse, files)
+        in_force = requests.same_subjects(request_history(books, warehouse), touched)
+        books = books.using(review_requests=stage(in_force, "requests-in-force"))
         merge_opening_overrides(books, warehouse, accept_suggestions)
         merge_commission_rules(books, warehouse)
         apply_match_decisions(books, warehouse)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from marginloom.functions.periods import Month
-from marginloom.functions.sql import one_of
+from marginloom.functions.sql import literal, one_of
 from marginloom.operators.frames import stack
 from marginloom.plans.books import Books
+from marginloom.sources import requests
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Table, Warehouse
 
@@ -27,6 +30,7 @@ def with_stored(books: Books, warehouse: Warehouse, *results: Table) -> Books:
 
     Years whose cost history is not stored are still derived.
     """
+    books = with_all_requests(books, warehouse)
     available = [table for table in (*MAINTAINED_INPUTS, *results) if warehouse.has(table)]
     if available:
         books = books.using(**{table.name: warehouse.read(table) for table in available})
@@ -39,10 +43,34 @@ def with_stored(books: Books, warehouse: Warehouse, *results: Table) -> Books:
     return books.using(cost_history=history)
 
 
+def with_all_requests(books: Books, warehouse: Warehouse) -> Books:
+    """Books whose requests are the logged ones together with the landed ones, so that no rerun undoes a newer edit."""
+    if "review_requests" in books.given or not warehouse.has(tables.REQUEST_LOG):
+        return books
+    return books.using(review_requests=requests.first_copies(request_history(books, warehouse)))
+
+
+def request_history(books: Books, warehouse: Warehouse) -> DataFrame:
+    """Every copy of every request that is logged or has landed."""
+    return stack(warehouse.read(tables.REQUEST_LOG), requests.parse_requests(books.landed_files))
+
+
+def with_stored_order_bridge(books: Books, warehouse: Warehouse) -> Books:
+    """Books that use the stored order bridge if it was built after their months ended, as a later invoice in it shows."""
+    if not books.months or "order_bridge" in books.given or not warehouse.has(tables.ORDER_BRIDGE):
+        return books
+    bridge, next_month = warehouse.read(tables.ORDER_BRIDGE), Month.of_period(max(books.months).period + 1)
+    is_outdated = bridge.where(f"invoice_date >= {literal(next_month.first_day)}").isEmpty()
+    return books if is_outdated else books.using(order_bridge=bridge)
+
+
 def with_prepared_costs(books: Books, warehouse: Warehouse) -> Books:
-    """Books that take the certified costs of prepared months from the warehouse, and certify the others now."""
+    """Books that take the certified costs of prepared months from the warehouse, and certify the others now.
+
+    A month outside the costed years has costs only once it is prepared.
+    """
     prepared = stored_months(warehouse, tables.CERTIFIED_COSTS)
-    others = [month for month in books.cost_months if month not in prepared]
+    others = [month for month in books.cost_months if month not in prepared and month.year in books.settings.years]
     if len(others) == len(books.cost_months):
         return books
     costs = warehouse.read(tables.CERTIFIED_COSTS, books.cost_months)
@@ -57,3 +85,8 @@ def stored_years(warehouse: Warehouse, table: Table) -> list[int]:
 def stored_months(warehouse: Warehouse, table: Table) -> list[Month]:
     """The months that a table partitioned by month has rows for."""
     return sorted(Month(int(year), int(month)) for year, month in warehouse.partitions(table))
+
+
+def last_loaded_month(warehouse: Warehouse, year: int) -> int:
+    """The last month of a year whose sales lines are stored; December if there is none."""
+    return max((month.month for month in stored_months(warehouse, tables.SALES_LINES) if month.year == year), default=12)

@@ -1,4 +1,7 @@
-"""From our cost of goods sold to the material consumption in the accounts, year to date at each close."""
+"""From our cost of goods sold to the material consumption in the accounts, for any periods of a year.
+
+A result without ``first_month`` is meant for periods that begin in the same month; its ``month`` is their last.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import exact_value, money
-from marginloom.functions.periods import Month
-from marginloom.functions.sql import array, literal, measures, named, struct
+from marginloom.functions.periods import Span
+from marginloom.functions.sql import array, literal, measures, named, one_of, struct
 from marginloom.operators.ranking import top_with_residual
 from marginloom.operators.staging import stage
-from marginloom.operators.timeline import totals_at_closes
-from marginloom.reconciliation.facts import Facts
+from marginloom.reconciliation.facts import SUBJECT_KEY, SUBJECT_KIND, Facts
 
 CONSUMPTION = "purchases + charges + book_opening - book_closing"
 
@@ -54,47 +56,53 @@ _IN_THE_ACCOUNTS = {
     **{name: money(name) for name in ("purchases", "charges", "book_opening", "book_closing")},
     "consumption": money(CONSUMPTION),
 }
+_TIE_OUT = {
+    **_IN_THE_ACCOUNTS,
+    "cogs": money("all_cogs"),
+    "delta": money(f"{CONSUMPTION} - all_cogs"),
+    "our_opening": "our_opening",
+    "our_closing": "our_closing",
+}
 
 
-def tie_out(facts: Facts, closes: Sequence[Month]) -> DataFrame:
+def tie_out(facts: Facts, periods: Sequence[Span]) -> DataFrame:
     """The consumption in the accounts beside our cost of goods sold, and both valuations of the stock."""
-    compared = {**_IN_THE_ACCOUNTS, "cogs": money("cogs"), "delta": money(f"{CONSUMPTION} - cogs")}
-    return _at_closes(facts, closes, **compared, our_opening="our_opening", our_closing="our_closing")
+    return _at_closes(facts, periods, **_TIE_OUT)
 
 
-def consumption_by_account(facts: Facts, closes: Sequence[Month]) -> DataFrame:
+def consumption_by_account(facts: Facts, periods: Sequence[Span]) -> DataFrame:
     """What each material account adds to the consumption."""
     return (
-        totals_at_closes(facts.frames, facts.amounts, closes, by=["subject"])
+        facts.totals(periods, by=["subject"])
         .where(" OR ".join(f"{amount} <> 0" for amount in facts.amounts))
-        .selectExpr("year", "month", "subject AS account", *named(**_IN_THE_ACCOUNTS))
+        .selectExpr("year", "last_month AS month", f"{SUBJECT_KEY} AS account", *named(**_IN_THE_ACCOUNTS))
     )
 
 
-def purchase_timing(facts: Facts, closes: Sequence[Month]) -> DataFrame:
+def purchase_timing(facts: Facts, periods: Sequence[Span]) -> DataFrame:
     """The five parts of the gap between goods received and purchases booked."""
     parts = {
         name: exact_value(name) for name in ("not_invoiced", "invoiced_before", "invoiced_after", "received_later")
     }
-    return _at_closes(facts, closes, **parts, without_document=money("without_document"))
+    return _at_closes(facts, periods, **parts, without_document=money("without_document"))
 
 
-def stock_terms(facts: Facts, closes: Sequence[Month]) -> DataFrame:
+def stock_terms(facts: Facts, periods: Sequence[Span]) -> DataFrame:
     """The terms that come from stock and accounts alone, and the consumption that the bridge must reach."""
     return _at_closes(
         facts,
-        closes,
+        periods,
         **_as_doubles("rim_iniz", "rim_fin", "resi", "fba", "ricnf_oneri", "rettneg", "rettpos", "bilancio"),
     )
 
 
-def sales_terms(facts: Facts, closes: Sequence[Month]) -> DataFrame:
+def sales_terms(facts: Facts, periods: Sequence[Span]) -> DataFrame:
     """The cost of goods sold, and the terms that come from shipments not matching invoices."""
     exact = {"cogs": money(ENDS["cogs"]), "fatt_nonsped": money(TERMS["fatt_nonsped"])}
-    return _at_closes(facts, closes, **exact, **_as_doubles("sost_sped", "uscita_prec", "uscita_diff"))
+    return _at_closes(facts, periods, **exact, **_as_doubles("sost_sped", "uscita_prec", "uscita_diff"))
 
 
-def full_bridge(facts: Facts, closes: Sequence[Month]) -> DataFrame:
+def full_bridge(facts: Facts, periods: Sequence[Span]) -> DataFrame:
     """One row per close and term, with the subtotal of its group.
 
     ``spiegato`` is the cost of goods sold plus all terms. What it lacks of the consumption is shown as
@@ -111,18 +119,64 @@ def full_bridge(facts: Facts, closes: Sequence[Month]) -> DataFrame:
         struct(term=literal(term), term_group="'TOTALS'", value=value, group_total="NULL")
         for term, value in totals.items()
     ]
-    return _at_closes(facts, closes, **_as_doubles(*TERMS, *ENDS)).selectExpr("year", "month", f"inline({array(rows)})")
+    measured = _at_closes(facts, periods, **_as_doubles(*TERMS, *ENDS))
+    return measured.selectExpr("year", "month", f"inline({array(rows)})")
+
+
+def period_measures(facts: Facts, periods: Sequence[Span]) -> DataFrame:
+    """One row per period, ``report`` and ``measure`` of the tie-out, the bridge, and purchases and packaging in total.
+
+    The accounts' stock always opens with the year, so ``earlier_change`` says how far it had moved before the period.
+    """
+
+    def gap(booked: str, received: str) -> str:
+        return f"{exact_value(booked)} - {exact_value(received)}"
+
+    terms = _as_doubles(*TERMS, *ENDS)
+    explained = " + ".join(terms[term] for term in ["cogs", *TERMS])
+    reports = {
+        "TIE_OUT": {**_TIE_OUT, "earlier_change": "coalesce(closing_before - book_opening, 0)"},
+        "BRIDGE": {**terms, "spiegato": explained, "non_giust": f"{terms['bilancio']} - ({explained})"},
+        "PURCHASES": {
+            "ledger": "purchases + charges",
+            "received": "products_received",
+            "difference": gap("purchases + charges", "products_received"),
+        },
+        "PACKAGING": {
+            "ledger": "packaging_booked",
+            "direct": "packaging_direct",
+            "received": "packaging_received",
+            "difference": gap("packaging_booked", "packaging_received"),
+            "residual": gap("packaging_booked - packaging_direct", "packaging_received"),
+        },
+    }
+    rows = array(
+        struct(report=literal(report), measure=literal(measure), value=f"double({value})")
+        for report, values in reports.items()
+        for measure, value in values.items()
+    )
+    # Each period is totalled together with the one that leads up to it, in a window over at most 78 rows.
+    lead_ins = {Span(year, 1, first - 1) for year, first, _ in periods if first > 1}
+    closings = "collect_list(IF(first_month = 1, struct(last_month, book_closing), NULL)) OVER (PARTITION BY year)"
+    return (
+        facts.totals(sorted({*periods, *lead_ins}))
+        .selectExpr("*", *named(closing_before=f"try_element_at(map_from_entries({closings}), first_month - 1)"))
+        .where(one_of("concat_ws(' ', year, first_month, last_month)", (" ".join(map(str, span)) for span in periods)))
+        .selectExpr(*Span._fields, f"inline({rows})")
+    )
 
 
-def drill_down(facts: Facts, closes: Sequence[Month], limit: int = 300) -> DataFrame:
+def drill_down(facts: Facts, periods: Sequence[Span], limit: int = 300) -> DataFrame:
     """For every term and both ends, the largest accounts, items or documents in it, and a residual for the rest."""
     each_term = array(struct(term=literal(term), value=value) for term, value in _as_doubles(*TERMS, *ENDS).items())
     by_subject = (
-        totals_at_closes(facts.frames, facts.amounts, closes, by=["subject"])
-        .selectExpr("year", "month", "subject", f"inline({each_term})")
+        facts.totals(periods, by=["subject"])
+        .selectExpr("year", "last_month AS month", "subject", f"inline({each_term})")
         .where("value <> 0")
     )
-    return top_with_residual(stage(by_subject, "bridge-subjects"), ["year", "month", "term"], "subject", limit)
+    largest = top_with_residual(stage(by_subject, "bridge-subjects"), ["year", "month", "term"], "subject", limit)
+    subject = named(subject_kind=f"coalesce({SUBJECT_KIND}, 'ALL_OTHERS')", subject=SUBJECT_KEY)
+    return largest.selectExpr("year", "month", "term", "position", *subject, "value")
 
 
 def cogs_by_item(product_cogs: DataFrame, limit: int = 300) -> DataFrame:
@@ -137,5 +191,5 @@ def _as_doubles(*terms: str) -> dict[str, str]:
     return {term: f"double({(TERMS | ENDS)[term]})" for term in terms}
 
 
-def _at_closes(facts: Facts, closes: Sequence[Month], **columns: str) -> DataFrame:
-    return totals_at_closes(facts.frames, facts.amounts, closes).selectExpr("year", "month", *named(**columns))
+def _at_closes(facts: Facts, periods: Sequence[Span], **columns: str) -> DataFrame:
+    return facts.totals(periods).selectExpr("year", "last_month AS month", *named(**columns))

@@ -1,8 +1,8 @@
 """The measured facts behind the tie-out and the bridge.
 
-A fact has a ``year``, the first ``month`` at whose close it counts and the last (``until``), the ``subject`` it is
-about (an account, an item or a document), and some amounts. A total and its drill-down are sums over the same facts,
-so they cannot disagree.
+A fact has a ``year``, the ``subject`` it is about (an account, an item or a document), and some amounts. It counts in
+the periods of that year that begin from ``begins_from`` to ``begins_until`` and end from ``ends_from`` to ``ends_until``.
+A total and its drill-down are sums over the same facts, so they cannot disagree.
 """
 
 from __future__ import annotations
@@ -11,18 +11,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from marginloom.functions.periods import PERIOD, each_between, period_of, split_period, year_and_month
-from marginloom.functions.sql import literal, measures, named
+from marginloom.functions.amounts import total
+from marginloom.functions.periods import PERIOD, Span, each_between
+from marginloom.functions.sql import constant_table, literal, measures, named, one_of
 from marginloom.operators.frames import stack
 from marginloom.operators.staging import stage
 from marginloom.reconciliation import flows, ledger
+from marginloom.reconciliation.packaging import IS_DIRECT
 from marginloom.sources.masters import IS_PACKAGING
 
 # balance_type of a year's opening balance, and of a month's change.
 OPENING_BALANCE = 3145728
 MONTHLY_CHANGE = 3145730
 
+# The kind of subject that each key column names. A subject is written as its kind, a colon and its key.
+SUBJECT_KINDS = {
+    "account": "ACCOUNT",
+    "item": "ITEM",
+    "entry_id": "STOCK_ENTRY",
+    "sale_doc_id": "SALES_DOCUMENT",
+    "journal_id": "JOURNAL",
+}
+SUBJECT_KIND = "nullif(substring_index(subject, ':', 1), '')"
+SUBJECT_KEY = "substring(subject, instr(subject, ':') + 1)"
+
+_WHEN = ("year", "begins_from", "begins_until", "ends_from", "ends_until")
+
 
 @dataclass(frozen=True)
 class Facts:
@@ -32,46 +48,74 @@ class Facts:
     amounts: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, when: list[str], subject: str, **amounts: str) -> Facts:
-        """One fact per row, counting in the months that the ``when`` columns give."""
-        return cls((rows.selectExpr(*when, *named(subject=f"string({subject})", **amounts)),), tuple(amounts))
+    def of(cls, rows: DataFrame, when: list[str], key: str, **amounts: str) -> Facts:
+        """One fact per row, counting in the periods that the ``when`` columns give."""
+        subject = f"'{SUBJECT_KINDS[key]}:' || string({key})"
+        return cls((rows.selectExpr(*when, *named(subject=subject, **amounts)),), tuple(amounts))
 
     def summed(self, by: Sequence[str] = ()) -> Facts:
-        """The same facts, computed now and added up wherever they agree in their months and the ``by`` columns."""
+        """The same facts, computed now and added up wherever they agree in their periods and the ``by`` columns."""
+        return Facts((stage(self._added_up(by), "facts"),), self.amounts)
+
+    def totals(self, periods: Sequence[Span], by: Sequence[str] = ()) -> DataFrame:
+        """The sum of each amount per period and ``by`` columns. Every period has at least a row of zeros."""
+        wanted = constant_table(self.frames[0].sparkSession, Span._fields, periods)
+        counted = (
+            self._added_up(by)
+            .join(F.broadcast(wanted), "year")
+            .where("first_month BETWEEN begins_from AND begins_until AND last_month BETWEEN ends_from AND ends_until")
+        )
+        sums = measures(**{amount: total(amount) for amount in self.amounts})
+        return stack(wanted, counted).groupBy(*Span._fields, *by).agg(*sums)
+
+    def _added_up(self, by: Sequence[str]) -> DataFrame:
         sums = measures(**{amount: f"sum({amount})" for amount in self.amounts})
-        totals = stack(*self.frames).groupBy("year", "month", "until", *by).agg(*sums)
-        return Facts((stage(totals, "facts"),), self.amounts)
+        return stack(*self.frames).groupBy(*_WHEN, *by).agg(*sums)
 
     def __add__(self, other: Facts) -> Facts:
         return Facts(self.frames + other.frames, self.amounts + other.amounts)
 
 
-_FROM_ITS_MONTH = ["year", "month", "12 AS until"]
-_IN_ITS_MONTH_ONLY = ["year", "month", "month AS until"]
+def during(date: str | None = None, **limits: str) -> list[str]:
+    """The periods that include a date, or else the row's ``year`` and ``month``, with some of their limits changed."""
+    year, month = (f"year({date})", f"month({date})") if date else ("year", "month")
+    return named(**dict(zip(_WHEN, (year, "1", month, month, "12"))) | limits)
+
+
+def _month_as_seen_from(date: str, other: str) -> str:
+    """The month of a date, counted on from January of the other's year: below 1 or above 12 in other years."""
+    return f"(12 * (year({date}) - year({other})) + month({date}))"
+
+
+_DURING = during()
+_AT_THE_START = during(begins_from="month")
+_AT_THE_END = during(ends_until="month")
 
 
 def account_facts(account_totals: DataFrame, balances: DataFrame, account_map: DataFrame) -> Facts:
-    """Purchases, charges and stock as the accounts have them."""
+    """Purchases, charges and stock as the accounts have them. Their stock opens with the year, whatever the period."""
     booked = Facts.of(
         account_totals,
-        _FROM_ITS_MONTH,
+        _DURING,
         "account",
         purchases=f"IF(role = {literal(ledger.PURCHASES)}, net, NULL)",
         charges=f"IF(role = {literal(ledger.PURCHASE_CHARGES)}, net, NULL)",
     )
+    is_opening = f"balance_type = {OPENING_BALANCE}"
+    stock = balances.join(account_map.where(f"role = {literal(ledger.STOCK)}"), "account", "left_semi")
     return booked + Facts.of(
-        balances.join(account_map.where(f"role = {literal(ledger.STOCK)}"), "account", "left_semi"),
-        ["year", f"IF(balance_type = {OPENING_BALANCE}, 1, month) AS month"],
+        stock.where(f"{is_opening} OR balance_type = {MONTHLY_CHANGE} AND month >= 1"),
+        during(begins_until="12", ends_from=f"IF({is_opening}, 1, month)"),
         "account",
-        book_opening=f"IF(balance_type = {OPENING_BALANCE}, balance, NULL)",
-        book_closing=f"IF(balance_type IN ({OPENING_BALANCE}, {MONTHLY_CHANGE}), balance, NULL)",
+        book_opening=f"IF({is_opening}, balance, NULL)",
+        book_closing="balance",
     )
 
 
 def stock_value_facts(history: DataFrame) -> Facts:
-    """The stock at our cost when the year opens and at each close."""
-    opening = Facts.of(history.where("month = 1"), _FROM_ITS_MONTH, "item", our_opening="opening_value")
-    return opening + Facts.of(history, _IN_ITS_MONTH_ONLY, "item", our_closing="closing_value")
+    """The stock at our cost when a period opens and when it closes."""
+    opening = Facts.of(history, _AT_THE_START, "item", our_opening="opening_value")
+    return opening + Facts.of(history, _AT_THE_END, "item", our_closing="closing_value")
 
 
 def stock_movement_facts(history: DataFrame, stock_flows: DataFrame, item_master: DataFrame) -> Facts:
@@ -79,19 +123,19 @@ def stock_movement_facts(history: DataFrame, stock_flows: DataFrame, item_master
     packaging_items = item_master.where(IS_PACKAGING).selectExpr("item")
     packaging = history.join(packaging_items, "item", "left_semi")
     return (
-        Facts.of(packaging.where("month = 1"), _FROM_ITS_MONTH, "item", packaging_opening="opening_value")
-        + Facts.of(packaging, _IN_ITS_MONTH_ONLY, "item", packaging_closing="closing_value")
+        Facts.of(packaging, _AT_THE_START, "item", packaging_opening="opening_value")
+        + Facts.of(packaging, _AT_THE_END, "item", packaging_closing="closing_value")
         + Facts.of(
             history.join(packaging_items, "item", "left_anti"),
-            _FROM_ITS_MONTH,
+            _DURING,
             "item",
             returned="returned_qty * unit_cost",
             transferred="transfer_qty * unit_cost",
             our_charges="charge_value",
         )
         + Facts.of(
-            stock_flows.where(f"flow IN ({literal(flows.ADJUSTED_UP)}, {literal(flows.ADJUSTED_DOWN)})"),
-            _FROM_ITS_MONTH,
+            stock_flows.where(one_of("flow", [flows.ADJUSTED_UP, flows.ADJUSTED_DOWN])),
+            _DURING,
             "item",
             adjusted_up=f"IF(flow = {literal(flows.ADJUSTED_UP)}, value, NULL)",
             adjusted_down=f"IF(flow = {literal(flows.ADJUSTED_DOWN)}, value, NULL)",
@@ -99,55 +143,70 @@ def stock_movement_facts(history: DataFrame, stock_flows: DataFrame, item_master
     )
 
 
-def cogs_facts(cogs: DataFrame) -> Facts:
-    """The cost of goods sold."""
-    return Facts.of(cogs, _FROM_ITS_MONTH, "item", cogs="cogs")
+def cogs_facts(product_cogs: DataFrame) -> Facts:
+    """The cost of the products sold."""
+    return Facts.of(product_cogs, _DURING, "item", cogs="cogs")
+
+
+def all_cogs_facts(costed_lines: DataFrame) -> Facts:
+    """The cost of all goods sold, packaging included."""
+    return Facts.of(costed_lines, _DURING, "item", all_cogs="cogs")
 
 
 def unshipped_facts(cogs: DataFrame, open_spans: DataFrame) -> Facts:
-    """The cost on invoices whose order was still open at a close of the invoice's year."""
+    """The cost on a period's invoices whose order was still open when it closed."""
     per_invoice = cogs.groupBy("sale_doc_id", "year", "month").agg(*measures(amount="sum(cogs)"))
     spans = open_spans.selectExpr("invoice_id AS sale_doc_id", "open_from", "open_through").distinct()
     open_closes = each_between(f"greatest(open_from, {PERIOD})", "least(open_through, year * 12 + 11)")
-    at_closes = (
-        per_invoice.join(spans, "sale_doc_id")
-        .selectExpr("sale_doc_id", "amount", *named(period=open_closes))
-        .distinct()
-        .selectExpr("*", *split_period("period"))
-    )
-    return Facts.of(at_closes, _IN_ITS_MONTH_ONLY, "sale_doc_id", cogs_not_shipped="amount")
-
-
-def shipment_facts(cutoff_shipments: DataFrame, substitutions: DataFrame) -> Facts:
-    """Shipments that the year's invoices do not cover, or cover with other products."""
-    when = [*year_and_month("shipped_on"), "12 AS until"]
-    return Facts.of(substitutions, when, "entry_id", substituted="delta") + Facts.of(
-        cutoff_shipments,
-        when,
+    at_closes = per_invoice.join(spans, "sale_doc_id").selectExpr(*per_invoice.columns, *named(period=open_closes))
+    close = "int(period % 12 + 1)"
+    when = during(ends_from=close, ends_until=close)
+    return Facts.of(at_closes.distinct(), when, "sale_doc_id", cogs_not_shipped="amount")
+
+
+def shipment_facts(unmatched_shipments: DataFrame, substitutions: DataFrame) -> Facts:
+    """Shipments that a period's invoices do not cover, or cover with other products."""
+    after_invoice = f"greatest({_month_as_seen_from('invoice_date', 'shipped_on')} + 1, 1)"
+    return Facts.of(substitutions, during("shipped_on"), "entry_id", substituted="delta") + Facts.of(
+        unmatched_shipments,
+        during("shipped_on", begins_from=after_invoice),
         "entry_id",
-        shipped_invoiced_before=f"IF(cause = {literal(flows.INVOICED_BEFORE)}, value, NULL)",
-        shipped_not_invoiced=f"IF(cause = {literal(flows.NOT_INVOICED)}, value, NULL)",
+        shipped_invoiced_before="IF(invoice_date IS NOT NULL, value, NULL)",
+        shipped_not_invoiced="IF(invoice_date IS NULL, value, NULL)",
     )
 
 
 def purchase_timing_facts(receipt_links: DataFrame, undocumented: DataFrame) -> Facts:
-    """Receipts and their invoices that fall on different sides of a close, and purchases without a document.
+    """Receipts of which a period holds either the goods or the invoice, and purchases without a document.
 
-    Such a gap lasts from the earlier of the two months until the one before the later, within the receipt's year.
+    A receipt whose invoice accrued in an earlier month gives two facts, one for each side.
     """
-    received, accrued = period_of("received_on"), period_of("accrued_on")
-    accrual_month = "IF(year(accrued_on) = year(received_on), month(accrued_on), 13)"
-    gap = named(
-        year="year(received_on)",
-        month=f"least(month(received_on), {accrual_month})",
-        until=f"greatest(month(received_on), {accrual_month}) - 1",
+    accrued, received = _month_as_seen_from("accrued_on", "received_on"), "month(received_on)"
+    accrued_first = f"{accrued} < {received}"
+    sides = receipt_links.selectExpr("*", f"explode(IF({accrued_first}, array(true, false), array(true))) AS has_goods")
+    when = during(
+        "received_on",
+        begins_from=f"IF(has_goods AND {accrued_first}, greatest({accrued} + 1, 1), 1)",
+        begins_until=f"IF(has_goods, {received}, {accrued})",
+        ends_from=f"IF(has_goods, {received}, {accrued})",
+        ends_until=f"IF(has_goods, IF({accrued} > {received}, {accrued} - 1, 12), {received} - 1)",
     )
     return Facts.of(
-        receipt_links,
-        gap,
+        sides,
+        when,
         "entry_id",
         not_invoiced="IF(accrued_on IS NULL, value, NULL)",
-        invoiced_before="IF(year(accrued_on) < year(received_on), value, NULL)",
+        invoiced_before=f"IF(has_goods AND {accrued_first}, value, NULL)",
         invoiced_after=f"IF({accrued} > {received}, value, NULL)",
-        received_later=f"IF(year(accrued_on) = year(received_on) AND {accrued} < {received}, value, NULL)",
-    ) + Facts.of(undocumented, _FROM_ITS_MONTH, "journal_id", without_document="net")
+        received_later="IF(has_goods, NULL, value)",
+    ) + Facts.of(undocumented, _DURING, "journal_id", without_document="net")
+
+
+def receipt_facts(product_receipts: DataFrame, packaging_receipts: DataFrame, packaging_postings: DataFrame) -> Facts:
+    """The products and the packaging that the warehouse received, and the packaging that was booked."""
+    booked = {"packaging_booked": "ledger", "packaging_direct": f"IF({IS_DIRECT}, ledger, NULL)"}
+    return (
+        Facts.of(product_receipts, _DURING, "entry_id", products_received="received")
+        + Facts.of(packaging_receipts, during("posting_date"), "entry_id", packaging_received="received")
+        + Facts.of(packaging_postings, during("accrual_date"), "journal_id", **booked)
+    )

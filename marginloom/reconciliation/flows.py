@@ -10,7 +10,7 @@ from marginloom.costing.movements import IS_ADJUSTMENT, IS_RETURN, IS_SHIPMENT,
 from marginloom.costing.rollforward import with_unit_cost
 from marginloom.functions.amounts import money, or_zero, quantity
 from marginloom.functions.sql import first_label, literal, measures, named, one_of
-from marginloom.links.sales import FREE_REPLACEMENT, ORDER_ONLY, REPLACEMENT_ORDER_PREFIX
+from marginloom.links.sales import FREE_REPLACEMENT, NO_ORDER, ORDER_ONLY, REPLACEMENT_ORDER_PREFIX
 from marginloom.operators.frames import stack
 from marginloom.sources.masters import kit_components, without_packaging
 
@@ -23,10 +23,22 @@ FLOWS = {
     ADJUSTED_DOWN: f"{IS_ADJUSTMENT} AND {one_of('reason', codes.STOCK_DECREASES)}",
 }
 
-# Why a shipment has no counterpart in the year's invoices.
+# Why a shipment has no counterpart among the invoices of its month.
 FREE = "FREE"
 INVOICED_BEFORE = "INVOICED_BEFORE"
-NOT_INVOICED = "NOT_INVOICED"
+INVOICED_EARLIER_IN_YEAR = "INVOICED_EARLIER_IN_YEAR"
+CAUSES = {
+    FREE: f"mode = {literal(FREE_REPLACEMENT)} OR startswith(order_no, {literal(REPLACEMENT_ORDER_PREFIX)})",
+    INVOICED_BEFORE: "year(invoice_date) < year(shipped_on)",
+    INVOICED_EARLIER_IN_YEAR: "invoice_date < trunc(shipped_on, 'MONTH')",
+    "NOT_INVOICED": f"mode = {literal(ORDER_ONLY)} AND order_no IS NOT NULL",
+    "UNNUMBERED_ORDER": f"mode = {literal(ORDER_ONLY)}",
+    "NO_ORDER": f"mode = {literal(NO_ORDER)}",
+}
+IS_FREE = f"cause = {literal(FREE)}"
+# The shipments that a whole year's invoices leave open: those that the bridge counts or that were free, and the rest.
+AT_YEAR_END = f"{IS_FREE} OR order_no IS NOT NULL AND cause <> {literal(INVOICED_EARLIER_IN_YEAR)}"
+_ORDERLESS = f"NOT {IS_FREE} AND order_no IS NULL AND cause <> {literal(INVOICED_EARLIER_IN_YEAR)}"
 
 
 def stock_flows(stock_entries: DataFrame, item_master: DataFrame, history: DataFrame) -> DataFrame:
@@ -43,33 +55,50 @@ def stock_flows(stock_entries: DataFrame, item_master: DataFrame, history: DataF
     )
 
 
-def cutoff_shipments(
-    shipment_links: DataFrame,
-    confirmed_matches: DataFrame,
-    stock_entries: DataFrame,
-    item_master: DataFrame,
-    history: DataFrame,
+def shipment_causes(shipment_links: DataFrame) -> DataFrame:
+    """The shipments that were free, billed in an earlier month or not billed, each with the first of the ``CAUSES``."""
+    columns = "entry_id", "customer", "shipped_on", "order_no", "invoice_id", "invoice_date"
+    return shipment_links.selectExpr(*columns, *named(cause=first_label(CAUSES))).where("cause IS NOT NULL")
+
+
+def valued_shipments(
+    shipments: DataFrame, stock_entries: DataFrame, item_master: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """The shipments that were free, billed in an earlier year or not billed, with the value of their products."""
-    causes = {
-        FREE: f"mode = {literal(FREE_REPLACEMENT)} OR startswith(order_no, {literal(REPLACEMENT_ORDER_PREFIX)})",
-        INVOICED_BEFORE: "order_no IS NOT NULL AND year(invoice_date) < year(shipped_on)",
-        NOT_INVOICED: f"order_no IS NOT NULL AND mode = {literal(ORDER_ONLY)}",
-    }
-    # Only shipments that would be NOT_INVOICED are ever proposed for a match.
-    shipments = (
-        shipment_links.selectExpr("entry_id", "customer", "shipped_on", *named(cause=first_label(causes)))
-        .where("cause IS NOT NULL")
-        .join(confirmed_matches, "entry_id", "left_anti")
-    )
+    """Add each shipment's ``doc_no``, whether it is ``cancelled``, and the ``value`` of its products in its month."""
     lines = stock_lines(shipments.join(stock_entries.where(IS_SHIPMENT), "entry_id"), keep_empty=True)
     return (
         with_unit_cost(lines, without_packaging(history, item_master))
-        .groupBy(*shipments.columns)
+        .groupBy(*shipments.columns, "doc_no", "cancelled")
         .agg(*measures(value=or_zero("sum(qty * unit_cost)")))
     )
 
 
+def orderless_shipments(
+    shipment_links: DataFrame, history: DataFrame, stock_entries: DataFrame, item_master: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """The shipments without an order number that are unbilled or were billed in an earlier year.
+
+    The bridge passes over them unless it is asked not to, since no order says that they were sales at all.
+    """
+    shipments = shipment_causes(shipment_links).where(_ORDERLESS)
+    return (
+        valued_shipments(shipments, stock_entries, item_master, history)
+        .join(customers, "customer", "left")
+        .selectExpr(
+            "entry_id",
+            "cause",
+            "customer",
+            "coalesce(customer_name, customer) AS customer_name",
+            "doc_no",
+            "shipped_on",
+            "cancelled",
+            "invoice_id",
+            "invoice_date",
+            "value",
+        )
+    )
+
+
 def free_goods(cutoff: DataFrame, customers: DataFrame) -> DataFrame:
     """Per year and customer, the free shipments and what they cost."""
     return (

@@ -23,6 +23,8 @@ PAYABLES_PREFIX = "0502"
 MATCH_TOLERANCE = 0.01
 # Uncoded lines are grouped by this many characters of their description.
 DESCRIPTION_LENGTH = 50
+# A posting whose journal names something other than a purchase invoice.
+IS_DIRECT = f"ref_type <> {codes.REF_PURCHASE_INVOICE}"
 
 _ON_PACKAGING_ACCOUNT = f"account = {literal(PACKAGING_ACCOUNT)}"
 _SAME_DELIVERY = struct("origin_id", "year", "supplier")
@@ -58,7 +60,7 @@ def packaging_receipts(stock_entries: DataFrame, item_master: DataFrame) -> Data
 
 def reconcile_packaging(postings: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per year and supplier: booked, received, and what remains of the gap once direct postings are taken out."""
-    direct = money(total("ledger", f"ref_type <> {codes.REF_PURCHASE_INVOICE}"))
+    direct = money(total("ledger", IS_DIRECT))
     return (
         stack(postings, receipts)
         .groupBy("year", "supplier")

@@ -34,7 +34,7 @@ def reconcile_purchases(
         postings.where(f"role = {literal(PURCHASE_CHARGES)}").selectExpr(
             "year", "'CHARGES' AS section", *named(member=two_digits("month"), ledger="net")
         ),
-        _received(stock_entries, item_master).selectExpr(
+        product_receipts(stock_entries, item_master).selectExpr(
             "year",
             *named(section="IF(is_pure, 'GOODS', 'CHARGES')", member=f"IF(is_pure, supplier, {two_digits('month')})"),
             "received",
@@ -69,7 +69,7 @@ def match_purchase_documents(
     )
     invoice = "coalesce(invoice_id, origin_invoice)"
     receipts = (
-        _received(stock_entries, item_master)
+        product_receipts(stock_entries, item_master)
         .where("is_pure")
         .groupBy("entry_id", "year", "supplier")
         .agg(*measures(received="sum(received)"))
@@ -128,7 +128,7 @@ def _booked_goods(postings: DataFrame, purchase_docs: DataFrame) -> DataFrame:
     )
 
 
-def _received(stock_entries: DataFrame, item_master: DataFrame) -> DataFrame:
+def product_receipts(stock_entries: DataFrame, item_master: DataFrame) -> DataFrame:
     """The euro value of every purchase line of a known product."""
     return (
         item_lines(stock_entries.where(f"{IS_PURCHASE} AND NOT cancelled"))

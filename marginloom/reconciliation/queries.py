@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.functions.periods import Month
+from marginloom.functions.periods import spans_of
 from marginloom.plans import reports, reviews
 from marginloom.plans.books import Books
 from marginloom.reconciliation import bridge, facts, flows, ledger, packaging, purchases
@@ -26,20 +26,20 @@ def material_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our cost of goods sold against purchases plus charges plus the change in stock, at every close."""
     books = Books(spark, data_dir)
     books.will_share("cost_history")
-    ours = facts.cogs_facts(books.costed_lines) + facts.stock_value_facts(books.cost_history)
-    return bridge.tie_out(reports.account_facts(books) + ours, books.settings.months)
+    ours = facts.all_cogs_facts(books.costed_lines) + facts.stock_value_facts(books.cost_history)
+    return bridge.tie_out(reports.account_facts(books) + ours, books.settings.years_to_date)
 
 
 def material_consumption_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts' side of the material tie-out, account by account, at every close."""
     books = Books(spark, data_dir)
-    return bridge.consumption_by_account(reports.account_facts(books), books.settings.months)
+    return bridge.consumption_by_account(reports.account_facts(books), books.settings.years_to_date)
 
 
 def purchase_accrual_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timing gap between goods received and purchases booked, split by cause, at every close."""
     books = Books(spark, data_dir)
-    return bridge.purchase_timing(reports.purchase_side_facts(books), books.settings.months)
+    return bridge.purchase_timing(reports.purchase_side_facts(books), books.settings.years_to_date)
 
 
 def stock_flow_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +52,11 @@ def shipment_cutoff_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return Books(spark, data_dir).cutoff_shipments
 
 
+def orderless_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worklist of shipments without an order number that are unbilled or were billed in an earlier year."""
+    return Books(spark, data_dir).orderless_shipments
+
+
 def free_goods_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who received goods for free in each year, and what they cost."""
     books = Books(spark, data_dir)
@@ -61,26 +66,31 @@ def free_goods_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def bridge_stock_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock-side terms between our cost of goods sold and the accounts, at every close."""
     books = Books(spark, data_dir)
-    return bridge.stock_terms(reports.stock_side_facts(books), books.settings.months)
+    return bridge.stock_terms(reports.stock_side_facts(books), books.settings.years_to_date)
 
 
 def bridge_sales_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales-side terms between our cost of goods sold and the accounts, at every close."""
     books = Books(spark, data_dir)
-    return bridge.sales_terms(reports.sales_side_facts(books), books.settings.months)
+    return bridge.sales_terms(reports.sales_side_facts(books), books.settings.years_to_date)
 
 
 def cogs_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every close, sixteen terms from our cost of goods sold to the accounts, and what stays unexplained."""
     books = Books(spark, data_dir)
-    return bridge.full_bridge(reports.bridge_facts(books), books.settings.months)
+    return bridge.full_bridge(reports.bridge_facts(books), books.settings.years_to_date)
 
 
 def bridge_term_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At each year's end, the 300 largest accounts, items or documents in every bridge term, plus a residual."""
+    """At every close, the 300 largest accounts, items or documents in every bridge term by name, plus a residual."""
+    books = Books(spark, data_dir)
+    return reports.cogs_bridge_detail(books, books.settings.years_to_date)
+
+
+def period_reconciliation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every run of months within a costed year: the tie-out, the bridge, and purchases and packaging in total."""
     books = Books(spark, data_dir)
-    year_ends = [Month(year, 12) for year in books.settings.years]
-    return bridge.drill_down(reports.bridge_facts(books, by_subject=True), year_ends)
+    return reports.period_reconciliation(books, spans_of(books.settings.years))
 
 
 def cogs_by_item_with_residual(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marginloom import codes
-from marginloom.functions.amounts import money
-from marginloom.functions.sql import decode, first_label, literal, named
+from marginloom.functions.amounts import money, money_totals, quantity
+from marginloom.functions.sql import decode, first_label, literal, measures, named, one_of
 from marginloom.functions.text import non_blank
-from marginloom.operators.frames import greatest_per_key
 from marginloom.operators.joins import look_up
+from marginloom.reporting.statement import DOCUMENT_DIMENSIONS, ITEM_DIMENSIONS
 from marginloom.sales import attributes
-from marginloom.sales.lines import LINE_KEY
-from marginloom.sources.carrier_files import OUTBOUND
+from marginloom.sales.lines import LINE_COLUMNS, LINE_KEY
 from marginloom.sources.masters import customers, suppliers
 
+# The BI tool's names of the document types; every other sales document is an invoice.
+DOCUMENT_TYPES = {codes.CREDIT_NOTE: "Accredito", codes.REPLACEMENT: "Sostituzione"}
+# Its two cost measures, and the columns of the old system's cost table that each one sums.
+COST_MEASURES = {
+    "cost_of_sales": ("monthly_material", "duty", "inbound_freight", "logistics", "packaging"),
+    "commercial_charges": ("bonus", "freight", "commission", "agent_commission"),
+}
 # Why goods were replaced, by project code.
 REPLACEMENT_REASONS = {
     "0": "not stated",
@@ -38,78 +44,76 @@ CREDIT_REASONS = {
 # The key account sells under its own label; otherwise each department has its brand.
 BRAND = first_label(
     {
-        "PRIVATE_LABEL": f"customer = {literal(codes.KEY_ACCOUNT)}",
+        "RETAIL": f"customer = {literal(codes.KEY_ACCOUNT)}",
         "TRADE": f"{attributes.DEPARTMENT} = {literal(attributes.TRADE_DEPARTMENT)}",
     },
     "CONSUMER",
 )
 
+_DOCUMENT_TYPE = decode("doc_type", DOCUMENT_TYPES, attributes.INVOICE_NAME)
+
 
-def deliveries(order_bridge: DataFrame, carrier_shipments: DataFrame) -> DataFrame:
-    """Each invoice's ``carrier``, ``region`` and ``province``: those of the costliest shipment of its orders."""
-    preference = ["total", "carrier", "region", "province"]
-    outbound = carrier_shipments.where(
-        f"shipment_type = {literal(OUTBOUND)}"
-    ).withColumnRenamed("order_ref", "order_no")
-    invoiced = order_bridge.where("invoice_id IS NOT NULL").selectExpr("order_no", "invoice_id AS sale_doc_id")
-    shipped = look_up(invoiced, greatest_per_key(outbound, ["order_no"], preference), ["order_no"], "inner")
-    return greatest_per_key(shipped, ["sale_doc_id"], preference).drop("total")
+def deliveries(sale_doc_shipping: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Each document's booked ``carrier`` and destination. Abroad there is no region, and the country is the province."""
+    is_home = f"ship_country = {literal(codes.HOME_COUNTRY)}"
+    cleaned = named(carrier=non_blank("carrier"), ship_country=f"upper({non_blank('ship_country')})")
+    return (
+        sale_doc_shipping.selectExpr("sale_doc_id", "ship_province", *cleaned)
+        .selectExpr("*", *named(province=f"IF({is_home}, upper({non_blank('ship_province')}), NULL)"))
+        .join(provinces, "province", "left")
+        .selectExpr("* EXCEPT (province, ship_province)", f"IF({is_home}, province, ship_country) AS ship_province")
+    )
 
 
 def sales_extract(
-    lines: DataFrame, sale_docs: DataFrame, item_master: DataFrame, parties: DataFrame, delivered: DataFrame
+    lines: DataFrame, cost_split: DataFrame, item_master: DataFrame, parties: DataFrame, delivered: DataFrame
 ) -> DataFrame:
-    """One row per sales line with every dimension spelled out; a member that is not known reads ``(n/d)``."""
-    items = item_master.selectExpr(
-        "item", "description", "type_name", "product_line", "line_name", *named(supplier=non_blank("supplier"))
-    ).join(suppliers(parties), "supplier", "left")
-    customer_names = customers(parties).drop("category")
-    headers = sale_docs.selectExpr("sale_doc_id", "doc_no", "customer").join(customer_names, "customer", "left")
-    documents = headers.drop("customer").join(delivered, "sale_doc_id", "left")
-
-    def known(*expressions: str) -> str:
-        return f"coalesce({', '.join(expressions)}, {literal(codes.UNKNOWN)})"
-
-    def reason(doc_type: int, code: str, labels: dict[str, str]) -> str:
-        return f"IF(doc_type = {doc_type}, {known(decode(f'trim({code})', labels), non_blank(code))}, NULL)"
-
-    goods_revenue = f"IF(doc_type = {codes.REPLACEMENT}, 0, {attributes.signed('taxable_amount')})"
-    return look_up(lines.join(items, "item", "left"), documents, ["sale_doc_id"]).selectExpr(
-        *LINE_KEY,
-        "doc_no",
+    """One row per sales line with its dimensions and the ``COST_MEASURES``, negated on credit notes.
+
+    The income statement's dimensions read ``(n/d)`` where they are not known, as they do there; others are null.
+    """
+    items = item_master.selectExpr("item", "type_name", "product_line", "line_name", "supplier")
+    costs = cost_split.selectExpr(*LINE_KEY, *named(**{name: " + ".join(parts) for name, parts in COST_MEASURES.items()}))
+    wide = (
+        look_up(lines.join(costs, list(LINE_KEY)), delivered, ["sale_doc_id"])
+        .join(items.join(suppliers(parties), "supplier", "left"), "item", "left")
+        .join(customers(parties).drop("category"), "customer", "left")
+    )
+    return wide.selectExpr(
+        *LINE_COLUMNS,
         "doc_date",
-        "year",
-        "month",
-        *named(
-            quarter="quarter(doc_date)",
-            iso_week="weekofyear(doc_date)",
-            weekday="weekday(doc_date) + 1",
-            document_type=attributes.DOCUMENT_TYPE,
-            credit_reason=reason(codes.CREDIT_NOTE, "credit_group", CREDIT_REASONS),
-            replacement_reason=reason(codes.REPLACEMENT, "project_code", REPLACEMENT_REASONS),
-            customer="customer",
-            customer_name="coalesce(customer_name, customer)",
-            category=known("category"),
-            channel="channel",
-            department=attributes.DEPARTMENT,
-            brand=BRAND,
-            agent=known("agent_name", "agent"),
-            store=known("store"),
-            macro_area=attributes.MACRO_AREA,
-            country="country_name",
-            region=known("region"),
-            province=known("province"),
-            carrier=known("carrier"),
-            item="item",
-            item_description="description",
-            item_kind="item_kind",
-            item_type=known("type_name", "item_type"),
-            product_line=known("line_name", "product_line"),
-            supplier=known("supplier"),
-            supplier_name=known("supplier_name", "supplier"),
-            qty="qty",
-            goods_revenue=money(goods_revenue),
-            recovered_freight=money(f"revenue - {goods_revenue}"),
-            revenue="revenue",
-        ),
+        *named(quarter="quarter(doc_date)", week="weekofyear(doc_date)", document_type=_DOCUMENT_TYPE),
+        "customer",
+        "store",
+        "category",
+        "channel",
+        *named(department=attributes.DEPARTMENT, brand=BRAND, agent=_known(DOCUMENT_DIMENSIONS["agent"])),
+        *named(**{dimension: _known(member) for dimension, member in ITEM_DIMENSIONS.items()}),
+        "supplier",
+        "supplier_name",
+        "carrier",
+        "ship_country",
+        "ship_province",
+        "region",
+        *named(**{measure: money(attributes.signed(measure)) for measure in COST_MEASURES}),
+    )
+
+
+def after_sales_reasons(lines: DataFrame) -> DataFrame:
+    """Per month, the lines, units and revenue of credit notes and free replacements by the reason given for them."""
+
+    def reason(code: str, labels: dict[str, str]) -> str:
+        return _known(decode(f"trim({code})", labels), non_blank(code))
+
+    credited, replaced = reason("credit_group", CREDIT_REASONS), reason("project_code", REPLACEMENT_REASONS)
+    why = f"IF({attributes.IS_CREDIT_NOTE}, {credited}, {replaced})"
+    return (
+        lines.where(one_of("doc_type", DOCUMENT_TYPES))
+        .selectExpr("*", *named(document_type=_DOCUMENT_TYPE, reason=why))
+        .groupBy("year", "month", "document_type", "reason")
+        .agg(*measures(line_count="count(*)", qty=quantity("sum(qty)"), **money_totals("revenue")))
     )
+
+
+def _known(*expressions: str) -> str:
+    return f"coalesce({', '.join(expressions)}, {literal(codes.UNKNOWN)})"

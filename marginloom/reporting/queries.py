@@ -9,6 +9,7 @@ from marginloom.plans import reports
 from marginloom.plans.books import Books
 from marginloom.reporting import documents, extract, statement
 from marginloom.storage.exports import export
+from marginloom.storage.warehouse import Warehouse
 
 
 def income_statement_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +48,13 @@ def document_cards(spark: SparkSession, data_dir: str, folder: str | None = None
 
 
 def bi_sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide sales fact for the BI tool. Carrier and region come from the carriers' bills."""
-    books = Books(spark, data_dir)
-    delivered = extract.deliveries(books.order_bridge, books.carrier_shipments)
-    return extract.sales_extract(books.sales_lines, books.sale_docs, books.item_master, books.parties, delivered)
+    """The wide sales fact for the BI tool, with its dimensions and the old system's cost measures, as stored."""
+    return reports.store_sales_extract(Books(spark, data_dir), Warehouse.temporary(spark))
+
+
+def after_sales_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month's credit notes and free replacements amount to, by the reason given for them."""
+    return extract.after_sales_reasons(Books(spark, data_dir).sales_lines)
 
 
 def document_search(spark: SparkSession, data_dir: str, text: str = "ARREDI") -> DataFrame:

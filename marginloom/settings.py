@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
-from marginloom.functions.periods import Month, months_of
+from marginloom.functions.periods import Month, Span, months_of, spans_of
 
 SETTING_PREFIX = "spark.marginloom."
 
@@ -45,6 +45,10 @@ class Settings:
     def months(self) -> list[Month]:
         return months_of(self.years)
 
+    @property
+    def years_to_date(self) -> list[Span]:
+        return spans_of(self.years, first_months=[1])
+
     @property
     def valuation_cutoff(self) -> Month:
         return Month(self.current_year, self.valuation_month)

@@ -51,6 +51,12 @@ SCHEMAS = {
         rule_id BIGINT, kind STRING, channel STRING, area STRING, item_type STRING, rate DECIMAL(12, 4),
         recovery_pct DECIMAL(9, 4), valid_from DATE""",
     "landed_files": "file_id BIGINT, kind STRING, file_name STRING, received_at TIMESTAMP, body STRING",
+    "sale_doc_shipping": "sale_doc_id BIGINT, carrier STRING, ship_country STRING, ship_province STRING",
+    "provinces": "province STRING, region STRING",
+    "standard_costs": "item STRING, quarter_end DATE, standard_cost DECIMAL(18, 4)",
+    "item_type_rates": """
+        item_type STRING, duty DECIMAL(9, 4), inbound_freight DECIMAL(9, 4), freight_b2b DECIMAL(9, 4),
+        freight_home DECIMAL(9, 4), freight_abroad DECIMAL(9, 4)""",
 }
 
 

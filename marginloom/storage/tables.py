@@ -82,7 +82,7 @@ COST_CONTROL = Table(
     "cost_control", "year INT, month INT, stock_items BIGINT, kits BIGINT, open_exceptions BIGINT, status STRING"
 )
 ERP_HISTORY_CORRECTED = Table("erp_history_corrected", _ERP_HISTORY, BY_YEAR)
-ERP_HISTORY_ORIGINAL = Table("erp_history_original", _ERP_HISTORY, BY_YEAR)
+ERP_HISTORY_ORIGINAL = Table("erp_history_original", f"{_ERP_HISTORY}, corrected_year INT", ("corrected_year",))
 
 # Margins.
 SALES_LINES = Table(
@@ -112,8 +112,16 @@ LEGACY_COST_SPLIT = Table(
     "legacy_cost_split",
     f"""sale_doc_id BIGINT, line_no INT, year INT, month INT, item STRING, commission {MONEY}, platform_fee {MONEY},
     agent_commission {MONEY}, collection_fee {MONEY}, insurance {MONEY}, interest {MONEY}, packaging {MONEY},
-    logistics {MONEY}, retailer_bonus {MONEY}, duties {MONEY}, inbound_freight {MONEY}, estimated_freight {MONEY},
-    recovered_freight {MONEY}, material {MONEY}""",
+    logistics {MONEY}, bonus {MONEY}, duty {MONEY}, inbound_freight {MONEY}, freight {MONEY},
+    recovered_freight {MONEY}, standard_material {MONEY}, monthly_material {MONEY}""",
+    BY_MONTH,
+)
+SALES_EXTRACT = Table(
+    "sales_extract",
+    f"""{_LINE}, doc_date DATE, quarter INT, week INT, document_type STRING, customer STRING, store STRING,
+    category STRING, channel STRING, department STRING, brand STRING, agent STRING, item_type STRING,
+    product_line STRING, supplier STRING, supplier_name STRING, carrier STRING, ship_country STRING,
+    ship_province STRING, region STRING, cost_of_sales {MONEY}, commercial_charges {MONEY}""",
     BY_MONTH,
 )
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money, rounded_ratio
+from marginloom.functions.periods import Month, dated_in
 from marginloom.functions.sql import decode, first_label, literal, measures, named
 from marginloom.margins.pricing import TRANSPORT, priced_at
 from marginloom.operators.frames import stack
 from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
 from marginloom.operators.rules import Range, resolve_rules
+from marginloom.operators.staging import stage
 from marginloom.sales.attributes import LINE_WEIGHT
 from marginloom.sources.carrier_files import OUTBOUND
 
@@ -24,24 +28,25 @@ TIER_NAMES = {
 }
 
 
-def invoice_shipping(order_bridge: DataFrame, sale_orders: DataFrame, carrier_shipments: DataFrame) -> DataFrame:
+def invoice_shipping(
+    order_bridge: DataFrame, sale_orders: DataFrame, carrier_shipments: DataFrame, months: Sequence[Month] | None = None
+) -> DataFrame:
     """What is known through its orders about each invoice's shipping: ``billed``, ``picked_cost``, ``picked_on``.
 
     Carriers and the warehouse know an order only by its number. A number that several orders hold counts once
-    for each of them.
+    for each of them. With ``months``, only the picks and bills of those months' invoices are summed, whenever the
+    bills themselves are dated.
     """
     picks = sale_orders.selectExpr(
         *named(order_no="trim(order_no)", estimate="array_max(picks.estimate)", picked_on="array_max(picks.picked_on)")
     )
     bills = carrier_shipments.where(f"shipment_type = {literal(OUTBOUND)}").selectExpr("order_ref AS order_no", "total")
-    by_number = (
-        stack(picks, bills)
-        .groupBy("order_no")
-        .agg(
-            *measures(
-                billed="sum(total)", estimate="max(estimate) FILTER (WHERE estimate > 0)", picked_on="max(picked_on)"
-            )
-        )
+    events = stack(picks, bills)
+    if months is not None:
+        order_bridge = stage(order_bridge.where(dated_in("invoice_date", months)), "orders-of-the-months")
+        events = events.join(order_bridge.selectExpr("order_no").distinct(), "order_no", "left_semi")
+    by_number = events.groupBy("order_no").agg(
+        *measures(billed="sum(total)", estimate="max(estimate) FILTER (WHERE estimate > 0)", picked_on="max(picked_on)")
     )
     invoiced_orders = order_bridge.where("invoice_id IS NOT NULL").selectExpr("order_no", "invoice_id AS sale_doc_id")
     return (

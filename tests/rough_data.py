@@ -22,6 +22,8 @@ INTACT = {
     "item_master": {"item"},
     "erp_wap": {"item", "depot", "period_end"},
     "parties": {"party", "party_type"},
+    "sale_doc_shipping": {"sale_doc_id"},
+    "standard_costs": {"item", "quarter_end"},
 }
 DAMAGE_RATE = 0.015
 

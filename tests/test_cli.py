@@ -56,6 +56,8 @@ def test_closing_a_month(run, tmp_path):
 
     run("link-documents", "2026")
     assert [row["invoice_id"] for row in run("table", "order_bridge")] == [1]
+    measures = run("--where", "measure = 'cogs'", "reconcile-period", "2026", "--first-month", "2")
+    assert [(row["first_month"], row["last_month"], row["value"]) for row in measures] == [(2, 3, 40)] * 2
 
 
 def test_searching_items_needs_two_characters(run):

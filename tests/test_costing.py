@@ -122,7 +122,10 @@ def test_a_year_end_correction_is_a_dry_run_until_applied_and_can_be_undone(make
         ("DECEMBER", 1, 3, 6, 2),
         ("OLDER", 3, 3, 12, 4),
     ]
-    assert_same_rows(costs.restore_erp_history(warehouse), books.erp_history)
+    with pytest.raises(ValueError, match="2024"):
+        costs.undo_year_end(warehouse, 2024)
+    for _ in range(2):
+        assert_same_rows(costs.undo_year_end(warehouse, 2025), books.erp_history)
 
 
 def test_the_valuation_report_is_written_with_the_largest_difference_first(make_books, tmp_path):

@@ -226,3 +226,48 @@ def test_printouts_skip_footers_and_unreadable_records(make_books):
         (5, "B", 1, 2, 3, "x"),
     ]
     assert values(printouts.account_balances(files), "balance") == [10.5]
+
+
+def test_every_refused_file_is_recorded_and_counted(make_books, warehouse, caplog):
+    files = make_books(landed_files=[landed(number, "carrier", "Anno;Mese") for number in range(25)]).landed_files
+    for _ in range(2):
+        loads.record_problems(warehouse, files, "carrier")
+    assert values(warehouse.read(tables.FILE_PROBLEMS), "reason") == ["missing columns: totale"] * 25
+    assert "25 carrier files" in caplog.text
+
+
+def test_a_load_sums_only_the_bills_that_are_in_force(make_books, warehouse):
+    files = make_books(
+        landed_files=[
+            carrier_bill(1, "2026;3;Fast;;S;a;100", "2026;4;Fast;;S;b;2", '2026;3;Slow;;"S""";BOX 12"" X;3'),
+            carrier_bill(2, "2026;3;Fast;;S;a;10", received_at="2026-05-01"),
+        ]
+    ).landed_files
+    loaded = loads.load_carrier_bills(warehouse, files).rows
+    assert values(loads.bill_summary(loaded), "carrier", "shipments", "total", "months") == [
+        ("Fast", 2, 12, "2026-03, 2026-04"),
+        ("Slow", 1, 3, "2026-03"),
+        ("all carriers", 3, 15, "2026-03, 2026-04"),
+    ]
+    assert values(loaded.where("carrier = 'Slow'"), "shipment_type", "order_ref") == [('S"', 'BOX 12"" X')]
+
+
+def test_the_dated_rates_are_found_at_any_depth_but_only_in_well_formed_files(make_books):
+    day = "<Cube time='2026-01-02'><Cube currency='USD' rate='1.1'/></Cube>"
+    readable = [day, f"<?xml version='1.0'?>\n<E><A><Cube>{day}</Cube></A><Cube time='2026-01-03'/></E>\n<!-- end -->"]
+    broken = [f"<E>{day}</E><E>", f"<E>{day}</E><E/>", f"<E>&nbsp;{day}</E>", f"<E a='1' a='2'>{day}</E>", "", "text"]
+    files = make_books(landed_files=[landed(n, "fx", body) for n, body in enumerate(readable + broken)]).landed_files
+    assert values(fx_files.parse_quotes(files), "file_id", "rate_date", "rate") == [(n, "2026-01-02", 1.1) for n in (0, 1)]
+    assert values(fx_files.unreadable_files(files), "reason") == ["not well-formed XML"] * len(broken)
+
+
+def test_a_tariffs_comma_is_always_the_decimal_mark_and_an_empty_file_is_refused(make_books, warehouse):
+    files = [tariff_file(1, "*;*;0;1,234.5;5;2026-01-01;"), landed(2, "tariff"), landed(3, "tariff", "# nothing")]
+    load = loads.load_tariff(warehouse, make_books(landed_files=files).landed_files, dry_run=True)
+    assert values(load.rows, "weight_to") == [1.235]
+    assert values(load.problems, "file_id", "record_no") == [(2, 0), (3, 0)]
+
+
+def test_a_request_in_single_quotes_is_no_json(make_books):
+    files = make_books(landed_files=[landed(1, "requests", "{'id':1,'at':'2026-01-01','action':'rule'}")]).landed_files
+    assert values(requests.unreadable_lines(files), "reason") == ["not a complete JSON object"]

@@ -58,7 +58,7 @@ def test_totals_at_closes_count_each_fact_while_it_lasts(spark):
     ]
 
 
-@pytest.mark.parametrize("grid", [50, 1], ids=["few bounds", "too many bounds to round to"])
+@pytest.mark.parametrize("grid", [50, 1], ids=["few bounds", "many bounds"])
 def test_the_most_specific_covering_rule_wins(spark, chance, grid):
     def band() -> list[int]:
         return sorted(chance.sample(range(0, 1000, grid), 2))
@@ -68,7 +68,6 @@ def test_the_most_specific_covering_rule_wins(spark, chance, grid):
         (row_id, chance.choice(["a", "c", None]), *chance.choices("xyw", k=2), chance.randrange(-25, 1025, 25))
         for row_id in range(300)
     ]
-    assert (len({bound for rule in table for bound in rule[3:]}) > rules.MAX_BOUNDS) == (grid == 1)
 
     def best(channel, country, zone, weight):
         areas = [country, zone, "*"]

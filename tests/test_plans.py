@@ -49,6 +49,13 @@ def test_a_months_run_reads_only_its_documents_and_no_long_descriptions(spark, d
     assert "description" not in plan
 
 
+def test_a_months_lines_are_cut_to_its_headers_before_they_are_summed_or_joined_to_items(spark, data_dir):
+    plan = Books(spark, data_dir, months=[Month(2026, 3)]).sales_lines._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if re.search("Join|Aggregate|Relation", line)]
+    above_the_lines = [steps[index - 1] for index, step in enumerate(steps) if re.search("Relation.*line_no", step)]
+    assert len(above_the_lines) == 2 and all("LeftSemi, (sale_doc_id" in step for step in above_the_lines)
+
+
 def test_the_item_master_is_not_joined_when_no_item_trait_is_used(spark, data_dir):
     assert "gross_weight" not in executed_plan(Books(spark, data_dir).sales_lines.select("item", "revenue"))
 

@@ -202,11 +202,11 @@ def test_approximate_band_medians_lie_in_the_middle_of_their_groups(result, expe
     assert_no_rows(expected.query(violations, "priced_shipments", medians=result("approximate_band_medians")))
 
 
-def test_bridge_term_detail_adds_up_to_every_term(result, expected):
+def test_bridge_term_detail_adds_up_to_every_term_at_every_close(result, expected):
     violations = """
         SELECT year, term FROM cogs_bridge b LEFT JOIN detail d USING (year, month, term)
-        WHERE month = 12 AND term NOT IN ('spiegato', 'non_giust')
-        GROUP BY year, term, b.value
+        WHERE term NOT IN ('spiegato', 'non_giust')
+        GROUP BY year, month, term, b.value
         HAVING abs(coalesce(sum(d.value), 0) - b.value) > 1e-5 OR count(*) > 301 OR max(position) <> count(*)"""
     assert "" in result("bridge_term_detail")["subject"].to_pylist()
     assert_no_rows(expected.query(violations, "cogs_bridge", detail=result("bridge_term_detail")))
@@ -222,34 +222,3 @@ def test_landed_file_problems_name_what_the_loads_leave_out(result, expected):
     assert_same_rows(reported, expected.query(left_out, "carrier_file_preview"))
     assert "tariff" in problems["kind"].to_pylist()
     assert_no_rows(expected.query("FROM problems JOIN tariff_load USING (file_id)", "tariff_load"))
-
-
-def test_bi_sales_extract_keeps_every_line_and_names_its_carrier(result, expected):
-    extract, lines = result("bi_sales_extract"), expected.table("load_sales_lines")
-    assert_same_rows(extract.select(lines.column_names), lines)
-    violations = """
-        WITH delivered AS (
-            SELECT invoice_id AS sale_doc_id, carrier, region
-            FROM order_invoice_bridge JOIN carrier_invoice_load ON order_ref = order_no AND shipment_type = 'SPEDIZIONE'
-            QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY total DESC, carrier DESC, region DESC) = 1
-        )
-        SELECT e.* FROM wide e LEFT JOIN delivered d USING (sale_doc_id) LEFT JOIN item_master i USING (item)
-        WHERE (e.carrier = coalesce(d.carrier, '(n/d)') AND e.region = coalesce(d.region, '(n/d)')
-               AND e.supplier = coalesce(nullif(trim(i.supplier), ''), '(n/d)') AND iso_week = week(doc_date)
-               AND goods_revenue + recovered_freight = revenue
-               AND (brand = 'PRIVATE_LABEL') = (customer = 'B2B0415')) IS NOT TRUE"""
-    assert_no_rows(expected.query(violations, "order_invoice_bridge", "carrier_invoice_load", wide=extract))
-
-
-def test_legacy_cost_split_refresh_covers_all_lines_and_agrees_on_shared_rates(result, expected):
-    split = result("legacy_cost_split_refresh")
-    assert_same_rows(
-        split.select(["sale_doc_id", "line_no"]), expected.query("SELECT sale_doc_id, line_no FROM sale_doc_details")
-    )
-    assert all(column.null_count == 0 for column in split.drop_columns("item").columns)
-    violations = """
-        SELECT * FROM variable_rate_components JOIN split USING (sale_doc_id, line_no)
-        WHERE abs(amount) <> abs(CASE component
-            WHEN 'COLLECTION' THEN collection_fee WHEN 'INSURANCE' THEN insurance WHEN 'INTEREST' THEN interest
-            WHEN 'PACKAGING' THEN packaging WHEN 'LOGISTICS' THEN logistics ELSE retailer_bonus END)"""
-    assert_no_rows(expected.query(violations, "variable_rate_components", split=split))

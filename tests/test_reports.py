@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marginloom import Books
+from marginloom import Books, Span
 from marginloom.plans import reports
 from marginloom.quality import trends
 from tests.sql_check import Definitions, assert_same_rows
@@ -17,7 +17,7 @@ def books(spark, data_dir):
 
 def test_the_bridge_of_one_close_is_that_close_of_the_full_bridge(books, expected):
     one_close = expected.query("FROM cogs_bridge WHERE year = 2026 AND month = 5", "cogs_bridge")
-    assert_same_rows(reports.cogs_bridge(books, 2026, 5), one_close)
+    assert_same_rows(reports.cogs_bridge(books, Span(2026, 1, 5)), one_close)
 
 
 @pytest.mark.parametrize(
@@ -27,13 +27,13 @@ def test_the_bridge_of_one_close_is_that_close_of_the_full_bridge(books, expecte
         (reports.packaging_reconciliation, "packaging_reconciliation"),
     ],
 )
-def test_a_reconciliation_stops_at_its_closing_month(books, data_dir, report, definition):
-    through_may = Definitions(
+def test_a_reconciliation_covers_only_its_period(books, data_dir, report, definition):
+    spring = Definitions(
         data_dir,
-        stock_entries="FROM {table} WHERE posting_date BETWEEN '2026-01-01' AND '2026-05-31'",
-        ledger_lines="FROM {table} WHERE accrual_date BETWEEN '2026-01-01' AND '2026-05-31' OR account LIKE '0502%'",
+        stock_entries="FROM {table} WHERE posting_date BETWEEN '2026-03-01' AND '2026-05-31'",
+        ledger_lines="FROM {table} WHERE accrual_date BETWEEN '2026-03-01' AND '2026-05-31' OR account LIKE '0502%'",
     )
-    assert_same_rows(report(books, 2026, 5), through_may.table(definition))
+    assert_same_rows(report(books, Span(2026, 3, 5)), spring.table(definition))
 
 
 def test_a_suppliers_sheet_ends_with_the_total_of_its_documents(books, expected):
@@ -41,7 +41,7 @@ def test_a_suppliers_sheet_ends_with_the_total_of_its_documents(books, expected)
         SELECT supplier, count(*) AS documents, sum(difference) AS difference FROM purchase_document_match
         WHERE year = 2026 GROUP BY supplier ORDER BY documents DESC, supplier LIMIT 1"""
     (wanted,) = expected.query(busiest, "purchase_document_match").to_pylist()
-    *documents, total = reports.purchase_reconciliation(books, 2026, 12, wanted["supplier"]).collect()
+    *documents, total = reports.purchase_reconciliation(books, Span(2026, 1, 12), wanted["supplier"]).collect()
     assert (len(documents), total.doc_kind, total.difference) == (wanted["documents"], "TOTAL", wanted["difference"])
 
 
@@ -55,8 +55,8 @@ def test_the_erp_trend_honours_its_distance_and_stock_switch(books):
     "call",
     [
         lambda books: trends.erp_trend(books.erp_history, months=5),
-        lambda books: reports.cogs_bridge(books, 2026, 13),
-        lambda books: reports.cogs_bridge_detail(books, 2026, 1, "no such term"),
+        lambda books: reports.cogs_bridge(books, Span(2026, 1, 13)),
+        lambda books: reports.cogs_bridge_detail(books, [Span(2026, 1, 1)], "no such term"),
         lambda books: books.using(no_such_dataset=books.sale_docs),
     ],
 )

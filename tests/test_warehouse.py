@@ -11,6 +11,7 @@ from marginloom import Month, Warehouse
 from marginloom.functions.sql import constant_table
 from marginloom.operators.staging import short_lived_scratch, stage
 from marginloom.session import in_parallel
+from marginloom.storage.files import Files
 from marginloom.storage.warehouse import Table, WriteConflict
 from tests.erp_rows import values
 
@@ -93,3 +94,17 @@ def test_short_lived_scratch_removes_only_what_its_block_staged(spark):
         assert all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
     assert kept.count() == 3
+
+
+def test_two_jobs_that_publish_different_tables_at_the_same_moment_both_succeed(spark, warehouse, monkeypatch):
+    rival, publish = Warehouse(spark, warehouse.root), Files.publish
+
+    def publish_after_the_rival(*arguments):
+        monkeypatch.undo()
+        rival.record_batch("theirs", 1)
+        publish(*arguments)
+
+    monkeypatch.setattr(Files, "publish", publish_after_the_rival)
+    warehouse.record_batch("ours", 2)
+    latest = Warehouse(spark, warehouse.root)
+    assert (latest.last_batch("theirs"), latest.last_batch("ours")) == (1, 2)
