@@ -104,8 +104,9 @@ def _pretokenised_chunks(texts: DataFrame, chunk_bytes: int, overlap_bytes: int)
         marks = binary_array(starts.view(np.uint8), offsets)
         return struct_of(marks=marks, head=boundaries(0), tail=boundaries(chunk_bytes))
 
+    last_chunk = f"(length(data) - {overlap_bytes + 1}) div {chunk_bytes}"
     chunks = (
-        texts.withColumn("chunk", F.expr(f"explode(sequence(0, (length(data) - {overlap_bytes + 1}) div {chunk_bytes}))"))
+        texts.withColumn("chunk", F.expr(f"explode(sequence(0, {last_chunk}))"))
         .withColumn("data", F.expr(f"substring(data, chunk * {chunk_bytes} + 1, {chunk_bytes + overlap_bytes})"))
         .select("text_key", "chunk", "data")
         .dropDuplicates(["text_key", "chunk"])

@@ -115,6 +115,5 @@ def _gamma_quantiles(spark: SparkSession) -> DataFrame:
     """One row with evenly spaced quantiles of Gamma(2, 1), by Newton's method. A look-up is cheaper than logarithms."""
     count = 1 << _QUANTILE_BITS
     newton_step = f"x - (x - log1p(x) + log1p(-(i + 0.5D) / {count})) * (1 + x) / x"
-    return spark.range(0, 1, 1, 1).selectExpr(
-        f"transform(sequence(id, {count - 1}), i -> aggregate(sequence(1, 30), 2D, (x, _) -> {newton_step})) AS quantiles"
-    )
+    quantile = f"aggregate(sequence(1, 30), 2D, (x, _) -> {newton_step})"
+    return spark.range(0, 1, 1, 1).selectExpr(f"transform(sequence(id, {count - 1}), i -> {quantile}) AS quantiles")

@@ -71,7 +71,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoffs = quality_rules.calibrate_cutoffs(measured, read_table(spark, data_dir, "labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = quality_rules.apply_cutoffs(measured, cutoffs)
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,8 +181,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for order, buckets in enumerate(_ngram_buckets(plain_words(texts[start:end], keep_digits=False))):
                     counts[order] += np.bincount(buckets, minlength=_BUCKETS)
     for lang, counts in totals.items():
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(cells)), "cell": cells.astype(np.int32), "n": counts.flat[cells]})
+        cells = np.flatnonzero(counts).astype(np.int32)
+        yield pa.record_batch({"lang": pa.repeat(lang, len(cells)), "cell": cells, "n": counts.flat[cells]})
 
 
 def _ngram_buckets(words: Words) -> Iterator[np.ndarray]:

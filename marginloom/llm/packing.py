@@ -63,8 +63,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
     """
     carried = F.struct(*columns_except(pieces, ["sequence_id", "offset"]))
     length = F.coalesce(F.col("length").cast("long"), F.lit(0))
-    numbered = pieces.select(F.monotonically_increasing_id().alias("serial"), length.alias("size"), carried.alias("row"))
-    numbered = stage(numbered, "pieces")
+    # The serial numbers are written down before they are used, so a task that runs again cannot change them.
+    numbered = pieces.select(F.monotonically_increasing_id(), length, carried)
+    numbered = stage(numbered.toDF("serial", "size", "row"), "pieces")
     shards = max(math.ceil(numbered.count() / shard_pieces), 1)
 
     def pack_shard(shard: pa.Table) -> pa.Table:

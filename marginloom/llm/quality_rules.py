@@ -86,7 +86,9 @@ def calibrate_cutoffs(
     """
     passed = [sum((rule.measure() <= cutoff).cast("int") for cutoff in rule.cutoffs) for rule in rules]
     holdout = measured.where(~F.col("base_failed")).select(
-        column(id_col).alias("id"), column(stratum_col).cast("string").alias("stratum"), F.array(*passed).alias("passed")
+        column(id_col).alias("id"),
+        column(stratum_col).cast("string").alias("stratum"),
+        F.array(*passed).alias("passed"),
     )
     good = F.col("label") > 0
     histogram = stage(

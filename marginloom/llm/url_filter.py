@@ -145,7 +145,8 @@ def _count_grams(examples: DataFrame, order: int, min_context_count: int) -> Dat
         .groupBy("gram")
         .agg(*(F.sum(verdict).alias(verdict) for verdict in verdicts))
     )
-    roles = grams.select(*verdicts, F.posexplode(F.array("gram", _context(F.col("gram")))).alias("as_context", "string"))
+    with_context = F.array("gram", _context(F.col("gram")))
+    roles = grams.select(*verdicts, F.posexplode(with_context).alias("as_context", "string"))
     totals = []
     for verdict in verdicts:
         followers = F.sum(F.col(verdict) * F.col("as_context"))

@@ -63,9 +63,10 @@ class Vocabulary:
         to_bytes = dict(enumerate(hidden, 256))
         ids = model["vocab"]
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [(ids[left], ids[right], rank) for rank, (left, right) in enumerate(pairs)]
         return cls(
             _by_id({token.translate(to_bytes).encode("latin-1", "replace"): number for token, number in ids.items()}),
-            np.array([(ids[left], ids[right], rank) for rank, (left, right) in enumerate(pairs)], ID_TYPE).reshape(-1, 3),
+            np.array(merges, ID_TYPE).reshape(-1, 3),
             np.array([ids[left + right] for left, right in pairs], ID_TYPE),
             bool(model.get("ignore_merges")),
         )

@@ -101,8 +101,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     headers = spark.read.schema("header binary, address binary").parquet(f"{path}/headers")
     payloads = spark.read.schema("address binary, frame binary").parquet(f"{path}/payloads")
-    place = F.struct("_metadata.file_name", "_metadata.row_index")
-    headers = headers.select("header", F.coalesce("address", F.lit(b"")).alias("address"), F.xxhash64(place).alias("at"))
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    headers = headers.select("header", F.coalesce("address", F.lit(b"")).alias("address"), place.alias("at"))
     joined = salted_look_up(headers, payloads, "address", F.col("at"))
     joined = joined.select("header", "address", batch_function(spark, decompress, "binary")("frame").alias("payload"))
 

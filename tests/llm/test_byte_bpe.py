@@ -20,7 +20,8 @@ from marginloom.llm.vocabulary import Vocabulary
 from tests.llm.odd_rows import ODD_DOCUMENTS, TRICKY_TEXTS, frame, prose, with_clashes
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
-LONG_PIECES = ["a" * 700, " " * 500 + "x", "漢字" * 200, "0123" * 99, prose(1, 200).replace(" ", ""), "'s" * 300, "😀" * 99]
+LONG_PIECES = ["a" * 700, " " * 500 + "x", "漢字" * 200, "0123" * 99, "'s" * 300, "😀" * 99]
+LONG_PIECES.append(prose(1, 200).replace(" ", ""))
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,8 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, vocabulary, libra
 def test_the_job_reports_the_digests_of_a_round_trip(spark, sample_dir, documents, library):
     def expected(doc: dict) -> tuple:
         ids = library.encode_ordinary(doc["text"])
-        return doc["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), doc["text"].encode()))
+        digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), doc["text"].encode()))
+        return doc["doc_id"], len(ids), *digests
 
     assert sorted(jobs.token_round_trip(spark, sample_dir).collect()) == sorted(map(expected, documents))
 

@@ -18,7 +18,8 @@ def test_a_second_language_must_pay_its_penalty():
 
 
 def test_proportions_of_mixed_documents_are_recovered(spark):
-    training = frame(spark, [(lang, prose(1, 5000, letters)) for lang, letters in ALPHABETS.items()], "lang string, text string")
+    examples = [(lang, prose(1, 5000, letters)) for lang, letters in ALPHABETS.items()]
+    training = frame(spark, examples, "lang string, text string")
     recipes = [{"bb": 1.0}, {"aa": 0.7, "bb": 0.3}, {"bb": 0.6, "aa": 0.3, "cc": 0.1}]
     texts = [" ".join(prose(2, int(1000 * share), ALPHABETS[lang]) for lang, share in mix.items()) for mix in recipes]
     docs = frame(spark, list(enumerate(texts)), "doc_id long, text string")

@@ -51,7 +51,8 @@ def test_held_out_documents_are_classified_well(spark, sample_dir, labels):
 
 def test_it_learns_an_interaction_that_no_linear_model_can(spark):
     cases = [(word, site, (word == "red") == (site == "x")) for word in ("red", "tan") for site in ("x", "y")]
-    docs = frame(spark, [(n, *case) for n, case in enumerate(cases)], "doc_id long, text string, site string, ok boolean")
+    rows = [(n, *case) for n, case in enumerate(cases)]
+    docs = frame(spark, rows, "doc_id long, text string, site string, ok boolean")
     model = fit_quality_model(docs, docs, "ok", metadata_cols=["site"])
     assert all(row.predicted == row.ok and abs(row.score - 0.5) > 0.3 for row in score_quality(docs, model).collect())
 

@@ -62,7 +62,8 @@ def test_each_stratum_gets_the_best_cutoff_that_its_labels_can_vouch_for(spark):
         None: [(300, 10, 1), (50, 11, 0)],
     }
     rows = [(lang, symbols, good) for lang, parts in groups.items() for n, symbols, good in parts for _ in range(n)]
-    measured = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, n_symbols long, quality int")
+    rows = [(n, *row) for n, row in enumerate(rows)]
+    measured = frame(spark, rows, "doc_id long, lang string, n_symbols long, quality int")
     measured = measured.selectExpr("*", "100L AS n_words", "false AS base_failed")
     rules = [Rule("symbols", "n_symbols", "n_words", (0.5, 0.1, 0.05))]
     cutoffs = calibrate_cutoffs(measured, measured, rules=rules)
@@ -86,7 +87,7 @@ def test_the_job_counts_exactly_and_spares_good_documents(spark, sample_dir, doc
         assert tuple(row[name] for name in BASE_COUNTS) == counts
         assert row.base_failed == (counts[0] < 10 or 100 * counts[4] > 20 * counts[0])
         assert not (row.kept and row.base_failed)
-    by_cutoffs = [label["quality"] for doc_id, label in labels.items() if not (rows[doc_id].kept or rows[doc_id].base_failed)]
+    by_cutoffs = [labels[n]["quality"] for n in labels if not (rows[n].kept or rows[n].base_failed)]
     assert by_cutoffs.count(0) >= 10 and by_cutoffs.count(1) == 0
 
 

@@ -76,7 +76,8 @@ def test_no_link_is_lost_when_crowded_buckets_are_split(spark, max_bucket):
 def test_components_of_chains_and_hubs_spread_over_many_tasks(spark, sql_settings):
     sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chain = random.Random(1).sample(range(-500, 500), 600)
-    edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1500)), (7000, 7000), (8000, 8001), (8001, 8000)]
+    edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 1500))]
+    edges += [(7000, 7000), (8000, 8001), (8001, 8000)]
     found = connected_components(frame(spark, [*edges, (None, 1)], "a long, b long").repartition(8))
     assert sorted(found.collect()) == sorted(smallest_reachable(edges).items())
 

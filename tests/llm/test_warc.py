@@ -91,7 +91,8 @@ def test_a_damaged_archive_is_noticed(spark, tmp_path, stored):
     # The archive is corrupted on purpose.
     address = hashlib.sha256(b"payload").digest()
     frames = pa.array(map(zstandard.compress, stored), pa.binary())
-    pq.write_table(pa.table({"header": [record("resource", b"payload")[:-11]], "address": [address]}), tmp_path / "headers")
+    header = record("resource", b"payload").removesuffix(b"payload\r\n\r\n")
+    pq.write_table(pa.table({"header": [header], "address": [address]}), tmp_path / "headers")
     pq.write_table(pa.table({"address": pa.repeat(address, len(stored)), "frame": frames}), tmp_path / "payloads")
     with pytest.raises(PySparkException, match="lost or changed"):
         read_archive(spark, str(tmp_path)).collect()
