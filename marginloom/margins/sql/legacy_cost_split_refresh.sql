@@ -21,7 +21,8 @@ WITH headers AS (
            sum(if(is_freight, 0, cents)) OVER document AS base,
            cents * (sum(if(is_freight, cents, 0)) OVER document + (coalesce(shipping_charge, 0) * 100)::HUGEINT) AS part
     FROM details JOIN headers USING (sale_doc_id) LEFT JOIN rates USING (sale_doc_id)
-    LEFT JOIN (SELECT item, is_good, item_type FROM item_master) USING (item) LEFT JOIN item_type_rates USING (item_type)
+    LEFT JOIN (SELECT item, is_good, item_type FROM item_master) USING (item)
+    LEFT JOIN item_type_rates USING (item_type)
     WINDOW document AS (PARTITION BY sale_doc_id)
 ), costs AS (
     SELECT sale_doc_id, line_no, year(doc_date)::INT AS year, month(doc_date)::INT AS month, l.item,
@@ -39,7 +40,8 @@ WITH headers AS (
                ::DECIMAL(24, 0) * 0.01 AS recovered_freight,
            if(unrefunded, 0, qty::DECIMAL(24, 4) * standard_cost) AS standard_material,
            if(doc_type = 3407873 AND project_code = '7', 0, legacy.material) AS monthly_material
-    FROM lines l LEFT JOIN standard_costs s ON s.item = l.item AND quarter_end = date_trunc('quarter', doc_date)::DATE - 1
+    FROM lines l
+    LEFT JOIN standard_costs s ON s.item = l.item AND quarter_end = date_trunc('quarter', doc_date)::DATE - 1
 )
 SELECT sale_doc_id, line_no, year, month, item,
        round(coalesce(COLUMNS(* EXCLUDE (sale_doc_id, line_no, year, month, item)), 0), 2)::DECIMAL(18, 2) AS "\0"

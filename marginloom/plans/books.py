@@ -360,7 +360,8 @@ class Books(Datasets):
 
     @dataset
     def cutoff_shipments(self) -> DataFrame:
-        return self.unmatched_shipments(flows.AT_YEAR_END).select("entry_id", "customer", "shipped_on", "cause", "value")
+        shipments = self.unmatched_shipments(flows.AT_YEAR_END)
+        return shipments.select("entry_id", "customer", "shipped_on", "cause", "value")
 
     @dataset
     def orderless_shipments(self) -> DataFrame:

@@ -152,9 +152,8 @@ def sales_side_facts(books: Books, orderless: bool = False) -> Facts:
     """The facts of the bridge's sales terms, with or without the shipments that have no order number."""
     books.will_share("cost_history", "product_cogs")
     bridged = f"NOT {flows.IS_FREE}" + ("" if orderless else " AND order_no IS NOT NULL")
-    (cogs, substitutions), cutoff = in_parallel(
-        books.spark, [partial(books.gather, "product_cogs", "substitutions"), partial(books.unmatched_shipments, bridged)]
-    )
+    steps = [partial(books.gather, "product_cogs", "substitutions"), partial(books.unmatched_shipments, bridged)]
+    (cogs, substitutions), cutoff = in_parallel(books.spark, steps)
     spans = open_spans(books.sale_orders, books.cost_months)
     return facts.cogs_facts(cogs) + facts.unshipped_facts(cogs, spans) + facts.shipment_facts(cutoff, substitutions)
 

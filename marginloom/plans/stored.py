@@ -56,7 +56,7 @@ def request_history(books: Books, warehouse: Warehouse) -> DataFrame:
 
 
 def with_stored_order_bridge(books: Books, warehouse: Warehouse) -> Books:
-    """Books that use the stored order bridge if it was built after their months ended, as a later invoice in it shows."""
+    """Books that use the stored order bridge if it was built after their months ended, as a later invoice shows."""
     if not books.months or "order_bridge" in books.given or not warehouse.has(tables.ORDER_BRIDGE):
         return books
     bridge, next_month = warehouse.read(tables.ORDER_BRIDGE), Month.of_period(max(books.months).period + 1)
@@ -89,4 +89,5 @@ def stored_months(warehouse: Warehouse, table: Table) -> list[Month]:
 
 def last_loaded_month(warehouse: Warehouse, year: int) -> int:
     """The last month of a year whose sales lines are stored; December if there is none."""
-    return max((month.month for month in stored_months(warehouse, tables.SALES_LINES) if month.year == year), default=12)
+    loaded = stored_months(warehouse, tables.SALES_LINES)
+    return max((month.month for month in loaded if month.year == year), default=12)

@@ -1,8 +1,8 @@
 """The measured facts behind the tie-out and the bridge.
 
 A fact has a ``year``, the ``subject`` it is about (an account, an item or a document), and some amounts. It counts in
-the periods of that year that begin from ``begins_from`` to ``begins_until`` and end from ``ends_from`` to ``ends_until``.
-A total and its drill-down are sums over the same facts, so they cannot disagree.
+the periods of that year that begin from ``begins_from`` to ``begins_until`` and end from ``ends_from`` to
+``ends_until``. A total and its drill-down are sums over the same facts, so they cannot disagree.
 """
 
 from __future__ import annotations

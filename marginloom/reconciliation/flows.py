@@ -74,13 +74,13 @@ def valued_shipments(
 
 
 def orderless_shipments(
-    shipment_links: DataFrame, history: DataFrame, stock_entries: DataFrame, item_master: DataFrame, customers: DataFrame
+    links: DataFrame, history: DataFrame, stock_entries: DataFrame, item_master: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """The shipments without an order number that are unbilled or were billed in an earlier year.
 
     The bridge passes over them unless it is asked not to, since no order says that they were sales at all.
     """
-    shipments = shipment_causes(shipment_links).where(_ORDERLESS)
+    shipments = shipment_causes(links).where(_ORDERLESS)
     return (
         valued_shipments(shipments, stock_entries, item_master, history)
         .join(customers, "customer", "left")

@@ -60,7 +60,8 @@ WITH periods AS (
            our_closing - book_closing AS rim_fin, charges - loaded AS ricnf_oneri,
            consumption - box_opening + box_closing AS bilancio,
            cogs + rim_iniz + rim_fin + uscita_prec + uscita_diff + fatt_nonsped + sost_sped + fba + resi + rettneg
-               + rettpos + ricnf_oneri + ricnf_nofatt + ricnf_dopo + ricnf_prec + fatt_carico_dopo + glnodoc AS spiegato,
+               + rettpos + ricnf_oneri + ricnf_nofatt + ricnf_dopo + ricnf_prec + fatt_carico_dopo
+               + glnodoc AS spiegato,
            bilancio - spiegato AS non_giust, consumption - all_cogs AS delta, purchases + charges AS ledger,
            ledger - received AS difference, box_ledger - box_received AS box_difference,
            box_difference - box_direct AS box_residual
@@ -71,4 +72,5 @@ SELECT y::INT AS year, first_month::INT AS first_month, last_month::INT AS last_
             WHEN name IN ('purchases', 'charges', 'book_opening', 'book_closing', 'consumption', 'all_cogs', 'delta',
                           'our_opening', 'our_closing', 'earlier_change') THEN 'TIE_OUT' ELSE 'BRIDGE' END AS report,
        regexp_replace(name, '^(box|all)_', '') AS measure, value
-FROM derived UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE (y, first_month, last_month, loaded, box_opening, box_closing))))
+FROM derived
+UNPIVOT (value FOR name IN (COLUMNS(* EXCLUDE (y, first_month, last_month, loaded, box_opening, box_closing))))

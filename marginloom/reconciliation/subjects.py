@@ -45,12 +45,12 @@ def describe_subjects(
     ledger_lines: DataFrame,
     parties: DataFrame,
 ) -> DataFrame:
-    """Add the ``cause``, and each subject's ``description``, number, date and customer or supplier where it has them."""
+    """Add the ``cause``, and each subject's ``description``, number, date and party where it has them."""
     detail = stage(detail, "bridge-detail")
 
     def shown(rows: DataFrame, key: str, **columns: str) -> DataFrame:
-        labelled = rows.selectExpr(*named(subject_kind=literal(SUBJECT_KINDS[key]), subject=f"string({key})", **columns))
-        return labelled.join(detail, _SUBJECT, "left_semi")
+        subject = named(subject_kind=literal(SUBJECT_KINDS[key]), subject=f"string({key})")
+        return rows.selectExpr(*subject, *named(**columns)).join(detail, _SUBJECT, "left_semi")
 
     customer, supplier = str(codes.CUSTOMER), str(codes.SUPPLIER)
     of_entries = {"party": "party", "party_type": f"IF({IS_PURCHASE}, {supplier}, {customer})"}

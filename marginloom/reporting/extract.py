@@ -54,7 +54,7 @@ _DOCUMENT_TYPE = decode("doc_type", DOCUMENT_TYPES, attributes.INVOICE_NAME)
 
 
 def deliveries(sale_doc_shipping: DataFrame, provinces: DataFrame) -> DataFrame:
-    """Each document's booked ``carrier`` and destination. Abroad there is no region, and the country is the province."""
+    """Each document's booked ``carrier`` and destination. Abroad, the country stands for the province."""
     is_home = f"ship_country = {literal(codes.HOME_COUNTRY)}"
     cleaned = named(carrier=non_blank("carrier"), ship_country=f"upper({non_blank('ship_country')})")
     return (
@@ -73,7 +73,8 @@ def sales_extract(
     The income statement's dimensions read ``(n/d)`` where they are not known, as they do there; others are null.
     """
     items = item_master.selectExpr("item", "type_name", "product_line", "line_name", "supplier")
-    costs = cost_split.selectExpr(*LINE_KEY, *named(**{name: " + ".join(parts) for name, parts in COST_MEASURES.items()}))
+    sums = {measure: " + ".join(parts) for measure, parts in COST_MEASURES.items()}
+    costs = cost_split.selectExpr(*LINE_KEY, *named(**sums))
     wide = (
         look_up(lines.join(costs, list(LINE_KEY)), delivered, ["sale_doc_id"])
         .join(items.join(suppliers(parties), "supplier", "left"), "item", "left")

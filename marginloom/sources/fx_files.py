@@ -18,7 +18,8 @@ _QUOTES = f"{_FIRST_DAY}//{_CUBE}[@currency and @rate]"
 # XPath fails the job on broken XML, and the lenient reader overlooks what follows the root. So a file is put inside an
 # element of ours that ends in a marker: it parses only if that is reached, and is then checked for a single root.
 _PROLOG = r"\A(?:<\?xml\s[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
-_WRAPPED = f"'<landed_file>' || regexp_replace(body, {literal(_PROLOG)}, '') || '<landed_end>1</landed_end></landed_file>'"
+_CONTENT = f"regexp_replace(body, {literal(_PROLOG)}, '')"
+_WRAPPED = f"'<landed_file>' || {_CONTENT} || '<landed_end>1</landed_end></landed_file>'"
 _PARSED = "from_xml(wrapped, 'landed_end INT, _corrupt_record STRING')"
 _PARSES = "parsed.landed_end = 1 AND parsed._corrupt_record IS NULL AND NOT contains(body, '</landed_')"
 _HAS_ONE_ROOT = "count(/*/*) = 2 and not(/*/text()[normalize-space()])"

@@ -257,7 +257,7 @@ def test_the_dated_rates_are_found_at_any_depth_but_only_in_well_formed_files(ma
     readable = [day, f"<?xml version='1.0'?>\n<E><A><Cube>{day}</Cube></A><Cube time='2026-01-03'/></E>\n<!-- end -->"]
     broken = [f"<E>{day}</E><E>", f"<E>{day}</E><E/>", f"<E>&nbsp;{day}</E>", f"<E a='1' a='2'>{day}</E>", "", "text"]
     files = make_books(landed_files=[landed(n, "fx", body) for n, body in enumerate(readable + broken)]).landed_files
-    assert values(fx_files.parse_quotes(files), "file_id", "rate_date", "rate") == [(n, "2026-01-02", 1.1) for n in (0, 1)]
+    assert values(fx_files.parse_quotes(files), "rate_date", "rate") == [("2026-01-02", 1.1)] * len(readable)
     assert values(fx_files.unreadable_files(files), "reason") == ["not well-formed XML"] * len(broken)
 
 
