@@ -129,18 +129,21 @@ def shipment_invoices(
 
     A shipment has two clues: its order, and its own number, which is the invoice's when the marketplace ships.
     Of the invoices behind a clue it meets only those next to it in time, so a blanket order costs no more than others.
+    An order in turn meets only the invoices within reach of its shipments, which are therefore read twice.
     """
 
     def number_clue(date: str) -> str:
         return struct(order_id="bigint(NULL)", doc_no="doc_no", customer="customer", year=f"year({date})")
 
     order_clue = struct(order_id="order_id", doc_no="string(NULL)", customer="string(NULL)", year="int(NULL)")
+    reach = {"reach_from": f"min(shipped_on) - {MAX_DAYS_APART}", "reach_until": f"max(shipped_on) + {MAX_DAYS_APART}"}
+    in_reach = shipments.groupBy("order_id").agg(*measures(**reach))
     found = stack(
         invoices(sale_docs)
         .where("doc_no IS NOT NULL")
         .selectExpr("*", *named(clue=number_clue("invoice_date"), route=str(SAME_NUMBER))),
-        _invoice_candidates(sale_orders, sale_docs, cross_references, customers)
-        .where("invoice_id IS NOT NULL")
+        _invoice_candidates(sale_orders.join(in_reach, "order_id"), sale_docs, cross_references, customers)
+        .where("invoice_date BETWEEN reach_from AND reach_until")
         .selectExpr("*", *named(clue=order_clue)),
     )
     clues = f"slice(array({number_clue('shipped_on')}, {order_clue}), 1, IF(order_id IS NULL, 1, 2))"
@@ -197,7 +200,7 @@ def _invoice_candidates(
     each_lead = array(struct(route=str(route), lead_id=lead_id) for route, lead_id in leads.items())
     payers = "IF(invoicing_customer IS NULL, array(customer), array(customer, invoicing_customer))"
     return (
-        sale_orders.selectExpr("order_id", "trim(order_no) AS order_no", "customer")
+        sale_orders.selectExpr("* EXCEPT (order_no)", "trim(order_no) AS order_no")
         .join(billed_to_another, "customer", "left")
         .join(delivery_notes, "order_id", "left")
         .selectExpr("*", f"inline({each_lead})")

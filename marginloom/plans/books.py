@@ -290,7 +290,7 @@ class Books(Datasets):
     @dataset
     def shipment_links(self) -> DataFrame:
         inputs = self.sale_orders, self.sale_docs, self.cross_references, self.customers
-        return sales_links.shipment_invoices(self.shipment_orders, *inputs)
+        return sales_links.shipment_invoices(*self.share("shipment_orders"), *inputs)
 
     @dataset
     def unbilled_shipments(self) -> DataFrame:
