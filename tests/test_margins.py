@@ -10,7 +10,6 @@ from marginloom import Component
 from marginloom.codes import CREDIT_NOTE, FREIGHT_ITEM, REPLACEMENT
 from marginloom.margins import pricing
 from marginloom.margins.cases import case_margins
-from marginloom.margins.legacy_split import refresh_cost_split
 from tests.erp_rows import carrier_bill, customer, good, kit, line, order, rule, sale, tariff_file, values
 
 CASE_LINES = [
@@ -148,21 +147,18 @@ def test_transport_takes_the_best_tier_and_spreads_by_value_then_weight_then_equ
 
 
 def test_the_legacy_split_refreshes_what_it_has_rates_for(make_books):
-    costs = [{"fiscal_year": 2025, "last_cost": 30}, {"fiscal_year": 2026, "last_cost": 40}]
     old = {"material": 11, "commission": 12, "platform": 13}
     books = make_books(
         parties=[customer(category="WEB")],
-        item_master=[good("A", item_type="101", balances=costs), good("B", item_type="102")],
-        rate_rules=[
-            rule(1, "COMMISSION", 10, channel="WEB"),
-            rule(2, "DUTY", 3, item_type="101"),
-            rule(3, "FREIGHT", 7, item_type="102", area="ITALIA"),
-        ],
+        item_master=[good("A", item_type="101"), good("B", item_type="102")],
+        rate_rules=[rule(1, "COMMISSION", 10, channel="WEB")],
+        item_type_rates=[{"item_type": "101", "duty": 3, "freight_abroad": 5}, {"item_type": "102", "freight_home": 7}],
+        standard_costs=[{"item": "A", "quarter_end": "2025-12-31", "standard_cost": 30}],
         sale_docs=[
             sale(1, shipping_charge=5, payment="CC"),
             sale(2, "2020-01-01"),
             sale(3, doc_type=CREDIT_NOTE, credit_group="RC"),
-            sale(4),
+            sale(4, country="IT"),
         ],
         sale_doc_details=[
             line(1, 1, "A", qty=2, legacy=old),
@@ -171,15 +167,12 @@ def test_the_legacy_split_refreshes_what_it_has_rates_for(make_books):
             line(4, 1, "B"),
         ],
     )
-    split = refresh_cost_split(
-        books.sale_docs, books.sale_doc_details, books.customers, books.item_master, books.rate_rules
-    )
-    fees = "commission", "platform_fee", "collection_fee", "duties"
-    assert values(split, "sale_doc_id", *fees, "estimated_freight", "recovered_freight", "material") == [
-        (1, 10, 13, 1.2, 0, 5, 5, 60),
-        (2, 10, 0, 0, 3, 5, 0, 11),
-        (3, 0, 0, 0, 0, 0, 0, 0),
-        (4, 10, 0, 0, 0, 7, 0, 0),
+    fees = "commission", "platform_fee", "collection_fee", "duty", "freight", "recovered_freight"
+    assert values(books.legacy_cost_split, "sale_doc_id", *fees, "standard_material", "monthly_material") == [
+        (1, 10, 13, 1.2, 0, 5, 5, 60, 11),
+        (2, 10, 0, 0, 3, 5, 0, 0, 11),
+        (3, 0, 0, 0, 0, 0, 0, 0, 11),
+        (4, 10, 0, 0, 0, 7, 0, 0, 0),
     ]
 
 
