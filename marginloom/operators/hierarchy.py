@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from marginloom.functions.sql import measures, named
 from marginloom.operators.frames import stack
+from marginloom.operators.joins import look_up
 from marginloom.operators.staging import stage
 
-# Paths are merged after this many levels, and written out after this many merges.
-LEVELS_PER_MERGE = 3
-MERGES_PER_PASS = 3
+# Paths are merged and written out after this many levels.
+LEVELS_PER_PASS = 3
+
+_QTY_AFTER_STEP = "CAST(qty * step_qty AS DECIMAL(18, 6))"
 
 
 def explode_to_leaves(edges: DataFrame) -> DataFrame:
@@ -20,79 +22,99 @@ def explode_to_leaves(edges: DataFrame) -> DataFrame:
     A path's quantity is the product of its edges, rounded to six decimals at every step. A step back onto a
     node of the same path is dropped and marks the root as cyclic, so the walk ends at any depth.
 
+    Only the edges between assemblies are walked. The leaves are attached at the end, so a leaf that most kits share
+    is no join key of the walk, and a path that has ended takes part in no further level.
+
     Paths that reach the same node with the same quantity go on as one, with a count, which keeps shared
     sub-assemblies from multiplying the rows. That forgets how all but one of them got there, and this matters only
-    if they then run into a cycle. Such roots are walked a second time, keeping different ancestries apart.
+    if they then run into a cycle. Such roots are walked a second time, keeping paths apart while they are on cycles.
 
     Returns:
         One row per ``root`` and ``leaf`` with the summed ``qty`` and the ``depth`` of the longest path. A root
         from which a cycle can be reached has one more row, whose leaf is null.
     """
-    steps = stage(edges.groupBy("parent", "child", "qty").count().withColumnRenamed("qty", "step_qty"), "edges")
-    paths = _walk(steps, steps, ancestry="array_size(ancestors)")
-    in_doubt = paths.where("looped AND merged").selectExpr("root")
-    if not in_doubt.isEmpty():
-        first_steps = steps.join(in_doubt, F.expr("parent = root"), "left_semi")
-        paths = stack(paths.join(in_doubt, "root", "left_anti"), _walk(first_steps, steps, "sort_array(ancestors)"))
+    steps = edges.groupBy("parent", "child", "qty").count().withColumnRenamed("qty", "step_qty")
+    steps = stage(_mark_children(steps, edges.selectExpr("parent"), "to_assembly"), "edges")
+    paths = _paths_to_assemblies(steps.selectExpr("parent AS root").distinct(), steps.where("to_assembly"))
+    to_leaves = _next_steps(paths, steps.where("NOT to_assembly")).selectExpr(
+        "root", *named(leaf="child", qty=_QTY_AFTER_STEP, copies="copies * count", depth="depth + 1")
+    )
     return (
-        paths.selectExpr("*", "IF(looped, NULL, node) AS leaf")
+        stack(to_leaves, paths.where("looped").selectExpr("root"))
         .groupBy("root", "leaf")
-        .agg(*measures(qty="CAST(sum(qty * copies) AS DECIMAL(18, 6))", depth="max(array_size(ancestors))"))
+        .agg(*measures(qty="CAST(sum(qty * copies) AS DECIMAL(18, 6))", depth="max(depth)"))
     )
 
 
-def _walk(first_steps: DataFrame, steps: DataFrame, ancestry: str) -> DataFrame:
-    """All paths that begin with one of the first steps and end at a leaf or in a loop."""
-    paths = first_steps.selectExpr(
-        *named(
-            root="parent",
-            node="child",
-            qty="step_qty",
-            copies="count",
-            ancestors="array(parent)",
-            merged="false",
-            looped="child = parent",
-            is_open="child <> parent",
-        )
+def _paths_to_assemblies(roots: DataFrame, steps: DataFrame) -> DataFrame:
+    """The merged paths of all roots, with those walked again whose merged paths ran into a cycle."""
+    paths = _walk(roots, steps.selectExpr("*", "true AS may_recur"), told_apart_by="0")
+    in_doubt = paths.where("looped AND merged").selectExpr("root")
+    if in_doubt.isEmpty():
+        return paths
+    # Merging never cuts a shortest path, so every node on a cycle has been led back to itself.
+    on_cycles = paths.where("looped AND node = root").selectExpr("node")
+    steps = stage(_mark_children(steps, on_cycles, "may_recur"), "edges-onto-cycles")
+    again = _walk(in_doubt.distinct(), steps, told_apart_by="sort_array(visited)")
+    return stack(look_up(paths, in_doubt.distinct(), ["root"], "left_anti"), again)
+
+
+def _mark_children(steps: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Add whether each step's child is one of the nodes."""
+    marked = nodes.toDF("child").distinct().selectExpr("child", f"true AS {name}")
+    return look_up(steps, marked, ["child"]).fillna({name: False})
+
+
+def _walk(roots: DataFrame, steps: DataFrame, told_apart_by: str) -> DataFrame:
+    """Every path from one of the roots, from the empty one up to those that end in a loop."""
+    start = named(
+        node="root",
+        qty="CAST(1 AS DECIMAL(18, 6))",
+        copies="1L",
+        depth="0",
+        visited="array(root)",
+        merged="false",
+        looped="false",
     )
-    finished = []
+    longest, depth = roots.selectExpr("root", *start), 0
+    found = [longest]
     while True:
-        for _ in range(MERGES_PER_PASS):
-            for _ in range(LEVELS_PER_MERGE):
-                paths = _descend(paths, steps)
-            paths = _merge(paths, ancestry)
-        paths = stage(paths, "paths")
-        finished.append(paths.where("NOT is_open"))
-        paths = paths.where("is_open")
-        if paths.isEmpty():
-            return stack(*finished)
+        levels = [longest]
+        for _ in range(LEVELS_PER_PASS):
+            levels.append(_descend(levels[-1], steps))
+        found.append(stage(_merge(stack(*levels[1:]), told_apart_by), "paths"))
+        depth += LEVELS_PER_PASS
+        longest = found[-1].where(f"depth = {depth} AND NOT looped")
+        if longest.isEmpty():
+            return stack(*found)
 
 
-def _descend(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Extend the open paths by one edge; a path that finds none has reached a leaf.
+def _next_steps(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    return paths.where("NOT looped").join(steps, F.expr("node = parent"))
 
-    Finished paths are dealt out by their root, so that a leaf which most kits share is no hot key.
-    """
-    return paths.join(steps, F.expr("is_open AND IF(is_open, node, root) = parent"), "left").selectExpr(
+
+def _descend(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Extend the paths by one edge. No way leads back from a node that is on no cycle, so it clears ``visited``."""
+    return _next_steps(paths, steps).selectExpr(
         "root",
-        "merged",
         *named(
-            node="coalesce(child, node)",
-            qty="IF(child IS NULL, qty, CAST(qty * step_qty AS DECIMAL(18, 6)))",
-            copies="copies * coalesce(count, 1)",
-            ancestors="IF(child IS NULL, ancestors, concat(ancestors, array(node)))",
-            looped="IF(child IS NULL, looped, child = node OR array_contains(ancestors, child))",
-            is_open="child IS NOT NULL AND child <> node AND NOT array_contains(ancestors, child)",
+            node="child",
+            qty=_QTY_AFTER_STEP,
+            copies="copies * count",
+            depth="depth + 1",
+            visited="IF(may_recur, concat(visited, array(child)), array())",
+            merged="merged",
+            looped="array_contains(visited, child)",
         ),
     )
 
 
-def _merge(paths: DataFrame, ancestry: str) -> DataFrame:
-    """Make one row of the paths that agree in everything, their ancestors being compared only by ``ancestry``."""
-    merged = "any(merged) OR (is_open AND count(*) > 1)"
+def _merge(paths: DataFrame, told_apart_by: str) -> DataFrame:
+    """Make one row of the paths that agree in everything, their ``visited`` being compared by the given expression."""
+    merged = "any(merged) OR (NOT looped AND count(*) > 1)"
     return (
-        paths.selectExpr("*", *named(ancestry=ancestry))
-        .groupBy("root", "node", "qty", "ancestry", "looped", "is_open")
-        .agg(*measures(copies="sum(copies)", ancestors="min(ancestors)", merged=merged))
+        paths.selectExpr("*", *named(ancestry=told_apart_by))
+        .groupBy("root", "node", "qty", "depth", "ancestry", "looped")
+        .agg(*measures(copies="sum(copies)", visited="min(visited)", merged=merged))
         .drop("ancestry")
     )

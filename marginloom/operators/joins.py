@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.functions.sql import named
+from marginloom.functions.sql import measures, named
 
 # Aggregates that a per-document frame needs in order to be joined back to its lines.
 LINE_RANGE = {"first_line": "min(line_no)", "last_line": "max(line_no)"}
@@ -56,11 +56,9 @@ def join_within_days(
         The pairs with their ``days_apart``, and as ``partners`` the number of pairs of the same ``left_key``.
     """
     left_date, right_date = dates
-    left_bucket, right_bucket = (f"floor(unix_date({date}) / {days + 1})" for date in dates)
-    nearby = f"explode(sequence({right_bucket} - 1, {right_bucket} + 1)) AS _bucket"
-    partner_days = right.groupBy(*on, right_date).count().selectExpr("*", nearby)
+    partner_days = right.groupBy(*on, right_date).count().selectExpr("*", *named(_bucket=_nearby(right_date, days)))
     return (
-        left.selectExpr("*", *named(_bucket=left_bucket))
+        left.selectExpr("*", *named(_bucket=_stretch(left_date, days)))
         .join(partner_days, [*on, "_bucket"])
         .selectExpr("* EXCEPT (_bucket)", f"abs(datediff({left_date}, {right_date})) AS days_apart")
         .where(f"days_apart <= {days}")
@@ -70,6 +68,25 @@ def join_within_days(
     )
 
 
+def having_partner_within_days(
+    left: DataFrame, right: DataFrame, on: Sequence[str], dates: tuple[str, str], days: int
+) -> DataFrame:
+    """The left rows that ``join_within_days`` would pair with anything, found without forming the pairs.
+
+    A stretch of the calendar is shorter than the interval, so its first and last partner speak for all between them,
+    and a left row is compared with three rows at most.
+    """
+    left_date, right_date = dates
+    stretches = (
+        right.groupBy(*on, F.expr(_stretch(right_date, days)))
+        .agg(*measures(_first=f"min({right_date})", _last=f"max({right_date})"))
+        .selectExpr(*on, "_first", "_last", *named(_bucket=_nearby("_first", days)))
+    )
+    in_reach = f"datediff(_first, {left_date}) <= {days} AND datediff({left_date}, _last) <= {days}"
+    dated = left.selectExpr("*", *named(_bucket=_stretch(left_date, days)))
+    return look_up(dated, stretches, [*on, "_bucket"], "left_semi", in_reach).drop("_bucket")
+
+
 def join_neighbours(
     rows: DataFrame, events: DataFrame, on: Sequence[str], dates: tuple[str, str], per: Sequence[str] = ()
 ) -> DataFrame:
@@ -91,3 +108,12 @@ def join_neighbours(
     )
     is_neighbour = f"({row_date} <= _previous OR {row_date} >= _next) IS NOT TRUE"
     return look_up(rows, spaced, on, where=is_neighbour).drop("_previous", "_next")
+
+
+def _stretch(date: str, days: int) -> str:
+    """The number of a date's stretch of the calendar. Dates up to ``days`` apart lie in the same or the next."""
+    return f"floor(unix_date({date}) / {days + 1})"
+
+
+def _nearby(date: str, days: int) -> str:
+    return f"explode(sequence({_stretch(date, days)} - 1, {_stretch(date, days)} + 1))"

@@ -17,7 +17,13 @@ from marginloom.functions.sql import constant_table, measures
 from marginloom.operators import merge, ranking, rules
 from marginloom.operators.allocation import allocate_exactly
 from marginloom.operators.hierarchy import explode_to_leaves
-from marginloom.operators.joins import LINE_RANGE, join_neighbours, join_to_lines, join_within_days
+from marginloom.operators.joins import (
+    LINE_RANGE,
+    having_partner_within_days,
+    join_neighbours,
+    join_to_lines,
+    join_within_days,
+)
 from marginloom.operators.timeline import carry_forward, totals_at_closes
 from marginloom.operators.unions import sum_over_sets
 from tests.erp_rows import values
@@ -195,6 +201,28 @@ def test_a_billion_paths_through_shared_parts_are_counted_without_being_listed(s
     assert exploded(spark, ladder)["a0", "b31"] == (2**30, 31)
 
 
+def test_a_cycle_below_shared_parts_does_not_make_their_paths_be_listed(spark):
+    ladder = [(f"{upper}{level}", f"{lower}{level + 1}", 1) for level in range(28) for upper in "ab" for lower in "ab"]
+    found = exploded(spark, [*ladder, ("a28", "b28", 1), ("b28", "a28", 1), ("b28", "screw", 1)])
+    assert found["a0", "screw"] == (2**28, 30)
+    assert ("a0", None) in found
+
+
+def test_having_a_partner_within_days_equals_trying_all_pairs(spark, chance):
+    def side(size: int) -> list[tuple]:
+        days = [None, *(datetime.date(1969, 11, 1) + datetime.timedelta(offset) for offset in range(120))]
+        return [(index, chance.choice(["hot", "hot", "cold", None]), chance.choice(days)) for index in range(size)]
+
+    left, right = side(600), side(24)
+    wanted = [
+        i
+        for i, key, a in left
+        if any(key and a and b and key == other and abs((a - b).days) <= 5 for _, other, b in right)
+    ]
+    frames = constant_table(spark, ["i", "key", "sent"], left), constant_table(spark, ["j", "key", "billed"], right)
+    assert values(having_partner_within_days(*frames, ["key"], ("sent", "billed"), 5), "i") == wanted
+
+
 def test_join_within_days_equals_filtering_all_pairs(spark, chance):
     def side(size: int) -> list[tuple]:
         start = datetime.date(2026, 1, 1)
