@@ -11,7 +11,7 @@ from marginloom.functions.sql import literal, measures, named, one_of
 from marginloom.functions.text import comma_list
 from marginloom.links.sales import ORDER_ONLY, REPLACEMENT_ORDER_PREFIX, invoices
 from marginloom.operators.frames import stack
-from marginloom.operators.joins import join_within_days, look_up
+from marginloom.operators.joins import having_partner_within_days, join_within_days, look_up
 from marginloom.operators.ranking import rank_all
 from marginloom.operators.staging import stage
 from marginloom.sources.masters import expand_kits
@@ -21,6 +21,8 @@ MAX_DAYS_APART = 90
 PAIR_KEY = ("entry_id", "invoice_id")
 TICK = "\N{CHECK MARK} "
 
+_NEAR = {"dates": ("shipped_on", "invoice_date"), "days": MAX_DAYS_APART}
+
 
 def unbilled_shipments(shipment_links: DataFrame) -> DataFrame:
     """The shipments that have an order, are no free replacement, and still have no invoice."""
@@ -59,27 +61,52 @@ def propose_matches(
     that shares no item with any orphan is offered all of them. ``shipments`` and ``orphans`` are read several
     times.
     """
-    near = {"dates": ("shipped_on", "invoice_date"), "days": MAX_DAYS_APART}
     pair_columns = [*PAIR_KEY, "customer", "shipped_on", "days_apart"]
-    shipped = _with_shipped_items(shipments, stock_entries).selectExpr(
-        "* EXCEPT (shipped)", "explode_outer(shipped) AS item"
-    )
-    invoiced = expand_kits(orphans.join(invoice_lines(sale_doc_details), "invoice_id"), item_master)
-    invoiced = stage(invoiced.selectExpr(*orphans.columns, "item").distinct(), "orphan-items")
+    shipped = _item_by_item(_with_shipped_items(shipments, stock_entries))
+    invoiced = _orphan_items(orphans, sale_doc_details, item_master)
     sharing = stage(
-        join_within_days(shipped, invoiced, ["customer", "item"], left_key=["entry_id", "item"], **near)
+        join_within_days(shipped, invoiced, ["customer", "item"], left_key=["entry_id", "item"], **_NEAR)
         .groupBy(*pair_columns)
         .agg(*measures(common_items="int(count(*))")),
         "pairs-with-common-items",
     )
     matched = stage(sharing.groupBy("entry_id").agg(*measures(partners="count(*)")), "matched-shipments")
     unmatched = shipments.join(matched, "entry_id", "left_anti")
-    by_date_only = join_within_days(unmatched, orphans, ["customer"], left_key=["entry_id"], **near)
+    by_date_only = join_within_days(unmatched, orphans, ["customer"], left_key=["entry_id"], **_NEAR)
     return stack(sharing.join(matched, "entry_id"), by_date_only).selectExpr(
         *pair_columns, *named(common_items=or_zero("common_items"), candidates="int(partners)")
     )
 
 
+def proposed_among(
+    pairs: DataFrame,
+    shipments: DataFrame,
+    orphans: DataFrame,
+    stock_entries: DataFrame,
+    sale_doc_details: DataFrame,
+    item_master: DataFrame,
+) -> DataFrame:
+    """Those of some pairs that ``propose_matches`` would propose, with their ``customer`` and ``shipped_on``.
+
+    A pair of the same customer and about the same date stands if it has an item in common, or if no rival has. That
+    is a test of existence, so the work follows the number of pairs and orphans, not their product.
+    """
+    plausible = (
+        pairs.join(shipments, "entry_id")
+        .join(orphans, ["invoice_id", "customer"])
+        .where(f"abs(datediff(shipped_on, invoice_date)) <= {MAX_DAYS_APART}")
+        .selectExpr(*PAIR_KEY, "customer", "shipped_on")
+    )
+    plausible = stage(_with_shipped_items(plausible, stock_entries), "plausible-pairs")
+    rivals = look_up(orphans, plausible.selectExpr("customer").distinct(), ["customer"], "left_semi")
+    shipped, invoiced = _item_by_item(plausible), _orphan_items(rivals, sale_doc_details, item_master)
+    sharing = shipped.join(invoiced, ["invoice_id", "item"], "left_semi")
+    contested = having_partner_within_days(shipped, invoiced, ["customer", "item"], **_NEAR)
+    return stack(
+        plausible.join(sharing, list(PAIR_KEY), "left_semi"), plausible.join(contested, "entry_id", "left_anti")
+    ).drop("shipped")
+
+
 def review_list(
     proposals: DataFrame, stock_entries: DataFrame, sale_doc_details: DataFrame, item_master: DataFrame
 ) -> DataFrame:
@@ -109,6 +136,16 @@ def review_list(
     )
 
 
+def _orphan_items(orphans: DataFrame, sale_doc_details: DataFrame, item_master: DataFrame) -> DataFrame:
+    """Each orphan once for every distinct item on it, a kit counting as its components."""
+    invoiced = expand_kits(orphans.join(invoice_lines(sale_doc_details), "invoice_id"), item_master)
+    return stage(invoiced.selectExpr(*orphans.columns, "item").distinct(), "orphan-items")
+
+
+def _item_by_item(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("* EXCEPT (shipped)", "explode_outer(shipped) AS item")
+
+
 def _with_shipped_items(rows: DataFrame, stock_entries: DataFrame) -> DataFrame:
     """Add the distinct items of each row's shipment as the sorted list ``shipped``."""
     entries = stock_entries.where(IS_SHIPMENT).selectExpr("entry_id", "entry_lines.item AS as_entered")

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from marginloom import codes
 from marginloom.costing.movements import IS_SHIPMENT, item_lines
 from marginloom.costing.rollforward import with_unit_cost
-from marginloom.functions.amounts import denoised, total
-from marginloom.functions.periods import year_and_month
+from marginloom.functions.amounts import denoised, or_zero
 from marginloom.functions.sql import literal, measures, named
 from marginloom.functions.text import comma_list
 from marginloom.links.proposals import invoice_lines
@@ -18,57 +17,71 @@ from marginloom.operators.staging import stage
 from marginloom.sources.masters import expand_kits, without_packaging
 
 _SHIPMENT = ("entry_id", "invoice_id", "shipped_on")
-_ONLY_INVOICED = "invoiced_qty > 0 AND shipped_qty = 0"
-_ONLY_SHIPPED = "shipped_qty > 0 AND invoiced_qty = 0"
+_INVOICE_MONTH = ("invoice_id", "year", "month")
 
 
-def substituted_items(
+def suspect_shipments(
     shipment_links: DataFrame, stock_entries: DataFrame, sale_doc_details: DataFrame, item_master: DataFrame
 ) -> DataFrame:
-    """Shipped and invoiced quantity per product, for the shipments that hold a product that was not invoiced.
-
-    Those are found first, product by product, so that an invoice delivered in many parts is not laid out in full
-    beside each of them.
-    """
-
-    def products(lines: DataFrame) -> DataFrame:
-        return without_packaging(lines.where(f"item <> {literal(codes.FREIGHT_ITEM)}"), item_master)
-
-    def invoiced(lines: DataFrame) -> DataFrame:
-        by_product = products(expand_kits(lines, item_master)).groupBy("invoice_id", "item")
-        return by_product.agg(*measures(invoiced_qty="sum(abs(qty) * units)")).where("invoiced_qty <> 0")
-
-    lines = invoice_lines(sale_doc_details)
-    shipped = products(item_lines(stock_entries.where(IS_SHIPMENT)).where("qty <> 0"))
-    shipped = shipped.selectExpr("entry_id", "item", "abs(qty) AS shipped_qty")
-    sent = shipment_links.where("invoice_id IS NOT NULL").join(shipped, "entry_id")
-    uninvoiced = look_up(sent, invoiced(lines), ["invoice_id", "item"], "left_anti")
-    suspects = stage(uninvoiced.selectExpr(*_SHIPMENT).distinct(), "suspect-shipments")
-    their_invoices = invoiced(lines.join(suspects, "invoice_id", "left_semi"))
+    """The invoiced shipments that hold products which their invoice lacks, listed as ``substitute_items``."""
+    sent = shipment_links.where("invoice_id IS NOT NULL").join(_shipped(stock_entries, item_master), "entry_id")
+    invoiced = _invoiced(invoice_lines(sale_doc_details), item_master)
     return (
-        stack(suspects.join(shipped, "entry_id"), suspects.join(their_invoices, "invoice_id"))
-        .groupBy(*_SHIPMENT, "item")
-        .agg(*measures(shipped_qty=total("shipped_qty"), invoiced_qty=total("invoiced_qty")))
+        look_up(sent, invoiced, ["invoice_id", "item"], "left_anti")
+        .groupBy(*_SHIPMENT)
+        .agg(*measures(substitute_items=comma_list("sort_array(collect_set(item))")))
     )
 
 
-def value_substitutions(items: DataFrame, history: DataFrame) -> DataFrame:
-    """The shipments of ``substituted_items`` that also lack a product: what replaced what, and at what cost."""
-
-    def listed(condition: str) -> str:
-        return comma_list(f"sort_array(collect_list(item) FILTER (WHERE {condition}))")
+def value_substitutions(
+    suspects: DataFrame,
+    history: DataFrame,
+    stock_entries: DataFrame,
+    sale_doc_details: DataFrame,
+    item_master: DataFrame,
+) -> DataFrame:
+    """Those of ``suspect_shipments`` that also lack an invoiced product: what replaced what, and at what cost.
 
+    An invoice is listed and valued once for each month in which it was shipped, however many parts it was delivered
+    in, and then meets each shipment as a single row. ``suspects`` is read several times.
+    """
+    suspects = suspects.selectExpr("*", *named(year=or_zero("year(shipped_on)"), month=or_zero("month(shipped_on)")))
+    their_lines = invoice_lines(sale_doc_details).join(suspects, "invoice_id", "left_semi")
+    both_sides = stack(
+        suspects.join(_shipped(stock_entries, item_master), "entry_id"),
+        suspects.selectExpr(*_INVOICE_MONTH).distinct().join(_invoiced(their_lines, item_master), "invoice_id"),
+    )
+    contents = measures(items="sort_array(collect_set(item) FILTER (WHERE qty > 0))", value="sum(qty * unit_cost)")
+    sides = stage(with_unit_cost(both_sides, history).groupBy(*suspects.columns).agg(*contents), "valued-sides")
+    invoices = sides.where("entry_id IS NULL").selectExpr(
+        *_INVOICE_MONTH, *named(invoiced_items="items", invoiced_value="value")
+    )
     return (
-        with_unit_cost(items.selectExpr("*", *year_and_month("shipped_on")), history)
-        .groupBy(*_SHIPMENT)
-        .agg(
-            *measures(
-                original_items=listed(_ONLY_INVOICED),
-                substitute_items=listed(_ONLY_SHIPPED),
-                shipped_value="sum(shipped_qty * unit_cost)",
-                invoiced_value="sum(invoiced_qty * unit_cost)",
-            )
+        sides.where("entry_id IS NOT NULL")
+        .join(invoices, list(_INVOICE_MONTH))
+        .selectExpr(
+            *_SHIPMENT,
+            *named(
+                original_items=comma_list("array_except(invoiced_items, items)"),
+                substitute_items="substitute_items",
+                shipped_value="value",
+                invoiced_value="invoiced_value",
+                delta=denoised("value - invoiced_value"),
+            ),
         )
         .where("original_items <> ''")
-        .selectExpr("*", *named(delta=denoised("shipped_value - invoiced_value")))
     )
+
+
+def _products(lines: DataFrame, item_master: DataFrame) -> DataFrame:
+    return without_packaging(lines.where(f"item <> {literal(codes.FREIGHT_ITEM)}"), item_master)
+
+
+def _shipped(stock_entries: DataFrame, item_master: DataFrame) -> DataFrame:
+    lines = _products(item_lines(stock_entries.where(IS_SHIPMENT)).where("qty <> 0"), item_master)
+    return lines.selectExpr("entry_id", "item", "abs(qty) AS qty")
+
+
+def _invoiced(lines: DataFrame, item_master: DataFrame) -> DataFrame:
+    by_product = _products(expand_kits(lines, item_master), item_master).groupBy("invoice_id", "item")
+    return by_product.agg(*measures(qty="sum(abs(qty) * units)")).where("qty <> 0")

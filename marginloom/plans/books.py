@@ -302,7 +302,7 @@ class Books(Datasets):
 
     @dataset
     def match_proposals(self) -> DataFrame:
-        return self._proposals_for(self.unbilled_shipments)
+        return proposals.propose_matches(self.unbilled_shipments, *self.share("orphan_invoices"), *self._contents())
 
     @dataset
     def match_decisions(self) -> DataFrame:
@@ -310,24 +310,23 @@ class Books(Datasets):
 
     @dataset
     def confirmed_matches(self) -> DataFrame:
-        """The confirmed pairs. Only shipments with a confirmation are paired up to check that it was proposed."""
-        decisions, _ = self.share("match_decisions", "shipment_links")
+        """The pairs that accountants confirmed, as far as they are among the proposed ones."""
+        decisions, orphans = self.share("match_decisions", "orphan_invoices")
         chosen = matches.confirmations(decisions)
-        proposed = self._proposals_for(self.unbilled_shipments.join(chosen, "entry_id", "left_semi"))
-        return proposed.join(chosen, list(proposals.PAIR_KEY), "left_semi")
+        return proposals.proposed_among(chosen, self.unbilled_shipments, orphans, *self._contents())
 
-    def _proposals_for(self, shipments: DataFrame) -> DataFrame:
-        inputs = self.stock_entries, self.sale_doc_details, self.item_master
-        return proposals.propose_matches(shipments, *self.share("orphan_invoices"), *inputs)
+    def _contents(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The tables that say what was shipped and what was invoiced."""
+        return self.stock_entries, self.sale_doc_details, self.item_master
 
     @dataset
-    def substituted_items(self) -> DataFrame:
-        inputs = self.stock_entries, self.sale_doc_details, self.item_master
-        return substitutions.substituted_items(*self.share("shipment_links"), *inputs)
+    def suspect_shipments(self) -> DataFrame:
+        return substitutions.suspect_shipments(*self.share("shipment_links"), *self._contents())
 
     @dataset
     def substitutions(self) -> DataFrame:
-        return substitutions.value_substitutions(*self.gather("substituted_items", "cost_history"))
+        self.will_share("suspect_shipments")
+        return substitutions.value_substitutions(*self.gather("suspect_shipments", "cost_history"), *self._contents())
 
     @dataset
     def note_links(self) -> DataFrame:

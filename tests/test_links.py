@@ -6,6 +6,7 @@ import json
 
 from marginloom import codes
 from marginloom.codes import PURCHASE, REF_DELIVERY_NOTE, REF_INVOICE, REF_PURCHASE_INVOICE, REF_STOCK_ENTRY, SHIPMENT
+from marginloom.functions.sql import constant_table
 from marginloom.links.proposals import review_list
 from marginloom.plans import links, reviews
 from marginloom.storage import tables
@@ -165,6 +166,63 @@ def test_proposals_prefer_common_items_and_decisions_survive_a_rebuild(make_book
     ]
 
 
+def test_a_confirmation_counts_only_if_its_pair_would_be_proposed(make_books):
+    cases = {
+        "an item in common": (11, "TAP", 101),
+        "in common through a kit, 90 days later": (12, "HOSE", 102),
+        "nothing in common with any invoice in reach": (13, "RARE", 103),
+        "no item at all": (14, " ", 101),
+        "a rival has the item": (15, "TAP", 103),
+        "a rival 90 days later has the item": (16, "HOSE", 101),
+        "91 days later": (17, "RARE", 104),
+        "another customer": (18, "RARE", 105),
+        "no such invoice": (19, "RARE", 106),
+    }.values()
+    books = make_books(
+        item_master=[kit("SET", ("HOSE", 1))],
+        sale_orders=[order(1, "x")],
+        stock_entries=[entry(entry_id, "2026-03-01", SHIPMENT, (item, 1, 0, 1)) for entry_id, item, _ in cases],
+        sale_docs=[sale(101), sale(102, "2026-05-30"), sale(103), sale(104, "2026-05-31"), sale(105, customer="C2")],
+        sale_doc_details=[line(101, 1, "TAP"), line(102, 1, "SET"), line(104, 1, "RARE"), line(105, 1, "RARE")],
+        landed_files=[
+            requests_file(
+                *(
+                    {"action": "match", "choice": "confirm", "entry_id": entry_id, "invoice_id": invoice_id}
+                    for entry_id, _, invoice_id in cases
+                )
+            )
+        ],
+    )
+    confirmed = values(books.confirmed_matches, "entry_id", "invoice_id")
+    assert confirmed == [(11, 101), (12, 102), (13, 103), (14, 101)]
+    chosen = {(entry_id, invoice_id) for entry_id, _, invoice_id in cases}
+    assert set(confirmed) == chosen & set(values(books.match_proposals, "entry_id", "invoice_id"))
+
+
+def test_each_part_of_a_delivery_is_compared_with_the_whole_invoice_at_its_own_months_costs(spark, make_books):
+    costs = [("TAP", 3, 10), ("HOSE", 3, 2), ("MIXER", 3, 15), ("TAP", 4, 11), ("MIXER", 4, 16)]
+    history = constant_table(spark, ["item", "month", "cost"], costs)
+    books = make_books(
+        item_master=[kit("SET", ("TAP", 1), ("HOSE", 3), ("CAP", -1)), good("BOX", item_type="997")],
+        sale_orders=[order(1, "101")],
+        sale_docs=[sale(101)],
+        sale_doc_details=[line(101, 1, "SET", 2), line(101, 2, codes.FREIGHT_ITEM)],
+        stock_entries=[
+            entry(11, "2026-03-11", SHIPMENT, ("MIXER", 1, 0, 1), ("MIXER ", -1), ("HOSE", 6), ("TAP", 0)),
+            entry(12, "2026-03-12", SHIPMENT, ("PLUG", 1, 0, 1), ("MIXER", 1), ("CAP", 1)),
+            entry(13, "2026-04-01", SHIPMENT, ("MIXER", 1, 0, 1)),
+            entry(14, "2026-03-13", SHIPMENT, ("TAP", 1, 0, 1), ("BOX", 1)),
+            entry(15, "2026-03-14", SHIPMENT, ("TAP", 1, 0, 1), ("HOSE", 1), ("MIXER", 1)),
+        ],
+    ).using(cost_history=history.selectExpr("item", "2026 AS year", "month", "double(cost) AS unit_cost"))
+    columns = "entry_id", "original_items", "substitute_items", "shipped_value", "invoiced_value", "delta"
+    assert values(books.substitutions, *columns) == [
+        (11, "TAP", "MIXER", 42, 32, 10),
+        (12, "HOSE, TAP", "MIXER, PLUG", 15, 32, -17),
+        (13, "HOSE, TAP", "MIXER", 16, 22, -6),
+    ]
+
+
 def test_requests_take_effect_in_order_and_applying_them_twice_changes_nothing(make_books, warehouse):
     stored = {"qty": 5, "pure_cost": 1, "charge_cost": 2}
     stocked = [{"fiscal_year": 2026, "opening_qty": 3, "last_cost": 6}]
