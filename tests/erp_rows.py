@@ -80,6 +80,11 @@ def posting(journal_id: int, account: str, amount: object, accrual_date: str, **
     }
 
 
+def erp_cost(item: str, period_end: str, cost: object, closing_qty: object = 0, **columns: object) -> dict:
+    """A month of the ERP's own cost history, for all depots together."""
+    return {"item": item, "depot": "", "period_end": period_end, "wap_cost": cost, "closing_qty": closing_qty} | columns
+
+
 def landed(file_id: int, kind: str, *lines: str, received_at: str = "2026-04-01") -> dict:
     return {"file_id": file_id, "kind": kind, "file_name": "file", "received_at": received_at, "body": "\n".join(lines)}
 
