@@ -13,7 +13,7 @@ from marginloom.costing.movements import IS_SHIPMENT
 from marginloom.functions.sql import array, decode, first_label, literal, measures, named, one_of, struct
 from marginloom.functions.text import matches
 from marginloom.operators.frames import least_per_key, stack
-from marginloom.operators.joins import join_neighbours
+from marginloom.operators.joins import is_neighbour_of, join_neighbours, with_adjacent_dates
 
 # Orders before this year are not linked.
 FIRST_ORDER_YEAR = 2024
@@ -129,21 +129,22 @@ def shipment_invoices(
 
     A shipment has two clues: its order, and its own number, which is the invoice's when the marketplace ships.
     Of the invoices behind a clue it meets only those next to it in time, so a blanket order costs no more than others.
-    An order in turn meets only the invoices within reach of its shipments, which are therefore read twice.
+    An order in turn meets only the invoices between and next to its shipments, so a delivery note that many orders
+    share gives each of them just a few. The shipments are therefore read twice.
     """
 
     def number_clue(date: str) -> str:
         return struct(order_id="bigint(NULL)", doc_no="doc_no", customer="customer", year=f"year({date})")
 
     order_clue = struct(order_id="order_id", doc_no="string(NULL)", customer="string(NULL)", year="int(NULL)")
-    reach = {"reach_from": f"min(shipped_on) - {MAX_DAYS_APART}", "reach_until": f"max(shipped_on) + {MAX_DAYS_APART}"}
-    in_reach = shipments.groupBy("order_id").agg(*measures(**reach))
+    shipped = shipments.groupBy("order_id").agg(*measures(first_day="min(shipped_on)", last_day="max(shipped_on)"))
     found = stack(
         invoices(sale_docs)
         .where("doc_no IS NOT NULL")
         .selectExpr("*", *named(clue=number_clue("invoice_date"), route=str(SAME_NUMBER))),
-        _invoice_candidates(sale_orders.join(in_reach, "order_id"), sale_docs, cross_references, customers)
-        .where("invoice_date BETWEEN reach_from AND reach_until")
+        _invoice_candidates(sale_orders.join(shipped, "order_id"), sale_docs, cross_references, customers)
+        .where(f"invoice_date BETWEEN first_day - {MAX_DAYS_APART} AND last_day + {MAX_DAYS_APART}")
+        .where(is_neighbour_of("first_day", "last_day"))
         .selectExpr("*", *named(clue=order_clue)),
     )
     clues = f"slice(array({number_clue('shipped_on')}, {order_clue}), 1, IF(order_id IS NULL, 1, 2))"
@@ -185,7 +186,8 @@ def _invoice_candidates(
     if earliest_only:
         by_reference = least_per_key(referenced, ["lead_id", "payer"], by=["invoice_date", "invoice_id"])
     else:
-        by_reference = least_per_key(referenced, ["lead_id", "payer", "invoice_date"], by=["invoice_id"])
+        daily = least_per_key(referenced, ["lead_id", "payer", "invoice_date"], by=["invoice_id"])
+        by_reference = with_adjacent_dates(daily, ["lead_id", "payer"], "invoice_date")
     targets = stack(
         by_id.selectExpr("*", "invoice_id AS lead_id", "false AS is_reference"),
         by_reference.selectExpr("*", "true AS is_reference"),

@@ -102,12 +102,19 @@ def join_neighbours(
         per: Columns of the events that divide a key's events into separate series.
     """
     row_date, event_date = dates
-    series = f"OVER (PARTITION BY {', '.join([*on, *per])} ORDER BY {event_date})"
-    spaced = events.selectExpr(
-        "*", *named(_previous=f"lag({event_date}) {series}", _next=f"lead({event_date}) {series}")
-    )
-    is_neighbour = f"({row_date} <= _previous OR {row_date} >= _next) IS NOT TRUE"
-    return look_up(rows, spaced, on, where=is_neighbour).drop("_previous", "_next")
+    spaced = with_adjacent_dates(events, [*on, *per], event_date)
+    return look_up(rows, spaced, on, where=is_neighbour_of(row_date, row_date)).drop("_previous", "_next")
+
+
+def with_adjacent_dates(events: DataFrame, series: Sequence[str], date: str) -> DataFrame:
+    """Add the ``_previous`` and ``_next`` date of each event's series, which has at most one row per day."""
+    window = f"OVER (PARTITION BY {', '.join(series)} ORDER BY {date})"
+    return events.selectExpr("*", *named(_previous=f"lag({date}) {window}", _next=f"lead({date}) {window}"))
+
+
+def is_neighbour_of(first_day: str, last_day: str) -> str:
+    """Whether an event of ``with_adjacent_dates`` lies in a range of days, or is the nearest before or after it."""
+    return f"({last_day} <= _previous OR {first_day} >= _next) IS NOT TRUE"
 
 
 def _stretch(date: str, days: int) -> str:

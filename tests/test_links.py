@@ -84,6 +84,25 @@ def test_a_shipment_links_only_within_180_days(make_books):
     ]
 
 
+def test_orders_on_one_delivery_note_each_find_the_invoice_nearest_to_their_shipments(make_books):
+    invoiced = {101: "2026-03-05", 102: "2026-03-11", 103: "2026-03-21", 104: "2026-04-10", 105: "2026-04-20"}
+    shipped = [(1, "03-02"), (2, "03-10"), (3, "03-11"), (4, "03-16"), (5, "03-12"), (5, "03-22"), (5, "04-16")]
+    books = make_books(
+        sale_docs=[sale(*invoice) for invoice in invoiced.items()],
+        sale_orders=[order(order_id, "x") for order_id in range(1, 6)],
+        cross_references=[
+            *(derived(order_id, 50, REF_DELIVERY_NOTE) for order_id in range(1, 6)),
+            *(derived(50, invoice_id, REF_INVOICE) for invoice_id in invoiced),
+        ],
+        stock_entries=[
+            entry(entry_id, f"2026-{day}", SHIPMENT, ("A", 1, 0, order_id))
+            for entry_id, (order_id, day) in enumerate(shipped, 11)
+        ],
+    )
+    linked = dict(values(books.shipment_links, "entry_id", "invoice_id"))
+    assert linked == {11: 101, 12: 102, 13: 102, 14: 102, 15: 102, 16: 103, 17: 105}
+
+
 def test_a_receipt_sees_an_invoices_first_accrual_since_the_year_before(make_books, warehouse):
     accruals = {1: ["2024-12-31", "2026-07-01"], 2: ["2025-01-01", "2026-07-01"], 3: ["2025-07-01"]}
     received = {1: "2026-06-01", 2: "2026-06-01", 3: "2025-06-01"}
