@@ -46,6 +46,8 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
         # A run compiles several hundred classes, and builds too many expressions to trace each back to Python.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Every sort and hash table claims a whole page at once, and a task has several. It may still use 32 GB.
+        "spark.buffer.pageSize": "4m",
         **(config or {}),
     }
     builder = SparkSession.builder.appName("marginloom").config(map=settings)
