@@ -11,7 +11,7 @@ from marginloom.operators.joins import look_up
 from marginloom.operators.staging import stage
 
 # Paths are merged and written out after this many levels.
-LEVELS_PER_PASS = 3
+LEVELS_PER_PASS = 4
 
 _QTY_AFTER_STEP = "CAST(qty * step_qty AS DECIMAL(18, 6))"
 
@@ -35,28 +35,31 @@ def explode_to_leaves(edges: DataFrame) -> DataFrame:
     """
     steps = edges.groupBy("parent", "child", "qty").count().withColumnRenamed("qty", "step_qty")
     steps = stage(_mark_children(steps, edges.selectExpr("parent"), "to_assembly"), "edges")
-    paths = _paths_to_assemblies(steps.selectExpr("parent AS root").distinct(), steps.where("to_assembly"))
-    to_leaves = _next_steps(paths, steps.where("NOT to_assembly")).selectExpr(
+    paths, last_steps = _paths_to_assemblies(steps.where("to_assembly")), steps.where("NOT to_assembly")
+    own_leaves = last_steps.selectExpr(*named(root="parent", leaf="child", qty="step_qty", copies="count", depth="1"))
+    deeper_leaves = _next_steps(paths, last_steps).selectExpr(
         "root", *named(leaf="child", qty=_QTY_AFTER_STEP, copies="copies * count", depth="depth + 1")
     )
     return (
-        stack(to_leaves, paths.where("looped").selectExpr("root"))
+        stack(own_leaves, deeper_leaves, paths.where("looped").selectExpr("root"))
         .groupBy("root", "leaf")
         .agg(*measures(qty="CAST(sum(qty * copies) AS DECIMAL(18, 6))", depth="max(depth)"))
     )
 
 
-def _paths_to_assemblies(roots: DataFrame, steps: DataFrame) -> DataFrame:
+def _paths_to_assemblies(steps: DataFrame) -> DataFrame:
     """The merged paths of all roots, with those walked again whose merged paths ran into a cycle."""
-    paths = _walk(roots, steps.selectExpr("*", "true AS may_recur"), told_apart_by="0")
+    paths = _walk(steps, steps.selectExpr("*", "true AS may_recur"), told_apart_by="0")
     in_doubt = paths.where("looped AND merged").selectExpr("root")
     if in_doubt.isEmpty():
         return paths
+    in_doubt = stage(in_doubt.distinct(), "roots-in-doubt")
     # Merging never cuts a shortest path, so every node on a cycle has been led back to itself.
     on_cycles = paths.where("looped AND node = root").selectExpr("node")
     steps = stage(_mark_children(steps, on_cycles, "may_recur"), "edges-onto-cycles")
-    again = _walk(in_doubt.distinct(), steps, told_apart_by="sort_array(visited)")
-    return stack(look_up(paths, in_doubt.distinct(), ["root"], "left_anti"), again)
+    first_steps = steps.join(in_doubt, F.expr("parent = root"), "left_semi")
+    again = _walk(first_steps, steps, told_apart_by="sort_array(visited)")
+    return stack(paths.join(in_doubt, "root", "left_anti"), again)
 
 
 def _mark_children(steps: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
@@ -65,18 +68,19 @@ def _mark_children(steps: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
     return look_up(steps, marked, ["child"]).fillna({name: False})
 
 
-def _walk(roots: DataFrame, steps: DataFrame, told_apart_by: str) -> DataFrame:
-    """Every path from one of the roots, from the empty one up to those that end in a loop."""
+def _walk(first_steps: DataFrame, steps: DataFrame, told_apart_by: str) -> DataFrame:
+    """The paths of every length that begin with one of the first steps, including those that end in a loop."""
     start = named(
-        node="root",
-        qty="CAST(1 AS DECIMAL(18, 6))",
-        copies="1L",
-        depth="0",
-        visited="array(root)",
+        root="parent",
+        node="child",
+        qty="step_qty",
+        copies="count",
+        depth="1",
+        visited="array(parent, child)",
         merged="false",
-        looped="false",
+        looped="child = parent",
     )
-    longest, depth = roots.selectExpr("root", *start), 0
+    longest, depth = first_steps.selectExpr(*start), 1
     found = [longest]
     while True:
         levels = [longest]
