@@ -3,15 +3,23 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of the corpus tables. The three
 filters return the rows that they keep with all their columns unchanged, whatever those are named. An empty table passes
 through every stage as an empty table.
+
+    python corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.llm import jobs, packing, quality_rules, simhash, toxicity
+from marginloom.llm.resume import StoredResult, signature_of_files, store_once
 from marginloom.operators.staging import stage
+from marginloom.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,3 +61,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)
     return docs
+
+
+def run_and_keep(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, StoredResult]:
+    """Like ``run``, but keep every stage's result under ``out_dir``, and go on after the last one finished there.
+
+    Results are reused only while the files of ``documents`` and ``labels`` are unchanged. After a change to the stages
+    or the tokenizer, name a new ``out_dir``.
+    """
+    docs, labels = (jobs.read_table(spark, sf_dir, table) for table in ("documents", "labels"))
+    folder, results = f"{out_dir}/input-{signature_of_files(docs, labels)}", {}
+    for number, (name, step) in enumerate(STAGES, 1):
+        results[name] = store_once(spark, f"{folder}/{number}-{name}", partial(step, spark, docs, sf_dir))
+        docs = spark.read.parquet(results[name].path)
+    return results
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's name, number of rows and folder."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus, or resume a stopped run.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="a folder that all executors can reach")
+    options = parser.parse_args(arguments)
+    for name, result in run_and_keep(build_session(), options.data_dir, options.out_dir).items():
+        print(name, result.rows, result.path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from marginloom.llm import jobs
 from marginloom.operators.staging import stage
-from tests.llm.odd_rows import with_clashes
+from tests.llm.odd_rows import frame, with_clashes
 
 
 def test_each_stage_removes_what_it_is_for_and_leaves_the_columns_alone(spark, sample_dir, labels, odd_docs):
@@ -34,3 +35,44 @@ def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_the_command_keeps_what_a_plain_run_returns(spark, sample_dir, tmp_path, capsys):
+    corpus_pipeline.main([sample_dir, str(tmp_path)])
+    names, rows, paths = zip(*(line.split("\t") for line in capsys.readouterr().out.splitlines()))
+    assert names == ("quality_rules", "toxicity", "near_duplicates", "packing")
+    assert 1000 > int(rows[0]) > int(rows[1]) > int(rows[2])
+    kept, plain = (
+        sorted(pieces.drop("sequence_id", "offset").collect())
+        for pieces in (spark.read.parquet(paths[-1]), corpus_pipeline.run(spark, sample_dir))
+    )
+    assert kept == plain and len(kept) == int(rows[-1])
+
+
+def test_a_stopped_run_resumes_and_new_documents_start_it_afresh(spark, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(name: str, condition: str):
+        def step(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, step
+
+    def add(table: str, *ids: int) -> None:
+        frame(spark, [(n,) for n in ids], "doc_id long").write.mode("append").parquet(f"{tmp_path}/{table}.parquet")
+
+    def rows_after(last_condition: str) -> list[int]:
+        started.clear()
+        stages = [keeping("first", "doc_id > 1"), keeping("last", last_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return [kept.rows for kept in corpus_pipeline.run_and_keep(spark, str(tmp_path), f"{tmp_path}/out").values()]
+
+    add("documents", 1, 2, 3)
+    add("labels")
+    with pytest.raises(Exception, match="stopped midway"):
+        rows_after("assert_true(doc_id < 3, 'stopped midway') IS NULL")
+    assert (rows_after("doc_id > 3"), started) == ([2, 0], ["last"])
+    assert (rows_after("doc_id > 3"), started) == ([2, 0], [])
+    add("documents", 4)
+    assert (rows_after("doc_id > 3"), started) == ([3, 1], ["first", "last"])
