@@ -12,7 +12,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marginloom.llm import byte_bpe, language_id, packing, quality_classifier, quality_rules, simhash, toxicity
+from marginloom.llm import (
+    byte_bpe,
+    fingerprints,
+    language_id,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    toxicity,
+)
 from marginloom.llm.labelled import in_fold
 from marginloom.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from marginloom.llm.vocabulary import Vocabulary
@@ -57,6 +66,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weighted fingerprint, in the form that ``fingerprints.likeness`` compares."""
+    return fingerprints.fingerprint_texts(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and its severity from 0 (harmless) to 3 (severe)."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
