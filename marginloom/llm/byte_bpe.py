@@ -30,6 +30,7 @@ def encode_texts(
     *,
     chunk_bytes: int = 32_768,
     overlap_bytes: int = 256,
+    with_decoded: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -38,18 +39,21 @@ def encode_texts(
     The ids are those of the whole text split by ``SPLIT_PATTERN``, without special tokens, whatever the chunk size.
     Where one piece covers a whole overlap there is no seam, and the two chunks are encoded together. A text of one
     chunk needs no stitching and is not shuffled. A null or empty text has no ids.
+
+    ``with_decoded`` also adds the column of ``decode_tokens``. Calling that afterwards gives the same rows, but needs
+    a second Python worker in every task.
     """
     if not 2 * CONTEXT_BYTES <= overlap_bytes <= chunk_bytes:
         raise ValueError(f"The overlap must lie between {2 * CONTEXT_BYTES} bytes and the size of a chunk.")
     encode = encoder(docs.sparkSession, vocabulary)
+    results = ["token_ids", "n_tokens", "decoded"] if with_decoded else ["token_ids", "n_tokens"]
     rows = docs.select(
-        without_text(docs, text_col, ["token_ids", "n_tokens"]).alias("row"),
+        without_text(docs, text_col, results).alias("row"),
         column(id_col).cast("string").alias("id"),
         text_of(text_col).cast("binary").alias("data"),
     )
     one_chunk = F.length("data") <= chunk_bytes + overlap_bytes
-    short = rows.where(one_chunk).select("row", encode("data").alias("token_ids"))
-
+    short = rows.where(one_chunk).drop("id")
     long = rows.where(~one_chunk).withColumn("text_key", F.concat_ws(":", "id", F.sha2("data", 256)))
     spans = _stitch(_pretokenised_chunks(long, chunk_bytes, overlap_bytes), chunk_bytes, overlap_bytes)
     encoded = (
@@ -58,7 +62,12 @@ def encode_texts(
         .agg(_concatenated("token_ids", "span"))
     )
     stitched = long.select("text_key", "row").join(encoded, "text_key").drop("text_key")
-    return short.union(stitched).select("row.*", "token_ids", token_count("token_ids").alias("n_tokens"))
+    if with_decoded:
+        short = with_fields(short, _round_trip(docs.sparkSession, vocabulary)("data")).drop("data")
+        stitched = decode_tokens(stitched, vocabulary)
+    else:
+        short = short.select("row", encode("data").alias("token_ids"))
+    return short.union(stitched).withColumn("n_tokens", token_count("token_ids")).select("row.*", *results)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -87,6 +96,17 @@ def token_count(ids_col: str) -> Column:
     return (F.length(ids_col) / ID_TYPE.itemsize).cast("long")
 
 
+def _round_trip(spark: SparkSession, vocabulary: Vocabulary) -> Callable[..., Column]:
+    """A column function from texts to their ids and to the bytes that those ids decode to."""
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        token_ids = shared.value.encode(texts)
+        return struct_of(token_ids=token_ids, decoded=shared.value.decode(token_ids))
+
+    return batch_function(spark, encode_and_decode, "token_ids binary, decoded binary", _SLICE_BYTES)
+
+
 def _pretokenised_chunks(texts: DataFrame, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
     """Each chunk with a mark per byte, and its boundaries in the overlaps at its head and tail, from their start."""
 

@@ -128,8 +128,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual vocabulary and decode it again, with a digest of both results."""
     vocabulary = Vocabulary.from_ranks(_tokenizer_file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
-    return byte_bpe.decode_tokens(encoded, vocabulary).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode_texts(docs, vocabulary, with_decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,13 @@ def test_stitched_chunks_give_the_ids_of_the_whole_text(spark, vocabulary, libra
     assert encode_texts(docs.limit(0), vocabulary, **sizes).collect() == []
 
 
+def test_decoding_in_the_same_pass_gives_the_rows_of_a_separate_one(odd_docs, vocabulary):
+    docs = with_clashes(odd_docs, "token_ids", "decoded")
+    together = encode_texts(docs, vocabulary, with_decoded=True)
+    apart = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
+    assert together.columns == apart.columns and Counter(together.collect()) == Counter(apart.collect())
+
+
 def test_the_job_reports_the_digests_of_a_round_trip(spark, sample_dir, documents, library):
     def expected(doc: dict) -> tuple:
         ids = library.encode_ordinary(doc["text"])
