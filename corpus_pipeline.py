@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginloom.llm import jobs, packing, quality_rules, simhash, toxicity
+from marginloom.llm.labelled import possibly_labelled
 from marginloom.llm.resume import StoredResult, signature_of_files, store_once
 from marginloom.operators.staging import stage
 from marginloom.session import build_session
@@ -24,9 +25,10 @@ from marginloom.session import build_session
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what passes the base rules and its language's calibrated cutoffs. Null and empty texts go."""
-    measured = quality_rules.measure_quality(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang"))
-    cutoffs = quality_rules.calibrate_cutoffs(measured, jobs.read_table(spark, sf_dir, "labels"))
-    return quality_rules.apply_cutoffs(measured, cutoffs).where("kept").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang")
+    labels = jobs.read_table(spark, sf_dir, "labels")
+    cutoffs = quality_rules.calibrate_cutoffs(quality_rules.measure_quality(possibly_labelled(rows, labels)), labels)
+    return quality_rules.apply_cutoffs(quality_rules.measure_quality(rows), cutoffs).where("kept").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

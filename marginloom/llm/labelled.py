@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginloom.llm.columns import column
+from marginloom.llm.columns import column, unused_name
+
+# 64 bits each. With 100,000 labels about one unlabelled document in a hundred passes, with a million one in nine.
+SIEVE_WORDS = 1 << 17
 
 
 def in_fold(id_col: str, folds: int, fold: int) -> Column:
@@ -19,6 +22,27 @@ def one_label_each(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
     return known.groupBy("id").agg(F.max("label").alias("label"))
 
 
+def possibly_labelled(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", words: int = SIEVE_WORDS
+) -> DataFrame:
+    """All rows whose id has a label and a few others, without a shuffle of the documents. An exact join must follow.
+
+    The labels' ids are hashed into a bitmap of at most ``words`` numbers, which is all that is broadcast. More labels
+    only let more of the other rows pass.
+    """
+
+    def word_and_bit(doc_id: Column) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(doc_id), 64 * words)
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+    word_col, bits_col = unused_name(docs, "word"), unused_name(docs, "bits")
+    word, bit = word_and_bit(column(id_col).try_cast(docs.select(column(id_col)).schema[0].dataType))
+    bitmap = labels.groupBy(word).agg(F.bit_or(bit)).toDF(word_col, bits_col)
+    word, bit = word_and_bit(column(id_col))
+    is_set = (word == F.col(word_col)) & (bit.bitwiseAND(F.col(bits_col)) != 0)
+    return docs.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, inputs: Column, id_col: str, label_col: str, max_rows: int
 ) -> DataFrame:
@@ -28,7 +52,8 @@ def labelled_sample(
     puts it in a fixed random order. Only the chosen ids are broadcast, and only their texts are shuffled.
     """
     rows = docs.select(column(id_col).alias("id"), inputs.alias("inputs"))
-    present = one_label_each(labels, id_col, label_col).join(rows.select("id").distinct(), "id", "left_semi")
+    ids = possibly_labelled(docs.select(column(id_col)), labels, id_col).toDF("id").distinct()
+    present = one_label_each(labels, id_col, label_col).join(ids, "id", "left_semi")
     chosen = present.withColumn("draw", F.xxhash64("id")).orderBy("draw", "id").limit(max_rows)
     by_id = rows.join(F.broadcast(chosen), "id").groupBy("draw", "label").agg(F.max("inputs").alias("inputs"))
     return by_id.groupBy("inputs").agg(F.min("draw").alias("draw"), F.max("label").alias("label"))
