@@ -27,13 +27,14 @@ from marginloom.llm.buffers import (
     positions_in_runs,
     space_separated,
 )
-from marginloom.llm.columns import column, text_of, unused_name
+from marginloom.llm.columns import column, columns_except, text_of
 from marginloom.llm.components import EDGE_SCHEMA, connected_components, stars
 from marginloom.llm.skew import look_up
 from marginloom.llm.tasks import batch_function, ship_library
 from marginloom.operators.staging import stage
 
 SEED = 42
+MAX_BUCKET = 4096
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 _WHITE_TO_SPACE = np.where(np.isin(np.arange(256), range(0x09, 0x0E)), SPACE, np.arange(256)).astype(np.uint8)
@@ -45,7 +46,7 @@ def near_duplicate_groups(
     *,
     shingle_words: int = 4,
     max_distance: int = 4,
-    max_bucket: int = 4096,
+    max_bucket: int = MAX_BUCKET,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -56,16 +57,8 @@ def near_duplicate_groups(
     word have the fingerprint 0 and are linked like any other. Copies are reduced to one fingerprint before the
     search, so their number does not matter. See ``link_fingerprints`` for ``max_bucket``.
     """
-
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array(fingerprint_texts(texts, shingle_words))
-
-    fingerprint = batch_function(docs.sparkSession, simhash, "long")(text_of(text_col))
-    rows = stage(docs.select(column(id_col).alias("id"), fingerprint.alias("node")), "fingerprints")
-    distinct = stage(rows.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct")
-    roots = connected_components(link_fingerprints(distinct.select("node"), max_distance, max_bucket))
-
-    members = stage(distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "members")
+    rows = _fingerprinted(docs, column(id_col), text_col, shingle_words)
+    members = stage(_linked_fingerprints(rows, max_distance, max_bucket), "members")
     groups = members.groupBy("root").agg(F.min("first").alias("component_id"), F.count("*").alias("size"))
     labelled = look_up(members, stage(groups.where("size > 1"), "groups"), "root", "size")
     labelled = labelled.where("copies > 1 OR component_id IS NOT NULL").selectExpr(
@@ -83,16 +76,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
-    It is the one with the smallest id. Null ids come last, and of rows that share the id a fixed one stays.
+    It is the one with the smallest id. Null ids come last. Rows that share the id are ranked by a digest of their text
+    and then by their other columns, so the same one stays in whatever order they are read.
     """
-    key, doc_id = unused_name(docs, "row_key"), column(id_col)
-    identity = F.concat_ws(":", doc_id.cast("string"), F.sha2(text_of(text_col), 256))
-    keyed = docs.withColumn(key, identity)
-    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.col(key).alias("key"))
-    ranked = keyed.select(rank.alias("rank"), column(text_col).alias("text"))
-    groups = near_duplicate_groups(ranked, shingle_words=shingle_words, max_distance=max_distance, id_col="rank")
-    winners = groups.select(F.col("component_id.key").alias(key)).distinct()
-    return keyed.dropDuplicates([key]).join(winners, key, "left_semi").drop(key)
+    doc_id = column(id_col)
+    key = F.unhex(F.sha2(F.concat(F.to_json(F.struct(doc_id)), text_of(text_col)), 256)).alias("key")
+    rank = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), key)
+    members = _linked_fingerprints(_fingerprinted(docs, rank, text_col, shingle_words), max_distance, MAX_BUCKET)
+    winners = members.groupBy("root").agg(F.min("first").alias("first")).select("first.key")
+
+    others = F.to_json(F.struct(*columns_except(docs, [text_col]), column(text_col).isNull()))
+    rows = docs.select(key, F.struct("*").alias("row"), others.alias("others"))
+    once_each = rows.groupBy("key").agg(F.min_by("row", "others").alias("row"))
+    return once_each.join(winners, "key", "left_semi").select("row.*")
 
 
 def as_hex(fingerprint: Column) -> Column:
@@ -169,6 +165,23 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: in
         entries = entries.selectExpr("node", "explode(finer) AS mask").distinct()
 
 
+def _fingerprinted(docs: DataFrame, doc_id: Column, text_col: str, shingle_words: int) -> DataFrame:
+    """Each row's ``id``, and its fingerprint as ``node``."""
+
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array(fingerprint_texts(texts, shingle_words))
+
+    fingerprint = batch_function(docs.sparkSession, simhash, "long")(text_of(text_col))
+    return stage(docs.select(doc_id.alias("id"), fingerprint.alias("node")), "fingerprints")
+
+
+def _linked_fingerprints(rows: DataFrame, max_distance: int, max_bucket: int) -> DataFrame:
+    """Each distinct fingerprint with its ``first`` id, its ``copies``, and the ``root`` that stands for its group."""
+    distinct = stage(rows.groupBy("node").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct")
+    roots = connected_components(link_fingerprints(distinct.select("node"), max_distance, max_bucket))
+    return distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _link_members(buckets: pa.Array, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Compare each member with the one 1, 2, ... places after it in its bucket, keeping only a spanning forest."""
     members, sizes = buckets.flatten().to_numpy(), buckets.value_lengths().to_numpy()

@@ -106,6 +106,23 @@ def test_exactly_one_row_of_each_group_stays(odd_docs):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 4, 5, 7, 7, None, -(2**62), 2**62 + 1, 11])
 
 
+def test_the_row_that_stays_does_not_depend_on_the_order_of_rows_with_one_id_and_text(spark):
+    rows = [(1, "the same few words", source) for source in ("north", "south", "null", None)]
+    rows += [(2, None, "north"), (2, "", "north")]
+    forwards, backwards = (
+        frame(spark, ordered, "doc_id long, text string, source string").withColumn("tags", F.expr("map('a', 1)"))
+        for ordered in (rows, rows[::-1])
+    )
+    kept = sorted(drop_near_duplicates(forwards).collect())
+    assert kept == sorted(drop_near_duplicates(backwards).collect()) and [row.doc_id for row in kept] == [1, 2]
+
+
+def test_a_column_that_changes_between_reads_loses_no_row(spark):
+    docs = frame(spark, [(1, "one text"), (2, "one text"), (3, "another")], "doc_id long, text string")
+    kept = drop_near_duplicates(docs.withColumn("loaded_at", F.current_timestamp()))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
 def test_hot_key_joins_equal_a_plain_left_join(spark):
     rows = spark.range(300).selectExpr("id", "CASE WHEN id < 100 THEN 1 WHEN id < 290 THEN id % 9 END AS key")
     table = spark.range(7).selectExpr("id AS key", "id * 10 AS value")
