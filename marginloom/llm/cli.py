@@ -17,6 +17,10 @@ JOBS = (
     jobs.toxicity_grades,
     jobs.document_fingerprints,
     jobs.simhash_groups,
+    jobs.source_audit,
+    jobs.spelling_groups,
+    jobs.contamination_report,
+    jobs.decontaminated_documents,
     jobs.token_round_trip,
     jobs.packing_plan,
 )
@@ -28,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
-        command.add_argument("data_dir", help="the folder with the tables documents, labels and pages")
+        command.add_argument("data_dir", help="the folder with the tables documents, labels, pages and benchmark")
         command.add_argument("out_dir", help="a new folder that all executors can reach")
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)

@@ -1,7 +1,8 @@
 """Ready-made jobs that run each operator over the corpus tables in a folder.
 
-The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and ``pages``
-(page_id, url, html). Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names unless another is given.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``pages``
+(page_id, url, html) and ``benchmark`` (item_id, text). Tokenizer files are read from the folder that ``TOKENIZER_DIR``
+names unless another is given.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from marginloom.llm import (
     byte_bpe,
+    decontamination,
     fingerprints,
     language_id,
     packing,
     quality_classifier,
     quality_rules,
     simhash,
+    source_divergence,
+    spelling_variants,
     toxicity,
 )
 from marginloom.llm.labelled import in_fold
@@ -143,5 +147,33 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", simhash.as_hex(F.col("fingerprint")))
 
 
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every source of a language, its divergence from each other source and the 200 terms that it overuses most."""
+    return source_divergence.audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of five letters or more that occurs three times, with the commoner word that it may misspell."""
+    return spelling_variants.group_spelling_variants(read_table(spark, data_dir, "documents"))
+
+
+def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the spans and the items of the benchmark that it leaks, and its text without them."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.decontaminate(docs, items)
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words and items of the benchmark every document leaks, with a digest of the items' ids."""
+    return decontaminated_documents(spark, data_dir).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def _tokenizer_file(folder: str | None, name: str) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,15 @@ def labels(sample_dir: str) -> dict[int, dict]:
     return {row["doc_id"]: row for row in pq.read_table(f"{sample_dir}/labels.parquet").to_pylist()}
 
 
+@pytest.fixture(scope="session")
+def corpus_sql(sample_dir: str) -> Callable[[str], pa.Table]:
+    """Runs a statement with DuckDB over the sample corpus."""
+    connection = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
+    return lambda statement: pa.table(connection.sql(statement))
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     return Path(os.environ["TOKENIZER_DIR"])

@@ -23,6 +23,11 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lowered(text: str | None) -> str:
+    """The text with only A to Z in lower case."""
+    return (text or "").encode().lower().decode()
+
+
 def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
