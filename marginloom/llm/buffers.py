@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 SPACE = ord(" ")
 STEM_BYTES = 4
+NO_STEM = -1
 
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7f\p{L}\p{M}]"
 _BYTE_AT_POSITION = np.random.PCG64(0).random_raw(32 * 256)
@@ -95,18 +96,25 @@ def space_separated(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, np.diff(np.searchsorted(ends, offsets)))
 
 
-def hashed_word_counts(texts: pa.Array, bits: int, with_stems: bool = False) -> TermCounts:
-    """The plain words of each text, hashed to ``bits`` bits (at most 31) and counted.
+def hashed_words(texts: pa.Array, bits: int, with_stems: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The plain words of the texts in order, hashed to ``bits`` bits (at most 31), and their number in each text.
 
-    ``with_stems`` also counts the first ``STEM_BYTES`` of longer words. Stems then get odd numbers, words even ones.
+    ``with_stems`` gives two rows of hashes: the words as even numbers, and their first ``STEM_BYTES`` as odd ones. A
+    word that is no longer than that has ``NO_STEM``.
     """
     data, starts, per_row = plain_words(texts)
-    rows, sizes = owners_of(per_row), np.diff(starts, append=len(data))
+    sizes = np.diff(starts, append=len(data))
     byte_hashes = _BYTE_AT_POSITION.take((positions_in_runs(sizes) & 31) << 8 | data)
-    terms = (np.add.reduceat(byte_hashes, starts) >> 64 - bits).astype(np.int64)
-    if with_stems:
-        longer = sizes > STEM_BYTES + 1
-        stems = sum(byte_hashes[starts[longer] + step] for step in range(STEM_BYTES)) >> 64 - bits
-        rows, terms = np.append(rows, rows[longer]), np.append(terms & ~1, stems.astype(np.int64) | 1)
-    keys, counts = np.unique(rows << bits | terms, return_counts=True)
+    words = (np.add.reduceat(byte_hashes, starts) >> 64 - bits).astype(np.int32)
+    if not with_stems:
+        return words, per_row
+    longer, stems = sizes > STEM_BYTES + 1, np.full_like(words, NO_STEM)
+    stems[longer] = sum(byte_hashes[starts[longer] + step] for step in range(STEM_BYTES)) >> 64 - bits | 1
+    return np.stack((words & ~1, stems)), per_row
+
+
+def hashed_word_counts(texts: pa.Array, bits: int) -> TermCounts:
+    """The ``hashed_words`` of each text, counted."""
+    terms, per_row = hashed_words(texts, bits)
+    keys, counts = np.unique(owners_of(per_row) << bits | terms, return_counts=True)
     return TermCounts(keys >> bits, (keys & (1 << bits) - 1).astype(np.int32), counts)

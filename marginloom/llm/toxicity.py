@@ -1,8 +1,11 @@
 """Severity of abuse by cumulative-link ordinal regression.
 
-One weighted sum over a document's words and stems serves all grades: the probability of a grade above k is the
-logistic function of that sum minus the k-th of a rising series of thresholds (McCullagh, "Regression Models for
-Ordinal Data", 1980). Counts are not divided by the length, so harmless text around an insult does not hide it.
+One weighted sum over words and stems serves all grades: the probability of a grade above k is the logistic function of
+that sum minus the k-th of a rising series of thresholds (McCullagh, "Regression Models for Ordinal Data", 1980).
+
+A text is as severe as its worst passage. The sum is taken in a window that slides over the whole text word by word, and
+the largest counts. So harmless text around an insult does not hide it, and the faint weights of harmless words do not
+add up however long a text is.
 """
 
 from __future__ import annotations
@@ -13,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginloom.llm.buffers import hashed_word_counts, lists_by_row
+from marginloom.llm.buffers import NO_STEM, hashed_words, lists_by_row, offsets_of, owners_of
 from marginloom.llm.columns import text_of, with_fields
 from marginloom.llm.labelled import labelled_sample
 from marginloom.llm.learning import minimise, sigmoid
@@ -27,6 +30,8 @@ _TERM_BITS = 31
 # Values of the G statistic, with one degree of freedom, that chance exceeds once in a hundred and once in a million.
 _CANDIDATE_EVIDENCE = 6.63
 _CERTAIN_EVIDENCE = 23.93
+# Weights are multiples of this, so that their sums are exact and a score does not depend on the texts beside it.
+_WEIGHT_STEP = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -36,13 +41,19 @@ class SeverityModel:
     terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
+    passage_words: int
 
     def exceedance(self, texts: pa.Array) -> np.ndarray:
         """For each text and each grade but the highest, the probability that the text's grade is above it."""
-        rows, terms, counts = hashed_word_counts(texts, _TERM_BITS, with_stems=True)
-        slots = pc.index_in(pa.array(terms), pa.array(self.terms, pa.int32())).fill_null(-1).to_numpy()
-        known = slots >= 0
-        latent = np.bincount(rows[known], self.weights[slots[known]] * counts[known], len(texts))
+        terms, per_row = hashed_words(texts, _TERM_BITS, with_stems=True)
+        slots = pc.index_in(pa.array(terms.ravel()), pa.array(self.terms, pa.int32())).fill_null(-1).to_numpy()
+        by_word = np.append(self.weights, 0)[slots].reshape(terms.shape).sum(axis=0)
+        # No weight is negative, so some worst passage starts at a word that has one.
+        starts, bounds = np.flatnonzero(by_word), offsets_of(per_row)
+        rows, reached = np.searchsorted(bounds, starts, side="right") - 1, np.append(0, np.cumsum(by_word[starts]))
+        ends = np.searchsorted(starts, np.minimum(starts + self.passage_words, bounds[rows + 1]))
+        latent = np.zeros(len(texts))
+        np.maximum.at(latent, rows, reached[ends] - reached[:-1])
         return sigmoid(latent[:, None] - self.thresholds)
 
 
@@ -53,7 +64,7 @@ def fit_severity_model(
     *,
     escalate_at: Sequence[int] = (),
     max_rows: int = 20_000,
-    max_terms: int = 2_000,
+    passage_words: int = 200,
     lasso: float = 0.5,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -61,35 +72,43 @@ def fit_severity_model(
     """Learn the grades in ``label_col``: 0 for harmless, then 1, 2 and so on.
 
     Where the labels only say yes or no, ``escalate_at`` makes grades of them: a flagged document rises one grade for
-    each of these numbers that its count of certainly abusive words reaches.
+    each of these numbers that the certainly abusive words in its worst passage reach.
 
-    The model is fitted on a sample of at most ``max_rows`` labelled documents. Spark counts their words and picks the
-    ``max_terms`` that go most clearly with a grade above 0; only the counts of those reach the calling process, where
-    the ``lasso`` penalty thins them further. Null labels are ignored. Without any label nothing is toxic.
+    The model is fitted on a sample of at most ``max_rows`` labelled documents. Spark finds all terms that go clearly
+    with a grade above 0, and in each whole text the passage of ``passage_words`` that is worst by those. Only the
+    counts in these passages reach the calling process, where the ``lasso`` penalty thins the terms out. The passages
+    are then chosen again by the fitted weights, and the fit is repeated. Null labels are ignored; without any, nothing
+    is toxic.
     """
 
     def term_lists(texts: pa.Array) -> pa.Array:
-        rows, terms, counts = hashed_word_counts(texts, _TERM_BITS, with_stems=True)
-        n_rows = len(texts)
-        return struct_of(term=lists_by_row(terms, rows, n_rows), n=lists_by_row(counts.astype(np.int32), rows, n_rows))
+        (words, stems), per_row = hashed_words(texts, _TERM_BITS, with_stems=True)
+        rows = owners_of(per_row)
+        return struct_of(words=lists_by_row(words, rows, len(texts)), stems=lists_by_row(stems, rows, len(texts)))
 
-    count_terms = batch_function(docs.sparkSession, term_lists, "term array<int>, n array<int>")
+    spark = docs.sparkSession
     sample = labelled_sample(docs, labels, text_of(text_col), id_col, label_col, max_rows)
-    sample = stage(with_fields(sample, count_terms("inputs")).drop("inputs"), "graded_sample")
+    hashed = batch_function(spark, term_lists, "words array<int>, stems array<int>")("inputs")
+    sample = stage(with_fields(sample, hashed).drop("inputs"), "graded_sample")
     graded = sample.select("draw", "label").toArrow().sort_by("draw")
-    grades = np.maximum(graded["label"].to_numpy(), 0)
-
-    uses = sample.select("draw", "label", F.inline(F.arrays_zip("term", "n")))
-    candidates = _candidate_terms(uses, len(grades), int(np.count_nonzero(grades)), max_terms)
-    cells = uses.join(F.broadcast(candidates), "term").toArrow().sort_by([("draw", "ascending"), ("term", "ascending")])
-    rows = np.searchsorted(graded["draw"].to_numpy(), cells["draw"].to_numpy())
-    terms, slots = np.unique(cells["term"].to_numpy(), return_inverse=True)
-    counts = cells["n"].to_numpy()
-
-    abusive_words = np.bincount(rows, counts * cells["certain"].to_numpy(), len(grades))
-    grades = grades + (grades > 0) * np.searchsorted(sorted(escalate_at), abusive_words, side="right")
-    weights, thresholds = fit_cumulative_link(rows, slots, counts.astype(float), grades, len(terms), lasso)
-    return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds)
+    labelled = np.maximum(graded["label"].to_numpy(), 0)
+
+    def fitted(suspects: DataFrame) -> SeverityModel:
+        cells = _worst_passages(sample, suspects, passage_words).toArrow()
+        cells = cells.sort_by([("draw", "ascending"), ("term", "ascending")])
+        rows, counts = np.searchsorted(graded["draw"].to_numpy(), cells["draw"].to_numpy()), cells["n"].to_numpy()
+        terms, slots = np.unique(cells["term"].to_numpy(), return_inverse=True)
+        abusive_words = np.bincount(rows, counts * cells["certain"].to_numpy(), len(labelled))
+        grades = labelled + (labelled > 0) * np.searchsorted(sorted(escalate_at), abusive_words, side="right")
+        weights, thresholds = fit_cumulative_link(rows, slots, counts.astype(float), grades, len(terms), lasso)
+        weights = np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
+        return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds, passage_words)
+
+    present = sample.selectExpr("label", "explode(array_union(words, stems)) AS term").where(F.col("term") != NO_STEM)
+    candidates = stage(_candidate_terms(present, len(labelled), int(np.count_nonzero(labelled))), "candidate_terms")
+    first = fitted(candidates)
+    learned = spark.createDataFrame(pa.table({"term": first.terms, "weight": first.weights}))
+    return fitted(candidates.drop("weight").join(learned, "term", "left").fillna({"weight": 0.0}))
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_at: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -151,10 +170,28 @@ def fit_cumulative_link(
     return unpack(minimise(objective, start, lower=np.concatenate((np.zeros(n_slots), [-np.inf], gaps / 100))))
 
 
-def _candidate_terms(uses: DataFrame, n_docs: int, n_flagged: int, max_terms: int) -> DataFrame:
-    """The terms that are at least twice as common in flagged documents as in the others, the clearest first.
+def _worst_passages(sample: DataFrame, suspects: DataFrame, passage_words: int) -> DataFrame:
+    """The count ``n`` of each suspect term in the passage of each document where their ``weight`` sums highest."""
+    onward = Window.partitionBy("draw").orderBy("place").rangeBetween(0, passage_words - 1)
+    heat = F.sum(F.round(F.col("weight") / _WEIGHT_STEP)).over(onward)
+    start = F.min_by("place", F.struct(-F.col("heat"), "place")).over(Window.partitionBy("draw"))
+    return (
+        sample.selectExpr("draw", "size(words) AS n_words", "posexplode(concat(words, stems)) AS (place, term)")
+        .join(suspects, "term")
+        .withColumn("place", F.col("place") % F.col("n_words"))
+        .withColumn("heat", heat)
+        .withColumn("start", start)
+        .where(F.col("place").between(F.col("start"), F.col("start") + passage_words - 1))
+        .groupBy("draw", "term", "certain")
+        .agg(F.count("*").alias("n"))
+    )
+
 
-    ``certain`` marks the whole words that hardly ever occur in a document that is not flagged.
+def _candidate_terms(uses: DataFrame, n_docs: int, n_flagged: int) -> DataFrame:
+    """The terms that are clearly, and at least twice, more common in flagged documents than in the others.
+
+    Their first ``weight`` is the logarithm of that ratio. ``certain`` marks the whole words that hardly ever occur in a
+    document that is not flagged.
     """
 
     def cell(observed: Column, with_term: Column, with_label: int) -> Column:
@@ -175,7 +212,9 @@ def _candidate_terms(uses: DataFrame, n_docs: int, n_flagged: int, max_terms: in
         .where(flagged * n_clean >= 2 * clean * n_flagged)
         .withColumn("evidence", evidence)
         .where(F.col("evidence") >= _CANDIDATE_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .selectExpr("term", f"term % 2 = 0 AND evidence >= {_CERTAIN_EVIDENCE} AND flagged >= 20 * clean AS certain")
+        .selectExpr(
+            "term",
+            f"ln(1 + flagged * {n_clean} / ((clean + 1) * {n_flagged + 1})) AS weight",
+            f"term % 2 = 0 AND evidence >= {_CERTAIN_EVIDENCE} AND flagged >= 20 * clean AS certain",
+        )
     )

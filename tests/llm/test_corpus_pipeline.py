@@ -31,6 +31,19 @@ def test_each_stage_removes_what_it_is_for_and_leaves_the_columns_alone(spark, s
     assert all(len(row.token_ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
 
+def test_a_long_clean_text_passes_the_toxicity_stage(spark, sample_dir, documents, labels):
+    clean = [doc["text"] for doc in documents if labels.get(doc["doc_id"], {}).get("toxic") == 0]
+    book = frame(spark, [(1, "\n".join((clean * 4)[:1000]))], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, book, sample_dir).count() == 1
+
+
+def test_texts_without_words_are_copies_of_each_other_and_pack_as_one_token(spark, sample_dir):
+    docs = frame(spark, [(3, None), (4, ""), (5, " "), (6, "four words of text")], "doc_id long, text string")
+    assert {row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, docs, sample_dir).collect()} == {3, 6}
+    pieces = corpus_pipeline.pack(spark, docs.where("doc_id < 5"), sample_dir).collect()
+    assert sorted((row.doc_id, row.length, row.token_ids) for row in pieces) == [(3, 1, bytes(4)), (4, 1, bytes(4))]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         jobs.read_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
-from itertools import combinations
+import math
+import string
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +12,11 @@ from hypothesis import given, settings
 from pyspark.sql import functions as F
 
 from marginloom.llm import jobs
-from marginloom.llm.buffers import hashed_word_counts
+from marginloom.llm.buffers import hashed_word_counts, hashed_words, offsets_of
 from marginloom.llm.labelled import labelled_sample
-from marginloom.llm.quality_classifier import Features, QualityModel, fit_quality_model, score_quality
-from tests.llm.odd_rows import ODD_DOCUMENTS, TRICKY_TEXTS, frame, with_clashes
+from marginloom.llm.quality_classifier import N_FEATURES, Features, QualityModel, fit_quality_model, score_quality
+from tests.llm.odd_rows import ODD_DOCUMENTS, TRICKY_TEXTS, frame, with_clashes, words_of
+from tests.llm.plain_terms import plain_hash, plain_words
 
 
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
@@ -27,12 +31,43 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert logits == pytest.approx([0.3, 0.3 + model.weights[indices] @ values + pairs])
 
 
+def plain_features(text: str) -> dict[int, float]:
+    words, lines = words_of(text), [line for line in text.split("\n") if words_of(line)]
+    letters, terms = "".join(words), Counter(plain_hash(word + b" ", 15) for word in plain_words(text))
+    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+    repeated = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(5)}
+    classes = ("#*$%&|<>", string.ascii_uppercase, string.digits, string.punctuation)
+    shares = [
+        (len(words), len(letters)),
+        (len(lines), len(words)),
+        *((sum(letter in members for letter in letters), len(letters)) for members in classes),
+        (len(lines) - len(set(lines)), len(lines)),
+        (len(repeated), len(words)),
+        (sum(one == other for one, other in pairwise(words)), len(words)),
+        (terms.total() - len(terms), terms.total()),
+    ]
+    by_word = {N_FEATURES - 2**15 + term: (count, terms.total()) for term, count in terms.items()}
+    ratios = dict(enumerate(shares)) | by_word
+    return {index: math.sqrt(part / whole) for index, (part, whole) in ratios.items() if part}
+
+
+def test_scores_equal_a_plain_machine_from_the_text_on(spark):
+    random = np.random.default_rng(2)
+    model = QualityModel(np.array([-0.2]), random.normal(0, 0.5, N_FEATURES), random.normal(0, 0.3, (3, N_FEATURES)))
+    texts = ["", "Été, été! 12 #tags & <b>more</b>", "buy now and save big\n \nbuy now and save big\nvery very cheap"]
+    for row in score_quality(frame(spark, [(text,) for text in texts], "text string"), model).collect():
+        x = plain_features(row.text)
+        pairs = sum(model.factors[:, i] @ model.factors[:, j] * x[i] * x[j] for i, j in combinations(x, 2))
+        assert row.score == pytest.approx(1 / (1 + math.exp(0.2 - sum(model.weights[i] * x[i] for i in x) - pairs)))
+
+
 @settings(deadline=None, database=None)
 @given(TRICKY_TEXTS)
 def test_a_text_has_the_same_words_in_any_batch(texts):
-    together = hashed_word_counts(pa.array(texts), 20, with_stems=True)
-    for row, text in enumerate(texts):
-        alone = hashed_word_counts(pa.array([text]), 20, with_stems=True)
+    together, (hashes, per_row) = hashed_word_counts(pa.array(texts), 20), hashed_words(pa.array(texts), 20, True)
+    for row, (text, own) in enumerate(zip(texts, np.split(hashes, offsets_of(per_row)[1:-1], axis=1))):
+        alone = hashed_word_counts(pa.array([text]), 20)
+        assert own.tolist() == hashed_words(pa.array([text]), 20, with_stems=True)[0].tolist()
         assert together.terms[together.rows == row].tolist() == alone.terms.tolist()
         assert together.counts[together.rows == row].tolist() == alone.counts.tolist()
 

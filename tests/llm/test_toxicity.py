@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
 from marginloom.llm import jobs
 from marginloom.llm.learning import sigmoid
-from marginloom.llm.toxicity import fit_cumulative_link, fit_severity_model, score_toxicity
+from marginloom.llm.toxicity import SeverityModel, fit_cumulative_link, fit_severity_model, score_toxicity
 from tests.llm.odd_rows import ODD_DOCUMENTS, frame, prose, with_clashes
+from tests.llm.plain_terms import plain_hash, plain_words
 
 
 def test_the_fit_recovers_the_weights_and_thresholds_behind_the_grades():
@@ -41,6 +44,41 @@ def test_held_out_abuse_is_caught_and_clean_documents_are_left_alone(spark, samp
     assert np.mean([row.toxic for row in rows if labels[row.doc_id]["toxic"] and row.lang == "en"]) >= 0.75
 
 
+def test_scores_equal_a_plain_search_for_the_worst_passage(spark):
+    def terms_of(word: bytes) -> list[int]:
+        return [plain_hash(word + b" ", 31) & ~1, *([plain_hash(word[:4], 31) | 1] if len(word) > 4 else [])]
+
+    texts = [None, "Ab!", *(prose(n, 5 * n, "abÉ") for n in range(1, 12))]
+    known = sorted({term for word in plain_words(" ".join(texts[1:])) for term in terms_of(word)})[::3]
+    weights = dict(zip(known, np.random.default_rng(0).random(len(known))))
+    model = SeverityModel(np.array(known), np.array(list(weights.values())), np.array([1.0, 2.5]), passage_words=7)
+    for row in score_toxicity(frame(spark, [(text,) for text in texts], "text string"), model).collect():
+        by_word = [sum(weights.get(term, 0) for term in terms_of(word)) for word in plain_words(row.text)]
+        worst = max((sum(by_word[at : at + 7]) for at in range(len(by_word))), default=0)
+        above = [1 / (1 + math.exp(threshold - worst)) for threshold in (1.0, 2.5)]
+        assert (row.toxic_probability, row.expected_severity) == pytest.approx((above[0], sum(above)))
+
+
+def test_thousands_of_abusive_words_are_all_learned(spark):
+    # Four-letter codes stand in for insults.
+    insults = [f"{n:04x}" for n in range(2500)]
+    rows = [(n, f"{insults[n % 2500] if n < 7500 else 'some'} text{n}", int(n < 7500)) for n in range(30_000)]
+    docs = frame(spark, rows, "doc_id long, text string, toxic int")
+    model = fit_severity_model(docs, docs, max_rows=30_000)
+    unseen = frame(spark, [(f"well {word}",) for word in [*insults, "nice"]], "text string")
+    assert score_toxicity(unseen, model).where("toxic").count() == 2500
+
+
+def test_length_alone_makes_no_text_toxic_and_hides_no_abuse(spark, sample_dir, documents, labels):
+    model = jobs.severity_model(spark, sample_dir)
+    by_label = [[doc["text"] for doc in documents if labels.get(doc["doc_id"], {}).get("toxic") == n] for n in (0, 1)]
+    book = (by_label[0] * 4)[:1000]
+    abuse = next(text for text in by_label[1] if 500 < len(text) < 2000)
+    texts = [(0, "\n".join(book)), (1, "\n".join([*book[:500], abuse, *book[500:]]))]
+    scored = score_toxicity(frame(spark, texts, "doc_id long, text string"), model)
+    assert len(book) == 1000 and dict(scored.select("doc_id", "toxic").collect()) == {0: False, 1: True}
+
+
 def test_the_job_grades_every_document(spark, sample_dir):
     rows = jobs.toxicity_grades(spark, sample_dir).collect()
     assert len(rows) == 1000 and all(row.toxic == (row.grade > 0) and 0 <= row.expected_severity <= 3 for row in rows)
