@@ -19,22 +19,24 @@ from pyspark.sql import functions as F
 
 from marginloom.llm.buffers import SPACE, Words, offsets_of, owners_of, plain_words, positions_in_runs
 from marginloom.llm.columns import column, text_of, with_fields
-from marginloom.llm.tasks import batch_function, ship_library, slice_bounds, struct_of
+from marginloom.llm.tasks import SLICE_BYTES, batch_function, ship_library, slice_bounds, struct_of
+from marginloom.operators.staging import stage
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 SPAN_BYTES = 48
 
 _ORDERS = (2, 4)
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _POOLED_SHARE = 0.01
-_EM_ROUNDS = 20
+# How far below its maximum, at most, the log likelihood of a document's proportions is when the iteration ends.
+_TOLERANCE = 1e-3
+_LANGUAGES_IN_MEMORY = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities by language, n-gram order and hash bucket: half a megabyte per language."""
+    """Log probabilities by language, n-gram order and hash bucket: half a megabyte per language at most."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
@@ -47,35 +49,38 @@ class LanguageModel:
         starts = np.repeat(bounds[:-1], n_spans) + positions_in_runs(n_spans) * SPAN_BYTES
         likelihoods = np.zeros((len(starts), len(self.languages)))
         for order, buckets in enumerate(_ngram_buckets(words)):
+            buckets //= _BUCKETS // self.log_probabilities.shape[2]
             for language, table in enumerate(self.log_probabilities[:, order]):
                 likelihoods[:, language] += np.add.reduceat(table.take(buckets), starts)
         return likelihoods, n_spans
 
 
-def fit_language_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", model_bytes: int = 64 << 20
+) -> LanguageModel:
     """Count the byte n-grams of all documents that have a language and a letter.
 
-    Each task sums its own counts before the shuffle, so a dominant language costs no more than a rare one. More
-    than ``MAX_LANGUAGES`` languages are refused, which bounds the model.
+    Each task sums its own counts before the shuffle, so a dominant language costs no more than a rare one. There may be
+    any number of languages: if their tables would take more than ``model_bytes``, each gets fewer and wider buckets.
     """
     known = docs.select(column(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     known = known.where(F.col("lang").isNotNull())
     ship_library(docs.sparkSession)
+    counted = known.mapInArrow(_count_ngrams, "lang string, cell int, n long")
+    counted = stage(counted.groupBy("lang", "cell").agg(F.sum("n").alias("n")), "ngram_counts")
+    full_bytes = counted.select("lang").distinct().count() * len(_ORDERS) * _BUCKETS * 4
+    merged_bits = min((max(full_bytes - 1, 0) // model_bytes).bit_length(), _BUCKET_BITS)
     counts = (
-        known.mapInArrow(_count_ngrams, "lang string, cell int, n long")
-        .groupBy("lang", "cell")
-        .agg(F.sum("n").alias("n"))
+        counted.groupBy("lang", F.shiftright("cell", merged_bits).alias("cell"))
+        .agg(F.sum("n").cast("float").alias("n"))
         .groupBy("lang")
         .agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
-        .orderBy("lang")
-        .limit(MAX_LANGUAGES + 1)
         .toArrow()
+        .sort_by("lang")
     )
-    _check_languages(counts.num_rows)
-    shares = np.zeros((counts.num_rows, len(_ORDERS) * _BUCKETS), np.float32)
+    shares = np.zeros((counts.num_rows, len(_ORDERS), _BUCKETS >> merged_bits), np.float32)
     for row, cells in zip(shares, counts["cells"]):
-        row[cells.values.field("cell").to_numpy()] = cells.values.field("n").to_numpy()
-    shares = shares.reshape(-1, len(_ORDERS), _BUCKETS)
+        row.flat[cells.values.field("cell").to_numpy()] = cells.values.field("n").to_numpy()
     shares /= shares.sum(axis=2, keepdims=True)
     pooled = (shares.sum(axis=0) + 1 / _BUCKETS) / (len(shares) + 1)
     smoothed = (1 - _POOLED_SHARE) * shares + _POOLED_SHARE * pooled
@@ -98,7 +103,9 @@ def identify_languages(
         return _identify(texts, shared.value, penalty)
 
     returns = "lang_pred string, score double, languages array<struct<lang:string,share:double>>"
-    return with_fields(docs, batch_function(docs.sparkSession, languages, returns)(text_of(text_col)))
+    # The kernel holds a number for every span and language.
+    slice_bytes = 1 + SLICE_BYTES // (1 + len(model.languages) // _LANGUAGES_IN_MEMORY)
+    return with_fields(docs, batch_function(docs.sparkSession, languages, returns, slice_bytes)(text_of(text_col)))
 
 
 def select_mixture(log_likelihoods: np.ndarray, n_spans: np.ndarray, penalty: float) -> np.ndarray:
@@ -131,14 +138,36 @@ def select_mixture(log_likelihoods: np.ndarray, n_spans: np.ndarray, penalty: fl
 
 
 def _maximise(likelihoods: np.ndarray, n_spans: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation over each document's allowed languages: the proportions and their log likelihood."""
-    firsts = offsets_of(n_spans)[:-1]
-    shares = allowed / allowed.sum(axis=1, keepdims=True)
-    for _ in range(_EM_ROUNDS):
-        joint = likelihoods * np.repeat(shares, n_spans, axis=0)
-        shares = np.add.reduceat(joint / joint.sum(axis=1, keepdims=True), firsts) / n_spans[:, None]
-    mixed = (likelihoods * np.repeat(shares, n_spans, axis=0)).sum(axis=1)
-    return shares, np.add.reduceat(np.log(mixed), firsts)
+    """Expectation-maximisation over each document's allowed languages: the proportions and their log likelihood.
+
+    A step multiplies each proportion by a factor. The largest factor bounds what can still be gained, and a document
+    leaves the iteration once that is within ``_TOLERANCE``. Where most spans fit several languages the steps are tiny,
+    so each is also tried at a greater length, which doubles for as long as that pays (Salakhutdinov and Roweis,
+    "Adaptive Overrelaxed Bound Optimization Methods", 2003).
+    """
+
+    def mixed(mixtures: np.ndarray) -> np.ndarray:
+        return np.maximum((likelihoods * np.repeat(mixtures, n_spans, axis=0)).sum(axis=1), 1e-300)
+
+    def per_document(by_span: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_span, offsets_of(n_spans)[:-1])
+
+    shares, fits = allowed / allowed.sum(axis=1, keepdims=True), np.zeros(len(n_spans))
+    docs, strides = np.arange(len(n_spans)), np.full(len(n_spans), 2.0)
+    while len(docs):
+        factors = per_document(likelihoods / mixed(shares[docs])[:, None]) / n_spans[:, None] * (shares[docs] > 0)
+        plain = shares[docs] * factors
+        # A long step may not shrink a proportion to nothing, from where no later step could bring it back.
+        bold = plain * np.maximum((factors / factors.max(axis=1, keepdims=True)) ** (strides[:, None] - 1), 1e-3)
+        bold /= bold.sum(axis=1, keepdims=True)
+        plain_fits, bold_fits = (per_document(np.log(mixed(step))) for step in (plain, bold))
+        pays = bold_fits > plain_fits
+        shares[docs], fits[docs] = np.where(pays[:, None], bold, plain), np.maximum(plain_fits, bold_fits)
+
+        going = n_spans * np.log(factors.max(axis=1)) > _TOLERANCE
+        strides = np.where(pays, strides * 2, np.maximum(strides / 4, 2))[going]
+        docs, likelihoods, n_spans = docs[going], likelihoods[np.repeat(going, n_spans)], n_spans[going]
+    return shares, fits
 
 
 def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
@@ -171,18 +200,24 @@ def _confidence(log_likelihoods: np.ndarray, n_spans: np.ndarray, shares: np.nda
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task holds the counts of a fixed number of languages, and hands on those that it used longest ago."""
+
+    def handed_on(lang: str) -> pa.RecordBatch:
+        counts = totals.pop(lang)
+        cells = np.flatnonzero(counts).astype(np.int32)
+        return pa.record_batch({"lang": pa.repeat(lang, len(cells)), "cell": cells, "n": counts.flat[cells]})
+
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
         for lang in batch["lang"].unique().to_pylist():
-            counts = totals.setdefault(lang, np.zeros((len(_ORDERS), _BUCKETS), np.int64))
-            _check_languages(len(totals))
+            counts = totals[lang] = totals.pop(lang, np.zeros((len(_ORDERS), _BUCKETS), np.int64))
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for start, end in slice_bounds(texts):
                 for order, buckets in enumerate(_ngram_buckets(plain_words(texts[start:end], keep_digits=False))):
                     counts[order] += np.bincount(buckets, minlength=_BUCKETS)
-    for lang, counts in totals.items():
-        cells = np.flatnonzero(counts).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(cells)), "cell": cells, "n": counts.flat[cells]})
+            if len(totals) > _LANGUAGES_IN_MEMORY:
+                yield handed_on(next(iter(totals)))
+    yield from map(handed_on, list(totals))
 
 
 def _ngram_buckets(words: Words) -> Iterator[np.ndarray]:
@@ -199,8 +234,3 @@ def _ngram_buckets(words: Words) -> Iterator[np.ndarray]:
 
 def _row_bounds(words: Words) -> np.ndarray:
     return np.append(words.starts, len(words.data))[offsets_of(words.per_row)]
-
-
-def _check_languages(count: int) -> None:
-    if count > MAX_LANGUAGES:
-        raise ValueError(f"The language column has more than {MAX_LANGUAGES} different values.")

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -17,6 +19,50 @@ def test_a_second_language_must_pay_its_penalty():
     assert shares == pytest.approx(np.array([[0.7, 0.3, 0], [1, 0, 0], [1, 0, 0]]))
 
 
+def plain_mixture(spans: np.ndarray, penalty: float) -> np.ndarray:
+    """The best of all sets of languages, each iterated until its proportions stand still."""
+    likelihoods, (n_spans, n_languages), candidates = np.exp(spans), spans.shape, []
+    for chosen in (some for size in range(n_languages) for some in combinations(range(n_languages), size + 1)):
+        shares, earlier = np.isin(range(n_languages), chosen) / len(chosen), np.zeros(n_languages)
+        while np.abs(shares - earlier).max() > 1e-9:
+            earlier, shares = shares, (likelihoods * shares / (likelihoods @ shares)[:, None]).mean(axis=0)
+        cost = (len(chosen) - 1) * (penalty + np.log(n_spans) / 2)
+        candidates.append((np.log(likelihoods @ shares).sum() - cost, shares.tolist()))
+    return np.array(max(candidates)[1])
+
+
+def test_the_mixture_is_the_best_of_all_language_sets():
+    random, docs = np.random.default_rng(0), []
+    for n_spans in random.integers(1, 150, 25):
+        languages = random.choice(4, n_spans, p=random.dirichlet(np.full(4, 0.4)))
+        clarity = random.choice([0.0, 15.0], (n_spans, 1))
+        docs.append(random.normal(0, 0.3, (n_spans, 4)) + clarity * np.eye(4)[languages])
+    shares = select_mixture(np.concatenate(docs), np.array([len(doc) for doc in docs]), penalty=20)
+    assert shares == pytest.approx(np.array([plain_mixture(doc, 20) for doc in docs]), abs=1e-3)
+    assert set(np.count_nonzero(shares, axis=1)) >= {1, 2, 3}
+
+
+@pytest.mark.parametrize("ambiguous", [900, 50_000])
+def test_proportions_converge_where_nearly_all_spans_fit_both_languages(ambiguous):
+    spans = np.array([[0.0, 0]] * ambiguous + [[0.0, -50]] * 55 + [[-50.0, 0]] * 5)
+    assert select_mixture(spans, np.array([len(spans)]), 40)[0] == pytest.approx([55 / 60, 5 / 60], abs=1e-3)
+
+
+def test_of_equally_likely_languages_the_first_by_name_is_chosen(spark):
+    docs = frame(spark, [(lang, prose(1, 50)) for lang in ("zz", "bb", "mm")], "lang string, text string")
+    for row in identify_languages(docs, fit_language_model(docs)).collect():
+        assert (row.lang_pred, row.score) == ("bb", pytest.approx(1 / 3))
+
+
+def test_hundreds_of_languages_fit_into_a_model_of_fixed_size(spark):
+    alphabets = {f"l{n:03}": "".join(chr(0x4E00 + 3 * n + k) for k in range(3)) for n in range(300)}
+    texts = ([(lang, prose(seed, 60, letters)) for lang, letters in alphabets.items()] for seed in (1, 2))
+    training, unseen = (frame(spark, rows, "lang string, text string") for rows in texts)
+    model = fit_language_model(training, model_bytes=16 << 20)
+    assert len(model.languages) == 300 and model.log_probabilities.nbytes <= 16 << 20
+    assert identify_languages(unseen, model).where("lang = lang_pred").count() == 300
+
+
 def test_proportions_of_mixed_documents_are_recovered(spark):
     examples = [(lang, prose(1, 5000, letters)) for lang, letters in ALPHABETS.items()]
     training = frame(spark, examples, "lang string, text string")
