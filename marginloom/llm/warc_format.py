@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import gzip
-import io
 import re
 from collections.abc import Iterator, Mapping
-from itertools import batched
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marginloom.llm.buffers import flatten
 from marginloom.llm.tasks import ship_library
 
 BLANK_LINE = "\r\n\r\n"
@@ -57,30 +58,51 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The exact bytes of every ``record`` in plain or gzip-compressed WARC files. A damaged file is an error.
+    """The exact bytes of every ``record`` in WARC files, plain or compressed and named ``.gz``. Damage is an error.
 
-    A task holds one file as it is stored, and unpacks it record by record.
+    Files are streamed line by line, so a task's memory follows the largest record and not the largest file. Spark reads
+    a compressed file in one task. A plain one may be split, and its lines are then brought back into order.
     """
-
-    def records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in (file.as_py() for batch in files for file in batch["content"]):
-            for some in batched(_split_records(content), _RECORDS_PER_BATCH):
-                yield pa.record_batch({"record": pa.array(some, pa.binary())})
-
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS split", "binary(value || '\\n') AS line"
+    )
+    lines, is_compressed = lines.withColumn("file", F.xxhash64("path")), F.col("path").endswith(".gz")
+    plain = lines.where(~is_compressed).select("file", "split", F.monotonically_increasing_id().alias("place"), "line")
+    in_order = [lines.where(is_compressed), plain.repartition("file").sortWithinPartitions("file", "split", "place")]
     ship_library(spark)
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(records, "record binary")
-
-
-def _split_records(content: bytes) -> Iterator[bytes]:
-    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-    ending = BLANK_LINE.encode()
-    while header := stream.readline():
-        while not header.endswith(ending) and (line := stream.readline()):
-            header += line
-        length = _CONTENT_LENGTH.search(header)
-        if not header.startswith(b"WARC/") or not length:
-            raise ValueError(f"Not a WARC header: {header[:80]!r}")
-        rest = stream.read(int(length[1]) + len(ending))
-        if rest[int(length[1]) :] != ending:
-            raise ValueError(f"A WARC record does not end where its header says: {header[:200]!r}")
-        yield header + rest
+    return DataFrame.union(*(part.select("file", "line").mapInArrow(_join_lines, "record binary") for part in in_order))
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stretches() -> Iterator[tuple[int, bytes]]:
+        for batch in filter(len, batches):
+            files, (data, offsets) = batch["file"].to_numpy(), flatten(batch["line"])
+            for start, end in pairwise([0, *np.flatnonzero(files[1:] != files[:-1]) + 1, len(files)]):
+                yield files[start], data[offsets[start] : offsets[end]].tobytes()
+
+    for _, of_one_file in groupby(stretches(), itemgetter(0)):
+        for some in batched(_split_records(map(itemgetter(1), of_one_file)), _RECORDS_PER_BATCH):
+            yield pa.record_batch({"record": pa.array(some, pa.binary())})
+
+
+def _split_records(stretches: Iterator[bytes]) -> Iterator[bytes]:
+    pending, ending = bytearray(), BLANK_LINE.encode()
+    for stretch in stretches:
+        pending += stretch
+        while (header_size := pending.find(ending)) >= 0:
+            length = _CONTENT_LENGTH.search(bytes(pending[:header_size]))
+            if not pending.startswith(b"WARC/") or not length:
+                raise ValueError(f"Not a WARC header: {bytes(pending[:80])!r}")
+            size = header_size + int(length[1]) + 2 * len(ending)
+            if len(pending) < size:
+                break
+            if not pending.endswith(ending, 0, size):
+                raise _unended(pending)
+            yield bytes(pending[:size])
+            del pending[:size]
+    if pending:
+        raise _unended(pending)
+
+
+def _unended(record: bytearray) -> ValueError:
+    return ValueError(f"A WARC record does not end where its header says: {bytes(record[:200])!r}")

@@ -51,6 +51,28 @@ def test_the_job_equals_its_sql_definition(spark, sample_dir, tmp_path, rows):
     assert Counter(map(tuple, jobs.archived_pages(spark, folder).collect())) == Counter(expected)
 
 
+def test_the_rows_equal_a_plain_digest_of_each_page(spark, tmp_path):
+    pages = [(n, url, html) for n, (_, url, html) in enumerate(PAGES)]
+    frame(spark, pages, PAGE_SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
+    expected = []
+    for page_id, payload in payloads.items():
+        original = max(other for other in payloads if payloads[other] == payload)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        expected.append((page_id, len(payload), digest, *kind))
+    assert sorted(map(tuple, jobs.archived_pages(spark, str(tmp_path)).collect())) == expected
+
+
+def test_files_are_streamed_across_batches_and_splits(spark, tmp_path, sql_settings):
+    sql_settings({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    records = [record("resource", b"%d\r\n\r\n\n\r\xff" % n * n) for n in range(150)]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    for number in range(3):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(b"".join(records[number::3])))
+    assert sorted(row.record for row in read_warc_files(spark, str(tmp_path)).collect()) == sorted(records * 2)
+
+
 def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     http = ("Content-Type: application/http;msgtype=response", "WARC-Payload-Digest: sha1:MADEUP")
     image = bytes(range(256)) + b"\r\n\r\n\xff"
