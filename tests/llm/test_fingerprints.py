@@ -1,14 +1,45 @@
 from __future__ import annotations
 
+import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from marginloom.llm.fingerprints import as_hex, fingerprint_terms, fingerprint_texts, likeness
 from tests.llm.odd_rows import ODD_DOCUMENTS, frame, with_clashes, words_of
 
 
+def gamma_quantile(step: int) -> float:
+    """The middle of one of 4,096 equally likely steps of Gamma(2, 1), by bisection."""
+    low, high = 0.0, 50.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < (step + 0.5) / 4096 else (low, middle)
+    return low
+
+
+def plain_sample(weights: Counter, sample: int) -> int:
+    bids = []
+    for term, weight in weights.items():
+        seed = xxh64_intdigest(struct.pack("<Q", xxh64_intdigest(term.encode(), 42)), 42)
+        draw = xxh64_intdigest(struct.pack("<i", sample), seed)
+        r, c, beta = gamma_quantile(draw % 4096), gamma_quantile((draw >> 12) % 4096), (draw >> 24) % 2**24 / 2**24
+        level = math.floor(math.log(weight) / r + beta)
+        bids.append((c / (math.exp(r * (level - beta)) * math.exp(r)), (draw >> 48 ^ level) % 2**16))
+    return min(bids)[1]
+
+
+def test_fingerprints_equal_those_of_a_plain_sampler(spark):
+    texts = ["one", "to be or not to be", "é😀 " * 300 + " ".join(f"w{n % 17 * n % 23}" for n in range(200))]
+    prints = fingerprint_texts(frame(spark, list(enumerate(texts)), "doc_id int, text string"), samples=8)
+    for doc_id, fingerprint in prints.collect():
+        weights = Counter(words_of(texts[doc_id]))
+        assert [value % 2**16 for value in fingerprint] == [plain_sample(weights, sample) for sample in range(8)]
+
+
 def test_samples_collide_as_often_as_the_generalised_jaccard_similarity(spark):
     cases = [([1, 1], [4, 4]), ([1, 2, 3], [3, 2, 1]), ([0.1, 5, 0], [0.3, 4, 2]), ([1, 0], [0, 1]), ([2, 7], [2, 7])]
     rows = [

@@ -79,6 +79,23 @@ def test_scores_equal_a_plain_model_and_separate_unseen_urls(spark):
         assert row.url_score == pytest.approx(expected, abs=1e-6)
 
 
+def test_the_threshold_is_the_sorted_holdout_score_that_keeps_false_blocks_within_the_limit(spark):
+    def url(n: int) -> str:
+        # Every third accepted URL looks like the rejected ones.
+        return f"site.test/{prose(n, 3, 'abcdef' if n % 2 and n % 3 else 'defxyz').replace(' ', '-')}"
+
+    pages = frame(spark, [(url(n), ALLOW if n % 2 else BLOCK) for n in range(800)], "url string, verdict string")
+    model = fit_url_model(pages, max_false_blocks=0.1)
+    rejected, accepted = ([url(n) for n in range(first, 800, 2)] for first in (0, 1))
+    held_out = [text for text in accepted if np.uint64(xxh64_intdigest(text.encode(), 42)).view(np.int64) % 5 == 0]
+    learned = [text for text in accepted if text not in held_out]
+    scores = sorted((log_likelihood(t, rejected) - log_likelihood(t, learned)) / (len(t) + 1) for t in held_out)
+    quantile = scores[math.ceil(0.9 * (len(scores) + 1)) - 1]
+    assert 0 < quantile <= model.threshold < quantile + 0.011
+    blocked = Counter(row.verdict for row in score_urls(pages, model).where(f"model_verdict = '{BLOCK}'").collect())
+    assert blocked[BLOCK] > 300 and blocked[ALLOW] <= 0.1 * len(accepted)
+
+
 def test_the_job_judges_every_page(spark, sample_dir):
     rows = jobs.url_verdicts(spark, sample_dir).collect()
     verdicts = {rule.host + rule.path: rule.verdict for rule in jobs.URL_RULES}
