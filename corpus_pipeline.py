@@ -38,12 +38,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies, near copies and repeated rows."""
+    """Keep one row, that with the smallest id, of each group of copies, near copies and repeated rows.
+
+    Null, empty and blank texts are copies of each other, so one of them stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence of at most 2,048 tokens."""
+    """One row per piece of a document, with its token ids and its place in a sequence of at most 2,048 tokens.
+
+    A null or empty text is one piece that holds only the end-of-text token.
+    """
     pieces = packing.cut_into_pieces(docs, jobs.training_vocabulary())
     packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")
