@@ -2,6 +2,9 @@
 
 Each ``<name>.sql`` file lies in the ``sql`` folder of the package that computes the same rows with Spark. It is
 written for clarity, not speed, and reads the source tables and other definitions by name.
+
+A job that compares two states needs a definition twice. ``RERUN(line_margins, sale_docs := early_docs)`` stands for the
+rows of ``line_margins`` when ``early_docs`` takes the place of ``sale_docs`` in it and in everything that it reads.
 """
 
 from __future__ import annotations
@@ -23,19 +26,41 @@ def names() -> list[str]:
 
 def sql(name: str) -> str:
     """One definition, which expects the definitions it reads to exist as tables."""
-    return _statements()[name]
+    return _expanded(_statements()[name])
 
 
 def prerequisites(name: str) -> list[str]:
     """The definitions that one reads, directly or not, each after those it reads itself."""
+    return _read_by(_statements()[name])
+
+
+def standalone_sql(name: str) -> str:
+    """One definition as a single statement over the source tables alone."""
+    return self_contained(f"SELECT * FROM {name}")
+
+
+def self_contained(statement: str) -> str:
+    """A statement that reads definitions, as one over the source tables alone."""
+    return _with_steps({step: sql(step) for step in _read_by(statement)} | {"result": _expanded(statement)}, "result")
+
+
+def _read_by(statement: str) -> list[str]:
     ordered: dict[str, None] = {}
-    for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql(name)):
+    for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
         if table in _statements() and table not in ordered:
             ordered.update(dict.fromkeys([*prerequisites(table), table]))
     return list(ordered)
 
 
-def standalone_sql(name: str) -> str:
-    """One definition as a single statement over the source tables alone."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{sql(step)})" for step in [*prerequisites(name), name])
-    return f"WITH {steps}\nSELECT * FROM {name}"
+def _expanded(statement: str) -> str:
+    def rerun(call: re.Match) -> str:
+        stand_ins = {table: f"FROM {other}" for table, other in re.findall(r"(\w+) := (\w+)", call[2])}
+        others = {step: sql(step) for step in [*prerequisites(call[1]), call[1]] if step not in stand_ins}
+        return f"({_with_steps(stand_ins | others, call[1])})"
+
+    return re.sub(r"\bRERUN\((\w+)([^)]*)\)", rerun, statement)
+
+
+def _with_steps(steps: dict[str, str], result: str) -> str:
+    listed = ",\n".join(f"{name} AS MATERIALIZED (\n{statement})" for name, statement in steps.items())
+    return f"WITH {listed}\nSELECT * FROM {result}"
