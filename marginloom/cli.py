@@ -17,11 +17,12 @@ from marginloom.catalog import ready_made_queries
 from marginloom.codes import ANY
 from marginloom.costing.year_end import SCOPES
 from marginloom.functions.periods import Month, Span
+from marginloom.functions.sql import constant_table
 from marginloom.margins.cases import case_margins
-from marginloom.plans import costs, links, loads, margins, reports, reruns, reviews
+from marginloom.plans import closing, costs, fiscal_years, links, loads, margins, reports, reruns, reviews, upkeep
 from marginloom.plans.books import Books
 from marginloom.plans.stored import last_loaded_month, with_prepared_costs, with_stored
-from marginloom.quality import trends
+from marginloom.quality import stock_monitors, trends
 from marginloom.reporting.documents import matching_items
 from marginloom.reporting.statement import DIMENSIONS
 from marginloom.session import build_session
@@ -130,6 +131,7 @@ PERIOD_END = option("period_end", type=year_or_month, help="YYYY-MM, or YYYY for
 FIRST_MONTH = option("--first-month", type=int, choices=range(1, 13), metavar="1..12", default=1)
 ORDERLESS = option("--orderless", action="store_true", help="also bridge the shipments without an order number")
 DIMENSION = option("--by", choices=DIMENSIONS, default="channel")
+VALID_FROM = option("--valid-from", type=datetime.date.fromisoformat, help="by default 1 January")
 FILES = option("--files", help="a path or glob pattern; by default the landed_files table")
 
 
@@ -167,6 +169,37 @@ def cost_history(run: Context) -> None:
     costs.store_cost_history(run.books, run.warehouse, run.args.year, run.args.last_month)
 
 
+@command(YEAR, option("item"), *(option(f"--{value}", type=number) for value in ("qty", "pure-cost", "charge-cost")))
+def set_override(run: Context) -> None:
+    """Force how an item opens a year; without any value, remove its override."""
+    values = run.args.qty, run.args.pure_cost, run.args.charge_cost
+    fiscal_years.set_override(run.books, run.warehouse, run.args.item, run.args.year, *values)
+
+
+@command(option("years", type=int, nargs="+"))
+def cost_years(run: Context) -> DataFrame:
+    """Cost some fiscal years in turn, and show how each item opened and closed them."""
+    return fiscal_years.cost_in_turn(run.books, run.warehouse, run.args.years).orderBy("item", "year")
+
+
+@command(MONTH)
+def close_month(run: Context) -> DataFrame:
+    """Prepare a month's costs afresh and store its margins, all or nothing."""
+    return closing.close_month(run.books, run.warehouse, *run.args.month).status
+
+
+@command()
+def stale(run: Context) -> DataFrame | None:
+    """List the stored results whose inputs have changed."""
+    return _listed(run.spark, upkeep.stale_results(run.books, run.warehouse))
+
+
+@command(option("--from-year", type=int, default=0, help="leave the years before this one as they are"))
+def bring_up_to_date(run: Context) -> DataFrame | None:
+    """Redo the stale results and all that follows from them, and list what was redone."""
+    return _listed(run.spark, upkeep.bring_up_to_date(run.books, run.warehouse, run.args.from_year))
+
+
 @command(ANY_MONTH)
 def prepare_costs(run: Context) -> DataFrame:
     """Certify the costs of a month, by default the previous one."""
@@ -258,6 +291,15 @@ def undo_year_end(run: Context) -> None:
     costs.undo_year_end(run.warehouse, run.args.year)
 
 
+@command(option("--watchlist", action="store_true", help="show the items that are still negative instead"))
+def negative_stock(run: Context) -> DataFrame:
+    """Count each year's negative stock without the stored corrections (stage 0) and with them (stage 1)."""
+    if run.args.watchlist:
+        history = run.warehouse.read(tables.ERP_HISTORY_CORRECTED)
+        return stock_monitors.negative_stock(history).orderBy("item", "year", "month")
+    return costs.correction_effect(run.warehouse).orderBy("year", "stage")
+
+
 @command(ANY_MONTH)
 def extract_sales(run: Context) -> None:
     """Store the BI tool's sales fact for one month, or for all."""
@@ -270,12 +312,19 @@ def follow(run: Context) -> None:
     FEEDS[run.args.feed].start(run.warehouse, run.books.data_dir, every=run.args.every).awaitTermination()
 
 
-@command(YEAR, option("folder"), option("--valid-from", type=datetime.date.fromisoformat))
+@command(YEAR, option("folder"), VALID_FROM)
 def propose_tariff(run: Context) -> DataFrame:
     """Derive a tariff from a year's carrier bills and write it as a file."""
     return reports.propose_tariff(run.stored_books, run.args.folder, run.args.year, run.args.valid_from)
 
 
+@command(YEAR, option("folder", help="a new folder for the tariff file"), VALID_FROM)
+def refresh_tariff(run: Context) -> DataFrame:
+    """Derive a tariff from a year's carrier bills, load it, and reprice transport from its start date on."""
+    control = reruns.refresh_tariff(run.books, run.warehouse, run.args.folder, run.args.year, run.args.valid_from)
+    return control.orderBy("year", "month")
+
+
 @command(option("folder"))
 def value_stock(run: Context) -> None:
     """Write the stock report at our costs: detail, suspicious prices and summary."""
@@ -374,6 +423,14 @@ def query(run: Context) -> DataFrame:
     return ready_made_queries()[run.args.name](run.spark, run.books.data_dir)
 
 
+def _listed(spark: SparkSession, partitions: Sequence[upkeep.Stale]) -> DataFrame | None:
+    if not partitions:
+        log.info("every stored result is up to date")
+        return None
+    rows = [(name, " ".join(map(str, partition)), ", ".join(changes)) for name, partition, changes in partitions]
+    return constant_table(spark, ["result", "part", "changed_inputs"], rows)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(

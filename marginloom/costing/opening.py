@@ -40,7 +40,7 @@ def remediation_candidates(
         ),
         history.where(f"year = {year - 1} AND unit_cost > 0").selectExpr("item", "month AS own_month", "unit_cost"),
         erp_history.where(f"year < {year}").selectExpr("item", "year", "month", "cost"),
-        overrides.selectExpr("item", "pure_cost AS override_cost"),
+        overrides.where(f"year = {year}").selectExpr("item", "pure_cost AS override_cost"),
     )
     category = first_label({"A": "our_cost = 0", "B": is_off("our_cost", "seed_cost", MAX_DIVERGENCE)})
     suggested = f"""CASE

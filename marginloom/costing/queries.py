@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marginloom.costing import certification, movements, opening, rollforward, valuation, year_end
 from marginloom.operators.frames import stack
 from marginloom.operators.staging import scratch_path
-from marginloom.plans import costs
+from marginloom.plans import costs, fiscal_years
 from marginloom.plans.books import Books
+from marginloom.quality.stock_monitors import negative_stock
+from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
 
@@ -37,6 +39,12 @@ def wap_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.store_cost_history(Books(spark, data_dir), Warehouse.temporary(spark)).drop("opening_pure_value")
 
 
+def fiscal_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each item opened and closed each year, from a stored history whose years were costed one after the other."""
+    books = Books(spark, data_dir)
+    return fiscal_years.cost_in_turn(books, Warehouse.temporary(spark), books.years)
+
+
 def cost_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's last valid cost, carried forward to every month."""
     return Books(spark, data_dir).costs_as_of
@@ -123,3 +131,22 @@ def year_end_correction_undo(spark: SparkSession, data_dir: str) -> DataFrame:
     correction = costs.correct_year_end(at_year_end, warehouse, year, apply=True)
     corrected = costs.add_later_months(books, warehouse, year)
     return year_end.undo_report(correction.changes, corrected, costs.undo_year_end(warehouse, year), year)
+
+
+def year_end_correction_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative stock in the stored history at first, after correcting each costed year, and after undoing each."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    stages = [costs.store_erp_history(books, warehouse)]
+    for year in books.years:
+        costs.correct_year_end(books.using(erp_history=stages[0]), warehouse, year, apply=True)
+        stages.append(warehouse.read(tables.ERP_HISTORY_CORRECTED))
+    return year_end.stage_counts([*stages, *(costs.undo_year_end(warehouse, year) for year in books.years)])
+
+
+def corrected_stock_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of the items whose stock is still negative somewhere after every costed year was corrected."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books = books.using(erp_history=costs.store_erp_history(books, warehouse))
+    for year in books.years:
+        costs.correct_year_end(books, warehouse, year, apply=True)
+    return negative_stock(warehouse.read(tables.ERP_HISTORY_CORRECTED))

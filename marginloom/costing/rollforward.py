@@ -22,11 +22,14 @@ from marginloom.sources.masters import stock_records, summed_qty
 
 # The depot whose stock is also counted bin by bin.
 MAIN_DEPOT = "ATRI"
+# What identifies a manual opening, and the values that it may force. A null value is computed as usual.
+OVERRIDE_KEY = ("item", "year")
+OVERRIDE_VALUES = ("qty", "pure_cost", "charge_cost")
 
 
-def stored_overrides(item_master: DataFrame) -> DataFrame:
-    """The manual opening values kept in the item master: ``item``, ``qty``, ``pure_cost``, ``charge_cost``."""
-    return item_master.where("opening_override IS NOT NULL").selectExpr("item", "opening_override.*")
+def stored_overrides(item_master: DataFrame, year: int) -> DataFrame:
+    """The manual opening values kept in the item master, which has no year for them, as those of the given one."""
+    return item_master.where("opening_override IS NOT NULL").selectExpr("item", f"{year} AS year", "opening_override.*")
 
 
 def stock_ledger(
@@ -35,7 +38,6 @@ def stock_ledger(
     erp_history: DataFrame,
     overrides: DataFrame,
     years: Sequence[int],
-    override_year: int,
     earlier_history: DataFrame | None = None,
 ) -> DataFrame:
     """Cost the given years; read the result with ``opening_seeds`` and ``cost_history``.
@@ -44,9 +46,8 @@ def stock_ledger(
         item_master: Items with their balances and bin counts.
         movements: Monthly movement totals.
         erp_history: The ERP's monthly costs.
-        overrides: Manual opening values.
+        overrides: Manual opening values, each of which wins in its own year only.
         years: Consecutive years, ascending.
-        override_year: The year that the overrides open.
         earlier_history: A cost history with the year before the first, whose split of the cost is continued.
 
     Returns:
@@ -57,7 +58,7 @@ def stock_ledger(
     last_year_end = "carried"
     for year in years:
         january = Month(year, 1).period
-        seed = _seed(year, last_year_end, overridable=year == override_year)
+        seed = _seed(year, last_year_end)
         items = items.selectExpr(
             "*",
             f"transform(sequence({january}, {january + 11}), period -> moves_by_period[period]) AS moves_{year}",
@@ -106,6 +107,18 @@ def cost_history(ledger: DataFrame) -> DataFrame:
     )
 
 
+def year_summary(history: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Per item and year: its ``months`` with a cost, whether it was ``overridden``, and how it opened and closed."""
+    opening = {name: f"min_by({name}, month)" for name in ("opening_qty", "opening_value")}
+    closing = {name: f"max_by({name}, month)" for name in ("closing_qty", "closing_value", "pure_cost", "charge_cost")}
+    return (
+        stack(history, overrides.selectExpr(*OVERRIDE_KEY))
+        .groupBy(*OVERRIDE_KEY)
+        .agg(*measures(months="int(count(month))", overridden="any(month IS NULL)", **opening, **closing))
+        .where("months > 0")
+    )
+
+
 def _gather(
     item_master: DataFrame,
     movements: DataFrame,
@@ -124,7 +137,7 @@ def _gather(
         item_master.selectExpr("item", *(f"{_opening_qty(year)} AS qty_{year}" for year in years)),
         movements.selectExpr(*ITEM_MONTH, *named(move=move)),
         erp_history.selectExpr(*ITEM_MONTH, "cost"),
-        overrides.selectExpr("item", *named(override=struct("qty", "pure_cost", "charge_cost"))),
+        overrides.where(one_of("year", years)).selectExpr(*OVERRIDE_KEY, *named(override=struct(*OVERRIDE_VALUES))),
     ]
     carried = "CAST(NULL AS STRUCT<pure_cost: DOUBLE, charge_cost: DOUBLE>)"
     if earlier_history is not None:
@@ -146,8 +159,8 @@ def _gather(
             *measures(
                 moves_by_period=by_period("move"),
                 erp_costs=by_period("cost"),
-                override="first(override, true)",
                 carried=carried,
+                **{f"override_{year}": f"first(override, true) FILTER (WHERE year = {year})" for year in years},
                 **{f"qty_{year}": f"max(qty_{year})" for year in years},
                 **{
                     f"cost_{year}": f"max_by(cost, {PERIOD}) FILTER (WHERE cost > 0 AND year < {year})"
@@ -166,17 +179,17 @@ def _opening_qty(year: int) -> str:
     return quantity(f"{counted} + IF({counted} > 0, {summed_qty(other_depots, 'opening_qty')}, {everywhere})")
 
 
-def _seed(year: int, last_year_end: str, overridable: bool) -> str:
-    """The ERP's last good cost, split the way our own cost was split at the end of the year before."""
-    qty, cost = f"qty_{year}", f"double({or_zero(f'cost_{year}')})"
+def _seed(year: int, last_year_end: str) -> str:
+    """The ERP's last good cost, split the way our own cost was split at the end of the year before; or the override."""
+    override, cost = f"override_{year}", f"double({or_zero(f'cost_{year}')})"
     earlier_cost = f"({last_year_end}.pure_cost + {last_year_end}.charge_cost)"
     pure = f"IF({earlier_cost} > 0, {cost} * {last_year_end}.pure_cost / {earlier_cost}, {cost})"
     charge = f"IF({earlier_cost} > 0, {cost} * {last_year_end}.charge_cost / {earlier_cost}, 0D)"
-    if overridable:
-        qty = f"coalesce(override.qty, {qty})"
-        pure = f"coalesce(double(override.pure_cost), {pure})"
-        charge = f"IF(override.pure_cost IS NULL, {charge}, double({or_zero('override.charge_cost')}))"
-    return struct(qty=quantity(or_zero(qty)), pure_cost=pure, charge_cost=charge)
+    return struct(
+        qty=quantity(f"coalesce({override}.qty, qty_{year}, 0)"),
+        pure_cost=f"coalesce(double({override}.pure_cost), {pure})",
+        charge_cost=f"IF({override}.pure_cost IS NULL, {charge}, double({or_zero(f'{override}.charge_cost')}))",
+    )
 
 
 def _roll(seed: str, moves: str) -> str:

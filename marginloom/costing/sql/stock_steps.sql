@@ -1,7 +1,7 @@
 -- Each item's stock step by step: step 0 of a year is its opening, steps 1 to 12 are its months.
 -- last_pure and last_charge are the costs of the year's latest month that had stock or movement.
 WITH RECURSIVE item_years AS (
-    SELECT item, unnest([2025, 2026]) AS year
+    SELECT item, unnest((SELECT list(year) FROM costed_years)) AS year
     FROM (SELECT item FROM item_master UNION SELECT item FROM erp_cost_history
           UNION SELECT item FROM monthly_stock_movements)
     WHERE item <> 'SPESEDITRASPORTO'
@@ -10,13 +10,13 @@ WITH RECURSIVE item_years AS (
                WHERE b.item = y.item AND b.fiscal_year = y.year) AS in_bins
     FROM item_years y
 ), openings AS (
-    SELECT y.item, y.year, CASE WHEN y.year = 2026 THEN i.opening_override END AS manual,
+    SELECT y.item, y.year, struct_pack(i.qty, i.pure_cost, i.charge_cost) AS manual,
            in_bins + (SELECT coalesce(sum(opening_qty), 0) FROM item_balances b
                       WHERE b.item = y.item AND b.fiscal_year = y.year
                         AND (y.in_bins <= 0 OR b.depot IS DISTINCT FROM 'ATRI')) AS qty,
            (SELECT coalesce(arg_max(cost, h.year * 12 + h.month), 0)::DOUBLE FROM erp_cost_history h
             WHERE h.item = y.item AND h.year < y.year AND h.cost > 0) AS cost
-    FROM counted y LEFT JOIN item_master i USING (item)
+    FROM counted y LEFT JOIN item_master_overrides i USING (item, year)
 ), steps AS (
     SELECT item, 2024 AS year, 12 AS step, false AS active, 0::DECIMAL(18, 4) AS opening_qty,
            0::DOUBLE AS opening_value, 0::DECIMAL(18, 4) AS qty, 0::DOUBLE AS pure_cost, 0::DOUBLE AS charge_cost,

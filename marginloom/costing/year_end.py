@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from marginloom.costing.erp_history import ITEM_MONTH
 from marginloom.costing.movements import IS_PURCHASE, item_lines
 from marginloom.costing.opening import QTY_TOLERANCE
-from marginloom.functions.amounts import money, or_zero, quantity, rounded_ratio
+from marginloom.functions.amounts import money, or_zero, quantity, rounded_ratio, total
 from marginloom.functions.periods import PERIOD, Month, dated_in, months_of
 from marginloom.functions.sql import array, first_label, literal, measures, named
 from marginloom.operators.frames import stack
@@ -148,3 +148,31 @@ def undo_report(changes: DataFrame, corrected: DataFrame, restored: DataFrame, y
         .agg(*measures(**{column: f"max({column})" for column in states.columns[1:]}, later_rows="count(month)"))
         .where("action IS NOT NULL")
     )
+
+
+def stage_counts(stages: Sequence[DataFrame]) -> DataFrame:
+    """For each year in each of some states of the history: its negative stock, and what differs from the first state.
+
+    The states are numbered from 0 in ``stage``. A window holds one item's month in all of them.
+    """
+    original = "max(IF(stage = 0, struct(closing_qty), NULL)) OVER (PARTITION BY item, year, month)"
+    counts = {"history_rows": "true", "negative_rows": "closing_qty < 0", "changed_rows": "is_changed"}
+    december = {f"december_{name}": total(f"closing_{name}", "month = 12") for name in ("qty", "value")}
+    return (
+        stack(*(history.selectExpr(f"{stage} AS stage", "*") for stage, history in enumerate(stages)))
+        .repartition("item")
+        .selectExpr("*", f"NOT struct(closing_qty) <=> {original} AS is_changed")
+        .groupBy("stage", "year", "item")
+        .agg(*measures(**{name: f"count_if({condition})" for name, condition in counts.items()}, **december))
+        .groupBy("stage", "year")
+        .agg(
+            *measures(
+                history_rows="sum(history_rows)",
+                negative_rows="sum(negative_rows)",
+                negative_items="count_if(negative_rows > 0)",
+                changed_rows="sum(changed_rows)",
+                december_qty=quantity("sum(december_qty)"),
+                december_value=money("sum(december_value)"),
+            )
+        )
+    )

@@ -40,6 +40,9 @@ FREE_REPLACEMENT = "SOSTITUZIONE"
 ORDER_ONLY = "SOLO_ORDINE"
 NO_ORDER = "NESSUN_ORDINE"
 
+# Cross references that lead to a document which bills, and to a delivery note.
+IS_BILLING = one_of("derived_type", (codes.REF_INVOICE, codes.REF_RECEIPT, codes.REF_CREDIT_NOTE))
+IS_DELIVERY = f"(derived_type = {codes.REF_DELIVERY_NOTE})"
 # The sales document whose id, written in digits, is the trimmed order number.
 DOC_ID_IN_ORDER_NO = "IF({}, try_cast(order_no AS BIGINT), NULL)".format(matches("order_no", r"^(0|[1-9][0-9]*)\z"))
 
@@ -178,9 +181,9 @@ def _invoice_candidates(
     The customer is part of the join key, and the invoices behind one reference are first cut to one per customer
     and day, or to the earliest. So a document that many orders and invoices hang on never pairs them all.
     """
-    billing_references = cross_references.where(
-        one_of("derived_type", (codes.REF_INVOICE, codes.REF_RECEIPT, codes.REF_CREDIT_NOTE))
-    ).selectExpr("origin_id AS lead_id", "derived_id AS invoice_id")
+    billing_references = cross_references.where(IS_BILLING).selectExpr(
+        "origin_id AS lead_id", "derived_id AS invoice_id"
+    )
     by_id = invoices(sale_docs).selectExpr("invoice_id", "invoice_date", "customer AS payer")
     referenced = billing_references.join(by_id, "invoice_id")
     if earliest_only:
@@ -193,7 +196,7 @@ def _invoice_candidates(
         by_reference.selectExpr("*", "true AS is_reference"),
     )
     delivery_notes = (
-        cross_references.where(f"derived_type = {codes.REF_DELIVERY_NOTE}")
+        cross_references.where(IS_DELIVERY)
         .selectExpr("origin_id AS order_id", "derived_id AS note_id")
         .distinct()
     )

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from marginloom.functions.amounts import money_totals
 from marginloom.functions.sql import measures, named
 from marginloom.operators.frames import stack
+from marginloom.review.exceptions import IS_OPEN
 from marginloom.sales.lines import LINE_KEY
+from marginloom.transport.costs import WEIGHT_BAND
 
 
 def cost_changes(margins_before: DataFrame, margins: DataFrame) -> DataFrame:
@@ -71,3 +73,52 @@ def load_changes(first: DataFrame, final: DataFrame) -> DataFrame:
         .agg(*measures(**counts, **revenues))
         .selectExpr("year", "month", "lines_first", "revenue_first", "lines_final", "revenue_final", "late_documents")
     )
+
+
+def estimate_changes(
+    before: DataFrame, after: DataFrame, transport: DataFrame, margins_before: DataFrame, margins: DataFrame
+) -> DataFrame:
+    """The documents that no carrier has billed or quoted, with their estimate and third margin under two tariffs.
+
+    ``before`` and ``after`` are all documents with their tariff ``rule``, and ``transport`` the component's rows.
+    """
+    band = {name: f"rule.{name}" for name in ("valid_from", "weight_from", "weight_to")}
+    estimates = stack(
+        before.selectExpr("sale_doc_id", "doc_date", "rule.cost AS estimate_before"),
+        after.selectExpr("sale_doc_id", *named(estimate_after="rule.cost", **band)),
+        transport.selectExpr("sale_doc_id", "tier"),
+    )
+    picked = {column: f"max({column})" for column in estimates.columns[1:]}
+    return (
+        stack(
+            estimates,
+            margins_before.selectExpr("sale_doc_id", "mdc3 AS mdc3_before"),
+            margins.selectExpr("sale_doc_id", "mdc3 AS mdc3_after"),
+        )
+        .groupBy("sale_doc_id")
+        .agg(*measures(**picked, **money_totals("mdc3_before", "mdc3_after")))
+        .where(f"tier IS NULL OR tier = {WEIGHT_BAND}")
+        .drop("tier")
+    )
+
+
+def close_changes(
+    first: DataFrame, second: DataFrame, exceptions: DataFrame, margins_before: DataFrame, margins: DataFrame
+) -> DataFrame:
+    """The months' status after two closes, with the exceptions that the second resolved and the lines it changed."""
+    changed = margins_before.selectExpr(*LINE_KEY, "year", "month", "mdc3 AS mdc3_before").join(
+        margins.selectExpr(*LINE_KEY, "mdc3"), list(LINE_KEY), "left"
+    )
+    counts = (
+        stack(exceptions.selectExpr("year", "month", "state"), changed)
+        .groupBy("year", "month")
+        .agg(
+            *measures(
+                resolved_exceptions=f"count_if(NOT {IS_OPEN})", changed_lines="count_if(NOT mdc3 <=> mdc3_before)"
+            )
+        )
+    )
+    return stack(
+        first.selectExpr("1 AS close_round", "*"),
+        second.join(counts, ["year", "month"], "left").selectExpr("2 AS close_round", "*"),
+    ).fillna(0, counts.columns[2:])

@@ -40,6 +40,7 @@ class Component:
             share one, which then prices them all.
         sign: -1 for a cost, 1 for an income.
         active: Whether it counts.
+        reads: The stored tables, other than the sales lines, whose change makes its stored rows stale.
     """
 
     code: str
@@ -48,6 +49,7 @@ class Component:
     prepare: Callable[[Books], Pricer] | None
     sign: int = -1
     active: bool = True
+    reads: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not (self.code.isascii() and self.code.isidentifier()):
@@ -111,13 +113,13 @@ def _variable_rates(books: Books) -> Pricer:
 
 
 COMPONENTS = (
-    Component(pricing.COGS, 1, MATERIAL_COSTS, _cogs),
-    Component(pricing.COMMISSION, 2, COMMERCIAL_COSTS, _commission),
+    Component(pricing.COGS, 1, MATERIAL_COSTS, _cogs, reads=("certified_costs",)),
+    Component(pricing.COMMISSION, 2, COMMERCIAL_COSTS, _commission, reads=("commission_rules",)),
     Component(pricing.PLATFORM_FEE, 2, COMMERCIAL_COSTS, _platform_fee),
     Component(pricing.AGENT_COMMISSION, 2, COMMERCIAL_COSTS, _agent_commission),
-    Component(pricing.TRANSPORT, 3, TRANSPORT_COSTS, _transport),
+    Component(pricing.TRANSPORT, 3, TRANSPORT_COSTS, _transport, reads=("tariff", "carrier_shipments", "order_bridge")),
     Component(pricing.RETURN_FREIGHT, None, TRANSPORT_COSTS, None, active=False),
-    Component(pricing.UNIT_PACKAGING, 2, PACKAGING_COSTS, _unit_packaging, active=False),
+    Component(pricing.UNIT_PACKAGING, 2, PACKAGING_COSTS, _unit_packaging, active=False, reads=("cost_history",)),
     Component(pricing.ADVERTISING, 3, COMMERCIAL_COSTS, _advertising, active=False),
     Component(pricing.COLLECTION, 2, FINANCIAL_COSTS, _variable_rates, active=False),
     Component(pricing.INSURANCE, 2, FINANCIAL_COSTS, _variable_rates, active=False),

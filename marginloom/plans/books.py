@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,7 @@ from marginloom.links import purchases as purchase_links
 from marginloom.links import sales as sales_links
 from marginloom.margins import assembly, components, legacy_split, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
+from marginloom.operators.frames import stack
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
 from marginloom.reconciliation import flows, ledger, packaging
@@ -32,6 +35,13 @@ def _source(name: str) -> property:
     return property(lambda books: books.resolve(name, partial(erp.read_table, books.spark, books.data_dir, name)))
 
 
+class CostedYears(NamedTuple):
+    """Years that need no costing, and their cost history."""
+
+    years: Collection[int]
+    history: DataFrame
+
+
 class Books(Datasets):
     """Every dataset of the management accounts, derived on demand from the source tables in one folder.
 
@@ -41,6 +51,8 @@ class Books(Datasets):
         settings: The accounting calendar; by default the session's.
         registry: The cost components.
         months: If given, sales are extracted and costs certified for these months only.
+        last_year: The last year whose stock is costed; by default the current one, or that of a later month.
+        costed: Years to take from a stored cost history. Each other year continues from the one before it.
         given: Datasets to take as they are instead of deriving them: stored tables, or a what-if.
     """
 
@@ -51,20 +63,31 @@ class Books(Datasets):
         settings: Settings | None = None,
         registry: Sequence[Component] = COMPONENTS,
         months: Sequence[Month] | None = None,
+        last_year: int | None = None,
+        costed: CostedYears | None = None,
         **given: DataFrame,
     ) -> None:
-        super().__init__(spark, given)
         self.data_dir = data_dir
         self.settings = settings or Settings.of_session(spark)
         self.registry = registry
         self.months = months
         self.cost_months = months or self.settings.months
+        self.last_year = last_year
+        self.costed = costed
         self.given = given
+        horizon = last_year or max(self.settings.current_year, max(self.cost_months).year)
+        self.years = range(self.settings.first_year, horizon + 1)
+        all_costed = costed is not None and set(self.years) <= set(costed.years)
+        super().__init__(spark, {"cost_history": costed.history, **given} if all_costed else given)
 
     def using(self, **changes: object) -> Books:
-        """Books with some arguments or datasets changed. What these had derived is derived again."""
-        arguments = {"settings": self.settings, "registry": self.registry, "months": self.months, **self.given}
-        return Books(self.spark, self.data_dir, **(arguments | changes))
+        """Books with some arguments or datasets changed. They list the source files anew and derive all again."""
+        arguments = {name: getattr(self, name) for name in ("settings", "registry", "months", "last_year", "costed")}
+        return Books(self.spark, self.data_dir, **(arguments | self.given | changes))
+
+    def has_costs_of(self, year: int) -> bool:
+        """Whether the cost history covers a year, as stored or by costing it."""
+        return year in self.years or (self.costed is not None and year in self.costed.years)
 
     # Source tables.
 
@@ -101,7 +124,7 @@ class Books(Datasets):
 
     @dataset
     def opening_overrides(self) -> DataFrame:
-        return rollforward.stored_overrides(self.item_master)
+        return rollforward.stored_overrides(self.item_master, self.settings.override_year)
 
     @dataset
     def account_map(self) -> DataFrame:
@@ -139,16 +162,20 @@ class Books(Datasets):
 
     @dataset
     def stock_ledger(self) -> DataFrame:
-        return self.cost_years(self.settings.years)
+        return self.cost_years(self.years)
 
     def cost_years(self, years: Sequence[int], earlier_history: DataFrame | None = None) -> DataFrame:
         """The stock ledger of some consecutive years, continuing an earlier cost history if one is given."""
         inputs = self.item_master, self.movements, self.erp_history, self.opening_overrides
-        return rollforward.stock_ledger(*inputs, years, self.settings.current_year, earlier_history)
+        return rollforward.stock_ledger(*inputs, years, earlier_history)
 
     @dataset
     def cost_history(self) -> DataFrame:
-        return rollforward.cost_history(self.stock_ledger)
+        if self.costed is None:
+            return rollforward.cost_history(self.stock_ledger)
+        years, history = self.costed
+        gaps = [list(run) for is_costed, run in groupby(self.years, lambda year: year in years) if not is_costed]
+        return stack(history, *(rollforward.cost_history(self.cost_years(gap, history)) for gap in gaps))
 
     @dataset
     def source_costs(self) -> DataFrame:

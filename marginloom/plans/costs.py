@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,26 +13,28 @@ from pyspark.sql import functions as F
 
 from marginloom.costing import rollforward, valuation, year_end
 from marginloom.costing.certification import KIT_COST, STOCK_COST
-from marginloom.functions.periods import Month, calendar
-from marginloom.functions.sql import first_label, literal, measures, named
+from marginloom.functions.periods import PERIOD, Month, calendar
+from marginloom.functions.sql import first_label, literal, measures, named, one_of
 from marginloom.operators.frames import stack
-from marginloom.operators.merge import missing_from, upsert
-from marginloom.operators.staging import stage
+from marginloom.operators.merge import upsert
 from marginloom.plans.books import Books
-from marginloom.plans.stored import stored_years, with_stored
+from marginloom.plans.lineage import Lineage
+from marginloom.plans.stored import stale_cost_months, stored_months, stored_years, with_prepared_costs, with_stored
 from marginloom.review.exceptions import IS_OPEN, merge_exceptions
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.exports import export
 from marginloom.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The status of a month's cost preparation.
 READY = "PRONTO"
 WITH_EXCEPTIONS = "CON_ANOMALIE"
 
 
 def store_cost_history(books: Books, warehouse: Warehouse, year: int | None = None, last_month: int = 12) -> DataFrame:
-    """Cost one year through ``last_month``, or every year, and replace it in the stored cost history.
+    """Cost one year through ``last_month``, or all the books' years, and replace only that in the stored history.
 
     A year continues from the stored year before it. Without one, the earlier years are costed along the way.
     """
@@ -42,14 +45,21 @@ def store_cost_history(books: Books, warehouse: Warehouse, year: int | None = No
         ledger = books.cost_years([year], warehouse.read(tables.COST_HISTORY))
     else:
         ledger = books.cost_years(range(min(books.settings.first_year, year), year + 1))
-    last_year = year or books.settings.current_year
-    history = rollforward.cost_history(ledger).where(f"year < {last_year} OR month <= {last_month}")
-    return warehouse.replace(tables.COST_HISTORY, history, None if year is None else [(year,)])
+    years = [year] if year else books.years
+    history = rollforward.cost_history(ledger).where(f"year < {years[-1]} OR month <= {last_month}")
+    scope = [(year,) for year in years]
+    with warehouse.transaction():
+        stored = warehouse.replace(tables.COST_HISTORY, history, scope)
+        Lineage(books, warehouse, tables.COST_HISTORY).record(scope)
+    return stored
 
 
 def store_certified_costs(books: Books, warehouse: Warehouse) -> DataFrame:
-    """Replace the certified costs of the books' months."""
-    return warehouse.replace(tables.CERTIFIED_COSTS, books.certified_costs, books.months)
+    """Replace the certified costs of the books' months, and note which cost history they come from."""
+    lineage = Lineage(books, warehouse, tables.CERTIFIED_COSTS)
+    certified = warehouse.replace(tables.CERTIFIED_COSTS, books.certified_costs, books.cost_months)
+    lineage.record(books.cost_months)
+    return certified
 
 
 def record_exceptions(
@@ -76,7 +86,8 @@ def prepare_costs(
     """
     run_at = run_at or datetime.datetime.now(datetime.timezone.utc)
     months = months or [Month.before(run_at.date())]
-    books = _costed_through(with_stored(books, warehouse), max(months).year).using(months=months)
+    books = with_stored(books, warehouse).using(months=months, last_year=None)
+    _warn_of_stale_history(books, warehouse)
     with warehouse.transaction():
         certified, exceptions = in_parallel(
             books.spark,
@@ -102,12 +113,23 @@ def prepare_costs(
         )
 
 
-def _costed_through(books: Books, year: int) -> Books:
-    later_years = range(books.settings.current_year + 1, year + 1)
-    if not later_years:
+def with_fresh_costs(books: Books, warehouse: Warehouse) -> Books:
+    """``with_prepared_costs`` for jobs that store their results: stale months are first prepared again."""
+    if "certified_costs" in books.given:
         return books
-    history = stage(books.cost_history.where(f"year < {later_years[0]}"), "cost-history")
-    return books.using(cost_history=stack(history, rollforward.cost_history(books.cost_years(later_years, history))))
+    if stale := stale_cost_months(books, warehouse):
+        prepare_costs(books, warehouse, stale)
+    else:
+        _warn_of_stale_history(books, warehouse)
+    return with_prepared_costs(books, warehouse)
+
+
+def _warn_of_stale_history(books: Books, warehouse: Warehouse) -> None:
+    """A year is costed again only on request, since it may be closed."""
+    lineage = Lineage(books, warehouse, tables.COST_HISTORY)
+    for year in {month.year for month in books.cost_months} & set(stored_years(warehouse, tables.COST_HISTORY)):
+        if changes := lineage.changes([year]):
+            log.warning("%d was costed before a change of %s; recost it to take that in", year, ", ".join(changes))
 
 
 def write_valuation_report(books: Books, folder: str, file_format: str = "csv") -> DataFrame:
@@ -141,34 +163,65 @@ def correct_year_end(
 ) -> Correction:
     """Reset the ERP's December stock of all items, or of the negative ones, to the quantity in the books.
 
-    By default this is a dry run that writes nothing. With ``apply``, a corrected copy of the cost history is
-    stored, together with the original that ``undo_year_end`` goes back to. The ERP is never written to.
+    By default this is a dry run that writes nothing. With ``apply``, that December and no other month is changed in a
+    stored copy of the ERP's history, all or nothing. Its original rows are kept for ``undo_year_end``, year by year,
+    and correcting a year again leaves them alone. The ERP is never written to.
     """
     changes = year_end.correction_changes(books.item_master, books.erp_history, year, [scope])
     if apply:
         with warehouse.transaction():
-            backup = books.erp_history.withColumn("corrected_year", F.lit(year))
-            original = warehouse.replace(tables.ERP_HISTORY_ORIGINAL, backup).drop("corrected_year")
-            warehouse.replace(tables.ERP_HISTORY_CORRECTED, year_end.corrected_history(original, changes, year))
+            if not warehouse.has(tables.ERP_HISTORY_CORRECTED):
+                store_erp_history(books, warehouse)
+            elif Month(year, 12) not in stored_months(warehouse, tables.ERP_HISTORY_CORRECTED):
+                store_erp_history(books, warehouse, f"year <= {year}")
+            december = warehouse.read(tables.ERP_HISTORY_CORRECTED, [Month(year, 12)])
+            if not warehouse.note(_is_corrected(year)):
+                warehouse.replace(tables.ORIGINAL_DECEMBERS, december, [(year,)])
+            _replace_december(warehouse, year, year_end.corrected_history(december, changes, year), corrected=True)
     return Correction(changes.drop("opening_qty"))
 
 
-def add_later_months(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
-    """Add the ERP's months after a corrected year that the stored history lacks, unchanged, and return it whole."""
-    stored = warehouse.read(tables.ERP_HISTORY_CORRECTED).selectExpr(*Month._fields).distinct()
-    later = missing_from(stored, books.erp_history.where(f"year > {year}"), Month._fields)
-    warehouse.append(tables.ERP_HISTORY_CORRECTED, later)
+def undo_year_end(warehouse: Warehouse, year: int) -> DataFrame:
+    """Give a corrected December its original rows back, leaving all other months alone, and return the history.
+
+    Years can be undone in any order, and undoing one again changes nothing.
+    """
+    is_corrected = warehouse.note(_is_corrected(year))
+    if is_corrected is None:
+        raise ValueError(f"no year-end correction of {year} has been applied")
+    if is_corrected:
+        with warehouse.transaction():
+            _replace_december(warehouse, year, warehouse.read(tables.ORIGINAL_DECEMBERS, [(year,)]), corrected=False)
     return warehouse.read(tables.ERP_HISTORY_CORRECTED)
 
 
-def undo_year_end(warehouse: Warehouse, year: int) -> DataFrame:
-    """Give a corrected December its original rows back, leaving all other months alone, and return the history."""
-    corrected_years = stored_years(warehouse, tables.ERP_HISTORY_ORIGINAL)
-    if not warehouse.has(tables.ERP_HISTORY_ORIGINAL) or corrected_years not in ([], [year]):
-        raise ValueError(f"no year-end correction of {year} has been applied")
-    scope = [(year,)]
-    december = warehouse.read(tables.ERP_HISTORY_ORIGINAL).where(f"year = {year} AND month = 12")
-    other_months = warehouse.read(tables.ERP_HISTORY_CORRECTED, scope).where("month <> 12")
-    if corrected_years:
-        warehouse.replace(tables.ERP_HISTORY_CORRECTED, stack(other_months, december), scope)
+def store_erp_history(books: Books, warehouse: Warehouse, condition: str = "true") -> DataFrame:
+    """Add to the stored copy of the ERP's history those months that it lacks and that meet a condition."""
+    stored = [month.period for month in stored_months(warehouse, tables.ERP_HISTORY_CORRECTED)]
+    missing = books.erp_history.where(f"{condition} AND NOT {one_of(PERIOD, stored)}")
+    warehouse.append(tables.ERP_HISTORY_CORRECTED, missing)
     return warehouse.read(tables.ERP_HISTORY_CORRECTED)
+
+
+def add_later_months(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
+    """Add the ERP's months after a corrected year that the stored history lacks, unchanged, and return it whole."""
+    return store_erp_history(books, warehouse, f"year > {year}")
+
+
+def correction_effect(warehouse: Warehouse) -> DataFrame:
+    """``year_end.stage_counts`` of the stored history: without the corrections in force (stage 0), and with them."""
+    years = {month.year for month in stored_months(warehouse, tables.ERP_HISTORY_CORRECTED)}
+    corrected = sorted(year for year in years if warehouse.note(_is_corrected(year)))
+    history = warehouse.read(tables.ERP_HISTORY_CORRECTED)
+    untouched = history.where(f"NOT (month = 12 AND {one_of('year', corrected)})")
+    original = stack(untouched, warehouse.read(tables.ORIGINAL_DECEMBERS, [(year,) for year in corrected]))
+    return year_end.stage_counts([original, history])
+
+
+def _replace_december(warehouse: Warehouse, year: int, rows: DataFrame, corrected: bool) -> None:
+    warehouse.replace(tables.ERP_HISTORY_CORRECTED, rows, [Month(year, 12)])
+    warehouse.take_notes({_is_corrected(year): corrected})
+
+
+def _is_corrected(year: int) -> str:
+    return f"December {year} is corrected"

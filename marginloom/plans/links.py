@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.periods import Month, dated_in, months_of, year_and_month
 from marginloom.functions.sql import literal, measures
+from marginloom.links import relinking
 from marginloom.links.proposals import orphan_invoices
 from marginloom.links.sales import shared_order_numbers
 from marginloom.operators.frames import stack
 from marginloom.operators.staging import stage
 from marginloom.operators.timeline import totals_at_closes
+from marginloom.operators.watermarks import changed_blocks
 from marginloom.plans.books import Books
+from marginloom.plans.lineage import Lineage
 from marginloom.plans.stored import stored_years
 from marginloom.review import matches
 from marginloom.session import in_parallel
@@ -37,12 +40,40 @@ _IS_CONFIRMED = f"state = {literal(matches.CONFIRMED)}"
 
 
 def store_order_bridge(books: Books, warehouse: Warehouse) -> DataFrame:
-    """Replace the whole order-to-invoice bridge, and warn of order numbers that several orders hold."""
-    bridge = warehouse.replace(tables.ORDER_BRIDGE, books.order_bridge)
-    shared = shared_order_numbers(bridge).count()
-    if shared:
-        log.warning("%d order numbers are held by several orders; their carrier bills count once for each", shared)
-    return bridge
+    """Replace the whole order-to-invoice bridge, together with the watermark of the sources that it was built from."""
+    lineage = Lineage(books, warehouse, tables.ORDER_BRIDGE)
+    return _publish_bridge(warehouse, books.order_bridge, relinking.bridge_watermark(_bridge_sources(books)), lineage)
+
+
+def refresh_order_bridge(books: Books, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored order bridge up to date with the sources, and return it.
+
+    While their files are the same, nothing is read. Otherwise the watermark shows which rows have arrived, changed or
+    gone, and only the orders that lead to those are linked again. The result equals a bridge built afresh.
+    """
+    books = books.using()
+    if not warehouse.has(tables.ORDER_BRIDGE_WATERMARK):
+        return store_order_bridge(books, warehouse)
+    bridge, lineage = warehouse.read(tables.ORDER_BRIDGE), Lineage(books, warehouse, tables.ORDER_BRIDGE)
+    if not lineage.changes():
+        return bridge
+    sources = _bridge_sources(books)
+    watermark = stage(relinking.bridge_watermark(sources), "watermark")
+    changed = stage(changed_blocks(warehouse.read(tables.ORDER_BRIDGE_WATERMARK), watermark), "changed-blocks")
+    if changed.isEmpty():
+        lineage.record([()])
+        return bridge
+    orders = stage(relinking.affected_orders(sources, changed), "affected-orders")
+    if log.isEnabledFor(logging.INFO):
+        log.info("linking %d orders again, since their documents have changed", orders.count())
+    return _publish_bridge(warehouse, relinking.relink(bridge, sources, changed, orders), watermark, lineage)
+
+
+def with_current_order_bridge(books: Books, warehouse: Warehouse) -> Books:
+    """Books that use the stored order bridge, brought up to date, if there is one."""
+    if "order_bridge" in books.given or not warehouse.has(tables.ORDER_BRIDGE):
+        return books
+    return books.using(order_bridge=refresh_order_bridge(books, warehouse))
 
 
 def store_links(books: Books, warehouse: Warehouse, table: Table, year: int | None = None) -> DataFrame:
@@ -59,31 +90,44 @@ def store_links(books: Books, warehouse: Warehouse, table: Table, year: int | No
 
 def store_all_links(books: Books, warehouse: Warehouse, year: int | None = None) -> None:
     """Replace the whole order bridge, and one year or all years of every other link table, all or nothing."""
+    lineage = Lineage(books, warehouse, tables.SHIPMENT_LINKS)
     books = books if year is None else _linking_one_year(books, warehouse, year)
     books.will_share("shipment_links")
     steps = [partial(store_links, books, warehouse, table, year) for table in LINK_DATES]
     with warehouse.transaction():
         in_parallel(books.spark, [partial(store_order_bridge, books, warehouse), *steps])
+        lineage.record([(linked,) for linked in ([year] if year else linked_years(warehouse))])
+
+
+def linked_years(warehouse: Warehouse) -> list[int]:
+    """The years that have any stored links."""
+    return sorted({year for table in LINK_DATES for year in stored_years(warehouse, table)})
 
 
 def with_stored_links(books: Books, warehouse: Warehouse, years: Collection[int]) -> Books:
     """Books for reports on some years, which read those years' links and match states instead of searching again.
 
-    A year that was never linked is still derived from the sources.
+    A year that was never linked is still derived from the sources. One whose sources or costs have changed since is
+    read as it was stored, with a warning.
     """
 
-    def linked_years(table: Table) -> set[int]:
+    def years_with(table: Table) -> set[int]:
         # Substitutions and proposals are stored with the shipment links, and a linked year may have none.
         witnesses = [table, tables.SHIPMENT_LINKS] if LINK_DATES[table] == "shipped_on" else [table]
         return {year for witness in witnesses if warehouse.has(table) for year in stored_years(warehouse, witness)}
 
     def stored_or_derived(table: Table, name: str, condition: str = "true") -> DataFrame:
         stored = warehouse.read(table, [(year,) for year in years]).where(condition).drop("link_year")
-        if not (missing := sorted(set(years) - linked_years(table))):
+        if not (missing := sorted(set(years) - years_with(table))):
             return stored
         return stack(stored, getattr(books, name).where(dated_in(LINK_DATES[table], months_of(missing))))
 
-    usable = [table for table in LINK_DATES if linked_years(table) & set(years)]
+    if linked := sorted(set(years) & set(linked_years(warehouse))):
+        lineage = Lineage(books.using(), warehouse, tables.SHIPMENT_LINKS)
+        for year in linked:
+            if changes := lineage.changes([year]):
+                log.warning("the links of %d were stored before a change of %s", year, ", ".join(changes))
+    usable = [table for table in LINK_DATES if years_with(table) & set(years)]
     given = {table.name: stored_or_derived(table, table.name) for table in usable if table != tables.MATCH_PROPOSALS}
     if tables.MATCH_PROPOSALS in usable or tables.SHIPMENT_LINKS in usable:
         given["confirmed_matches"] = stored_or_derived(tables.MATCH_PROPOSALS, "confirmed_matches", _IS_CONFIRMED)
@@ -110,6 +154,25 @@ def link_coverage(warehouse: Warehouse, closes: Sequence[Month]) -> DataFrame:
     return totals_at_closes(counts, [name for rows in counts for name in rows.columns[2:]], closes)
 
 
+def _bridge_sources(books: Books) -> relinking.BridgeSources:
+    return relinking.BridgeSources(books.sale_orders, books.sale_docs, books.cross_references, books.customers)
+
+
+def _publish_bridge(warehouse: Warehouse, rows: DataFrame, watermark: DataFrame, lineage: Lineage) -> DataFrame:
+    """Store a bridge and its watermark, all or nothing, and warn of order numbers that several orders hold."""
+
+    def store_bridge() -> DataFrame:
+        bridge = warehouse.replace(tables.ORDER_BRIDGE, rows)
+        if shared := shared_order_numbers(bridge).count():
+            log.warning("%d order numbers are held by several orders; their carrier bills count once for each", shared)
+        return bridge
+
+    with warehouse.transaction():
+        lineage.record([()])
+        store_watermark = partial(warehouse.replace, tables.ORDER_BRIDGE_WATERMARK, watermark)
+        return in_parallel(warehouse.spark, [store_bridge, store_watermark])[0]
+
+
 def _linking_one_year(books: Books, warehouse: Warehouse, year: int) -> Books:
     """Books that link only one year's shipments and receipts.
 
@@ -120,6 +183,7 @@ def _linking_one_year(books: Books, warehouse: Warehouse, year: int) -> Books:
     def entries_of(years: Collection[int]) -> Books:
         return books.using(stock_entries=books.stock_entries.where(dated_in("posting_date", months_of(years))))
 
+    books = books.using(last_year=max(year, books.years[-1]))
     own, neighbours = entries_of([year]), [year - 1, year + 1]
     claims = [*own.share("shipment_links"), warehouse.read(tables.SHIPMENT_LINKS, [(other,) for other in neighbours])]
     if unlinked := set(neighbours) - set(stored_years(warehouse, tables.SHIPMENT_LINKS)):

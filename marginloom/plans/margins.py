@@ -23,7 +23,10 @@ from marginloom.margins.registry import Component, by_pricer, counting
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
 from marginloom.plans.books import Books
-from marginloom.plans.stored import with_prepared_costs, with_stored, with_stored_order_bridge
+from marginloom.plans.costs import with_fresh_costs
+from marginloom.plans.lineage import Lineage
+from marginloom.plans.links import with_current_order_bridge
+from marginloom.plans.stored import stored_months, with_stored
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Scope, Warehouse
@@ -55,11 +58,12 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
 
     A month without certified costs is processed with a warning. A component that fails keeps its earlier rows and is
     reported, and the others go on. Every step replaces its own rows, so a run that was stopped is completed by
-    running it again.
+    running it again. Stored certified costs and a stored order bridge are used, after whatever is stale in them has
+    been redone.
     """
     registry = sync_registry(warehouse, books.registry)
-    books = with_stored_order_bridge(with_stored(books, warehouse), warehouse)
-    books = with_prepared_costs(books, warehouse).using(registry=registry)
+    books = with_current_order_bridge(with_stored(books, warehouse), warehouse)
+    books = with_fresh_costs(books, warehouse).using(registry=registry)
     # The lines are stored when the first component asks for them, while the components' other inputs are computed.
     books.will_store("sales_lines", partial(warehouse.replace, tables.SALES_LINES, scope=books.months))
     failures: dict[str, Exception] = {}
@@ -112,11 +116,14 @@ def store_components(
         books.will_share("sales_lines")
     # A component leaves empty the columns that explain the amounts of the others.
     all_columns = warehouse.read(tables.COMPONENT_LINES, scope=[])
+    lineage = Lineage(books, warehouse, tables.COMPONENT_LINES)
 
     def store(own_codes: Sequence[str]) -> None:
         try:
             rows = stack(all_columns, books.component_rows(own_codes))
             warehouse.replace(tables.COMPONENT_LINES, rows, _component_scope(books, own_codes))
+            months = books.months or stored_months(warehouse, tables.SALES_LINES)
+            lineage.record((code, *month) for code in own_codes for month in months)
         except Exception as error:
             if on_failure is None:
                 raise

@@ -3,21 +3,29 @@
 from __future__ import annotations
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginloom.functions.sql import literal
+from marginloom.functions.periods import PERIOD
+from marginloom.functions.sql import literal, named, one_of
+from marginloom.links.relinking import link_changes
 from marginloom.margins import changes, pricing
-from marginloom.plans import costs, links, loads, margins, reports, reruns, reviews
+from marginloom.margins.assembly import MARGINS
+from marginloom.operators.staging import scratch_path
+from marginloom.plans import closing, costs, links, loads, margins, reports, reruns, reviews, upkeep
 from marginloom.plans.books import Books
 from marginloom.reconciliation import bridge
 from marginloom.session import in_parallel
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
+from marginloom.transport.costs import with_tariff_rule
 
 # Datasets that do not depend on opening values, and so are computed once for the runs before and after.
 _UNCHANGED_BY_RECOST = ("kit_leaves", "tariff", "invoice_shipping")
 _UNCHANGED_BY_LINKS = ("cost_history", "product_cogs")
+_UNCHANGED_BY_DOCUMENTS = ("kit_leaves", "tariff", "carrier_shipments")
+_UNCHANGED_BY_TARIFF = ("carrier_shipments", "invoice_shipping")
 
 
 def monthly_margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +39,47 @@ def prepare_costs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.prepare_costs(books, Warehouse.temporary(spark), books.settings.months)
 
 
+def month_close_run(
+    spark: SparkSession, data_dir: str, first_close: datetime.datetime = datetime.datetime(2026, 1, 6)
+) -> DataFrame:
+    """Every costed month as closed with the documents entered before a given moment, and as closed again with all."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books = books.using(**dict(zip(_UNCHANGED_BY_DOCUMENTS, books.share(*_UNCHANGED_BY_DOCUMENTS))))
+
+    def close(known: Books) -> DataFrame:
+        costs.store_cost_history(known, warehouse)
+        return closing.close_months(known, warehouse, books.settings.months).status
+
+    first, before = close(_entered_before(books, first_close)), warehouse.read(tables.LINE_MARGINS)
+    second, after = close(books), warehouse.read(tables.LINE_MARGINS)
+    return changes.close_changes(first, second, warehouse.read(tables.EXCEPTION_LOG), before, after)
+
+
+def late_invoice_relink(
+    spark: SparkSession, data_dir: str, first_linked: datetime.datetime = datetime.datetime(2026, 10, 6)
+) -> DataFrame:
+    """The orders whose invoice changes when a bridge that was stored at a given moment is brought up to date."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    before = links.store_order_bridge(_entered_before(books, first_linked), warehouse)
+    return link_changes(before, links.refresh_order_bridge(books, warehouse))
+
+
+def stale_results_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed months' margins before and after redoing all that accountants' stored edits made stale."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books = books.using(kit_leaves=books.share("kit_leaves")[0])
+    costs.store_cost_history(books, warehouse)
+    before = closing.close_months(books, warehouse, books.settings.months).status
+
+    reviews.merge_opening_overrides(books, warehouse)
+    reviews.merge_commission_rules(books, warehouse)
+    redone = upkeep.bring_up_to_date(books, warehouse)
+    recertified = [stale.partition.period for stale in redone if stale.table == tables.CERTIFIED_COSTS.name]
+    earlier = named(recertified=one_of(PERIOD, recertified), **{f"{margin}_before": margin for margin in MARGINS})
+    after = closing.month_status(warehouse).selectExpr("year", "month", *MARGINS)
+    return before.selectExpr("year", "month", *earlier).join(after, ["year", "month"])
+
+
 def recost_and_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose first margin changes when the current year is costed again from reviewed opening values."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
@@ -59,6 +108,23 @@ def transport_reprocess(
     return changes.transport_changes(before, after, warehouse.read(tables.LINE_MARGINS))
 
 
+def tariff_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that depend on the tariff, before and after the one derived from this year's bills is in force."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    load = partial(loads.load_tariff, warehouse, books.landed_files)
+    _, shared = in_parallel(spark, [load, partial(books.share, *_UNCHANGED_BY_TARIFF)])
+    books = books.using(**dict(zip(_UNCHANGED_BY_TARIFF, shared)))
+    margins.run_margins(books, warehouse).checked()
+    tariff_before, before = warehouse.read(tables.TARIFF), warehouse.read(tables.LINE_MARGINS)
+
+    reruns.refresh_tariff(books, warehouse, scratch_path(spark, "tariff-file"), books.settings.current_year)
+    (documents,) = books.using(sales_lines=warehouse.read(tables.SALES_LINES)).share("sales_documents")
+    tariffs = tariff_before, warehouse.read(tables.TARIFF)
+    estimates = in_parallel(spark, [partial(with_tariff_rule, documents, tariff) for tariff in tariffs])
+    after = warehouse.read(tables.LINE_MARGINS)
+    return changes.estimate_changes(*estimates, _component(warehouse, pricing.TRANSPORT), before, after)
+
+
 def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose commission changes when accountants' edits of the rules are applied."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
@@ -109,5 +175,10 @@ def link_and_reconcile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _entered_before(books: Books, moment: datetime.datetime) -> Books:
+    is_known = f"created_at < {literal(moment)}"
+    return books.using(sale_docs=books.sale_docs.where(is_known), stock_entries=books.stock_entries.where(is_known))
+
+
 def _component(warehouse: Warehouse, code: str) -> DataFrame:
     return warehouse.read(tables.COMPONENT_LINES, [(code,)])

@@ -21,7 +21,7 @@ from marginloom.reporting import documents, statement
 from marginloom.session import in_parallel
 from marginloom.sources import printouts, tariff_files
 from marginloom.storage import tables
-from marginloom.storage.exports import export
+from marginloom.storage.exports import export_lines
 from marginloom.storage.warehouse import Warehouse
 from marginloom.transport import tariff
 
@@ -53,7 +53,7 @@ def search_documents(books: Books, text: str) -> DataFrame:
 def propose_tariff(
     books: Books, folder: str, year: int | None = None, valid_from: datetime.date | None = None
 ) -> DataFrame:
-    """Derive a tariff from one year's carrier bills, or from each year's, and write it as a file that can be loaded.
+    """Derive a tariff from one year's carrier bills, or from each year's, and write it as a loadable ``tariff.csv``.
 
     The rules are valid from ``valid_from``, by default from 1 January of their year.
     """
@@ -68,9 +68,7 @@ def propose_tariff(
             note="concat('median of ', shipments, ' shipments in ', year)",
         ),
     )
-    # One file, because a generation split over several would replace itself. A tariff has a few rules per band.
-    in_one_file = dated.coalesce(1).sortWithinPartitions("year", "area", "channel", "weight_from")
-    export(tariff_files.as_file_records(in_one_file), folder, "csv")
+    export_lines(tariff_files.as_file_lines(dated), folder, "tariff.csv")
     return rules
 
 
@@ -81,7 +79,7 @@ def store_sales_extract(books: Books, warehouse: Warehouse) -> DataFrame:
 
 def cogs_bridge(books: Books, period: Span, orderless: bool = False) -> DataFrame:
     """The bridge from the cost of goods sold to the accounts. ``orderless`` adds shipments without an order number."""
-    return bridge.full_bridge(bridge_facts(books.using(months=period.months), orderless=orderless), [period])
+    return bridge.full_bridge(bridge_facts(_limited_to(books, [period]), orderless=orderless), [period])
 
 
 def cogs_bridge_detail(
@@ -177,7 +175,11 @@ def bridge_facts(books: Books, by_subject: bool = False, orderless: bool = False
 
 
 def _limited_to(books: Books, periods: Sequence[Span]) -> Books:
-    return books.using(months=sorted({month for period in periods for month in period.months}))
+    """Books for the periods' months. Later years are costed along the way; an earlier one would have no stock."""
+    books = books.using(months=sorted({month for period in periods for month in period.months}), last_year=None)
+    if too_early := [period.year for period in periods if not books.has_costs_of(period.year)]:
+        raise ValueError(f"{min(too_early)} is before the first costed year, {books.settings.first_year}")
+    return books
 
 
 def _margins_of(books: Books, year: int, month: int | None) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marginloom.functions.periods import Month, months_in, year_and_month
+from marginloom.functions.sql import literal
 from marginloom.margins import pricing
 from marginloom.margins.registry import counting
-from marginloom.plans import costs, links, loads, margins, reviews
+from marginloom.plans import costs, links, loads, margins, reports, reviews
 from marginloom.plans.books import Books
-from marginloom.plans.stored import stored_months, with_prepared_costs, with_stored
+from marginloom.plans.stored import stored_months, with_stored
 from marginloom.session import in_parallel
+from marginloom.sources.landed import read_files
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
@@ -27,21 +30,26 @@ def redo_components(
 ) -> DataFrame:
     """Recompute components and margins from the stored sales lines, all or nothing, and return the control table.
 
-    By default that is every active component and every stored month.
+    By default that is every active component and every stored month. A year after the current one gets costs only if
+    it had some before, or has been prepared since.
     """
     months = [month for month in stored_months(warehouse, tables.SALES_LINES) if months is None or month in months]
     control = warehouse.read(tables.MARGIN_CONTROL)
     if not months:
         return control
+    costed = months_in(control.where("NOT cost_warning")) if months[-1].year > books.years[-1] else []
     books = with_stored(books, warehouse).using(
         months=months,
+        last_year=max([books.years[-1], *(month.year for month in costed)]),
         registry=margins.stored_registry(warehouse, books.registry),
         sales_lines=warehouse.read(tables.SALES_LINES, months),
     )
     codes = codes or counting(books.registry)
-    if pricing.COGS in codes:
-        books = with_prepared_costs(books, warehouse)
     with warehouse.transaction():
+        if pricing.COGS in codes:
+            books = costs.with_fresh_costs(books, warehouse)
+        if pricing.TRANSPORT in codes:
+            books = links.with_current_order_bridge(books, warehouse)
         margins.store_components(books, warehouse, codes)
         costed_months = books.certified_costs if pricing.COGS in codes else control.where("NOT cost_warning")
         return margins.store_margins(books, warehouse, costed_months)
@@ -55,11 +63,12 @@ def switch_component(books: Books, warehouse: Warehouse, code: str, active: bool
 
 
 def recost_year(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
-    """Cost a year again, as after a change of opening values, and carry that into its stored months' margins.
+    """Cost a year again, as after a change of opening values, and carry that into its stored costs and margins.
 
     Nothing is published until the end, so a stop leaves the old state readable. Other years are not touched.
     """
-    months = [month for month in stored_months(warehouse, tables.SALES_LINES) if month.year == year]
+    prepared = months_in(warehouse.read(tables.COST_CONTROL)) + stored_months(warehouse, tables.CERTIFIED_COSTS)
+    months = sorted(month for month in {*prepared, *stored_months(warehouse, tables.SALES_LINES)} if month.year == year)
     with warehouse.transaction():
         costs.store_cost_history(books, warehouse, year)
         if months:
@@ -77,6 +86,32 @@ def reprocess_transport(books: Books, warehouse: Warehouse, files: DataFrame) ->
         return redo_components(books.using(order_bridge=bridge), warehouse, [pricing.TRANSPORT])
 
 
+def refresh_tariff(
+    books: Books, warehouse: Warehouse, folder: str, year: int, valid_from: datetime.date | None = None
+) -> DataFrame:
+    """Put the tariff derived from a year's carrier bills into force, all or nothing, and return the control table.
+
+    The rules are written as a file into a new folder, and that file is read back and loaded like any other, except that
+    it is always the newest. It replaces the rules that start on the same day, by default 1 January; a file without
+    rules changes nothing. Transport and the margins are then redone in every stored month from that day on.
+    """
+    valid_from = valid_from or datetime.date(year, 1, 1)
+    stored_books = with_stored(books, warehouse)
+    reports.propose_tariff(stored_books, folder, year, valid_from)
+    first_month = Month(valid_from.year, valid_from.month)
+    with warehouse.transaction():
+        if not warehouse.has(tables.TARIFF):
+            warehouse.replace(tables.TARIFF, stored_books.tariff)
+        replaced = warehouse.read(tables.TARIFF).where(f"valid_from = {literal(valid_from)}")
+        (newest,) = replaced.selectExpr("unix_micros(max(loaded_at))").first()
+        later = f"greatest(received_at, timestamp_micros(bigint({literal(newest)}) + 1)) AS received_at"
+        file = read_files(books.spark, folder, "tariff").selectExpr("* EXCEPT (received_at)", later)
+        if problem := loads.load_tariff(warehouse, file).problems.first():
+            raise ValueError(f"the tariff in {folder} is refused at record {problem.record_no}: {problem.reason}")
+        months = [month for month in stored_months(warehouse, tables.SALES_LINES) if month >= first_month]
+        return redo_components(books, warehouse, [pricing.TRANSPORT], months)
+
+
 def reprice_commissions(books: Books, warehouse: Warehouse, months: Sequence[Month] | None = None) -> DataFrame:
     """Store accountants' edits of the commission rules, and apply them to the given months or to all stored ones."""
     with warehouse.transaction():

@@ -12,13 +12,14 @@ from marginloom.codes import ANY
 from marginloom.costing.erp_history import ITEM_MONTH
 from marginloom.costing.rollforward import stored_overrides
 from marginloom.functions.periods import months_in
-from marginloom.functions.sql import constant_table, literal, named
+from marginloom.functions.sql import constant_table
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import missing_from, upsert
 from marginloom.operators.staging import stage
 from marginloom.plans import loads
 from marginloom.plans.books import Books
-from marginloom.plans.stored import request_history, with_all_requests, with_stored
+from marginloom.plans.fiscal_years import overrides_in_force
+from marginloom.plans.stored import replace_changed, request_history, with_all_requests, with_stored
 from marginloom.reconciliation.ledger import default_account_map
 from marginloom.review import matches, overrides, rules, sign_off
 from marginloom.sources import requests
@@ -34,30 +35,26 @@ def merge_commission_rules(books: Books, warehouse: Warehouse) -> DataFrame:
     stored = warehouse.read(tables.COMMISSION_RULES)
     if stored.isEmpty():
         stored = rules.initial_commission_rules(books.rate_rules)
-    return warehouse.replace(tables.COMMISSION_RULES, rules.apply_rule_requests(stored, books.review_requests))
+    return replace_changed(warehouse, tables.COMMISSION_RULES, rules.apply_rule_requests(stored, books.review_requests))
 
 
 def merge_opening_overrides(books: Books, warehouse: Warehouse, accept_suggestions: bool = True) -> DataFrame:
     """Apply the override requests to the stored overrides, then accept the remaining suggestions in bulk.
 
-    The overrides start as those of the item master. Suggestions are judged on those, as they were before any
-    request, so a second run changes nothing.
+    The overrides start as those of the item master. Suggestions are for the current year, and are judged on the item
+    master's overrides, as they were before any request, so a second run changes nothing.
     """
-    books = with_stored(books, warehouse)
-    stored = books.opening_overrides
-    if not warehouse.has(tables.OPENING_OVERRIDES):
-        stored = stored.selectExpr("*", *named(source=literal(overrides.FROM_ITEM_MASTER)))
-    with warehouse.transaction():
-        decided = warehouse.replace(
-            tables.OPENING_OVERRIDES, overrides.apply_override_requests(stored, books.review_requests)
-        )
-        if accept_suggestions:
-            unedited = books.using(opening_overrides=stored_overrides(books.item_master))
-            accepted = warehouse.append(
-                tables.OPENING_OVERRIDES, overrides.suggested_overrides(decided, unedited.remediation_candidates)
-            )
-            log.info("accepted %d suggested opening costs", accepted.count())
-    return warehouse.read(tables.OPENING_OVERRIDES)
+    books, calendar = with_stored(books, warehouse), books.settings
+    stored = overrides_in_force(books, warehouse)
+    merged = overrides.apply_override_requests(stored, books.review_requests, calendar.override_year)
+    if accept_suggestions:
+        merged = stage(merged, "decided-overrides")
+        unedited = books.using(opening_overrides=stored_overrides(books.item_master, calendar.override_year))
+        suggested = overrides.suggested_overrides(merged, unedited.remediation_candidates, calendar.current_year)
+        accepted = stage(suggested, "accepted-overrides")
+        log.info("accepted %d suggested opening costs", accepted.count())
+        merged = stack(merged, accepted)
+    return replace_changed(warehouse, tables.OPENING_OVERRIDES, merged)
 
 
 def apply_match_decisions(books: Books, warehouse: Warehouse) -> DataFrame:

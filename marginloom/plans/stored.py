@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from marginloom.functions.periods import Month
-from marginloom.functions.sql import literal, one_of
 from marginloom.operators.frames import stack
-from marginloom.plans.books import Books
+from marginloom.operators.staging import stage
+from marginloom.plans.books import Books, CostedYears
+from marginloom.plans.lineage import Lineage
 from marginloom.sources import requests
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 # Inputs that are fed, loaded or edited. Once stored, they are the truth for every job.
 MAINTAINED_INPUTS = (
     tables.MOVEMENTS,
@@ -35,12 +40,7 @@ def with_stored(books: Books, warehouse: Warehouse, *results: Table) -> Books:
     if available:
         books = books.using(**{table.name: warehouse.read(table) for table in available})
     costed_years = stored_years(warehouse, tables.COST_HISTORY)
-    if not costed_years:
-        return books
-    history = warehouse.read(tables.COST_HISTORY)
-    if not set(books.settings.years) <= set(costed_years):
-        history = stack(history, books.cost_history.where(f"NOT {one_of('year', costed_years)}"))
-    return books.using(cost_history=history)
+    return books.using(costed=CostedYears(costed_years, warehouse.read(tables.COST_HISTORY))) if costed_years else books
 
 
 def with_all_requests(books: Books, warehouse: Warehouse) -> Books:
@@ -55,28 +55,46 @@ def request_history(books: Books, warehouse: Warehouse) -> DataFrame:
     return stack(warehouse.read(tables.REQUEST_LOG), requests.parse_requests(books.landed_files))
 
 
-def with_stored_order_bridge(books: Books, warehouse: Warehouse) -> Books:
-    """Books that use the stored order bridge if it was built after their months ended, as a later invoice shows."""
-    if not books.months or "order_bridge" in books.given or not warehouse.has(tables.ORDER_BRIDGE):
-        return books
-    bridge, next_month = warehouse.read(tables.ORDER_BRIDGE), Month.of_period(max(books.months).period + 1)
-    is_outdated = bridge.where(f"invoice_date >= {literal(next_month.first_day)}").isEmpty()
-    return books if is_outdated else books.using(order_bridge=bridge)
-
-
 def with_prepared_costs(books: Books, warehouse: Warehouse) -> Books:
     """Books that take the certified costs of prepared months from the warehouse, and certify the others now.
 
-    A month outside the costed years has costs only once it is prepared.
+    A stale month counts as not prepared. A month outside the books' years has costs only once it is prepared.
     """
-    prepared = stored_months(warehouse, tables.CERTIFIED_COSTS)
-    others = [month for month in books.cost_months if month not in prepared and month.year in books.settings.years]
-    if len(others) == len(books.cost_months):
+    if "certified_costs" in books.given:
         return books
-    costs = warehouse.read(tables.CERTIFIED_COSTS, books.cost_months)
+    stale = stale_cost_months(books, warehouse)
+    prepared = set(stored_months(warehouse, tables.CERTIFIED_COSTS)) - set(stale)
+    others = [month for month in books.cost_months if month not in prepared and books.has_costs_of(month.year)]
+    if len(others) == len(books.cost_months):
+        return books.using() if stale else books
+    costs = warehouse.read(tables.CERTIFIED_COSTS, [month for month in books.cost_months if month in prepared])
     return books.using(certified_costs=stack(costs, books.using(months=others).certified_costs) if others else costs)
 
 
+def stale_cost_months(books: Books, warehouse: Warehouse) -> list[Month]:
+    """Those of the books' months that were prepared from costs which have changed since, each with a warning."""
+    prepared = [month for month in stored_months(warehouse, tables.CERTIFIED_COSTS) if month in books.cost_months]
+    if not prepared:
+        return []
+    lineage = Lineage(books.using(), warehouse, tables.CERTIFIED_COSTS)
+    stale = {month: changes for month in prepared if (changes := lineage.changes(month))}
+    for month, changes in stale.items():
+        log.warning("%d-%02d is certified again: it was prepared before a change of %s", *month, ", ".join(changes))
+    return list(stale)
+
+
+def replace_changed(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Make the rows the table's only ones, and return them. Partitions that already hold them keep their version."""
+    stored = warehouse.read(table)
+    if not warehouse.has(table):
+        return warehouse.replace(table, rows)
+    rows = stage(stack(stored.limit(0), rows).selectExpr(*stored.columns), table.name)
+    changed = stack(rows.exceptAll(stored), stored.exceptAll(rows)).select(*table.partition_by).distinct().collect()
+    if changed:
+        warehouse.replace(table, rows, changed if table.partition_by else None)
+    return warehouse.read(table)
+
+
 def stored_years(warehouse: Warehouse, table: Table) -> list[int]:
     """The years that a table partitioned by year has rows for."""
     return sorted(int(year) for (year,) in warehouse.partitions(table))

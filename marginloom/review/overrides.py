@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marginloom.costing.opening import SUGGESTED
+from marginloom.costing.rollforward import OVERRIDE_KEY
 from marginloom.functions.amounts import quantity
 from marginloom.functions.sql import literal, measures, named, struct
 from marginloom.operators.frames import stack
@@ -15,32 +16,34 @@ from marginloom.sources.requests import REQUEST_ORDER
 FROM_ITEM_MASTER = "STORED"
 FROM_REQUEST = "CERTIFICATO"
 FROM_SUGGESTION = "AUTO_SUGGERITO"
+BY_HAND = "MANUALE"
 
 
-def apply_override_requests(stored: DataFrame, requests: DataFrame) -> DataFrame:
-    """The overrides after accountants' requests.
+def apply_override_requests(stored: DataFrame, requests: DataFrame, default_year: int) -> DataFrame:
+    """The overrides after accountants' requests, each of which concerns the year it names or else the default one.
 
     A cost sets the pure cost and keeps the override's quantity and charges. A removal deletes the override
     whole, so a cost that follows it starts afresh.
     """
-    moment = struct(*REQUEST_ORDER)
+    moment, key = struct(*REQUEST_ORDER), list(OVERRIDE_KEY)
     decisions = (
         requests.where("action = 'override' AND item IS NOT NULL AND (remove OR cost IS NOT NULL)")
-        .groupBy("item")
+        .fillna({"year": default_year})
+        .groupBy(*key)
         .agg(*measures(removed=f"max_by(remove, {moment})", pure_cost=f"max_by(cost, {moment})", wiped="any(remove)"))
     )
-    changes = decisions.join(stored.selectExpr("item", "qty", "charge_cost"), "item", "left").selectExpr(
-        "item",
+    changes = decisions.join(stored.selectExpr(*key, "qty", "charge_cost"), key, "left").selectExpr(
+        *key,
         "removed",
         "pure_cost",
         *named(qty="IF(wiped, NULL, qty)", charge_cost="IF(wiped, NULL, charge_cost)", source=literal(FROM_REQUEST)),
     )
-    return upsert(stored, changes, ["item"], delete="removed")
+    return upsert(stored, changes, key, delete="removed")
 
 
-def suggested_overrides(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """New overrides for the items that have a suggested cost and no override yet."""
+def suggested_overrides(stored: DataFrame, candidates: DataFrame, year: int) -> DataFrame:
+    """New overrides of a year for the items that have a suggested cost and no override in it yet."""
     suggestions = candidates.where(f"bucket = {literal(SUGGESTED)}").selectExpr(
-        "item", *named(pure_cost=quantity("suggested"), source=literal(FROM_SUGGESTION))
+        "item", *named(year=literal(year), pure_cost=quantity("suggested"), source=literal(FROM_SUGGESTION))
     )
-    return stack(stored.limit(0), missing_from(stored, suggestions, ["item"]))
+    return stack(stored.limit(0), missing_from(stored, suggestions, OVERRIDE_KEY))

@@ -45,8 +45,10 @@ def exception_lifecycle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opening_overrides_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening overrides after accountants' decisions and the bulk acceptance of the remaining suggestions."""
-    return reviews.merge_opening_overrides(Books(spark, data_dir), Warehouse.temporary(spark))
+    """The current year's overrides after accountants' decisions and the bulk acceptance of the other suggestions."""
+    books = Books(spark, data_dir)
+    merged = reviews.merge_opening_overrides(books, Warehouse.temporary(spark))
+    return merged.where(f"year = {books.settings.current_year}").drop("year")
 
 
 def commission_rules_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,13 +17,16 @@ class Settings:
 
     Attributes:
         first_year: The first fiscal year whose stock is costed.
-        current_year: The last one. Opening overrides and opening checks apply to it.
+        current_year: The last one, unless a later month is asked for. Opening checks apply to it.
         valuation_month: The last month of the current year that counts for the stock valuation.
+        override_year: The year opened by overrides that name none, as those in the item master. It does not move on
+            with the current year, which would rewrite a closed one.
     """
 
     first_year: int = 2025
     current_year: int = 2026
     valuation_month: int = 4
+    override_year: int = 2026
 
     def __post_init__(self) -> None:
         if self.first_year > self.current_year:

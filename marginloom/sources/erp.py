@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marginloom.functions.sql import literal, measures, named
+from marginloom.operators.frames import stack
+
 SCHEMAS = {
     "sale_docs": """
         sale_doc_id BIGINT, doc_no STRING, doc_type INT, doc_date DATE, customer STRING, project_code STRING,
@@ -70,3 +76,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream insists on a folder unless its path is a glob pattern.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_versions(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each table, a word that changes with the names, sizes or modification times of the files that it reads.
+
+    No file is opened.
+    """
+    listings = [
+        rows.sparkSession.read.format("binaryFile")
+        .load([unquote(file) for file in files])
+        .selectExpr(*named(name=literal(name), file="xxhash64(path, length, modificationTime)"))
+        for name, rows in tables.items()
+        if (files := rows.inputFiles())
+    ]
+    found = stack(*listings).groupBy("name").agg(*measures(version="hex(bit_xor(file))")).collect() if listings else []
+    return dict.fromkeys(tables, "") | dict(found)

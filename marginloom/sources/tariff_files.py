@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from marginloom.codes import ANY
 from marginloom.functions import parsing
-from marginloom.functions.sql import array, first_label, literal, named
+from marginloom.functions.sql import array, constant_table, first_label, literal, named, struct
 from marginloom.functions.text import matches, non_blank
+from marginloom.operators.frames import stack
 from marginloom.operators.merge import newest_version
 from marginloom.sources.landed import ALL_LINES, compute_once, files_of_kind
 
@@ -25,6 +26,15 @@ HEADERS = {
 GENERATION_KEYS = ("valid_from",)
 GENERATION_VERSION = ("loaded_at", "file_id")
 
+_EXPLANATION = """\
+Transport tariff: what one shipment is estimated to cost while no carrier has billed or quoted it.
+UTF-8 text with fields separated by semicolons, decimal commas and dates as YYYY-MM-DD. Lines like this are skipped.
+canale: a sales channel, or * for every channel.
+area: a country such as ITALIA or FRANCIA, ESTERO for any other foreign one, or * for everywhere.
+peso_da_kg, peso_a_kg: the band holds weights from the first up to, but not including, the second.
+costo_eur: euros per shipment.
+valido_dal: the first document date that the rule prices. Loading this file replaces all rules of the same date.
+note: free text."""
 _BLANK_OR_COMMENT = r"^\s*(#|$)"
 _RECORD_FAULTS = {
     "unreadable number": "weight_from IS NULL OR weight_to IS NULL OR cost IS NULL",
@@ -54,11 +64,21 @@ def refusals(landed_files: DataFrame) -> DataFrame:
     return _checked_records(landed_files).where("reason IS NOT NULL").selectExpr("file_id", "record_no", "reason")
 
 
-def as_file_records(rules: DataFrame) -> DataFrame:
-    """Rules as the text columns of a tariff file, with decimal commas."""
+def as_file_lines(rules: DataFrame) -> DataFrame:
+    """The lines of a tariff file in one partition: comments that explain it, the header, and the rules in order.
+
+    It is one file because a generation split over several would replace itself. A tariff has a few rules per band.
+    """
     texts = {field: f"string({field})" for field in HEADERS}
     texts.update({field: f"replace({texts[field]}, '.', ',')" for field in ("weight_from", "weight_to", "cost")})
-    return rules.selectExpr(*named(**{HEADERS[field]: text for field, text in texts.items()}))
+    record = f"""to_csv({struct(**texts)}, map('sep', ';', 'escape', '"'))"""
+    opening = [*(f"# {line}" for line in _EXPLANATION.splitlines()), ";".join(HEADERS.values())]
+    order = ["valid_from", "area", "channel", "weight_from"]
+    lines = stack(
+        constant_table(rules.sparkSession, ["place", "line"], enumerate(opening)),
+        rules.selectExpr(*order, *named(place=str(len(opening)), line=record)),
+    )
+    return lines.coalesce(1).sortWithinPartitions("place", *order).selectExpr("line")
 
 
 def _checked_records(landed_files: DataFrame) -> DataFrame:

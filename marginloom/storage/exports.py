@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Semicolons, a header and doubled quotes: the dialect that Italian spreadsheets open and the tariff loader reads.
+from marginloom.storage.files import Files
+
+# Semicolons, a header and doubled quotes: the dialect that Italian spreadsheets open.
 _CSV_OPTIONS = {"sep": ";", "header": "true", "escape": '"'}
 FORMATS = ("parquet", "csv", "json")
 
@@ -14,3 +16,11 @@ def export(rows: DataFrame, folder: str, file_format: str) -> None:
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
     rows.write.format(file_format).options(**(_CSV_OPTIONS if file_format == "csv" else {})).save(folder)
+
+
+def export_lines(lines: DataFrame, folder: str, file_name: str) -> None:
+    """Write the single partition of a frame of lines as a text file of the given name."""
+    lines.write.text(folder)
+    files = Files(lines.sparkSession, folder)
+    (written,) = files.glob(f"{folder}/part-*")
+    files.rename(written, f"{folder}/{file_name}")

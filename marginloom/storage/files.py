@@ -36,14 +36,18 @@ class Files:
 
     def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears with all its content or not at all. An existing one is never replaced."""
-        target, draft = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file another name, which no file may have yet."""
+        if self.exists(new_path) or not self._system.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
 
     def make_folder_until_exit(self, path: str) -> None:
         """Create a new folder that is removed again when the application ends."""

@@ -53,7 +53,7 @@ COMMISSION_RULES = Table(
     recovery_pct DECIMAL(9, 4), valid_from DATE""",
 )
 OPENING_OVERRIDES = Table(
-    "opening_overrides", f"item STRING, qty {QTY}, pure_cost {QTY}, charge_cost {QTY}, source STRING"
+    "opening_overrides", f"item STRING, year INT, qty {QTY}, pure_cost {QTY}, charge_cost {QTY}, source STRING", BY_YEAR
 )
 CLOSED_MONTHS = Table("closed_months", "year INT, month INT, user_name STRING, decided_at TIMESTAMP")
 CERTIFICATIONS = Table(
@@ -81,8 +81,8 @@ EXCEPTION_LOG = Table(
 COST_CONTROL = Table(
     "cost_control", "year INT, month INT, stock_items BIGINT, kits BIGINT, open_exceptions BIGINT, status STRING"
 )
-ERP_HISTORY_CORRECTED = Table("erp_history_corrected", _ERP_HISTORY, BY_YEAR)
-ERP_HISTORY_ORIGINAL = Table("erp_history_original", f"{_ERP_HISTORY}, corrected_year INT", ("corrected_year",))
+ERP_HISTORY_CORRECTED = Table("erp_history_corrected", _ERP_HISTORY, BY_MONTH)
+ORIGINAL_DECEMBERS = Table("original_decembers", _ERP_HISTORY, BY_YEAR)
 
 # Margins.
 SALES_LINES = Table(
@@ -129,6 +129,7 @@ SALES_EXTRACT = Table(
 ORDER_BRIDGE = Table(
     "order_bridge", "order_id BIGINT, order_no STRING, route INT, invoice_id BIGINT, invoice_date DATE, mode STRING"
 )
+ORDER_BRIDGE_WATERMARK = Table("order_bridge_watermark", "source STRING, block BIGINT, checksum DECIMAL(38, 0)")
 SHIPMENT_LINKS = Table(
     "shipment_links",
     """entry_id BIGINT, customer STRING, shipped_on DATE, order_id BIGINT, order_no STRING, invoice_id BIGINT,

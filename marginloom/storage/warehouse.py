@@ -8,16 +8,18 @@ that stops leaves the last published state, and a frame that was read earlier ke
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 from pathlib import PurePosixPath
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -79,8 +81,13 @@ class Warehouse:
 
     def read(self, table: Table, scope: Scope = None) -> DataFrame:
         """The table's rows within the scope; none if it was never written."""
-        folders = self._state.get(table.name, [])
-        return self._scan(table, [folder for folder in folders if _within(table, folder, scope)])
+        return self._scan(table, self._in_force(table, scope))
+
+    def version(self, table: Table, scope: Scope = None) -> str | None:
+        """A word that changes whenever rows within the scope are written; empty without rows, None without a table."""
+        if folders := self._in_force(table, scope):
+            return hashlib.sha256("\n".join(sorted(folders)).encode()).hexdigest()[:16]
+        return "" if self.has(table) else None
 
     def replace(self, table: Table, rows: DataFrame, scope: Scope = None) -> DataFrame:
         """Make the given rows the only ones within the scope, and return them as stored.
@@ -114,21 +121,32 @@ class Warehouse:
                 self._open_transactions -= 1
                 self._publish()
 
+    def note(self, subject: str, default: Any = None) -> Any:
+        """What a job has noted on a subject."""
+        return self._state.get(subject, default)
+
+    def take_notes(self, notes: Mapping[str, Any]) -> None:
+        """Publish small JSON values like changes to tables. Subjects are several words, so none is a table's name."""
+        with self._lock:
+            self._state.update(notes)
+            self._publish()
+
     def last_batch(self, stream: str) -> int:
         """The id of the last batch that a stream has recorded, -1 before its first."""
-        return self._state.get(f"last batch of {stream}", -1)
+        return self.note(f"last batch of {stream}", -1)
 
     def record_batch(self, stream: str, batch_id: int) -> None:
         """Note a batch as done. Inside a transaction, the note is published together with the batch's rows."""
-        with self._lock:
-            self._state[f"last batch of {stream}"] = batch_id
-            self._publish()
+        self.take_notes({f"last batch of {stream}": batch_id})
 
     def superseded_folders(self, table: Table) -> list[str]:
         """The table's folders that are not in force. While no job runs, a retention policy may delete them."""
         in_force = set(self._state.get(table.name, []))
         return [f"{self.root}/{table.name}/{folder}" for folder in self._folders(table, "*") if folder not in in_force]
 
+    def _in_force(self, table: Table, scope: Scope) -> list[str]:
+        return [folder for folder in self._state.get(table.name, []) if _within(table, folder, scope)]
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         location = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(table.schema)

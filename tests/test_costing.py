@@ -60,8 +60,9 @@ def test_the_average_is_rolled_forward_and_its_split_survives_the_year_end(tap_b
     assert values(tap_books.costs_as_of.where("year = 2025 AND month = 12"), "cost", "months_back") == [(14, 9)]
 
 
-def test_an_override_opens_only_the_current_year(spark, tap_books):
-    override = constant_table(spark, ["item", "qty", "pure_cost", "charge_cost"], [("TAP", None, 7, None)])
+def test_an_override_opens_only_its_own_year(spark, tap_books):
+    columns = ["item", "year", "qty", "pure_cost", "charge_cost"]
+    override = constant_table(spark, columns, [("TAP", 2026, None, 7, None)])
     seeds = rollforward.opening_seeds(tap_books.using(opening_overrides=override).stock_ledger)
     assert values(seeds, "year", "qty", "pure_cost", "charge_cost") == [(2025, 10, 10, 0), (2026, 4, 7, 0)]
 

@@ -127,8 +127,8 @@ def test_repricing_a_month_leaves_no_stale_commission(spark, books, stored):
 
 
 def test_a_recost_is_all_or_nothing_and_leaves_other_years_alone(spark, books, stored, monkeypatch):
-    columns = ["item", "qty", "pure_cost", "charge_cost", "source"]
-    stored.replace(tables.OPENING_OVERRIDES, constant_table(spark, columns, [("TAP", None, 30, 1, "CERTIFICATO")]))
+    columns = ["item", "year", "qty", "pure_cost", "charge_cost", "source"]
+    stored.replace(tables.OPENING_OVERRIDES, constant_table(spark, columns, [("TAP", 2026, None, 30, 1, "MANUALE")]))
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(margins, "store_margins", stop)
         reruns.recost_year(books, stored, 2026)
