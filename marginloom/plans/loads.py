@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -41,9 +42,15 @@ class Load:
     problems: DataFrame
 
 
+def parse_carrier_files(files: carrier_files.CarrierFiles) -> Load:
+    """The files' shipments and the refused files, both from one pass over the text. Nothing is loaded yet."""
+    records = stage(carrier_files.parse_records(files), "carrier-records")
+    return Load(carrier_files.shipments_in(records), carrier_files.refusals_in(records))
+
+
 def load_carrier_bills(
     warehouse: Warehouse,
-    files: DataFrame,
+    files: carrier_files.CarrierFiles,
     carrier: str | None = None,
     destination: str | None = None,
     year: int | None = None,
@@ -55,16 +62,17 @@ def load_carrier_bills(
     """
     filters = {"carrier": carrier, "destination": destination, "year": year, "month": month}
     wanted = " AND ".join(f"{column} = {literal(value)}" for column, value in filters.items() if value is not None)
+    parsed = parse_carrier_files(files)
 
     def store() -> DataFrame:
-        incoming = stage(carrier_files.parse_shipments(files).where(wanted or "true"), "carrier-bills")
+        incoming = parsed.rows.where(wanted or "true")
         months = months_in(incoming)
         stored = warehouse.read(tables.CARRIER_SHIPMENTS, months)
         merged = replace_versions(stored, incoming, carrier_files.BILL_KEYS, carrier_files.BILL_VERSION)
         in_force = warehouse.replace(tables.CARRIER_SHIPMENTS, merged, months).where(wanted or "true")
         return in_force.join(incoming.selectExpr("file_id").distinct(), "file_id", "left_semi")
 
-    load = _load(warehouse, files, "carrier", store)
+    load = _load(warehouse, store, partial(report_problems, warehouse, parsed.problems, "carrier"))
     if log.isEnabledFor(logging.INFO):
         for figures in bill_summary(load.rows).toLocalIterator():
             log.info("loaded for %s: %d shipments costing %s euros, in %s", *figures)
@@ -107,7 +115,7 @@ def load_tariff(warehouse: Warehouse, files: DataFrame, dry_run: bool = False) -
         )
         return incoming
 
-    return _load(warehouse, files, "tariff", store)
+    return _load(warehouse, store, partial(record_problems, warehouse, files, "tariff"))
 
 
 def load_fx_rates(warehouse: Warehouse, files: DataFrame) -> Load:
@@ -118,7 +126,7 @@ def load_fx_rates(warehouse: Warehouse, files: DataFrame) -> Load:
         warehouse.replace(tables.FX_QUOTES, fx_files.latest_quotes(stack(warehouse.read(tables.FX_QUOTES), incoming)))
         return incoming
 
-    return _load(warehouse, files, "fx", store)
+    return _load(warehouse, store, partial(record_problems, warehouse, files, "fx"))
 
 
 def log_requests(warehouse: Warehouse, files: DataFrame) -> Load:
@@ -128,28 +136,34 @@ def log_requests(warehouse: Warehouse, files: DataFrame) -> Load:
         new = missing_from(warehouse.read(tables.REQUEST_LOG), requests.parse_requests(files), ["file_id", "line_no"])
         return warehouse.append(tables.REQUEST_LOG, new)
 
-    return _load(warehouse, files, "requests", store)
+    return _load(warehouse, store, partial(record_problems, warehouse, files, "requests"))
 
 
 def all_problems(files: DataFrame) -> DataFrame:
     """Everything that a load of the files would refuse, with the ``kind`` of file."""
-    return stack(*(_problems(files, kind) for kind in PROBLEM_FINDERS))
+    return stack(*(_of_kind(find(files), kind) for kind, find in PROBLEM_FINDERS.items()))
 
 
 def record_problems(warehouse: Warehouse, files: DataFrame, kind: str) -> DataFrame:
-    """Add every fault in the files of one kind to the stored ones, warn of their number, and return them."""
-    problems, scope = stage(_problems(files, kind), "file-problems"), [(kind,)]
-    warehouse.append(tables.FILE_PROBLEMS, problems.subtract(warehouse.read(tables.FILE_PROBLEMS, scope)))
-    if count := problems.count():
-        log.warning("%d %s files or records were refused; the table file_problems has each reason", count, kind)
-    return problems.drop("kind")
+    """Find every fault in the files of one kind, and ``report_problems``."""
+    return report_problems(warehouse, stage(PROBLEM_FINDERS[kind](files), "file-problems"), kind)
+
+
+def report_problems(warehouse: Warehouse, problems: DataFrame, kind: str) -> DataFrame:
+    """Add faults to the stored ones, warn of their number and where to find them, and return them."""
+    new = _of_kind(problems, kind).subtract(warehouse.read(tables.FILE_PROBLEMS, [(kind,)]))
+    count, _ = in_parallel(warehouse.spark, [problems.count, partial(warehouse.append, tables.FILE_PROBLEMS, new)])
+    if count:
+        place = f"{warehouse.root}/{tables.FILE_PROBLEMS.name}"
+        log.warning("%d %s files or records were refused; each reason is in %s", count, kind, place)
+    return problems
 
 
-def _problems(files: DataFrame, kind: str) -> DataFrame:
-    return PROBLEM_FINDERS[kind](files).selectExpr(*named(kind=literal(kind)), "*")
+def _of_kind(problems: DataFrame, kind: str) -> DataFrame:
+    return problems.selectExpr(*named(kind=literal(kind)), "*")
 
 
-def _load(warehouse: Warehouse, files: DataFrame, kind: str, store: Callable[[], DataFrame]) -> Load:
-    """Run ``store`` and record the files' faults, publishing both together."""
+def _load(warehouse: Warehouse, store: Callable[[], DataFrame], report: Callable[[], DataFrame]) -> Load:
+    """Store the files' rows and their faults side by side, and publish both together."""
     with warehouse.transaction():
-        return Load(*in_parallel(warehouse.spark, [store, lambda: record_problems(warehouse, files, kind)]))
+        return Load(*in_parallel(warehouse.spark, [store, report]))

@@ -8,9 +8,12 @@ from marginloom.functions import parsing
 from marginloom.functions.amounts import money, or_zero
 from marginloom.functions.sql import literal, measures, named, struct
 from marginloom.functions.text import non_blank
-from marginloom.operators.frames import stack
 from marginloom.operators.merge import newest_version
-from marginloom.sources.landed import NON_EMPTY_LINES, compute_once, files_of_kind
+from marginloom.sources.landed import compute_once
+from marginloom.sources.split_files import SplitFiles, split_bodies
+
+# Rows shaped like ``landed_files``, or files of any size from ``split_files.split_folder``.
+CarrierFiles = DataFrame | SplitFiles
 
 # Each field and the header that names it, in normalised spelling.
 HEADERS = {
@@ -48,75 +51,56 @@ _PLAIN = "aaaaeeeeiiiioooouuuuAAAAEEEEIIIIOOOOUUUU"
 _PUNCTUATION = ".'`’"
 
 
-def parse_shipments(landed_files: DataFrame) -> DataFrame:
+def parse_shipments(files: CarrierFiles) -> DataFrame:
     """One typed row per record that has a year and a month, from every file that has the mandatory columns."""
-    shipment_total = money(f"coalesce(total, {or_zero('freight')} + {or_zero('extras')})")
-    return (
-        _records(landed_files)
-        .where("year IS NOT NULL AND month IS NOT NULL")
-        .selectExpr("* EXCEPT (total, loaded_at)", *named(total=shipment_total), "loaded_at")
-    )
+    return shipments_in(parse_records(files))
 
 
-def current_shipments(landed_files: DataFrame) -> DataFrame:
+def current_shipments(files: CarrierFiles) -> DataFrame:
     """The shipments in force once all files are loaded: for each bill, those of its newest file."""
-    return newest_version(parse_shipments(landed_files), BILL_KEYS, BILL_VERSION)
+    return newest_version(parse_shipments(files), BILL_KEYS, BILL_VERSION)
 
 
-def refused_files(landed_files: DataFrame) -> DataFrame:
-    """The files that cannot be loaded, with the columns they lack."""
-    return (
-        _layouts(landed_files)
-        .where("missing <> ''")
-        .selectExpr("file_id", "int(NULL) AS record_no", "'missing columns: ' || missing AS reason")
-    )
+def refused_files(files: CarrierFiles) -> DataFrame:
+    """The files that cannot be loaded, with the columns they lack. No record is parsed."""
+    return refusals_in(_with_layout(_split(files).parts.where("is_first")))
 
 
-def preview_files(landed_files: DataFrame) -> DataFrame:
+def preview_files(files: CarrierFiles) -> DataFrame:
     """What each file holds: whether it would be accepted, its records, and the bills they belong to."""
     lists = {f"{key}s": f"sort_array(collect_set({key}))" for key in ("carrier", "destination", "year", "month")}
-    return (
-        stack(
-            _layouts(landed_files).selectExpr("file_id", "missing = '' AS accepted"),
-            _records(landed_files).selectExpr("file_id", "record_no", *BILL_KEYS),
-        )
-        .groupBy("file_id")
-        .agg(*measures(accepted="max(accepted)", records="count(record_no)", **lists))
+    figures = measures(accepted="max(missing = '')", records="count_if(record_no > 0)", **lists)
+    return parse_records(files).groupBy("file_id").agg(*figures)
+
+
+def shipments_in(records: DataFrame) -> DataFrame:
+    """Those of ``parse_records`` that are shipments."""
+    shipment_total = money(f"coalesce(total, {or_zero('freight')} + {or_zero('extras')})")
+    return records.where("year IS NOT NULL AND month IS NOT NULL").selectExpr(
+        "* EXCEPT (missing, total, loaded_at)", *named(total=shipment_total), "loaded_at"
     )
 
 
-def _layouts(landed_files: DataFrame) -> DataFrame:
-    """Each file with its separator, the position of every field (0 if absent), and the mandatory ones it misses."""
-    first_line = r"trim(TRAILING '\r' FROM substring_index(trim(LEADING '\r\n' FROM body), '\n', 1))"
-    folded = f"lower(translate({first_line}, {literal(_ACCENTED + _PUNCTUATION)}, {literal(_PLAIN)}))"
-    names = f"transform({parsing.csv_fields('header', 'separator')}, name -> trim(name))"
-    positions = struct(**{field: f"int(array_position(names, {literal(name)}))" for field, name in HEADERS.items()})
-    absent = ", ".join(f"IF(positions.{field} = 0, {literal(HEADERS[field])}, NULL)" for field in MANDATORY_FIELDS)
-    return (
-        files_of_kind(landed_files, "carrier")
-        # Text compresses so well that one input split can hold far more parsing than a task should do.
-        .hint("rebalance", "file_id")
-        .selectExpr("*", f"regexp_replace({folded}, '  +', ' ') AS header")
-        .selectExpr("*", *named(separator=parsing.commonest_separator("header")))
-        .selectExpr("*", *named(names=names))
-        .transform(compute_once, "positions", positions)
-        .selectExpr("*", f"concat_ws(', ', {absent}) AS missing")
+def refusals_in(records: DataFrame) -> DataFrame:
+    """Those of ``parse_records`` that stand for a refused file, with the ``reason``."""
+    return records.where("missing <> ''").selectExpr(
+        "file_id", "int(NULL) AS record_no", "'missing columns: ' || missing AS reason"
     )
 
 
-def _records(landed_files: DataFrame) -> DataFrame:
-    """Every record of the accepted files, typed."""
+def parse_records(files: CarrierFiles) -> DataFrame:
+    """Every record of the accepted files, typed, and an empty record 0 of every file with its ``missing`` columns."""
+    files = _split(files)
     texts = {field: non_blank(f"get(fields, positions.{field} - 1)") for field in HEADERS}
     return (
-        _layouts(landed_files)
-        .where("missing = ''")
-        .selectExpr("*", f"posexplode({NON_EMPTY_LINES}) AS (record_no, line)")
-        .where("record_no > 0")
+        files.with_lines(_with_layout(files.parts))
+        .where("missing = '' OR record_no = 0")
         .transform(compute_once, "fields", parsing.csv_fields("line", "separator"))
-        .selectExpr("file_id", "record_no", "received_at", *named(**texts))
+        .selectExpr("file_id", "record_no", "missing", "received_at", *named(**texts))
         .selectExpr(
             "file_id",
             "record_no",
+            "missing",
             *named(
                 year=parsing.whole_number("year"),
                 month=parsing.whole_number("month"),
@@ -140,3 +124,22 @@ def _records(landed_files: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+def _split(files: CarrierFiles) -> SplitFiles:
+    return files if isinstance(files, SplitFiles) else split_bodies(files, "carrier")
+
+
+def _with_layout(parts: DataFrame) -> DataFrame:
+    """Add the file's separator, the position of every field (0 if absent), and the mandatory ones it misses."""
+    folded = f"lower(translate(header, {literal(_ACCENTED + _PUNCTUATION)}, {literal(_PLAIN)}))"
+    names = f"transform({parsing.csv_fields('plain_header', 'separator')}, name -> trim(name))"
+    positions = struct(**{field: f"int(array_position(names, {literal(name)}))" for field, name in HEADERS.items()})
+    absent = ", ".join(f"IF(positions.{field} = 0, {literal(HEADERS[field])}, NULL)" for field in MANDATORY_FIELDS)
+    return (
+        parts.selectExpr("*", f"regexp_replace({folded}, '  +', ' ') AS plain_header")
+        .selectExpr("*", *named(separator=parsing.commonest_separator("plain_header")))
+        .selectExpr("*", *named(names=names))
+        .transform(compute_once, "positions", positions)
+        .selectExpr("*", f"concat_ws(', ', {absent}) AS missing")
+    )

@@ -11,11 +11,11 @@ from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
 
 
-def carrier_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every shipment in the carriers' files as a typed row. Refused files are recorded and counted."""
-    files = Books(spark, data_dir).landed_files
-    loads.record_problems(Warehouse.temporary(spark), files, "carrier")
-    return carrier_files.parse_shipments(files).drop("loaded_at")
+def carrier_file_parse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every shipment in the carriers' files as a typed row. Refused files are counted, and listed in the warehouse."""
+    parsed = loads.parse_carrier_files(Books(spark, data_dir).landed_files)
+    loads.report_problems(warehouse or Warehouse.temporary(spark), parsed.problems, "carrier")
+    return parsed.rows.drop("loaded_at")
 
 
 def carrier_invoice_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +49,10 @@ def stock_report_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return printouts.stock_report(Books(spark, data_dir).landed_files)
 
 
-def review_requests_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accountants' requests as one typed table without repeats. Unreadable lines are recorded and counted."""
+def review_requests_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Accountants' requests, typed and without repeats. Unreadable lines are counted, and listed in the warehouse."""
     books = Books(spark, data_dir)
-    loads.record_problems(Warehouse.temporary(spark), books.landed_files, "requests")
+    loads.record_problems(warehouse or Warehouse.temporary(spark), books.landed_files, "requests")
     return books.review_requests
 
 
