@@ -49,7 +49,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 def run_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder, which is removed when the application ends.
 
-    The shared folder is ``spark.checkpoint.dir``, or Spark's SQL warehouse where the session names none.
+    The shared folder is ``spark.checkpoint.dir``, or Spark's SQL warehouse where the session names none. A cluster has
+    to name one of the two, since the default warehouse is a folder that only the driver sees.
     """
     with _run_folders_lock:
         shared = _shared_folder(spark)
@@ -69,9 +70,11 @@ def use_on_a_single_machine(folder: str) -> None:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     on_one_machine = context.master.partition("[")[0] == "local"
-    return (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or (on_one_machine and _single_machine_folder)
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if on_one_machine:
+        return _single_machine_folder or warehouse
+    if warehouse.startswith("file:") and warehouse.rstrip("/").endswith("/spark-warehouse"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return warehouse

@@ -15,9 +15,14 @@ RATE_VERSION = ("loaded_at", "file_id", "position")
 _CUBE = "*[local-name() = 'Cube']"
 _FIRST_DAY = f"(//{_CUBE}[@time])[1]"
 _QUOTES = f"{_FIRST_DAY}//{_CUBE}[@currency and @rate]"
+# What may precede the root. A document type is skipped unread, so that no file can make a task expand or fetch anything.
+_REMARK = r"<!--(?:[^-]++|-[^-])*+-->|<\?(?:[^?]++|\?(?!>))*+\?>"
+_STRING = r""""[^"]*+"|'[^']*+'"""
+_DECLARATIONS = rf"""\[(?:[^\]"'<]++|{_STRING}|{_REMARK}|<)*+\]\s*+"""
+_DOCUMENT_TYPE = rf"""<!DOCTYPE(?:[^>\["']++|{_STRING})*+(?:{_DECLARATIONS})?>"""
+_PROLOG = rf"\A(?:<\?xml\s[^>]*>)?(?:(?:\s++|{_REMARK})*+{_DOCUMENT_TYPE})?"
 # XPath fails the job on broken XML, and the lenient reader overlooks what follows the root. So a file is put inside an
 # element of ours that ends in a marker: it parses only if that is reached, and is then checked for a single root.
-_PROLOG = r"\A(?:<\?xml\s[^>]*>)?(?:\s*<!DOCTYPE[^>\[]*>)?"
 _CONTENT = f"regexp_replace(body, {literal(_PROLOG)}, '')"
 _WRAPPED = f"'<landed_file>' || {_CONTENT} || '<landed_end>1</landed_end></landed_file>'"
 _PARSED = "from_xml(wrapped, 'landed_end INT, _corrupt_record STRING')"

@@ -233,7 +233,7 @@ def test_every_refused_file_is_recorded_and_counted(make_books, warehouse, caplo
     for _ in range(2):
         loads.record_problems(warehouse, files, "carrier")
     assert values(warehouse.read(tables.FILE_PROBLEMS), "reason") == ["missing columns: totale"] * 25
-    assert "25 carrier files" in caplog.text
+    assert "25 carrier files" in caplog.text and f"{warehouse.root}/file_problems" in caplog.text
 
 
 def test_a_load_sums_only_the_bills_that_are_in_force(make_books, warehouse):
@@ -255,7 +255,14 @@ def test_a_load_sums_only_the_bills_that_are_in_force(make_books, warehouse):
 def test_the_dated_rates_are_found_at_any_depth_but_only_in_well_formed_files(make_books):
     day = "<Cube time='2026-01-02'><Cube currency='USD' rate='1.1'/></Cube>"
     readable = [day, f"<?xml version='1.0'?>\n<E><A><Cube>{day}</Cube></A><Cube time='2026-01-03'/></E>\n<!-- end -->"]
+    prologs = [
+        "<!DOCTYPE E [<!ELEMENT E ANY>]>",
+        "<?xml version='1.0'?>\n<!-- daily - rates -->\n<?page 1?><!DOCTYPE E SYSTEM 'a>b.dtd'>",
+        """<!DOCTYPE E [<!-- don't ]> stop --><!ATTLIST E note CDATA "]>">] >""",
+    ]
+    readable += [f"{prolog}<E>{day}</E>" for prolog in prologs]
     broken = [f"<E>{day}</E><E>", f"<E>{day}</E><E/>", f"<E>&nbsp;{day}</E>", f"<E a='1' a='2'>{day}</E>", "", "text"]
+    broken += [f"<!DOCTYPE E [<!ELEMENT E ANY><E>{day}</E>", f"<E>{day}</E><!DOCTYPE E>"]
     files = make_books(landed_files=[landed(n, "fx", body) for n, body in enumerate(readable + broken)]).landed_files
     assert values(fx_files.parse_quotes(files), "rate_date", "rate") == [("2026-01-02", 1.1)] * len(readable)
     assert values(fx_files.unreadable_files(files), "reason") == ["not well-formed XML"] * len(broken)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
 from marginloom import Month, Warehouse
 from marginloom.functions.sql import constant_table
-from marginloom.operators.staging import short_lived_scratch, stage
+from marginloom.operators.staging import run_folder, short_lived_scratch, stage
 from marginloom.session import in_parallel
 from marginloom.storage.files import Files
 from marginloom.storage.warehouse import Table, WriteConflict
@@ -108,3 +109,10 @@ def test_two_jobs_that_publish_different_tables_at_the_same_moment_both_succeed(
     warehouse.record_batch("ours", 2)
     latest = Warehouse(spark, warehouse.root)
     assert (latest.last_batch("theirs"), latest.last_batch("ours")) == (1, 2)
+
+
+def test_a_cluster_never_stages_in_the_drivers_default_warehouse():
+    cluster = Mock(conf={"spark.sql.warehouse.dir": "file:/home/jobs/spark-warehouse"})
+    cluster.sparkContext = Mock(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        run_folder(cluster)
