@@ -10,6 +10,7 @@ from marginloom.functions.amounts import exact_value, money, or_zero, quantity,
 from marginloom.functions.periods import year_and_month
 from marginloom.functions.sql import literal, measures, named, one_of
 from marginloom.functions.text import non_blank
+from marginloom.sources.masters import without_packaging
 
 IS_PURCHASE = f"(movement_type = {codes.PURCHASE})"
 IS_SHIPMENT = f"(movement_type = {codes.SHIPMENT})"
@@ -39,13 +40,9 @@ MOVEMENT_AMOUNTS = {
 MOVEMENT_QUANTITIES = tuple(name for name in MOVEMENT_AMOUNTS if name.endswith("_qty"))
 
 
-def stock_lines(stock_entries: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per line of the entries, with the entry's columns. A blank ``item`` is null.
-
-    With ``keep_empty``, an entry without lines gets one blank line.
-    """
-    each_line = f"{'explode_outer' if keep_empty else 'explode'}(entry_lines) AS line"
-    return stock_entries.selectExpr("* EXCEPT (entry_lines)", each_line).selectExpr(
+def stock_lines(stock_entries: DataFrame) -> DataFrame:
+    """One row per line of the entries, with the entry's columns. A blank ``item`` is null."""
+    return stock_entries.selectExpr("* EXCEPT (entry_lines)", "explode(entry_lines) AS line").selectExpr(
         "* EXCEPT (line)",
         *year_and_month("posting_date"),
         *named(item=non_blank("line.item"), qty=quantity(or_zero("line.qty")), amount=money(or_zero("line.amount"))),
@@ -57,6 +54,13 @@ def item_lines(stock_entries: DataFrame) -> DataFrame:
     return stock_lines(stock_entries).where("item IS NOT NULL")
 
 
+def product_lines(stock_entries: DataFrame, item_master: DataFrame) -> DataFrame:
+    """The stock lines that are not packaging, with their ``euro_value`` and what says which movement they are."""
+    entry = "entry_id", "posting_date", "year", "month", "cancelled", "movement_type", "reason", "party"
+    lines = stock_lines(stock_entries).selectExpr(*entry, "item", "qty", *named(euro_value=EURO_VALUE))
+    return without_packaging(lines, item_master)
+
+
 def monthly_movements(stock_entries: DataFrame) -> DataFrame:
     """The ``MOVEMENT_AMOUNTS`` of uncancelled entries per item and posting month, and when they last changed."""
     classified = item_lines(stock_entries.where("NOT cancelled")).selectExpr(

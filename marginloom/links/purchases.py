@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marginloom import codes
-from marginloom.costing.movements import EURO_VALUE, IS_PURCHASE, stock_lines
+from marginloom.costing.movements import IS_PURCHASE
 from marginloom.functions.amounts import exact_value
 from marginloom.functions.sql import first_label, literal, measures, named
 from marginloom.operators.frames import least_per_key
 from marginloom.operators.joins import join_neighbours
 from marginloom.reconciliation.ledger import PURCHASES
-from marginloom.sources.masters import without_packaging
 
 # A receipt's invoice accrues within this many days of it.
 MAX_ACCRUAL_DAYS = 365
@@ -38,20 +37,16 @@ def note_invoices(purchase_docs: DataFrame, cross_references: DataFrame) -> Data
 
 
 def receipt_invoices(
-    stock_entries: DataFrame,
-    item_master: DataFrame,
-    purchase_docs: DataFrame,
-    cross_references: DataFrame,
-    postings: DataFrame,
+    product_lines: DataFrame, purchase_docs: DataFrame, cross_references: DataFrame, postings: DataFrame
 ) -> DataFrame:
     """Each receipt of products with its value, and the invoice that accrued first for its delivery note.
 
     The accrual date, not the invoice date, decides in which period the accounts show a purchase.
     """
     receipts = (
-        without_packaging(stock_lines(stock_entries.where(IS_GOODS_RECEIPT)), item_master)
+        product_lines.where(IS_GOODS_RECEIPT)
         .groupBy("entry_id", "posting_date", "year")
-        .agg(*measures(value=exact_value(f"sum({EURO_VALUE})")))
+        .agg(*measures(value=exact_value("sum(euro_value)")))
         .withColumnRenamed("posting_date", "received_on")
     )
     notes_of_entries = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marginloom import codes
-from marginloom.costing.movements import IS_SHIPMENT, item_lines
+from marginloom.costing.movements import IS_SHIPMENT
 from marginloom.costing.rollforward import with_unit_cost
 from marginloom.functions.amounts import denoised, or_zero
 from marginloom.functions.sql import literal, measures, named
@@ -18,14 +18,19 @@ from marginloom.sources.masters import expand_kits, without_packaging
 
 _SHIPMENT = ("entry_id", "invoice_id", "shipped_on")
 _INVOICE_MONTH = ("invoice_id", "year", "month")
+_NO_FREIGHT = f"item <> {literal(codes.FREIGHT_ITEM)}"
 
 
-def suspect_shipments(
-    shipment_links: DataFrame, stock_entries: DataFrame, sale_doc_details: DataFrame, item_master: DataFrame
-) -> DataFrame:
+def invoiced_products(sale_doc_details: DataFrame, item_master: DataFrame) -> DataFrame:
+    """The ``qty`` of each product on each invoice, a kit counting as its components."""
+    lines = expand_kits(invoice_lines(sale_doc_details), item_master).where(_NO_FREIGHT)
+    by_product = without_packaging(lines, item_master).groupBy("invoice_id", "item")
+    return by_product.agg(*measures(qty="sum(abs(qty) * units)")).where("qty <> 0")
+
+
+def suspect_shipments(shipment_links: DataFrame, product_lines: DataFrame, invoiced: DataFrame) -> DataFrame:
     """The invoiced shipments that hold products which their invoice lacks, listed as ``substitute_items``."""
-    sent = shipment_links.where("invoice_id IS NOT NULL").join(_shipped(stock_entries, item_master), "entry_id")
-    invoiced = _invoiced(invoice_lines(sale_doc_details), item_master)
+    sent = shipment_links.where("invoice_id IS NOT NULL").join(_shipped(product_lines), "entry_id")
     return (
         look_up(sent, invoiced, ["invoice_id", "item"], "left_anti")
         .groupBy(*_SHIPMENT)
@@ -34,11 +39,7 @@ def suspect_shipments(
 
 
 def value_substitutions(
-    suspects: DataFrame,
-    history: DataFrame,
-    stock_entries: DataFrame,
-    sale_doc_details: DataFrame,
-    item_master: DataFrame,
+    suspects: DataFrame, history: DataFrame, product_lines: DataFrame, invoiced: DataFrame
 ) -> DataFrame:
     """Those of ``suspect_shipments`` that also lack an invoiced product: what replaced what, and at what cost.
 
@@ -46,10 +47,10 @@ def value_substitutions(
     in, and then meets each shipment as a single row. ``suspects`` is read several times.
     """
     suspects = suspects.selectExpr("*", *named(year=or_zero("year(shipped_on)"), month=or_zero("month(shipped_on)")))
-    their_lines = invoice_lines(sale_doc_details).join(suspects, "invoice_id", "left_semi")
+    their_products = invoiced.join(suspects, "invoice_id", "left_semi")
     both_sides = stack(
-        suspects.join(_shipped(stock_entries, item_master), "entry_id"),
-        suspects.selectExpr(*_INVOICE_MONTH).distinct().join(_invoiced(their_lines, item_master), "invoice_id"),
+        suspects.join(_shipped(product_lines), "entry_id"),
+        suspects.selectExpr(*_INVOICE_MONTH).distinct().join(their_products, "invoice_id"),
     )
     contents = measures(items="sort_array(collect_set(item) FILTER (WHERE qty > 0))", value="sum(qty * unit_cost)")
     sides = stage(with_unit_cost(both_sides, history).groupBy(*suspects.columns).agg(*contents), "valued-sides")
@@ -73,15 +74,6 @@ def value_substitutions(
     )
 
 
-def _products(lines: DataFrame, item_master: DataFrame) -> DataFrame:
-    return without_packaging(lines.where(f"item <> {literal(codes.FREIGHT_ITEM)}"), item_master)
-
-
-def _shipped(stock_entries: DataFrame, item_master: DataFrame) -> DataFrame:
-    lines = _products(item_lines(stock_entries.where(IS_SHIPMENT)).where("qty <> 0"), item_master)
+def _shipped(product_lines: DataFrame) -> DataFrame:
+    lines = product_lines.where(f"{IS_SHIPMENT} AND {_NO_FREIGHT} AND qty <> 0")
     return lines.selectExpr("entry_id", "item", "abs(qty) AS qty")
-
-
-def _invoiced(lines: DataFrame, item_master: DataFrame) -> DataFrame:
-    by_product = _products(expand_kits(lines, item_master), item_master).groupBy("invoice_id", "item")
-    return by_product.agg(*measures(qty="sum(abs(qty) * units)")).where("qty <> 0")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marginloom import codes
 from marginloom.functions.amounts import money, or_zero, percent_of, rounded_ratio, total
 from marginloom.functions.periods import year_and_month
-from marginloom.functions.sql import literal, measures, named, one_of, struct
+from marginloom.functions.sql import first_label, literal, measures, named, one_of, struct
 from marginloom.functions.text import non_blank
 from marginloom.margins import pricing
 from marginloom.margins.components import CARD_FEE_RATE, PLATFORM_START, REFUNDS_NOTHING
@@ -36,6 +36,32 @@ _FREIGHT_RATE = f"""CASE
     WHEN startswith(customer, {literal(TRADE_PREFIX)}) THEN freight_b2b
     WHEN upper(trim(country)) = {literal(codes.HOME_COUNTRY)} THEN freight_home
     ELSE freight_abroad END"""
+_IS_SERVICE = f"(item_kind <=> {literal(codes.SERVICE)})"
+_UNREFUNDED = f"{_IS_SERVICE} OR {REFUNDS_NOTHING}"
+_IN_STOCK_COST = f"doc_date >= {literal(LANDED_COST_START)}"
+_IS_PHOTO_SAMPLE = f"doc_type = {codes.REPLACEMENT} AND project_code = {literal(codes.PHOTO_SAMPLES)}"
+
+
+def _cost(rate: str, waived: str = "false", kept: str = "NULL") -> str:
+    return money(f"IF({waived}, 0, coalesce({percent_of('taxable_amount', rate)}, {kept}, 0))")
+
+
+# The costs that follow from a line alone, once it has been through ``with_percentages``.
+LINE_COSTS = {
+    "commission": _cost("commission_rate", _UNREFUNDED, "legacy.commission"),
+    "platform_fee": _cost("platform_rate", f"{_UNREFUNDED} OR doc_date < {literal(PLATFORM_START)}", "legacy.platform"),
+    "agent_commission": money("coalesce(nullif(agent_commission, 0), legacy.agent, 0)"),
+    "collection_fee": _cost(CARD_FEE_RATE),
+    "insurance": _cost("insurance_rate", _IS_SERVICE),
+    "interest": _cost("interest_rate", _IS_SERVICE),
+    "packaging": _cost("packaging_rate", _UNREFUNDED),
+    "logistics": _cost("logistics_rate", _IS_SERVICE),
+    "bonus": _cost("bonus_rate"),
+    "duty": _cost("duty", _IN_STOCK_COST),
+    "inbound_freight": _cost("inbound_freight", _IN_STOCK_COST),
+    "freight": _cost(_FREIGHT_RATE, _UNREFUNDED),
+}
+MONTHLY_MATERIAL = money(f"IF({_IS_PHOTO_SAMPLE}, 0, {or_zero('legacy.material')})")
 
 
 def refresh_cost_split(
@@ -53,45 +79,29 @@ def refresh_cost_split(
     type. ``standard_material`` uses the standard cost fixed at the end of the quarter before, and
     ``monthly_material`` is the old system's own figure.
     """
-
-    def cost(rate: str, waived: str = "false", kept: str = "NULL") -> str:
-        return money(f"IF({waived}, 0, coalesce({percent_of('amount', rate)}, {kept}, 0))")
-
-    items = item_master.selectExpr("item", "is_good", "item_type").join(item_type_rates, "item_type", "left")
+    items = item_master.selectExpr("item", "item_type", *named(item_kind=first_label({codes.SERVICE: "NOT is_good"})))
     lines = _lines(sale_docs, sale_doc_details, customers).join(items, "item", "left")
     lines = lines.join(standard_costs, ["item", "quarter_end"], "left")
-    lines = _with_rates(lines, rate_rules, RATE_KEY, ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST])
-    lines = _with_rates(lines, rate_rules, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
-
-    is_service = "is_good IS FALSE"
-    unrefunded = f"{is_service} OR {REFUNDS_NOTHING}"
-    before_platform = f"doc_date < {literal(PLATFORM_START)}"
-    in_stock_cost = f"doc_date >= {literal(LANDED_COST_START)}"
-    is_photo_sample = f"doc_type = {codes.REPLACEMENT} AND project_code = {literal(codes.PHOTO_SAMPLES)}"
-    return lines.selectExpr(
+    return with_percentages(lines, rate_rules, item_type_rates).selectExpr(
         *LINE_KEY,
         *year_and_month("doc_date"),
         "item",
         *named(
-            commission=cost("commission_rate", unrefunded, kept="legacy.commission"),
-            platform_fee=cost("platform_rate", f"{unrefunded} OR {before_platform}", kept="legacy.platform"),
-            agent_commission=money("coalesce(nullif(agent_commission, 0), legacy.agent, 0)"),
-            collection_fee=cost(CARD_FEE_RATE),
-            insurance=cost("insurance_rate", is_service),
-            interest=cost("interest_rate", is_service),
-            packaging=cost("packaging_rate", unrefunded),
-            logistics=cost("logistics_rate", is_service),
-            bonus=cost("bonus_rate"),
-            duty=cost("duty", in_stock_cost),
-            inbound_freight=cost("inbound_freight", in_stock_cost),
-            freight=cost(_FREIGHT_RATE, unrefunded),
+            **LINE_COSTS,
             recovered_freight="recovered_freight",
             standard_material=money(f"IF({REFUNDS_NOTHING}, 0, {or_zero('qty * standard_cost')})"),
-            monthly_material=money(f"IF({is_photo_sample}, 0, {or_zero('legacy.material')})"),
+            monthly_material=MONTHLY_MATERIAL,
         ),
     )
 
 
+def with_percentages(lines: DataFrame, rate_rules: DataFrame, item_type_rates: DataFrame) -> DataFrame:
+    """Add the rates that ``LINE_COSTS`` need to document lines or sales lines."""
+    by_channel = ["COMMISSION", "PLATFORM", pricing.INSURANCE, pricing.INTEREST]
+    lines = _with_rates(lines.join(item_type_rates, "item_type", "left"), rate_rules, RATE_KEY, by_channel)
+    return _with_rates(lines, rate_rules, "store", [pricing.PACKAGING, pricing.LOGISTICS, pricing.BONUS])
+
+
 def _with_rates(lines: DataFrame, rate_rules: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
     """Add a ``<kind>_rate`` per kind: that of the general rule for ``key`` that started last, of equals the first."""
     general = f"area = {literal(codes.ANY)} AND item_type = {literal(codes.ANY)} AND {one_of('kind', kinds)}"
@@ -116,8 +126,8 @@ def _lines(sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFra
     return join_to_lines(details, documents).selectExpr(
         *details.columns,
         *HEADER_COLUMNS,
-        "country",
         *named(
+            taxable_amount="amount",
             quarter_end="trunc(doc_date, 'QUARTER') - 1",
             recovered_freight=money(
                 f"IF({_IS_FREIGHT} OR base = 0 OR {freight} = 0, 0, {rounded_ratio(f'amount * {freight}', 'base')})"

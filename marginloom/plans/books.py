@@ -18,6 +18,7 @@ from marginloom.links import sales as sales_links
 from marginloom.margins import assembly, components, legacy_split, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
 from marginloom.operators.frames import stack
+from marginloom.operators.skipping import having_keys
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
 from marginloom.reconciliation import flows, ledger, packaging
@@ -223,12 +224,25 @@ class Books(Datasets):
 
     # Sales and their cost components.
 
-    def _chosen_documents(self) -> tuple[DataFrame, DataFrame]:
-        """The headers in question and their lines, which are cut down before anything is summed or looked up."""
-        if self.months is None and "sale_docs" not in self.given:
-            return self.sale_docs, self.sale_doc_details
-        headers = self.sale_docs if self.months is None else self.sale_docs.where(dated_in("doc_date", self.months))
-        return headers, self.sale_doc_details.join(headers.selectExpr("sale_doc_id"), "sale_doc_id", "left_semi")
+    @dataset
+    def chosen_headers(self) -> DataFrame:
+        return self.sale_docs if self.months is None else self.sale_docs.where(dated_in("doc_date", self.months))
+
+    @dataset
+    def chosen_lines(self) -> DataFrame:
+        return self._of_chosen_headers(self.sale_doc_details.drop("description"))
+
+    def _of_chosen_headers(self, rows: DataFrame) -> DataFrame:
+        """Cut down a table that has no date. For some months, its scan skips what lies outside their id ranges."""
+        if self.months is not None:
+            return having_keys(rows, self.chosen_headers, "sale_doc_id")
+        return rows.join(self.sale_docs, "sale_doc_id", "left_semi") if "sale_docs" in self.given else rows
+
+    def _chosen_documents(self) -> list[DataFrame]:
+        """The headers in question and their lines. Those of some months are picked out of the source only once."""
+        if self.months is not None:
+            self.will_share("chosen_lines")
+        return [self.chosen_headers, self.chosen_lines]
 
     @dataset
     def sales_lines(self) -> DataFrame:
@@ -277,8 +291,9 @@ class Books(Datasets):
 
     @dataset
     def sales_extract(self) -> DataFrame:
-        dimensions = self.item_master, self.parties, extract.deliveries(self.sale_doc_shipping, self.provinces)
-        return extract.sales_extract(self.sales_lines, self.legacy_cost_split, *dimensions)
+        rated = legacy_split.with_percentages(self.sales_lines, self.rate_rules, self.item_type_rates)
+        delivered = extract.deliveries(self._of_chosen_headers(self.sale_doc_shipping), self.provinces)
+        return extract.sales_extract(rated, self.item_master, self.parties, delivered)
 
     # Transport.
 
@@ -346,14 +361,24 @@ class Books(Datasets):
         """The tables that say what was shipped and what was invoiced."""
         return self.stock_entries, self.sale_doc_details, self.item_master
 
+    @dataset
+    def product_lines(self) -> DataFrame:
+        return movements.product_lines(self.stock_entries, self.item_master)
+
+    @dataset
+    def invoiced_products(self) -> DataFrame:
+        return substitutions.invoiced_products(self.sale_doc_details, self.item_master)
+
     @dataset
     def suspect_shipments(self) -> DataFrame:
-        return substitutions.suspect_shipments(*self.share("shipment_links"), *self._contents())
+        self.will_share("shipment_links")
+        return substitutions.suspect_shipments(*self.gather("shipment_links", "product_lines", "invoiced_products"))
 
     @dataset
     def substitutions(self) -> DataFrame:
         self.will_share("suspect_shipments")
-        return substitutions.value_substitutions(*self.gather("suspect_shipments", "cost_history"), *self._contents())
+        inputs = self.gather("suspect_shipments", "cost_history", "product_lines", "invoiced_products")
+        return substitutions.value_substitutions(*inputs)
 
     @dataset
     def note_links(self) -> DataFrame:
@@ -361,7 +386,7 @@ class Books(Datasets):
 
     @dataset
     def receipt_links(self) -> DataFrame:
-        inputs = self.stock_entries, self.item_master, self.purchase_docs, self.cross_references
+        inputs = self.product_lines, self.purchase_docs, self.cross_references
         return purchase_links.receipt_invoices(*inputs, self.postings)
 
     # The ledger and what is reconciled with it.
@@ -376,13 +401,13 @@ class Books(Datasets):
 
     @dataset
     def stock_flows(self) -> DataFrame:
-        return flows.stock_flows(self.stock_entries, self.item_master, self.cost_history)
+        return flows.stock_flows(self.product_lines, self.cost_history)
 
     def unmatched_shipments(self, condition: str) -> DataFrame:
         """Those of ``flows.shipment_causes`` that meet a condition and have no confirmed match, with their value."""
         confirmed, history = self.gather("confirmed_matches", "cost_history")
         shipments = flows.shipment_causes(self.shipment_links).where(condition).join(confirmed, "entry_id", "left_anti")
-        return flows.valued_shipments(shipments, self.stock_entries, self.item_master, history)
+        return flows.valued_shipments(shipments, self.product_lines, history)
 
     @dataset
     def cutoff_shipments(self) -> DataFrame:
@@ -391,7 +416,7 @@ class Books(Datasets):
 
     @dataset
     def orderless_shipments(self) -> DataFrame:
-        inputs = self.stock_entries, self.item_master, self.customers
+        inputs = self.stock_entries, self.product_lines, self.customers
         return flows.orderless_shipments(*self.gather("shipment_links", "cost_history"), *inputs)
 
     @dataset

@@ -169,6 +169,9 @@ def bridge_facts(books: Books, by_subject: bool = False, orderless: bool = False
     def summed(side: Callable[[Books], Facts]) -> Facts:
         return side(books).summed(["subject"] if by_subject else [])
 
+    if "substitutions" not in books.given:
+        # Without stored links, five steps need the stock entries line by line, and two the invoices' products.
+        books.will_share("product_lines", "invoiced_products")
     sides = [stock_side_facts, partial(sales_side_facts, orderless=orderless), purchase_side_facts]
     stock_side, sales_side, purchase_side = in_parallel(books.spark, [partial(summed, side) for side in sides])
     return stock_side + sales_side + purchase_side

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marginloom import codes
 from marginloom.costing.erp_history import ITEM_MONTH
-from marginloom.costing.movements import IS_ADJUSTMENT, IS_RETURN, IS_SHIPMENT, TO_FULFILMENT, item_lines, stock_lines
+from marginloom.costing.movements import IS_ADJUSTMENT, IS_RETURN, IS_SHIPMENT, TO_FULFILMENT, item_lines
 from marginloom.costing.rollforward import with_unit_cost
 from marginloom.functions.amounts import money, or_zero, quantity
 from marginloom.functions.sql import first_label, literal, measures, named, one_of
@@ -41,18 +41,17 @@ AT_YEAR_END = f"{IS_FREE} OR order_no IS NOT NULL AND cause <> {literal(INVOICED
 _ORDERLESS = f"NOT {IS_FREE} AND order_no IS NULL AND cause <> {literal(INVOICED_EARLIER_IN_YEAR)}"
 
 
-def stock_flows(stock_entries: DataFrame, item_master: DataFrame, history: DataFrame) -> DataFrame:
+def stock_flows(product_lines: DataFrame, history: DataFrame) -> DataFrame:
     """Quantity and value of each of the ``FLOWS`` per month, reason and product."""
     flows = (
-        item_lines(stock_entries.where("NOT cancelled").selectExpr("*", *named(flow=first_label(FLOWS))))
+        product_lines.where("NOT cancelled AND item IS NOT NULL")
+        .selectExpr("*", *named(flow=first_label(FLOWS)))
         .where("flow IS NOT NULL")
         .fillna({"reason": ""})
         .groupBy("year", "month", "flow", "reason", "item")
         .agg(*measures(qty=quantity("sum(qty)")))
     )
-    return with_unit_cost(without_packaging(flows, item_master), history).selectExpr(
-        *flows.columns, "qty * unit_cost AS value"
-    )
+    return with_unit_cost(flows, history).selectExpr(*flows.columns, "qty * unit_cost AS value")
 
 
 def shipment_causes(shipment_links: DataFrame) -> DataFrame:
@@ -61,20 +60,18 @@ def shipment_causes(shipment_links: DataFrame) -> DataFrame:
     return shipment_links.selectExpr(*columns, *named(cause=first_label(CAUSES))).where("cause IS NOT NULL")
 
 
-def valued_shipments(
-    shipments: DataFrame, stock_entries: DataFrame, item_master: DataFrame, history: DataFrame
-) -> DataFrame:
-    """Add each shipment's ``doc_no``, whether it is ``cancelled``, and the ``value`` of its products in its month."""
-    lines = stock_lines(shipments.join(stock_entries.where(IS_SHIPMENT), "entry_id"), keep_empty=True)
+def valued_shipments(shipments: DataFrame, product_lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``value`` of each shipment's products in its month."""
+    lines = product_lines.where(IS_SHIPMENT).selectExpr("entry_id", *ITEM_MONTH, "qty")
     return (
-        with_unit_cost(lines, without_packaging(history, item_master))
-        .groupBy(*shipments.columns, "doc_no", "cancelled")
+        with_unit_cost(shipments.join(lines, "entry_id", "left"), history)
+        .groupBy(*shipments.columns)
         .agg(*measures(value=or_zero("sum(qty * unit_cost)")))
     )
 
 
 def orderless_shipments(
-    links: DataFrame, history: DataFrame, stock_entries: DataFrame, item_master: DataFrame, customers: DataFrame
+    links: DataFrame, history: DataFrame, stock_entries: DataFrame, product_lines: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """The shipments without an order number that are unbilled or were billed in an earlier year.
 
@@ -82,7 +79,8 @@ def orderless_shipments(
     """
     shipments = shipment_causes(links).where(_ORDERLESS)
     return (
-        valued_shipments(shipments, stock_entries, item_master, history)
+        valued_shipments(shipments, product_lines, history)
+        .join(stock_entries.selectExpr("entry_id", "doc_no", "cancelled"), "entry_id")
         .join(customers, "customer", "left")
         .selectExpr(
             "entry_id",

@@ -8,10 +8,11 @@ from marginloom import codes
 from marginloom.functions.amounts import money, money_totals, quantity
 from marginloom.functions.sql import decode, first_label, literal, measures, named, one_of
 from marginloom.functions.text import non_blank
+from marginloom.margins.legacy_split import LINE_COSTS, MONTHLY_MATERIAL
 from marginloom.operators.joins import look_up
 from marginloom.reporting.statement import DOCUMENT_DIMENSIONS, ITEM_DIMENSIONS
 from marginloom.sales import attributes
-from marginloom.sales.lines import LINE_COLUMNS, LINE_KEY
+from marginloom.sales.lines import LINE_COLUMNS
 from marginloom.sources.masters import customers, suppliers
 
 # The BI tool's names of the document types; every other sales document is an invoice.
@@ -65,18 +66,17 @@ def deliveries(sale_doc_shipping: DataFrame, provinces: DataFrame) -> DataFrame:
     )
 
 
-def sales_extract(
-    lines: DataFrame, cost_split: DataFrame, item_master: DataFrame, parties: DataFrame, delivered: DataFrame
-) -> DataFrame:
+def sales_extract(lines: DataFrame, item_master: DataFrame, parties: DataFrame, delivered: DataFrame) -> DataFrame:
     """One row per sales line with its dimensions and the ``COST_MEASURES``, negated on credit notes.
 
-    The income statement's dimensions read ``(n/d)`` where they are not known, as they do there; others are null.
+    The lines come from ``legacy_split.with_percentages``, so that the measures need no second pass over them. The
+    income statement's dimensions read ``(n/d)`` where they are not known, as they do there; others are null.
     """
     items = item_master.selectExpr("item", "type_name", "product_line", "line_name", "supplier")
-    sums = {measure: " + ".join(parts) for measure, parts in COST_MEASURES.items()}
-    costs = cost_split.selectExpr(*LINE_KEY, *named(**sums))
+    costs = {**LINE_COSTS, "monthly_material": MONTHLY_MATERIAL}
+    sums = {measure: " + ".join(costs[part] for part in parts) for measure, parts in COST_MEASURES.items()}
     wide = (
-        look_up(lines.join(costs, list(LINE_KEY)), delivered, ["sale_doc_id"])
+        look_up(lines.selectExpr("*", *named(**sums)), delivered, ["sale_doc_id"])
         .join(items.join(suppliers(parties), "supplier", "left"), "item", "left")
         .join(customers(parties).drop("category"), "customer", "left")
     )

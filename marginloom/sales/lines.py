@@ -29,7 +29,17 @@ REPLACEMENT_REASON_PREFIX = "KLSOST"
 _SALE_TYPES = (codes.INVOICE, codes.ACCOMPANYING_INVOICE, codes.RECEIPT)
 _IS_REPLACEMENT = f"(doc_type = {codes.REPLACEMENT})"
 _IS_FREIGHT = f"(item = {literal(codes.FREIGHT_ITEM)})"
-HEADER_COLUMNS = ("doc_type", "doc_date", "customer", "category", "project_code", "credit_group", "payment", "store")
+HEADER_COLUMNS = (
+    "doc_type",
+    "doc_date",
+    "customer",
+    "category",
+    "project_code",
+    "credit_group",
+    "payment",
+    "store",
+    "country",
+)
 
 
 def sales_lines(

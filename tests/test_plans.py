@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from marginloom import Books, Month
 from marginloom.operators.joins import look_up
 from marginloom.operators.ranking import top_per_group
+from marginloom.plans import reports
+from marginloom.reconciliation.bridge import full_bridge
 from tests.sql_check import assert_same_rows
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes are too much for a task.
@@ -26,6 +30,28 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def source_scans(monkeypatch) -> Callable[[DataFrame], Counter]:
+    """Counts the scans of each source table in a frame and in everything that the test has written before it."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer: DataFrameWriter, *arguments: object) -> None:
+        written.append(writer._df)
+        write(writer, *arguments)
+
+    def count(rows: DataFrame) -> Counter:
+        scans = Counter()
+        for frame in [*written, rows]:
+            leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    scans[leaf.relation().location().rootPaths().head().getName().removesuffix(".parquet")] += 1
+        return scans
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return count
+
+
 def test_a_hot_key_is_split_when_looking_up_an_aggregate(spark, sql_settings):
     sql_settings(AS_IF_LARGE)
     rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
@@ -49,11 +75,25 @@ def test_a_months_run_reads_only_its_documents_and_no_long_descriptions(spark, d
     assert "description" not in plan
 
 
-def test_a_months_lines_are_cut_to_its_headers_before_they_are_summed_or_joined_to_items(spark, data_dir):
-    plan = Books(spark, data_dir, months=[Month(2026, 3)]).sales_lines._jdf.queryExecution().optimizedPlan().toString()
-    steps = [line for line in plan.splitlines() if re.search("Join|Aggregate|Relation", line)]
-    above_the_lines = [steps[index - 1] for index, step in enumerate(steps) if re.search("Relation.*line_no", step)]
-    assert len(above_the_lines) == 2 and all("LeftSemi, (sale_doc_id" in step for step in above_the_lines)
+def test_a_months_lines_are_cut_to_its_headers_once_before_they_are_summed_or_joined(spark, data_dir, source_scans):
+    books = Books(spark, data_dir, months=[Month(2026, 3)])
+    lines = books.sales_lines
+    assert source_scans(lines)["sale_doc_details"] == 1
+    assert not any("sale_doc_details" in file for file in lines.inputFiles())
+    of_the_month = books.sale_doc_details.join(books.chosen_headers, "sale_doc_id", "left_semi")
+    assert_same_rows(books.chosen_lines, of_the_month.drop("description"))
+
+
+def test_the_bi_extract_builds_the_lines_once_and_never_joins_them_to_themselves(spark, data_dir, source_scans):
+    extract = Books(spark, data_dir).sales_extract
+    assert [source_scans(extract)[table] for table in ("sale_doc_details", "sale_docs")] == [2, 1]
+    assert not re.search(r"Join .*line_no#\d+ = line_no", extract._jdf.queryExecution().optimizedPlan().toString())
+
+
+def test_the_bridge_takes_stock_entries_and_invoices_apart_once_for_all_its_terms(spark, data_dir, source_scans):
+    books = Books(spark, data_dir)
+    scans = source_scans(full_bridge(reports.bridge_facts(books), books.settings.years_to_date))
+    assert [scans[table] for table in ("stock_entries", "sale_doc_details", "item_master")] == [5, 4, 12]
 
 
 def test_the_item_master_is_not_joined_when_no_item_trait_is_used(spark, data_dir):
