@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.margins import assembly, pricing
-from marginloom.margins.registry import COMPONENTS, counting
+from marginloom.margins.registry import COMPONENTS, LARGEST_REMAINDER, adjusted, counting
 from marginloom.plans.books import Books
 from marginloom.plans.margins import store_components
 from marginloom.sales.lines import LINE_KEY
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
+from marginloom.transport.costs import rounding_gaps
 
 _LINE_MONTH = (*LINE_KEY, "year", "month")
+_TRANSPORT_TO_THE_CENT = adjusted(COMPONENTS, methods={pricing.TRANSPORT: LARGEST_REMAINDER})
 
 
 def cogs_component(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +42,21 @@ def transport_component(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_rows(spark, data_dir, pricing.TRANSPORT).selectExpr(*_LINE_MONTH, "tier", "amount")
 
 
+def transport_to_the_cent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with the odd cents given to the largest remainders, so that a document's lines sum to its cost."""
+    books = Books(spark, data_dir, registry=_TRANSPORT_TO_THE_CENT)
+    stored = store_components(books, Warehouse.temporary(spark), [pricing.TRANSPORT])
+    return stored.selectExpr(*_LINE_MONTH, "tier", "amount")
+
+
+def transport_rounding_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and tier, the documents and cents by which rounding each line on its own misses the transport cost."""
+    books = Books(spark, data_dir)
+    lines, documents = books.share("sales_lines", "document_transport")
+    exact = books.using(registry=_TRANSPORT_TO_THE_CENT, sales_lines=lines, document_transport=documents)
+    return rounding_gaps(books.line_transport, exact.line_transport)
+
+
 def advertising_component(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's monthly advertising spend, allocated to its lines to the cent."""
     return _stored_rows(spark, data_dir, pricing.ADVERTISING).selectExpr(*_LINE_MONTH, "category AS channel", "amount")

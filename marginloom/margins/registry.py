@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from marginloom.margins import components, pricing
-from marginloom.transport.costs import price_transport
+from marginloom.transport.costs import price_transport, price_transport_to_the_cent
 
 if TYPE_CHECKING:
     from marginloom.plans.books import Books
@@ -20,6 +20,10 @@ Pricer = Callable[[DataFrame], DataFrame]
 
 LEVELS = (1, 2, 3)
 
+# The method that every component has, and the one by which a document's lines sum to its transport cost.
+STANDARD = "standard"
+LARGEST_REMAINDER = "largest_remainder"
+
 # Headings of the income statement.
 MATERIAL_COSTS = "Costo dei materiali"
 COMMERCIAL_COSTS = "Costi commerciali"
@@ -41,6 +45,8 @@ class Component:
         sign: -1 for a cost, 1 for an income.
         active: Whether it counts.
         reads: The stored tables, other than the sales lines, whose change makes its stored rows stale.
+        other_methods: Further ways to price it, each a stand-in for ``prepare`` under a name.
+        method: The name of the one in use.
     """
 
     code: str
@@ -50,6 +56,8 @@ class Component:
     sign: int = -1
     active: bool = True
     reads: tuple[str, ...] = ()
+    other_methods: Mapping[str, Callable[[Books], Pricer]] = field(default_factory=dict, hash=False)
+    method: str = STANDARD
 
     def __post_init__(self) -> None:
         if not (self.code.isascii() and self.code.isidentifier()):
@@ -58,6 +66,8 @@ class Component:
             raise ValueError(f"{self.code}: the level must be one of {LEVELS} or None, and the sign -1 or 1")
         if self.level is not None and self.prepare is None:
             raise ValueError(f"{self.code}: a component with a level needs a pricer")
+        if self.method not in (STANDARD, *self.other_methods):
+            raise ValueError(f"{self.code}: choose from {[STANDARD, *self.other_methods]}, not {self.method!r}")
 
 
 def counting(registry: Iterable[Component]) -> dict[str, Component]:
@@ -65,9 +75,20 @@ def counting(registry: Iterable[Component]) -> dict[str, Component]:
     return {component.code: component for component in registry if component.active and component.level is not None}
 
 
+def adjusted(
+    registry: Iterable[Component], active: Mapping[str, bool] | None = None, methods: Mapping[str, str] | None = None
+) -> list[Component]:
+    """The registry with some components, named by their codes, switched on or off or given another method."""
+    active, methods = active or {}, methods or {}
+    return [
+        replace(each, active=active.get(each.code, each.active), method=methods.get(each.code, each.method))
+        for each in registry
+    ]
+
+
 def by_pricer(registry: Iterable[Component], codes: Iterable[str]) -> dict[Callable[[Books], Pricer], list[str]]:
     """The given codes, grouped by the pricer that they share."""
-    preparers = {component.code: component.prepare for component in registry}
+    preparers = {each.code: each.other_methods.get(each.method, each.prepare) for each in registry}
     groups: dict[Callable[[Books], Pricer], list[str]] = {}
     for code in codes:
         if preparers.get(code) is None:
@@ -98,6 +119,11 @@ def _transport(books: Books) -> Pricer:
     return partial(price_transport, document_costs=books.document_transport)
 
 
+def _transport_to_the_cent(books: Books) -> Pricer:
+    books.will_share("sales_lines", "document_transport")
+    return partial(price_transport_to_the_cent, document_costs=books.document_transport)
+
+
 def _advertising(books: Books) -> Pricer:
     books.will_share("sales_lines")
     return partial(components.price_advertising, rate_rules=books.rate_rules)
@@ -117,7 +143,14 @@ COMPONENTS = (
     Component(pricing.COMMISSION, 2, COMMERCIAL_COSTS, _commission, reads=("commission_rules",)),
     Component(pricing.PLATFORM_FEE, 2, COMMERCIAL_COSTS, _platform_fee),
     Component(pricing.AGENT_COMMISSION, 2, COMMERCIAL_COSTS, _agent_commission),
-    Component(pricing.TRANSPORT, 3, TRANSPORT_COSTS, _transport, reads=("tariff", "carrier_shipments", "order_bridge")),
+    Component(
+        pricing.TRANSPORT,
+        3,
+        TRANSPORT_COSTS,
+        _transport,
+        reads=("tariff", "carrier_shipments", "order_bridge"),
+        other_methods={LARGEST_REMAINDER: _transport_to_the_cent},
+    ),
     Component(pricing.RETURN_FREIGHT, None, TRANSPORT_COSTS, None, active=False),
     Component(pricing.UNIT_PACKAGING, 2, PACKAGING_COSTS, _unit_packaging, active=False, reads=("cost_history",)),
     Component(pricing.ADVERTISING, 3, COMMERCIAL_COSTS, _advertising, active=False),

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money, quantity
-from marginloom.functions.sql import measures, named
+from marginloom.functions.sql import measures, named, struct
+from marginloom.operators.joins import look_up
+from marginloom.operators.ranking import rank_all
+from marginloom.operators.staging import stage
 
 # The number of hash buckets per pool. It decides which rows get the odd cents, so it is not a tuning knob.
 _BUCKETS = 1024
+MAX_ROWS_PER_TASK = 1 << 16
 
 
 def allocate_exactly(rows: DataFrame, pool: Sequence[str], budget: str, weight: str, key: Sequence[str]) -> DataFrame:
@@ -53,3 +57,76 @@ def allocate_exactly(rows: DataFrame, pool: Sequence[str], budget: str, weight:
         .selectExpr("*", f"_earlier + {within_bucket} AS _running")
         .selectExpr("* EXCEPT (_bucket, _earlier, _whole, _running)", *named(share=money(f"({step}) * 0.01")))
     )
+
+
+def allocate_by_largest_remainder(
+    rows: DataFrame,
+    pool: Sequence[str],
+    budget: str,
+    weight: str,
+    key: Sequence[str],
+    max_rows_per_task: int = MAX_ROWS_PER_TASK,
+) -> DataFrame:
+    """Add ``share``: each row's exact part of its pool's budget, rounded down, and a cent more if much was cut off.
+
+    The cents that rounding leaves over go to the rows with the largest remainders, of equals to the first by ``key``.
+    So a pool's shares sum to its budget, and no other whole cents with that sum lie closer to the exact parts. A
+    negative budget is shared as the mirror image of the positive one, so that a credit undoes a charge row by row.
+
+    Args:
+        rows: The receivers, each carrying its pool's budget. They are read several times.
+        pool: The columns that identify a pool; nulls are equal.
+        budget: The money to share out, below 10 ** 12. A pool with a null budget gets no shares.
+        weight: A whole number of up to 23 digits and either sign. A row with a null weight gets no share, and neither
+            does a pool whose weights sum to zero.
+        key: Columns that identify a row within its pool.
+        max_rows_per_task: A larger pool is ranked across many tasks. This does not change the result.
+    """
+    weighted = rows.selectExpr(
+        "*",
+        *named(
+            _pool=struct(*pool),
+            _cents=f"CAST(({budget}) * 100 AS DECIMAL(14, 0))",
+            _weight=f"CAST({weight} AS DECIMAL(23, 0))",
+        ),
+    )
+    sizes = weighted.groupBy("_pool").agg(*measures(_size="count(*)", _whole="sum(_weight)"))
+    large = stage(sizes.where(f"_size > {max_rows_per_task}").drop("_size"), "large-pools")
+    order = ["_remainder IS NULL", "-_remainder", *key]
+
+    # The remainders of a pool add up to one whole for each cent that is left over.
+    share = money("IF(_cents < 0, -0.01, 0.01) * (_floor + int(_place <= _remainders div abs(_whole)))")
+    columns = [*(f"`{column}`" for column in rows.columns), *named(share=share)]
+    if large.isEmpty():
+        return _ranked_in_one_task(weighted, order).selectExpr(*columns)
+    small_pools = _ranked_in_one_task(weighted.join(large, "_pool", "left_anti"), order)
+    large_pools = _ranked_across_tasks(weighted.join(large, "_pool"), order)
+    return small_pools.selectExpr(*columns).union(large_pools.selectExpr(*columns))
+
+
+def _ranked_in_one_task(weighted: DataFrame, order: Sequence[str]) -> DataFrame:
+    by_pool = "PARTITION BY _pool"
+    return _divided(weighted.selectExpr("*", f"sum(_weight) OVER ({by_pool}) AS _whole")).selectExpr(
+        "*",
+        *named(
+            _remainders=f"sum(_remainder) OVER ({by_pool})",
+            _place=f"row_number() OVER ({by_pool} ORDER BY {', '.join(order)})",
+        ),
+    )
+
+
+def _ranked_across_tasks(weighted: DataFrame, order: Sequence[str]) -> DataFrame:
+    ranked = rank_all(_divided(weighted), ["_pool"], order, name="_place")
+    return look_up(ranked, ranked.groupBy("_pool").agg(*measures(_remainders="sum(_remainder)")), ["_pool"])
+
+
+def _divided(weighted: DataFrame) -> DataFrame:
+    """Add the exact part of the budget's size in cents, as its ``_floor`` and a ``_remainder`` below ``_whole``."""
+    product, divisor = "abs(_cents) * IF(_whole < 0, -_weight, _weight)", "nullif(abs(_whole), 0)"
+    return weighted.selectExpr(
+        "*",
+        *named(
+            _floor=f"({product}) div {divisor} - int(({product}) % {divisor} < 0)",
+            _remainder=f"pmod({product}, {divisor})",
+        ),
+    )

@@ -49,8 +49,8 @@ def top_with_residual(
     return _numbered(shown, group, f"value >= 0, abs(value) DESC, {subject}")
 
 
-def rank_all(rows: DataFrame, group: Sequence[str], ascending: Sequence[str]) -> DataFrame:
-    """Number every row of each group from 1 in ``position``, by expressions that leave no ties.
+def rank_all(rows: DataFrame, group: Sequence[str], ascending: Sequence[str], name: str = "position") -> DataFrame:
+    """Number every row of each group from 1 in the column ``name``, by expressions that leave no ties.
 
     A window would sort a whole group in one task. Here the rows are range-partitioned and numbered within
     their range, and the sizes of the earlier ranges are added.
@@ -62,9 +62,9 @@ def rank_all(rows: DataFrame, group: Sequence[str], ascending: Sequence[str]) ->
     earlier = f"sum(count) OVER (PARTITION BY {', '.join(group)} ORDER BY _range) - count"
     offsets = ranged.groupBy(*group, "_range").count().selectExpr(*group, "_range", *named(_offset=earlier))
     return (
-        _numbered(ranged, [*group, "_range"], ", ".join(ascending))
+        _numbered(ranged, [*group, "_range"], ", ".join(ascending), name)
         .join(offsets, [*group, "_range"])
-        .selectExpr("* EXCEPT (_range, _offset, position)", "int(_offset + position) AS position")
+        .selectExpr(f"* EXCEPT (_range, _offset, {name})", f"int(_offset + {name}) AS {name}")
     )
 
 
@@ -90,5 +90,5 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     )
 
 
-def _numbered(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS position")
+def _numbered(rows: DataFrame, group: Sequence[str], order: str, name: str = "position") -> DataFrame:
+    return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {name}")

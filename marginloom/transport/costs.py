@@ -6,15 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.amounts import money, rounded_ratio
+from marginloom.functions.amounts import money, money_totals, rounded_ratio
 from marginloom.functions.periods import Month, dated_in
 from marginloom.functions.sql import decode, first_label, literal, measures, named
 from marginloom.margins.pricing import TRANSPORT, priced_at
+from marginloom.operators.allocation import allocate_by_largest_remainder
 from marginloom.operators.frames import stack
 from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
 from marginloom.operators.rules import Range, resolve_rules
 from marginloom.operators.staging import stage
 from marginloom.sales.attributes import LINE_WEIGHT
+from marginloom.sales.lines import LINE_KEY
 from marginloom.sources.carrier_files import OUTBOUND
 
 # The sources of a transport cost, from the least to the most reliable.
@@ -27,6 +29,9 @@ TIER_NAMES = {
     CARRIER_BILL: "tier 3: carrier bill",
 }
 
+# What a line needs to know of its document in order to take its share.
+_BASES = ("cost", "document_revenue", "exact_weight", "line_count")
+
 
 def invoice_shipping(
     order_bridge: DataFrame, sale_orders: DataFrame, carrier_shipments: DataFrame, months: Sequence[Month] | None = None
@@ -93,13 +98,59 @@ def price_transport(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
 
     Every share is rounded on its own, so a document's lines can miss its cost by half a cent each.
     """
-    bases = ("cost", "document_revenue", "exact_weight", "line_count")
     share = f"""CASE
         WHEN line_count = 1 THEN cost
         WHEN document_revenue <> 0 THEN {rounded_ratio("cost * revenue", "document_revenue")}
         WHEN exact_weight <> 0 THEN {rounded_ratio(f"CAST(cost AS DECIMAL(14, 2)) * {LINE_WEIGHT}", "exact_weight")}
         ELSE {rounded_ratio("cost", "line_count")} END"""
-    documents = document_costs.selectExpr("sale_doc_id", "tier", *bases, *LINE_RANGE)
-    return join_to_lines(lines, documents, "left").selectExpr(
-        f"* EXCEPT ({', '.join(bases)})", *priced_at(TRANSPORT, share, decode("tier", TIER_NAMES))
+    return _priced(_with_bases(lines, document_costs), share)
+
+
+def price_transport_to_the_cent(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
+    """Like ``price_transport``, but a document's lines sum to its cost: the odd cents go to the largest remainders."""
+    weight = f"""CASE
+        WHEN document_revenue <> 0 THEN CAST(revenue * 100 AS DECIMAL(23, 0))
+        WHEN exact_weight <> 0 THEN CAST({LINE_WEIGHT} * {10**13} AS DECIMAL(23, 0))
+        ELSE 1 END"""
+    based = _with_bases(lines, document_costs)
+    shared = allocate_by_largest_remainder(based, ["sale_doc_id"], "cost", weight, ["line_no"])
+    return _priced(shared, "share").drop("share")
+
+
+def rounding_gaps(rounded: DataFrame, to_the_cent: DataFrame) -> DataFrame:
+    """Per month and tier, how far rounding every line on its own leaves the documents from what their transport cost.
+
+    Both inputs are the component's rows, by each of its two methods. ``net_gap`` is what the margins are overcharged in
+    all, and ``gross_gap`` what they are off before the documents' errors cancel out.
+    """
+    group = ("year", "month", "tier")
+    both = stack(
+        rounded.selectExpr(*LINE_KEY, *group, "amount AS charged"),
+        to_the_cent.selectExpr(*LINE_KEY, *group, "amount AS cost"),
     )
+    return (
+        both.groupBy(*LINE_KEY, *group)
+        .agg(*measures(**money_totals("charged", "cost")))
+        .groupBy("sale_doc_id", *group)
+        .agg(*measures(lines_off="count_if(charged <> cost)", gap="sum(charged - cost)", **money_totals("cost")))
+        .groupBy(*group)
+        .agg(
+            *measures(
+                documents="count(*)",
+                documents_off="count_if(gap <> 0)",
+                lines_off="sum(lines_off)",
+                **money_totals("cost"),
+                net_gap=money("sum(gap)"),
+                gross_gap=money("sum(abs(gap))"),
+                largest_gap=money("max(abs(gap))"),
+            )
+        )
+    )
+
+
+def _with_bases(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
+    return join_to_lines(lines, document_costs.selectExpr("sale_doc_id", "tier", *_BASES, *LINE_RANGE), "left")
+
+
+def _priced(lines: DataFrame, share: str) -> DataFrame:
+    return lines.selectExpr(f"* EXCEPT ({', '.join(_BASES)})", *priced_at(TRANSPORT, share, decode("tier", TIER_NAMES)))

@@ -1,11 +1,3 @@
--- Shares are whole numbers, so that the division is exact.
-WITH shares AS (
-    SELECT sale_doc_id, line_no, year, month, tier, (cost * 100)::HUGEINT AS cents,
-           CASE WHEN sum(revenue) OVER doc <> 0 THEN (revenue * 100)::HUGEINT
-                WHEN sum(line_weight) OVER doc <> 0 THEN (line_weight * 10000000000000)::HUGEINT ELSE 1 END AS share
-    FROM sales_in_context JOIN document_transport_cost USING (sale_doc_id)
-    WINDOW doc AS (PARTITION BY sale_doc_id)
-)
 SELECT sale_doc_id, line_no, year, month, tier,
        ((cents * share * 10 // sum(share) OVER (PARTITION BY sale_doc_id))::BIGINT * 0.001)::DECIMAL(18, 2) AS amount
-FROM shares
+FROM transport_shares
