@@ -19,7 +19,19 @@ from marginloom.costing.year_end import SCOPES
 from marginloom.functions.periods import Month, Span
 from marginloom.functions.sql import constant_table
 from marginloom.margins.cases import case_margins
-from marginloom.plans import closing, costs, fiscal_years, links, loads, margins, reports, reruns, reviews, upkeep
+from marginloom.plans import (
+    closing,
+    costs,
+    fiscal_years,
+    layout,
+    links,
+    loads,
+    margins,
+    reports,
+    reruns,
+    reviews,
+    upkeep,
+)
 from marginloom.plans.books import Books
 from marginloom.plans.stored import last_loaded_month, with_prepared_costs, with_stored
 from marginloom.quality import stock_monitors, trends
@@ -27,7 +39,9 @@ from marginloom.reporting.documents import matching_items
 from marginloom.reporting.statement import DIMENSIONS
 from marginloom.session import build_session
 from marginloom.settings import SETTING_PREFIX, Settings
+from marginloom.sources.carrier_files import CarrierFiles, preview_files
 from marginloom.sources.landed import read_files
+from marginloom.sources.split_files import split_folder
 from marginloom.storage import tables
 from marginloom.storage.exports import FORMATS, export
 from marginloom.storage.warehouse import Warehouse, WriteConflict
@@ -90,6 +104,10 @@ class Context:
         """The files named on the command line, else those in the ``landed_files`` table."""
         return read_files(self.spark, self.args.files, kind) if self.args.files else self.books.landed_files
 
+    def carrier_files(self) -> CarrierFiles:
+        """The same for carrier bills, where one file can be too large for a task."""
+        return split_folder(self.spark, self.args.files) if self.args.files else self.books.landed_files
+
 
 Command = Callable[[Context], DataFrame | None]
 Option = tuple[str, dict]
@@ -139,7 +157,13 @@ FILES = option("--files", help="a path or glob pattern; by default the landed_fi
 def load_carrier_bills(run: Context) -> DataFrame:
     """Load carrier bills, and show what was loaded for each carrier."""
     filters = run.args.carrier, run.args.destination, run.args.year, run.args.month
-    return loads.bill_summary(loads.load_carrier_bills(run.warehouse, run.files("carrier"), *filters).rows)
+    return loads.bill_summary(loads.load_carrier_bills(run.warehouse, run.carrier_files(), *filters).rows)
+
+
+@command(FILES)
+def preview_carrier_bills(run: Context) -> DataFrame:
+    """Show what each carrier file holds and whether it would be accepted, without loading it."""
+    return preview_files(run.carrier_files())
 
 
 @command(MONTH, option("--carrier"), option("--destination"))
@@ -200,6 +224,12 @@ def bring_up_to_date(run: Context) -> DataFrame | None:
     return _listed(run.spark, upkeep.bring_up_to_date(run.books, run.warehouse, run.args.from_year))
 
 
+@command(option("buckets", type=int, nargs="?", help="0 for none; by default what suits the size of the sources"))
+def rebucket(run: Context) -> None:
+    """Rewrite the stored lines, components and margins in buckets, so that repricing them needs no shuffle."""
+    log.info("the line facts now lie in %d buckets", layout.rebucket(run.books, run.warehouse, run.args.buckets))
+
+
 @command(ANY_MONTH)
 def prepare_costs(run: Context) -> DataFrame:
     """Certify the costs of a month, by default the previous one."""
@@ -231,6 +261,13 @@ def switch_component(run: Context) -> DataFrame:
     return control.orderBy("year", "month")
 
 
+@command(option("code"), option("method"), option("--first-month", type=year_month, help="YYYY-MM; by default all"))
+def choose_method(run: Context) -> DataFrame:
+    """Price a component by another method, such as TRASPORTO by largest_remainder, and update the stored margins."""
+    control = reruns.choose_method(run.books, run.warehouse, run.args.code, run.args.method, run.args.first_month)
+    return control.orderBy("year", "month")
+
+
 @command(
     option("valid_from", type=datetime.date.fromisoformat),
     option("band", type=number, nargs=2, help="from and to, in kilograms"),
@@ -255,7 +292,7 @@ def recost(run: Context) -> DataFrame:
 @command(FILES)
 def reprocess_transport(run: Context) -> DataFrame:
     """Load new carrier bills and redo transport in every stored month."""
-    return reruns.reprocess_transport(run.books, run.warehouse, run.files("carrier")).orderBy("year", "month")
+    return reruns.reprocess_transport(run.books, run.warehouse, run.carrier_files()).orderBy("year", "month")
 
 
 @command(ANY_MONTH)

@@ -46,7 +46,7 @@ def self_contained(statement: str) -> str:
 
 def _read_by(statement: str) -> list[str]:
     ordered: dict[str, None] = {}
-    for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statement):
+    for table in re.findall(r"(?:\bFROM\s+|\bJOIN\s+|:= )(\w+)", statement):
         if table in _statements() and table not in ordered:
             ordered.update(dict.fromkeys([*prerequisites(table), table]))
     return list(ordered)

@@ -22,6 +22,16 @@ def cost_changes(margins_before: DataFrame, margins: DataFrame) -> DataFrame:
     )
 
 
+def third_margin_changes(margins_before: DataFrame, margins: DataFrame) -> DataFrame:
+    """The lines whose third margin changed."""
+    return (
+        margins_before.selectExpr(*LINE_KEY, "mdc3 AS mdc3_before")
+        .join(margins, list(LINE_KEY))
+        .where("mdc3 <> mdc3_before")
+        .selectExpr(*LINE_KEY, "year", "month", "mdc3_before", "mdc3 AS mdc3_after")
+    )
+
+
 def commission_changes(before: DataFrame, after: DataFrame, margins: DataFrame) -> DataFrame:
     """The lines whose commission changed, with their new margins. A missing component row counts as zero."""
     amounts = money_totals("commission_before", "commission_after")

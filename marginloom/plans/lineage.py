@@ -50,6 +50,11 @@ class Lineage:
         """Note that these partitions were computed from the inputs as they are now."""
         self._warehouse.take_notes({self._subject(partition): self._inputs(*partition) for partition in partitions})
 
+    def carry_over(self, partitions: Iterable[Partition], table: Table) -> None:
+        """Note that one input of these partitions was written again with the same rows."""
+        notes = {self._subject(partition): self._inputs(*partition)[table.name] for partition in partitions}
+        self._warehouse.take_notes({key: self._warehouse.note(key) | {table.name: now} for key, now in notes.items()})
+
     def changes(self, partition: Partition = ()) -> list[str]:
         """The inputs that have changed since a partition was stored; none if it is up to date."""
         then, now = self._warehouse.note(self._subject(partition)), self._inputs(*partition)

@@ -6,7 +6,6 @@ number of months takes the same Spark jobs as one.
 
 from __future__ import annotations
 
-import dataclasses
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,11 +18,12 @@ from marginloom.functions.periods import Month, calendar, months_in
 from marginloom.functions.sql import constant_table, measures
 from marginloom.margins.assembly import MARGINS, with_margins
 from marginloom.margins.pricing import COGS, from_long_rows
-from marginloom.margins.registry import Component, by_pricer, counting
+from marginloom.margins.registry import Component, adjusted, by_pricer, counting
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
 from marginloom.plans.books import Books
 from marginloom.plans.costs import with_fresh_costs
+from marginloom.plans.layout import start_bucketing_when_large
 from marginloom.plans.lineage import Lineage
 from marginloom.plans.links import with_current_order_bridge
 from marginloom.plans.stored import stored_months, with_stored
@@ -62,6 +62,7 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
     been redone.
     """
     registry = sync_registry(warehouse, books.registry)
+    start_bucketing_when_large(books, warehouse)
     books = with_current_order_bridge(with_stored(books, warehouse), warehouse)
     books = with_fresh_costs(books, warehouse).using(registry=registry)
     # The lines are stored when the first component asks for them, while the components' other inputs are computed.
@@ -82,16 +83,20 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
 
 
 def stored_registry(warehouse: Warehouse, components: Sequence[Component]) -> list[Component]:
-    """The components, each active or not as the warehouse has it."""
-    return _switched(components, dict(warehouse.read(tables.COMPONENT_REGISTRY).selectExpr("code", "active").collect()))
+    """The components, each active or not and with the method that the warehouse has for it."""
+    rows = warehouse.read(tables.COMPONENT_REGISTRY).collect()
+    methods = {row.code: row.method for row in rows if row.method}
+    return adjusted(components, {row.code: row.active for row in rows}, methods)
 
 
-def sync_registry(warehouse: Warehouse, components: Sequence[Component], **switches: bool) -> list[Component]:
-    """Store the components' definitions. Each stays on or off as stored, unless its code is among the switches."""
-    unknown = set(switches) - {component.code for component in components}
+def sync_registry(
+    warehouse: Warehouse, components: Sequence[Component], methods: Mapping[str, str] | None = None, **switches: bool
+) -> list[Component]:
+    """Store the components' definitions. Each keeps its stored state and method, unless a new one is given for it."""
+    unknown = {*switches, *(methods or {})} - {component.code for component in components}
     if unknown:
         raise ValueError(f"no such component: {', '.join(sorted(unknown))}")
-    registry = _switched(stored_registry(warehouse, components), switches)
+    registry = adjusted(stored_registry(warehouse, components), switches, methods)
     stored = warehouse.read(tables.COMPONENT_REGISTRY)
     rows = [[getattr(component, column) for column in stored.columns] for component in registry]
     definitions = constant_table(warehouse.spark, stored.columns, rows)
@@ -101,6 +106,7 @@ def sync_registry(warehouse: Warehouse, components: Sequence[Component], **switc
 
 def store_sales_lines(books: Books, warehouse: Warehouse) -> DataFrame:
     """Replace the stored sales lines."""
+    start_bucketing_when_large(books, warehouse)
     return warehouse.replace(tables.SALES_LINES, books.sales_lines, books.months)
 
 
@@ -133,14 +139,19 @@ def store_components(
     return warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
 
 
+def assembled_margins(books: Books, warehouse: Warehouse) -> DataFrame:
+    """The books' sales lines with the margins that follow from the stored rows of the active components."""
+    codes = counting(books.registry)
+    long_rows = warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
+    return with_margins(from_long_rows(books.sales_lines, long_rows, codes), books.registry)
+
+
 def store_margins(books: Books, warehouse: Warehouse, costed_months: DataFrame) -> DataFrame:
     """Assemble and store the margins from the stored components, and return the updated control table.
 
     ``costed_months`` has a row with the ``year`` and ``month`` of each month that has certified costs.
     """
-    codes = counting(books.registry)
-    long_rows = warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
-    assembled = with_margins(from_long_rows(books.sales_lines, long_rows, codes), books.registry)
+    assembled = assembled_margins(books, warehouse)
     with warehouse.transaction():
         control = _control_rows(books, warehouse.replace(tables.LINE_MARGINS, assembled, books.months), costed_months)
         if books.months is not None:
@@ -162,12 +173,6 @@ def _control_rows(books: Books, margins: DataFrame, costed_months: DataFrame) ->
     return stack(run, costed).groupBy("year", "month").agg(*figures).where("was_run")
 
 
-def _switched(components: Sequence[Component], active: Mapping[str, bool]) -> list[Component]:
-    return [
-        dataclasses.replace(component, active=active.get(component.code, component.active)) for component in components
-    ]
-
-
 def _component_scope(books: Books, codes: Collection[str]) -> Scope:
     if books.months is None:
         return [(code,) for code in codes]

@@ -11,9 +11,10 @@ from marginloom.functions.periods import PERIOD
 from marginloom.functions.sql import literal, named, one_of
 from marginloom.links.relinking import link_changes
 from marginloom.margins import changes, pricing
-from marginloom.margins.assembly import MARGINS
+from marginloom.margins.assembly import MARGINS, line_statement
+from marginloom.margins.registry import LARGEST_REMAINDER
 from marginloom.operators.staging import scratch_path
-from marginloom.plans import closing, costs, links, loads, margins, reports, reruns, reviews, upkeep
+from marginloom.plans import closing, costs, layout, links, loads, margins, reports, reruns, reviews, upkeep
 from marginloom.plans.books import Books
 from marginloom.reconciliation import bridge
 from marginloom.session import in_parallel
@@ -26,6 +27,8 @@ _UNCHANGED_BY_RECOST = ("kit_leaves", "tariff", "invoice_shipping")
 _UNCHANGED_BY_LINKS = ("cost_history", "product_cogs")
 _UNCHANGED_BY_DOCUMENTS = ("kit_leaves", "tariff", "carrier_shipments")
 _UNCHANGED_BY_TARIFF = ("carrier_shipments", "invoice_shipping")
+_UNCHANGED_BY_METHOD = ("tariff", "invoice_shipping")
+_FEWEST_BUCKETS = 2
 
 
 def monthly_margin_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +139,26 @@ def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.commission_changes(before, after, warehouse.read(tables.LINE_MARGINS))
 
 
+def bucketed_reprice_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All line margins after the edited commission rules are applied to facts that are stored in buckets."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    layout.rebucket(books, warehouse, max(layout.suitable_buckets(books), _FEWEST_BUCKETS))
+    margins.run_margins(books, warehouse).checked()
+    reruns.reprice_commissions(books, warehouse)
+    return line_statement(warehouse.read(tables.LINE_MARGINS))
+
+
+def transport_method_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines whose stored third margin moves when transport is switched to largest remainders."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books = books.using(**dict(zip(_UNCHANGED_BY_METHOD, books.share(*_UNCHANGED_BY_METHOD))))
+    margins.run_margins(books, warehouse).checked()
+    before = warehouse.read(tables.LINE_MARGINS)
+
+    reruns.choose_method(books, warehouse, pricing.TRANSPORT, LARGEST_REMAINDER)
+    return changes.third_margin_changes(before, warehouse.read(tables.LINE_MARGINS))
+
+
 def late_document_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sales after its first load, and after the months with late documents were loaded again."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)

@@ -16,6 +16,7 @@ from marginloom.plans import costs, links, loads, margins, reports, reviews
 from marginloom.plans.books import Books
 from marginloom.plans.stored import stored_months, with_stored
 from marginloom.session import in_parallel
+from marginloom.sources.carrier_files import CarrierFiles
 from marginloom.sources.landed import read_files
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Warehouse
@@ -62,6 +63,19 @@ def switch_component(books: Books, warehouse: Warehouse, code: str, active: bool
         return redo_components(books, warehouse, [code])
 
 
+def choose_method(
+    books: Books, warehouse: Warehouse, code: str, method: str, first_month: Month | None = None
+) -> DataFrame:
+    """Price a component by another of its methods from now on, and redo it in the stored months, all or nothing.
+
+    Months before ``first_month`` keep their rows until something else makes a job redo them.
+    """
+    months = [month for month in stored_months(warehouse, tables.SALES_LINES) if month >= (first_month or month)]
+    with warehouse.transaction():
+        margins.sync_registry(warehouse, books.registry, {code: method})
+        return redo_components(books, warehouse, [code], months)
+
+
 def recost_year(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
     """Cost a year again, as after a change of opening values, and carry that into its stored costs and margins.
 
@@ -76,7 +90,7 @@ def recost_year(books: Books, warehouse: Warehouse, year: int) -> DataFrame:
         return redo_components(books, warehouse, months=months)
 
 
-def reprocess_transport(books: Books, warehouse: Warehouse, files: DataFrame) -> DataFrame:
+def reprocess_transport(books: Books, warehouse: Warehouse, files: CarrierFiles) -> DataFrame:
     """Load new carrier bills, link the orders again, and replace estimated transport in every stored month."""
     with warehouse.transaction():
         _, bridge = in_parallel(

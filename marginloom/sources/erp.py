@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginloom.functions.sql import literal, measures, named
 from marginloom.operators.frames import stack
+from marginloom.storage.files import Files
 
 SCHEMAS = {
     "sale_docs": """
@@ -71,6 +72,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_size(spark: SparkSession, data_dir: str, name: str) -> int:
+    """The bytes of a source table's files."""
+    return Files(spark, data_dir).size(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """The same table as a stream of its Parquet files."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

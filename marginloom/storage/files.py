@@ -21,6 +21,14 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and from the root."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder; 0 if there is neither."""
+        return self._system.getContentSummary(self._path(path)).getLength() if self.exists(path) else 0
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
         found = self._system.globStatus(self._path(pattern)) or []

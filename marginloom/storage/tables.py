@@ -10,6 +10,8 @@ QTY = "DECIMAL(18, 4)"
 EXACT = "DECIMAL(28, 8)"
 BY_MONTH = ("year", "month")
 BY_YEAR = ("year",)
+# The key on which the line facts meet. Unlike the document alone, it spreads a huge document over all buckets.
+BY_LINE = ("sale_doc_id", "line_no")
 
 _ITEM_MONTH = "item STRING, year INT, month INT"
 _LINE = f"""sale_doc_id BIGINT, line_no INT, year INT, month INT, item STRING, item_kind STRING, qty {QTY},
@@ -45,7 +47,9 @@ REQUEST_LOG = Table(
 FILE_PROBLEMS = Table("file_problems", "kind STRING, file_id BIGINT, record_no INT, reason STRING", ("kind",))
 
 # Maintained by people.
-COMPONENT_REGISTRY = Table("component_registry", "code STRING, level INT, cost_group STRING, sign INT, active BOOLEAN")
+COMPONENT_REGISTRY = Table(
+    "component_registry", "code STRING, level INT, cost_group STRING, sign INT, active BOOLEAN, method STRING"
+)
 ACCOUNT_MAP = Table("account_map", "account STRING, component STRING, role STRING")
 COMMISSION_RULES = Table(
     "commission_rules",
@@ -90,19 +94,22 @@ SALES_LINES = Table(
     f"""{_LINE}, taxable_amount {MONEY}, unit_weight DECIMAL(18, 9), item_type STRING, agent_commission {MONEY},
     legacy STRUCT<material: {MONEY}, commission: {MONEY}, platform: {MONEY}, agent: {MONEY}>, doc_type INT,
     doc_date DATE, customer STRING, category STRING, project_code STRING, credit_group STRING, payment STRING,
-    store STRING, channel STRING, country_name STRING""",
+    store STRING, country STRING, channel STRING, country_name STRING""",
     BY_MONTH,
+    BY_LINE,
 )
 COMPONENT_LINES = Table(
     "component_lines",
     f"""sale_doc_id BIGINT, line_no INT, year INT, month INT, component STRING, amount {MONEY}, origin STRING,
     cost_type STRING, rule_id BIGINT, tier INT, category STRING""",
     ("component", *BY_MONTH),
+    BY_LINE,
 )
 LINE_MARGINS = Table(
     "line_margins",
     f"{_LINE}, {_MARGINS}, component_count INT, doc_type INT, customer STRING, channel STRING",
     BY_MONTH,
+    BY_LINE,
 )
 MARGIN_CONTROL = Table(
     "margin_control",

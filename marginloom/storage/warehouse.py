@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from marginloom.functions.sql import literal, one_of
 from marginloom.operators.staging import scratch_path
+from marginloom.storage.buckets import Buckets
 from marginloom.storage.files import Files
 
 log = logging.getLogger(__name__)
@@ -33,14 +34,19 @@ log = logging.getLogger(__name__)
 # Some partitions of a table, each given by values for its leading partition columns. None is the whole table.
 Scope = Sequence[Sequence[int | str]] | None
 
+# The note with the number of buckets that new writes get, and what precedes that number in the name of their folder.
+BUCKET_COUNT = "number of buckets"
+_IN_BUCKETS = "-buckets-"
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its columns as DDL, and the columns it is partitioned by."""
+    """A stored table: its name, its columns as DDL, and those that it is partitioned and may be bucketed by."""
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    bucket_by: tuple[str, ...] = ()
 
 
 class WriteConflict(RuntimeError):
@@ -152,17 +158,26 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema)
         if not folders:
             return reader.parquet().limit(0)
-        rows = reader.option("basePath", location).parquet(*(f"{location}/{folder}" for folder in folders))
+        counts = {_bucket_count(folder) for folder in folders}
+        if len(counts) == 1 and (count := counts.pop()):
+            schema = f"{table.schema}, write_id STRING"
+            rows = Buckets(table.bucket_by, count).read(self.spark, location, schema, folders)
+        else:
+            rows = reader.option("basePath", location).parquet(*(f"{location}/{folder}" for folder in folders))
         return rows.selectExpr(*StructType.fromDDL(table.schema).fieldNames())
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write_id = f"w{uuid.uuid4().hex}"
+        count = self.note(BUCKET_COUNT) if table.bucket_by else None
+        write_id = f"w{uuid.uuid4().hex}" + (f"{_IN_BUCKETS}{count}" if count else "")
+        folder = f"{self.root}/{table.name}/write_id={write_id}"
         fields = StructType.fromDDL(table.schema).fields
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
-        if len(table.partition_by) > 1:
+        if count:
+            Buckets(table.bucket_by, count).write(rows, folder, table.partition_by)
+        else:
             # Keeps every task from writing a small file into every month, and splits a month too large for one.
-            rows = rows.hint("rebalance", *table.partition_by)
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{table.name}/write_id={write_id}")
+            balanced = rows.hint("rebalance", *table.partition_by) if len(table.partition_by) > 1 else rows
+            balanced.write.partitionBy(*table.partition_by).parquet(folder)
         return self._folders(table, write_id)
 
     def _folders(self, table: Table, write_id: str) -> list[str]:
@@ -207,6 +222,10 @@ class Warehouse:
         return f"{self.root}/_versions/{version:012d}.json"
 
 
+def _bucket_count(folder: str) -> int:
+    return int(folder.partition("/")[0].partition(_IN_BUCKETS)[2] or 0)
+
+
 def _within(table: Table, folder: str, scope: Scope) -> bool:
     if scope is None:
         return True

@@ -45,7 +45,12 @@ def test_closing_a_month(run, tmp_path):
 
     bill = tmp_path / "bill.csv"
     bill.write_text(carrier_bill(0, "2026;3;Fast;Italia;Spedizione;1;8,50")["body"])
+    assert [(row["records"], row["carriers"]) for row in run("preview-carrier-bills", "--files", str(bill))] == [
+        (1, ["Fast"])
+    ]
+    run("rebucket", "2")
     assert run("reprocess-transport", "--files", str(bill))[0]["mdc3"] == 41.5
+    assert run("choose-method", "TRASPORTO", "largest_remainder", "--first-month", "2026-01")[0]["mdc3"] == 41.5
 
     (row,) = run("statement", "2026", "--month", "3", "--by", "customer")
     assert (row["member"], row["material"], row["commercial"], row["transport"]) == ("L'Arredo", 40, 10, 8.5)
