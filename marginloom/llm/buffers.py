@@ -96,20 +96,25 @@ def space_separated(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, starts, np.diff(np.searchsorted(ends, offsets)))
 
 
+def byte_hashes(words: Words) -> np.ndarray:
+    """A random number for each byte at its place in its word. Those of a word add up to its hash."""
+    places = positions_in_runs(np.diff(words.starts, append=len(words.data)))
+    return _BYTE_AT_POSITION.take((places & 31) << 8 | words.data)
+
+
 def hashed_words(texts: pa.Array, bits: int, with_stems: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The plain words of the texts in order, hashed to ``bits`` bits (at most 31), and their number in each text.
 
     ``with_stems`` gives two rows of hashes: the words as even numbers, and their first ``STEM_BYTES`` as odd ones. A
     word that is no longer than that has ``NO_STEM``.
     """
-    data, starts, per_row = plain_words(texts)
-    sizes = np.diff(starts, append=len(data))
-    byte_hashes = _BYTE_AT_POSITION.take((positions_in_runs(sizes) & 31) << 8 | data)
-    words = (np.add.reduceat(byte_hashes, starts) >> 64 - bits).astype(np.int32)
+    data, starts, per_row = plain = plain_words(texts)
+    of_bytes = byte_hashes(plain)
+    words = (np.add.reduceat(of_bytes, starts) >> 64 - bits).astype(np.int32)
     if not with_stems:
         return words, per_row
-    longer, stems = sizes > STEM_BYTES + 1, np.full_like(words, NO_STEM)
-    stems[longer] = sum(byte_hashes[starts[longer] + step] for step in range(STEM_BYTES)) >> 64 - bits | 1
+    longer, stems = np.diff(starts, append=len(data)) > STEM_BYTES + 1, np.full_like(words, NO_STEM)
+    stems[longer] = sum(of_bytes[starts[longer] + step] for step in range(STEM_BYTES)) >> 64 - bits | 1
     return np.stack((words & ~1, stems)), per_row
 
 

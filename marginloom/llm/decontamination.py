@@ -4,31 +4,31 @@ The items' words go into one generalised suffix automaton. A document's words ar
 every word the longest run ending there that some item contains, in constant time per word on average. A run is a leak
 if it reaches a length limit, or covers enough of an item that is shorter than that.
 
-An automaton has to fit into a worker's memory, so a benchmark above a given size is divided into blocks and the corpus
-is read once for each. With a single block, the corpus is read once and never shuffled.
+An automaton has to fit into a worker's memory. A benchmark that is measured to be small enough is broadcast, and the
+corpus is read once and never shuffled. A larger one is divided into blocks and stays on the cluster: the passages that
+may match a block are sent to the task that holds its automaton, so more blocks mean no more passes over the corpus.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from marginloom.llm.columns import column, text_of, unused_name, with_fields
-from marginloom.llm.counting import word_lists, word_table
+from marginloom.llm.counting import word_lists
+from marginloom.llm.passage_routing import WORD_BYTES, route_passages
 from marginloom.llm.skew import salted_look_up
 from marginloom.llm.suffix_automaton import ROOT, SuffixAutomaton
 from marginloom.llm.tasks import batch_function
@@ -36,10 +36,10 @@ from marginloom.operators.staging import stage
 
 # An automaton takes about a hundred times the size of its text, in each Python worker.
 BLOCK_BYTES = 2 << 20
+# Streaming this many times a block's size through its automaton takes about as long as building it.
+PASSAGES_PER_BLOCK = 16
 
-_WORD_BYTES = word_table(string.ascii_lowercase + string.digits)
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_BUCKETS = 1 << 16
 _LEAKS = "runs array<array<int>>, item_ids array<string>, longest_match int"
 _FINDINGS = (
     "n_words long, n_hit long, longest_match int, item_ids array<string>, spans array<struct<start:int,end:int>>, "
@@ -55,13 +55,23 @@ class Leaks(NamedTuple):
     longest_match: int
 
 
+class Limits(NamedTuple):
+    """A run of an item's words is a leak if it has ``window_words`` of them, or the share ``item_coverage``."""
+
+    window_words: int
+    item_coverage: float
+
+    def window_size(self, item_words: int) -> int:
+        """The shortest leak of an item with so many words."""
+        return min(self.window_words, math.ceil(round(self.item_coverage * item_words, 9)))
+
+
 @dataclass
 class ItemBlock:
     """Some items as (id, text). Only those are sent to the workers, each of which builds the automaton once."""
 
     items: list[tuple[str | None, bytes]]
-    window_words: int
-    item_coverage: float
+    limits: Limits
 
     def leaks_in(self, words: Iterable[bytes]) -> Leaks:
         """Stream a text's words through the automaton."""
@@ -77,7 +87,7 @@ class ItemBlock:
                         widest = max(widest, size)
                 state = automaton.link[state]
             if widest:
-                longest = max(longest, length if length >= self.window_words else widest)
+                longest = max(longest, length if length >= self.limits.window_words else widest)
                 _add_run(runs, end - widest, end)
         item_ids = {item_id for state, size in seen for item_id in windows[state][size]}
         return Leaks(runs, sorted(item_ids - {None}), longest)
@@ -86,9 +96,9 @@ class ItemBlock:
     def _index(self) -> tuple[SuffixAutomaton, dict[int, dict[int, list]], list[int], int]:
         """The automaton, the items by state and size of window, each state's nearest with any, and the least size."""
         sequences = [list(_words(text)) for _, text in self.items]
-        automaton, windows, shortest = SuffixAutomaton(sequences), defaultdict(dict), self.window_words
+        automaton, windows, shortest = SuffixAutomaton(sequences), defaultdict(dict), self.limits.window_words
         for (item_id, _), words in zip(self.items, sequences):
-            if size := min(self.window_words, math.ceil(round(self.item_coverage * len(words), 9))):
+            if size := self.limits.window_size(len(words)):
                 shortest = min(shortest, size)
                 for state in set(automaton.windows(words, size)):
                     windows[state].setdefault(size, []).append(item_id)
@@ -126,7 +136,7 @@ def decontaminate(
         window_words: This many consecutive words of an item are a leak.
         item_coverage: So are fewer, if they make up this share of the item's words.
         max_hit_share: A document with a larger share of leaked words keeps nothing: its ``clean_text`` is empty.
-        block_bytes: How much of the benchmark one automaton holds; an item is never divided. The result is the same.
+        block_bytes: About how much of the benchmark one automaton holds. This does not change the result.
         text_col: The documents' text column.
         item_id_col: The items' id column, of any type that can be written as a string.
         item_text_col: The items' text column.
@@ -135,17 +145,12 @@ def decontaminate(
         raise ValueError("A window needs at least one word, and the coverage must be above 0 and at most 1.")
     spark, text = docs.sparkSession, text_of(text_col).cast("binary")
     items = items.select(column(item_id_col).cast("string"), text_of(item_text_col).cast("binary")).toDF("id", "text")
-    items = stage(items.distinct().withColumn("bucket", F.pmod(F.xxhash64("id", "text"), _BUCKETS)), "items")
-    blocks = _bucket_ranges(items, block_bytes)
+    items, limits = stage(items.distinct(), "items"), Limits(window_words, item_coverage)
+    (size,) = items.selectExpr("coalesce(sum(length(text) + coalesce(octet_length(id), 0)), 0)").first()
     findings_type = to_arrow_type(StructType.fromDDL(_FINDINGS))
 
-    def shared(first: int, last: int) -> Broadcast[ItemBlock]:
-        rows = items.where(F.col("bucket").between(first, last)).collect()
-        block = ItemBlock([(row.id, bytes(row.text)) for row in rows], window_words, item_coverage)
-        return spark.sparkContext.broadcast(block)
-
-    if len(blocks) == 1:
-        block = shared(*blocks[0])
+    if size <= block_bytes:
+        block = spark.sparkContext.broadcast(ItemBlock([(row.id, bytes(row.text)) for row in items.collect()], limits))
 
         def find_and_cut(texts: pa.Array) -> pa.Array:
             found = []
@@ -160,12 +165,15 @@ def decontaminate(
     def cut(texts: pa.Array, known: pa.Array) -> pa.Array:
         found = []
         for raw, leaks in zip(texts.to_pylist(), known.to_pylist()):
-            n_words = sum(map(len, word_lists(raw, _WORD_BYTES)))
+            n_words = sum(map(len, word_lists(raw, WORD_BYTES)))
             found.append(_cut(raw, n_words, Leaks(**leaks) if leaks else Leaks([], [], 0), max_hit_share))
         return pa.array(found, findings_type)
 
-    name = unused_name(docs, "leaks")
-    joined = _with_leaks(docs, text, (shared(*buckets) for buckets in blocks), name)
+    key, name = F.unhex(F.sha2(text, 256)).alias("key"), unused_name(docs, "leaks")
+    in_blocks = items.withColumn("block", F.pmod(F.xxhash64("id", "text"), math.ceil(size / block_bytes)))
+    leaks = _leaks_by_block(docs.select(key, text.alias("text")), in_blocks, limits, PASSAGES_PER_BLOCK * block_bytes)
+    joined = salted_look_up(docs.select(F.struct("*").alias("row"), key), leaks, "key", F.to_json(F.col("row")))
+    joined = joined.select("row.*", F.col("leaks").alias(name))
     return with_fields(joined, batch_function(spark, cut, _FINDINGS)(text, name)).drop(name)
 
 
@@ -177,7 +185,7 @@ def _words(text: bytes, sizes: list[int] | None = None) -> Iterator[bytes]:
             sizes.append(len(words))
         return words
 
-    return chain.from_iterable(map(counted, word_lists(text, _WORD_BYTES)))
+    return chain.from_iterable(map(counted, word_lists(text, WORD_BYTES)))
 
 
 def _add_run(runs: list[list[int]], start: int, end: int) -> None:
@@ -206,37 +214,32 @@ def _cut(raw: bytes, n_words: int, leaks: Leaks, max_hit_share: float) -> tuple:
     return n_words, n_hit, leaks.longest_match, leaks.item_ids, spans, "\n".join(kept)
 
 
-def _bucket_ranges(items: DataFrame, block_bytes: int) -> list[tuple[int, int]]:
-    """The first and last bucket of each block, from the buckets' measured sizes. There is at least one block."""
-    sizes = items.groupBy("bucket").agg(F.expr("sum(length(text) + coalesce(octet_length(id), 0))")).collect()
-    starts, held = [0], 0
-    for bucket, size in sorted(sizes):
-        if held and held + size > block_bytes:
-            starts.append(bucket)
-            held = 0
-        held += size
-    return [(start, following - 1) for start, following in zip(starts, [*starts[1:], _BUCKETS])]
-
-
-def _with_leaks(docs: DataFrame, text: Column, blocks: Iterable[Broadcast[ItemBlock]], name: str) -> DataFrame:
-    """Add the ``Leaks`` of all blocks together, or null. Each block's are stored before the next one is sent out."""
-    key, leaks_type = F.unhex(F.sha2(text, 256)).alias("key"), to_arrow_type(StructType.fromDDL(_LEAKS))
-
-    def found_by(block: Broadcast[ItemBlock]) -> DataFrame:
-        def find(texts: pa.Array) -> pa.Array:
-            return pa.array([block.value.leaks_in(_words(raw)) for raw in texts.to_pylist()], leaks_type)
-
-        found = docs.select(key, F.inline(F.array(batch_function(docs.sparkSession, find, _LEAKS)(text))))
-        stored = stage(found.where("longest_match > 0").dropDuplicates(["key"]), "leaks")
-        block.destroy()
-        return stored
+def _leaks_by_block(texts: DataFrame, items: DataFrame, limits: Limits, passage_bytes: int) -> DataFrame:
+    """The ``key`` and the ``leaks`` of each text that has any, from a ``key`` and a ``text`` and items in blocks.
 
+    A block that many passages have to meet is repeated, so that no task gets much more than ``passage_bytes`` of them.
+    """
+    schema = StructType.fromDDL(f"key binary, {_LEAKS}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def match(passages: pa.Table, members: pa.Table) -> pa.Table:
+        block, found = ItemBlock(list(zip(members["id"].to_pylist(), members["text"].to_pylist())), limits), []
+        for key, first, words in zip(*(passages[name].to_pylist() for name in ("key", "first_word", "words"))):
+            runs, item_ids, longest = block.leaks_in(_words(words))
+            if runs:
+                in_text = [[first + start, first + end] for start, end in runs]
+                found.append({"key": key, **Leaks(in_text, item_ids, longest)._asdict()})
+        return pa.Table.from_pylist(found, arrow_schema)
+
+    routed = stage(route_passages(texts, items, limits.window_size), "routed_passages")
+    copies = F.ceil(F.sum(F.length("key") + F.length("words")) / passage_bytes).alias("copies")
+    copies = stage(routed.groupBy("block").agg(copies), "block_copies")
+    dealt = routed.join(copies, "block").withColumn("copy", F.pmod(F.xxhash64("key", "first_word"), "copies"))
+    repeated = items.join(copies, "block").selectExpr("block", "explode(sequence(0, copies - 1)) AS copy", "id", "text")
+    found = dealt.groupBy("block", "copy").cogroup(repeated.groupBy("block", "copy")).applyInArrow(match, schema)
     together = F.struct(
-        F.flatten(F.collect_list("runs")).alias("runs"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+        F.flatten(F.collect_set("runs")).alias("runs"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.max("longest_match").alias("longest_match"),
     )
-    leaks = stage(reduce(DataFrame.union, map(found_by, blocks)).groupBy("key").agg(together.alias("leaks")), "leaks")
-    rows = docs.select(F.struct("*").alias("row"), key)
-    joined = salted_look_up(rows, leaks, "key", F.to_json(F.col("row")))
-    return joined.select("row.*", F.col("leaks").alias(name))
+    return stage(found.groupBy("key").agg(together.alias("leaks")), "leaks")

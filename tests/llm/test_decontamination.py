@@ -11,8 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from marginloom.llm import jobs
-from marginloom.llm.decontamination import BLOCK_BYTES, ItemBlock, decontaminate
+from marginloom.llm.decontamination import BLOCK_BYTES, ItemBlock, Limits, decontaminate
 from marginloom.llm.definitions import CONTAMINATION_REPORT_SQL
+from marginloom.llm.passage_routing import MAX_FILTER_CELLS, route_passages
 from marginloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.odd_rows import ODD_DOCUMENTS, frame, lowered, prose, with_clashes
 from tests.sql_check import assert_same_rows
@@ -52,7 +53,7 @@ def test_the_automaton_finds_the_longest_match_before_every_position(sequences,
 @given(st.lists(SEQUENCES, max_size=6), st.text("abcd", max_size=30), st.integers(1, 6), st.sampled_from([0.5, 1]))
 def test_exactly_the_words_inside_a_window_are_hit(sequences, text, window, coverage):
     items = [(str(n), " ".join(sequence)) for n, sequence in enumerate(sequences)]
-    block = ItemBlock([(item_id, item.encode()) for item_id, item in items], window, coverage)
+    block = ItemBlock([(item_id, item.encode()) for item_id, item in items], Limits(window, coverage))
     leaks = block.leaks_in(letter.encode() for letter in text)
     hit = [place for start, end in leaks.runs for place in range(start, end)]
     assert (set(hit), leaks.item_ids) == plain_leaks(" ".join(text), items, window, coverage)
@@ -102,6 +103,24 @@ def test_a_benchmark_in_several_blocks_gives_the_same_result_as_in_one(spark):
         assert words_in(row.clean_text) == (left if 2 * len(hit) <= row.n_words else [])
 
 
+def test_in_blocks_the_sample_benchmark_finds_the_same_leaks_also_by_coverage(spark, sample_dir):
+    docs, items = (jobs.read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    whole, divided = (
+        decontaminate(docs, items, window_words=13, item_coverage=0.25, block_bytes=size).orderBy("doc_id").collect()
+        for size in (BLOCK_BYTES, 1000)
+    )
+    assert whole == divided and any(row.n_hit for row in whole)
+
+
+@pytest.mark.parametrize("max_cells", [MAX_FILTER_CELLS, 1])
+def test_a_passage_meets_only_the_blocks_that_it_shares_a_window_with_even_if_the_filter_is_full(spark, max_cells):
+    items = [(n, " ".join(f"item{n}word{place}" for place in range(30)).encode()) for n in range(20)]
+    texts = [(n, prose(n, 200).encode()) for n in range(50)] + [(50, b"So: ITEM7word4, item7word5 item7word6. The end")]
+    inputs = frame(spark, texts, "key long, text binary"), frame(spark, items, "block long, text binary")
+    ((key, first_word, words, block),) = route_passages(*inputs, Limits(3, 1).window_size, max_cells).collect()
+    assert (key, block) == (50, 7) and words.split()[1 - first_word :][:3] == items[7][1].split()[4:7]
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 150])
 def test_odd_rows_and_odd_items(spark, odd_docs, block_bytes):
     ending = " ".join(prose(10, 60_000).split()[-12:])
