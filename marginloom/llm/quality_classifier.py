@@ -23,6 +23,7 @@ from marginloom.llm.labelled import labelled_sample
 from marginloom.llm.learning import Adagrad, sigmoid
 from marginloom.llm.tasks import batch_function, struct_of
 from marginloom.llm.text_statistics import count_structure
+from marginloom.operators.staging import stage
 
 WORD_BITS = 15
 METADATA_SLOTS = 1024
@@ -83,16 +84,17 @@ def fit_quality_model(
     metadata_cols: Sequence[str] = (),
     rank: int = 8,
     max_rows: int = 10_000,
+    max_features: int = 20_000_000,
     steps: int = 600,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityModel:
     """Learn which documents have a positive label, from their words, their structure and ``metadata_cols``.
 
-    The model is fitted on a sample of at most ``max_rows`` labelled documents. Spark turns them into at most
-    ``N_FEATURES`` numbers each, and the mini-batch descent then runs in the calling process. Null labels are
-    ignored; without any label every score is 0.5. Numeric metadata counts by its order of magnitude, other metadata
-    by its value, and null is a value of its own.
+    The model is fitted on a random sample of at most ``max_rows`` labelled documents, and of fewer if together they
+    have more than ``max_features`` features, of eight bytes each. Spark turns their whole texts into features, and the
+    mini-batch descent then runs in the calling process. Null labels are ignored; without any label every score is 0.5.
+    Numeric metadata counts by its order of magnitude, other metadata by its value, and null is a value of its own.
     """
 
     def feature_lists(texts: pa.Array, slots: pa.Array) -> pa.Array:
@@ -106,7 +108,10 @@ def fit_quality_model(
     inputs = F.struct(text_of(text_col).alias("text"), _metadata_slots(docs, metadata_cols).alias("slots"))
     sample = labelled_sample(docs, labels, inputs, id_col, label_col, max_rows)
     featurise = batch_function(docs.sparkSession, feature_lists, "indices array<int>, values array<float>")
-    examples = with_fields(sample, featurise("inputs.text", "inputs.slots")).drop("inputs").toArrow()
+    featurised = stage(with_fields(sample, featurise("inputs.text", "inputs.slots")).drop("inputs"), "examples")
+    draws, sizes = featurised.select("draw", F.size("indices")).toArrow().sort_by("draw").columns
+    too_many = draws.to_numpy()[np.cumsum(sizes.to_numpy()) > max_features]
+    examples = (featurised.where(F.col("draw") < int(too_many[0])) if len(too_many) else featurised).toArrow()
     model = QualityModel(np.zeros(1), np.zeros(N_FEATURES), np.zeros((rank, N_FEATURES)), tuple(metadata_cols))
     if examples.num_rows:
         _descend(model, examples.sort_by("draw").combine_chunks().to_batches()[0], steps)

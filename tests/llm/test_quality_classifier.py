@@ -112,3 +112,10 @@ def test_the_sample_is_bounded_and_ignores_the_partitioning(spark):
     samples = [labelled_sample(docs.repartition(n), docs, F.col("text"), "doc_id", "quality", 10) for n in (1, 3)]
     first, second = (sorted(sample.collect()) for sample in samples)
     assert len(first) == 10 and first == second
+
+
+def test_a_sample_of_long_texts_stops_at_the_bound_on_its_features(spark):
+    docs = frame(spark, [(n, " ".join(f"w{n}x{k}" for k in range(100))) for n in range(30)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
+    learned = [np.count_nonzero(fit_quality_model(docs, labels, max_features=bound).weights) for bound in (0, 550)]
+    assert learned[0] == 0 and 450 < learned[1] <= 550
