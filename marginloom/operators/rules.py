@@ -13,6 +13,9 @@ from marginloom.functions.sql import array, literal, named, struct
 from marginloom.operators.frames import least_per_key
 from marginloom.operators.staging import stage
 
+# Each step of a search doubles its generated code. Whatever bounds are left after these are looked through one by one.
+_SEARCH_STEPS = 6
+
 
 @dataclass(frozen=True)
 class Range:
@@ -25,15 +28,14 @@ class Range:
 
 @dataclass(frozen=True)
 class RuleLookup:
-    """The winning rule of every case, the expression that tells a row's case, and the bounds that it rounds to."""
+    """The winning rule of every case, and the expression that tells a row's case."""
 
     case: str
-    bounds: DataFrame
     winners: DataFrame
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the struct column ``rule`` with each row's best rule, or null if none applies."""
-        return _with_case(rows, self.case, self.bounds).join(self.winners, "_case", "left").drop("_case")
+        return rows.selectExpr("*", *named(_case=self.case)).join(self.winners, "_case", "left").drop("_case")
 
 
 def resolve_rules(
@@ -60,8 +62,8 @@ def resolve_rules(
     """
     fields = {f"{column}_{rank}": value for column, values in scope.items() for rank, value in enumerate(values)}
     covered = ["true"]
-    for index, span in enumerate(ranges):
-        fields[f"range_{index}"] = f"array_max(filter(_bounds.range_{index}, bound -> bound <= {span.value}))"
+    for index, (span, rounded) in enumerate(zip(ranges, _rounded_to_bounds(rules, ranges))):
+        fields[f"range_{index}"] = rounded
         covered.append(f"_case.range_{index} >= {span.start}")
         if span.end:
             covered.append(f"_case.range_{index} < {span.end}")
@@ -70,10 +72,8 @@ def resolve_rules(
     patterns = product(*([*exact, literal(ANY)] for exact in choices))
     ranked = array(struct(_rank=str(rank), **dict(zip(scope, pattern))) for rank, pattern in enumerate(patterns))
     terms = [column for column in rules.columns if column not in scope]
-    case, bounds = struct(**fields), _bounds(rules, ranges)
     candidates = (
-        _with_case(rows, case, bounds)
-        .selectExpr("_case.*")
+        rows.selectExpr(*named(**fields))
         .distinct()
         .selectExpr(*named(_case=struct(*fields)))
         .selectExpr("_case", f"inline({ranked})")
@@ -82,18 +82,35 @@ def resolve_rules(
         .selectExpr("_case", *named(_merit=struct("_rank", *prefer), rule=struct(*terms)))
     )
     winners = least_per_key(candidates, ["_case"], by=["_merit", "rule"]).drop("_merit")
-    return RuleLookup(case, bounds, stage(winners, "winning-rules"))
-
-
-def _bounds(rules: DataFrame, ranges: Sequence[Range]) -> DataFrame:
-    """One row with the distinct bounds that the rules use in each range. Its size does not depend on the rows."""
+    return RuleLookup(struct(**fields), stage(winners, "winning-rules"))
 
-    def distinct(span: Range) -> str:
-        return f"array_union(collect_set({span.start}), collect_set({span.end or span.start}))"
 
-    by_range = struct(**{f"range_{index}": distinct(span) for index, span in enumerate(ranges)}, rules="count(*)")
-    return stage(rules.coalesce(1).selectExpr(*named(bounds=by_range)), "rule-bounds")
+def _rounded_to_bounds(rules: DataFrame, ranges: Sequence[Range]) -> list[str]:
+    """For each range, its value rounded down to the nearest bound of any rule; null below the first.
 
+    The distinct bounds become constants of the plan. Their number does not depend on the rows.
+    """
 
-def _with_case(rows: DataFrame, case: str, bounds: DataFrame) -> DataFrame:
-    return rows.withColumn("_bounds", bounds.scalar()).selectExpr("* EXCEPT (_bounds)", *named(_case=case))
+    def distinct(span: Range) -> str:
+        return f"sort_array(array_union(collect_set({span.start}), collect_set({span.end or span.start})))"
+
+    if not ranges:
+        return []
+    types = [field.dataType.elementType.simpleString() for field in rules.selectExpr(*map(distinct, ranges)).schema]
+    as_text = (f"CAST({distinct(span)} AS ARRAY<STRING>)" for span in ranges)
+    (all_bounds,) = rules.coalesce(1).selectExpr(*as_text).collect()
+    return [
+        _search(span.value, [f"CAST({literal(bound)} AS {data_type})" for bound in [None, *bounds]])
+        for span, bounds, data_type in zip(ranges, all_bounds, types)
+    ]
+
+
+def _search(value: str, bounds: Sequence[str], steps: int = _SEARCH_STEPS) -> str:
+    """A binary search for the last of some ascending bounds that a value reaches, or else the first."""
+    if len(bounds) == 1:
+        return bounds[0]
+    if steps == 0:
+        return f"array_max(filter({array(bounds)}, bound -> bound <= {value}))"
+    middle = len(bounds) // 2
+    upper, lower = (_search(value, half, steps - 1) for half in (bounds[middle:], bounds[:middle]))
+    return f"IF({value} >= {bounds[middle]}, {upper}, {lower})"

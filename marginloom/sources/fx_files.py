@@ -15,7 +15,7 @@ RATE_VERSION = ("loaded_at", "file_id", "position")
 _CUBE = "*[local-name() = 'Cube']"
 _FIRST_DAY = f"(//{_CUBE}[@time])[1]"
 _QUOTES = f"{_FIRST_DAY}//{_CUBE}[@currency and @rate]"
-# What may precede the root. A document type is skipped unread, so that no file can make a task expand or fetch anything.
+# What may precede the root. A document type is skipped unread, so no file can make a task expand or fetch anything.
 _REMARK = r"<!--(?:[^-]++|-[^-])*+-->|<\?(?:[^?]++|\?(?!>))*+\?>"
 _STRING = r""""[^"]*+"|'[^']*+'"""
 _DECLARATIONS = rf"""\[(?:[^\]"'<]++|{_STRING}|{_REMARK}|<)*+\]\s*+"""
