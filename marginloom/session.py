@@ -43,10 +43,6 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        # Spark describes a plan for its listeners after every stage, and the long form is slow to write.
-        "spark.sql.ui.explainMode": "simple",
-        # No job adds classes to its session. With one class loader, generated code is compiled once per JVM.
-        "spark.sql.artifact.isolation.enabled": "false",
         # A run compiles several hundred classes, and builds too many expressions to trace each back to Python.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
