@@ -143,6 +143,7 @@ def number(text: str) -> Decimal:
 
 YEAR = option("year", type=int)
 MONTH = option("month", type=year_month, help="YYYY-MM")
+FROM_YEAR = option("--from-year", type=int, default=0, help="leave the years before this one as they are")
 ANY_MONTH = option("month", type=year_month, nargs="?", help="YYYY-MM")
 MONTH_NUMBER = option("--month", type=int, choices=range(1, 13), metavar="1..12")
 PERIOD_END = option("period_end", type=year_or_month, help="YYYY-MM, or YYYY for that year's last loaded month")
@@ -218,7 +219,14 @@ def stale(run: Context) -> DataFrame | None:
     return _listed(run.spark, upkeep.stale_results(run.books, run.warehouse))
 
 
-@command(option("--from-year", type=int, default=0, help="leave the years before this one as they are"))
+@command(option("what", choices=["sales", "costs"]), FROM_YEAR)
+def pending(run: Context) -> DataFrame:
+    """Show which documents, or which items' costs, would change if the stale results were redone."""
+    preview = upkeep.pending_sales if run.args.what == "sales" else upkeep.pending_costs
+    return preview(run.books, run.warehouse, run.args.from_year)
+
+
+@command(FROM_YEAR)
 def bring_up_to_date(run: Context) -> DataFrame | None:
     """Redo the stale results and all that follows from them, and list what was redone."""
     return _listed(run.spark, upkeep.bring_up_to_date(run.books, run.warehouse, run.args.from_year))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from marginloom import codes
 from marginloom.costing.erp_history import ITEM_MONTH
 from marginloom.costing.movements import MOVEMENT_AMOUNTS, MOVEMENT_QUANTITIES
-from marginloom.functions.amounts import exact_value, or_zero, quantity
+from marginloom.functions.amounts import FLOAT_NOISE, exact_value, or_zero, quantity
 from marginloom.functions.periods import PERIOD, Month
 from marginloom.functions.sql import array, literal, measures, named, one_of, struct
 from marginloom.operators.frames import stack
@@ -32,6 +32,14 @@ def stored_overrides(item_master: DataFrame, year: int) -> DataFrame:
     return item_master.where("opening_override IS NOT NULL").selectExpr("item", f"{year} AS year", "opening_override.*")
 
 
+def opening_records(item_master: DataFrame) -> DataFrame:
+    """Every balance and bin count that gives an item stock at the opening of a ``year``."""
+    balances = item_master.selectExpr("item", "inline(balances)", "false AS counted")
+    bins = item_master.selectExpr("item", "inline(bins)", "true AS counted")
+    records = stack(balances, bins).where("fiscal_year IS NOT NULL AND opening_qty <> 0")
+    return records.selectExpr("item", "fiscal_year AS year", "counted", "depot", "opening_qty")
+
+
 def stock_ledger(
     item_master: DataFrame,
     movements: DataFrame,
@@ -119,6 +127,30 @@ def year_summary(history: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The item-months that two cost histories close with another quantity or unit cost, and what that is worth.
+
+    One that a history lacks has no stock there and a null cost.
+    """
+
+    def closing(history: DataFrame, state: str) -> DataFrame:
+        figures = {f"qty_{state}": "closing_qty", f"cost_{state}": "unit_cost", f"value_{state}": "closing_value"}
+        return history.selectExpr(*ITEM_MONTH, *named(**figures))
+
+    return (
+        closing(before, "before")
+        .join(closing(after, "after"), list(ITEM_MONTH), "full")
+        .where(f"NOT qty_before <=> qty_after OR abs(cost_after - cost_before) > {FLOAT_NOISE}")
+        .selectExpr(
+            *ITEM_MONTH,
+            *named(qty_before=quantity(or_zero("qty_before")), qty_after=quantity(or_zero("qty_after"))),
+            "cost_before",
+            "cost_after",
+            *named(value_change=f"{or_zero('value_after')} - {or_zero('value_before')}"),
+        )
+    )
+
+
 def _gather(
     item_master: DataFrame,
     movements: DataFrame,

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.amounts import money_totals
-from marginloom.functions.sql import measures, named
+from marginloom.functions.amounts import money, money_totals, total
+from marginloom.functions.sql import first_label, measures, named
 from marginloom.operators.frames import stack
+from marginloom.operators.watermarks import row_checksum
 from marginloom.review.exceptions import IS_OPEN
 from marginloom.sales.lines import LINE_KEY
 from marginloom.transport.costs import WEIGHT_BAND
@@ -85,6 +86,29 @@ def load_changes(first: DataFrame, final: DataFrame) -> DataFrame:
     )
 
 
+def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The documents that a later load of sales lines has ``ADDED``, ``REMOVED`` or ``CHANGED`` in any stored column.
+
+    One whose date has moved to another month is removed from the first and added to the second.
+    """
+    both = stack(before.selectExpr("*", "false AS is_new"), after.selectExpr(*before.columns, "true AS is_new"))
+    both = both.selectExpr("* EXCEPT (legacy)", "legacy.*")
+    checksum = row_checksum([column for column in both.columns if column != "is_new"])
+    figures = {
+        "lines_before": "count_if(NOT is_new)",
+        "lines_after": "count_if(is_new)",
+        "revenue_before": money(total("revenue", "NOT is_new")),
+        "revenue_after": money(total("revenue", "is_new")),
+    }
+    change = first_label({"ADDED": "lines_before = 0", "REMOVED": "lines_after = 0"}, "CHANGED")
+    return (
+        both.groupBy("sale_doc_id", "year", "month")
+        .agg(*measures(**figures, difference=f"sum(IF(is_new, {checksum}, -{checksum}))"))
+        .where("difference <> 0")
+        .selectExpr("sale_doc_id", "year", "month", *named(change=change), *figures)
+    )
+
+
 def estimate_changes(
     before: DataFrame, after: DataFrame, transport: DataFrame, margins_before: DataFrame, margins: DataFrame
 ) -> DataFrame:

@@ -7,7 +7,7 @@ the watched columns once and shuffles one row per block.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,15 +22,35 @@ def take_watermark(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``checksum`` of each ``source`` and ``block``. A table's first column is its key, a whole number."""
 
     def hashed(name: str, rows: DataFrame) -> DataFrame:
-        # The hash skips nulls, and so could not tell which of two columns holds a value.
-        fields = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
-        checksum = f"CAST(xxhash64({fields}) AS DECIMAL(28, 0))"
+        checksum = row_checksum(rows.columns)
         return rows.selectExpr(*named(source=literal(name), block=_block(rows.columns[0]), checksum=checksum))
 
     rows = stack(*(hashed(name, rows) for name, rows in tables.items()))
     return rows.groupBy("source", "block").agg(*measures(checksum="sum(checksum)"))
 
 
+def monthly_checksums(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``checksum`` of each ``source``, ``year`` and ``month``, of tables that have the last two as columns."""
+    return stack(
+        *(
+            checksums_by(rows, ["year", "month"]).selectExpr(*named(source=literal(name)), "*")
+            for name, rows in tables.items()
+        )
+    )
+
+
+def checksums_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, a ``checksum`` of all columns. It does not depend on the order of the rows, but a repeat changes it."""
+    return rows.groupBy(*keys).agg(*measures(checksum=f"sum({row_checksum(rows.columns)})"))
+
+
+def row_checksum(columns: Sequence[str]) -> str:
+    """A hash of some flat columns, in a type whose sum cannot overflow."""
+    # The hash skips nulls, and so could not tell which of two columns holds a value.
+    fields = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    return f"CAST(xxhash64({fields}) AS DECIMAL(28, 0))"
+
+
 def changed_blocks(then: DataFrame, now: DataFrame) -> DataFrame:
     """The ``source`` and ``block`` of whatever was added, edited or removed between two watermarks."""
     both = stack(then, now).groupBy("source", "block")

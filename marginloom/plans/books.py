@@ -238,7 +238,7 @@ class Books(Datasets):
             return having_keys(rows, self.chosen_headers, "sale_doc_id")
         return rows.join(self.sale_docs, "sale_doc_id", "left_semi") if "sale_docs" in self.given else rows
 
-    def _chosen_documents(self) -> list[DataFrame]:
+    def chosen_documents(self) -> list[DataFrame]:
         """The headers in question and their lines. Those of some months are picked out of the source only once."""
         if self.months is not None:
             self.will_share("chosen_lines")
@@ -246,7 +246,7 @@ class Books(Datasets):
 
     @dataset
     def sales_lines(self) -> DataFrame:
-        return lines.sales_lines(*self._chosen_documents(), self.customers, self.item_master)
+        return lines.sales_lines(*self.chosen_documents(), self.customers, self.item_master)
 
     @dataset
     def sales_documents(self) -> DataFrame:
@@ -287,7 +287,7 @@ class Books(Datasets):
     @dataset
     def legacy_cost_split(self) -> DataFrame:
         rates = self.rate_rules, self.item_type_rates, self.standard_costs
-        return legacy_split.refresh_cost_split(*self._chosen_documents(), self.customers, self.item_master, *rates)
+        return legacy_split.refresh_cost_split(*self.chosen_documents(), self.customers, self.item_master, *rates)
 
     @dataset
     def sales_extract(self) -> DataFrame:

@@ -17,6 +17,7 @@ from marginloom.functions.periods import PERIOD, Month, calendar
 from marginloom.functions.sql import first_label, literal, measures, named, one_of
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
+from marginloom.plans.arrivals import watch_costs
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import Lineage
 from marginloom.plans.stored import stale_cost_months, stored_months, stored_years, with_prepared_costs, with_stored
@@ -38,22 +39,28 @@ def store_cost_history(books: Books, warehouse: Warehouse, year: int | None = No
 
     A year continues from the stored year before it. Without one, the earlier years are costed along the way.
     """
-    books = with_stored(books, warehouse)
-    if year is None:
-        ledger = books.stock_ledger
-    elif year - 1 in stored_years(warehouse, tables.COST_HISTORY):
-        ledger = books.cost_years([year], warehouse.read(tables.COST_HISTORY))
-    else:
-        ledger = books.cost_years(range(min(books.settings.first_year, year), year + 1))
+    books = with_stored(books.using(), warehouse)
+    # The costing and the checksums both need the monthly totals, which take a pass over all stock entries.
+    books.will_share("movements")
+    sources = watch_costs(books, warehouse)
+    ledger = books.stock_ledger if year is None else continued_ledger(books, warehouse, year, year)
     years = [year] if year else books.years
     history = rollforward.cost_history(ledger).where(f"year < {years[-1]} OR month <= {last_month}")
     scope = [(year,) for year in years]
     with warehouse.transaction():
-        stored = warehouse.replace(tables.COST_HISTORY, history, scope)
+        stored = sources.read_beside(partial(warehouse.replace, tables.COST_HISTORY, history, scope))
         Lineage(books, warehouse, tables.COST_HISTORY).record(scope)
+        sources.record(scope)
     return stored
 
 
+def continued_ledger(books: Books, warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:
+    """The stock ledger of some years, from the stored year before them. Without one, it has the earlier years too."""
+    if first_year - 1 in stored_years(warehouse, tables.COST_HISTORY):
+        return books.cost_years(range(first_year, last_year + 1), warehouse.read(tables.COST_HISTORY))
+    return books.cost_years(range(min(books.settings.first_year, first_year), last_year + 1))
+
+
 def store_certified_costs(books: Books, warehouse: Warehouse) -> DataFrame:
     """Replace the certified costs of the books' months, and note which cost history they come from."""
     lineage = Lineage(books, warehouse, tables.CERTIFIED_COSTS)
@@ -126,9 +133,13 @@ def with_fresh_costs(books: Books, warehouse: Warehouse) -> Books:
 
 def _warn_of_stale_history(books: Books, warehouse: Warehouse) -> None:
     """A year is costed again only on request, since it may be closed."""
-    lineage = Lineage(books, warehouse, tables.COST_HISTORY)
-    for year in {month.year for month in books.cost_months} & set(stored_years(warehouse, tables.COST_HISTORY)):
-        if changes := lineage.changes([year]):
+    last_months = {month.year: month for month in sorted(books.cost_months)}
+    if not (years := sorted(last_months.keys() & set(stored_years(warehouse, tables.COST_HISTORY)))):
+        return
+    lineage, sources = Lineage(books, warehouse, tables.COST_HISTORY), watch_costs(books, warehouse)
+    for year in years:
+        arrived = [str(change) for change in sources.changes([year]) if change.reaches(last_months[year])]
+        if changes := lineage.changes([year]) + arrived:
             log.warning("%d was costed before a change of %s; recost it to take that in", year, ", ".join(changes))
 
 

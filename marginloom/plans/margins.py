@@ -21,6 +21,7 @@ from marginloom.margins.pricing import COGS, from_long_rows
 from marginloom.margins.registry import Component, adjusted, by_pricer, counting
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
+from marginloom.plans.arrivals import SourceWatch, loaded_months, watch_sales
 from marginloom.plans.books import Books
 from marginloom.plans.costs import with_fresh_costs
 from marginloom.plans.layout import start_bucketing_when_large
@@ -73,9 +74,11 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
         log.error("component %s failed and keeps its earlier rows", ", ".join(codes), exc_info=error)
         failures.update(dict.fromkeys(codes, error))
 
-    store_components(books, warehouse, counting(books.registry), on_failure=report)
+    sources = watch_sales(books, warehouse)
+    sources.read_beside(partial(store_components, books, warehouse, counting(books.registry), on_failure=report))
     costs = warehouse.read(tables.CERTIFIED_COSTS) if COGS in failures else books.certified_costs
     control = store_margins(books, warehouse, costed_months=costs)
+    _record_load(books, warehouse, sources)
     for month in months_in(control.where("cost_warning")):
         if books.months is None or month in books.months:
             log.warning("%d-%02d has no certified costs, so its margins lack the cost of goods sold", *month)
@@ -107,7 +110,11 @@ def sync_registry(
 def store_sales_lines(books: Books, warehouse: Warehouse) -> DataFrame:
     """Replace the stored sales lines."""
     start_bucketing_when_large(books, warehouse)
-    return warehouse.replace(tables.SALES_LINES, books.sales_lines, books.months)
+    sources = watch_sales(books, warehouse)
+    with warehouse.transaction():
+        lines = sources.read_beside(partial(warehouse.replace, tables.SALES_LINES, books.sales_lines, books.months))
+        _record_load(books, warehouse, sources)
+    return lines
 
 
 def store_components(
@@ -159,6 +166,11 @@ def store_margins(books: Books, warehouse: Warehouse, costed_months: DataFrame)
         return warehouse.replace(tables.MARGIN_CONTROL, control)
 
 
+def _record_load(books: Books, warehouse: Warehouse, sources: SourceWatch) -> None:
+    """Note which documents the loaded months had. Loading all months also empties those that have none any more."""
+    sources.record(sources.months().union(loaded_months(warehouse)) if books.months is None else books.months)
+
+
 def _control_rows(books: Books, margins: DataFrame, costed_months: DataFrame) -> DataFrame:
     """The figures of each month that has lines, or that was asked for and has none."""
     run = stack(margins, calendar(books.spark, books.months)) if books.months else margins

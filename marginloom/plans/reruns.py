@@ -23,7 +23,10 @@ from marginloom.storage.warehouse import Warehouse
 
 # A month is first loaded as this day of the next month begins, in UTC.
 FIRST_LOAD_DAY = 6
-ENTERED_LATE = f"unix_seconds(created_at) >= 86400L * unix_date(last_day(doc_date) + {FIRST_LOAD_DAY})"
+ENTERED_LATE, POSTED_LATE = (
+    f"unix_seconds(created_at) >= 86400L * unix_date(last_day({date}) + {FIRST_LOAD_DAY})"
+    for date in ("doc_date", "posting_date")
+)
 
 
 def redo_components(
@@ -38,10 +41,9 @@ def redo_components(
     control = warehouse.read(tables.MARGIN_CONTROL)
     if not months:
         return control
-    costed = months_in(control.where("NOT cost_warning")) if months[-1].year > books.years[-1] else []
     books = with_stored(books, warehouse).using(
         months=months,
-        last_year=max([books.years[-1], *(month.year for month in costed)]),
+        last_year=_last_year_with_costs(books, warehouse, months),
         registry=margins.stored_registry(warehouse, books.registry),
         sales_lines=warehouse.read(tables.SALES_LINES, months),
     )
@@ -56,6 +58,16 @@ def redo_components(
         return margins.store_margins(books, warehouse, costed_months)
 
 
+def reload_months(books: Books, warehouse: Warehouse, months: Sequence[Month]) -> DataFrame:
+    """Load some months' sales lines again and redo all that hangs on them, all or nothing. Returns the control table.
+
+    As in ``redo_components``, a year after the current one gets no costs that it did not have.
+    """
+    books = books.using(months=months, last_year=_last_year_with_costs(books, warehouse, months))
+    with warehouse.transaction():
+        return margins.run_margins(books, warehouse).checked()
+
+
 def switch_component(books: Books, warehouse: Warehouse, code: str, active: bool) -> DataFrame:
     """Switch a component on or off, and update the margins of every stored month, all or nothing."""
     with warehouse.transaction():
@@ -146,3 +158,10 @@ def reload_late_months(books: Books, warehouse: Warehouse) -> list[Month]:
     if months:
         margins.store_sales_lines(books.using(months=months), warehouse)
     return months
+
+
+def _last_year_with_costs(books: Books, warehouse: Warehouse, months: Sequence[Month]) -> int:
+    if max(months).year <= books.years[-1]:
+        return books.years[-1]
+    costed = months_in(warehouse.read(tables.MARGIN_CONTROL).where("NOT cost_warning"))
+    return max([books.years[-1], *(month.year for month in costed)])

@@ -6,12 +6,18 @@ import logging
 from collections import defaultdict
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from marginloom.costing import rollforward
 from marginloom.functions.periods import Month
+from marginloom.functions.sql import one_of
+from marginloom.margins.changes import document_changes
 from marginloom.margins.registry import counting
 from marginloom.plans import costs, links, margins, reruns
+from marginloom.plans.arrivals import SourceWatch, loaded_months, watch_costs, watch_sales
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import Lineage, Partition
-from marginloom.plans.stored import stored_months, stored_years
+from marginloom.plans.stored import stored_months, stored_years, with_stored
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Table, Warehouse
 
@@ -23,6 +29,7 @@ TRACKED = (
     tables.CERTIFIED_COSTS,
     tables.SHIPMENT_LINKS,
     tables.ORDER_BRIDGE,
+    tables.SALES_LINES,
     tables.COMPONENT_LINES,
 )
 
@@ -40,17 +47,41 @@ def stale_results(books: Books, warehouse: Warehouse) -> list[Stale]:
     return [stale for table in TRACKED for stale in _stale(books, warehouse, table)]
 
 
+def pending_sales(books: Books, warehouse: Warehouse, from_year: int = 0) -> DataFrame:
+    """The ``document_changes`` that loading the stale months again would bring. Nothing is stored."""
+    months = [stale.partition for stale in _stale(books, warehouse, tables.SALES_LINES, from_year)]
+    stored = warehouse.read(tables.SALES_LINES, months)
+    return document_changes(stored, books.using(months=months).sales_lines if months else stored)
+
+
+def pending_costs(books: Books, warehouse: Warehouse, from_year: int = 0) -> DataFrame:
+    """The ``restatements`` that costing again from the first stale year on would bring. Nothing is stored."""
+    stale = _stale(books, warehouse, tables.COST_HISTORY, from_year)
+    years = [year for year in stored_years(warehouse, tables.COST_HISTORY) if stale and (year,) >= stale[0].partition]
+    fresh = stored = warehouse.read(tables.COST_HISTORY, [(year,) for year in years])
+    if years:
+        ledger = costs.continued_ledger(with_stored(books, warehouse), warehouse, years[0], years[-1])
+        fresh = rollforward.cost_history(ledger).where(one_of("year", years))
+    return rollforward.restatements(stored, fresh)
+
+
 def bring_up_to_date(books: Books, warehouse: Warehouse, from_year: int = 0) -> list[Stale]:
     """Redo what is stale and all that follows from it, all or nothing, and return what was redone.
 
-    Years before ``from_year`` are closed and stay as they are. Sales lines are not loaded again.
+    Years before ``from_year`` are closed and stay as they are. A month or year whose sources have new files but the
+    same values is noted as checked, so that they are not read again until the files next change.
     """
     books, redone = books.using(), []
+    watches = {table: _watch(books, warehouse, table, from_year) for table in TRACKED}
 
     def due(table: Table, only: Partition | None = None) -> list[Partition]:
-        found = [stale for stale in _stale(books, warehouse, table, from_year) if only in (None, stale.partition)]
+        partitions = [part for part in _partitions(books, warehouse, table, from_year) if only in (None, part)]
+        found = _stale_among(books, warehouse, table, partitions, watches[table])
         redone.extend(found)
-        return [stale.partition for stale in found]
+        overtaken = [stale.partition for stale in found]
+        if watches[table]:
+            watches[table].record(part for part in partitions if part not in overtaken)
+        return overtaken
 
     with warehouse.transaction():
         for year in stored_years(warehouse, tables.COST_HISTORY):
@@ -62,6 +93,8 @@ def bring_up_to_date(books: Books, warehouse: Warehouse, from_year: int = 0) ->
             reruns.relink_year(books, warehouse, year)
         if due(tables.ORDER_BRIDGE):
             links.refresh_order_bridge(books, warehouse)
+        if months := due(tables.SALES_LINES):
+            reruns.reload_months(books, warehouse, months)
         for months, codes in _by_months(due(tables.COMPONENT_LINES)).items():
             reruns.redo_components(books, warehouse, codes, months)
     log.info("%d stored partitions were redone", len(redone))
@@ -69,22 +102,44 @@ def bring_up_to_date(books: Books, warehouse: Warehouse, from_year: int = 0) ->
 
 
 def _stale(books: Books, warehouse: Warehouse, table: Table, from_year: int = 0) -> list[Stale]:
+    partitions = _partitions(books, warehouse, table, from_year)
+    return _stale_among(books, warehouse, table, partitions, _watch(books, warehouse, table, from_year))
+
+
+def _partitions(books: Books, warehouse: Warehouse, table: Table, from_year: int) -> list[Partition]:
     if table == tables.ORDER_BRIDGE:
-        partitions = [()] if warehouse.has(table) else []
-    elif table == tables.CERTIFIED_COSTS:
-        partitions = [month for month in stored_months(warehouse, table) if month.year >= from_year]
-        books = books.using(months=partitions)
-    elif table == tables.COMPONENT_LINES:
+        return [()] if warehouse.has(table) else []
+    if table in (tables.CERTIFIED_COSTS, tables.SALES_LINES):
+        months = loaded_months(warehouse) if table == tables.SALES_LINES else stored_months(warehouse, table)
+        return [month for month in months if month.year >= from_year]
+    if table == tables.COMPONENT_LINES:
         months = [month for month in stored_months(warehouse, tables.SALES_LINES) if month.year >= from_year]
         codes = counting(margins.stored_registry(warehouse, books.registry))
-        partitions = [(code, *month) for code in codes for month in months]
-    else:
-        years = links.linked_years(warehouse) if table == tables.SHIPMENT_LINKS else stored_years(warehouse, table)
-        partitions = [(year,) for year in years if year >= from_year]
+        return [(code, *month) for code in codes for month in months]
+    years = links.linked_years(warehouse) if table == tables.SHIPMENT_LINKS else stored_years(warehouse, table)
+    return [(year,) for year in years if year >= from_year]
+
+
+def _watch(books: Books, warehouse: Warehouse, table: Table, from_year: int) -> SourceWatch | None:
+    """The sources of a table that keeps checksums of them."""
+    if table == tables.COST_HISTORY:
+        return watch_costs(books.using(), warehouse)
+    if table == tables.SALES_LINES:
+        return watch_sales(books.using(months=_partitions(books, warehouse, table, from_year)), warehouse)
+    return None
+
+
+def _stale_among(
+    books: Books, warehouse: Warehouse, table: Table, partitions: list[Partition], sources: SourceWatch | None
+) -> list[Stale]:
     if not partitions:
         return []
-    lineage = Lineage(books.using(), warehouse, table)
-    return [Stale(table.name, part, changes) for part in partitions if (changes := lineage.changes(part))]
+    books = books.using(months=partitions) if table == tables.CERTIFIED_COSTS else books.using()
+    # Sales lines come straight from the ERP, and have no stored input.
+    lineage = None if table == tables.SALES_LINES else Lineage(books, warehouse, table)
+    inputs = [known for known in (lineage, sources) if known]
+    changes = {part: [str(change) for known in inputs for change in known.changes(part)] for part in partitions}
+    return [Stale(table.name, part, list(dict.fromkeys(found))) for part, found in changes.items() if found]
 
 
 def _by_months(components: list[Partition]) -> dict[tuple[Month, ...], list[str]]:

@@ -131,6 +131,11 @@ class Warehouse:
         """What a job has noted on a subject."""
         return self._state.get(subject, default)
 
+    def subjects(self, beginning: str) -> list[str]:
+        """The subjects of the notes that begin with some words."""
+        with self._lock:
+            return sorted(subject for subject in self._state if subject.startswith(beginning))
+
     def take_notes(self, notes: Mapping[str, Any]) -> None:
         """Publish small JSON values like changes to tables. Subjects are several words, so none is a table's name."""
         with self._lock:
