@@ -44,7 +44,7 @@ class Component:
             share one, which then prices them all.
         sign: -1 for a cost, 1 for an income.
         active: Whether it counts.
-        reads: The stored tables, other than the sales lines, whose change makes its stored rows stale.
+        reads: The stored tables and source tables, other than the sales lines, whose change makes its stored rows stale.
         other_methods: Further ways to price it, each a stand-in for ``prepare`` under a name.
         method: The name of the one in use.
     """
@@ -138,26 +138,27 @@ def _variable_rates(books: Books) -> Pricer:
     return partial(components.price_variable_rates, rate_rules=books.rate_rules)
 
 
+_RATES = ("rate_rules",)
 COMPONENTS = (
     Component(pricing.COGS, 1, MATERIAL_COSTS, _cogs, reads=("certified_costs",)),
     Component(pricing.COMMISSION, 2, COMMERCIAL_COSTS, _commission, reads=("commission_rules",)),
-    Component(pricing.PLATFORM_FEE, 2, COMMERCIAL_COSTS, _platform_fee),
+    Component(pricing.PLATFORM_FEE, 2, COMMERCIAL_COSTS, _platform_fee, reads=_RATES),
     Component(pricing.AGENT_COMMISSION, 2, COMMERCIAL_COSTS, _agent_commission),
     Component(
         pricing.TRANSPORT,
         3,
         TRANSPORT_COSTS,
         _transport,
-        reads=("tariff", "carrier_shipments", "order_bridge"),
+        reads=("tariff", "carrier_shipments", "order_bridge", "sale_orders"),
         other_methods={LARGEST_REMAINDER: _transport_to_the_cent},
     ),
     Component(pricing.RETURN_FREIGHT, None, TRANSPORT_COSTS, None, active=False),
     Component(pricing.UNIT_PACKAGING, 2, PACKAGING_COSTS, _unit_packaging, active=False, reads=("cost_history",)),
-    Component(pricing.ADVERTISING, 3, COMMERCIAL_COSTS, _advertising, active=False),
-    Component(pricing.COLLECTION, 2, FINANCIAL_COSTS, _variable_rates, active=False),
-    Component(pricing.INSURANCE, 2, FINANCIAL_COSTS, _variable_rates, active=False),
-    Component(pricing.INTEREST, 2, FINANCIAL_COSTS, _variable_rates, active=False),
-    Component(pricing.PACKAGING, 2, PACKAGING_COSTS, _variable_rates, active=False),
-    Component(pricing.LOGISTICS, 2, PACKAGING_COSTS, _variable_rates, active=False),
-    Component(pricing.BONUS, 2, COMMERCIAL_COSTS, _variable_rates, active=False),
+    Component(pricing.ADVERTISING, 3, COMMERCIAL_COSTS, _advertising, active=False, reads=_RATES),
+    Component(pricing.COLLECTION, 2, FINANCIAL_COSTS, _variable_rates, active=False, reads=_RATES),
+    Component(pricing.INSURANCE, 2, FINANCIAL_COSTS, _variable_rates, active=False, reads=_RATES),
+    Component(pricing.INTEREST, 2, FINANCIAL_COSTS, _variable_rates, active=False, reads=_RATES),
+    Component(pricing.PACKAGING, 2, PACKAGING_COSTS, _variable_rates, active=False, reads=_RATES),
+    Component(pricing.LOGISTICS, 2, PACKAGING_COSTS, _variable_rates, active=False, reads=_RATES),
+    Component(pricing.BONUS, 2, COMMERCIAL_COSTS, _variable_rates, active=False, reads=_RATES),
 )

@@ -1,4 +1,4 @@
-"""Noticing the rows that have arrived, changed or gone in the ERP since a year was costed or a month was loaded.
+"""Noticing the rows that have arrived, changed or gone in the ERP since a year or a month was stored.
 
 Beside each partition, a job notes a checksum per source and month of the values that it read. While the sources' files
 are the same, no data is read to check them. Once they differ the checksums are taken again, so the rows of a new
@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 
 from marginloom.costing.rollforward import opening_records
 from marginloom.functions.periods import Month, year_and_month
+from marginloom.functions.sql import named
 from marginloom.operators.watermarks import checksums_by, monthly_checksums
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import UNKNOWN, Partition
-from marginloom.plans.stored import stored_months
 from marginloom.session import in_parallel
 from marginloom.sources.erp import file_versions
 from marginloom.storage import tables
@@ -28,9 +28,12 @@ from marginloom.storage.warehouse import Table, Warehouse
 
 T = TypeVar("T")
 
+# The month under which values without a date are noted.
+_UNDATED = Month(0, 1)
+
 
 class Change(NamedTuple):
-    """A source, and the first month in which it is no longer what it was; no month if nothing was noted."""
+    """A source, and the first month in which it is no longer what it was, if that is known."""
 
     source: str
     since: Month | None = None
@@ -81,11 +84,12 @@ class SourceWatch:
             return []
         if (noted := self.warehouse.note(_subject(self.table, partition))) is None:
             return [Change(UNKNOWN)]
-        return [
-            Change(source, Month.of_period(min(int(period) for period, _ in differing)))
+        first_months = {
+            source: Month.of_period(min(int(period) for period, _ in differing))
             for source, now in sorted(self._read_by(partition).items())
             if (differing := now.items() ^ noted.get(source, {}).items())
-        ]
+        }
+        return [Change(source, None if month == _UNDATED else month) for source, month in first_months.items()]
 
     def _has_same_files(self, partition: Partition) -> bool:
         noted = self.warehouse.note(_subject(self.table, partition), {}).get("files")
@@ -150,11 +154,21 @@ def watch_costs(books: Books, warehouse: Warehouse) -> SourceWatch:
     return SourceWatch(warehouse, tables.COST_HISTORY, files, values, lambda costed, month: month.year <= costed[0])
 
 
+def watch_kits(books: Books, warehouse: Warehouse) -> SourceWatch:
+    """The bills of materials behind the certified costs. They have no date, so a change reaches every month."""
+
+    def values() -> dict[str, DataFrame]:
+        return {"bills of materials": books.kit_components.selectExpr("*", *named(**_UNDATED._asdict()))}
+
+    files = _own_files(books, ["item_master"], ["kit_components"])
+    return SourceWatch(warehouse, tables.CERTIFIED_COSTS, files, values, lambda prepared, month: True)
+
+
 def loaded_months(warehouse: Warehouse) -> list[Month]:
     """The months whose sales lines were loaded, including those that had none."""
     noted = warehouse.subjects(f"{_subject(tables.SALES_LINES, ())} ")
-    empty_too = {Month(*map(int, subject.split()[-2:])) for subject in noted}
-    return sorted(empty_too.union(stored_months(warehouse, tables.SALES_LINES)))
+    partitions = [subject.split()[-2:] for subject in noted] + warehouse.partitions(tables.SALES_LINES)
+    return sorted({Month(int(year), int(month)) for year, month in partitions})
 
 
 def _own_files(books: Books, sources: Collection[str], derived: Collection[str]) -> dict[str, DataFrame] | None:

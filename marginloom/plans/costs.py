@@ -17,7 +17,7 @@ from marginloom.functions.periods import PERIOD, Month, calendar
 from marginloom.functions.sql import first_label, literal, measures, named, one_of
 from marginloom.operators.frames import stack
 from marginloom.operators.merge import upsert
-from marginloom.plans.arrivals import watch_costs
+from marginloom.plans.arrivals import watch_costs, watch_kits
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import Lineage
 from marginloom.plans.stored import stale_cost_months, stored_months, stored_years, with_prepared_costs, with_stored
@@ -62,10 +62,12 @@ def continued_ledger(books: Books, warehouse: Warehouse, first_year: int, last_y
 
 
 def store_certified_costs(books: Books, warehouse: Warehouse) -> DataFrame:
-    """Replace the certified costs of the books' months, and note which cost history they come from."""
-    lineage = Lineage(books, warehouse, tables.CERTIFIED_COSTS)
-    certified = warehouse.replace(tables.CERTIFIED_COSTS, books.certified_costs, books.cost_months)
-    lineage.record(books.cost_months)
+    """Replace the certified costs of the books' months, and note the history and the kits that they come from."""
+    lineage, kits = Lineage(books, warehouse, tables.CERTIFIED_COSTS), watch_kits(books, warehouse)
+    months = books.cost_months
+    certified = kits.read_beside(lambda: warehouse.replace(tables.CERTIFIED_COSTS, books.certified_costs, months))
+    lineage.record(months)
+    kits.record(months)
     return certified
 
 

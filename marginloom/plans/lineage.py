@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Collection, Iterable, Sequence
 
 from marginloom.plans.books import Books
-from marginloom.sources.erp import file_versions
+from marginloom.sources.erp import SCHEMAS, file_versions
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Table, Warehouse
 
@@ -22,10 +22,15 @@ UNKNOWN = "unknown inputs"
 
 _ORDER_SOURCES = ("sale_orders", "sale_docs", "cross_references", "parties")
 _GOODS_SOURCES = ("stock_entries", "sale_doc_details", "purchase_docs", "ledger_lines", "item_master")
+_COST_SOURCES = ("stock_entries", "item_master", "erp_wap")
 _SOURCES = {
-    tables.CERTIFIED_COSTS: ("stock_entries", "item_master", "erp_wap"),
+    tables.COST_HISTORY: _COST_SOURCES,
+    tables.CERTIFIED_COSTS: _COST_SOURCES,
     tables.ORDER_BRIDGE: _ORDER_SOURCES,
     tables.SHIPMENT_LINKS: (*_ORDER_SOURCES, *_GOODS_SOURCES),
+    tables.COMMISSION_RULES: ("rate_rules",),
+    tables.TARIFF: ("landed_files",),
+    tables.CARRIER_SHIPMENTS: ("landed_files",),
 }
 
 
@@ -41,6 +46,8 @@ class Lineage:
         self._costed_years = {int(year) for (year,) in warehouse.partitions(tables.COST_HISTORY)}
         from_stored_history = table == tables.CERTIFIED_COSTS and set(books.years) <= self._costed_years
         names = () if from_stored_history else _SOURCES.get(table, ())
+        if table == tables.COMPONENT_LINES:
+            names = {source for each in books.registry for name in each.reads for source in _sources_behind(name)}
         # Nothing tells whether a frame that stands in for a source is the same as last time.
         self._sources = {name: uuid.uuid4().hex for name in names} | file_versions(
             {name: getattr(books, name) for name in names if name not in books.given}
@@ -77,21 +84,27 @@ class Lineage:
         return self._costs_through(year, self._costed_years - {year})
 
     def _of_certified_costs(self, year: int, month: int) -> Versions:
-        is_derived = any(earlier <= year and earlier not in self._costed_years for earlier in self._books.years)
-        return self._costs_through(year, self._costed_years) | (self._sources if is_derived else {})
+        return self._costs_through(year, self._costed_years) | (self._sources if self._is_derived(year) else {})
+
+    def _is_derived(self, year: int) -> bool:
+        """Whether a year's cost history, or one that it continues, comes from the sources and is not stored."""
+        return any(earlier <= year and earlier not in self._costed_years for earlier in self._books.years)
 
     def _of_component(self, code: str, year: int, month: int) -> Versions:
         (reads,) = [component.reads for component in self._books.registry if component.code == code]
         versions: Versions = {}
-        for table in (tables.SALES_LINES, *(tables.BY_NAME[name] for name in reads)):
+        sources = [name for name in reads if name in SCHEMAS]
+        for table in (tables.SALES_LINES, *(tables.BY_NAME[name] for name in reads if name not in SCHEMAS)):
             is_monthly = table in (tables.SALES_LINES, tables.CERTIFIED_COSTS)
             version = self._warehouse.version(table, [(year, month)] if is_monthly else None)
             # A month that was not prepared is certified on the way, from the cost history.
             if table == tables.COST_HISTORY or (table == tables.CERTIFIED_COSTS and not version):
                 versions |= self._costs_through(year, self._costed_years)
+                sources += _SOURCES[table] if self._is_derived(year) else ["item_master"]
             else:
                 versions[table.name] = version
-        return versions
+                sources += _SOURCES.get(table, ()) if version is None else ()
+        return versions | {name: self._sources[name] for name in sources}
 
     def _costs_through(self, last_year: int, costed_years: Collection[int]) -> Versions:
         """The stored history of the costed years up to a year, and the stored inputs of the others."""
@@ -110,3 +123,8 @@ class Lineage:
             tables.MOVEMENTS.name: version(tables.MOVEMENTS, costed=False),
             tables.OPENING_OVERRIDES.name: overrides,
         }
+
+
+def _sources_behind(name: str) -> Sequence[str]:
+    """A source table itself, or those that a table is derived from for as long as it is not stored."""
+    return [name] if name in SCHEMAS else _SOURCES.get(tables.BY_NAME[name], ())

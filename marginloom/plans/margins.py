@@ -129,20 +129,22 @@ def store_components(
         books.will_share("sales_lines")
     # A component leaves empty the columns that explain the amounts of the others.
     all_columns = warehouse.read(tables.COMPONENT_LINES, scope=[])
-    lineage = Lineage(books, warehouse, tables.COMPONENT_LINES)
+    stored_codes: list[str] = []
 
     def store(own_codes: Sequence[str]) -> None:
         try:
             rows = stack(all_columns, books.component_rows(own_codes))
             warehouse.replace(tables.COMPONENT_LINES, rows, _component_scope(books, own_codes))
-            months = books.months or stored_months(warehouse, tables.SALES_LINES)
-            lineage.record((code, *month) for code in own_codes for month in months)
+            stored_codes.extend(own_codes)
         except Exception as error:
             if on_failure is None:
                 raise
             on_failure(own_codes, error)
 
-    in_parallel(books.spark, [partial(store, own_codes) for own_codes in groups])
+    steps = [partial(store, own_codes) for own_codes in groups]
+    lineage, *_ = in_parallel(books.spark, [partial(Lineage, books, warehouse, tables.COMPONENT_LINES), *steps])
+    months = books.months or stored_months(warehouse, tables.SALES_LINES)
+    lineage.record((code, *month) for code in stored_codes for month in months)
     return warehouse.read(tables.COMPONENT_LINES, _component_scope(books, codes))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from marginloom.functions.periods import Month
 from marginloom.operators.frames import stack
 from marginloom.operators.staging import stage
+from marginloom.plans.arrivals import watch_kits
 from marginloom.plans.books import Books, CostedYears
 from marginloom.plans.lineage import Lineage
 from marginloom.sources import requests
@@ -72,12 +73,14 @@ def with_prepared_costs(books: Books, warehouse: Warehouse) -> Books:
 
 
 def stale_cost_months(books: Books, warehouse: Warehouse) -> list[Month]:
-    """Those of the books' months that were prepared from costs which have changed since, each with a warning."""
+    """The books' months that were prepared from costs or kits which have changed since, each with a warning."""
     prepared = [month for month in stored_months(warehouse, tables.CERTIFIED_COSTS) if month in books.cost_months]
     if not prepared:
         return []
-    lineage = Lineage(books.using(), warehouse, tables.CERTIFIED_COSTS)
-    stale = {month: changes for month in prepared if (changes := lineage.changes(month))}
+    books = books.using()
+    lineage, kits = Lineage(books, warehouse, tables.CERTIFIED_COSTS), watch_kits(books, warehouse)
+    found = {month: [*lineage.changes(month), *map(str, kits.changes(month))] for month in prepared}
+    stale = {month: changes for month, changes in found.items() if changes}
     for month, changes in stale.items():
         log.warning("%d-%02d is certified again: it was prepared before a change of %s", *month, ", ".join(changes))
     return list(stale)

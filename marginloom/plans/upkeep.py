@@ -14,7 +14,7 @@ from marginloom.functions.sql import one_of
 from marginloom.margins.changes import document_changes
 from marginloom.margins.registry import counting
 from marginloom.plans import costs, links, margins, reruns
-from marginloom.plans.arrivals import SourceWatch, loaded_months, watch_costs, watch_sales
+from marginloom.plans.arrivals import SourceWatch, loaded_months, watch_costs, watch_kits, watch_sales
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import Lineage, Partition
 from marginloom.plans.stored import stored_months, stored_years, with_stored
@@ -124,6 +124,8 @@ def _watch(books: Books, warehouse: Warehouse, table: Table, from_year: int) ->
     """The sources of a table that keeps checksums of them."""
     if table == tables.COST_HISTORY:
         return watch_costs(books.using(), warehouse)
+    if table == tables.CERTIFIED_COSTS:
+        return watch_kits(books.using(), warehouse)
     if table == tables.SALES_LINES:
         return watch_sales(books.using(months=_partitions(books, warehouse, table, from_year)), warehouse)
     return None

@@ -9,7 +9,7 @@ import pytest
 from marginloom import COMPONENTS, Books, Month, Warehouse, codes
 from marginloom.plans import arrivals, costs, margins, upkeep
 from marginloom.storage import tables
-from tests.erp_rows import add_rows, entry, erp_cost, good, line, sale, values, write_sources
+from tests.erp_rows import add_rows, entry, erp_cost, good, kit, line, sale, values, write_sources
 from tests.sql_check import assert_same_rows
 
 DECEMBER, FEBRUARY, MARCH = Month(2025, 12), Month(2026, 2), Month(2026, 3)
@@ -38,6 +38,7 @@ def first_run(spark, tmp_path_factory):
     books = Books(spark, write_sources(tmp_path_factory.mktemp("erp"), **SOURCES), registry=ONLY_COGS)
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("first-run")))
     costs.store_cost_history(books, warehouse)
+    costs.prepare_costs(books, warehouse, LOADED)
     margins.run_margins(books.using(months=LOADED), warehouse).checked()
     return warehouse
 
@@ -124,6 +125,15 @@ def test_edited_moved_and_late_documents_end_as_in_a_fresh_run(exported_again, s
     assert upkeep.stale_results(books, stored) == []
 
 
+def test_a_changed_bill_of_materials_is_certified_again_before_its_month_runs(exported_again, stored):
+    books = exported_again(
+        item_master=[tap(), kit("PAIR", ("TAP", 2))], sale_doc_details=[*LINES[:2], line(3, 1, "PAIR")]
+    )
+    assert values(margins.run_month(books, stored, *MARCH).checked().where("month = 3"), "mdc1") == [95 + 90]
+    others = [("certified_costs", month, ["bills of materials"]) for month in (DECEMBER, FEBRUARY)]
+    assert upkeep.stale_results(books, stored) == others
+
+
 def test_a_closed_year_stays_as_it_is_and_stays_listed(exported_again, stored):
     books = exported_again(sale_doc_details=LINES[1:])
     assert upkeep.bring_up_to_date(books, stored, from_year=2026) == []

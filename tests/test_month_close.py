@@ -23,6 +23,7 @@ from tests.erp_rows import (
     landed,
     line,
     order,
+    rule,
     sale,
     tariff_file,
     values,
@@ -108,7 +109,7 @@ def test_a_close_that_fails_publishes_nothing(with_late_documents, closed):
     assert [closed.version(table) for table in tables.BY_NAME.values()] == before
 
 
-def test_an_invoice_that_arrives_after_the_bridge_was_stored_gets_its_carrier_bill(make_books, warehouse):
+def test_a_late_invoice_gets_its_carrier_bill_and_later_bills_and_rates_reach_it_too(make_books, warehouse):
     books = make_books(**sources())
     links.store_order_bridge(books, warehouse)
     add_rows(books.data_dir, "sale_docs", [sale(3, "2026-03-30", created_at="2026-05-20")])
@@ -116,6 +117,16 @@ def test_an_invoice_that_arrives_after_the_bridge_was_stored_gets_its_carrier_bi
     transport = warehouse.read(tables.COMPONENT_LINES, [(pricing.TRANSPORT,)])
     assert values(transport, "sale_doc_id", "tier", "amount") == [(2, 1, 5), (3, 3, 40)]
 
+    assert upkeep.stale_results(books, warehouse) == []
+    add_rows(books.data_dir, "landed_files", [carrier_bill(4, "2026;3;Other;IT;SPEDIZIONE;3;2")])
+    add_rows(books.data_dir, "rate_rules", [rule(1, "COMMISSION", 10)])
+    assert upkeep.bring_up_to_date(books, warehouse) == [
+        ("component_lines", (pricing.COMMISSION, *MARCH), ["rate_rules"]),
+        ("component_lines", (pricing.PLATFORM_FEE, *MARCH), ["rate_rules"]),
+        ("component_lines", (pricing.TRANSPORT, *MARCH), ["landed_files"]),
+    ]
+    assert published(warehouse) == [(2, 95, 80), (3, 95, 43)]
+
 
 @pytest.mark.parametrize("cost_again", [reruns.recost_year, costs.store_cost_history])
 def test_a_month_prepared_before_its_year_was_costed_again_runs_at_the_new_cost(books, warehouse, cost_again):
