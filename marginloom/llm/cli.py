@@ -21,6 +21,7 @@ JOBS = (
     jobs.spelling_groups,
     jobs.contamination_report,
     jobs.decontaminated_documents,
+    jobs.leaked_items,
     jobs.token_round_trip,
     jobs.packing_plan,
 )

@@ -7,6 +7,7 @@ if it reaches a length limit, or covers enough of an item that is shorter than t
 An automaton has to fit into a worker's memory. A benchmark that is measured to be small enough is broadcast, and the
 corpus is read once and never shuffled. A larger one is divided into blocks and stays on the cluster: the passages that
 may match a block are sent to the task that holds its automaton, so more blocks mean no more passes over the corpus.
+Only the documents that may have a leak are then shuffled to meet what was found in them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from marginloom.llm.columns import column, text_of, unused_name, with_fields
 from marginloom.llm.counting import word_lists
-from marginloom.llm.passage_routing import WORD_BYTES, route_passages
+from marginloom.llm.passage_routing import WORD_BYTES, route_passages, sieve_by_key
 from marginloom.llm.skew import salted_look_up
 from marginloom.llm.suffix_automaton import ROOT, SuffixAutomaton
 from marginloom.llm.tasks import batch_function
@@ -172,11 +173,30 @@ def decontaminate(
     key, name = F.unhex(F.sha2(text, 256)).alias("key"), unused_name(docs, "leaks")
     in_blocks = items.withColumn("block", F.pmod(F.xxhash64("id", "text"), math.ceil(size / block_bytes)))
     leaks = _leaks_by_block(docs.select(key, text.alias("text")), in_blocks, limits, PASSAGES_PER_BLOCK * block_bytes)
-    joined = salted_look_up(docs.select(F.struct("*").alias("row"), key), leaks, "key", F.to_json(F.col("row")))
-    joined = joined.select("row.*", F.col("leaks").alias(name))
+    suspects, clean = sieve_by_key(docs.select(F.struct("*").alias("row"), key), leaks)
+    joined = salted_look_up(suspects, leaks, "key", F.to_json(F.col("row")))
+    joined = joined.unionByName(clean, allowMissingColumns=True).select("row.*", F.col("leaks").alias(name))
     return with_fields(joined, batch_function(spark, cut, _FINDINGS)(text, name)).drop(name)
 
 
+def leaks_by_item(
+    findings: DataFrame, items: DataFrame, id_col: str = "doc_id", item_id_col: str = "item_id"
+) -> DataFrame:
+    """The findings of ``decontaminate`` seen from the benchmark, for scoring a model on the items that never leaked.
+
+    Every ``item_id`` gets one row, as a string, with the ``n_documents`` that leak it and the least of their ids as
+    ``first_doc_id``, null if there is none. Repeated documents count again, and items with a null id are left out. The
+    counts are summed in each task, so an item that most documents quote is no hot key.
+    """
+    leaked = findings.select(F.explode("item_ids"), column(id_col), F.lit(1)).toDF("item_id", "doc", "leak")
+    listed = items.select(column(item_id_col).cast("string").alias("item_id")).dropna()
+    return (
+        leaked.unionByName(listed, allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(F.count("leak").alias("n_documents"), F.min("doc").alias("first_doc_id"))
+    )
+
+
 def _words(text: bytes, sizes: list[int] | None = None) -> Iterator[bytes]:
     """The normalised words of a text. As they are read, their number is added to ``sizes`` in parts."""
 

@@ -175,5 +175,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item of the benchmark, with the number of documents that leak it and the first of them."""
+    items = read_table(spark, data_dir, "benchmark")
+    return decontamination.leaks_by_item(decontaminated_documents(spark, data_dir), items)
+
+
 def _tokenizer_file(folder: str | None, name: str) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.llm import buffers
@@ -26,6 +26,8 @@ from marginloom.operators.staging import stage
 WORD_BYTES = word_table(string.ascii_lowercase + string.digits)
 # Cells of 64 bits, 64 MB in all. Up to 16 million windows, about one other window in a thousand passes.
 MAX_FILTER_CELLS = 1 << 23
+# Rows of two numbers. Up to 8 million wanted keys, about one other row in two hundred passes.
+MAX_SIEVE_CELLS = 1 << 21
 
 # The parts of a hash that choose four bits, and the part that chooses their cell.
 _BIT_SHIFTS = (58, 52, 46, 40)
@@ -77,6 +79,17 @@ def route_passages(
     return passages.drop("hashes").join(routes, ["key", "first_word"])
 
 
+def sieve_by_key(rows: DataFrame, wanted: DataFrame, max_cells: int = MAX_SIEVE_CELLS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be a wanted one, and those whose key certainly is not. Neither part is shuffled.
+
+    Only the occupied cells of a Bloom filter are broadcast, ``max_cells`` at most, which is a power of two.
+    """
+    cells = F.broadcast(_occupied_cells(wanted.selectExpr("xxhash64(key) AS hash"), max_cells))
+    cell, bits = _cell_and_bits("xxhash64(key)", max_cells)
+    passes = (cell == F.col("cell")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return rows.join(cells, passes, "left_semi"), rows.join(cells, passes, "left_anti")
+
+
 def _normalised(texts: pa.Array) -> Words:
     data, offsets = buffers.flatten(pc.binary_join_element_wise(texts.cast(pa.binary()), b"", b" "))
     return buffers.space_separated(np.frombuffer(WORD_BYTES, np.uint8).take(data), offsets)
@@ -96,13 +109,21 @@ def _windows(words: Words, sizes: Collection[int]) -> Iterator[tuple[int, np.nda
 def _bloom_filter(windows: DataFrame, n_windows: int, max_cells: int) -> np.ndarray:
     """About one cell for two windows. Spark merges the bits, so the driver receives each cell once at most."""
     cells = np.zeros(min(1 << (n_windows // 2).bit_length(), max_cells), np.uint64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_SHIFTS)
-    cell = F.expr(f"int(shiftright(hash, {_CELL_SHIFT}) & {len(cells) - 1})")
-    places, values = windows.groupBy(cell).agg(F.expr(f"bit_or({bits})")).toArrow().columns
+    places, values = _occupied_cells(windows, len(cells)).toArrow().columns
     cells[places.to_numpy()] = values.to_numpy().view(np.uint64)
     return cells
 
 
+def _occupied_cells(hashes: DataFrame, n_cells: int) -> DataFrame:
+    cell, bits = _cell_and_bits("hash", n_cells)
+    return hashes.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
+
+
+def _cell_and_bits(hashed: str, n_cells: int) -> tuple[Column, Column]:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    return F.expr(f"int(shiftright({hashed}, {_CELL_SHIFT}) & {n_cells - 1})"), F.expr(bits)
+
+
 def _passages(words: Words, sizes: Collection[int], cells: np.ndarray) -> pa.Array:
     """For each text, the longest runs of words that are covered by windows which pass the filter."""
     firsts, ends, passed = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]

@@ -11,9 +11,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from marginloom.llm import jobs
-from marginloom.llm.decontamination import BLOCK_BYTES, ItemBlock, Limits, decontaminate
+from marginloom.llm.decontamination import BLOCK_BYTES, ItemBlock, Limits, decontaminate, leaks_by_item
 from marginloom.llm.definitions import CONTAMINATION_REPORT_SQL
-from marginloom.llm.passage_routing import MAX_FILTER_CELLS, route_passages
+from marginloom.llm.passage_routing import MAX_FILTER_CELLS, MAX_SIEVE_CELLS, route_passages, sieve_by_key
 from marginloom.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.odd_rows import ODD_DOCUMENTS, frame, lowered, prose, with_clashes
 from tests.sql_check import assert_same_rows
@@ -121,6 +121,35 @@ def test_a_passage_meets_only_the_blocks_that_it_shares_a_window_with_even_if_th
     assert (key, block) == (50, 7) and words.split()[1 - first_word :][:3] == items[7][1].split()[4:7]
 
 
+@pytest.mark.parametrize("max_cells, most_suspects", [(MAX_SIEVE_CELLS, 101), (1, 1001)])
+def test_the_sieve_parts_all_rows_and_lets_no_wanted_key_slip_even_if_it_is_full(spark, max_cells, most_suspects):
+    keys = [*range(1000), 0]
+    rows = frame(spark, [(key,) for key in keys], "key long")
+    parts = sieve_by_key(rows, rows.where("key % 10 = 0"), max_cells)
+    suspects, clean = ([row.key for row in part.collect()] for part in parts)
+    assert sorted(suspects + clean) == sorted(keys)
+    assert all(key % 10 for key in clean) and len(suspects) <= most_suspects
+
+
+def test_every_item_is_listed_with_the_documents_that_leak_it(spark):
+    items = [(1, "red fox"), (1, "blue hen"), (2, "grey owl"), (3, None), (None, "red fox"), (4, "fox")]
+    texts = [(7, "A red fox and a blue hen."), (5, "blue hen"), (5, "blue hen"), (None, "fox"), (9, None)]
+    docs, benchmark = with_clashes(frame(spark, texts, DOCS), "item_id", "doc", "leak"), frame(spark, items, ITEMS)
+    findings = decontaminate(docs, benchmark)
+    assert sorted(leaks_by_item(findings, benchmark).collect()) == [
+        ("1", 3, 5),
+        ("2", 0, None),
+        ("3", 0, None),
+        ("4", 2, 7),
+    ]
+    assert {row.n_documents for row in leaks_by_item(findings.limit(0), benchmark).collect()} == {0}
+
+
+def test_the_leaks_by_item_add_up_to_those_by_document(spark, sample_dir, corpus_sql):
+    by_item = jobs.leaked_items(spark, sample_dir).collect()
+    assert sum(row.n_documents for row in by_item) == sum(corpus_sql(CONTAMINATION_REPORT_SQL)["n_items"].to_pylist())
+
+
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 150])
 def test_odd_rows_and_odd_items(spark, odd_docs, block_bytes):
     ending = " ".join(prose(10, 60_000).split()[-12:])
