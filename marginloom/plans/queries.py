@@ -83,6 +83,42 @@ def stale_results_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.selectExpr("year", "month", *earlier).join(after, ["year", "month"])
 
 
+def late_arrivals_refresh(
+    spark: SparkSession, data_dir: str, first_close: datetime.datetime = datetime.datetime(2026, 10, 6)
+) -> DataFrame:
+    """Every costed month as closed at a given moment, and after redoing just what the rows entered since made stale."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books = books.using(**dict(zip(_UNCHANGED_BY_DOCUMENTS, books.share(*_UNCHANGED_BY_DOCUMENTS))))
+    known = _entered_before(books, first_close)
+    costs.store_cost_history(known, warehouse)
+    before = closing.close_months(known, warehouse, books.settings.months).status
+
+    redone = upkeep.bring_up_to_date(books, warehouse)
+    steps = {
+        step: one_of(PERIOD, [stale.partition.period for stale in redone if stale.table == table.name])
+        for step, table in (("reloaded", tables.SALES_LINES), ("recertified", tables.CERTIFIED_COSTS))
+    }
+    figures = "line_count", "revenue", *MARGINS
+    earlier = named(**steps, **{f"{figure}_before": figure for figure in figures})
+    after = closing.month_status(warehouse).selectExpr("year", "month", *figures)
+    return before.selectExpr("year", "month", *earlier).join(after, ["year", "month"])
+
+
+def pending_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that loading the stale months again would change, when each was loaded soon after its end."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    margins.store_sales_lines(books.using(sale_docs=books.sale_docs.where(f"NOT {reruns.ENTERED_LATE}")), warehouse)
+    return upkeep.pending_sales(books, warehouse)
+
+
+def pending_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item-months that costing again would restate, when the stored history lacks the late stock entries."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    on_time = books.stock_entries.where(f"NOT {reruns.POSTED_LATE}")
+    costs.store_cost_history(books.using(stock_entries=on_time), warehouse)
+    return upkeep.pending_costs(books, warehouse)
+
+
 def recost_and_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose first margin changes when the current year is costed again from reviewed opening values."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
