@@ -8,7 +8,19 @@ import json
 import pytest
 
 from marginloom import cli
-from tests.erp_rows import carrier_bill, customer, good, landed, line, order, rule, sale, tariff_file, write_sources
+from tests.erp_rows import (
+    add_rows,
+    carrier_bill,
+    customer,
+    good,
+    landed,
+    line,
+    order,
+    rule,
+    sale,
+    tariff_file,
+    write_sources,
+)
 
 
 @pytest.fixture
@@ -64,6 +76,11 @@ def test_closing_a_month(run, tmp_path):
     measures = run("--where", "measure = 'cogs'", "reconcile-period", "2026", "--first-month", "2")
     assert [(row["first_month"], row["last_month"], row["value"]) for row in measures] == [(2, 3, 40)] * 2
 
+    add_rows(tmp_path / "erp", "sale_doc_details", [line(1, 2, "TAP", amount=60)])
+    assert {"result": "sales_lines", "part": "2026 3", "changed_inputs": "sale_doc_details in 2026-03"} in run("stale")
+    assert [(row["change"], row["revenue_after"]) for row in run("pending", "sales")] == [("CHANGED", 160)]
+    assert run("pending", "costs") == []
+
 
 def test_searching_items_needs_two_characters(run):
     assert [row["item"] for row in run("find-items", " CHRO ")] == ["TAP"]
