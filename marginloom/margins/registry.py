@@ -44,7 +44,7 @@ class Component:
             share one, which then prices them all.
         sign: -1 for a cost, 1 for an income.
         active: Whether it counts.
-        reads: The stored tables and source tables, other than the sales lines, whose change makes its stored rows stale.
+        reads: The stored or source tables, other than the sales lines, whose change makes its stored rows stale.
         other_methods: Further ways to price it, each a stand-in for ``prepare`` under a name.
         method: The name of the one in use.
     """
