@@ -250,10 +250,11 @@ def run_margins(run: Context) -> DataFrame:
     return margins.run_margins(run.books.using(months=run.months), run.warehouse).checked().orderBy("year", "month")
 
 
-@command(option("year", type=int, nargs="?"))
+@command(option("year", type=int, nargs="?"), option("--afresh", action="store_true", help="ignore the watermarks"))
 def link_documents(run: Context) -> None:
-    """Store the links between documents of one year, or of all."""
-    links.store_all_links(with_stored(run.books, run.warehouse), run.warehouse, run.args.year)
+    """Bring the stored links between one year's documents up to date, or link those of all years afresh."""
+    link = links.store_all_links if run.args.afresh or run.args.year is None else links.refresh_all_links
+    link(with_stored(run.books, run.warehouse), run.warehouse, run.args.year)
 
 
 @command(FILES, option("--accept-suggestions", action="store_true"))

@@ -15,6 +15,9 @@ from marginloom.reconciliation.ledger import PURCHASES
 # A receipt's invoice accrues within this many days of it.
 MAX_ACCRUAL_DAYS = 365
 IS_GOODS_RECEIPT = f"NOT cancelled AND {IS_PURCHASE} AND reason = {literal(codes.GOODS_RECEIPT)}"
+# The cross references and the postings that tie a receipt's delivery note to an accrual.
+LEADS_TO_AN_INVOICE = f"derived_type = {codes.REF_PURCHASE_INVOICE}"
+ACCRUES_AN_INVOICE = f"role = {literal(PURCHASES)} AND ref_type = {codes.REF_PURCHASE_INVOICE}"
 
 
 def note_invoices(purchase_docs: DataFrame, cross_references: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def note_invoices(purchase_docs: DataFrame, cross_references: DataFrame) -> Data
     references = cross_references.selectExpr("origin_id AS note_id", "derived_id AS invoice_id")
     referenced = references.join(_invoices(purchase_docs), "invoice_id")
     return least_per_key(
-        _notes(purchase_docs)
+        delivery_notes(purchase_docs)
         .join(referenced.distinct(), "note_id", "left")
         .selectExpr("*", "abs(datediff(invoice_date, note_date)) AS days_apart"),
         ["note_id", "note_date"],
@@ -51,11 +54,11 @@ def receipt_invoices(
     )
     notes_of_entries = (
         cross_references.selectExpr("origin_id AS note_id", "derived_id AS entry_id")
-        .join(_notes(purchase_docs), "note_id", "left_semi")
+        .join(delivery_notes(purchase_docs), "note_id", "left_semi")
         .distinct()
     )
     accruals_of_notes = (
-        cross_references.where(f"derived_type = {codes.REF_PURCHASE_INVOICE}")
+        cross_references.where(LEADS_TO_AN_INVOICE)
         .selectExpr("origin_id AS note_id", "derived_id AS invoice_id")
         .join(_invoices(purchase_docs), "invoice_id", "left_semi")
         .join(_accruals(postings), "invoice_id")
@@ -75,14 +78,15 @@ def receipt_invoices(
 def _accruals(postings: DataFrame) -> DataFrame:
     """Each invoice's first accrual as a receipt of ``year`` sees it: from the year before to the year after."""
     return (
-        postings.where(f"role = {literal(PURCHASES)} AND ref_type = {codes.REF_PURCHASE_INVOICE}")
+        postings.where(ACCRUES_AN_INVOICE)
         .selectExpr("ref_id AS invoice_id", "accrual_date", "explode(sequence(year - 1, year + 1)) AS year")
         .groupBy("invoice_id", "year")
         .agg(*measures(accrued_on="min(accrual_date)"))
     )
 
 
-def _notes(purchase_docs: DataFrame) -> DataFrame:
+def delivery_notes(purchase_docs: DataFrame) -> DataFrame:
+    """The suppliers' delivery notes: ``note_id`` and ``note_date``."""
     return purchase_docs.where(f"doc_type = {codes.SUPPLIER_DELIVERY_NOTE}").selectExpr(
         "purchase_doc_id AS note_id", "doc_date AS note_date"
     )

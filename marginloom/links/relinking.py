@@ -32,17 +32,20 @@ class BridgeSources(NamedTuple):
         return followed.selectExpr("origin_id", "derived_id", "derived_type")
 
 
-def bridge_watermark(sources: BridgeSources) -> DataFrame:
-    """The watermark of those rows and columns that can decide a link."""
+def watched(sources: BridgeSources) -> dict[str, DataFrame]:
+    """Those rows and columns that can decide an order's invoice."""
     payers = sources.customers.where("invoicing_customer <> ''")
-    return take_watermark(
-        {
-            "orders": sources.orders,
-            "invoices": invoices(sources.sale_docs).drop("doc_no"),
-            "references": sources.references,
-            "payers": payers.selectExpr("xxhash64(customer) AS key", "customer", "invoicing_customer"),
-        }
-    )
+    return {
+        "orders": sources.orders,
+        "invoices": invoices(sources.sale_docs).drop("doc_no"),
+        "references": sources.references,
+        "payers": payers.selectExpr("xxhash64(customer) AS key", "customer", "invoicing_customer"),
+    }
+
+
+def bridge_watermark(sources: BridgeSources) -> DataFrame:
+    """The watermark of what is ``watched``."""
+    return take_watermark(watched(sources))
 
 
 def affected_orders(sources: BridgeSources, changed: DataFrame) -> DataFrame:
@@ -66,10 +69,13 @@ def affected_orders(sources: BridgeSources, changed: DataFrame) -> DataFrame:
 
 
 def relink(bridge: DataFrame, sources: BridgeSources, changed: DataFrame, orders: DataFrame) -> DataFrame:
-    """The bridge with the ``affected_orders`` linked again, and without the orders that are gone.
+    """The bridge with the ``affected_orders`` linked again, and without the orders that are gone."""
+    kept = outside_changed_blocks(bridge, changed, "orders", "order_id").join(orders, "order_id", "left_anti")
+    return stack(kept, order_bridge(*reached_by(orders, sources)))
 
-    The references and documents are first cut down to those that these orders reach, so that only they are shuffled.
-    """
+
+def reached_by(orders: DataFrame, sources: BridgeSources) -> BridgeSources:
+    """The sources cut down to some orders and the references and documents they reach, so that no other is shuffled."""
 
     def reached_from(origins: DataFrame) -> DataFrame:
         return stage(sources.references.join(origins, "origin_id", "left_semi"), "reached-references")
@@ -78,17 +84,16 @@ def relink(bridge: DataFrame, sources: BridgeSources, changed: DataFrame, orders
     references = stack(first_hop, reached_from(first_hop.where(IS_DELIVERY).selectExpr("derived_id AS origin_id")))
     named_documents = stack(
         references.where(IS_BILLING).selectExpr("derived_id AS sale_doc_id"),
-        orders.selectExpr(*named(sale_doc_id=DOC_ID_IN_ORDER_NO)),
+        orders.selectExpr("trim(order_no) AS order_no").selectExpr(*named(sale_doc_id=DOC_ID_IN_ORDER_NO)),
     )
     documents = having_keys(sources.sale_docs, named_documents, "sale_doc_id")
-    kept = outside_changed_blocks(bridge, changed, "orders", "order_id").join(orders, "order_id", "left_anti")
-    return stack(kept, order_bridge(orders, documents, references, sources.customers))
+    return BridgeSources(orders, documents, references, sources.customers)
 
 
-def link_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The orders that have another invoice, or a first one, in a later state of the bridge."""
+def link_changes(before: DataFrame, after: DataFrame, key: str = "order_id") -> DataFrame:
+    """The documents that have another invoice, or a first one, in a later state of their links."""
     return (
-        after.join(before.selectExpr("order_id", "invoice_id AS earlier_invoice_id"), "order_id", "left")
+        after.join(before.selectExpr(key, "invoice_id AS earlier_invoice_id"), key, "left")
         .where("NOT invoice_id <=> earlier_invoice_id")
         .selectExpr(*after.columns, "earlier_invoice_id")
     )

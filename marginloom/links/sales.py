@@ -96,18 +96,24 @@ def shared_order_numbers(bridge: DataFrame) -> DataFrame:
     )
 
 
+def customer_shipments(stock_entries: DataFrame) -> DataFrame:
+    """The shipments to customers, each with the distinct ``named_orders`` of its lines."""
+    return stock_entries.where(f"{IS_SHIPMENT} AND party <> {literal(codes.FULFILMENT_WAREHOUSE)}").selectExpr(
+        "entry_id",
+        *named(customer="party", shipped_on="posting_date"),
+        "doc_no",
+        *named(named_orders="array_except(entry_lines.order_id, array(0L, NULL))"),
+    )
+
+
 def shipment_orders(stock_entries: DataFrame, sale_orders: DataFrame, cross_references: DataFrame) -> DataFrame:
     """Each shipment to a customer with its order: by cross reference (route 1), else as named on a line (route 2)."""
     shipment_key = ["entry_id", "customer", "shipped_on", "doc_no"]
-    shipments = stock_entries.where(f"{IS_SHIPMENT} AND party <> {literal(codes.FULFILMENT_WAREHOUSE)}").selectExpr(
-        "entry_id", "party AS customer", "posting_date AS shipped_on", "doc_no", "entry_lines.order_id AS named_orders"
-    )
+    shipments = customer_shipments(stock_entries)
     references = cross_references.selectExpr("derived_id AS entry_id", "origin_id AS order_id")
     leads = stack(
         shipments.join(references, "entry_id").selectExpr(*shipment_key, "1 AS route", "order_id"),
-        shipments.selectExpr(
-            *shipment_key, "2 AS route", "explode_outer(array_except(named_orders, array(0L, NULL))) AS order_id"
-        ),
+        shipments.selectExpr(*shipment_key, "2 AS route", "explode_outer(named_orders) AS order_id"),
     )
     orders = sale_orders.selectExpr(
         "order_id", "customer", "order_date", "trim(order_no) AS order_no", "reason AS order_reason"

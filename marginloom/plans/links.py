@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from marginloom.functions.periods import Month, dated_in, months_of, year_and_month
-from marginloom.functions.sql import literal, measures
+from marginloom.functions.sql import literal, measures, named
 from marginloom.links import relinking
+from marginloom.links.linkers import Linker, NoteLinker, ReceiptLinker, ShipmentLinker, find_patch
 from marginloom.links.proposals import orphan_invoices
 from marginloom.links.sales import shared_order_numbers
 from marginloom.operators.frames import stack
 from marginloom.operators.staging import stage
 from marginloom.operators.timeline import totals_at_closes
-from marginloom.operators.watermarks import changed_blocks
+from marginloom.operators.watermarks import changed_blocks, take_watermark
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import Lineage
 from marginloom.plans.stored import stored_years
@@ -35,6 +36,14 @@ LINK_DATES = {
     tables.SUBSTITUTIONS: "shipped_on",
     tables.MATCH_PROPOSALS: "shipped_on",
 }
+# Those that are found by walking the cross references. The others follow from the shipment links.
+_LINKERS: dict[Table, Callable[[Books], Linker]] = {
+    tables.SHIPMENT_LINKS: lambda books: ShipmentLinker(books.stock_entries, _bridge_sources(books)),
+    tables.NOTE_LINKS: lambda books: NoteLinker(books.purchase_docs, books.cross_references),
+    tables.RECEIPT_LINKS: lambda books: ReceiptLinker(
+        books.product_lines, NoteLinker(books.purchase_docs, books.cross_references), books.postings
+    ),
+}
 
 _IS_CONFIRMED = f"state = {literal(matches.CONFIRMED)}"
 
@@ -99,6 +108,52 @@ def store_all_links(books: Books, warehouse: Warehouse, year: int | None = None)
         lineage.record([(linked,) for linked in ([year] if year else linked_years(warehouse))])
 
 
+def refresh_links(books: Books, warehouse: Warehouse, table: Table, year: int) -> DataFrame:
+    """Bring one year of the shipment, note or receipt links up to date, all or nothing, and return it.
+
+    A watermark of the sources is stored beside the year, and only the documents that lead to a changed block are linked
+    again. If none of them gets another link, the stored rows keep their files and their version. A year without a
+    watermark, or one that was replaced since it was taken, is linked in full. Either way the result is the same.
+    """
+    books = _with_entries_of(books, [year])
+    linker, scope, own_marks = _LINKERS[table](books), [(year,)], [(table.name, year)]
+    stored, then = warehouse.read(table, scope).drop("link_year"), warehouse.read(tables.LINK_WATERMARKS, own_marks)
+    watermark = take_watermark(linker.watched()).selectExpr("*", *named(links=literal(table.name), link_year=str(year)))
+    store_watermark = partial(warehouse.replace, tables.LINK_WATERMARKS, watermark, own_marks)
+    marked_version = f"watermarked version of {table.name} {year}"
+    with warehouse.transaction():
+        if not warehouse.has(table) or warehouse.note(marked_version) != warehouse.version(table, scope):
+            in_parallel(books.spark, [partial(store_links, books, warehouse, table, year), store_watermark])
+        elif not (changed := stage(changed_blocks(then, store_watermark()), "changed-blocks")).isEmpty():
+            patch = find_patch(linker, stored, changed, dated_in(LINK_DATES[table], months_of([year])))
+            if log.isEnabledFor(logging.INFO):
+                log.info("%d of the %s of %d were searched for again", patch.links.count(), table.name, year)
+            if patch.changes(stored):
+                store_links(books.using(**{table.name: patch.applied_to(stored)}), warehouse, table, year)
+        warehouse.take_notes({marked_version: warehouse.version(table, scope)})
+    return warehouse.read(table, scope).drop("link_year")
+
+
+def refresh_all_links(books: Books, warehouse: Warehouse, year: int) -> None:
+    """Give the result of ``store_all_links`` for one year, searching again only for the links that a change can reach.
+
+    Substitutions and match proposals also depend on costs and on the documents' lines, and are made for the whole year.
+    """
+    lineage = Lineage(books, warehouse, tables.SHIPMENT_LINKS)
+
+    def refresh_shipments() -> None:
+        shipment_links = refresh_links(books, warehouse, tables.SHIPMENT_LINKS, year)
+        linked = _linking_one_year(books, warehouse, year, shipment_links=shipment_links)
+        following = [table for table in LINK_DATES if table not in _LINKERS]
+        in_parallel(books.spark, [partial(store_links, linked, warehouse, table, year) for table in following])
+
+    of_purchases = [table for table in _LINKERS if table != tables.SHIPMENT_LINKS]
+    steps = [partial(refresh_links, books, warehouse, table, year) for table in of_purchases]
+    with warehouse.transaction():
+        in_parallel(books.spark, [refresh_shipments, partial(refresh_order_bridge, books, warehouse), *steps])
+        lineage.record([(year,)])
+
+
 def linked_years(warehouse: Warehouse) -> list[int]:
     """The years that have any stored links."""
     return sorted({year for table in LINK_DATES for year in stored_years(warehouse, table)})
@@ -173,20 +228,20 @@ def _publish_bridge(warehouse: Warehouse, rows: DataFrame, watermark: DataFrame,
         return in_parallel(warehouse.spark, [store_bridge, store_watermark])[0]
 
 
-def _linking_one_year(books: Books, warehouse: Warehouse, year: int) -> Books:
-    """Books that link only one year's shipments and receipts.
+def _with_entries_of(books: Books, years: Collection[int]) -> Books:
+    return books.using(stock_entries=books.stock_entries.where(dated_in("posting_date", months_of(years))))
+
+
+def _linking_one_year(books: Books, warehouse: Warehouse, year: int, **known_links: DataFrame) -> Books:
+    """Books that link only one year's shipments and receipts, unless their links are known already.
 
     An invoice near the turn of the year may belong to a shipment of the year before or after. Their links are read if
     they are stored; shipments further away are too far from any invoice that could be proposed.
     """
-
-    def entries_of(years: Collection[int]) -> Books:
-        return books.using(stock_entries=books.stock_entries.where(dated_in("posting_date", months_of(years))))
-
     books = books.using(last_year=max(year, books.years[-1]))
-    own, neighbours = entries_of([year]), [year - 1, year + 1]
+    own, neighbours = _with_entries_of(books, [year]).using(**known_links), [year - 1, year + 1]
     claims = [*own.share("shipment_links"), warehouse.read(tables.SHIPMENT_LINKS, [(other,) for other in neighbours])]
     if unlinked := set(neighbours) - set(stored_years(warehouse, tables.SHIPMENT_LINKS)):
-        claims.append(entries_of(unlinked).shipment_links)
+        claims.append(_with_entries_of(books, unlinked).shipment_links)
     orphans = stage(orphan_invoices(books.sale_docs, stack(*claims)), "orphan-invoices")
     return books.using(shipment_links=own.shipment_links, receipt_links=own.receipt_links, orphan_invoices=orphans)

@@ -19,7 +19,7 @@ from marginloom.plans.books import Books
 from marginloom.reconciliation import bridge
 from marginloom.session import in_parallel
 from marginloom.storage import tables
-from marginloom.storage.warehouse import Warehouse
+from marginloom.storage.warehouse import Table, Warehouse
 from marginloom.transport.costs import with_tariff_rule
 
 # Datasets that do not depend on opening values, and so are computed once for the runs before and after.
@@ -67,6 +67,26 @@ def late_invoice_relink(
     return link_changes(before, links.refresh_order_bridge(books, warehouse))
 
 
+def late_shipment_relink(
+    spark: SparkSession, data_dir: str, first_linked: datetime.datetime = datetime.datetime(2026, 10, 6)
+) -> DataFrame:
+    """The shipments whose invoice changes when their year's links, stored at a given moment, are brought up to date."""
+    books = Books(spark, data_dir)
+    return _relinked_entries(_entered_before(books, first_linked), books, tables.SHIPMENT_LINKS, first_linked.year)
+
+
+def late_receipt_relink(
+    spark: SparkSession, data_dir: str, first_linked: datetime.datetime = datetime.datetime(2026, 10, 6)
+) -> DataFrame:
+    """The receipts whose invoice changes when their year's links, stored at a given moment, are brought up to date."""
+    books, day = Books(spark, data_dir), literal(first_linked.date())
+    known = _entered_before(books, first_linked).using(
+        purchase_docs=books.purchase_docs.where(f"doc_date < {day}"),
+        ledger_lines=books.ledger_lines.where(f"posting_date < {day}"),
+    )
+    return _relinked_entries(known, books, tables.RECEIPT_LINKS, first_linked.year)
+
+
 def stale_results_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed months' margins before and after redoing all that accountants' stored edits made stale."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
@@ -239,5 +259,11 @@ def _entered_before(books: Books, moment: datetime.datetime) -> Books:
     return books.using(sale_docs=books.sale_docs.where(is_known), stock_entries=books.stock_entries.where(is_known))
 
 
+def _relinked_entries(earlier: Books, books: Books, table: Table, year: int) -> DataFrame:
+    warehouse = Warehouse.temporary(books.spark)
+    before = links.refresh_links(earlier, warehouse, table, year)
+    return link_changes(before, links.refresh_links(books, warehouse, table, year), "entry_id")
+
+
 def _component(warehouse: Warehouse, code: str) -> DataFrame:
     return warehouse.read(tables.COMPONENT_LINES, [(code,)])

@@ -146,9 +146,9 @@ def reprice_commissions(books: Books, warehouse: Warehouse, months: Sequence[Mon
 
 
 def relink_year(books: Books, warehouse: Warehouse, year: int) -> None:
-    """Link one year's documents again and store accountants' decisions on its matches, all or nothing."""
+    """Bring one year's links up to date and store accountants' decisions on its matches, all or nothing."""
     with warehouse.transaction():
-        links.store_all_links(with_stored(books, warehouse), warehouse, year)
+        links.refresh_all_links(with_stored(books, warehouse), warehouse, year)
         reviews.apply_match_decisions(books, warehouse)
 
 

@@ -20,6 +20,7 @@ _MARGINS = f"mdc1 {MONEY}, mdc2 {MONEY}, mdc3 {MONEY}"
 _MOVEMENTS = f"""bought_qty {QTY}, pure_value {EXACT}, charge_value {EXACT}, sold_qty {QTY}, returned_qty {QTY},
     adjusted_qty {QTY}, transfer_qty {QTY}"""
 _ERP_HISTORY = f"{_ITEM_MONTH}, opening_qty {QTY}, closing_qty {QTY}, closing_value {MONEY}, cost {QTY}"
+_WATERMARK = "source STRING, block BIGINT, checksum DECIMAL(38, 0)"
 
 # Loaded from files.
 CARRIER_SHIPMENTS = Table(
@@ -136,7 +137,8 @@ SALES_EXTRACT = Table(
 ORDER_BRIDGE = Table(
     "order_bridge", "order_id BIGINT, order_no STRING, route INT, invoice_id BIGINT, invoice_date DATE, mode STRING"
 )
-ORDER_BRIDGE_WATERMARK = Table("order_bridge_watermark", "source STRING, block BIGINT, checksum DECIMAL(38, 0)")
+ORDER_BRIDGE_WATERMARK = Table("order_bridge_watermark", _WATERMARK)
+LINK_WATERMARKS = Table("link_watermarks", f"{_WATERMARK}, links STRING, link_year INT", ("links", "link_year"))
 SHIPMENT_LINKS = Table(
     "shipment_links",
     """entry_id BIGINT, customer STRING, shipped_on DATE, order_id BIGINT, order_no STRING, invoice_id BIGINT,
