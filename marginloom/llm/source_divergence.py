@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginloom.llm.buffers import owners_of
 from marginloom.llm.columns import text_of
 from marginloom.llm.counting import summed_in_task, word_lists, word_table
 from marginloom.llm.tasks import ship_library, slice_bounds
@@ -87,7 +86,8 @@ def audit_sources(
         .where("n > 0 AND p > q")
         .selectExpr(*_GROUP, "'term' AS part", "term AS item", "(p - q) * (p - q) div q AS value")
     )
-    terms = top_per_group(overused, _GROUP, "value DESC, item", top_terms).withColumnRenamed("position", "rank")
+    terms = top_per_group(overused, ["source", "lang"], "value DESC, item", top_terms)
+    terms = terms.withColumnRenamed("position", "rank")
     pairs = _pair_divergences(shares, sources_per_block, terms_per_tile)
     rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item"))
     return terms.unionByName(pairs.withColumns({"part": F.lit("pair"), "rank": rank}))
@@ -95,10 +95,15 @@ def audit_sources(
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slices = (batch[start:end] for batch in batches for start, end in slice_bounds(batch["text"]))
-    return summed_in_task(map(_terms_by_document, slices), [*_GROUP, "term"])
+    groups: dict[tuple[str, str], int] = {}
+    for sums in summed_in_task((_terms_by_document(docs, groups) for docs in slices), ["group", "term"]):
+        names = [pa.array(values, pa.string()).take(sums["group"]) for values in zip(*groups)]
+        yield pa.record_batch([*names, *sums.columns[1:]], [*_GROUP, *sums.column_names[1:]])
 
 
-def _terms_by_document(docs: pa.RecordBatch) -> pa.Table:
+def _terms_by_document(docs: pa.RecordBatch, groups: dict[tuple[str, str], int]) -> pa.Table:
+    """Each document's terms under the number of its language and source, which is added to ``groups`` if it is new."""
+    numbers = [groups.setdefault(group, len(groups)) for group in zip(*(docs[name].to_pylist() for name in _GROUP))]
     terms, occurrences, sizes = [], [], []
     for text in docs["text"].to_pylist():
         counter = Counter(chain.from_iterable(word_lists(text, _LETTERS)))
@@ -106,10 +111,9 @@ def _terms_by_document(docs: pa.RecordBatch) -> pa.Table:
         terms += counter
         occurrences += counter.values()
         sizes.append(len(counter))
-    owners = owners_of(np.array(sizes, np.int64))
     return pa.table(
         {
-            **{name: docs[name].take(owners) for name in _GROUP},
+            "group": np.repeat(np.array(numbers, np.int32), np.array(sizes, np.int64)),
             "term": pa.array(terms, pa.binary()).cast(pa.string()),
             "n": pa.array(occurrences, pa.int64()),
             "documents": np.ones(len(terms), np.int64),
@@ -120,11 +124,12 @@ def _terms_by_document(docs: pa.RecordBatch) -> pa.Table:
 def _kept_counts(counted: DataFrame, min_documents: int) -> DataFrame:
     """Each source's count ``n`` of each kept term, beside the language's. One row of a term is marked ``is_first``.
 
-    A single shuffle serves both sums, and the window over a term holds one row per source.
+    A single shuffle serves both sums, and the window over a term holds one row per source. Spark sorts by the first
+    bytes of the first key and compares whole rows only on a tie, so the language never comes first.
     """
-    term = Window.partitionBy("lang", "term")
+    term = Window.partitionBy("term", "lang")
     return (
-        counted.repartition("lang", "term")
+        counted.repartition("term", "lang")
         .groupBy(*_GROUP, "term")
         .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
         .withColumns(
@@ -170,7 +175,7 @@ def _pair_divergences(shares: DataFrame, sources_per_block: int, terms_per_tile:
             f"greatest({block}, other) AS high",
             f"{block} > other AS in_high",
         )
-        .groupBy("lang", "low", "high", "shard")
+        .groupBy("shard", "low", "high", "lang")
     )
     parts = tiles.applyInArrow(_compare_tile, "lang string, source string, item string, value long")
     return parts.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
