@@ -219,11 +219,11 @@ def stale(run: Context) -> DataFrame | None:
     return _listed(run.spark, upkeep.stale_results(run.books, run.warehouse))
 
 
-@command(option("what", choices=["sales", "costs"]), FROM_YEAR)
+@command(option("what", choices=["sales", "masters", "costs"]), FROM_YEAR)
 def pending(run: Context) -> DataFrame:
-    """Show which documents, or which items' costs, would change if the stale results were redone."""
-    preview = upkeep.pending_sales if run.args.what == "sales" else upkeep.pending_costs
-    return preview(run.books, run.warehouse, run.args.from_year)
+    """Show which documents, customers and items, or costs would change if the stale results were redone."""
+    previews = {"sales": upkeep.pending_sales, "masters": upkeep.pending_masters, "costs": upkeep.pending_costs}
+    return previews[run.args.what](run.books, run.warehouse, run.args.from_year)
 
 
 @command(FROM_YEAR)

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame
 from marginloom.costing.rollforward import opening_records
 from marginloom.functions.periods import Month, year_and_month
 from marginloom.functions.sql import named
+from marginloom.operators.frames import stack
 from marginloom.operators.watermarks import checksums_by, monthly_checksums
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import UNKNOWN, Partition
+from marginloom.sales.drift import attribute_drift, missed_replacements
 from marginloom.session import in_parallel
 from marginloom.sources.erp import file_versions
 from marginloom.storage import tables
@@ -30,6 +32,7 @@ T = TypeVar("T")
 
 # The month under which values without a date are noted.
 _UNDATED = Month(0, 1)
+_MASTERS = ("parties", "item_master")
 
 
 class Change(NamedTuple):
@@ -114,12 +117,39 @@ class SourceWatch:
         return found
 
 
-def watch_sales(books: Books, warehouse: Warehouse) -> SourceWatch:
-    """The documents and lines behind the stored sales lines of the books' months.
+@dataclass
+class SalesWatch(SourceWatch):
+    """Also holds the months whose documents are unchanged against the customer and item masters, if those have moved.
 
-    Items and customers are not watched: a loaded month keeps the categories and weights that they had at the time.
+    Attributes:
+        drift: Gives a ``source``, a ``year`` and a ``month`` wherever a master disagrees with the stored lines.
     """
 
+    drift: Callable[[], DataFrame]
+
+    def changes(self, partition: Partition) -> list[Change]:
+        if found := super().changes(partition):
+            return found
+        noted = self.warehouse.note(_subject(self.table, partition))["files"]
+        if noted and self._version and all(noted.get(master) == self._version[master] for master in _MASTERS):
+            return []
+        return [change for change in self._drifted if change.since == tuple(partition)]
+
+    @cached_property
+    def _drifted(self) -> list[Change]:
+        found = self.drift().select("source", *Month._fields).distinct().collect()
+        return sorted(Change(source, Month(year, month)) for source, year, month in found)
+
+
+def watch_sales(books: Books, warehouse: Warehouse) -> SourceWatch:
+    """The documents, lines, customers and items behind the stored sales lines of the books' months."""
+
+    def drift() -> DataFrame:
+        stored = warehouse.read(tables.SALES_LINES, books.months)
+        missed = missed_replacements(stored, *books.chosen_documents(), books.customers)
+        drifted = attribute_drift(stored, books.customers, books.item_master)
+        return stack(drifted, missed.selectExpr("*", "'parties' AS source"))
+
     def values() -> dict[str, DataFrame]:
         headers, lines = books.chosen_documents()
         headers = headers.selectExpr(*year_and_month("doc_date"), "* EXCEPT (doc_no, created_at)")
@@ -128,8 +158,9 @@ def watch_sales(books: Books, warehouse: Warehouse) -> SourceWatch:
         dated = documents.join(headers.select("sale_doc_id", *Month._fields), "sale_doc_id")
         return {"sale_docs": headers, "sale_doc_details": dated}
 
-    files = _own_files(books, ("sale_docs", "sale_doc_details"), ("chosen_headers", "chosen_lines"))
-    return SourceWatch(warehouse, tables.SALES_LINES, files, values, lambda loaded, month: tuple(loaded) == month)
+    sources, derived = ("sale_docs", "sale_doc_details", *_MASTERS), ("chosen_headers", "chosen_lines", "customers")
+    files = _own_files(books, sources, derived)
+    return SalesWatch(warehouse, tables.SALES_LINES, files, values, lambda loaded, month: tuple(loaded) == month, drift)
 
 
 def watch_costs(books: Books, warehouse: Warehouse) -> SourceWatch:

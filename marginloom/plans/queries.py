@@ -131,6 +131,18 @@ def pending_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.pending_sales(books, warehouse)
 
 
+def pending_master_changes(
+    spark: SparkSession, data_dir: str, exported: datetime.datetime = datetime.datetime(2025, 4, 6)
+) -> DataFrame:
+    """What the masters would change in months that were loaded with only the customers and items sold by a moment."""
+    books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    headers, lines = _entered_before(books, exported).chosen_documents()
+    parties = books.parties.join(headers.selectExpr("customer AS party").distinct(), "party", "left_semi")
+    items = books.item_master.join(lines.selectExpr("trim(item) AS item").distinct(), "item", "left_semi")
+    margins.store_sales_lines(books.using(parties=parties, item_master=items), warehouse)
+    return upkeep.pending_masters(books, warehouse)
+
+
 def pending_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-months that costing again would restate, when the stored history lacks the late stock entries."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)

@@ -18,6 +18,7 @@ from marginloom.plans.arrivals import SourceWatch, loaded_months, watch_costs, w
 from marginloom.plans.books import Books
 from marginloom.plans.lineage import Lineage, Partition
 from marginloom.plans.stored import stored_months, stored_years, with_stored
+from marginloom.sales.drift import attribute_drift
 from marginloom.storage import tables
 from marginloom.storage.warehouse import Table, Warehouse
 
@@ -54,6 +55,13 @@ def pending_sales(books: Books, warehouse: Warehouse, from_year: int = 0) -> Dat
     return document_changes(stored, books.using(months=months).sales_lines if months else stored)
 
 
+def pending_masters(books: Books, warehouse: Warehouse, from_year: int = 0) -> DataFrame:
+    """The ``attribute_drift`` of the loaded months: the customers and items that have changed under them."""
+    stored = warehouse.read(tables.SALES_LINES, _partitions(books, warehouse, tables.SALES_LINES, from_year))
+    books = books.using()
+    return attribute_drift(stored, books.customers, books.item_master)
+
+
 def pending_costs(books: Books, warehouse: Warehouse, from_year: int = 0) -> DataFrame:
     """The ``restatements`` that costing again from the first stale year on would bring. Nothing is stored."""
     stale = _stale(books, warehouse, tables.COST_HISTORY, from_year)

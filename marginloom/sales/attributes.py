@@ -1,8 +1,9 @@
-"""Attributes of a sale that follow from its header and its customer, as SQL expressions."""
+"""Attributes of a sale that follow from its header, its customer and its item, as SQL expressions."""
 
 from __future__ import annotations
 
 from marginloom import codes
+from marginloom.functions.amounts import or_zero
 from marginloom.functions.sql import decode, first_label, literal, one_of
 from marginloom.functions.text import non_blank
 
@@ -42,6 +43,8 @@ DEPARTMENT = first_label({TRADE_DEPARTMENT: one_of("category_notes", TRADE_CHANN
 DOCUMENT_TYPE = decode("doc_type", DOCUMENT_TYPE_NAMES, INVOICE_NAME)
 # Rates are agreed per customer category, except with the key account, which has its own.
 RATE_KEY = f"IF(customer = {literal(codes.KEY_ACCOUNT)}, customer, category)"
+ITEM_KIND = f"coalesce(item_kind, {literal(codes.OTHER_ITEM)})"
+UNIT_WEIGHT = f"CAST({or_zero('unit_weight')} AS DECIMAL(18, 9))"
 
 IS_CREDIT_NOTE = f"(doc_type = {codes.CREDIT_NOTE})"
 IS_SERVICE = f"(item_kind = {literal(codes.SERVICE)})"

@@ -27,7 +27,8 @@ TRADE_CATEGORY = "BTOB"
 REPLACEMENT_REASON_PREFIX = "KLSOST"
 
 _SALE_TYPES = (codes.INVOICE, codes.ACCOMPANYING_INVOICE, codes.RECEIPT)
-_IS_REPLACEMENT = f"(doc_type = {codes.REPLACEMENT})"
+HAS_ITEM = "trim(item) <> ''"
+IS_REPLACEMENT = f"(doc_type = {codes.REPLACEMENT})"
 _IS_FREIGHT = f"(item = {literal(codes.FREIGHT_ITEM)})"
 HEADER_COLUMNS = (
     "doc_type",
@@ -53,7 +54,7 @@ def sales_lines(
     Besides ``LINE_COLUMNS``, a line carries the header, customer and item attributes that the cost components
     look at, so that none of them has to join the source tables again.
     """
-    details = sale_doc_details.where("trim(item) <> ''").selectExpr(
+    details = sale_doc_details.where(HAS_ITEM).selectExpr(
         *LINE_KEY,
         *named(item="trim(item)", qty=quantity(or_zero("qty")), amount=money(or_zero("taxable_amount"))),
         "agent_commission",
@@ -62,24 +63,24 @@ def sales_lines(
     document_sums = details.groupBy("sale_doc_id").agg(
         *measures(base=money(total("amount", f"NOT {_IS_FREIGHT}")), billed=money(total("amount")), **LINE_RANGE)
     )
-    documents = _sales_headers(sale_docs, customers).join(document_sums, "sale_doc_id")
+    documents = sales_headers(sale_docs, customers).join(document_sums, "sale_doc_id")
     with_freight = money(f"billed + {or_zero('shipping_charge')}")
     revenue = f"""CASE
-        WHEN {_IS_REPLACEMENT} THEN 0
+        WHEN {IS_REPLACEMENT} THEN 0
         WHEN base = 0 OR base = {with_freight} THEN amount
         WHEN base = amount THEN {with_freight}
         ELSE {rounded_ratio(f"amount * {with_freight}", "base")} END"""
     lines = join_to_lines(look_up(details, item_traits(item_master), ["item"]), documents)
-    return lines.where(f"{_IS_REPLACEMENT} OR NOT {_IS_FREIGHT}").selectExpr(
+    return lines.where(f"{IS_REPLACEMENT} OR NOT {_IS_FREIGHT}").selectExpr(
         *LINE_KEY,
         *year_and_month("doc_date"),
         "item",
         *named(
-            item_kind=f"coalesce(item_kind, {literal(codes.OTHER_ITEM)})",
+            item_kind=attributes.ITEM_KIND,
             qty=signed("qty"),
             revenue=signed(money(revenue)),
             taxable_amount="amount",
-            unit_weight=f"CAST({or_zero('unit_weight')} AS DECIMAL(18, 9))",
+            unit_weight=attributes.UNIT_WEIGHT,
         ),
         "item_type",
         "agent_commission",
@@ -106,18 +107,18 @@ def sales_documents(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sales_headers(sale_docs: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_headers(sale_docs: DataFrame, customers: DataFrame) -> DataFrame:
     """The documents that count. A missing code fails every test on it, negated ones too."""
     no_recharge = f"NOT {one_of('project_code', RECHARGE_PROJECTS)}"
     is_billed = f"""tax_journal <> {literal(SELF_BILLING_JOURNAL)}
         AND ({attributes.IS_CREDIT_NOTE} OR {one_of("doc_type", _SALE_TYPES)} AND {no_recharge})"""
-    may_be_gift = f"{_IS_REPLACEMENT} AND NOT {one_of('customer', NO_REPLACEMENT_CUSTOMERS)}"
+    may_be_gift = f"{IS_REPLACEMENT} AND NOT {one_of('customer', NO_REPLACEMENT_CUSTOMERS)}"
     is_gift = f"""IF(category = {literal(TRADE_CATEGORY)},
         startswith(reason, {literal(REPLACEMENT_REASON_PREFIX)}), {no_recharge})"""
     return (
         sale_docs.where(f"NOT {one_of('customer', codes.SISTER_COMPANIES)} AND ({is_billed} OR {may_be_gift})")
         .join(customers, "customer", "left")
-        .where(f"NOT {_IS_REPLACEMENT} OR {is_gift}")
+        .where(f"NOT {IS_REPLACEMENT} OR {is_gift}")
         .selectExpr(
             "sale_doc_id",
             "shipping_charge",

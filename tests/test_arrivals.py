@@ -9,7 +9,7 @@ import pytest
 from marginloom import COMPONENTS, Books, Month, Warehouse, codes
 from marginloom.plans import arrivals, costs, margins, upkeep
 from marginloom.storage import tables
-from tests.erp_rows import add_rows, entry, erp_cost, good, kit, line, sale, values, write_sources
+from tests.erp_rows import add_rows, customer, entry, erp_cost, good, kit, line, rule, sale, values, write_sources
 from tests.sql_check import assert_same_rows
 
 DECEMBER, FEBRUARY, MARCH = Month(2025, 12), Month(2026, 2), Month(2026, 3)
@@ -134,6 +134,43 @@ def test_a_changed_bill_of_materials_is_certified_again_before_its_month_runs(ex
     assert upkeep.stale_results(books, stored) == others
 
 
+def test_a_customer_who_changes_category_is_charged_the_new_commission(make_books, warehouse):
+    sources = SOURCES | {
+        "sale_docs": [sale(1, "2025-12-10", customer="C2"), sale(2), sale(3)],
+        "rate_rules": [rule(1, "COMMISSION", 10, channel="Shop"), rule(2, "COMMISSION", 20, channel="Market")],
+    }
+    margins.run_margins(make_books(**sources, parties=[customer(category="Shop")]), warehouse).checked()
+
+    books = make_books(**sources, parties=[customer(category="Market"), customer("C2", party_name="Renamed")])
+    stale = [found for found in upkeep.stale_results(books, warehouse) if found.table == "sales_lines"]
+    assert stale == [("sales_lines", MARCH, ["parties in 2026-03"])]
+    drift = upkeep.pending_masters(books, warehouse)
+    assert values(drift, *drift.columns) == [
+        (2026, 3, "parties", "C1", attribute, "Shop", "Market", 2, 200) for attribute in ("category", "channel")
+    ]
+
+    upkeep.bring_up_to_date(books, warehouse)
+    assert values(warehouse.read(tables.LINE_MARGINS), "sale_doc_id", "mdc2") == [(1, 95), (2, 75), (3, 75)]
+    assert upkeep.stale_results(books, warehouse) == [] and upkeep.pending_masters(books, warehouse).isEmpty()
+
+
+def test_a_heavier_component_and_a_delivery_note_that_becomes_a_gift_make_their_months_stale(make_books, warehouse):
+    def exported(weight: int, category: str) -> Books:
+        return make_books(
+            sale_docs=[DOCS[0], sale(2, "2026-02-10", doc_type=codes.REPLACEMENT, customer="C2"), DOCS[2]],
+            sale_doc_details=[line(1, 1, "PAIR"), line(2, 1, "HOSE"), line(3, 1, "HOSE")],
+            item_master=[good("TAP", gross_weight=weight), kit("PAIR", ("TAP", 2))],
+            parties=[customer("C2", category=category)],
+        )
+
+    margins.store_sales_lines(exported(1, "BTOB"), warehouse)
+    stale = upkeep.stale_results(exported(3, "RETAIL"), warehouse)
+    assert [found.changes for found in stale if found.table == "sales_lines"] == [
+        ["item_master in 2025-12"],
+        ["parties in 2026-02"],
+    ]
+
+
 def test_a_closed_year_stays_as_it_is_and_stays_listed(exported_again, stored):
     books = exported_again(sale_doc_details=LINES[1:])
     assert upkeep.bring_up_to_date(books, stored, from_year=2026) == []
