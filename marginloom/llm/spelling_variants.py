@@ -204,13 +204,20 @@ def _code_points(words: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _common_lengths(matrix: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each word of a left block and each of its right block, in how many leading rows of the matrix they agree."""
-    agreeing = np.ones((_BLOCK, *left.shape), bool)
-    lengths = np.zeros(agreeing.shape, np.min_scalar_type(2 * len(matrix)))
-    for points in matrix:
-        agreeing &= points.take(left)[:, None] == points.take(right)
-        lengths += agreeing.view(np.uint8)
-    return lengths
+    """For each word of a left block and each of its right block, in how many leading rows of the matrix they agree.
+
+    The fewer the blocks, the more rows are compared at once, so that a very long word takes few steps.
+    """
+    width, length_type = len(matrix), np.min_scalar_type(2 * len(matrix))
+    # The rows from a pair's first difference on.
+    remainders = np.zeros((_BLOCK, *left.shape), length_type)
+    rows_left = np.arange(width, 0, -1).astype(length_type).reshape(-1, 1, 1, 1)
+    step = max(_CELLS_IN_MEMORY // remainders.size, 1)
+    for first in range(0, width, step):
+        points = matrix[first : first + step]
+        differing = points.take(left, axis=1)[:, :, None] != points.take(right, axis=1)[:, None]
+        np.maximum(remainders, (differing * rows_left[first : first + step]).max(axis=0), out=remainders)
+    return width - remainders
 
 
 def _chain_ends(links: DataFrame) -> DataFrame:

@@ -72,6 +72,15 @@ def test_very_long_words_are_compared_whole(spark):
     assert linked(spark, counts) == plain_variants(counts)
 
 
+def test_an_edit_is_found_anywhere_in_a_word_that_is_compared_in_many_steps(spark):
+    word = "abc" * 100_000
+    near = [word[1:], word[:8192] + "x" + word[8193:], word[:200_000] + "y" + word[200_000:]]
+    twice_edited = word[:160_000] + "z" + word[160_001:-1] + "z"
+    found = linked(spark, {word: 9, twice_edited: 3} | dict.fromkeys(near, 3))
+    assert [found[variant] == (word, word, 3, 1, 9) for variant in near] == [True] * 3
+    assert (found[word][3], found[twice_edited][3]) == (3, 0)
+
+
 def test_odd_rows_are_counted_whole(spark, odd_docs):
     extra = [(20, "ÉCOLE École×x école,école1école ǅungla", None)] * 2
     docs = odd_docs.union(frame(spark, extra, "doc_id long, text string, lang string"))
