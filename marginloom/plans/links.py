@@ -115,7 +115,7 @@ def refresh_links(books: Books, warehouse: Warehouse, table: Table, year: int) -
     again. If none of them gets another link, the stored rows keep their files and their version. A year without a
     watermark, or one that was replaced since it was taken, is linked in full. Either way the result is the same.
     """
-    books = _with_entries_of(books, [year])
+    books = _with_entries_of(books.using(), [year])
     linker, scope, own_marks = _LINKERS[table](books), [(year,)], [(table.name, year)]
     stored, then = warehouse.read(table, scope).drop("link_year"), warehouse.read(tables.LINK_WATERMARKS, own_marks)
     watermark = take_watermark(linker.watched()).selectExpr("*", *named(links=literal(table.name), link_year=str(year)))
@@ -139,6 +139,7 @@ def refresh_all_links(books: Books, warehouse: Warehouse, year: int) -> None:
 
     Substitutions and match proposals also depend on costs and on the documents' lines, and are made for the whole year.
     """
+    books = books.using()
     lineage = Lineage(books, warehouse, tables.SHIPMENT_LINKS)
 
     def refresh_shipments() -> None:

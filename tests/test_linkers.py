@@ -113,7 +113,7 @@ def test_the_documents_of_a_later_year_leave_the_stored_files_alone(make_books,
 
     add_rows(books.data_dir, "stock_entries", [entry(STEP + 1, "2027-01-05", codes.SHIPMENT)])
     add_rows(books.data_dir, "purchase_docs", [purchase_doc(6 * STEP + 1, codes.SUPPLIER_DELIVERY_NOTE, "2027-01-05")])
-    assert [rows.count() for rows in refresh_each(books.using(), warehouse)] == [5, 5, 5]
+    assert [rows.count() for rows in refresh_each(books, warehouse)] == [5, 5, 5]
     assert [warehouse.version(table) for table in DEFINITIONS] == versions
 
 
