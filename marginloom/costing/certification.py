@@ -15,6 +15,7 @@ from marginloom.functions.periods import PERIOD, Month, first_day_of
 from marginloom.functions.sql import array, first_label, literal, measures, named, struct
 from marginloom.operators.frames import stack
 from marginloom.operators.hierarchy import explode_to_leaves
+from marginloom.operators.joins import look_up
 from marginloom.operators.timeline import carry_forward
 
 # cost_type of a certified cost.
@@ -78,17 +79,27 @@ def certified_costs(costs: DataFrame, leaves: DataFrame) -> DataFrame:
 
 
 def cost_exceptions(costs: DataFrame, leaves: DataFrame, months: Sequence[Month]) -> DataFrame:
-    """Why items are not certified: a stock item's invalid cost, a kit's bad leaves, and a summary per such kit."""
+    """Why items are not certified: a stock item's invalid cost, a kit's bad leaves, and a summary per such kit.
+
+    A leaf meets all its months as one row. That join is never a broadcast: costs that were carried forward compress so
+    well that Spark takes millions of them for a small table.
+    """
     invalid_items = _without_kits(costs.where("cost <= 0"), leaves).selectExpr(
         *ITEM_MONTH, *named(exception_type=literal(INVALID_COST), culprit="''")
     )
     every_month = array(struct(year=str(month.year), month=str(month.month)) for month in months)
-    leaf_fault = struct(exception_type=first_label({MISSING_COST: "cost IS NULL"}, INVALID_COST), culprit="leaf")
+    periods = {
+        name: f"collect_list({PERIOD}) FILTER (WHERE {condition})"
+        for name, condition in (("valid_in", "cost > 0"), ("invalid_in", "cost <= 0"))
+    }
+    by_leaf = costs.withColumnRenamed("item", "leaf").groupBy("leaf").agg(*measures(**periods))
+    is_valid, is_invalid = (f"array_contains({name}, {PERIOD})" for name in periods)
+    leaf_fault = struct(exception_type=first_label({INVALID_COST: is_invalid}, MISSING_COST), culprit="leaf")
     kit_fault = struct(exception_type=literal(INCOMPLETE_KIT), culprit="''")
     kit_faults = (
-        leaves.selectExpr("kit", "leaf", "leaves", f"inline({every_month})")
-        .join(costs.selectExpr("item AS leaf", "year", "month", "cost"), ["leaf", "year", "month"], "left")
-        .where("cost IS NULL OR cost <= 0")
+        look_up(leaves, by_leaf.hint("merge"), ["leaf"])
+        .selectExpr("kit", "leaf", "leaves", *periods, f"inline({every_month})")
+        .where(f"{is_invalid} OR {is_valid} IS NOT TRUE")
         .selectExpr("kit AS item", "year", "month", "leaf", "leaves", f"inline({array([leaf_fault, kit_fault])})")
         .where("culprit IS NOT NULL")
         .groupBy(*EXCEPTION_KEY)
