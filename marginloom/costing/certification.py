@@ -123,4 +123,4 @@ def certification_outcomes(certified: DataFrame, exceptions: DataFrame) -> DataF
 
 def _without_kits(costs: DataFrame, leaves: DataFrame) -> DataFrame:
     """A kit that happens to lie in stock is never valued at that stock's cost."""
-    return costs.join(leaves.selectExpr("kit AS item"), "item", "left_anti")
+    return costs.join(leaves.selectExpr("kit AS item").distinct(), "item", "left_anti")

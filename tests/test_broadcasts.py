@@ -37,3 +37,7 @@ def test_carried_costs_are_not_broadcast_to_the_leaves_of_kits(kits):
         ("KIT", 4, "A", "COSTO_NON_VALIDO", None),
         ("KIT", 4, "C", "COSTO_MANCANTE", None),
     ]
+
+
+def test_a_kit_is_listed_once_and_not_per_leaf_when_stock_items_are_picked(kits):
+    assert re.search(r"Aggregate\(keys?=\[item#\d+\], functions=\[\]", executed_plan(kits.cost_exceptions))
