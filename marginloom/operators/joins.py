@@ -14,6 +14,16 @@ LINE_RANGE = {"first_line": "min(line_no)", "last_line": "max(line_no)"}
 # A document is joined in slices of 2 ** 16 line numbers.
 _SLICE_BITS = 16
 _MORE_PARTITIONS_THAN_ANY = 2**24
+# The driver needs some tens of megabytes to build the hash table of this many short rows.
+MAX_BROADCAST_ROWS = 1 << 18
+
+
+def shuffled_if_long(table: DataFrame) -> DataFrame:
+    """One side of a join, counted now and marked for a sort-merge join if it has too many rows to be broadcast.
+
+    Spark judges a scan by a share of its files' bytes, and so takes millions of well compressed ids for a small table.
+    """
+    return table.hint("merge") if table.count() > MAX_BROADCAST_ROWS else table
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", where: str = "true") -> DataFrame:

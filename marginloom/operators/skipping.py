@@ -12,6 +12,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from marginloom.functions.sql import measures
+from marginloom.operators.joins import shuffled_if_long
 
 # The keys are counted into cells of 2 ** 4, 2 ** 8 and so on. This many cells are collected, the widest first.
 _CELLS = 8192
@@ -19,9 +20,15 @@ _STEP_BITS = 4
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """A semi-join on a column of whole numbers that lets the scan of ``rows`` skip the rest. ``keys`` is read twice."""
+    """A semi-join on a column of whole numbers that lets the scan of ``rows`` skip the rest. ``keys`` is read thrice."""
     within = " OR ".join(f"{key} BETWEEN {low}L AND {high}L" for low, high in covering_ranges(keys, key))
-    return rows.where(within or "false").join(keys.selectExpr(key), key, "left_semi")
+    return rows.where(within or "false").join(shuffled_if_long(keys.selectExpr(key)), key, "left_semi")
+
+
+def are_most_keys(rows: DataFrame, keys: DataFrame, key: str) -> bool:
+    """Whether ``keys`` has about half as many rows as ``rows`` has keys, or more, so that cutting would gain little."""
+    (all_keys,) = rows.selectExpr(f"approx_count_distinct({key})").first()
+    return 2 * keys.count() >= all_keys
 
 
 def covering_ranges(keys: DataFrame, key: str, max_ranges: int = 32) -> list[tuple[int, int]]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -18,7 +18,8 @@ from marginloom.links import sales as sales_links
 from marginloom.margins import assembly, components, legacy_split, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
 from marginloom.operators.frames import stack
-from marginloom.operators.skipping import having_keys
+from marginloom.operators.joins import shuffled_if_long
+from marginloom.operators.skipping import are_most_keys, having_keys
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
 from marginloom.reconciliation import flows, ledger, packaging
@@ -236,7 +237,9 @@ class Books(Datasets):
         """Cut down a table that has no date. For some months, its scan skips what lies outside their id ranges."""
         if self.months is not None:
             return having_keys(rows, self.chosen_headers, "sale_doc_id")
-        return rows.join(self.sale_docs, "sale_doc_id", "left_semi") if "sale_docs" in self.given else rows
+        if "sale_docs" in self.given:
+            return rows.join(shuffled_if_long(self.sale_docs), "sale_doc_id", "left_semi")
+        return rows
 
     def chosen_documents(self) -> list[DataFrame]:
         """The headers in question and their lines. Those of some months are picked out of the source only once."""
@@ -244,9 +247,18 @@ class Books(Datasets):
             self.will_share("chosen_lines")
         return [self.chosen_headers, self.chosen_lines]
 
+    def documents_to_join(self) -> list[DataFrame]:
+        """``chosen_documents`` for a step that joins the two. If most are chosen, that join drops the other lines."""
+        return [self.chosen_headers, self.sale_doc_details] if self._chooses_most else self.chosen_documents()
+
+    @cached_property
+    def _chooses_most(self) -> bool:
+        cuts_lines = (self.months is not None or "sale_docs" in self.given) and "chosen_lines" not in self.given
+        return cuts_lines and are_most_keys(self.sale_doc_details, self.chosen_headers, "sale_doc_id")
+
     @dataset
     def sales_lines(self) -> DataFrame:
-        return lines.sales_lines(*self.chosen_documents(), self.customers, self.item_master)
+        return lines.sales_lines(*self.documents_to_join(), self.customers, self.item_master)
 
     @dataset
     def sales_documents(self) -> DataFrame:

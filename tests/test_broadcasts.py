@@ -41,3 +41,28 @@ def test_carried_costs_are_not_broadcast_to_the_leaves_of_kits(kits):
 
 def test_a_kit_is_listed_once_and_not_per_leaf_when_stock_items_are_picked(kits):
     assert re.search(r"Aggregate\(keys?=\[item#\d+\], functions=\[\]", executed_plan(kits.cost_exceptions))
+
+
+@pytest.fixture
+def sales(make_books):
+    """Two documents in March and six in April."""
+    return make_books(
+        item_master=[good("TAP")],
+        sale_docs=[sale(number, "2026-03-10" if number < 2 else "2026-04-10") for number in range(8)],
+        sale_doc_details=[line(number, 1, "TAP") for number in range(8)],
+    )
+
+
+@pytest.mark.parametrize(("most_rows", "is_broadcast"), [(1, False), (2, True)])
+def test_chosen_documents_are_broadcast_only_while_they_are_few(sales, monkeypatch, most_rows, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_rows)
+    for chosen in (sales.using(months=[MARCH]), sales.using(sale_docs=sales.sale_docs.where("sale_doc_id < 2"))):
+        assert ("Broadcast" in executed_plan(chosen.chosen_lines)) == is_broadcast
+        assert values(chosen.chosen_lines, "sale_doc_id") == [0, 1]
+
+
+def test_the_lines_of_most_documents_are_not_cut_before_they_meet_their_headers(sales):
+    for chosen in (sales.using(months=[APRIL]), sales.using(sale_docs=sales.sale_docs.where("sale_doc_id >= 2"))):
+        assert "LeftSemi" not in executed_plan(chosen.sales_lines)
+        assert any("sale_doc_details" in file for file in chosen.sales_lines.inputFiles())
+        assert values(chosen.sales_lines, "sale_doc_id") == [2, 3, 4, 5, 6, 7]
