@@ -146,16 +146,17 @@ def watch_sales(books: Books, warehouse: Warehouse) -> SourceWatch:
 
     def drift() -> DataFrame:
         stored = warehouse.read(tables.SALES_LINES, books.months)
-        missed = missed_replacements(stored, *books.chosen_documents(), books.customers)
+        missed = missed_replacements(stored, *books.documents_to_join(), books.customers)
         drifted = attribute_drift(stored, books.customers, books.item_master)
         return stack(drifted, missed.selectExpr("*", "'parties' AS source"))
 
     def values() -> dict[str, DataFrame]:
-        headers, lines = books.chosen_documents()
+        headers, lines = books.documents_to_join()
         headers = headers.selectExpr(*year_and_month("doc_date"), "* EXCEPT (doc_no, created_at)")
         # Lines have no date, and are reduced to one short row per document before they are given one.
-        documents = checksums_by(lines.selectExpr("* EXCEPT (legacy)", "legacy.*"), ["sale_doc_id"])
-        dated = documents.join(headers.select("sale_doc_id", *Month._fields), "sale_doc_id")
+        documents = checksums_by(lines.drop("description").selectExpr("* EXCEPT (legacy)", "legacy.*"), ["sale_doc_id"])
+        # Both sides have a row per document, however small Spark judges them by their few columns.
+        dated = documents.hint("merge").join(headers.select("sale_doc_id", *Month._fields), "sale_doc_id")
         return {"sale_docs": headers, "sale_doc_details": dated}
 
     sources, derived = ("sale_docs", "sale_doc_details", *_MASTERS), ("chosen_headers", "chosen_lines", "customers")

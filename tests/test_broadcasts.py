@@ -66,3 +66,13 @@ def test_the_lines_of_most_documents_are_not_cut_before_they_meet_their_headers(
         assert "LeftSemi" not in executed_plan(chosen.sales_lines)
         assert any("sale_doc_details" in file for file in chosen.sales_lines.inputFiles())
         assert values(chosen.sales_lines, "sale_doc_id") == [2, 3, 4, 5, 6, 7]
+
+
+def test_the_checksums_of_lines_need_no_broadcast_and_do_not_depend_on_the_other_months(sales, warehouse):
+    alone, together = (
+        watch_sales(sales.using(months=months), warehouse).values()["sale_doc_details"]
+        for months in ([MARCH], [MARCH, APRIL])
+    )
+    assert "Broadcast" not in executed_plan(together)
+    assert values(alone, "sale_doc_id") == [0, 1]
+    assert sorted(alone.collect()) == sorted(together.where("month = 3").collect())
