@@ -1,4 +1,4 @@
-"""Stacking frames and picking one row per key."""
+"""Stacking frames, spreading them over tasks and picking one row per key."""
 
 from __future__ import annotations
 
@@ -19,6 +19,15 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int, rows_per_task: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by the keys into tasks that grow in number, and not in size, with the rows.
+
+    Spark sizes tasks by shuffled bytes, which say little of the memory of a step that repeats or widens the rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(-(-row_count // rows_per_task), cores), *keys)
+
+
 def least_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str], where: str = "true") -> DataFrame:
     """Per key, the ``by`` columns of the row on which they are least, compared from left to right.
 

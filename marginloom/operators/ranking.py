@@ -11,6 +11,9 @@ from marginloom.functions.amounts import FLOAT_NOISE
 from marginloom.functions.sql import array, literal, measures, named, struct
 from marginloom.operators.staging import stage
 
+# Numbers the sizes of values in steps of about four percent.
+_SIZE_CLASS = "floor(16 * log2(abs(double(value))))"
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: str, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``position``.
@@ -30,14 +33,15 @@ def top_with_residual(
     negative values first, then by descending size.
 
     Args:
-        totals: One row per group and subject, with a ``value``.
+        totals: One row per group and subject, with a ``value``. They are read several times.
         group: The columns that identify a group.
         subject: The text column that names a row.
         limit: How many subjects to show.
         residual: The name of the row that holds the others.
     """
     rest = literal(residual)
-    largest = top_per_group(totals.where("value <> 0"), group, f"abs(value) DESC, {subject}", limit)
+    candidates = _among_largest(totals.where("value <> 0"), group, limit)
+    largest = top_per_group(candidates, group, f"abs(value) DESC, {subject}", limit)
     moved_out_of_rest = array([struct(subject, "value"), struct(**{subject: rest}, value="-value")])
     shown = (
         largest.selectExpr(*group, f"inline({moved_out_of_rest})")
@@ -90,5 +94,20 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
     )
 
 
+def _among_largest(rows: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
+    """Without the rows that a histogram shows to have ``limit`` larger ones in their group, which need no sorting."""
+    classed = rows.selectExpr("*", *named(_group=struct(*group), _class=_SIZE_CLASS))
+    floors = (
+        classed.groupBy(*group, "_class")
+        .count()
+        .selectExpr("*", f"sum(count) OVER (PARTITION BY {', '.join(group)} ORDER BY _class DESC) - count AS _larger")
+        .where(f"_larger < {limit}")
+        .groupBy(*group)
+        .agg(*measures(_floor="min(_class)"))
+        .selectExpr(*named(_group=struct(*group)), "_floor")
+    )
+    return classed.join(stage(floors, "size-floors"), "_group").where("_class >= _floor").select(rows.columns)
+
+
 def _numbered(rows: DataFrame, group: Sequence[str], order: str, name: str = "position") -> DataFrame:
     return rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {name}")

@@ -170,7 +170,7 @@ def drill_down(facts: Facts, periods: Sequence[Span], limit: int = 300) -> DataF
     """For every term and both ends, the largest accounts, items or documents in it, and a residual for the rest."""
     each_term = array(struct(term=literal(term), value=value) for term, value in _as_doubles(*TERMS, *ENDS).items())
     by_subject = (
-        facts.totals(periods, by=["subject"])
+        facts.subject_totals(periods)
         .selectExpr("year", "last_month AS month", "subject", f"inline({each_term})")
         .where("value <> 0")
     )
@@ -182,7 +182,7 @@ def drill_down(facts: Facts, periods: Sequence[Span], limit: int = 300) -> DataF
 def cogs_by_item(product_cogs: DataFrame, limit: int = 300) -> DataFrame:
     """Each year's largest items in the cost of goods sold, exact to the cent, and a residual for the rest."""
     by_item = product_cogs.groupBy("year", "item").agg(*measures(value="sum(cogs)"))
-    return top_with_residual(by_item, ["year"], "item", limit).selectExpr(
+    return top_with_residual(stage(by_item, "cogs-by-item"), ["year"], "item", limit).selectExpr(
         "year", "item", *named(value=money("value")), "position"
     )
 

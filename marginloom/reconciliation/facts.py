@@ -7,6 +7,7 @@ the periods of that year that begin from ``begins_from`` to ``begins_until`` and
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from marginloom.functions.amounts import total
 from marginloom.functions.periods import PERIOD, Span, each_between
 from marginloom.functions.sql import constant_table, literal, measures, named, one_of
-from marginloom.operators.frames import stack
+from marginloom.operators.frames import spread, stack
 from marginloom.operators.staging import stage
 from marginloom.reconciliation import flows, ledger
 from marginloom.reconciliation.packaging import IS_DIRECT
@@ -38,6 +39,8 @@ SUBJECT_KIND = "nullif(substring_index(subject, ':', 1), '')"
 SUBJECT_KEY = "substring(subject, instr(subject, ':') + 1)"
 
 _WHEN = ("year", "begins_from", "begins_until", "ends_from", "ends_until")
+# A total of all amounts takes most of a kilobyte in a task's hash table.
+_TOTALS_PER_TASK = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -60,13 +63,21 @@ class Facts:
     def totals(self, periods: Sequence[Span], by: Sequence[str] = ()) -> DataFrame:
         """The sum of each amount per period and ``by`` columns. Every period has at least a row of zeros."""
         wanted = constant_table(self.frames[0].sparkSession, Span._fields, periods)
-        counted = (
-            self._added_up(by)
-            .join(F.broadcast(wanted), "year")
-            .where("first_month BETWEEN begins_from AND begins_until AND last_month BETWEEN ends_from AND ends_until")
-        )
-        sums = measures(**{amount: total(amount) for amount in self.amounts})
-        return stack(wanted, counted).groupBy(*Span._fields, *by).agg(*sums)
+        return self._per_period(stack(wanted, _in_periods(self._added_up(by), wanted)), by)
+
+    def subject_totals(self, periods: Sequence[Span]) -> DataFrame:
+        """The sum of each amount per period and subject that counts in it. The facts are read twice.
+
+        They are shuffled by subject before they are repeated for their periods, so the repeats never leave their task.
+        """
+        rows = stack(*self.frames)
+        repeats = max(Counter(year for year, _, _ in periods).values())
+        by_subject = spread(rows, ["subject"], rows.count() * repeats, _TOTALS_PER_TASK)
+        wanted = constant_table(rows.sparkSession, Span._fields, periods)
+        return self._per_period(_in_periods(by_subject, wanted), ["subject"])
+
+    def _per_period(self, counted: DataFrame, by: Sequence[str]) -> DataFrame:
+        return counted.groupBy(*Span._fields, *by).agg(*measures(**{amount: total(amount) for amount in self.amounts}))
 
     def _added_up(self, by: Sequence[str]) -> DataFrame:
         sums = measures(**{amount: f"sum({amount})" for amount in self.amounts})
@@ -76,6 +87,13 @@ class Facts:
         return Facts(self.frames + other.frames, self.amounts + other.amounts)
 
 
+def _in_periods(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each fact once for every wanted period in which it counts."""
+    return rows.join(F.broadcast(wanted), "year").where(
+        "first_month BETWEEN begins_from AND begins_until AND last_month BETWEEN ends_from AND ends_until"
+    )
+
+
 def during(date: str | None = None, **limits: str) -> list[str]:
     """The periods that include a date, or else the row's ``year`` and ``month``, with some of their limits changed."""
     year, month = (f"year({date})", f"month({date})") if date else ("year", "month")
