@@ -15,7 +15,7 @@ from marginloom.plans.stored import stored_months
 from marginloom.session import in_parallel
 from marginloom.sources import erp
 from marginloom.storage import tables
-from marginloom.storage.buckets import bucket_count
+from marginloom.storage.buckets import bucket_count, fewest_buckets
 from marginloom.storage.warehouse import BUCKET_COUNT, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,12 @@ LINE_FACTS = (tables.SALES_LINES, tables.COMPONENT_LINES, tables.LINE_MARGINS)
 
 def suitable_buckets(books: Books) -> int:
     """The number of buckets that suits the size of the ERP's document lines; 0 while they are small."""
-    return bucket_count(erp.table_size(books.spark, books.data_dir, "sale_doc_details"))
+    return bucket_count(_size_of_lines(books))
+
+
+def needed_buckets(books: Books) -> int:
+    """The number of buckets for line facts that are to be bucketed however small they are."""
+    return fewest_buckets(_size_of_lines(books))
 
 
 def start_bucketing_when_large(books: Books, warehouse: Warehouse) -> None:
@@ -54,3 +59,7 @@ def rebucket(books: Books, warehouse: Warehouse, count: int | None = None) -> in
         in_parallel(books.spark, [partial(warehouse.replace, table, warehouse.read(table)) for table in stored])
         lineage.carry_over(of_these_lines, tables.SALES_LINES)
     return count
+
+
+def _size_of_lines(books: Books) -> int:
+    return erp.table_size(books.spark, books.data_dir, "sale_doc_details")

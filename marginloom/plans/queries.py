@@ -210,7 +210,7 @@ def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucketed_reprice_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All line margins after the edited commission rules are applied to facts that are stored in buckets."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
-    layout.rebucket(books, warehouse, max(layout.suitable_buckets(books), _FEWEST_BUCKETS))
+    layout.rebucket(books, warehouse, max(layout.needed_buckets(books), _FEWEST_BUCKETS))
     margins.run_margins(books, warehouse).checked()
     reruns.reprice_commissions(books, warehouse)
     return line_statement(warehouse.read(tables.LINE_MARGINS))

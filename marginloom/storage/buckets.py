@@ -19,8 +19,9 @@ from marginloom.functions.sql import literal, one_of
 from marginloom.storage.files import Files
 
 # A smaller table is shuffled in less time than it takes to open a file per bucket and month.
-SMALLEST_BUCKETED_BYTES = 1 << 30
-BYTES_PER_BUCKET = 128 << 20
+SMALLEST_BUCKETED_BYTES = 128 << 20
+# One task sorts and joins a whole bucket, whose rows take many times more memory than they do as Parquet.
+BYTES_PER_BUCKET = 16 << 20
 MAX_BUCKETS = 1 << 14
 
 _catalog_lock = threading.Lock()
@@ -28,9 +29,12 @@ _catalog_lock = threading.Lock()
 
 def bucket_count(size_in_bytes: int) -> int:
     """A power of two that suits a table of that size, or 0 if it is better off without buckets."""
-    if size_in_bytes < SMALLEST_BUCKETED_BYTES:
-        return 0
-    return min(1 << ((size_in_bytes - 1) // BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS)
+    return 0 if size_in_bytes < SMALLEST_BUCKETED_BYTES else fewest_buckets(size_in_bytes)
+
+
+def fewest_buckets(size_in_bytes: int) -> int:
+    """The least power of two that divides a table of that size into buckets which one task can hold."""
+    return min(1 << (max(size_in_bytes - 1, 0) // BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS)
 
 
 @dataclass(frozen=True)

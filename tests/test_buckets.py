@@ -41,7 +41,14 @@ def plan_of(rows) -> str:
 
 def test_the_number_of_buckets_follows_the_size_of_the_table():
     gigabytes = [0, 0.9, 1, 1.1, 100, 100_000]
-    assert [buckets.bucket_count(int(size * 2**30)) for size in gigabytes] == [0, 0, 8, 16, 1024, buckets.MAX_BUCKETS]
+    counts = [0, 64, 64, 128, 8192, buckets.MAX_BUCKETS]
+    assert [buckets.bucket_count(int(size * 2**30)) for size in gigabytes] == counts
+
+
+def test_buckets_that_are_asked_for_follow_the_size_of_a_small_table_too(books, monkeypatch):
+    for megabytes, needed, suitable in [(0, 1, 0), (27, 2, 0), (127, 8, 0), (128, 8, 8), (270, 32, 32)]:
+        monkeypatch.setattr(layout.erp, "table_size", lambda *_, size=megabytes << 20: size)
+        assert (layout.needed_buckets(books), layout.suitable_buckets(books)) == (needed, suitable)
 
 
 def test_a_bucketed_table_keeps_earlier_reads_and_outlives_the_catalog(spark, tmp_path):
