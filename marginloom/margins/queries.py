@@ -54,7 +54,7 @@ def transport_rounding_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
     lines, documents = books.share("sales_lines", "document_transport")
     exact = books.using(registry=_TRANSPORT_TO_THE_CENT, sales_lines=lines, document_transport=documents)
-    return rounding_gaps(books.line_transport, exact.line_transport)
+    return rounding_gaps(books.line_transport, exact.line_transport, lines.count())
 
 
 def advertising_component(spark: SparkSession, data_dir: str) -> DataFrame:

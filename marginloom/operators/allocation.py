@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.amounts import money, quantity
+from marginloom.functions.amounts import money, quantity, total
 from marginloom.functions.sql import measures, named, struct
+from marginloom.operators.frames import spread
 from marginloom.operators.joins import look_up
 from marginloom.operators.ranking import rank_all
 from marginloom.operators.staging import stage
@@ -15,6 +16,8 @@ from marginloom.operators.staging import stage
 # The number of hash buckets per pool. It decides which rows get the odd cents, so it is not a tuning knob.
 _BUCKETS = 1024
 MAX_ROWS_PER_TASK = 1 << 16
+# The rows of all the small pools that one task sorts.
+_SORTED_PER_TASK = 1 << 18
 
 
 def allocate_exactly(rows: DataFrame, pool: Sequence[str], budget: str, weight: str, key: Sequence[str]) -> DataFrame:
@@ -91,21 +94,26 @@ def allocate_by_largest_remainder(
         ),
     )
     sizes = weighted.groupBy("_pool").agg(*measures(_size="count(*)", _whole="sum(_weight)"))
-    large = stage(sizes.where(f"_size > {max_rows_per_task}").drop("_size"), "large-pools")
+    # All small pools are counted together, under a null.
+    sizes = sizes.selectExpr(*named(_pool=f"IF(_size > {max_rows_per_task}, _pool, NULL)"), "_size", "_whole")
+    sizes = stage(sizes.groupBy("_pool").agg(*measures(_size="sum(_size)", _whole="max(_whole)")), "pool-sizes")
+    large = sizes.where("_pool IS NOT NULL").drop("_size")
+    large_count, rows_in_small = sizes.selectExpr("count(_pool)", total("_size", "_pool IS NULL")).first()
     order = ["_remainder IS NULL", "-_remainder", *key]
 
     # The remainders of a pool add up to one whole for each cent that is left over.
     share = money("IF(_cents < 0, -0.01, 0.01) * (_floor + int(_place <= _remainders div abs(_whole)))")
     columns = [*(f"`{column}`" for column in rows.columns), *named(share=share)]
-    if large.isEmpty():
-        return _ranked_in_one_task(weighted, order).selectExpr(*columns)
-    small_pools = _ranked_in_one_task(weighted.join(large, "_pool", "left_anti"), order)
+    if not large_count:
+        return _ranked_in_one_task(weighted, order, rows_in_small).selectExpr(*columns)
+    small_pools = _ranked_in_one_task(weighted.join(large, "_pool", "left_anti"), order, rows_in_small)
     large_pools = _ranked_across_tasks(weighted.join(large, "_pool"), order)
     return small_pools.selectExpr(*columns).union(large_pools.selectExpr(*columns))
 
 
-def _ranked_in_one_task(weighted: DataFrame, order: Sequence[str]) -> DataFrame:
+def _ranked_in_one_task(weighted: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
     by_pool = "PARTITION BY _pool"
+    weighted = spread(weighted, ["_pool"], row_count, _SORTED_PER_TASK)
     return _divided(weighted.selectExpr("*", f"sum(_weight) OVER ({by_pool}) AS _whole")).selectExpr(
         "*",
         *named(

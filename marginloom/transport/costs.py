@@ -11,7 +11,7 @@ from marginloom.functions.periods import Month, dated_in
 from marginloom.functions.sql import decode, first_label, literal, measures, named
 from marginloom.margins.pricing import TRANSPORT, priced_at
 from marginloom.operators.allocation import allocate_by_largest_remainder
-from marginloom.operators.frames import stack
+from marginloom.operators.frames import spread, stack
 from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
 from marginloom.operators.rules import Range, resolve_rules
 from marginloom.operators.staging import stage
@@ -31,6 +31,7 @@ TIER_NAMES = {
 
 # What a line needs to know of its document in order to take its share.
 _BASES = ("cost", "document_revenue", "exact_weight", "line_count")
+_COMPARED_PER_TASK = 1 << 18
 
 
 def invoice_shipping(
@@ -117,17 +118,21 @@ def price_transport_to_the_cent(lines: DataFrame, document_costs: DataFrame) ->
     return _priced(shared, "share").drop("share")
 
 
-def rounding_gaps(rounded: DataFrame, to_the_cent: DataFrame) -> DataFrame:
+def rounding_gaps(rounded: DataFrame, to_the_cent: DataFrame, line_count: int | None = None) -> DataFrame:
     """Per month and tier, how far rounding every line on its own leaves the documents from what their transport cost.
 
     Both inputs are the component's rows, by each of its two methods. ``net_gap`` is what the margins are overcharged in
-    all, and ``gross_gap`` what they are off before the documents' errors cancel out.
+    all, and ``gross_gap`` what they are off before the documents' errors cancel out. Given about how many lines
+    there are, they are compared in tasks of a fixed size.
     """
     group = ("year", "month", "tier")
     both = stack(
         rounded.selectExpr(*LINE_KEY, *group, "amount AS charged"),
         to_the_cent.selectExpr(*LINE_KEY, *group, "amount AS cost"),
     )
+    if line_count is not None:
+        # A line's two rows come from different tasks, so summing before this shuffle would only fill memory.
+        both = spread(both, LINE_KEY, line_count, _COMPARED_PER_TASK)
     return (
         both.groupBy(*LINE_KEY, *group)
         .agg(*measures(**money_totals("charged", "cost")))

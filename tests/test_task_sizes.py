@@ -49,3 +49,19 @@ def test_only_rows_near_the_top_are_sorted_and_ties_and_null_groups_are_kept(spa
     assert values(shown, "year", "item", "value") == [
         (year, item, value) for year in (None, 1) for item, value in (("", 1096), ("0", -90), ("1", 50))
     ]
+
+
+def test_small_pools_are_ranked_and_compared_in_more_tasks_as_their_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(allocation, "_SORTED_PER_TASK", 3)
+    monkeypatch.setattr(costs, "_COMPARED_PER_TASK", 3)
+    count = spark.sparkContext.defaultParallelism + 2
+    lines = spark.range(3 * count).selectExpr(
+        "id div 3 AS sale_doc_id", "id % 3 AS line_no", "2026 AS year", "3 AS month", "1 AS tier"
+    )
+    shared = allocation.allocate_by_largest_remainder(lines, ["sale_doc_id"], "1.00", "1", ["line_no"])
+    assert re.search(rf"hashpartitioning\(_pool#\d+, {count}\)", final_plan(shared))
+
+    rounded, exact = lines.selectExpr("*", "0.33 AS amount"), shared.withColumnRenamed("share", "amount")
+    gaps = costs.rounding_gaps(rounded, exact, 3 * count)
+    assert re.search(rf"hashpartitioning\(sale_doc_id#\w+, line_no#\w+, {count}\)", final_plan(gaps))
+    assert values(gaps, "documents", "lines_off", "cost", "net_gap") == [(count, count, count, -count / 100)]
