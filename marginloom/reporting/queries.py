@@ -38,12 +38,17 @@ def commercial_costs_by_channel(spark: SparkSession, data_dir: str) -> DataFrame
     return statement.commercial_costs(Books(spark, data_dir).priced_lines(statement.SELLING_COSTS.values()))
 
 
-def document_cards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Every sales document with its lines, margins and components nested inside, as exported to JSON."""
+def document_cards(
+    spark: SparkSession, data_dir: str, folder: str | None = None, compression: str | None = "gzip"
+) -> DataFrame:
+    """Every sales document with its lines, margins and components nested inside, as exported to JSON.
+
+    The files are compressed by default, since most of their text is the field names, repeated on every line.
+    """
     books = Books(spark, data_dir)
     cards = documents.nested_documents(books.line_margins, books.registry, books.sale_docs, books.customers)
     folder = folder or scratch_path(spark, "document-cards")
-    export(cards, folder, "json")
+    export(cards, folder, "json", compression)
     return spark.read.schema(cards.schema).json(folder)
 
 

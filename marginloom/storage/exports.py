@@ -11,11 +11,12 @@ _CSV_OPTIONS = {"sep": ";", "header": "true", "escape": '"'}
 FORMATS = ("parquet", "csv", "json")
 
 
-def export(rows: DataFrame, folder: str, file_format: str) -> None:
+def export(rows: DataFrame, folder: str, file_format: str, compression: str | None = None) -> None:
     """Write rows in one of the ``FORMATS``. The part files of a sorted frame are in order by name."""
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
-    rows.write.format(file_format).options(**(_CSV_OPTIONS if file_format == "csv" else {})).save(folder)
+    writer = rows.write.format(file_format).options(**(_CSV_OPTIONS if file_format == "csv" else {}))
+    (writer.option("compression", compression) if compression else writer).save(folder)
 
 
 def export_lines(lines: DataFrame, folder: str, file_name: str) -> None:

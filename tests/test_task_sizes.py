@@ -65,3 +65,11 @@ def test_small_pools_are_ranked_and_compared_in_more_tasks_as_their_rows_grow(sp
     gaps = costs.rounding_gaps(rounded, exact, 3 * count)
     assert re.search(rf"hashpartitioning\(sale_doc_id#\w+, line_no#\w+, {count}\)", final_plan(gaps))
     assert values(gaps, "documents", "lines_off", "cost", "net_gap") == [(count, count, count, -count / 100)]
+
+
+def test_document_cards_are_written_as_compressed_json(spark, make_books, tmp_path):
+    books = make_books(item_master=[good("TAP")], sale_docs=[sale(1)], sale_doc_details=[line(1, 1, "TAP")])
+    cards = queries.document_cards(spark, books.data_dir, str(tmp_path / "cards"))
+    text = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "cards").glob("*.json.gz"))
+    assert [json.loads(record)["doc_lines"][0]["item"] for record in text.splitlines()] == ["TAP"]
+    assert values(cards, "sale_doc_id") == [1]
