@@ -48,6 +48,7 @@ _AMOUNTS = {
     "margin": "sum(mdc3)",
 }
 _STATEMENT = {**money_totals(*_AMOUNTS), "documents": "count(*)"}
+_STATEMENT_OF_PARTS = {**_STATEMENT, "documents": total("documents")}
 
 
 def income_statement(
@@ -57,7 +58,7 @@ def income_statement(
     return (
         _document_parts(margins, customers, item_master, dimensions)
         .groupBy("year", "dimension", "member")
-        .agg(*measures(**_STATEMENT))
+        .agg(*measures(**_STATEMENT_OF_PARTS))
         .selectExpr("* EXCEPT (documents)", "100 * double(margin) / nullif(revenue, 0) AS margin_pct", "documents")
     )
 
@@ -76,11 +77,11 @@ def customer_breakdown(
         "category_notes": "trim(category_notes)",
     }
     return (
-        _document_parts(margins, customers, item_master, dimensions)
+        _document_parts(margins, customers, item_master, dimensions, by_customer=True)
         .where("true" if member is None else f"member = {literal(member)}")
-        .selectExpr("year", "dimension", "member", "customer", *named(**customer_columns), *_AMOUNTS)
+        .selectExpr("year", "dimension", "member", "customer", *named(**customer_columns), *_STATEMENT)
         .groupBy("year", "dimension", "member", "customer", *customer_columns)
-        .agg(*measures(**_STATEMENT))
+        .agg(*measures(**_STATEMENT_OF_PARTS))
     )
 
 
@@ -173,9 +174,17 @@ def commercial_costs(priced_lines: DataFrame) -> DataFrame:
 
 
 def _document_parts(
-    margins: DataFrame, customers: DataFrame, item_master: DataFrame, dimensions: Sequence[str]
+    margins: DataFrame,
+    customers: DataFrame,
+    item_master: DataFrame,
+    dimensions: Sequence[str],
+    by_customer: bool = False,
 ) -> DataFrame:
-    """One row per document, dimension and member, so that counting rows counts distinct documents."""
+    """Parts of the statement of each dimension and member, whose ``documents`` add up to its distinct documents.
+
+    Documents are added up before they meet their customers, so a customer with a large share of them is no hot key.
+    Members of the item dimensions keep their customer only if ``by_customer``.
+    """
     unknown = set(dimensions) - set(DIMENSIONS)
     if unknown or not dimensions:
         raise ValueError(f"choose dimensions from {DIMENSIONS}, not {sorted(unknown)}")
@@ -195,8 +204,17 @@ def _document_parts(
     parts = of_items + ([{"dimension": "NULL", "member": "NULL"}] if of_documents else [])
     each_part = array(struct("revenue", *MARGINS, **part) for part in parts)
     document_members = array(struct(**member) for member in of_documents)
+    of_whole_documents = ["month", "doc_type", "channel", "customer"]
+    keys = {column: f"IF(dimension IS NULL, {column}, NULL)" for column in of_whole_documents}
+    if by_customer:
+        keys["customer"] = "customer"
+    line_parts = margins.selectExpr(*_DOCUMENT_COLUMNS, f"inline({each_part})").selectExpr(
+        f"* EXCEPT ({', '.join(keys)})", *named(**keys)
+    )
     return (
-        _per_document(margins.selectExpr(*_DOCUMENT_COLUMNS, f"inline({each_part})"), "dimension", "member")
+        _per_document(line_parts, "dimension", "member")
+        .groupBy("year", "dimension", "member", *keys)
+        .agg(*measures(**_STATEMENT))
         .join(customers, "customer", "left")
         .selectExpr(
             "* EXCEPT (dimension, member)",

@@ -73,3 +73,17 @@ def test_document_cards_are_written_as_compressed_json(spark, make_books, tmp_pa
     text = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "cards").glob("*.json.gz"))
     assert [json.loads(record)["doc_lines"][0]["item"] for record in text.splitlines()] == ["TAP"]
     assert values(cards, "sale_doc_id") == [1]
+
+
+def test_documents_are_added_up_before_they_meet_their_customer(spark, make_books):
+    books = make_books(parties=[customer(party_name="Rossi")], item_master=[good("TAP", item_type="T")])
+    margins = spark.range(200).selectExpr(
+        *("id div 2 AS sale_doc_id", "2026 AS year", "3 AS month", "1 AS doc_type", "'C1' AS customer"),
+        *("'WEB' AS channel", "'TAP' AS item", "4 AS revenue", "3 AS mdc1", "2 AS mdc2", "1 AS mdc3"),
+    )
+    inputs = margins, books.customers, books.item_master, ["customer", "item_type"]
+    assert statement._document_parts(*inputs).count() == 2
+    assert values(statement.income_statement(*inputs), "member", "revenue", "margin", "documents") == [
+        ("Rossi", 800, 200, 100),
+        ("T", 800, 200, 100),
+    ]
