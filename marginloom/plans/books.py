@@ -388,7 +388,7 @@ class Books(Datasets):
 
     @dataset
     def substitutions(self) -> DataFrame:
-        self.will_share("suspect_shipments")
+        self.will_share("suspect_shipments", "invoiced_products")
         inputs = self.gather("suspect_shipments", "cost_history", "product_lines", "invoiced_products")
         return substitutions.value_substitutions(*inputs)
 

@@ -24,7 +24,7 @@ from marginloom.transport.costs import with_tariff_rule
 
 # Datasets that do not depend on opening values, and so are computed once for the runs before and after.
 _UNCHANGED_BY_RECOST = ("kit_leaves", "tariff", "invoice_shipping")
-_UNCHANGED_BY_LINKS = ("cost_history", "product_cogs")
+_UNCHANGED_BY_LINKS = ("cost_history", "product_cogs", "invoiced_products")
 _UNCHANGED_BY_DOCUMENTS = ("kit_leaves", "tariff", "carrier_shipments")
 _UNCHANGED_BY_TARIFF = ("carrier_shipments", "invoice_shipping")
 _UNCHANGED_BY_METHOD = ("tariff", "invoice_shipping")
@@ -240,7 +240,7 @@ def late_document_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_and_reconcile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every close: how much is linked, and the bridge from the stored links before and after the match decisions."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
-    books.will_share("cost_history")
+    books.will_share(*_UNCHANGED_BY_LINKS)
     _, costed = in_parallel(
         spark, [lambda: links.store_all_links(books, warehouse), lambda: books.share(*_UNCHANGED_BY_LINKS)]
     )
