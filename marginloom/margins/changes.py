@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from marginloom.functions.amounts import money, money_totals, total
 from marginloom.functions.sql import first_label, measures, named
 from marginloom.operators.frames import stack
+from marginloom.operators.joins import LINE_IN_BLOCK, join_same_line, with_line_block
 from marginloom.operators.watermarks import row_checksum
 from marginloom.review.exceptions import IS_OPEN
 from marginloom.sales.lines import LINE_KEY
@@ -16,8 +17,7 @@ from marginloom.transport.costs import WEIGHT_BAND
 def cost_changes(margins_before: DataFrame, margins: DataFrame) -> DataFrame:
     """The lines whose first margin changed."""
     return (
-        margins_before.selectExpr(*LINE_KEY, "mdc1 AS mdc1_before")
-        .join(margins, list(LINE_KEY))
+        join_same_line(_by_line(margins_before, "mdc1 AS mdc1_before"), margins)
         .where("mdc1 <> mdc1_before")
         .selectExpr(*LINE_KEY, "month", "item", "mdc1_before", *named(mdc1_after="mdc1", mdc3_after="mdc3"))
     )
@@ -26,8 +26,7 @@ def cost_changes(margins_before: DataFrame, margins: DataFrame) -> DataFrame:
 def third_margin_changes(margins_before: DataFrame, margins: DataFrame) -> DataFrame:
     """The lines whose third margin changed."""
     return (
-        margins_before.selectExpr(*LINE_KEY, "mdc3 AS mdc3_before")
-        .join(margins, list(LINE_KEY))
+        join_same_line(_by_line(margins_before, "mdc3 AS mdc3_before"), margins)
         .where("mdc3 <> mdc3_before")
         .selectExpr(*LINE_KEY, "year", "month", "mdc3_before", "mdc3 AS mdc3_after")
     )
@@ -36,16 +35,14 @@ def third_margin_changes(margins_before: DataFrame, margins: DataFrame) -> DataF
 def commission_changes(before: DataFrame, after: DataFrame, margins: DataFrame) -> DataFrame:
     """The lines whose commission changed, with their new margins. A missing component row counts as zero."""
     amounts = money_totals("commission_before", "commission_after")
-    return (
-        stack(
-            before.selectExpr(*LINE_KEY, "amount AS commission_before"),
-            after.selectExpr(*LINE_KEY, "amount AS commission_after"),
-        )
-        .groupBy(*LINE_KEY)
+    changed = (
+        stack(_by_line(before, "amount AS commission_before"), _by_line(after, "amount AS commission_after"))
+        .groupBy(*LINE_IN_BLOCK)
         .agg(*measures(**amounts))
         .where("commission_before <> commission_after")
-        .join(margins, list(LINE_KEY))
-        .selectExpr(*LINE_KEY, "year", "month", *amounts, *named(mdc2_after="mdc2", mdc3_after="mdc3"))
+    )
+    return join_same_line(changed, margins).selectExpr(
+        *LINE_KEY, "year", "month", *amounts, *named(mdc2_after="mdc2", mdc3_after="mdc3")
     )
 
 
@@ -91,6 +88,7 @@ def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
     One whose date has moved to another month is removed from the first and added to the second.
     """
+    before = before.drop("line_block")
     both = stack(before.selectExpr("*", "false AS is_new"), after.selectExpr(*before.columns, "true AS is_new"))
     both = both.selectExpr("* EXCEPT (legacy)", "legacy.*")
     checksum = row_checksum([column for column in both.columns if column != "is_new"])
@@ -140,9 +138,8 @@ def close_changes(
     first: DataFrame, second: DataFrame, exceptions: DataFrame, margins_before: DataFrame, margins: DataFrame
 ) -> DataFrame:
     """The months' status after two closes, with the exceptions that the second resolved and the lines it changed."""
-    changed = margins_before.selectExpr(*LINE_KEY, "year", "month", "mdc3 AS mdc3_before").join(
-        margins.selectExpr(*LINE_KEY, "mdc3"), list(LINE_KEY), "left"
-    )
+    earlier = _by_line(margins_before, "year", "month", "mdc3 AS mdc3_before")
+    changed = join_same_line(earlier, _by_line(margins, "mdc3"), "left")
     counts = (
         stack(exceptions.selectExpr("year", "month", "state"), changed)
         .groupBy("year", "month")
@@ -156,3 +153,7 @@ def close_changes(
         first.selectExpr("1 AS close_round", "*"),
         second.join(counts, ["year", "month"], "left").selectExpr("2 AS close_round", "*"),
     ).fillna(0, counts.columns[2:])
+
+
+def _by_line(rows: DataFrame, *columns: str) -> DataFrame:
+    return with_line_block(rows).selectExpr(*LINE_IN_BLOCK, *columns)

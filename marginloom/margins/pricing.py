@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money
 from marginloom.functions.sql import array, literal, measures, named, struct
-from marginloom.sales.lines import LINE_KEY
+from marginloom.operators.joins import LINE_IN_BLOCK, join_same_line, with_line_block
 
 COGS = "COSTO_VENDUTO"
 COMMISSION = "PROVVIGIONI"
@@ -53,4 +53,4 @@ def from_long_rows(lines: DataFrame, long_rows: DataFrame, codes: Iterable[str])
     amounts = {amount_of(code): f"max(amount) FILTER (WHERE component = {literal(code)})" for code in codes}
     if not amounts:
         return lines
-    return lines.join(long_rows.groupBy(*LINE_KEY).agg(*measures(**amounts)), list(LINE_KEY), "left")
+    return join_same_line(lines, with_line_block(long_rows).groupBy(*LINE_IN_BLOCK).agg(*measures(**amounts)), "left")

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginloom.functions.sql import measures, named
+from marginloom.operators.frames import stack
 
 # Aggregates that a per-document frame needs in order to be joined back to its lines.
 LINE_RANGE = {"first_line": "min(line_no)", "last_line": "max(line_no)"}
 # A document is joined in slices of 2 ** 16 line numbers.
 _SLICE_BITS = 16
+# Stored lines stay together in blocks of 2 ** 3 line numbers. Stored buckets depend on this number.
+_BLOCK_BITS = 3
+LINE_BLOCK = f"shiftright(line_no, {_BLOCK_BITS})"
+BLOCK_KEY = ("sale_doc_id", "line_block")
+LINE_IN_BLOCK = (*BLOCK_KEY, "line_no")
 _MORE_PARTITIONS_THAN_ANY = 2**24
 # The driver needs some tens of megabytes to build the hash table of this many short rows.
 MAX_BROADCAST_ROWS = 1 << 18
@@ -53,6 +59,35 @@ def join_to_lines(lines: DataFrame, documents: DataFrame, how: str = "inner") ->
     )
 
 
+def with_line_block(lines: DataFrame) -> DataFrame:
+    """Add the ``line_block``. Stored lines keep their own, by which Spark knows their bucket."""
+    return lines if "line_block" in lines.columns else lines.selectExpr("*", *named(line_block=LINE_BLOCK))
+
+
+def per_block(documents: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each document once for every ``line_block`` of its lines, so that it can meet them where they lie.
+
+    ``documents`` carries the ``LINE_RANGE`` aggregates. Only those that reach beyond block 0 look up their blocks.
+    """
+    size = 1 << _BLOCK_BITS
+    first = documents.where(f"first_line < {size} AND last_line >= 0").selectExpr("*", "0 AS line_block")
+    starts = lines.where(f"line_no < 0 OR line_no >= {size}").selectExpr("sale_doc_id", f"line_no & -{size} AS line_no")
+    others = join_to_lines(starts.distinct(), documents.where(f"first_line < 0 OR last_line >= {size}"))
+    return stack(first, with_line_block(others)).drop("line_no", *LINE_RANGE)
+
+
+def join_same_line(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join facts about the same line, without a shuffle if they are stored in the same buckets.
+
+    Spark uses buckets only for a join on exactly their key, so the few lines of a block are told apart by a range.
+    """
+    same_line = "_line_no BETWEEN line_no AND line_no"
+    keys = {key: f"_{key}" for key in LINE_IN_BLOCK}
+    condition = F.expr(" AND ".join([*(f"{key} = {keys[key]}" for key in BLOCK_KEY), same_line]))
+    others = with_line_block(right).withColumnsRenamed(keys)
+    return with_line_block(left).join(others, condition, how).drop(*keys.values())
+
+
 def join_within_days(
     left: DataFrame, right: DataFrame, on: Sequence[str], dates: tuple[str, str], days: int, left_key: Sequence[str]
 ) -> DataFrame:

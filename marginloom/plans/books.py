@@ -55,6 +55,7 @@ class Books(Datasets):
         months: If given, sales are extracted and costs certified for these months only.
         last_year: The last year whose stock is costed; by default the current one, or that of a later month.
         costed: Years to take from a stored cost history. Each other year continues from the one before it.
+        buckets: The number of buckets in which the sales lines are about to be stored, 0 for none.
         given: Datasets to take as they are instead of deriving them: stored tables, or a what-if.
     """
 
@@ -67,6 +68,7 @@ class Books(Datasets):
         months: Sequence[Month] | None = None,
         last_year: int | None = None,
         costed: CostedYears | None = None,
+        buckets: int = 0,
         **given: DataFrame,
     ) -> None:
         self.data_dir = data_dir
@@ -76,6 +78,7 @@ class Books(Datasets):
         self.cost_months = months or self.settings.months
         self.last_year = last_year
         self.costed = costed
+        self.buckets = buckets
         self.given = given
         horizon = last_year or max(self.settings.current_year, max(self.cost_months).year)
         self.years = range(self.settings.first_year, horizon + 1)
@@ -84,7 +87,8 @@ class Books(Datasets):
 
     def using(self, **changes: object) -> Books:
         """Books with some arguments or datasets changed. They list the source files anew and derive all again."""
-        arguments = {name: getattr(self, name) for name in ("settings", "registry", "months", "last_year", "costed")}
+        names = "settings", "registry", "months", "last_year", "costed", "buckets"
+        arguments = {name: getattr(self, name) for name in names}
         return Books(self.spark, self.data_dir, **(arguments | self.given | changes))
 
     def has_costs_of(self, year: int) -> bool:
@@ -258,7 +262,7 @@ class Books(Datasets):
 
     @dataset
     def sales_lines(self) -> DataFrame:
-        return lines.sales_lines(*self.documents_to_join(), self.customers, self.item_master)
+        return lines.sales_lines(*self.documents_to_join(), self.customers, self.item_master, self.buckets)
 
     @dataset
     def sales_documents(self) -> DataFrame:

@@ -40,6 +40,12 @@ def start_bucketing_when_large(books: Books, warehouse: Warehouse) -> None:
         warehouse.take_notes({BUCKET_COUNT: count})
 
 
+def with_stored_buckets(books: Books, warehouse: Warehouse) -> Books:
+    """Books that put their sales lines together in the buckets in which the warehouse will store them."""
+    count = warehouse.note(BUCKET_COUNT, 0)
+    return books if count == books.buckets else books.using(buckets=count)
+
+
 def rebucket(books: Books, warehouse: Warehouse, count: int | None = None) -> int:
     """Rewrite the stored line facts in that many buckets, 0 for none, all or nothing. Returns the number used.
 

@@ -20,11 +20,12 @@ from marginloom.margins.assembly import MARGINS, with_margins
 from marginloom.margins.pricing import COGS, from_long_rows
 from marginloom.margins.registry import Component, adjusted, by_pricer, counting
 from marginloom.operators.frames import stack
+from marginloom.operators.joins import with_line_block
 from marginloom.operators.merge import upsert
 from marginloom.plans.arrivals import SourceWatch, loaded_months, watch_sales
 from marginloom.plans.books import Books
 from marginloom.plans.costs import with_fresh_costs
-from marginloom.plans.layout import start_bucketing_when_large
+from marginloom.plans.layout import start_bucketing_when_large, with_stored_buckets
 from marginloom.plans.lineage import Lineage
 from marginloom.plans.links import with_current_order_bridge
 from marginloom.plans.stored import stored_months, with_stored
@@ -65,7 +66,7 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
     registry = sync_registry(warehouse, books.registry)
     start_bucketing_when_large(books, warehouse)
     books = with_current_order_bridge(with_stored(books, warehouse), warehouse)
-    books = with_fresh_costs(books, warehouse).using(registry=registry)
+    books = with_stored_buckets(with_fresh_costs(books, warehouse), warehouse).using(registry=registry)
     # The lines are stored when the first component asks for them, while the components' other inputs are computed.
     books.will_store("sales_lines", partial(warehouse.replace, tables.SALES_LINES, scope=books.months))
     failures: dict[str, Exception] = {}
@@ -110,6 +111,7 @@ def sync_registry(
 def store_sales_lines(books: Books, warehouse: Warehouse) -> DataFrame:
     """Replace the stored sales lines."""
     start_bucketing_when_large(books, warehouse)
+    books = with_stored_buckets(books, warehouse)
     sources = watch_sales(books, warehouse)
     with warehouse.transaction():
         lines = sources.read_beside(partial(warehouse.replace, tables.SALES_LINES, books.sales_lines, books.months))
@@ -133,7 +135,7 @@ def store_components(
 
     def store(own_codes: Sequence[str]) -> None:
         try:
-            rows = stack(all_columns, books.component_rows(own_codes))
+            rows = stack(all_columns, with_line_block(books.component_rows(own_codes)))
             warehouse.replace(tables.COMPONENT_LINES, rows, _component_scope(books, own_codes))
             stored_codes.extend(own_codes)
         except Exception as error:

@@ -8,7 +8,7 @@ from marginloom import codes
 from marginloom.functions.amounts import money, or_zero, quantity, rounded_ratio, total
 from marginloom.functions.periods import year_and_month
 from marginloom.functions.sql import literal, measures, named, one_of
-from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
+from marginloom.operators.joins import BLOCK_KEY, LINE_RANGE, join_to_lines, look_up, per_block, with_line_block
 from marginloom.sales import attributes
 from marginloom.sales.attributes import signed
 from marginloom.sources.masters import item_traits
@@ -44,7 +44,7 @@ HEADER_COLUMNS = (
 
 
 def sales_lines(
-    sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFrame, item_master: DataFrame
+    sale_docs: DataFrame, sale_doc_details: DataFrame, customers: DataFrame, item_master: DataFrame, buckets: int = 0
 ) -> DataFrame:
     """One signed row per line of an invoice, a credit note or a free replacement.
 
@@ -53,6 +53,9 @@ def sales_lines(
 
     Besides ``LINE_COLUMNS``, a line carries the header, customer and item attributes that the cost components
     look at, so that none of them has to join the source tables again.
+
+    Lines that are to be stored in a number of ``buckets`` meet their headers there, and also get their ``line_block``.
+    The wide rows that result are then never shuffled.
     """
     details = sale_doc_details.where(HAS_ITEM).selectExpr(
         *LINE_KEY,
@@ -70,24 +73,27 @@ def sales_lines(
         WHEN base = 0 OR base = {with_freight} THEN amount
         WHEN base = amount THEN {with_freight}
         ELSE {rounded_ratio(f"amount * {with_freight}", "base")} END"""
-    lines = join_to_lines(look_up(details, item_traits(item_master), ["item"]), documents)
+    lines = look_up(details, item_traits(item_master), ["item"])
+    if buckets:
+        lines = with_line_block(lines).repartition(buckets, *BLOCK_KEY)
+    # A join would impose its own number of partitions on a shuffle that came directly before it.
+    traits = named(item_kind=attributes.ITEM_KIND, unit_weight=attributes.UNIT_WEIGHT)
+    lines = lines.selectExpr("* EXCEPT (item_kind, unit_weight)", *traits)
+    lines = lines.join(per_block(documents, details), list(BLOCK_KEY)) if buckets else join_to_lines(lines, documents)
     return lines.where(f"{IS_REPLACEMENT} OR NOT {_IS_FREIGHT}").selectExpr(
         *LINE_KEY,
         *year_and_month("doc_date"),
         "item",
-        *named(
-            item_kind=attributes.ITEM_KIND,
-            qty=signed("qty"),
-            revenue=signed(money(revenue)),
-            taxable_amount="amount",
-            unit_weight=attributes.UNIT_WEIGHT,
-        ),
+        "item_kind",
+        *named(qty=signed("qty"), revenue=signed(money(revenue)), taxable_amount="amount"),
+        "unit_weight",
         "item_type",
         "agent_commission",
         "legacy",
         *HEADER_COLUMNS,
         "channel",
         "country_name",
+        *(["line_block"] if buckets else []),
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from marginloom.operators.joins import BLOCK_KEY, LINE_BLOCK
 from marginloom.sources.requests import DETAIL_SCHEMA
 from marginloom.storage.warehouse import Table
 
@@ -10,8 +11,9 @@ QTY = "DECIMAL(18, 4)"
 EXACT = "DECIMAL(28, 8)"
 BY_MONTH = ("year", "month")
 BY_YEAR = ("year",)
-# The key on which the line facts meet. Unlike the document alone, it spreads a huge document over all buckets.
-BY_LINE = ("sale_doc_id", "line_no")
+# The key on which the line facts meet. It keeps a short document in one bucket and spreads a huge one over all.
+BY_LINE = BLOCK_KEY
+_IN_BLOCKS = (("line_block", LINE_BLOCK),)
 
 _ITEM_MONTH = "item STRING, year INT, month INT"
 _LINE = f"""sale_doc_id BIGINT, line_no INT, year INT, month INT, item STRING, item_kind STRING, qty {QTY},
@@ -95,22 +97,25 @@ SALES_LINES = Table(
     f"""{_LINE}, taxable_amount {MONEY}, unit_weight DECIMAL(18, 9), item_type STRING, agent_commission {MONEY},
     legacy STRUCT<material: {MONEY}, commission: {MONEY}, platform: {MONEY}, agent: {MONEY}>, doc_type INT,
     doc_date DATE, customer STRING, category STRING, project_code STRING, credit_group STRING, payment STRING,
-    store STRING, country STRING, channel STRING, country_name STRING""",
+    store STRING, country STRING, channel STRING, country_name STRING, line_block INT""",
     BY_MONTH,
     BY_LINE,
+    _IN_BLOCKS,
 )
 COMPONENT_LINES = Table(
     "component_lines",
     f"""sale_doc_id BIGINT, line_no INT, year INT, month INT, component STRING, amount {MONEY}, origin STRING,
-    cost_type STRING, rule_id BIGINT, tier INT, category STRING""",
+    cost_type STRING, rule_id BIGINT, tier INT, category STRING, line_block INT""",
     ("component", *BY_MONTH),
     BY_LINE,
+    _IN_BLOCKS,
 )
 LINE_MARGINS = Table(
     "line_margins",
-    f"{_LINE}, {_MARGINS}, component_count INT, doc_type INT, customer STRING, channel STRING",
+    f"{_LINE}, {_MARGINS}, component_count INT, doc_type INT, customer STRING, channel STRING, line_block INT",
     BY_MONTH,
     BY_LINE,
+    _IN_BLOCKS,
 )
 MARGIN_CONTROL = Table(
     "margin_control",

@@ -22,6 +22,7 @@ from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marginloom.functions.sql import literal, one_of
@@ -34,19 +35,22 @@ log = logging.getLogger(__name__)
 # Some partitions of a table, each given by values for its leading partition columns. None is the whole table.
 Scope = Sequence[Sequence[int | str]] | None
 
-# The note with the number of buckets that new writes get, and what precedes that number in the name of their folder.
+# The note with the number of buckets that new writes get.
 BUCKET_COUNT = "number of buckets"
-_IN_BUCKETS = "-buckets-"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its name, its columns as DDL, and those that it is partitioned and may be bucketed by."""
+    """A stored table: its name, its columns as DDL, and those that it is partitioned and may be bucketed by.
+
+    ``derived`` has the name and formula of each column that follows from the others, and that rows may therefore lack.
+    """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
+    derived: tuple[tuple[str, str], ...] = ()
 
 
 class WriteConflict(RuntimeError):
@@ -163,18 +167,23 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema)
         if not folders:
             return reader.parquet().limit(0)
-        counts = {_bucket_count(folder) for folder in folders}
+        counts = {_bucket_count(table, folder) for folder in folders}
         if len(counts) == 1 and (count := counts.pop()):
             schema = f"{table.schema}, write_id STRING"
             rows = Buckets(table.bucket_by, count).read(self.spark, location, schema, folders)
         else:
             rows = reader.option("basePath", location).parquet(*(f"{location}/{folder}" for folder in folders))
+            for column, formula in table.derived:
+                rows = rows.withColumn(column, F.expr(formula))
         return rows.selectExpr(*StructType.fromDDL(table.schema).fieldNames())
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         count = self.note(BUCKET_COUNT) if table.bucket_by else None
-        write_id = f"w{uuid.uuid4().hex}" + (f"{_IN_BUCKETS}{count}" if count else "")
+        write_id = f"w{uuid.uuid4().hex}" + (f"{_in_buckets(table)}{count}" if count else "")
         folder = f"{self.root}/{table.name}/write_id={write_id}"
+        for column, formula in table.derived:
+            if column not in rows.columns:
+                rows = rows.withColumn(column, F.expr(formula))
         fields = StructType.fromDDL(table.schema).fields
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
         if count:
@@ -227,8 +236,13 @@ class Warehouse:
         return f"{self.root}/_versions/{version:012d}.json"
 
 
-def _bucket_count(folder: str) -> int:
-    return int(folder.partition("/")[0].partition(_IN_BUCKETS)[2] or 0)
+def _in_buckets(table: Table) -> str:
+    """What precedes the number of buckets in a folder's name. Buckets by any other key are read as plain files."""
+    return f"-by-{'-'.join(table.bucket_by)}-buckets-"
+
+
+def _bucket_count(table: Table, folder: str) -> int:
+    return int(folder.partition("/")[0].partition(_in_buckets(table))[2] or 0)
 
 
 def _within(table: Table, folder: str, scope: Scope) -> bool:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+
 import pytest
 
 from marginloom import Books, Month, Warehouse
@@ -11,6 +14,7 @@ from marginloom.storage import buckets, tables
 from marginloom.storage.warehouse import BUCKET_COUNT, Table
 from tests.erp_rows import customer, good, line, rule, sale, tariff_file, values, write_sources
 from tests.sql_check import assert_same_rows
+from tests.test_task_sizes import final_plan
 
 NUMBERS = Table("numbers", "id BIGINT, kind STRING, year INT", ("kind", "year"), bucket_by=("id",))
 
@@ -109,3 +113,28 @@ def test_rebucketing_changes_no_row_and_leaves_stale_exactly_what_was(books, war
         for table, rows in zip(layout.LINE_FACTS, before):
             assert_same_rows(warehouse.read(table), rows)
             assert ("Exchange" in plan_of(warehouse.read(table).groupBy(*tables.BY_LINE).count())) == (count == 0)
+
+
+@pytest.fixture
+def sparse(books):
+    """The same books, with the long document's line numbers far apart and partly negative."""
+    line_no = "IF(sale_doc_id = 1, (line_no - 3) * 10000, line_no) AS line_no"
+    return books.using(sale_doc_details=books.sale_doc_details.selectExpr("* EXCEPT (line_no)", line_no))
+
+
+def test_lines_meet_their_headers_in_their_bucket_and_are_not_shuffled_afterwards(sparse, warehouse, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse.take_notes({BUCKET_COUNT: 4})
+    lines = layout.with_stored_buckets(sparse, warehouse).sales_lines
+    assert "Exchange" not in final_plan(lines.repartition(4, *tables.BY_LINE)).partition("Join")[0]
+    assert_same_rows(margins.store_sales_lines(sparse, warehouse).drop("line_block"), sparse.sales_lines)
+
+
+def test_lines_that_were_stored_in_buckets_by_another_key_still_find_their_components(books, warehouse, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse.take_notes({BUCKET_COUNT: 4})
+    schema = re.sub(", line_block INT", "", tables.SALES_LINES.schema)
+    by_line_no = replace(tables.SALES_LINES, schema=schema, bucket_by=("sale_doc_id", "line_no"), derived=())
+    fees = warehouse.replace(by_line_no, books.sales_lines).selectExpr("*", "'FEE' AS component", "line_no AS amount")
+    priced = pricing.from_long_rows(warehouse.read(tables.SALES_LINES), fees, ["FEE"])
+    assert values(priced.selectExpr("amount_fee = line_no AS is_own"), "is_own") == [True] * 402
