@@ -12,7 +12,7 @@ from marginloom.functions.sql import decode, first_label, literal, measures, nam
 from marginloom.margins.pricing import TRANSPORT, priced_at
 from marginloom.operators.allocation import allocate_by_largest_remainder
 from marginloom.operators.frames import spread, stack
-from marginloom.operators.joins import LINE_RANGE, join_to_lines, look_up
+from marginloom.operators.joins import BLOCK_KEY, LINE_RANGE, join_to_lines, look_up, per_block
 from marginloom.operators.rules import Range, resolve_rules
 from marginloom.operators.staging import stage
 from marginloom.sales.attributes import LINE_WEIGHT
@@ -154,7 +154,11 @@ def rounding_gaps(rounded: DataFrame, to_the_cent: DataFrame, line_count: int |
 
 
 def _with_bases(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
-    return join_to_lines(lines, document_costs.selectExpr("sale_doc_id", "tier", *_BASES, *LINE_RANGE), "left")
+    """Stored lines stay in their buckets, and their documents come to them."""
+    bases = document_costs.selectExpr("sale_doc_id", "tier", *_BASES, *LINE_RANGE)
+    if "line_block" in lines.columns:
+        return lines.join(per_block(bases, lines), list(BLOCK_KEY), "left")
+    return join_to_lines(lines, bases, "left")
 
 
 def _priced(lines: DataFrame, share: str) -> DataFrame:

@@ -138,3 +138,12 @@ def test_lines_that_were_stored_in_buckets_by_another_key_still_find_their_compo
     fees = warehouse.replace(by_line_no, books.sales_lines).selectExpr("*", "'FEE' AS component", "line_no AS amount")
     priced = pricing.from_long_rows(warehouse.read(tables.SALES_LINES), fees, ["FEE"])
     assert values(priced.selectExpr("amount_fee = line_no AS is_own"), "is_own") == [True] * 402
+
+
+def test_transport_is_priced_while_the_lines_stay_in_their_buckets(sparse, warehouse, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse.take_notes({BUCKET_COUNT: 4})
+    priced = sparse.using(sales_lines=warehouse.replace(tables.SALES_LINES, sparse.sales_lines)).line_transport
+    assert "Exchange" not in final_plan(priced.repartition(4, *tables.BY_LINE)).partition("FileScan")[0]
+    columns = "sale_doc_id", "line_no", "amount"
+    assert_same_rows(priced.select(*columns), sparse.line_transport.select(*columns))
