@@ -286,10 +286,13 @@ class Books(Datasets):
     def costed_lines(self) -> DataFrame:
         return self.priced_lines([pricing.COGS]).withColumnRenamed(pricing.amount_of(pricing.COGS), "cogs")
 
+    @dataset
+    def line_cogs(self) -> DataFrame:
+        return self.costed_lines.where("cogs IS NOT NULL").selectExpr("sale_doc_id", "year", "month", "item", "cogs")
+
     @dataset
     def product_cogs(self) -> DataFrame:
-        cogs = self.costed_lines.where("cogs IS NOT NULL").selectExpr("sale_doc_id", "year", "month", "item", "cogs")
-        return masters.without_packaging(cogs, self.item_master)
+        return masters.without_packaging(self.line_cogs, self.item_master)
 
     @dataset
     def packaging_used(self) -> DataFrame:

@@ -97,12 +97,12 @@ def cogs_bridge_detail(
 def period_reconciliation(books: Books, periods: Sequence[Span], orderless: bool = False) -> DataFrame:
     """The tie-out, the bridge and the totals of purchases and packaging of any periods, from one pass over the data."""
     books = _limited_to(books, periods)
-    books.will_share("cost_history", "costed_lines")
+    books.will_share("cost_history", "line_cogs")
 
     def beside_the_bridge() -> Facts:
         products = purchases.product_receipts(books.stock_entries, books.item_master)
         received = facts.receipt_facts(products, books.packaging_receipts, books.packaging_postings)
-        return (facts.all_cogs_facts(books.costed_lines) + received).summed()
+        return (facts.all_cogs_facts(books.line_cogs) + received).summed()
 
     bridged, others = in_parallel(books.spark, [partial(bridge_facts, books, orderless=orderless), beside_the_bridge])
     return bridge.period_measures(bridged + others, periods)

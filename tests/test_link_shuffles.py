@@ -7,6 +7,8 @@ import re
 import pytest
 
 from marginloom import codes
+from marginloom.functions.periods import Span
+from marginloom.plans import datasets, reports
 from tests.erp_rows import derived, entry, good, line, order, sale, values
 from tests.test_task_sizes import final_plan
 
@@ -37,3 +39,15 @@ def test_shipments_are_not_put_together_again_after_meeting_their_invoices(shipp
     sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert "entry_id" not in shuffle_keys(shipped.shipment_links)
     assert values(shipped.shipment_links, "entry_id", "invoice_id") == [(1, 70), (2, 70), (3, 80), (7, None)]
+
+
+def test_a_reconciliation_keeps_only_the_cost_of_each_sales_line(shipped, monkeypatch):
+    staged, stage = set(), datasets.stage
+
+    def noting(rows, name):
+        staged.update(rows.columns)
+        return stage(rows, name)
+
+    monkeypatch.setattr(datasets, "stage", noting)
+    reports.period_reconciliation(shipped, [Span(2026, 3, 3)])
+    assert "cogs" in staged and not staged & {"revenue", "unit_weight", "channel"}
