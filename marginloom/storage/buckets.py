@@ -23,6 +23,8 @@ SMALLEST_BUCKETED_BYTES = 128 << 20
 # One task sorts and joins a whole bucket, whose rows take many times more memory than they do as Parquet.
 BYTES_PER_BUCKET = 16 << 20
 MAX_BUCKETS = 1 << 14
+# These are the largest tables, and every rerun leaves another copy of the months that it replaces.
+_COMPRESSION = "zstd"
 
 _catalog_lock = threading.Lock()
 
@@ -48,7 +50,8 @@ class Buckets:
         """Write a new folder. Rows that come straight from such buckets are not shuffled on the way."""
         spark, name = rows.sparkSession, f"marginloom_writing_{uuid.uuid4().hex}"
         writer = rows.repartition(self.count, *self.key).write.bucketBy(self.count, *self.key).sortBy(*self.key)
-        writer.saveAsTable(name, "parquet", partitionBy=list(partition_by), path=Files(spark, folder).absolute(folder))
+        path = Files(spark, folder).absolute(folder)
+        writer.saveAsTable(name, "parquet", partitionBy=list(partition_by), path=path, compression=_COMPRESSION)
         spark.sql(f"DROP TABLE {name}")
 
     def read(self, spark: SparkSession, location: str, schema: str, folders: Sequence[str]) -> DataFrame:

@@ -147,3 +147,9 @@ def test_transport_is_priced_while_the_lines_stay_in_their_buckets(sparse, wareh
     assert "Exchange" not in final_plan(priced.repartition(4, *tables.BY_LINE)).partition("FileScan")[0]
     columns = "sale_doc_id", "line_no", "amount"
     assert_same_rows(priced.select(*columns), sparse.line_transport.select(*columns))
+
+
+def test_buckets_are_compressed_tightly(spark, warehouse):
+    warehouse.take_notes({BUCKET_COUNT: 2})
+    files = values(warehouse.replace(NUMBERS, numbers(spark, 1, 6)).selectExpr("input_file_name() AS file"), "file")
+    assert len(files) == 6 and all(file.endswith(".zstd.parquet") for file in files)
