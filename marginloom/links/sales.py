@@ -107,24 +107,39 @@ def customer_shipments(stock_entries: DataFrame) -> DataFrame:
 
 
 def shipment_orders(stock_entries: DataFrame, sale_orders: DataFrame, cross_references: DataFrame) -> DataFrame:
-    """Each shipment to a customer with its order: by cross reference (route 1), else as named on a line (route 2)."""
+    """Each shipment to a customer with its order: by cross reference (route 1), else as named on a line (route 2).
+
+    A shipment that leads to one order at most has nothing to choose from, and is not shuffled again for the choice.
+    """
     shipment_key = ["entry_id", "customer", "shipped_on", "doc_no"]
-    shipments = customer_shipments(stock_entries)
-    references = cross_references.selectExpr("derived_id AS entry_id", "origin_id AS order_id")
-    leads = stack(
-        shipments.join(references, "entry_id").selectExpr(*shipment_key, "1 AS route", "order_id"),
-        shipments.selectExpr(*shipment_key, "2 AS route", "explode_outer(named_orders) AS order_id"),
+    references = cross_references.selectExpr("derived_id AS entry_id", "origin_id AS referenced")
+    # The named orders go with only one of a shipment's references, so the two lists are never multiplied.
+    shipment = struct(*shipment_key, "named_orders")
+    in_turn = f"OVER (PARTITION BY entry_id ORDER BY {', '.join(shipment_key[1:])}, named_orders)"
+    named_once = f"IF({shipment} <=> lag({shipment}) {in_turn}, NULL, named_orders)"
+    leads = (
+        customer_shipments(stock_entries)
+        .join(references, "entry_id", "left")
+        .selectExpr("*", *named(named=named_once, has_others=f"coalesce(lag(true) {in_turn}, lead(true) {in_turn})"))
+        .selectExpr("*", "array_except(concat(array(referenced), coalesce(named, array())), array(NULL)) AS leads")
+        .selectExpr("*", "has_others IS NULL AND size(leads) <= 1 AS is_sole")
+        .selectExpr(*shipment_key, "referenced", "is_sole", "explode_outer(leads) AS order_id")
+        .selectExpr("* EXCEPT (referenced)", "IF(order_id = referenced, 1, 2) AS route")
     )
     orders = sale_orders.selectExpr(
         "order_id", "customer", "order_date", "trim(order_no) AS order_no", "reason AS order_reason"
     )
-    candidates = leads.join(orders, ["order_id", "customer"], "left")
-    return least_per_key(
-        candidates.selectExpr("*", "abs(datediff(shipped_on, order_date)) AS days_apart"),
-        shipment_key,
-        by=["route", "days_apart", "order_id", "order_no", "order_reason"],
-        where=f"days_apart <= {MAX_DAYS_APART}",
-    ).drop("days_apart")
+    candidates = leads.join(orders, ["order_id", "customer"], "left").selectExpr(
+        "*", "abs(datediff(shipped_on, order_date)) AS days_apart"
+    )
+
+    def best(rows: DataFrame, keys: list[str]) -> DataFrame:
+        merit = ["route", "days_apart", "order_id", "order_no", "order_reason"]
+        return least_per_key(rows, keys, merit, where=f"days_apart <= {MAX_DAYS_APART}")
+
+    # With the join's columns among the keys, repeats of an order are merged where the join has left them.
+    sole = best(candidates.where("is_sole").selectExpr("*", "order_id AS lead_id"), [*shipment_key, "lead_id"])
+    return stack(sole, best(candidates.where("NOT is_sole"), shipment_key)).drop("lead_id", "days_apart")
 
 
 def shipment_invoices(

@@ -51,3 +51,14 @@ def test_a_reconciliation_keeps_only_the_cost_of_each_sales_line(shipped, monkey
     monkeypatch.setattr(datasets, "stage", noting)
     reports.period_reconciliation(shipped, [Span(2026, 3, 3)])
     assert "cogs" in staged and not staged & {"revenue", "unit_weight", "channel"}
+
+
+def test_only_shipments_with_a_choice_of_orders_are_shuffled_to_make_it(shipped, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plain = shipped.using(stock_entries=shipped.stock_entries.where("entry_id <> 2"))
+    assert not re.search(r"Exchange hashpartitioning\(entry_id#\w+, customer", final_plan(plain.shipment_orders))
+
+    twice = {name: getattr(shipped, name).union(getattr(shipped, name)) for name in ("stock_entries", "sale_orders")}
+    for books in (shipped, shipped.using(**twice), shipped.using(sale_orders=twice["sale_orders"])):
+        found = values(books.shipment_orders, "entry_id", "route", "order_id")
+        assert found == [(1, 1, 7), (2, 1, 7), (3, 2, 8), (7, None, None)]
