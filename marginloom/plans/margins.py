@@ -14,8 +14,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from marginloom.functions.amounts import money_totals, total
-from marginloom.functions.periods import Month, calendar, months_in
-from marginloom.functions.sql import constant_table, measures
+from marginloom.functions.periods import PERIOD, Month, calendar, months_in
+from marginloom.functions.sql import constant_table, measures, one_of
 from marginloom.margins.assembly import MARGINS, with_margins
 from marginloom.margins.pricing import COGS, from_long_rows
 from marginloom.margins.registry import Component, adjusted, by_pricer, counting
@@ -77,7 +77,7 @@ def run_margins(books: Books, warehouse: Warehouse) -> MarginRun:
 
     sources = watch_sales(books, warehouse)
     sources.read_beside(partial(store_components, books, warehouse, counting(books.registry), on_failure=report))
-    costs = warehouse.read(tables.CERTIFIED_COSTS) if COGS in failures else books.certified_costs
+    costs = warehouse.read(tables.CERTIFIED_COSTS) if COGS in failures else months_with_costs(books, warehouse)
     control = store_margins(books, warehouse, costed_months=costs)
     _record_load(books, warehouse, sources)
     for month in months_in(control.where("cost_warning")):
@@ -157,6 +157,20 @@ def assembled_margins(books: Books, warehouse: Warehouse) -> DataFrame:
     return with_margins(from_long_rows(books.sales_lines, long_rows, codes), books.registry)
 
 
+def months_with_costs(books: Books, warehouse: Warehouse) -> DataFrame:
+    """The ``year`` and ``month`` of the books' certified costs, once their cost of goods sold has been stored.
+
+    A month with rows of that component has costs, so the items and kits are gone through again only for the others.
+    """
+    stored = [Month(*map(int, month)) for code, *month in warehouse.partitions(tables.COMPONENT_LINES) if code == COGS]
+    priced = [month for month in stored if books.months is None or month in books.months]
+    costs = books.certified_costs.selectExpr(*Month._fields)
+    if not priced or COGS not in counting(books.registry):
+        return costs
+    others = costs.where(f"NOT {one_of(PERIOD, [month.period for month in priced])}")
+    return stack(calendar(books.spark, priced), others)
+
+
 def store_margins(books: Books, warehouse: Warehouse, costed_months: DataFrame) -> DataFrame:
     """Assemble and store the margins from the stored components, and return the updated control table.
 
