@@ -11,7 +11,7 @@ from marginloom.functions.sql import literal, measures, named, one_of
 from marginloom.functions.text import comma_list
 from marginloom.links.sales import ORDER_ONLY, REPLACEMENT_ORDER_PREFIX, invoices
 from marginloom.operators.frames import stack
-from marginloom.operators.joins import having_partner_within_days, join_within_days, look_up
+from marginloom.operators.joins import having_partner_within_days, join_within_days, look_up, shuffled_if_long
 from marginloom.operators.ranking import rank_all
 from marginloom.operators.staging import stage
 from marginloom.sources.masters import expand_kits
@@ -97,6 +97,8 @@ def proposed_among(
         .where(f"abs(datediff(shipped_on, invoice_date)) <= {MAX_DAYS_APART}")
         .selectExpr(*PAIR_KEY, "customer", "shipped_on")
     )
+    # Once Spark knows that the pairs are few, it takes them to the stock entries instead of shuffling all of those.
+    plausible = shuffled_if_long(stage(plausible, "near-pairs"))
     plausible = stage(_with_shipped_items(plausible, stock_entries), "plausible-pairs")
     rivals = look_up(orphans, plausible.selectExpr("customer").distinct(), ["customer"], "left_semi")
     shipped, invoiced = _item_by_item(plausible), _orphan_items(rivals, sale_doc_details, item_master)

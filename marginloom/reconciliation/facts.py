@@ -173,7 +173,8 @@ def all_cogs_facts(costed_lines: DataFrame) -> Facts:
 
 def unshipped_facts(cogs: DataFrame, open_spans: DataFrame) -> Facts:
     """The cost on a period's invoices whose order was still open when it closed."""
-    per_invoice = cogs.groupBy("sale_doc_id", "year", "month").agg(*measures(amount="sum(cogs)"))
+    # An invoice has one date. Summed by its id alone, it already lies where it meets its orders.
+    per_invoice = cogs.groupBy("sale_doc_id").agg(*measures(year="max(year)", month="max(month)", amount="sum(cogs)"))
     spans = open_spans.selectExpr("invoice_id AS sale_doc_id", "open_from", "open_through").distinct()
     open_closes = each_between(f"greatest(open_from, {PERIOD})", "least(open_through, year * 12 + 11)")
     at_closes = per_invoice.join(spans, "sale_doc_id").selectExpr(*per_invoice.columns, *named(period=open_closes))

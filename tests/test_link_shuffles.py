@@ -9,6 +9,7 @@ import pytest
 from marginloom import codes
 from marginloom.functions.periods import Span
 from marginloom.plans import datasets, reports
+from marginloom.reconciliation import facts
 from tests.erp_rows import derived, entry, good, line, order, sale, values
 from tests.test_task_sizes import final_plan
 
@@ -62,3 +63,12 @@ def test_only_shipments_with_a_choice_of_orders_are_shuffled_to_make_it(shipped,
     for books in (shipped, shipped.using(**twice), shipped.using(sale_orders=twice["sale_orders"])):
         found = values(books.shipment_orders, "entry_id", "route", "order_id")
         assert found == [(1, 1, 7), (2, 1, 7), (3, 2, 8), (7, None, None)]
+
+
+def test_invoices_are_summed_where_they_meet_their_open_orders(spark, sql_settings):
+    sql_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cogs = spark.range(6).selectExpr("id div 2 AS sale_doc_id", "2026 AS year", "3 AS month", "id AS cogs")
+    spans = spark.range(1, 2).selectExpr("id AS invoice_id", "2026 * 12 AS open_from", "2026 * 12 + 3 AS open_through")
+    (unshipped,) = facts.unshipped_facts(cogs, spans).frames
+    assert shuffle_keys(unshipped) == ["sale_doc_id", "sale_doc_id"]
+    assert values(unshipped, "ends_from", "cogs_not_shipped") == [(3, 5), (4, 5)]
