@@ -18,7 +18,7 @@ from marginloom.links import sales as sales_links
 from marginloom.margins import assembly, components, legacy_split, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
 from marginloom.operators.frames import stack
-from marginloom.operators.joins import shuffled_if_long
+from marginloom.operators.joins import shuffled_if_long, with_line_block
 from marginloom.operators.skipping import are_most_keys, having_keys
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
@@ -280,7 +280,7 @@ class Books(Datasets):
 
     @dataset
     def line_margins(self) -> DataFrame:
-        return assembly.with_margins(self.priced_lines(counting(self.registry)), self.registry)
+        return with_line_block(assembly.with_margins(self.priced_lines(counting(self.registry)), self.registry))
 
     @dataset
     def costed_lines(self) -> DataFrame:
