@@ -1,7 +1,7 @@
 """Noticing the rows that have arrived, changed or gone in the ERP since a year or a month was stored.
 
-Beside each partition, a job notes a checksum per source and month of the values that it read. While the sources' files
-are the same, no data is read to check them. Once they differ the checksums are taken again, so the rows of a new
+Beside each partition, a job notes a checksum per source and month of the values that it read. While a source's files
+are the same, no data is read to check it. Once they differ the checksums are taken again, so the rows of a new
 period, a reworded description or a compaction of the files make nothing stale. Only one row per source and month
 reaches the driver.
 """
@@ -9,7 +9,7 @@ reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple, TypeVar
 
@@ -56,34 +56,39 @@ class SourceWatch:
     Attributes:
         warehouse: Where the table and the notes are stored.
         table: The stored table.
-        files: The source tables whose files vouch for the values; None if a frame stands in for any.
+        files: The source tables whose files vouch for the values; None for each that a frame stands in for.
         values: Gives what the table is computed from, by source, each row with a ``year`` and a ``month``.
         depends_on: Whether a partition is computed from the values of a month.
+        read_from: For the sources that come from a single one of ``files``, its name.
     """
 
     warehouse: Warehouse
     table: Table
-    files: Mapping[str, DataFrame] | None
+    files: Mapping[str, DataFrame | None]
     values: Callable[[], Mapping[str, DataFrame]]
     depends_on: Callable[[Partition, Month], bool]
+    read_from: Mapping[str, str] = field(default_factory=dict, kw_only=True)
+    _taken: dict[str, dict[Month, str]] = field(default_factory=dict, init=False)
 
-    def read_beside(self, job: Callable[[], T]) -> T:
-        """Run a job, and meanwhile do all the reading that ``record`` needs."""
-        return in_parallel(self.warehouse.spark, [job, lambda: (self._version, self._checksums)])[0]
+    def read_beside(self, job: Callable[[], T], partitions: Iterable[Partition] | None = None) -> T:
+        """Run a job, and meanwhile do all the reading that ``record`` needs for the given partitions, or for any."""
+
+        def read() -> object:
+            return (self._version, self._checksums()) if partitions is None else self._notes(partitions)
+
+        return in_parallel(self.warehouse.spark, [job, read])[0]
 
     def months(self) -> set[Month]:
         """The months that have any values."""
-        return {month for by_month in self._checksums.values() for month in by_month}
+        return {month for by_month in self._checksums().values() for month in by_month}
 
     def record(self, partitions: Iterable[Partition]) -> None:
         """Note that these partitions agree with the sources."""
-        unnoted = [partition for partition in partitions if not self._has_same_files(partition)]
-        notes = {_subject(self.table, part): {"files": self._version, **self._read_by(part)} for part in unnoted}
-        self.warehouse.take_notes(notes)
+        self.warehouse.take_notes(self._notes(partitions))
 
     def changes(self, partition: Partition) -> list[Change]:
         """The sources that are no longer what a partition was computed from."""
-        if self._has_same_files(partition):
+        if self.has_same_files(partition):
             return []
         if (noted := self.warehouse.note(_subject(self.table, partition))) is None:
             return [Change(UNKNOWN)]
@@ -94,27 +99,44 @@ class SourceWatch:
         }
         return [Change(source, None if month == _UNDATED else month) for source, month in first_months.items()]
 
-    def _has_same_files(self, partition: Partition) -> bool:
-        noted = self.warehouse.note(_subject(self.table, partition), {}).get("files")
-        return noted is not None and noted == self._version
+    def has_same_files(self, partition: Partition, names: Collection[str] = ()) -> bool:
+        """Whether the named source tables, by default all, still have the files that were noted for a partition."""
+        noted = self.warehouse.note(_subject(self.table, partition), {}).get("files") or {}
+        return all(noted.get(name) is not None and noted[name] == self._version[name] for name in names or self.files)
+
+    def _notes(self, partitions: Iterable[Partition]) -> dict[str, dict]:
+        unnoted = [partition for partition in partitions if not self.has_same_files(partition)]
+        return {_subject(self.table, part): {"files": self._version, **self._read_by(part)} for part in unnoted}
 
     def _read_by(self, partition: Partition) -> dict[str, dict[str, str]]:
-        return {
+        noted = self.warehouse.note(_subject(self.table, partition), {})
+        unchanged = {
+            source: noted[source]
+            for source, name in self.read_from.items()
+            if source in noted and source in self._values and self.has_same_files(partition, [name])
+        }
+        return unchanged | {
             source: {str(month.period): value for month, value in by_month.items() if self.depends_on(partition, month)}
-            for source, by_month in self._checksums.items()
+            for source, by_month in self._checksums(without=unchanged).items()
         }
 
     @cached_property
-    def _version(self) -> dict[str, str] | None:
-        return None if self.files is None else file_versions(self.files)
+    def _version(self) -> dict[str, str | None]:
+        own = {name: rows for name, rows in self.files.items() if rows is not None}
+        return dict.fromkeys(self.files) | file_versions(own)
 
     @cached_property
-    def _checksums(self) -> dict[str, dict[Month, str]]:
-        values = self.values()
-        found: dict[str, dict[Month, str]] = {source: {} for source in values}
-        for source, year, month, checksum in monthly_checksums(values).collect():
-            found[source][Month(year, month)] = str(checksum)
-        return found
+    def _values(self) -> Mapping[str, DataFrame]:
+        return self.values()
+
+    def _checksums(self, without: Collection[str] = ()) -> dict[str, dict[Month, str]]:
+        wanted = [source for source in self._values if source not in without]
+        if unread := {source: self._values[source] for source in wanted if source not in self._taken}:
+            found: dict[str, dict[Month, str]] = {source: {} for source in unread}
+            for source, year, month, checksum in monthly_checksums(unread).collect():
+                found[source][Month(year, month)] = str(checksum)
+            self._taken |= found
+        return {source: self._taken[source] for source in wanted}
 
 
 @dataclass
@@ -130,8 +152,7 @@ class SalesWatch(SourceWatch):
     def changes(self, partition: Partition) -> list[Change]:
         if found := super().changes(partition):
             return found
-        noted = self.warehouse.note(_subject(self.table, partition))["files"]
-        if noted and self._version and all(noted.get(master) == self._version[master] for master in _MASTERS):
+        if self.has_same_files(partition, _MASTERS):
             return []
         return [change for change in self._drifted if change.since == tuple(partition)]
 
@@ -159,8 +180,9 @@ def watch_sales(books: Books, warehouse: Warehouse) -> SourceWatch:
         dated = documents.hint("merge").join(headers.select("sale_doc_id", *Month._fields), "sale_doc_id")
         return {"sale_docs": headers, "sale_doc_details": dated}
 
-    sources, derived = ("sale_docs", "sale_doc_details", *_MASTERS), ("chosen_headers", "chosen_lines", "customers")
-    files = _own_files(books, sources, derived)
+    files = _own_files(
+        books, sale_docs=["chosen_headers"], sale_doc_details=["chosen_lines"], parties=["customers"], item_master=[]
+    )
     return SalesWatch(warehouse, tables.SALES_LINES, files, values, lambda loaded, month: tuple(loaded) == month, drift)
 
 
@@ -169,7 +191,7 @@ def watch_costs(books: Books, warehouse: Warehouse) -> SourceWatch:
 
     A year depends on those before it. Movements and overrides that are stored have versions, and need no checksums.
     """
-    derived = [table.name for table in (tables.MOVEMENTS, tables.OPENING_OVERRIDES) if not warehouse.has(table)]
+    derived = {table.name for table in (tables.MOVEMENTS, tables.OPENING_OVERRIDES) if not warehouse.has(table)}
 
     def values() -> dict[str, DataFrame]:
         watched = {
@@ -182,8 +204,13 @@ def watch_costs(books: Books, warehouse: Warehouse) -> SourceWatch:
             watched["opening_override"] = books.opening_overrides.selectExpr("*", "1 AS month")
         return watched
 
-    files = _own_files(books, ("stock_entries", "item_master", "erp_wap"), ("erp_history", *derived))
-    return SourceWatch(warehouse, tables.COST_HISTORY, files, values, lambda costed, month: month.year <= costed[0])
+    def depends_on(costed: Partition, month: Month) -> bool:
+        return month.year <= costed[0]
+
+    movements, overrides = derived & {tables.MOVEMENTS.name}, derived & {tables.OPENING_OVERRIDES.name}
+    files = _own_files(books, stock_entries=movements, item_master=overrides, erp_wap=["erp_history"])
+    read_from = {name: name for name in files} | {"opening_override": "item_master"}
+    return SourceWatch(warehouse, tables.COST_HISTORY, files, values, depends_on, read_from=read_from)
 
 
 def watch_kits(books: Books, warehouse: Warehouse) -> SourceWatch:
@@ -192,7 +219,7 @@ def watch_kits(books: Books, warehouse: Warehouse) -> SourceWatch:
     def values() -> dict[str, DataFrame]:
         return {"bills of materials": books.kit_components.selectExpr("*", *named(**_UNDATED._asdict()))}
 
-    files = _own_files(books, ["item_master"], ["kit_components"])
+    files = _own_files(books, item_master=["kit_components"])
     return SourceWatch(warehouse, tables.CERTIFIED_COSTS, files, values, lambda prepared, month: True)
 
 
@@ -203,8 +230,9 @@ def loaded_months(warehouse: Warehouse) -> list[Month]:
     return sorted({Month(int(year), int(month)) for year, month in partitions})
 
 
-def _own_files(books: Books, sources: Collection[str], derived: Collection[str]) -> dict[str, DataFrame] | None:
-    return None if books.given.keys() & {*sources, *derived} else {name: getattr(books, name) for name in sources}
+def _own_files(books: Books, **derived: Collection[str]) -> dict[str, DataFrame | None]:
+    """The named source tables, or None where a frame stands in for one or for a dataset that is derived from it."""
+    return {name: None if books.given.keys() & {name, *derived[name]} else getattr(books, name) for name in derived}
 
 
 def _subject(table: Table, partition: Partition) -> str:

@@ -9,6 +9,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection, Iterable, Sequence
 
+from marginloom.functions.periods import Month, period_of
+from marginloom.operators.watermarks import checksums_by
 from marginloom.plans.books import Books
 from marginloom.sources.erp import SCHEMAS, file_versions
 from marginloom.storage import tables
@@ -19,6 +21,7 @@ Versions = dict[str, str | None]
 
 # Given as the changed input of a partition that was stored without a note.
 UNKNOWN = "unknown inputs"
+_BRIDGE_MONTHS = "invoice months of the order bridge"
 
 _ORDER_SOURCES = ("sale_orders", "sale_docs", "cross_references", "parties")
 _GOODS_SOURCES = ("stock_entries", "sale_doc_details", "purchase_docs", "ledger_lines", "item_master")
@@ -95,8 +98,7 @@ class Lineage:
         versions: Versions = {}
         sources = [name for name in reads if name in SCHEMAS]
         for table in (tables.SALES_LINES, *(tables.BY_NAME[name] for name in reads if name not in SCHEMAS)):
-            is_monthly = table in (tables.SALES_LINES, tables.CERTIFIED_COSTS)
-            version = self._warehouse.version(table, [(year, month)] if is_monthly else None)
+            version = self._version_for(table, Month(year, month))
             # A month that was not prepared is certified on the way, from the cost history.
             if table == tables.COST_HISTORY or (table == tables.CERTIFIED_COSTS and not version):
                 versions |= self._costs_through(year, self._costed_years)
@@ -106,6 +108,13 @@ class Lineage:
                 sources += _SOURCES.get(table, ()) if version is None else ()
         return versions | {name: self._sources[name] for name in sources}
 
+    def _version_for(self, table: Table, month: Month) -> str | None:
+        """The version of as much of a stored table as a month's components read."""
+        is_monthly = table in (tables.SALES_LINES, tables.CERTIFIED_COSTS)
+        version = self._warehouse.version(table, [month] if is_monthly else None)
+        by_month = self._warehouse.note(_BRIDGE_MONTHS, {}).get(version) if table == tables.ORDER_BRIDGE else None
+        return version if by_month is None else by_month.get(str(month.period), "")
+
     def _costs_through(self, last_year: int, costed_years: Collection[int]) -> Versions:
         """The stored history of the costed years up to a year, and the stored inputs of the others."""
 
@@ -125,6 +134,14 @@ class Lineage:
         }
 
 
+def note_bridge_months(warehouse: Warehouse) -> None:
+    """Note a checksum of the stored order bridge per invoice month, so that a new link makes only its month stale."""
+    invoiced = warehouse.read(tables.ORDER_BRIDGE).where("invoice_date IS NOT NULL")
+    found = checksums_by(invoiced.selectExpr("*", f"{period_of('invoice_date')} AS period"), ["period"]).collect()
+    by_month = {str(period): str(checksum) for period, checksum in found}
+    warehouse.take_notes({_BRIDGE_MONTHS: {warehouse.version(tables.ORDER_BRIDGE): by_month}})
+
+
 def _sources_behind(name: str) -> Sequence[str]:
     """A source table itself, or those that a table is derived from for as long as it is not stored."""
     return [name] if name in SCHEMAS else _SOURCES.get(tables.BY_NAME[name], ())

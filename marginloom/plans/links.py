@@ -19,7 +19,7 @@ from marginloom.operators.staging import stage
 from marginloom.operators.timeline import totals_at_closes
 from marginloom.operators.watermarks import changed_blocks, take_watermark
 from marginloom.plans.books import Books
-from marginloom.plans.lineage import Lineage
+from marginloom.plans.lineage import Lineage, note_bridge_months
 from marginloom.plans.stored import stored_years
 from marginloom.review import matches
 from marginloom.session import in_parallel
@@ -219,6 +219,7 @@ def _publish_bridge(warehouse: Warehouse, rows: DataFrame, watermark: DataFrame,
 
     def store_bridge() -> DataFrame:
         bridge = warehouse.replace(tables.ORDER_BRIDGE, rows)
+        note_bridge_months(warehouse)
         if shared := shared_order_numbers(bridge).count():
             log.warning("%d order numbers are held by several orders; their carrier bills count once for each", shared)
         return bridge
