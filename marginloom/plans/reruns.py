@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from marginloom.functions.periods import Month, months_in, year_and_month
-from marginloom.functions.sql import literal
+from marginloom.functions.periods import PERIOD, Month, months_in, year_and_month
+from marginloom.functions.sql import literal, one_of
 from marginloom.margins import pricing
 from marginloom.margins.registry import counting
+from marginloom.operators.frames import stack
 from marginloom.plans import costs, links, loads, margins, reports, reviews
 from marginloom.plans.books import Books
 from marginloom.plans.stored import stored_months, with_stored
@@ -38,24 +39,33 @@ def redo_components(
     it had some before, or has been prepared since.
     """
     months = [month for month in stored_months(warehouse, tables.SALES_LINES) if months is None or month in months]
-    control = warehouse.read(tables.MARGIN_CONTROL)
     if not months:
-        return control
-    books = with_stored(books, warehouse).using(
-        months=months,
-        last_year=_last_year_with_costs(books, warehouse, months),
-        registry=margins.stored_registry(warehouse, books.registry),
-        sales_lines=warehouse.read(tables.SALES_LINES, months),
-    )
-    codes = codes or counting(books.registry)
+        return warehouse.read(tables.MARGIN_CONTROL)
+    return redo_by_months(books, warehouse, {tuple(months): codes})
+
+
+def redo_by_months(
+    books: Books, warehouse: Warehouse, due: Mapping[tuple[Month, ...], Collection[str] | None]
+) -> DataFrame:
+    """``redo_components`` for groups of components, each in its own stored months. None may be in two groups.
+
+    The groups are priced side by side, and a month's margins are assembled once however many groups it has.
+    """
+    registry = margins.stored_registry(warehouse, books.registry)
+    books = with_stored(books, warehouse).using(registry=registry)
+    groups = {months: codes or counting(registry) for months, codes in due.items()}
+    costed = warehouse.read(tables.MARGIN_CONTROL).where("NOT cost_warning").select(*Month._fields)
     with warehouse.transaction():
-        if pricing.COGS in codes:
-            books = costs.with_fresh_costs(books, warehouse)
-        if pricing.TRANSPORT in codes:
-            books = links.with_current_order_bridge(books, warehouse)
-        margins.store_components(books, warehouse, codes)
-        costed_months = books.certified_costs if pricing.COGS in codes else control.where("NOT cost_warning")
-        return margins.store_margins(books, warehouse, costed_months)
+        chosen = {months: _to_price(books, warehouse, months, codes) for months, codes in groups.items()}
+        steps = [partial(margins.store_components, chosen[months], warehouse, groups[months]) for months in groups]
+        in_parallel(books.spark, steps)
+        for months, codes in groups.items():
+            if pricing.COGS in codes:
+                is_redone = one_of(PERIOD, [month.period for month in months])
+                now = margins.months_with_costs(chosen[months], warehouse)
+                costed = stack(costed.where(f"NOT {is_redone}"), now.where(is_redone))
+        redone = tuple(sorted({month for months in groups for month in months}))
+        return margins.store_margins(chosen.get(redone) or _to_price(books, warehouse, redone), warehouse, costed)
 
 
 def reload_months(books: Books, warehouse: Warehouse, months: Sequence[Month]) -> DataFrame:
@@ -160,6 +170,18 @@ def reload_late_months(books: Books, warehouse: Warehouse) -> list[Month]:
     return months
 
 
+def _to_price(books: Books, warehouse: Warehouse, months: Sequence[Month], codes: Collection[str] = ()) -> Books:
+    """Books over some months' stored sales lines, with what the given components read brought up to date."""
+    books = books.using(
+        months=list(months),
+        last_year=_last_year_with_costs(books, warehouse, months),
+        sales_lines=warehouse.read(tables.SALES_LINES, months),
+    )
+    if pricing.COGS in codes:
+        books = costs.with_fresh_costs(books, warehouse)
+    return links.with_current_order_bridge(books, warehouse) if pricing.TRANSPORT in codes else books
+
+
 def _last_year_with_costs(books: Books, warehouse: Warehouse, months: Sequence[Month]) -> int:
     if max(months).year <= books.years[-1]:
         return books.years[-1]

@@ -103,8 +103,8 @@ def bring_up_to_date(books: Books, warehouse: Warehouse, from_year: int = 0) ->
             links.refresh_order_bridge(books, warehouse)
         if months := due(tables.SALES_LINES):
             reruns.reload_months(books, warehouse, months)
-        for months, codes in _by_months(due(tables.COMPONENT_LINES)).items():
-            reruns.redo_components(books, warehouse, codes, months)
+        if components := due(tables.COMPONENT_LINES):
+            reruns.redo_by_months(books, warehouse, _by_months(components))
     log.info("%d stored partitions were redone", len(redone))
     return redone
 
