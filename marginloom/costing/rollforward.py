@@ -57,6 +57,7 @@ def stock_ledger(
         overrides: Manual opening values, each of which wins in its own year only.
         years: Consecutive years, ascending.
         earlier_history: A cost history with the year before the first, whose split of the cost is continued.
+            With one, the movements of other years are not looked at.
 
     Returns:
         One row per ``item`` and ``year``. ``stocks`` holds the quantity and the two unit costs at the opening
@@ -165,6 +166,8 @@ def _gather(
         net_qty=quantity("bought_qty - sold_qty + returned_qty + adjusted_qty + transfer_qty"),
         any_qty=" OR ".join(f"{name} <> 0" for name in MOVEMENT_QUANTITIES),
     )
+    if earlier_history is not None:
+        movements = movements.where(one_of("year", years))
     facts = [
         item_master.selectExpr("item", *(f"{_opening_qty(year)} AS qty_{year}" for year in years)),
         movements.selectExpr(*ITEM_MONTH, *named(move=move)),
@@ -174,8 +177,10 @@ def _gather(
     carried = "CAST(NULL AS STRUCT<pure_cost: DOUBLE, charge_cost: DOUBLE>)"
     if earlier_history is not None:
         year_before = earlier_history.where(f"year = {years[0] - 1}")
-        facts.append(year_before.selectExpr(*ITEM_MONTH, *named(earlier=struct("pure_cost", "charge_cost"))))
-        carried = "max_by(earlier, month) FILTER (WHERE earlier IS NOT NULL)"
+        last_costs = {cost: f"max_by({cost}, month)" for cost in ("pure_cost", "charge_cost")}
+        year_end = year_before.groupBy("item").agg(*measures(**last_costs))
+        facts.append(year_end.selectExpr("item", *named(earlier=struct(*last_costs))))
+        carried = "first(earlier, true)"
 
     def by_period(column: str) -> str:
         wanted = f"{column} IS NOT NULL AND {one_of('year', years)}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,19 +39,34 @@ def store_cost_history(books: Books, warehouse: Warehouse, year: int | None = No
 
     A year continues from the stored year before it. Without one, the earlier years are costed along the way.
     """
-    books = with_stored(books.using(), warehouse)
-    # The costing and the checksums both need the monthly totals, which take a pass over all stock entries.
-    books.will_share("movements")
-    sources = watch_costs(books, warehouse)
-    ledger = books.stock_ledger if year is None else continued_ledger(books, warehouse, year, year)
-    years = [year] if year else books.years
-    history = rollforward.cost_history(ledger).where(f"year < {years[-1]} OR month <= {last_month}")
-    scope = [(year,) for year in years]
-    with warehouse.transaction():
-        stored = sources.read_beside(partial(warehouse.replace, tables.COST_HISTORY, history, scope))
-        Lineage(books, warehouse, tables.COST_HISTORY).record(scope)
-        sources.record(scope)
-    return stored
+    return Costing(books, warehouse).store(year, last_month)
+
+
+class Costing:
+    """One reading of the cost history's ``sources``, for telling which years are stale and for costing any of them."""
+
+    def __init__(self, books: Books, warehouse: Warehouse) -> None:
+        self._books, self._warehouse = with_stored(books.using(), warehouse), warehouse
+        self.sources = watch_costs(self._books, warehouse)
+
+    def will_check(self, years: Iterable[int]) -> None:
+        """If these years need checksums of the monthly totals, keep those for the costing: they take a whole pass."""
+        if not all(self.sources.has_same_files([year]) for year in years):
+            self._books.will_share("movements")
+
+    def store(self, year: int | None = None, last_month: int = 12) -> DataFrame:
+        """``store_cost_history`` from these sources."""
+        books, warehouse = self._books, self._warehouse
+        years = [year] if year else books.years
+        self.will_check(years)
+        ledger = books.stock_ledger if year is None else continued_ledger(books, warehouse, year, year)
+        history = rollforward.cost_history(ledger).where(f"year < {years[-1]} OR month <= {last_month}")
+        scope = [(year,) for year in years]
+        with warehouse.transaction():
+            stored = self.sources.read_beside(partial(warehouse.replace, tables.COST_HISTORY, history, scope), scope)
+            Lineage(books, warehouse, tables.COST_HISTORY).record(scope)
+            self.sources.record(scope)
+        return stored
 
 
 def continued_ledger(books: Books, warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:

@@ -80,7 +80,9 @@ def bring_up_to_date(books: Books, warehouse: Warehouse, from_year: int = 0) ->
     same values is noted as checked, so that they are not read again until the files next change.
     """
     books, redone = books.using(), []
-    watches = {table: _watch(books, warehouse, table, from_year) for table in TRACKED}
+    costing = costs.Costing(books, warehouse)
+    watches = {table: _watch(books, warehouse, table, from_year) for table in TRACKED if table != tables.COST_HISTORY}
+    watches[tables.COST_HISTORY] = costing.sources
 
     def due(table: Table, only: Partition | None = None) -> list[Partition]:
         partitions = [part for part in _partitions(books, warehouse, table, from_year) if only in (None, part)]
@@ -92,9 +94,10 @@ def bring_up_to_date(books: Books, warehouse: Warehouse, from_year: int = 0) ->
         return overtaken
 
     with warehouse.transaction():
-        for year in stored_years(warehouse, tables.COST_HISTORY):
+        for (year,) in _partitions(books, warehouse, tables.COST_HISTORY, from_year):
+            costing.will_check([year])
             if due(tables.COST_HISTORY, only=(year,)):
-                costs.store_cost_history(books, warehouse, year)
+                costing.store(year)
         if months := due(tables.CERTIFIED_COSTS):
             costs.prepare_costs(books, warehouse, months)
         for (year,) in due(tables.SHIPMENT_LINKS):
