@@ -45,8 +45,10 @@ def price_cogs(lines: DataFrame, certified_costs: DataFrame) -> DataFrame:
     bears_cost = f"""(NOT {IS_CREDIT_NOTE} OR {undoes_sale})
         AND (doc_type <> {codes.REPLACEMENT} OR project_code <> {literal(codes.PHOTO_SAMPLES)})"""
     costs = certified_costs.selectExpr(*ITEM_MONTH, "cost_type", "cost")
+    # Decided ahead of the join, so that the codes which decide it are not shuffled.
+    lines = lines.selectExpr("*", f"IF({bears_cost}, qty, NULL) AS costed_qty")
     return lines.join(costs, list(ITEM_MONTH), "left").selectExpr(
-        "* EXCEPT (cost)", *priced_at(pricing.COGS, "qty * cost", "'certified cost, ' || cost_type", bears_cost)
+        "* EXCEPT (cost, costed_qty)", *priced_at(pricing.COGS, "costed_qty * cost", "'certified cost, ' || cost_type")
     )
 
 

@@ -116,12 +116,16 @@ def _agent_commission(books: Books) -> Pricer:
 
 def _transport(books: Books) -> Pricer:
     books.will_share("sales_lines")
-    return partial(price_transport, document_costs=books.document_transport)
+    return partial(price_transport, document_costs=_transport_costs(books))
 
 
 def _transport_to_the_cent(books: Books) -> Pricer:
     books.will_share("sales_lines", "document_transport")
-    return partial(price_transport_to_the_cent, document_costs=books.document_transport)
+    return partial(price_transport_to_the_cent, document_costs=_transport_costs(books))
+
+
+def _transport_costs(books: Books) -> DataFrame:
+    return books.block_transport if books.prices_in_buckets else books.document_transport
 
 
 def _advertising(books: Books) -> Pricer:

@@ -85,35 +85,50 @@ def allocate_by_largest_remainder(
         key: Columns that identify a row within its pool.
         max_rows_per_task: A larger pool is ranked across many tasks. This does not change the result.
     """
-    weighted = rows.selectExpr(
-        "*",
-        *named(
-            _pool=struct(*pool),
-            _cents=f"CAST(({budget}) * 100 AS DECIMAL(14, 0))",
-            _weight=f"CAST({weight} AS DECIMAL(23, 0))",
-        ),
-    )
+    weighted = _weighted(rows, budget, weight).selectExpr("*", *named(_pool=struct(*pool)))
     sizes = weighted.groupBy("_pool").agg(*measures(_size="count(*)", _whole="sum(_weight)"))
     # All small pools are counted together, under a null.
     sizes = sizes.selectExpr(*named(_pool=f"IF(_size > {max_rows_per_task}, _pool, NULL)"), "_size", "_whole")
     sizes = stage(sizes.groupBy("_pool").agg(*measures(_size="sum(_size)", _whole="max(_whole)")), "pool-sizes")
     large = sizes.where("_pool IS NOT NULL").drop("_size")
     large_count, rows_in_small = sizes.selectExpr("count(_pool)", total("_size", "_pool IS NULL")).first()
-    order = ["_remainder IS NULL", "-_remainder", *key]
+    order, columns = _order(key), _with_share(rows)
 
-    # The remainders of a pool add up to one whole for each cent that is left over.
-    share = money("IF(_cents < 0, -0.01, 0.01) * (_floor + int(_place <= _remainders div abs(_whole)))")
-    columns = [*(f"`{column}`" for column in rows.columns), *named(share=share)]
+    small = weighted.join(large, "_pool", "left_anti") if large_count else weighted
+    small_pools = _ranked_in_one_task(spread(small, ["_pool"], rows_in_small, _SORTED_PER_TASK), ["_pool"], order)
     if not large_count:
-        return _ranked_in_one_task(weighted, order, rows_in_small).selectExpr(*columns)
-    small_pools = _ranked_in_one_task(weighted.join(large, "_pool", "left_anti"), order, rows_in_small)
+        return small_pools.selectExpr(*columns)
     large_pools = _ranked_across_tasks(weighted.join(large, "_pool"), order)
     return small_pools.selectExpr(*columns).union(large_pools.selectExpr(*columns))
 
 
-def _ranked_in_one_task(weighted: DataFrame, order: Sequence[str], row_count: int) -> DataFrame:
-    by_pool = "PARTITION BY _pool"
-    weighted = spread(weighted, ["_pool"], row_count, _SORTED_PER_TASK)
+def allocate_in_small_pools(
+    rows: DataFrame, pool: Sequence[str], budget: str, weight: str, key: Sequence[str]
+) -> DataFrame:
+    """``allocate_by_largest_remainder`` for pools that are known to be small.
+
+    The rows are read once, and are not shuffled if they are partitioned by ``pool`` already.
+    """
+    return _ranked_in_one_task(_weighted(rows, budget, weight), pool, _order(key)).selectExpr(*_with_share(rows))
+
+
+def _weighted(rows: DataFrame, budget: str, weight: str) -> DataFrame:
+    cents = f"CAST(({budget}) * 100 AS DECIMAL(14, 0))"
+    return rows.selectExpr("*", *named(_cents=cents, _weight=f"CAST({weight} AS DECIMAL(23, 0))"))
+
+
+def _order(key: Sequence[str]) -> list[str]:
+    return ["_remainder IS NULL", "-_remainder", *key]
+
+
+def _with_share(rows: DataFrame) -> list[str]:
+    # The remainders of a pool add up to one whole for each cent that is left over.
+    share = money("IF(_cents < 0, -0.01, 0.01) * (_floor + int(_place <= _remainders div abs(_whole)))")
+    return [*(f"`{column}`" for column in rows.columns), *named(share=share)]
+
+
+def _ranked_in_one_task(weighted: DataFrame, pool: Sequence[str], order: Sequence[str]) -> DataFrame:
+    by_pool = f"PARTITION BY {', '.join(pool)}"
     return _divided(weighted.selectExpr("*", f"sum(_weight) OVER ({by_pool}) AS _whole")).selectExpr(
         "*",
         *named(

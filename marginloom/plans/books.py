@@ -17,8 +17,9 @@ from marginloom.links import purchases as purchase_links
 from marginloom.links import sales as sales_links
 from marginloom.margins import assembly, components, legacy_split, pricing
 from marginloom.margins.registry import COMPONENTS, Component, by_pricer, counting
+from marginloom.operators.blocks import at_each_block
 from marginloom.operators.frames import stack
-from marginloom.operators.joins import shuffled_if_long, with_line_block
+from marginloom.operators.joins import BLOCK_KEY, shuffled_if_long, with_line_block
 from marginloom.operators.skipping import are_most_keys, having_keys
 from marginloom.plans.datasets import Datasets, dataset
 from marginloom.quality import flags
@@ -55,7 +56,7 @@ class Books(Datasets):
         months: If given, sales are extracted and costs certified for these months only.
         last_year: The last year whose stock is costed; by default the current one, or that of a later month.
         costed: Years to take from a stored cost history. Each other year continues from the one before it.
-        buckets: The number of buckets in which the sales lines are about to be stored, 0 for none.
+        buckets: The number of buckets in which the sales lines are stored or about to be, 0 for none.
         given: Datasets to take as they are instead of deriving them: stored tables, or a what-if.
     """
 
@@ -330,6 +331,30 @@ class Books(Datasets):
         self.will_share("invoice_shipping")
         return transport.best_costs(*self.gather("tariffed_documents", "invoice_shipping"))
 
+    @property
+    def prices_in_buckets(self) -> bool:
+        """Whether ``block_transport`` can take the place of ``document_transport``."""
+        by_document = {"sales_documents", "tariffed_documents", "document_transport"}
+        return self.buckets > 0 and not by_document & self.given.keys()
+
+    @dataset
+    def long_documents(self) -> DataFrame:
+        return lines.long_sales_documents(self.sales_lines)
+
+    @dataset
+    def tariffed_blocks(self) -> DataFrame:
+        self.will_share("tariff")
+        long, tariff = self.gather("long_documents", "tariff")
+        return transport.with_tariff_rule(lines.documents_by_block(self.sales_lines, long), tariff)
+
+    @dataset
+    def block_transport(self) -> DataFrame:
+        """``document_transport`` once for each block of lines, worked out in that block's bucket."""
+        self.will_share("invoice_shipping")
+        documents, shipping = self.gather("tariffed_blocks", "invoice_shipping")
+        blocks = self.long_documents.select(*BLOCK_KEY).distinct()
+        return transport.best_costs(documents, at_each_block(shipping, blocks), BLOCK_KEY)
+
     @dataset
     def line_transport(self) -> DataFrame:
         return self.component_rows([pricing.TRANSPORT])

@@ -15,6 +15,7 @@ from marginloom.margins.registry import counting
 from marginloom.operators.frames import stack
 from marginloom.plans import costs, links, loads, margins, reports, reviews
 from marginloom.plans.books import Books
+from marginloom.plans.layout import with_stored_buckets
 from marginloom.plans.stored import stored_months, with_stored
 from marginloom.session import in_parallel
 from marginloom.sources.carrier_files import CarrierFiles
@@ -52,7 +53,7 @@ def redo_by_months(
     The groups are priced side by side, and a month's margins are assembled once however many groups it has.
     """
     registry = margins.stored_registry(warehouse, books.registry)
-    books = with_stored(books, warehouse).using(registry=registry)
+    books = with_stored_buckets(with_stored(books, warehouse), warehouse).using(registry=registry)
     groups = {months: codes or counting(registry) for months, codes in due.items()}
     costed = warehouse.read(tables.MARGIN_CONTROL).where("NOT cost_warning").select(*Month._fields)
     with warehouse.transaction():

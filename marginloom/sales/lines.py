@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marginloom import codes
 from marginloom.functions.amounts import money, or_zero, quantity, rounded_ratio, total
 from marginloom.functions.periods import year_and_month
-from marginloom.functions.sql import literal, measures, named, one_of
-from marginloom.operators.joins import BLOCK_KEY, LINE_RANGE, join_to_lines, look_up, per_block, with_line_block
+from marginloom.functions.sql import literal, measures, named, one_of, struct
+from marginloom.operators.blocks import at_each_block, long_documents
+from marginloom.operators.joins import BLOCK_KEY, LINE_RANGE, join_to_lines, look_up, with_line_block
 from marginloom.sales import attributes
 from marginloom.sales.attributes import signed
 from marginloom.sources.masters import item_traits
@@ -41,6 +43,15 @@ HEADER_COLUMNS = (
     "store",
     "country",
 )
+# What a line adds to the sums by which its document's freight is spread.
+_SUMMED = {"base": f"IF({_IS_FREIGHT}, NULL, amount)", "billed": "amount"}
+_SHIPPED_AS = ("doc_type", "doc_date", "country_name", "channel")
+_TOTALS = {
+    "exact_weight": f"CAST(sum({attributes.LINE_WEIGHT}) AS DECIMAL(30, 13))",
+    "document_revenue": money("sum(revenue)"),
+    "line_count": "count(*)",
+}
+_FOR_THE_TARIFF = named(weight="CAST(exact_weight AS DECIMAL(18, 3))", macro_area=attributes.MACRO_AREA)
 
 
 def sales_lines(
@@ -55,7 +66,7 @@ def sales_lines(
     look at, so that none of them has to join the source tables again.
 
     Lines that are to be stored in a number of ``buckets`` meet their headers there, and also get their ``line_block``.
-    The wide rows that result are then never shuffled.
+    The wide rows that result are then never shuffled, and neither are the sums of a short document.
     """
     details = sale_doc_details.where(HAS_ITEM).selectExpr(
         *LINE_KEY,
@@ -63,10 +74,7 @@ def sales_lines(
         "agent_commission",
         "legacy",
     )
-    document_sums = details.groupBy("sale_doc_id").agg(
-        *measures(base=money(total("amount", f"NOT {_IS_FREIGHT}")), billed=money(total("amount")), **LINE_RANGE)
-    )
-    documents = sales_headers(sale_docs, customers).join(document_sums, "sale_doc_id")
+    headers = sales_headers(sale_docs, customers)
     with_freight = money(f"billed + {or_zero('shipping_charge')}")
     revenue = f"""CASE
         WHEN {IS_REPLACEMENT} THEN 0
@@ -79,7 +87,10 @@ def sales_lines(
     # A join would impose its own number of partitions on a shuffle that came directly before it.
     traits = named(item_kind=attributes.ITEM_KIND, unit_weight=attributes.UNIT_WEIGHT)
     lines = lines.selectExpr("* EXCEPT (item_kind, unit_weight)", *traits)
-    lines = lines.join(per_block(documents, details), list(BLOCK_KEY)) if buckets else join_to_lines(lines, documents)
+    if buckets:
+        lines = _join_in_blocks(lines, at_each_block(headers, long_documents(details, _document_sums)))
+    else:
+        lines = join_to_lines(lines, headers.join(_document_sums(details, **LINE_RANGE), "sale_doc_id"))
     return lines.where(f"{IS_REPLACEMENT} OR NOT {_IS_FREIGHT}").selectExpr(
         *LINE_KEY,
         *year_and_month("doc_date"),
@@ -99,17 +110,33 @@ def sales_lines(
 
 def sales_documents(lines: DataFrame) -> DataFrame:
     """One row per document with sales lines: its shipping weight, destination, channel and totals."""
+    documents = lines.groupBy("sale_doc_id", *_SHIPPED_AS).agg(*measures(**_TOTALS, **LINE_RANGE))
+    return documents.selectExpr("*", *_FOR_THE_TARIFF)
+
+
+def long_sales_documents(lines: DataFrame) -> DataFrame:
+    """The ``long_documents`` among the sales lines, for ``documents_by_block``."""
+
+    def add_up(own: DataFrame) -> DataFrame:
+        described = named(shipped_as=struct(*_SHIPPED_AS), whole=struct(*_TOTALS))
+        return sales_documents(own).selectExpr("sale_doc_id", *described)
+
+    return long_documents(lines, add_up)
+
+
+def documents_by_block(lines: DataFrame, long: DataFrame) -> DataFrame:
+    """``sales_documents`` once for each ``line_block``, and whether it ``is_long``. Bucketed lines are not shuffled."""
+    # A range keeps these columns out of the join key, which has to be that of the buckets.
+    alike = f"{struct(*_SHIPPED_AS)} BETWEEN shipped_as AND shipped_as"
+    same_block = F.expr(" AND ".join([*(f"{key} = _{key}" for key in BLOCK_KEY), alike]))
+    totals = {name: f"IF(whole IS NULL, {name}, whole.{name})" for name in _TOTALS}
     return (
-        lines.groupBy("sale_doc_id", "doc_type", "doc_date", "country_name", "channel")
-        .agg(
-            *measures(
-                exact_weight=f"CAST(sum({attributes.LINE_WEIGHT}) AS DECIMAL(30, 13))",
-                document_revenue=money("sum(revenue)"),
-                line_count="count(*)",
-                **LINE_RANGE,
-            )
-        )
-        .selectExpr("*", *named(weight="CAST(exact_weight AS DECIMAL(18, 3))", macro_area=attributes.MACRO_AREA))
+        with_line_block(lines)
+        .groupBy(*BLOCK_KEY, *_SHIPPED_AS)
+        .agg(*measures(**_TOTALS))
+        .join(long.withColumnsRenamed({key: f"_{key}" for key in BLOCK_KEY}), same_block, "left")
+        .selectExpr(*BLOCK_KEY, *_SHIPPED_AS, *named(**totals, is_long="whole IS NOT NULL"))
+        .selectExpr("*", *_FOR_THE_TARIFF)
     )
 
 
@@ -132,3 +159,16 @@ def sales_headers(sale_docs: DataFrame, customers: DataFrame) -> DataFrame:
             *named(channel=attributes.CHANNEL, country_name=attributes.COUNTRY_NAME),
         )
     )
+
+
+def _document_sums(details: DataFrame, **others: str) -> DataFrame:
+    sums = {name: money(total(part)) for name, part in _SUMMED.items()}
+    return details.groupBy("sale_doc_id").agg(*measures(**sums, **others))
+
+
+def _join_in_blocks(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give the lines their header and its sums. Where it brings none, those of their block are the document's."""
+    block = f"OVER (PARTITION BY {', '.join(BLOCK_KEY)})"
+    of_block = {f"block_{name}": money(or_zero(f"sum({part}) {block}")) for name, part in _SUMMED.items()}
+    joined = lines.selectExpr("*", *named(**of_block)).join(headers, list(BLOCK_KEY))
+    return joined.withColumns({name: F.coalesce(name, f"block_{name}") for name in _SUMMED})

@@ -10,9 +10,9 @@ from marginloom.functions.amounts import money, money_totals, rounded_ratio
 from marginloom.functions.periods import Month, dated_in
 from marginloom.functions.sql import decode, first_label, literal, measures, named
 from marginloom.margins.pricing import TRANSPORT, priced_at
-from marginloom.operators.allocation import allocate_by_largest_remainder
+from marginloom.operators.allocation import allocate_by_largest_remainder, allocate_in_small_pools
 from marginloom.operators.frames import spread, stack
-from marginloom.operators.joins import BLOCK_KEY, LINE_RANGE, join_to_lines, look_up, per_block
+from marginloom.operators.joins import BLOCK_KEY, LINE_RANGE, join_to_lines, look_up, per_block, shuffled_if_long
 from marginloom.operators.rules import Range, resolve_rules
 from marginloom.operators.staging import stage
 from marginloom.sales.attributes import LINE_WEIGHT
@@ -31,6 +31,7 @@ TIER_NAMES = {
 
 # What a line needs to know of its document in order to take its share.
 _BASES = ("cost", "document_revenue", "exact_weight", "line_count")
+_BLOCK_BASES = (*BLOCK_KEY, "is_long", "tier", *_BASES)
 _COMPARED_PER_TASK = 1 << 18
 
 
@@ -83,12 +84,12 @@ def band_estimates(documents: DataFrame) -> DataFrame:
     )
 
 
-def best_costs(documents: DataFrame, shipping: DataFrame) -> DataFrame:
+def best_costs(documents: DataFrame, shipping: DataFrame, key: Sequence[str] = ("sale_doc_id",)) -> DataFrame:
     """The documents that have a transport cost, with the ``tier`` and ``cost`` of the best source."""
     sources = {CARRIER_BILL: "billed", PICKING_ESTIMATE: "picked_cost", WEIGHT_BAND: "rule.cost"}
     tier = first_label({tier: f"{cost} IS NOT NULL" for tier, cost in sources.items()})
     return (
-        documents.join(shipping, "sale_doc_id", "left")
+        documents.join(shipping, list(key), "left")
         .selectExpr("*", *named(tier=tier, cost=f"coalesce({', '.join(sources.values())})"))
         .where("cost IS NOT NULL")
     )
@@ -98,6 +99,7 @@ def price_transport(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
     """Each line's share of its document's cost, with the ``tier``: by revenue, else by weight, else equally.
 
     Every share is rounded on its own, so a document's lines can miss its cost by half a cent each.
+    ``document_costs`` has a row per document, or per block as in ``documents_by_block``.
     """
     share = f"""CASE
         WHEN line_count = 1 THEN cost
@@ -113,8 +115,16 @@ def price_transport_to_the_cent(lines: DataFrame, document_costs: DataFrame) ->
         WHEN document_revenue <> 0 THEN CAST(revenue * 100 AS DECIMAL(23, 0))
         WHEN exact_weight <> 0 THEN CAST({LINE_WEIGHT} * {10**13} AS DECIMAL(23, 0))
         ELSE 1 END"""
-    based = _with_bases(lines, document_costs)
-    shared = allocate_by_largest_remainder(based, ["sale_doc_id"], "cost", weight, ["line_no"])
+    based, terms = _with_bases(lines, document_costs), ("cost", weight, ["line_no"])
+    if "line_block" in document_costs.columns:
+        long = stage(document_costs.where("is_long").select(*_BLOCK_BASES), "long-document-costs")
+        long_lines = lines.join(shuffled_if_long(long), list(BLOCK_KEY))
+        shared = stack(
+            allocate_in_small_pools(based.where("is_long IS NOT TRUE"), BLOCK_KEY, *terms),
+            allocate_by_largest_remainder(long_lines, ["sale_doc_id"], *terms),
+        )
+    else:
+        shared = allocate_by_largest_remainder(based, ["sale_doc_id"], *terms)
     return _priced(shared, "share").drop("share")
 
 
@@ -154,7 +164,9 @@ def rounding_gaps(rounded: DataFrame, to_the_cent: DataFrame, line_count: int |
 
 
 def _with_bases(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
-    """Stored lines stay in their buckets, and their documents come to them."""
+    """Stored lines stay in their buckets, and their documents come to them unless they are there already."""
+    if "line_block" in document_costs.columns:
+        return lines.join(document_costs.select(*_BLOCK_BASES), list(BLOCK_KEY), "left")
     bases = document_costs.selectExpr("sale_doc_id", "tier", *_BASES, *LINE_RANGE)
     if "line_block" in lines.columns:
         return lines.join(per_block(bases, lines), list(BLOCK_KEY), "left")
@@ -162,4 +174,4 @@ def _with_bases(lines: DataFrame, document_costs: DataFrame) -> DataFrame:
 
 
 def _priced(lines: DataFrame, share: str) -> DataFrame:
-    return lines.selectExpr(f"* EXCEPT ({', '.join(_BASES)})", *priced_at(TRANSPORT, share, decode("tier", TIER_NAMES)))
+    return lines.selectExpr("*", *priced_at(TRANSPORT, share, decode("tier", TIER_NAMES))).drop("is_long", *_BASES)
