@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from marginloom.functions.amounts import money, money_totals, total
 from marginloom.functions.sql import first_label, measures, named
 from marginloom.operators.frames import stack
-from marginloom.operators.joins import LINE_IN_BLOCK, join_same_line, with_line_block
+from marginloom.operators.joins import BLOCK_KEY, LINE_IN_BLOCK, join_same_line, with_line_block
 from marginloom.operators.watermarks import row_checksum
 from marginloom.review.exceptions import IS_OPEN
 from marginloom.sales.lines import LINE_KEY
@@ -107,18 +107,25 @@ def document_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def estimate_changes(
-    before: DataFrame, after: DataFrame, transport: DataFrame, margins_before: DataFrame, margins: DataFrame
-) -> DataFrame:
-    """The documents that no carrier has billed or quoted, with their estimate and third margin under two tariffs.
+def depending_on_tariff(lines: DataFrame, transport: DataFrame) -> DataFrame:
+    """The lines of the documents that no carrier has billed or quoted. ``transport`` is the component's rows.
+
+    Every line of a document has its tier, so facts that are stored in the same buckets are compared where they lie.
+    """
+    known = with_line_block(transport).where(f"tier > {WEIGHT_BAND}").select(*BLOCK_KEY)
+    # These ids compress so well that Spark would take millions of them for a small table.
+    return with_line_block(lines).join(known.hint("merge"), list(BLOCK_KEY), "left_anti")
+
+
+def estimate_changes(before: DataFrame, after: DataFrame, margins_before: DataFrame, margins: DataFrame) -> DataFrame:
+    """Some documents' estimate and third margin under two tariffs.
 
-    ``before`` and ``after`` are all documents with their tariff ``rule``, and ``transport`` the component's rows.
+    ``before`` and ``after`` are the documents with their tariff ``rule``, and the margins are those of their lines.
     """
     band = {name: f"rule.{name}" for name in ("valid_from", "weight_from", "weight_to")}
     estimates = stack(
         before.selectExpr("sale_doc_id", "doc_date", "rule.cost AS estimate_before"),
         after.selectExpr("sale_doc_id", *named(estimate_after="rule.cost", **band)),
-        transport.selectExpr("sale_doc_id", "tier"),
     )
     picked = {column: f"max({column})" for column in estimates.columns[1:]}
     return (
@@ -129,8 +136,6 @@ def estimate_changes(
         )
         .groupBy("sale_doc_id")
         .agg(*measures(**picked, **money_totals("mdc3_before", "mdc3_after")))
-        .where(f"tier IS NULL OR tier = {WEIGHT_BAND}")
-        .drop("tier")
     )
 
 

@@ -13,7 +13,7 @@ from marginloom.links.relinking import link_changes
 from marginloom.margins import changes, pricing
 from marginloom.margins.assembly import MARGINS, line_statement
 from marginloom.margins.registry import LARGEST_REMAINDER
-from marginloom.operators.staging import scratch_path
+from marginloom.operators.staging import scratch_path, stage
 from marginloom.plans import closing, costs, layout, links, loads, margins, reports, reruns, reviews, upkeep
 from marginloom.plans.books import Books
 from marginloom.reconciliation import bridge
@@ -47,6 +47,7 @@ def month_close_run(
 ) -> DataFrame:
     """Every costed month as closed with the documents entered before a given moment, and as closed again with all."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books.will_store("carrier_shipments", _stage_figures)
     books = books.using(**dict(zip(_UNCHANGED_BY_DOCUMENTS, books.share(*_UNCHANGED_BY_DOCUMENTS))))
 
     def close(known: Books) -> DataFrame:
@@ -108,6 +109,7 @@ def late_arrivals_refresh(
 ) -> DataFrame:
     """Every costed month as closed at a given moment, and after redoing just what the rows entered since made stale."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books.will_store("carrier_shipments", _stage_figures)
     books = books.using(**dict(zip(_UNCHANGED_BY_DOCUMENTS, books.share(*_UNCHANGED_BY_DOCUMENTS))))
     known = _entered_before(books, first_close)
     costs.store_cost_history(known, warehouse)
@@ -182,6 +184,7 @@ def transport_reprocess(
 def tariff_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that depend on the tariff, before and after the one derived from this year's bills is in force."""
     books, warehouse = Books(spark, data_dir), Warehouse.temporary(spark)
+    books.will_store("carrier_shipments", _stage_figures)
     load = partial(loads.load_tariff, warehouse, books.landed_files)
     _, shared = in_parallel(spark, [load, partial(books.share, *_UNCHANGED_BY_TARIFF)])
     books = books.using(**dict(zip(_UNCHANGED_BY_TARIFF, shared)))
@@ -189,11 +192,13 @@ def tariff_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     tariff_before, before = warehouse.read(tables.TARIFF), warehouse.read(tables.LINE_MARGINS)
 
     reruns.refresh_tariff(books, warehouse, scratch_path(spark, "tariff-file"), books.settings.current_year)
-    (documents,) = books.using(sales_lines=warehouse.read(tables.SALES_LINES)).share("sales_documents")
+    facts = warehouse.read(tables.SALES_LINES), before, warehouse.read(tables.LINE_MARGINS)
+    transport = _component(warehouse, pricing.TRANSPORT)
+    lines, *line_margins = (changes.depending_on_tariff(rows, transport) for rows in facts)
+    (documents,) = books.using(sales_lines=lines).share("sales_documents")
     tariffs = tariff_before, warehouse.read(tables.TARIFF)
     estimates = in_parallel(spark, [partial(with_tariff_rule, documents, tariff) for tariff in tariffs])
-    after = warehouse.read(tables.LINE_MARGINS)
-    return changes.estimate_changes(*estimates, _component(warehouse, pricing.TRANSPORT), before, after)
+    return changes.estimate_changes(*estimates, *line_margins)
 
 
 def commission_reprice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,6 +271,12 @@ def link_and_reconcile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stage_figures(shipments: DataFrame) -> DataFrame:
+    """Keep what pricing transport and deriving a tariff read, so that the bills' other fields need no parsing."""
+    figures = shipments.select("year", "shipment_type", "order_ref", "nation", "weight", "total")
+    return stage(figures, "carrier_shipments")
+
+
 def _entered_before(books: Books, moment: datetime.datetime) -> Books:
     is_known = f"created_at < {literal(moment)}"
     return books.using(sale_docs=books.sale_docs.where(is_known), stock_entries=books.stock_entries.where(is_known))
